@@ -1,0 +1,265 @@
+"""The executors' share of tree boosting: gradient histograms per partition, and the best splits per shard.
+
+A row's gradient and hessian travel as the real and imaginary part of one complex number. Both are
+snapped to a fixed binary grid, so their sums are exact and the trees do not depend on how rows are
+partitioned or in which order tasks finish.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from newsloom.models.forest import Forest, SparseColumns, softmax
+
+# A histogram key holds, from the top: the open node's slot, the term id, and the weight's bin.
+_BIN_BITS = 8
+_SLOT_SHIFT = 48
+_SMALLEST_EDGE = 2.0**-7
+_ENTRIES_PER_MERGE = 4_000_000
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """Each iteration adds one tree per class (Chen and Guestrin, 2016).
+
+    ``l1`` and ``l2`` penalise leaf values, and each side of a split needs a summed hessian of
+    ``min_child_weight``. Every tree draws its own share of rows and of terms. Weights are compared in
+    ``n_bins`` geometric bins; a term in fewer than ``min_binned_docs`` documents is only tested for
+    presence. ``overlap`` is the number of iterations that grow at the same time.
+    """
+
+    iterations: int = 100
+    max_depth: int = 6
+    learning_rate: float = 0.3
+    l1: float = 0.0
+    l2: float = 1.0
+    min_child_weight: float = 1.0
+    row_share: float = 1.0
+    term_share: float = 1.0
+    seed: int = 42
+    n_bins: int = 16
+    min_binned_docs: int = 32
+    overlap: int = 6
+
+    def __post_init__(self):
+        if min(self.iterations, self.max_depth, self.overlap) < 1 or not 1 <= self.n_bins <= 1 << _BIN_BITS:
+            raise ValueError(f"iterations, max_depth and overlap must be positive, and n_bins 1 to {1 << _BIN_BITS}.")
+
+    @property
+    def bin_edges(self) -> np.ndarray:
+        """The lower edge of each bin. Rows have unit length, so weights lie in (0, 1] and need no sketch."""
+        return np.r_[0.0, np.geomspace(_SMALLEST_EDGE, 1.0, self.n_bins - 1, endpoint=False)]
+
+    def leaf_value(self, sums: complex) -> float:
+        """The shrunken Newton step for rows with these summed derivatives."""
+        step = max(abs(sums.real) - self.l1, 0.0) / max(sums.imag + self.l2, 1e-16)
+        return -math.copysign(self.learning_rate * step, sums.real) if step else 0.0
+
+    def leaf_worth(self, sums: np.ndarray) -> np.ndarray:
+        """Twice the loss that a leaf saves; a split's gain is its children's worth less its own."""
+        return np.maximum(np.abs(sums.real) - self.l1, 0.0) ** 2 / np.maximum(sums.imag + self.l2, 1e-16)
+
+
+class ExampleBlock(NamedTuple):
+    """Training rows with their margins so far. ``rows`` lists who has each of the sorted (term, bin) ``cells``."""
+
+    places: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
+    cells: np.ndarray
+    cell_sizes: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def pack(cls, settings: BoostingSettings, n_classes: int, batch: pa.RecordBatch) -> "ExampleBlock":
+        """Bin a batch of ``place, label, features``."""
+        features = batch["features"].flatten()
+        term_ids, doc_freqs, weights = (features.field(name).to_numpy() for name in ("term_id", "doc_freq", "weight"))
+        bins = (np.searchsorted(settings.bin_edges, weights, side="right") - 1) * (doc_freqs >= settings.min_binned_docs)
+        # No hessian exceeds 1/2, so rarer terms than these can never fill one side of a split.
+        usable = np.flatnonzero(doc_freqs >= 2 * settings.min_child_weight)
+        keys = (term_ids << _BIN_BITS | bins)[usable]
+        rows = pc.list_parent_indices(batch["features"]).to_numpy()[usable][np.argsort(keys, kind="stable")]
+        cells, cell_sizes = np.unique(keys, return_counts=True)
+        compact = np.min_scalar_type(batch.num_rows)
+        return cls(
+            batch["place"].to_numpy(),
+            batch["label"].to_numpy(),
+            np.zeros((n_classes, batch.num_rows)),
+            cells,
+            cell_sizes.astype(compact),
+            rows.astype(compact),
+        )
+
+    def columns(self, settings: BoostingSettings) -> SparseColumns:
+        """The block as a matrix in which each weight is the lower edge of its bin."""
+        edges = settings.bin_edges[self.cells & (1 << _BIN_BITS) - 1]
+        terms, weights = np.repeat(self.cells >> _BIN_BITS, self.cell_sizes), np.repeat(edges, self.cell_sizes)
+        return SparseColumns(len(self.labels), terms, self.rows.astype(np.intp), weights)
+
+    def with_trees(self, forest: Forest, settings: BoostingSettings) -> "ExampleBlock":
+        """The block with finished trees added to its margins."""
+        return self._replace(margins=forest.add_margins(self.margins, forest.leaves(self.columns(settings))))
+
+
+class Histogram(NamedTuple):
+    """Summed derivatives per sorted (slot, term, bin) key, and per node of the forest."""
+
+    keys: np.ndarray
+    sums: np.ndarray
+    node_sums: np.ndarray
+
+
+class Split(NamedTuple):
+    """A way to split the open node in ``slot``, with the summed derivatives of the rows that go above."""
+
+    slot: int
+    gain: float
+    term: int
+    threshold: float
+    missing_goes_above: bool
+    above_sums: complex
+
+
+def _is_drawn(ids: np.ndarray, seed: int, share: float) -> np.ndarray:
+    """A seeded coin per id (the SplitMix64 mixer), the same in every task and pass."""
+    mixed = ids.view(np.uint64) + np.uint64(seed)
+    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return mixed >> np.uint64(11) < np.uint64(share * 2**53)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values begins."""
+    return np.flatnonzero(np.diff(values, prepend=-1) != 0)
+
+
+def _add_up(histograms: list[Histogram]) -> Histogram:
+    if len(histograms) == 1:
+        return histograms[0]
+    keys = np.concatenate([histogram.keys for histogram in histograms])
+    order = np.argsort(keys, kind="stable")
+    keys, sums = keys[order], np.concatenate([histogram.sums for histogram in histograms])[order]
+    starts = _run_starts(keys)
+    return Histogram(keys[starts], np.add.reduceat(sums, starts), sum(histogram.node_sums for histogram in histograms))
+
+
+def _total(histograms: Iterable[Histogram]) -> Histogram | None:
+    """The sum of any number of histograms, holding little more than that sum in memory."""
+    held, n_waiting = [], 0
+    for histogram in histograms:
+        held.append(histogram)
+        n_waiting += len(histogram.keys) + len(histogram.node_sums)
+        if n_waiting > max(len(held[0].keys), _ENTRIES_PER_MERGE):
+            held, n_waiting = [_add_up(held)], 0
+    return _add_up(held) if held else None
+
+
+@dataclass(frozen=True, eq=False)
+class SplitSearch:
+    """One pass over the examples, which finds the best split of every open node.
+
+    The forest holds finished trees that are not yet in the blocks' margins, and after them the growing
+    ones, class by class within each iteration. ``seeds`` has a row seed and a term seed per growing
+    tree. ``open_nodes`` lists the leaves that may split, rising; a leaf's position there is its *slot*.
+    """
+
+    settings: BoostingSettings
+    grid: float
+    n_shards: int
+    forest: Forest
+    seeds: list[tuple[int, int]]
+    open_nodes: np.ndarray
+
+    def scatter(self, blocks: Iterator[ExampleBlock]) -> Iterator[tuple[int, Histogram]]:
+        """A partition's histogram, cut into one piece per shard of terms."""
+        total = _total(map(self._histogram, blocks))
+        if total is None:
+            return
+        shards = ((total.keys >> _BIN_BITS) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+        order = np.argsort(shards, kind="stable")
+        ends = np.cumsum(np.bincount(shards, minlength=self.n_shards))
+        for shard, entries in enumerate(np.split(order, ends[:-1])):
+            yield shard, Histogram(total.keys[entries], total.sums[entries], total.node_sums)
+
+    def gather(self, pieces: Iterator[Histogram]) -> tuple[np.ndarray, list[Split]] | None:
+        """The summed derivatives of every node, and each open node's best split among one shard's terms."""
+        total = _total(pieces)
+        return None if total is None else (total.node_sums, self._best_splits(total))
+
+    def _derivatives(self, margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        probabilities = softmax(margins)
+        gradients = probabilities - (labels == np.arange(len(margins))[:, None])
+        hessians = 2 * probabilities * (1 - probabilities)
+        return (np.rint(gradients / self.grid) + 1j * np.rint(hessians / self.grid)) * self.grid
+
+    def _histogram(self, block: ExampleBlock) -> Histogram:
+        forest, settings = self.forest, self.settings
+        n_classes, n_cells, n_nodes = len(block.margins), len(block.cells), len(forest.values)
+        matrix = block.columns(settings)
+        cell_of_entry = np.repeat(np.arange(n_cells), block.cell_sizes)
+        leaves = forest.leaves(matrix)
+        n_finished = len(leaves) - len(self.seeds)
+        margins = forest.add_margins(block.margins, leaves[:n_finished])
+        first_slots = np.searchsorted(self.open_nodes, np.r_[forest.roots, n_nodes])
+
+        keys, sums, node_sums = [np.empty(0, np.int64)], [np.empty(0, complex)], np.zeros(n_nodes, complex)
+        for tree, (row_seed, term_seed) in enumerate(self.seeds, n_finished):
+            class_code = forest.class_codes[tree]
+            if class_code == 0:
+                derivatives = self._derivatives(margins, block.labels)
+                margins += forest.values[leaves[tree : tree + n_classes]]
+            row_sums = derivatives[class_code] * _is_drawn(block.places, row_seed, settings.row_share)
+            np.add.at(node_sums, leaves[tree], row_sums)
+
+            slots = np.arange(first_slots[tree], first_slots[tree + 1])
+            if not len(slots):
+                continue
+            # One line of cells per open node, and a spare line for the rows in closed leaves.
+            line_starts = np.full(n_nodes, len(slots) * n_cells)
+            line_starts[self.open_nodes[slots]] = np.arange(len(slots)) * n_cells
+            table = np.zeros((len(slots) + 1, n_cells), complex)
+            np.add.at(table.ravel(), line_starts[leaves[tree]][matrix.rows] + cell_of_entry, row_sums[matrix.rows])
+            is_filled = (table[:-1] != 0) & _is_drawn(block.cells >> _BIN_BITS, term_seed, settings.term_share)
+            filled = np.flatnonzero(is_filled)
+            keys.append((slots[:, None] << _SLOT_SHIFT | block.cells).ravel()[filled])
+            sums.append(table.ravel()[filled])
+        return Histogram(np.concatenate(keys), np.concatenate(sums), node_sums)
+
+    def _best_splits(self, histogram: Histogram) -> list[Split]:
+        settings = self.settings
+        starts = _run_starts(histogram.keys >> _BIN_BITS)
+        sizes = np.diff(starts, append=len(histogram.keys))
+        present = np.add.reduceat(histogram.sums, starts)
+        is_viable = present.imag >= settings.min_child_weight
+        kept = np.flatnonzero(np.repeat(is_viable, sizes))
+        keys, sums, sizes = histogram.keys[kept], histogram.sums[kept], sizes[is_viable]
+        first_bin = np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+        # Running sums cross all terms and would outgrow exact floats, so they count grid steps.
+        steps = (sums.view(np.float64) / self.grid).astype(np.int64).reshape(-1, 2)
+        before = np.cumsum(steps, axis=0) - steps
+        below = ((before - before[first_bin]) * self.grid).view(complex).ravel()
+        slots = keys >> _SLOT_SHIFT
+        whole = histogram.node_sums[self.open_nodes]
+        parent = whole[slots]
+        # Each bin's edge is a threshold, tried with the documents that lack the term on either side.
+        above = np.stack([np.repeat(present[is_viable], sizes) - below, parent - below], axis=1)
+        rest = parent[:, None] - above
+        gains = settings.leaf_worth(above) + settings.leaf_worth(rest) - settings.leaf_worth(whole)[slots, None]
+        gains[np.minimum(above.imag, rest.imag) < max(settings.min_child_weight, self.grid)] = 0.0
+
+        edges, splits = settings.bin_edges, []
+        slot_starts = _run_starts(slots)
+        for start, end in zip(slot_starts, np.r_[slot_starts[1:], len(keys)]):
+            entry, side = divmod(2 * int(start) + int(gains[start:end].argmax()), 2)
+            slot, cell = divmod(int(keys[entry]), 1 << _SLOT_SHIFT)
+            term, bin_no = divmod(cell, 1 << _BIN_BITS)
+            threshold = 0.0 if entry == first_bin[entry] else float(edges[bin_no])
+            splits.append(Split(slot, float(gains[entry, side]), term, threshold, bool(side), complex(above[entry, side])))
+        return splits
