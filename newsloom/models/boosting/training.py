@@ -1,35 +1,31 @@
-"""Multiclass gradient-boosted trees under the softmax loss, trained on rows that stay partitioned.
-
-Each pass over the examples is one Spark job: partitions build gradient histograms, a shuffle by term
-adds them up, and each shard of terms reports its best split per open node. Only those splits come back.
-
-A tree needs one pass per level, so 100 iterations of depth 6 would read the examples 600 times.
-Instead, iterations overlap: a new one starts with every pass, on gradients that include its unfinished
-predecessors as far as they have grown. An iteration finishes only after all before it have, so its
-leaf values are exact Newton steps; just its upper splits were chosen a little early. That takes about
-one pass per iteration. With ``overlap=1`` it is the classic level-by-level algorithm.
-"""
+"""The training loop: it holds the trees, and runs one Spark job per pass to grow them."""
 
 import math
 from collections import deque
 from functools import partial
+from operator import methodcaller
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.keys import draw_order
 from newsloom.models.blocks import Blocks
+from newsloom.models.boosting.examples import ExampleBlock
+from newsloom.models.boosting.histograms import Split
+from newsloom.models.boosting.search import Layout, SplitSearch
+from newsloom.models.boosting.settings import PLAIN, BoostingSettings
 from newsloom.models.forest import Forest, Node, Tree
-from newsloom.models.histograms import BoostingSettings, ExampleBlock, Split, SplitSearch
-
-PLAIN = BoostingSettings()
-REGULARIZED = BoostingSettings(learning_rate=0.2, l1=5.0, l2=5.0, row_share=0.5, term_share=0.7)
+from newsloom.session import broadcast_rows
 
 _MIN_GAIN = 1e-6
-# With fewer cells than this, a task spends longer starting up than working.
-_CELLS_WORTH_A_TASK = 60_000
-# Finished trees are replayed in every pass until this many iterations are added to the stored margins.
+# With fewer non-zero weights than these, a task spends longer starting up than routing or searching.
+_WEIGHTS_WORTH_A_PARTITION = 100_000
+_WEIGHTS_WORTH_A_SHARD = 50_000
+_MAX_WEIGHTS_PER_SHARD = 8_000_000
+# Row state is copied to every shard, so more shards than this would cost more than they gain.
+_SHARDS_WORTH_COPYING_TO = 64
+# Finished trees are replayed in every pass until this many iterations are added to the cached margins.
 _ITERATIONS_PER_CHECKPOINT = 20
 
 
@@ -48,7 +44,7 @@ class _GrowingTree:
         nodes, settings = self.tree.nodes, self.settings
         for node, sums in zip(nodes, node_sums.tolist()):
             if node.term is None:
-                node.leaf = settings.leaf_value(sums)
+                node.leaf = settings.leaf_value(sums.real, sums.imag)
         self.depth += 1
         candidates, self.open_leaves = self.open_leaves, []
         for position, split in zip(candidates, splits):
@@ -60,22 +56,28 @@ class _GrowingTree:
             for sums in (complex(node_sums[position]) - split.above_sums, split.above_sums):
                 if self.depth < settings.max_depth and sums.imag >= 2 * settings.min_child_weight:
                     self.open_leaves.append(len(nodes))
-                nodes.append(Node(leaf=settings.leaf_value(sums)))
+                nodes.append(Node(leaf=settings.leaf_value(sums.real, sums.imag)))
 
 
-def _grow_one_level(blocks: Blocks, recent: list[Tree], growing: list[_GrowingTree], grid: float) -> None:
-    forest = Forest([*recent, *(one.tree for one in growing)])
-    roots = forest.roots[len(recent) :].tolist()
+def _choose_layout(spark: SparkSession, n_rows: int, n_weights: int, n_partitions: int) -> Layout:
+    # The finest grid on which a sum over all rows is still exact in a double.
+    grid = 2.0 ** (n_rows.bit_length() - 52)
+    cores = spark.sparkContext.defaultParallelism
+    if n_rows > broadcast_rows(spark):
+        return Layout(min(n_partitions, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))), True, grid)
+    useful = min(cores, _SHARDS_WORTH_COPYING_TO, math.ceil(n_weights / _WEIGHTS_WORTH_A_SHARD))
+    return Layout(max(useful, n_weights // _MAX_WEIGHTS_PER_SHARD + 1), False, grid)
+
+
+def _grow_one_level(
+    blocks: Blocks, settings: BoostingSettings, layout: Layout, finished: list[Tree], growing: list[_GrowingTree]
+) -> None:
+    forest = Forest([one.tree for one in growing])
+    roots = forest.roots.tolist()
     open_nodes = [root + position for one, root in zip(growing, roots) for position in one.open_leaves]
-    search = SplitSearch(
-        settings=growing[0].settings,
-        grid=grid,
-        n_shards=blocks.n_partitions,
-        forest=forest,
-        seeds=[one.seeds for one in growing],
-        open_nodes=np.array(open_nodes, dtype=np.int64),
-    )
-    reports = list(filter(None, blocks.summarize_in_shards(search.n_shards, search.scatter, search.gather)))
+    seeds = [one.seeds for one in growing]
+    search = SplitSearch(settings, layout, Forest(finished), forest, seeds, np.array(open_nodes, dtype=np.int64))
+    reports = blocks.summarize_in_shards(layout.n_shards, search.scatter, search.gather)
     node_sums = reports[0][0]
     # The last one per node wins: the highest gain, and of equal gains the lowest term.
     ranked = sorted((split for _, splits in reports for split in splits), key=lambda split: (split.gain, -split.term))
@@ -90,27 +92,26 @@ def fit_trees(examples: DataFrame, row_id: str, n_classes: int, settings: Boosti
 
     A feature is a struct of ``term_id``, ``doc_freq`` and ``weight``. The trees name terms by their id.
     """
-    n_rows, n_cells = examples.agg(F.count("*"), F.sum(F.array_size("features"))).first()
+    n_rows, n_weights = examples.agg(F.count("*"), F.sum(F.array_size("features"))).first()
     if not n_rows:
         raise ValueError("There are no training examples.")
-    # The finest grid on which a sum over all rows is still exact in a double.
-    grid = 2.0 ** (n_rows.bit_length() - 52)
     rows = examples.select(draw_order(row_id, settings.seed).alias("place"), "label", "features")
-    rows = rows.coalesce(math.ceil((n_cells + 1) / _CELLS_WORTH_A_TASK))
+    rows = rows.coalesce(n_weights // _WEIGHTS_WORTH_A_PARTITION + 1)
 
     in_margins: list[Tree] = []
-    recent: list[Tree] = []
+    finished: list[Tree] = []
     under_way: deque[list[_GrowingTree]] = deque()
     n_started = 0
     with Blocks(rows, partial(ExampleBlock.pack, settings, n_classes)) as blocks:
+        layout = _choose_layout(examples.sparkSession, n_rows, n_weights, blocks.n_partitions)
         while under_way or n_started < settings.iterations:
             if n_started < settings.iterations and len(under_way) < settings.overlap:
                 under_way.append([_GrowingTree(settings, n_started, code) for code in range(n_classes)])
                 n_started += 1
-            if len(recent) >= _ITERATIONS_PER_CHECKPOINT * n_classes:
-                blocks.update(partial(ExampleBlock.with_trees, forest=Forest(recent), settings=settings))
-                in_margins, recent = in_margins + recent, []
-            _grow_one_level(blocks, recent, [one for iteration in under_way for one in iteration], grid)
+            if len(finished) >= _ITERATIONS_PER_CHECKPOINT * n_classes:
+                blocks.update(methodcaller("routed", settings, Forest(finished), Forest([])))
+                in_margins, finished = in_margins + finished, []
+            _grow_one_level(blocks, settings, layout, finished, [one for iteration in under_way for one in iteration])
             if not any(one.open_leaves for one in under_way[0]):
-                recent.extend(one.tree for one in under_way.popleft())
-    return in_margins + recent
+                finished.extend(one.tree for one in under_way.popleft())
+    return in_margins + finished

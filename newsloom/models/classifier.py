@@ -15,9 +15,8 @@ from newsloom.categories import CLASSES
 from newsloom.functions.scores import class_code
 from newsloom.functions.text import combined, has_text
 from newsloom.functions.vectors import from_matrix
-from newsloom.models.boosting import fit_trees
+from newsloom.models.boosting import BoostingSettings, fit_trees
 from newsloom.models.forest import Forest, Node, SparseColumns, Tree, softmax
-from newsloom.models.histograms import BoostingSettings
 from newsloom.operators.columns import with_costly_column
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.tfidf import Vectorizer

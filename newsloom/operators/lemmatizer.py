@@ -24,7 +24,11 @@ def _occurrences(documents: DataFrame, row_id: str) -> DataFrame:
 
 
 def _choose(ambiguous: DataFrame, certain: DataFrame, row_id: str, smoothing: float) -> DataFrame:
-    """Naive Bayes: a lemma's frequency times the rate of each cue beside it, with additive smoothing."""
+    """Naive Bayes: a lemma's frequency times the rate of each cue beside it.
+
+    A share ``smoothing`` of every rate is spread evenly over all cues, so that a cue which was never
+    seen favours no lemma and leaves the choice to frequency.
+    """
     seen = certain.select("lemma", F.explode(F.array(*_SIDES)).alias("cue"))
     evidence = checkpoint(seen.groupBy("lemma", "cue").count())
     n_pairs, n_cues = evidence.agg(F.count("*"), F.count_distinct("cue")).first()
@@ -32,13 +36,13 @@ def _choose(ambiguous: DataFrame, certain: DataFrame, row_id: str, smoothing: fl
 
     options = ambiguous.withColumn("lemma", F.explode("candidates"))
     options = lookup(options, frequencies, "lemma", "left", salt_by=row_id, at_most=n_pairs)
-    frequency = F.zeroifnull("frequency")
-    log_odds = F.log1p(frequency)
+    log_odds = F.log1p(F.zeroifnull("frequency"))
     for side in _SIDES:
         counts = evidence.select(F.struct("lemma", "cue").alias("pair"), F.col("count").alias(f"n_{side}"))
         paired = options.withColumn("pair", F.struct("lemma", F.col(side).alias("cue")))
         options = lookup(paired, counts, "pair", "left", salt_by=row_id, at_most=n_pairs)
-        log_odds += F.log((F.zeroifnull(f"n_{side}") + smoothing) / (frequency + smoothing * (n_cues + 1)))
+        rate = F.zeroifnull(F.col(f"n_{side}") / F.col("frequency"))
+        log_odds += F.log((1 - smoothing) * rate + smoothing / (n_cues + 1))
     best = F.min_by("lemma", F.struct(-log_odds, "lemma"))
     return options.groupBy(row_id, "is_null", "position").agg(best.alias("lemma"))
 

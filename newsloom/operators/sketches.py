@@ -47,7 +47,8 @@ def frequent_terms(normalized: DataFrame, share: float = 0.001, error: float = 0
         .groupBy("bundle")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("n_total"))
     )
-    merged = sketches.agg(
+    # Spark cannot serialise a merge of no sketches, which an ungrouped aggregate makes of an empty partition.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_total").alias("n_total")
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("term", "n_occurrences")

@@ -105,7 +105,10 @@ def merge_feed(articles: DataFrame, fetches: DataFrame, store: Store, name: str
 
     parsed = feed.parse_fetches(fetches)
     posts = feed.flatten_posts(parsed)
-    set_aside = {"fetches": feed.rejected_fetches(parsed), "posts_without_id": posts.where(F.col("post_id").isNull())}
+    set_aside = {
+        "fetches": feed.rejected_fetches(parsed).distinct(),
+        "posts_without_id": posts.where(F.col("post_id").isNull()).distinct(),
+    }
     newest, *_ = concurrently(
         store.spark,
         lambda: checkpoint(feed.newest_posts(posts).select(F.col("post_id").alias("doc_id"), "title", "content")),

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.scores import class_code, confidence, likeliest_class, likeliest_code
 from newsloom.functions.text import combined
-from newsloom.models.boosting import PLAIN, REGULARIZED
+from newsloom.models.boosting import PLAIN, REGULARIZED, BoostingSettings
 from newsloom.models.classifier import CLASSIFY_THRESHOLD, TRAINING_FIELDS, TextClassifier, term_importance
-from newsloom.models.histograms import BoostingSettings
 from newsloom.operators import corpus, curves, metrics, tfidf
 from newsloom.operators.labels import confident_labels, is_example, skipped_labels
 from newsloom.operators.lexicon import Lexicon
