@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from newsloom.session import build_session
 from newsloom.sources.store import Store
 
 _MODULES = (ingest, corpus, text, embedding, features, classification, clustering, evaluation, streams)
+_OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -24,32 +25,42 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _options_of(query: Callable) -> Iterator[inspect.Parameter]:
+    """The optional parameters of a query that a command line can give."""
+    for parameter in inspect.signature(query).parameters.values():
+        is_optional = parameter.default is not parameter.empty and parameter.name != "output_dir"
+        if is_optional and parameter.annotation in _OPTION_TYPES:
+            yield parameter
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsloom", description="Sort a news corpus into topics on Spark.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="query")
     for name, query in all_queries().items():
         description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, help="folder of input tables")
         command.add_argument("--output", help="store that receives the result and whatever else the query publishes")
-        if "run_id" in inspect.signature(query).parameters:
-            command.add_argument("--run-id", help="give the id of a stopped run to resume it")
-        command.set_defaults(query=query, run_id=None)
+        for option in _options_of(query):
+            flag = "--" + option.name.replace("_", "-")
+            command.add_argument(flag, type=_OPTION_TYPES[option.annotation], default=option.default)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, publish its result if there is an output folder, and show its first rows."""
-    options = _parser().parse_args(arguments)
+    given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
 
-    accepted = inspect.signature(options.query).parameters
-    given = {"output_dir": options.output, "run_id": options.run_id}
-    result = options.query(spark, options.data, **{name: value for name, value in given.items() if name in accepted})
-    if options.output:
-        result = Store(spark, options.output).publish(f"results/{options.name}", {"rows": result}).table("rows")
+    query = all_queries()[given.name]
+    options = {option.name: getattr(given, option.name) for option in _options_of(query)}
+    if "output_dir" in inspect.signature(query).parameters:
+        options["output_dir"] = given.output
+    result = query(spark, given.data, **options)
+    if given.output:
+        result = Store(spark, given.output).publish(f"results/{given.name}", {"rows": result}).table("rows")
     result.show(truncate=80)
 
 

@@ -7,8 +7,8 @@ Nested in one another they run as a single exchange with the Python worker.
 import html
 import re
 import unicodedata
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,7 +33,7 @@ _MARKUP = re.compile(
 )
 # Eight significant digits already exceed every code point, and int() refuses thousands of them.
 _OVERLONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_NON_ASCII = re.compile(r"([^\x00-\x7f])")
+_ASCII_BYTES = bytes(range(128))
 
 TOKEN = re.compile(r"\w+|\S")
 _WORD = re.compile(r"\w+")
@@ -45,24 +45,30 @@ def _strip_html(markup: str) -> str:
     return "\n".join(filter(str.strip, text.split("\n")))
 
 
-@lru_cache(maxsize=None)
+@cache
 def _fold_character(character: str) -> str:
     return "".join(part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part))
 
 
 def _fold(text: str) -> str:
-    parts = _NON_ASCII.split(text)
-    parts[1::2] = map(_fold_character, parts[1::2])
-    return "".join(parts)
+    for character in set(text.encode().translate(None, _ASCII_BYTES).decode()):
+        if (folded := _fold_character(character)) != character:
+            text = text.replace(character, folded)
+    return text
 
 
 def _clean(markup: str) -> str:
     return _strip_html(_fold(markup.lower()))
 
 
+def python_strings(texts: pa.Array) -> Sequence[str | None]:
+    """The values of an Arrow string column; for short ones, ten times as fast as ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False)
+
+
 def _rewrite(text: Column | str, rewrite: Callable[[str], str]) -> Column:
     def rewrite_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([None if one is None else rewrite(one) for one in texts.to_pylist()], pa.string())
+        return pa.array([None if one is None else rewrite(one) for one in python_strings(texts)], pa.string())
 
     return F.arrow_udf(rewrite_texts, "string")(text)
 
@@ -76,7 +82,7 @@ def split_with(text: Column | str, split: Callable[[str], list[str]]) -> Column:
     def split_texts(texts: pa.Array) -> pa.Array:
         stretches = pc.ascii_split_whitespace(texts)
         distinct = stretches.values.dictionary_encode()
-        pieces = pa.array(list(map(split, distinct.dictionary.to_pylist())), pa.list_(pa.string()))
+        pieces = pa.array(list(map(split, python_strings(distinct.dictionary))), pa.list_(pa.string()))
         pieces = pieces.take(distinct.indices)
         return pa.ListArray.from_arrays(pieces.offsets.take(stretches.offsets), pieces.values, mask=texts.is_null())
 

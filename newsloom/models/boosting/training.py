@@ -16,7 +16,7 @@ from newsloom.models.boosting.histograms import Split
 from newsloom.models.boosting.search import Layout, SplitSearch
 from newsloom.models.boosting.settings import PLAIN, BoostingSettings
 from newsloom.models.forest import Forest, Node, Tree
-from newsloom.session import broadcast_rows
+from newsloom.small_tables import broadcast_rows
 
 _MIN_GAIN = 1e-6
 # With fewer non-zero weights than these, a task spends longer starting up than routing or searching.

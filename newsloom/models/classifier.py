@@ -20,7 +20,7 @@ from newsloom.models.forest import Forest, Node, SparseColumns, Tree, softmax
 from newsloom.operators.columns import with_costly_column
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.tfidf import Vectorizer
-from newsloom.session import fetch_at_most, local_table
+from newsloom.small_tables import fetch_at_most, local_table
 from newsloom.sources.store import NotPublishedError, Store, Version
 from newsloom.sources.tables import TABLES
 

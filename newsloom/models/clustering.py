@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.models.projection import Projection
-from newsloom.session import fetch_at_most
+from newsloom.small_tables import fetch_at_most
+from newsloom.sources.embeddings import last_attempts
 from newsloom.sources.store import NotPublishedError, Store, Version
 
 _MAX_VERSIONS = 1000
@@ -42,10 +43,16 @@ class ClusterModel:
         return F.arrow_udf(nearest_centroid, "cluster int, distance double")(vector)
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add ``cluster`` and ``distance`` for ``embedding``, and ``pc1``, ``pc2``, ... if the model has components."""
-        placed = vectors.withColumns({"_nearest": self.nearest(), "_point": self.projection.apply("embedding")})
-        coordinates = [F.col("_point")[index].alias(name) for index, name in enumerate(self.coordinate_names)]
-        return placed.select(*vectors.columns, "_nearest.*", *coordinates)
+        """Add the ``cluster`` and ``distance`` of ``embedding``, and its principal coordinates if there are any."""
+        placed = vectors.select("*", self.nearest().alias("_nearest")).select(*vectors.columns, "_nearest.*")
+        if not self.coordinate_names:
+            return placed
+        point = self.projection.apply("embedding")
+        return placed.withColumns({name: point[index] for index, name in enumerate(self.coordinate_names)})
+
+    def assign_articles(self, attempts: DataFrame) -> DataFrame:
+        """:meth:`assign` for each article's last usable attempt, without the vector, which is never shuffled."""
+        return last_attempts(self.assign(attempts).drop("embedding"))
 
     @property
     def coordinate_names(self) -> list[str]:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.keys import digest
 from newsloom.operators.joins import lookup
-from newsloom.operators.ordering import greatest_per_key
+from newsloom.operators.ordering import first_per_key
 from newsloom.session import checkpoint
+from newsloom.small_tables import fits_broadcast
 
 _KEY = "_text_key"
 
@@ -20,47 +21,41 @@ def _keyed(frame: DataFrame, text: str) -> DataFrame:
     return frame.withColumn(_KEY, digest(text))
 
 
-def _keys(frame: DataFrame, text: str) -> DataFrame:
-    return frame.select(digest(text).alias(_KEY)).distinct()
+def _join_labels(articles: DataFrame, labels: DataFrame, text: str, how: str, *columns: str) -> DataFrame:
+    """Join articles to the first hand label with the same ``text``.
+
+    That label brings its ``label_id`` and ``columns``, and ``n_labels`` counts all that have the text.
+    """
+    counted = _keyed(labels, text).select(_KEY, "label_id", *columns, F.lit(1).alias("n_labels"))
+    first_labels = first_per_key(counted, [_KEY], "label_id", ["n_labels"])
+    is_small = fits_broadcast(labels.select(*columns))
+    return lookup(_keyed(articles, text), first_labels, _KEY, how, salt_by="doc_id", is_small=is_small)
 
 
 def keep_first(frame: DataFrame, row_id: str, text: str = "content") -> DataFrame:
     """The row with the smallest id of each distinct ``text``, with ``n_copies``, the size of its group."""
     # The hash comes first so that grouping compares numbers and seldom has to compare the texts.
     counted = frame.withColumns({"_hash": F.xxhash64(text), "n_copies": F.lit(1)})
-    return greatest_per_key(counted, ["_hash", text], [F.bitwise_not(row_id)], ["n_copies"]).drop("_hash")
+    return first_per_key(counted, ["_hash", text], row_id, ["n_copies"]).drop("_hash")
 
 
 def without_labelled(articles: DataFrame, labels: DataFrame, text: str) -> DataFrame:
     """The articles whose ``text`` (title or content) no hand label has."""
-    kept = lookup(
-        _keyed(articles, text), _keys(labels, text), _KEY, "left_anti", salt_by="doc_id", at_most=labels.count()
-    )
-    return kept.drop(_KEY)
+    return _join_labels(articles, labels, text, "left_anti").drop(_KEY)
 
 
 def mark_training(articles: DataFrame, labels: DataFrame, text: str = "title") -> DataFrame:
     """Add ``is_training``, true for the articles that :func:`without_labelled` keeps."""
-    labelled = _keys(labels, text).withColumn("_labelled", F.lit(True))
-    marked = lookup(_keyed(articles, text), labelled, _KEY, "left", salt_by="doc_id", at_most=labels.count())
-    return marked.select(*articles.columns, F.col("_labelled").isNull().alias("is_training"))
-
-
-def embedded(articles: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The articles that have a vector, with it as ``embedding``."""
-    return articles.join(vectors.select("doc_id", "embedding"), "doc_id")
+    marked = _join_labels(articles, labels, text, "left")
+    return marked.select(*articles.columns, F.col("n_labels").isNull().alias("is_training"))
 
 
 def labelled_overlap(articles: DataFrame, vectors: DataFrame, labels: DataFrame) -> DataFrame:
     """``side, row_id, title`` of the embedded articles and the hand labels that share a body with one another."""
-    n_labels = labels.count()
-    bodies = _keyed(articles, "content").select("doc_id", "title", _KEY)
-    labelled = lookup(bodies, _keys(labels, "content"), _KEY, "left_semi", salt_by="doc_id", at_most=n_labels)
+    labelled = _join_labels(articles, labels, "content", "left_semi").select("doc_id", "title", _KEY)
     matched_articles = checkpoint(labelled.join(vectors, "doc_id", "left_semi"))
     shared_keys = matched_articles.select(_KEY).distinct()
-    matched_labels = lookup(
-        _keyed(labels, "content"), shared_keys, _KEY, "left_semi", salt_by="label_id", at_most=n_labels
-    )
+    matched_labels = lookup(_keyed(labels, "content"), shared_keys, _KEY, "left_semi", salt_by="label_id")
 
     def side(rows: DataFrame, name: str, row_id: str) -> DataFrame:
         return rows.select(F.lit(name).alias("side"), F.col(row_id).alias("row_id"), "title")
@@ -69,19 +64,19 @@ def labelled_overlap(articles: DataFrame, vectors: DataFrame, labels: DataFrame)
 
 
 def attach_labels(articles: DataFrame, vectors: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, label_id, target, embedding``: each labelled body's first embedded article and first label."""
-    first_labels = greatest_per_key(
-        _keyed(labels, "content").select(_KEY, "label_id", "target"), [_KEY], [F.bitwise_not("label_id")]
-    )
-    bodies = _keyed(articles, "content").select("doc_id", _KEY)
-    candidates = lookup(bodies, first_labels, _KEY, "inner", salt_by="doc_id", at_most=labels.count())
-    pairs = embedded(candidates.select("doc_id", "label_id", "target"), vectors)
-    return greatest_per_key(pairs, ["label_id"], [F.bitwise_not("doc_id")])
+    """Each labelled body's first embedded article and first label: ``doc_id, label_id, target``.
+
+    ``vectors`` has one row per embedded article; its other columns come along.
+    """
+    labelled = _join_labels(articles.select("doc_id", "content"), labels, "content", "inner", "target")
+    candidates = labelled.select("doc_id", "label_id", "target").join(vectors, "doc_id")
+    return first_per_key(candidates, ["label_id"], "doc_id")
 
 
 def alignment_audit(articles: DataFrame, vectors: DataFrame, labels: DataFrame) -> DataFrame:
     """One row that tells whether embedded articles and hand labels hold the same bodies equally often."""
-    left_rows = embedded(_keyed(articles, "content"), vectors).select(_KEY, F.lit(True).alias("is_left"))
+    embedded = _keyed(articles, "content").join(vectors.select("doc_id"), "doc_id")
+    left_rows = embedded.select(_KEY, F.lit(True).alias("is_left"))
     right_rows = _keyed(labels, "content").select(_KEY, F.lit(False).alias("is_left"))
     per_body = (
         left_rows.unionByName(right_rows)
@@ -100,9 +95,5 @@ def alignment_audit(articles: DataFrame, vectors: DataFrame, labels: DataFrame)
 
 def leaked_into_training(training: DataFrame, labels: DataFrame) -> DataFrame:
     """The training articles whose body is labelled, with the first such label and the number of them."""
-    by_body = _keyed(labels, "content").select(
-        _KEY, "label_id", F.col("title").alias("label_title"), F.lit(1).alias("n_labels")
-    )
-    first_labels = greatest_per_key(by_body, [_KEY], [F.bitwise_not("label_id")], ["n_labels"])
-    leaked = lookup(_keyed(training, "content"), first_labels, _KEY, "inner", salt_by="doc_id", at_most=labels.count())
+    leaked = _join_labels(training, labels.withColumnRenamed("title", "label_title"), "content", "inner", "label_title")
     return leaked.select("doc_id", "title", "label_id", "label_title", "n_labels")

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from newsloom.functions.text import python_strings
 from newsloom.functions.vectors import from_matrix
 
 _ADDED_COLUMNS = "embedding array<double>, error string"
@@ -34,7 +35,7 @@ class HashingEncoder:
     def __call__(self, texts: list[str]) -> np.ndarray:
         words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string())))
         distinct = words.values.dictionary_encode()
-        hashes = np.fromiter(map(zlib.crc32, distinct.dictionary.cast(pa.binary()).to_pylist()), np.int64)
+        hashes = np.fromiter(map(zlib.crc32, map(str.encode, python_strings(distinct.dictionary))), np.int64)
         hashes = hashes[distinct.indices.to_numpy()]
         vectors = np.zeros((len(texts), self.width))
         np.add.at(vectors, (pc.list_parent_indices(words).to_numpy(), (hashes >> 1) % self.width), 1 - 2 * (hashes & 1))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.session import broadcast_rows
+from newsloom.small_tables import fits_broadcast
 
 _MAX_SALTS = 512
 
@@ -15,9 +15,9 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, s
     dealt over many tasks by the column ``salt_by``, and only their dimension rows are copied to match.
     ``how`` is inner, left, left_semi or left_anti.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = min(max(partitions, 2) * 4, _MAX_SALTS)
-    key_hash = F.xxhash64(key)
+    n_salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    # As text, equal keys hash alike even if the two sides store them in different integer types.
+    key_hash = F.xxhash64(F.col(key).cast("string"))
     hot_hashes = facts.select(key_hash.alias("hash")).freqItems(["hash"], 1 / n_salts).first()[0]
     salts = F.when(key_hash.isin(hot_hashes), n_salts).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
@@ -26,14 +26,13 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, s
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, *, salt_by: str, at_most: int | None = None
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, *, salt_by: str, is_small: bool | None = None
 ) -> DataFrame:
-    """Join ``facts`` to a narrow ``dimension`` that has one row per key.
+    """Join ``facts`` to a ``dimension`` that has one row per key: by broadcast if it is small, else salted.
 
-    The dimension is broadcast if its size allows, and joined by :func:`salted_join` otherwise.
-    ``at_most`` is a known upper bound on its rows and saves counting them.
+    The dimension is measured, unless ``is_small`` gives the outcome of ``fits_broadcast`` for a table
+    that is at least as large and cheaper to measure, such as the one from which it is aggregated.
     """
-    n_rows = dimension.count() if at_most is None else at_most
-    if n_rows <= broadcast_rows(facts.sparkSession):
+    if fits_broadcast(dimension) if is_small is None else is_small:
         return facts.join(F.broadcast(dimension), key, how)
     return salted_join(facts, dimension, key, how, salt_by=salt_by)

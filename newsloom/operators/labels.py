@@ -42,7 +42,8 @@ def class_counts(frame: DataFrame) -> DataFrame:
 def confident_labels(scored: DataFrame, threshold: float, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The rows whose largest ``probability`` reaches the threshold, with that value and its class as ``target``."""
     sure = scored.where(confidence("probability") >= threshold)
-    return sure.withColumns({"target": likeliest_class("probability", classes), "probability": confidence("probability")})
+    target = likeliest_class("probability", classes)
+    return sure.withColumns({"target": target, "probability": confidence("probability")})
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class LabelCodes:
         return self._translate(frame, row_id, "code", "target")
 
     def _translate(self, frame: DataFrame, row_id: str, given: str, wanted: str) -> DataFrame:
-        joined = lookup(frame, self.table, given, "left", salt_by=row_id, at_most=self.n_codes)
+        joined = lookup(frame, self.table, given, "left", salt_by=row_id)
         unseen = F.col(given).isNotNull() & F.col(wanted).isNull()
         failure = F.raise_error(F.format_string(f"Unseen {given}: '%s'", given))
         return joined.select(*frame.columns, F.when(unseen, failure).otherwise(F.col(wanted)).alias(wanted))

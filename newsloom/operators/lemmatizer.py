@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.joins import lookup
 from newsloom.session import checkpoint
+from newsloom.small_tables import fits_broadcast
 
 _SIDES = ("left_cue", "right_cue")
 
@@ -31,16 +32,16 @@ def _choose(ambiguous: DataFrame, certain: DataFrame, row_id: str, smoothing: fl
     """
     seen = certain.select("lemma", F.explode(F.array(*_SIDES)).alias("cue"))
     evidence = checkpoint(seen.groupBy("lemma", "cue").count())
-    n_pairs, n_cues = evidence.agg(F.count("*"), F.count_distinct("cue")).first()
+    n_cues, is_small = evidence.select("cue").distinct().count(), fits_broadcast(evidence)
     frequencies = evidence.groupBy("lemma").agg((F.sum("count") / len(_SIDES)).alias("frequency"))
 
     options = ambiguous.withColumn("lemma", F.explode("candidates"))
-    options = lookup(options, frequencies, "lemma", "left", salt_by=row_id, at_most=n_pairs)
+    options = lookup(options, frequencies, "lemma", "left", salt_by=row_id, is_small=is_small)
     log_odds = F.log1p(F.zeroifnull("frequency"))
     for side in _SIDES:
         counts = evidence.select(F.struct("lemma", "cue").alias("pair"), F.col("count").alias(f"n_{side}"))
         paired = options.withColumn("pair", F.struct("lemma", F.col(side).alias("cue")))
-        options = lookup(paired, counts, "pair", "left", salt_by=row_id, at_most=n_pairs)
+        options = lookup(paired, counts, "pair", "left", salt_by=row_id, is_small=is_small)
         rate = F.zeroifnull(F.col(f"n_{side}") / F.col("frequency"))
         log_odds += F.log((1 - smoothing) * rate + smoothing / (n_cues + 1))
     best = F.min_by("lemma", F.struct(-log_odds, "lemma"))
@@ -52,14 +53,14 @@ def lemmatize_in_context(
 ) -> DataFrame:
     """``row_id`` and ``lemmas``, one for each of the document's ``tokens``; an unlisted form stays as it is."""
     forms = checkpoint(lemma_forms.groupBy("form").agg(F.collect_set("lemma").alias("candidates")))
-    n_forms, n_entries = forms.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("candidates")))).first()
+    is_small = fits_broadcast(forms)
     is_ambiguous = F.col("candidates").isNotNull() & (F.array_size("candidates") > 1)
 
     occurrences = _occurrences(checkpoint(documents.select(row_id, "tokens")), row_id)
-    listed = lookup(occurrences, forms, "form", "left", salt_by=row_id, at_most=n_forms)
+    listed = lookup(occurrences, forms, "form", "left", salt_by=row_id, is_small=is_small)
     certain = listed.where(~is_ambiguous).withColumn("lemma", F.coalesce(F.get("candidates", 0), "form"))
     contested = forms.where(is_ambiguous).select(F.explode("candidates").alias("lemma")).distinct()
-    informative = lookup(certain, contested, "lemma", "left_semi", salt_by=row_id, at_most=n_entries)
+    informative = lookup(certain, contested, "lemma", "left_semi", salt_by=row_id, is_small=is_small)
     chosen = _choose(listed.where(is_ambiguous), informative, row_id, smoothing)
 
     in_order = F.array_compact(F.sort_array(F.collect_list(F.struct("position", "lemma")))["lemma"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import text as T
 from newsloom.operators.joins import salted_join
-from newsloom.session import fetch_if_small
+from newsloom.small_tables import fetch_if_small
 
 
 class Lexicon:

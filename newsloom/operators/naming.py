@@ -12,7 +12,8 @@ from newsloom.categories import CLASSES
 from newsloom.functions.text import CONTENT_PREFIX, TITLE_PREFIX, has_text, plain_text
 from newsloom.operators.joins import lookup
 from newsloom.operators.sampling import sample_per_group
-from newsloom.session import checkpoint, fetch_at_most
+from newsloom.session import checkpoint
+from newsloom.small_tables import fetch_at_most
 
 ARTICLES_PER_CLUSTER = 5
 SAMPLE_SEED = 43

@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.session import checkpoint, local_table
+from newsloom.session import checkpoint
+from newsloom.small_tables import local_table
 
 RANGE = "_range"
 
@@ -25,6 +26,16 @@ def greatest_per_key(
     return reduced.select(*[F.col("_winner")[name].alias(name) if name in carried else name for name in frame.columns])
 
 
+def earliest(row_id: str) -> Column:
+    """The precedence under which the smallest id wins. Unlike a minus sign, the complement cannot overflow."""
+    return F.bitwise_not(row_id)
+
+
+def first_per_key(frame: DataFrame, key: Sequence[str], row_id: str, sums: Sequence[str] = ()) -> DataFrame:
+    """:func:`greatest_per_key` with the smallest ``row_id`` as the winner."""
+    return greatest_per_key(frame, key, [earliest(row_id)], sums)
+
+
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, name: str = "place"
 ) -> DataFrame:

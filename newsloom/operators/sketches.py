@@ -1,30 +1,42 @@
 """One-pass estimates that size a corpus before the exact, costlier jobs run on it."""
 
 import math
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import terms
-from newsloom.session import local_table
 
-_MEASURES = ("titles", "contents", "terms")
 _SKETCHES_PER_MERGE = 256
 
 
-def distinct_counts(normalized: DataFrame, relative_deviation: float = 0.01) -> DataFrame:
-    """``measure, n_values, n_distinct`` for titles, contents and terms: an exact and a HyperLogLog++ count."""
-    per_measure = F.map_from_arrays(F.lit(list(_MEASURES)), F.array(F.array("title"), F.array("content"), "terms"))
-    values = (
-        normalized.select("title", "content", terms("normalized").alias("terms"))
-        .select(F.explode(per_measure).alias("measure", "values"))
-        .select("measure", F.explode("values").alias("value"))
-    )
-    counts = values.groupBy("measure").agg(
-        F.count("value").alias("n_values"), F.approx_count_distinct("value", relative_deviation).alias("n_distinct")
-    )
-    measures = local_table(normalized.sparkSession, ({"measure": name} for name in _MEASURES), "measure string")
-    return measures.join(counts, "measure", "left").fillna(0)
+def distinct_counts(normalized: DataFrame, register_bits: int = 15) -> DataFrame:
+    """``measure, n_values, n_distinct`` for titles, contents and terms: an exact count and a HyperLogLog estimate.
+
+    The estimate's standard error is 0.6% with the default number of registers.
+    """
+
+    def hashed(text: str) -> Column:
+        # The sketch would skip the empty text, but not its hash.
+        return F.when(F.col(text).isNotNull(), F.xxhash64(text))
+
+    articles = normalized.select(hashed("title").alias("title"), hashed("content").alias("content"), "normalized")
+    occurrences = articles.select("title", "content", F.posexplode_outer(terms("normalized")).alias("position", "term"))
+    is_first = F.zeroifnull("position") == 0
+    values = {
+        "titles": F.when(is_first, F.col("title")),
+        "contents": F.when(is_first, F.col("content")),
+        "terms": hashed("term"),
+    }
+
+    def counts(measure: str, value: Column) -> Column:
+        sketch = F.hll_sketch_agg(value, register_bits)
+        # A merged sketch estimates from its registers alone, so the order of the rows cannot matter.
+        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+        return F.struct(F.lit(measure).alias("measure"), F.count(value).alias("n_values"), estimate.alias("n_distinct"))
+
+    return occurrences.agg(F.array(*starmap(counts, values.items())).alias("counts")).select(F.inline("counts"))
 
 
 def frequent_terms(normalized: DataFrame, share: float = 0.001, error: float = 0.0002) -> DataFrame:

@@ -11,14 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from newsloom.functions.text import terms
 from newsloom.operators.joins import salted_join
 from newsloom.operators.ordering import number_rows, top_per_group
-from newsloom.session import fetch_if_small
+from newsloom.session import checkpoint
+from newsloom.small_tables import BROADCAST_BYTES, broadcast_rows, fetch_if_small
 
 # No real term is empty. Added to every document, this one counts the documents and sorts first.
 _IN_EVERY_DOCUMENT = ""
@@ -49,57 +50,82 @@ def fit_vocabulary(documents: DataFrame, text: str = "normalized") -> FittedVoca
 
 
 class Vectorizer:
-    """Weighs texts by a frozen vocabulary: a table with one row per ``term`` and its ``idf``."""
+    """Weighs texts by a frozen vocabulary: a table with one row per ``term`` and its ``idf``.
+
+    A vocabulary within the broadcast limit is applied where the text is read, with no shuffle. Of a
+    larger one only the commonest terms are broadcast. They make up nearly all occurrences, and
+    documents fetch the entries of their few other terms by a join.
+    """
 
     def __init__(self, vocabulary: DataFrame):
         self.vocabulary = vocabulary
 
     @cached_property
-    def _shared(self) -> Broadcast | None:
-        table = fetch_if_small(self.vocabulary)
-        return None if table is None else self.vocabulary.sparkSession.sparkContext.broadcast(table.combine_chunks())
+    def _shared(self) -> tuple[Broadcast, bool]:
+        """The entries that every executor holds, and whether these are all."""
+        entries = fetch_if_small(self.vocabulary)
+        shared = self._commonest() if entries is None else entries
+        return self.vocabulary.sparkSession.sparkContext.broadcast(shared.combine_chunks()), entries is not None
+
+    def _commonest(self) -> pa.Table:
+        """Entries of low idf, within the broadcast limit. The choice affects speed only, so it may be rough."""
+        limit = broadcast_rows(self.vocabulary.sparkSession)
+        share = min(limit / self.vocabulary.count(), 1.0) / 2
+        (highest_idf,) = self.vocabulary.approxQuantile("idf", [share], max(share / 2, 1e-5))
+        commonest = self.vocabulary.where(F.col("idf") < highest_idf).limit(limit).toArrow()
+        while commonest.nbytes > BROADCAST_BYTES:
+            commonest = commonest.take(np.arange(commonest.num_rows // 2))
+        return commonest
 
     def with_features(
         self, documents: DataFrame, row_id: str, fields: Sequence[str] = ("term",), text: str = "normalized"
     ) -> DataFrame:
         """Add ``features``: for each distinct known term, the vocabulary's ``fields`` and its ``weight``.
 
-        A text without known terms, or a null one, gets an empty array. A vocabulary within the
-        broadcast limit needs no shuffle; a larger one is joined to the documents' term counts.
+        A text without known terms, or a null one, gets an empty array.
         """
+        shared, is_complete = self._shared
         carried = [StructField(name, self.vocabulary.schema[name].dataType) for name in fields]
         features_type = ArrayType(StructType([*carried, StructField("weight", DoubleType())]))
-        if self._shared is not None:
-            return documents.withColumn("features", _weigh(terms(text), self._shared, list(fields), features_type))
-
-        counts = documents.select(row_id, F.explode(terms(text)).alias("term")).groupBy(row_id, "term").count()
-        product = F.col("count") * F.col("idf")
-        weight = product / F.sqrt(F.sum(product * product).over(Window.partitionBy(row_id)))
-        per_document = (
-            salted_join(counts, self.vocabulary, "term", "inner", salt_by=row_id)
-            .withColumn("weight", weight)
-            .groupBy(row_id)
-            .agg(F.collect_list(F.struct(*fields, "weight")).alias("features"))
-        )
-        features = F.coalesce("features", F.array().cast(features_type))
+
+        def weigh_terms(term_lists: pa.Array) -> pa.Array:
+            return _weigh(term_lists, shared.value, fields)
+
+        def unshared_terms(term_lists: pa.Array) -> pa.Array:
+            flat = term_lists.flatten()
+            is_unshared = pc.invert(pc.is_in(flat, value_set=shared.value["term"]))
+            rows = pc.list_parent_indices(term_lists).filter(is_unshared).to_numpy()
+            return _as_lists(flat.filter(is_unshared), rows, len(term_lists))
+
+        def weigh_with_fetched(term_lists: pa.Array, fetched: pa.Array) -> pa.Array:
+            others = pa.Table.from_struct_array(fetched.flatten()).cast(shared.value.schema)
+            return _weigh(term_lists, pa.concat_tables([shared.value, others]), fields)
+
+        if is_complete:
+            return documents.withColumn("features", F.arrow_udf(weigh_terms, features_type)(terms(text)))
+        documents = checkpoint(documents)
+        wanted = F.explode(F.arrow_udf(unshared_terms, "array<string>")(terms(text))).alias("term")
+        entries = salted_join(documents.select(row_id, wanted), self.vocabulary, "term", "inner", salt_by=row_id)
+        per_document = entries.groupBy(row_id).agg(F.collect_set(F.struct(*self.vocabulary.columns)).alias("fetched"))
+        features = F.arrow_udf(weigh_with_fetched, features_type)(terms(text), "fetched")
         return documents.join(per_document, row_id, "left").select(*documents.columns, features.alias("features"))
 
 
-def _weigh(term_lists: Column, shared: Broadcast, fields: list[str], features_type: ArrayType) -> Column:
-    def weigh_terms(lists: pa.Array) -> pa.Array:
-        vocabulary: pa.Table = shared.value
-        n_terms = max(vocabulary.num_rows, 1)
-        found = pc.index_in(lists.flatten(), value_set=vocabulary["term"])
-        found_in = pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy()
-        cells, counts = np.unique(found_in * n_terms + found.drop_null().to_numpy(), return_counts=True)
-        rows, positions = np.divmod(cells, n_terms)
-        products = counts * vocabulary["idf"].to_numpy()[positions]
-        weights = products / np.sqrt(np.bincount(rows, products * products))[rows]
-        columns = [vocabulary[name].combine_chunks().take(positions) for name in fields]
-        entries = pa.StructArray.from_arrays([*columns, pa.array(weights)], [*fields, "weight"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(lists) + 1)), entries)
-
-    return F.arrow_udf(weigh_terms, features_type)(term_lists)
+def _as_lists(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
+    """One list per row, from values and the rising numbers of the rows that they belong to."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), values)
+
+
+def _weigh(term_lists: pa.Array, vocabulary: pa.Table, fields: Sequence[str]) -> pa.Array:
+    n_terms = max(vocabulary.num_rows, 1)
+    found = pc.index_in(term_lists.flatten(), value_set=vocabulary["term"])
+    found_in = pc.list_parent_indices(term_lists).filter(found.is_valid()).to_numpy()
+    cells, counts = np.unique(found_in * n_terms + found.drop_null().to_numpy(), return_counts=True)
+    rows, positions = np.divmod(cells, n_terms)
+    products = counts * vocabulary["idf"].to_numpy()[positions]
+    weights = products / np.sqrt(np.bincount(rows, products * products))[rows]
+    columns = [vocabulary[name].combine_chunks().take(positions) for name in fields]
+    return _as_lists(pa.StructArray.from_arrays([*columns, weights], [*fields, "weight"]), rows, len(term_lists))
 
 
 def feature_rows(featured: DataFrame, *keep: str) -> DataFrame:

@@ -23,6 +23,7 @@ from newsloom.sources.store import Store
 log = logging.getLogger(__name__)
 
 _ARTICLE_FIELDS = ("title", "content", "target")
+_MAX_INSTALMENTS = 200
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class EmbeddingModel:
     """An encoder with its vocabulary, input limit and price per 1,000 tokens.
 
     ``max_requests`` caps how many requests are open at once, for a model with a rate limit.
-    A stop loses the work on about ``rows_per_commit`` articles at most.
+    Results are committed every ``rows_per_commit`` articles, or less often in a very large corpus.
     """
 
     encoder: Encoder
@@ -38,14 +39,15 @@ class EmbeddingModel:
     token_limit: int = token_profile.TOKEN_LIMIT
     price: float = token_profile.PRICE_PER_THOUSAND
     max_requests: int | None = None
-    rows_per_commit: int = 20_000_000
+    rows_per_commit: int = 5_000
 
     def count_tokens(self, articles: DataFrame) -> DataFrame:
         """Add ``plain``, ``n_tokens`` and ``fits`` by this model's vocabulary and limit."""
         return token_profile.with_token_counts(articles, self.encoding, self.token_limit)
 
 
-OFFLINE_MODEL = EmbeddingModel(HashingEncoder())
+# Hashing costs nothing to repeat, so frequent commits would only slow it down.
+OFFLINE_MODEL = EmbeddingModel(HashingEncoder(), rows_per_commit=20_000_000)
 
 
 def _instalments(pending: DataFrame, n_instalments: int) -> list[DataFrame]:
@@ -64,7 +66,7 @@ def _embed_into(
     table: KeyedTable, pending: DataFrame, n_pending: int, model: EmbeddingModel, columns: Sequence[Column | str]
 ) -> None:
     """Embed the ``plain`` text of the pending rows and upsert the given columns of the result."""
-    for rows in _instalments(pending, math.ceil(n_pending / model.rows_per_commit)):
+    for rows in _instalments(pending, min(math.ceil(n_pending / model.rows_per_commit), _MAX_INSTALMENTS)):
         throttled = rows.coalesce(model.max_requests) if model.max_requests else rows
         table.upsert(with_embeddings(throttled, "plain", model.encoder).select(*columns), one_per_key=True)
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from newsloom.operators.joins import lookup
 from newsloom.session import checkpoint, concurrently
@@ -16,12 +16,17 @@ log = logging.getLogger(__name__)
 
 
 def _add_csv(version: Version, frame: DataFrame) -> None:
-    sheets.write_export(frame, version.path("csv"))
-    version.facts["csv_schema"] = frame.schema.jsonValue()
+    arrays = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]
+    flat = frame.withColumns({name: F.to_json(name) for name in arrays})
+    sheets.write_export(flat, version.path("csv"))
+    version.facts["csv_schema"] = flat.schema.jsonValue()
 
 
 def export_csv(frame: DataFrame, store: Store, name: str = "exports/articles") -> Version:
-    """Publish ``frame`` as CSV in the ``csv`` folder of a new version, which replaces the last export whole."""
+    """Publish ``frame`` as CSV in the ``csv`` folder of a new version, which replaces the last export whole.
+
+    Vectors and other arrays are written as JSON text.
+    """
     with store.draft(name) as version:
         _add_csv(version, frame)
     return version
@@ -40,11 +45,11 @@ def load_sheets(spark: SparkSession, folder: str, store: Store, schema: str = sh
     return records.where(F.col("reason").isNull()).drop("record", "reason")
 
 
-def load_vectors(attempts: DataFrame, store: Store, width: int = embeddings.STORED_WIDTH) -> DataFrame:
+def load_vectors(attempts: DataFrame, store: Store, width: int) -> DataFrame:
     """``doc_id, attempt, embedding`` with each article's last usable vector."""
     decoded = embeddings.decode_attempts(attempts, width)
     store.publish("quarantine/vectors", {"attempts": embeddings.rejected_attempts(decoded)})
-    return embeddings.latest_vectors(decoded)
+    return embeddings.last_attempts(embeddings.usable_attempts(decoded).select("doc_id", "attempt", "embedding"))
 
 
 def load_posts(fetches: DataFrame, store: Store) -> DataFrame:

@@ -19,7 +19,7 @@ from newsloom.operators.sampling import train_test_split
 from newsloom.operators.score_log import PSEUDO_LABEL_THRESHOLD
 from newsloom.operators.word_cloud import top_terms
 from newsloom.session import checkpoint, concurrently
-from newsloom.sources.store import Outputs, Store, Version
+from newsloom.sources.store import Outputs, Run, Store, Version
 
 log = logging.getLogger(__name__)
 
@@ -137,16 +137,15 @@ def pseudo_label(
     articles: DataFrame,
     labels: DataFrame,
     lexicon: Lexicon,
-    store: Store,
+    run: Run,
     training: Training = FIRST,
     threshold: float = PSEUDO_LABEL_THRESHOLD,
-    run_id: str | None = None,
 ) -> Outputs:
     """Train the first classifier and label the rest of the corpus with it: ``model``, ``report`` and ``dataset``."""
-    trained = store.once(run_id, "first_model", partial(train_on_hand_labels, labels, lexicon, store, training))
+    trained = run.stage("first_model", partial(train_on_hand_labels, labels, lexicon, run.store, training))
     classifier = TextClassifier.from_version(trained["model"])
-    label_the_rest = partial(label_pool, articles, labels, classifier, lexicon, store, threshold)
-    return trained | store.once(run_id, "pseudo_labels", label_the_rest)
+    label_the_rest = partial(label_pool, articles, labels, classifier, lexicon, run.store, threshold)
+    return trained | run.stage("pseudo_labels", label_the_rest)
 
 
 def _hand_predictions(labels: DataFrame, classifier: TextClassifier, lexicon: Lexicon) -> DataFrame:
@@ -191,15 +190,15 @@ def train_classifiers(
     store: Store,
     first: Training = FIRST,
     final: Training = FINAL,
-    run_id: str | None = None,
 ) -> DataFrame:
     """Run both stages, and compare the two models on each distinct hand-labelled example.
 
-    Started again with the same ``run_id``, the job resumes after its last finished stage.
+    Started again after a stop, the job resumes after its last finished stage.
     """
-    first_stage = pseudo_label(articles, labels, lexicon, store, first, run_id=run_id)
-    pseudo_labelled = first_stage["dataset"].table("articles")
-    final_stage = store.once(run_id, "final_model", partial(self_train, pseudo_labelled, labels, lexicon, store, final))
+    with store.run("train_classifiers") as run:
+        first_stage = pseudo_label(articles, labels, lexicon, run, first)
+        pseudo_labelled = first_stage["dataset"].table("articles")
+        final_stage = run.stage("final_model", partial(self_train, pseudo_labelled, labels, lexicon, store, final))
 
     by_first = first_stage["report"].table("predictions").select("row_id", F.col("probability").alias("first"))
     by_final = final_stage["report"].table("predictions").where(F.col("split") == "hand")

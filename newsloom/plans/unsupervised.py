@@ -1,4 +1,7 @@
-"""The unsupervised approaches: cluster the embeddings, at full width or after PCA, then test and name the clusters."""
+"""The unsupervised approaches: cluster the embeddings, at full width or after PCA, then test and name the clusters.
+
+``attempts`` is always a table of usable attempts to embed an article: ``doc_id, attempt, embedding``.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -21,8 +24,9 @@ from newsloom.operators.joins import lookup
 from newsloom.operators.labels import has_known_class
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.word_cloud import top_terms
-from newsloom.session import checkpoint, concurrently, local_table
-from newsloom.sources.embeddings import STORED_WIDTH
+from newsloom.session import checkpoint, concurrently
+from newsloom.small_tables import local_table
+from newsloom.sources.embeddings import last_attempts, stored_width
 from newsloom.sources.store import Outputs, Store
 
 log = logging.getLogger(__name__)
@@ -38,7 +42,6 @@ class Approach:
     name: str
     settings: kmeans.KMeansSettings
     n_components: int | None = None
-    width: int = STORED_WIDTH
     holdout_by: str = "title"
 
 
@@ -50,15 +53,15 @@ _TOO_FEW_VECTORS = "Too few articles have a usable vector to be clustered."
 
 def fit_clustering(training: DataFrame, approach: Approach = FULL_WIDTH) -> kmeans.KMeansFit:
     """Standardise checkpointed vectors, reduce them if the approach says so, and run k-means on the result."""
-    projection = fit_projection(training, approach.width, approach.n_components)
+    projection = fit_projection(training, stored_width(training.sparkSession), approach.n_components)
     if projection is None:
         raise ValueError(_TOO_FEW_VECTORS)
     return kmeans.fit_kmeans(training, projection, approach.settings)
 
 
-def fit_reduced_clustering(training: DataFrame, width: int, n_clusters: int) -> kmeans.KMeansFit:
+def fit_reduced_clustering(training: DataFrame, n_clusters: int) -> kmeans.KMeansFit:
     """One k-means run to convergence, in as many principal dimensions as there are clusters."""
-    projection = fit_projection(training, width, n_components=n_clusters)
+    projection = fit_projection(training, stored_width(training.sparkSession), n_components=n_clusters)
     if projection is None:
         raise ValueError(_TOO_FEW_VECTORS)
     return kmeans.fit_single_start(training, projection, n_clusters)
@@ -70,12 +73,12 @@ def _portuguese_stop_words(spark: SparkSession) -> DataFrame:
 
 
 def cluster_corpus(
-    articles: DataFrame, vectors: DataFrame, labels: DataFrame, store: Store, approach: Approach = FULL_WIDTH
+    articles: DataFrame, attempts: DataFrame, labels: DataFrame, store: Store, approach: Approach = FULL_WIDTH
 ) -> Outputs:
     """Cluster the articles that are not held out; publish the ``model``, the clustered ``dataset`` and a ``report``."""
     unlabelled = corpus.without_labelled(articles, labels, approach.holdout_by)
     texts = unlabelled.select("doc_id", plain_text().alias("combined"))
-    candidates = checkpoint(texts.join(vectors.select("doc_id", "embedding"), "doc_id", "left"))
+    candidates = checkpoint(texts.join(last_attempts(attempts).select("doc_id", "embedding"), "doc_id", "left"))
     training = candidates.where(F.col("embedding").isNotNull())
     fit, n_skipped = concurrently(
         store.spark, partial(fit_clustering, training, approach), candidates.where(F.col("embedding").isNull()).count
@@ -114,7 +117,7 @@ def _check_pairs(pairs: DataFrame) -> dict[str, int]:
 
 def evaluate_clusters(
     articles: DataFrame,
-    vectors: DataFrame,
+    attempts: DataFrame,
     labels: DataFrame,
     model: ClusterModel,
     store: Store,
@@ -125,7 +128,7 @@ def evaluate_clusters(
 
     ``cluster_classes`` names each cluster's class; without it, the best one-to-one mapping is used.
     """
-    assigned = model.assign(corpus.attach_labels(articles, vectors, labels))
+    assigned = corpus.attach_labels(articles, model.assign_articles(attempts), labels)
     pairs = checkpoint(assigned.select("doc_id", "label_id", "target", "cluster"))
     counts = _check_pairs(pairs)
     tests = pairs.where(has_known_class())
@@ -144,22 +147,17 @@ def evaluate_clusters(
 
 
 def train_and_evaluate(
-    articles: DataFrame,
-    vectors: DataFrame,
-    labels: DataFrame,
-    store: Store,
-    approach: Approach = FULL_WIDTH,
-    run_id: str | None = None,
+    articles: DataFrame, attempts: DataFrame, labels: DataFrame, store: Store, approach: Approach = FULL_WIDTH
 ) -> DataFrame:
     """Train and publish a clustering, reload it, and give its ``prediction`` for each hand-labelled article.
 
-    Started again with the same ``run_id``, the job resumes after its last finished stage.
+    Started again after a stop, the job resumes after its last finished stage.
     """
-    train = partial(cluster_corpus, articles, vectors, labels, store, approach)
-    published = store.once(run_id, f"{approach.name}_training", train)["model"]
-    model = ClusterModel.load(store, approach.name, published.number)
-    evaluate = partial(evaluate_clusters, articles, vectors, labels, model, store, approach.name)
-    return store.once(run_id, f"{approach.name}_evaluation", evaluate)["report"].table("predictions")
+    with store.run(approach.name) as run:
+        trained = run.stage("training", partial(cluster_corpus, articles, attempts, labels, store, approach))
+        model = ClusterModel.load(store, approach.name, trained["model"].number)
+        evaluate = partial(evaluate_clusters, articles, attempts, labels, model, store, approach.name)
+        return run.stage("evaluation", evaluate)["report"].table("predictions")
 
 
 def name_clusters(

@@ -9,15 +9,15 @@ from newsloom.functions.text import plain_text
 from newsloom.models import kmeans
 from newsloom.models.clustering import ClusterModel, latest_listed, listed_models
 from newsloom.models.silhouette import row_silhouettes, sampled_silhouettes
-from newsloom.operators import corpus, naming, word_cloud
+from newsloom.operators import naming, word_cloud
 from newsloom.operators.cluster_summary import cluster_centres
 from newsloom.plans import comparison, unsupervised
 from newsloom.queries.corpus import LABELLED_VECTORS_SQL
 from newsloom.queries.evaluation import CLASS_NAMES_SQL, REPORT_OF_PREDICTIONS_SQL
 from newsloom.queries.ingest import VECTORS_SQL
 from newsloom.queries.inputs import Inputs
-from newsloom.session import checkpoint, local_table
-from newsloom.sources.embeddings import STORED_WIDTH
+from newsloom.session import checkpoint
+from newsloom.small_tables import local_table
 from newsloom.sources.store import Store
 
 _CENTROIDS_SCHEMA = "cluster int, centroid array<double>, n_rows bigint, inertia double, iterations int"
@@ -65,7 +65,7 @@ def kmeans_refit(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def reduced_kmeans(spark: SparkSession, data_dir: str, n_clusters: int = 4) -> DataFrame:
     """Cluster once, to convergence, in as many principal dimensions as clusters; place held-out articles too."""
     marked = Inputs(spark, data_dir).marked_vectors()
-    model = unsupervised.fit_reduced_clustering(marked.where("is_training"), STORED_WIDTH, n_clusters).model
+    model = unsupervised.fit_reduced_clustering(marked.where("is_training"), n_clusters).model
     coordinates = model.projection.apply("embedding").alias("coordinates")
     return marked.select("doc_id", "is_training", coordinates, model.nearest()["cluster"].alias("cluster"))
 
@@ -74,7 +74,8 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's cluster, distance to its centroid, and class under the latest stored clustering."""
     inputs = Inputs(spark, data_dir)
     category = class_name("cluster", CLUSTER_CLASSES["kmeans"]).alias("category")
-    return inputs.clustering("kmeans").assign(inputs.vectors()).select("doc_id", "cluster", "distance", category)
+    assigned = inputs.clustering("kmeans").assign_articles(inputs.attempts())
+    return assigned.select("doc_id", "cluster", "distance", category)
 
 
 ASSIGNED_CLUSTERS_SQL = f"""
@@ -86,14 +87,14 @@ def clustered_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedded article with its cluster and two coordinates under the latest stored reduced model."""
     inputs = Inputs(spark, data_dir)
     texts = inputs.spread("articles").select("doc_id", plain_text().alias("combined"))
-    return inputs.clustering("kmeans_pca").assign(corpus.embedded(texts, inputs.vectors())).drop("distance")
+    return inputs.clustering("kmeans_pca").assign(texts.join(inputs.vectors(), "doc_id")).drop("distance")
 
 
 def cluster_centres_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mean position of each cluster on the two-dimensional map of the corpus."""
     inputs = Inputs(spark, data_dir)
     model = inputs.clustering("kmeans_pca")
-    placed = model.assign(corpus.embedded(inputs.read("articles").select("doc_id"), inputs.vectors()))
+    placed = model.assign_articles(inputs.attempts()).join(inputs.read("articles").select("doc_id"), "doc_id")
     return cluster_centres(placed, model.n_clusters, model.coordinate_names)
 
 
@@ -110,7 +111,7 @@ def model_store(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Publish every saved clustering by name and version, reload each, and count the vectors per cluster."""
     inputs = Inputs(spark, data_dir)
     versions = listed_models(inputs.read("cluster_models"))
-    return comparison.publish_and_score(inputs.vectors(), versions, Store(spark, output_dir))
+    return comparison.publish_and_score(inputs.attempts(), versions, Store(spark, output_dir))
 
 
 CLUSTER_SIZES_SQL = f"""
@@ -127,7 +128,7 @@ def label_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     articles, labels = inputs.read("articles"), inputs.read("hand_labels")
     versions = listed_models(inputs.read("cluster_models"))
-    return comparison.map_versions_to_classes(articles, inputs.vectors(), labels, versions)
+    return comparison.map_versions_to_classes(articles, inputs.attempts(), labels, versions)
 
 
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,8 @@ def approx_row_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cluster_corpus(inputs: Inputs, store: Store, approach: unsupervised.Approach) -> DataFrame:
     articles, labels = inputs.spread("articles"), inputs.read("hand_labels")
-    return unsupervised.cluster_corpus(articles, inputs.vectors(), labels, store, approach)["dataset"].table("articles")
+    outputs = unsupervised.cluster_corpus(articles, inputs.attempts(), labels, store, approach)
+    return outputs["dataset"].table("articles")
 
 
 def cluster_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -158,9 +160,9 @@ def cluster_corpus_pca(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _evaluate(inputs: Inputs, store: Store, name: str) -> DataFrame:
-    articles, vectors, labels = inputs.read("articles"), inputs.vectors(), inputs.read("hand_labels")
+    articles, attempts, labels = inputs.read("articles"), inputs.attempts(), inputs.read("hand_labels")
     model = inputs.clustering(name)
-    outputs = unsupervised.evaluate_clusters(articles, vectors, labels, model, store, name, CLUSTER_CLASSES[name])
+    outputs = unsupervised.evaluate_clusters(articles, attempts, labels, model, store, name, CLUSTER_CLASSES[name])
     return outputs["report"].table("per_class")
 
 
@@ -187,26 +189,19 @@ FULL_WIDTH_REPORT_SQL = f"SELECT * EXCLUDE (model_name) FROM ({CLUSTERING_REPORT
 REDUCED_REPORT_SQL = f"SELECT * EXCLUDE (model_name) FROM ({CLUSTERING_REPORTS_SQL}) WHERE model_name = 'kmeans_pca'"
 
 
-def _train_and_evaluate(inputs: Inputs, store: Store, approach: unsupervised.Approach, run_id: str) -> DataFrame:
+def _train_and_evaluate(inputs: Inputs, store: Store, approach: unsupervised.Approach) -> DataFrame:
     articles, labels = inputs.spread("articles"), inputs.read("hand_labels")
-    return unsupervised.train_and_evaluate(articles, inputs.vectors(), labels, store, approach, run_id)
+    return unsupervised.train_and_evaluate(articles, inputs.attempts(), labels, store, approach)
 
 
-def train_and_evaluate_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "first"
-) -> DataFrame:
-    """The whole full-width approach: train, publish, reload, and predict each hand-labelled article.
-
-    The same ``output_dir`` and ``run_id`` resume a stopped run; a new ``run_id`` trains afresh.
-    """
-    return _train_and_evaluate(Inputs(spark, data_dir), Store(spark, output_dir), unsupervised.FULL_WIDTH, run_id)
+def train_and_evaluate_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train at full width, publish, reload, and predict each hand-labelled article; resumes after a stop."""
+    return _train_and_evaluate(Inputs(spark, data_dir), Store(spark, output_dir), unsupervised.FULL_WIDTH)
 
 
-def train_and_evaluate_clusters_pca(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "first"
-) -> DataFrame:
-    """Like :func:`train_and_evaluate_clusters`, but clustering in two principal dimensions."""
-    return _train_and_evaluate(Inputs(spark, data_dir), Store(spark, output_dir), unsupervised.REDUCED, run_id)
+def train_and_evaluate_clusters_pca(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train after PCA, publish, reload, and predict each hand-labelled article; resumes after a stop."""
+    return _train_and_evaluate(Inputs(spark, data_dir), Store(spark, output_dir), unsupervised.REDUCED)
 
 
 def _sample(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
@@ -254,11 +249,11 @@ def categorize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's class by each of the three stored models, and whether they agree."""
     inputs = Inputs(spark, data_dir)
     models = inputs.classifier(), inputs.lexicon(), inputs.clusterings()
-    return comparison.categorize(inputs.spread("articles"), inputs.vectors(), *models)
+    return comparison.categorize(inputs.spread("articles"), inputs.attempts(), *models)
 
 
 def compare_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored classifier and both stored clusterings, scored on the same hand-labelled articles."""
     inputs = Inputs(spark, data_dir)
     models = inputs.classifier(), inputs.lexicon(), inputs.clusterings()
-    return comparison.compare(inputs.spread("articles"), inputs.vectors(), inputs.read("hand_labels"), *models)
+    return comparison.compare(inputs.spread("articles"), inputs.attempts(), inputs.read("hand_labels"), *models)

@@ -1,4 +1,7 @@
-"""Measuring articles in model tokens, and embedding them."""
+"""Measuring articles in model tokens, and embedding them.
+
+The optional ``model`` supplies the encoder, the vocabulary, the token limit and the price.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,38 +14,38 @@ from newsloom.sources.embeddings import HOSTED_WIDTH
 from newsloom.sources.store import Store
 
 
-def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return token_profile.with_token_counts(Inputs(spark, data_dir).spread("articles"))
+def _counted(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
+    return model.count_tokens(Inputs(spark, data_dir).spread("articles"))
 
 
-def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_tokens(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFFLINE_MODEL) -> DataFrame:
     """Each article's plain text, its number of tokens, and whether that fits the embedding model."""
-    return _counted(spark, data_dir).select("doc_id", "plain", "n_tokens", "fits")
+    return _counted(spark, data_dir, model).select("doc_id", "plain", "n_tokens", "fits")
 
 
-def token_limit_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_limit_filter(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFFLINE_MODEL) -> DataFrame:
     """The articles that are short enough for the embedding model, with their plain text."""
-    return _counted(spark, data_dir).where("fits").select("doc_id", "plain", "n_tokens")
+    return _counted(spark, data_dir, model).where("fits").select("doc_id", "plain", "n_tokens")
 
 
-def token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_stats(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFFLINE_MODEL) -> DataFrame:
     """The number of articles that fit the embedding model, and their mean and largest token count."""
-    return token_profile.length_summary(_counted(spark, data_dir))
+    return token_profile.length_summary(_counted(spark, data_dir, model))
 
 
-def token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_histogram(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFFLINE_MODEL) -> DataFrame:
     """The lengths of the articles that fit the embedding model, in 30 equal bins."""
-    return token_profile.length_histogram(_counted(spark, data_dir))
+    return token_profile.length_histogram(_counted(spark, data_dir, model))
 
 
-def approx_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_token_quantiles(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFFLINE_MODEL) -> DataFrame:
     """Typical and extreme article lengths in tokens, to size requests and judge the token limit."""
-    return token_profile.length_quantiles(_counted(spark, data_dir))
+    return token_profile.length_quantiles(_counted(spark, data_dir, model))
 
 
-def embedding_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_cost(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFFLINE_MODEL) -> DataFrame:
     """How many tokens the corpus holds, how many articles are too long, and what embedding the rest costs."""
-    return token_profile.embedding_cost(_counted(spark, data_dir))
+    return token_profile.embedding_cost(_counted(spark, data_dir, model))
 
 
 def embed_documents(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:

@@ -14,8 +14,9 @@ from newsloom.plans.supervised import publish_feature_matrix
 from newsloom.queries.corpus import EMBEDDED_ARTICLES_SQL, NOT_HELD_OUT_SQL
 from newsloom.queries.ingest import VECTORS_SQL
 from newsloom.queries.inputs import Inputs
-from newsloom.session import checkpoint, local_table
-from newsloom.sources.embeddings import STORED_WIDTH
+from newsloom.session import checkpoint
+from newsloom.small_tables import local_table
+from newsloom.sources.embeddings import stored_width
 from newsloom.sources.store import Store
 
 
@@ -65,7 +66,7 @@ FROM (SELECT *, sqrt(list_dot_product(embedding, embedding)) AS norm FROM ({VECT
 def _projected(spark: SparkSession, data_dir: str, n_components: int | None) -> DataFrame:
     """Every embedded article's ``point`` under a fit to the training rows; no rows if they are too few."""
     marked = Inputs(spark, data_dir).marked_vectors()
-    projection = fit_projection(marked.where("is_training"), STORED_WIDTH, n_components)
+    projection = fit_projection(marked.where("is_training"), stored_width(spark), n_components)
     if projection is None:
         return marked.withColumnRenamed("embedding", "point").where(F.lit(False))
     return marked.withColumn("point", projection.apply("embedding"))
@@ -97,7 +98,7 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the training vectors' variance the leading principal components explain, and how much is lost."""
-    components = fit_components(Inputs(spark, data_dir).training_vectors(), STORED_WIDTH)
+    components = fit_components(Inputs(spark, data_dir).training_vectors(), stored_width(spark))
     ratios = components.explained_ratios if components and components.explained_ratios.any() else np.empty(0)
     rows = (
         {"component": number, "explained_ratio": ratio, "explained": explained, "lost": 1 - explained}
@@ -108,7 +109,7 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two leading principal directions, by a method that also suits vectors too wide for an exact fit."""
-    components = approximate_components(checkpoint(Inputs(spark, data_dir).training_vectors()), STORED_WIDTH)
+    components = approximate_components(checkpoint(Inputs(spark, data_dir).training_vectors()), stored_width(spark))
     found = zip(components.directions, components.explained_ratios) if components else ()
     rows = (
         {"component": number, "direction": direction, "explained_ratio": ratio}

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.functions.vectors import parse_vector
 from newsloom.plans import ingest
 from newsloom.queries.inputs import Inputs
 from newsloom.sources import feed
+from newsloom.sources.crawler import HttpFetcher, crawl
 from newsloom.sources.store import Store
 
 FETCHES_SQL = """
@@ -40,7 +42,7 @@ GROUP BY crawls.crawl_id, head.total_pages, head.total_posts, failed_fetches
 
 def feed_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row per post of every usable feed response; the other responses are quarantined."""
-    return ingest.load_posts(Inputs(spark, data_dir).read("feed_pages"), Store(spark, output_dir))
+    return ingest.load_posts(Inputs(spark, data_dir).spread("feed_pages"), Store(spark, output_dir))
 
 
 POSTS_SQL = rf"""
@@ -57,9 +59,15 @@ QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY modified DESC NULLS LAS
 """
 
 
-def download_news(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the posts of every complete download as a CSV dataset, and give what it holds."""
-    fetches = Inputs(spark, data_dir).read("feed_pages")
+def download_news(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, endpoint: str | None = None
+) -> DataFrame:
+    """Write the posts of every complete download as a CSV dataset, and give what it holds.
+
+    The pages are the recorded ones, or those that the live feed at ``endpoint`` serves now.
+    """
+    inputs = Inputs(spark, data_dir)
+    fetches = crawl(spark, HttpFetcher(endpoint), crawl_id=1) if endpoint else inputs.spread("feed_pages")
     return ingest.read_csv(ingest.download_news(fetches, Store(spark, output_dir)))
 
 
@@ -74,7 +82,7 @@ WHERE complete AND page_no BETWEEN 1 AND greatest(1, expected_pages)
 def feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the newest version of each feed post into a written copy of the articles."""
     inputs = Inputs(spark, data_dir)
-    merged = ingest.merge_feed(inputs.read("articles"), inputs.read("feed_pages"), Store(spark, output_dir))
+    merged = ingest.merge_feed(inputs.spread("articles"), inputs.spread("feed_pages"), Store(spark, output_dir))
     return merged.select("doc_id", "title", "content", "action")
 
 
@@ -90,6 +98,11 @@ FROM articles FULL JOIN ({NEWEST_POSTS_SQL}) post ON post_id = doc_id
 """
 
 
+def load_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The records of the article and label sheets in the subfolder ``sheets``; bad ones are quarantined."""
+    return ingest.load_sheets(spark, f"{data_dir}/sheets", Store(spark, output_dir))
+
+
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the corpus as CSV, and give what the files hold when read back."""
     articles = Inputs(spark, data_dir).spread("articles").select("doc_id", "title", "content", "target")
@@ -103,7 +116,8 @@ SELECT doc_id, nullif(title, '') AS title, nullif(content, '') AS content, nulli
 
 def embedding_table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each article's last usable embedding as numbers; unusable attempts are quarantined with a reason."""
-    return ingest.load_vectors(Inputs(spark, data_dir).spread("article_vectors"), Store(spark, output_dir))
+    inputs = Inputs(spark, data_dir)
+    return ingest.load_vectors(inputs.spread("article_vectors"), Store(spark, output_dir), inputs.width)
 
 
 _JSON_NUMBER = r"[ \t\r\n]*-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?[ \t\r\n]*"
@@ -118,3 +132,16 @@ QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY attempt DESC) = 1
 """
 
 VECTORS_SQL = f"SELECT doc_id, attempt, embedding FROM ({LAST_USABLE_ATTEMPTS_SQL})"
+
+
+def embedding_table_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the embedded articles as CSV with each vector as text, and give what the files hold when read back."""
+    inputs = Inputs(spark, data_dir)
+    embedded = inputs.spread("articles").select("doc_id", "title", "content").join(inputs.vectors(), "doc_id")
+    exported = ingest.read_csv(ingest.export_csv(embedded, Store(spark, output_dir), "exports/embedded_articles"))
+    return exported.withColumn("embedding", parse_vector("embedding"))
+
+
+EXPORTED_VECTORS_SQL = f"""
+SELECT doc_id, title, content, embedding FROM ({EXPORTED_ARTICLES_SQL}) JOIN ({VECTORS_SQL}) USING (doc_id)
+"""

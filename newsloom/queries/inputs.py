@@ -10,26 +10,36 @@ from newsloom.operators import corpus
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.tfidf import Vectorizer
 from newsloom.session import checkpoint
-from newsloom.sources.embeddings import decode_attempts, latest_vectors
+from newsloom.sources import embeddings
 from newsloom.sources.tables import Tables
 
 
 class Inputs(Tables):
     """A folder of input tables, with its vectors, word lists and stored models ready for use."""
 
+    @property
+    def width(self) -> int:
+        """Numbers per stored vector."""
+        return embeddings.stored_width(self.spark)
+
+    def attempts(self) -> DataFrame:
+        """``doc_id, attempt, embedding`` of every usable attempt to embed an article."""
+        decoded = embeddings.decode_attempts(self.spread("article_vectors"), self.width)
+        return embeddings.usable_attempts(decoded).drop("embedded_at")
+
     def vectors(self) -> DataFrame:
-        """``doc_id, attempt, embedding`` with each article's last usable vector."""
-        return latest_vectors(decode_attempts(self.spread("article_vectors")))
+        """``doc_id, embedding`` with each article's last usable vector."""
+        return embeddings.last_attempts(self.attempts()).drop("attempt")
 
     def training_vectors(self) -> DataFrame:
         """``doc_id, embedding`` of the articles that share no title with a hand label."""
         kept = corpus.without_labelled(self.read("articles"), self.read("hand_labels"), "title")
-        return corpus.embedded(kept.select("doc_id"), self.vectors())
+        return kept.select("doc_id").join(self.vectors(), "doc_id")
 
     def marked_vectors(self) -> DataFrame:
         """``doc_id, is_training, embedding`` of all embedded articles, checkpointed to be fitted and then scored."""
         marked = corpus.mark_training(self.read("articles"), self.read("hand_labels"))
-        return checkpoint(corpus.embedded(marked.select("doc_id", "is_training"), self.vectors()))
+        return checkpoint(marked.select("doc_id", "is_training").join(self.vectors(), "doc_id"))
 
     def lexicon(self) -> Lexicon:
         """The stop words and lemmas."""

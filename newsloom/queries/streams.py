@@ -18,7 +18,7 @@ from newsloom.streaming import jobs
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the feed, and keep a table with the newest version of every post."""
-    live = jobs.newest_posts(Inputs(spark, data_dir).stream("feed_pages"), Store(spark, output_dir))
+    live = jobs.newest_posts(Inputs(spark, data_dir).stream("feed_pages", spread=True), Store(spark, output_dir))
     return live.catch_up().select("post_id", "modified", "fetch_id", "title", "content")
 
 

@@ -1,26 +1,20 @@
-"""The Spark session, its shared scratch folder, and the size limit on shared lookup tables."""
+"""The Spark session and the scratch folder that its executors share."""
 
 import io
 import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from newsloom import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS_SETTING = "spark.newsloom.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 256 << 20
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -85,32 +79,6 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a narrow lookup table may have and still be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def fetch_if_small(frame: DataFrame) -> pa.Table | None:
-    """All rows of ``frame`` if they are few enough to broadcast, else None."""
-    limit = broadcast_rows(frame.sparkSession)
-    table = frame.limit(limit + 1).toArrow()
-    return table if table.num_rows <= limit and table.nbytes <= BROADCAST_BYTES else None
-
-
-def fetch_at_most(frame: DataFrame, limit: int, what: str) -> pa.Table:
-    """All rows of a table whose size follows from settings, not data; more than ``limit`` is an error."""
-    table = frame.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise ValueError(f"Expected at most {limit} {what}, but found more.")
-    return table
-
-
-def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """A DataFrame of a few model-sized rows."""
-    declared = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(declared)), declared)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     if len(actions) < 2:

@@ -1,18 +1,24 @@
 """Embeddings that are stored as text, with one row per attempt to embed an article."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import parse_vector, peak
 from newsloom.operators.columns import with_costly_column
 from newsloom.operators.ordering import greatest_per_key
 
-# Numbers per stored vector, and per vector of the hosted model.
-STORED_WIDTH = 64
+WIDTH_SETTING = "spark.newsloom.vectorWidth"
+# Numbers per stored vector unless the session says otherwise, and per vector of the hosted model.
+DEFAULT_WIDTH = 64
 HOSTED_WIDTH = 3072
 
 
-def decode_attempts(attempts: DataFrame, width: int = STORED_WIDTH) -> DataFrame:
+def stored_width(spark: SparkSession) -> int:
+    """The number of dimensions that the stored vectors are expected to have."""
+    return int(spark.conf.get(WIDTH_SETTING, str(DEFAULT_WIDTH)))
+
+
+def decode_attempts(attempts: DataFrame, width: int) -> DataFrame:
     """Add ``vector``, parsed from ``embedding``, and ``reason``, which is null if the vector is usable."""
     reason = (
         F.when(F.col("embedding").isNull(), "failed attempt")
@@ -33,7 +39,10 @@ def rejected_attempts(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).drop("vector")
 
 
-def latest_vectors(decoded: DataFrame) -> DataFrame:
-    """``doc_id, attempt, embedding`` of each article's last usable attempt; a later failure hides nothing."""
-    usable = usable_attempts(decoded).select("doc_id", "attempt", "embedding")
+def last_attempts(usable: DataFrame) -> DataFrame:
+    """Each article's last usable attempt, so that a later failure hides nothing.
+
+    This is a shuffle. Where only a result of the vector is needed, such as its cluster, compute that
+    first and drop the vector, which is by far the widest column.
+    """
     return greatest_per_key(usable, ["doc_id"], ["attempt"])

@@ -114,14 +114,23 @@ class Store:
             version.facts.update(facts or {})
         return version
 
-    def once(self, run_id: str | None, stage: str, action: Callable[[], Outputs]) -> Outputs:
-        """Run a stage unless this run has already finished it; either way, give what the stage published.
-
-        A job that is started again with the same ``run_id`` thus resumes after its last finished stage.
-        """
-        if run_id is None:
-            return action()
-        record = f"runs/{run_id}/{stage}"
-        if not self.versions(record):
-            self.publish(record, facts={role: [version.name, version.number] for role, version in action().items()})
-        return {role: self.load(name, number) for role, (name, number) in self.load(record).facts.items()}
+    @contextmanager
+    def run(self, job: str) -> Iterator["Run"]:
+        """A run of a job with several stages. If the job's last run did not reach its end, this is that run."""
+        with self.draft(f"runs/{job}") as ending:
+            yield Run(self, f"runs/{job}/stages-{ending.number}")
+
+
+@dataclass(frozen=True)
+class Run:
+    """Remembers under ``name`` which stages of one run have finished."""
+
+    store: Store
+    name: str
+
+    def stage(self, stage: str, action: Callable[[], Outputs]) -> Outputs:
+        """Run a stage unless it has already finished; either way, give what it published."""
+        store, record = self.store, f"{self.name}/{stage}"
+        if not store.versions(record):
+            store.publish(record, facts={role: [version.name, version.number] for role, version in action().items()})
+        return {role: store.load(name, number) for role, (name, number) in store.load(record).facts.items()}

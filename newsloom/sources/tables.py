@@ -13,10 +13,10 @@ _BYTES_WORTH_A_TASK = 256 << 10
 
 
 class TableSpec(NamedTuple):
-    """A table's columns, and the one that no two rows share, if there is one."""
+    """A table's columns, and the one by which its rows are identified or grouped."""
 
     schema: str
-    unique_id: str | None = None
+    key: str
 
 
 TABLES = {
@@ -24,19 +24,21 @@ TABLES = {
         "doc_id bigint, title string, content string, target string, published_at timestamp", "doc_id"
     ),
     "hand_labels": TableSpec("label_id bigint, title string, content string, target string", "label_id"),
-    "article_vectors": TableSpec("doc_id bigint, attempt int, embedded_at timestamp, embedding string"),
+    "article_vectors": TableSpec("doc_id bigint, attempt int, embedded_at timestamp, embedding string", "doc_id"),
     "class_scores": TableSpec(
         "score_id bigint, model_name string, doc_id bigint, split string, label int, "
-        "probability array<double>, scored_at timestamp"
+        "probability array<double>, scored_at timestamp",
+        "score_id",
     ),
     "feed_pages": TableSpec(
         "fetch_id bigint, crawl_id bigint, page_no int, fetched_at timestamp, http_status int, "
-        "total_pages int, total_posts int, body string"
+        "total_pages int, total_posts int, body string",
+        "fetch_id",
     ),
     "csv_files": TableSpec("file_id bigint, file_name string, body string", "file_id"),
-    "stop_words": TableSpec("word string"),
-    "lemma_forms": TableSpec("form string, lemma string"),
-    "theme_keywords": TableSpec("keyword string, theme string"),
+    "stop_words": TableSpec("word string", "word"),
+    "lemma_forms": TableSpec("form string, lemma string", "form"),
+    "theme_keywords": TableSpec("keyword string, theme string", "keyword"),
     "model_terms": TableSpec("term string, idf double", "term"),
     "model_trees": TableSpec(
         "tree_id bigint, class_code int, nodes array<struct<term: string, threshold: double, "
@@ -87,7 +89,5 @@ class Tables:
         cores = self.spark.sparkContext.defaultParallelism
         n_files, n_bytes = files.usage(self.spark, self._path(name))
         n_tasks = min(cores, math.ceil(n_bytes / _BYTES_WORTH_A_TASK))
-        if n_tasks <= max(n_files, n_bytes // _ROW_GROUP_BYTES):
-            return frame
-        unique_id = TABLES[name].unique_id
-        return frame.repartition(n_tasks, unique_id) if unique_id else frame.repartition(n_tasks)
+        n_splits = max(n_files, n_bytes // _ROW_GROUP_BYTES)
+        return frame.repartition(n_tasks, TABLES[name].key) if n_tasks >= 2 * n_splits > 0 else frame

@@ -17,6 +17,7 @@ from newsloom.models.classifier import CLASSIFY_THRESHOLD, TextClassifier
 from newsloom.models.clustering import ClusterModel
 from newsloom.operators import corpus, score_log, token_profile
 from newsloom.operators.lexicon import Lexicon
+from newsloom.operators.ordering import earliest
 from newsloom.plans.embed import OFFLINE_MODEL, EmbeddingModel
 from newsloom.session import concurrently
 from newsloom.sources import embeddings, feed
@@ -43,7 +44,7 @@ def newest_posts(fetches: DataFrame, store: Store) -> LiveTable:
 
 def unlabelled_pool(articles: DataFrame, labels: DataFrame, store: Store) -> LiveTable:
     """The first article of every body that nobody has labelled, with the number of its copies."""
-    table = KeyedTable(store, "tables/unlabelled_pool", ["body_key"], [F.bitwise_not("doc_id")], sums=["n_copies"])
+    table = KeyedTable(store, "tables/unlabelled_pool", ["body_key"], [earliest("doc_id")], sums=["n_copies"])
 
     def absorb(batch: DataFrame, batch_id: int | None) -> None:
         pool = corpus.without_labelled(batch, labels, "content")
@@ -87,10 +88,11 @@ def cluster_assignments(
 
     def absorb(batch: DataFrame, batch_id: int | None) -> None:
         decoded = embeddings.decode_attempts(batch, model.projection.width)
-        assigned = model.assign(embeddings.usable_attempts(decoded)).drop("embedding")
+        assigned = model.assign_articles(embeddings.usable_attempts(decoded))
+        named = assigned.withColumn("category", class_name("cluster", cluster_classes))
         concurrently(
             store.spark,
-            lambda: table.upsert(assigned.withColumn("category", class_name("cluster", cluster_classes)), batch_id),
+            lambda: table.upsert(named, batch_id, one_per_key=True),
             lambda: quarantine.upsert(embeddings.rejected_attempts(decoded), batch_id),
         )
 

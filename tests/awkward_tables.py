@@ -19,8 +19,8 @@ FILLER = ("de", "a", "não", "Portal", "campus", "2024", "gás", "mass", "mas",
 ODD_TEXTS = (
     None,
     "",
-    " \t\r\n  \x1c",
-    " padded　",
+    " \t\r\n\u00a0\u2003\x1c",
+    " padded\u3000",
     "padded",
     "NA",
     'a "quoted", back\\slashed\r\ntext\\',
@@ -29,7 +29,7 @@ ODD_TEXTS = (
     '1 < 2 <a title="x>y">z</a> <b never closed',
     "<!-- a > b --> after <!-- never closed",
     "a\n \n&nbsp;\n b &amp;lt; &#x1F600; &#0; &ccedil &nosuch;",
-    "<b>Ação</b>, a&ccedil;o! ÁGUA &Eacute;poca",
+    "<b>Ação</b>, a&ccedil;o! A\u0301GUA &Eacute;poca",
     "nº 1ª ﬁ … Ø ß ł İstanbul ΟΔΟΣ ＜b＞wide＜/b＞ ½ x² ٣٤ snake_case 😀",
     "palavra " * 9000,
 )
@@ -85,8 +85,8 @@ def _hand_labels(articles):
 def _article_vectors(random, articles):
     bulletin, good = json.dumps(topic_vector(random, 2)), json.dumps(topic_vector(random, 0))
     rows = [
-        (article["doc_id"], 1, bulletin if article["title"] == "Boletim" else json.dumps(topic_vector(random, place % 4)))
-        for place, article in enumerate(articles)
+        (row["doc_id"], 1, bulletin if row["title"] == "Boletim" else json.dumps(topic_vector(random, place % 4)))
+        for place, row in enumerate(articles)
         if place % 13 != 5
     ]
     rest = ", 1" * (WIDTH - 1)
@@ -103,11 +103,12 @@ def _article_vectors(random, articles):
 
 def _class_scores(random):
     rows = [
-        (model, split, None if split == "pool" else int(random.integers(4)), random.dirichlet([0.4] * 4).round(2).tolist())
+        (model, split, None if split == "pool" else random.integers(4), random.dirichlet([0.4] * 4).round(2))
         for model, split in [("initial", "train"), ("initial", "test"), ("initial", "pool"), ("final", "test")]
         for _ in range(25)
     ]
-    rows += [("trial", "test", 1, [0.25] * 4), ("trial", "test", 1, [1.0, 0.0, -0.0, 1.0]), ("trial", "Test", 0, [0.0] * 4)]
+    rows += [("trial", "test", 1, [0.25] * 4), ("trial", "test", 1, [1.0, 0.0, -0.0, 1.0])]
+    rows += [("trial", "Test", 0, [0.0] * 4)]
     rows += [("initial", "pool", None, [top, 0.1, 0.1, 0.0]) for top in (0.8, 0.7999999, 1.0, 0.9, 0.85, 0.95)]
     rows += [("initial", "test", label, [0.7, 0.1, 0.1, 0.1]) for label in (None, -1, 4)]
     broken = [None, [], [0.5, 0.5], [0.2] * 5] + [[value, 0.9, 0.0, 0.0] for value in (None, float("nan"), -0.1, 1.5)]
@@ -196,7 +197,8 @@ def fixed_tables():
     """The word lists and stored models."""
     cues = ("pesquisa", "festa", "aviso", "vaga")
     lemmas = [(f"{cue}s", cue) for cue in cues] * 2
-    lemmas += [("canto", "canto"), ("canto", "cantar"), ("obra", "obrar"), ("obrar", "chain"), ("de", "dar"), ("!", "Uau!")]
+    lemmas += [("canto", "canto"), ("canto", "cantar"), ("obra", "obrar"), ("obrar", "chain")]
+    lemmas += [("de", "dar"), ("!", "Uau!")]
     leaves = [{"leaf": value} for value in (0.5, -0.5, 2.0, 3.0)]
     trees = [
         (code, [_split(cue, 0.3, 2, 1, 3, 2.0 + code // 2), _split("campus", 0.2, 4, 5, 5), *leaves])
@@ -211,7 +213,7 @@ def fixed_tables():
             for keyword, theme in [*zip(cues, CLASSES), ("vaga", "Vagas"), ("vaga", "Informes"), ("hoje", "Outros")]
         ],
         "model_terms": [{"term": term, "idf": 1 + place / 3} for place, term in enumerate([*cues, "campus", "época"])],
-        "model_trees": [{"tree_id": 5 * n, "class_code": code, "nodes": nodes} for n, (code, nodes) in enumerate(trees)],
+        "model_trees": [{"tree_id": n, "class_code": code, "nodes": nodes} for n, (code, nodes) in enumerate(trees)],
         "cluster_models": _cluster_models(np.random.default_rng(1)),
     }
 

@@ -138,7 +138,8 @@ def lloyd(points, centroids, tolerance, max_iterations=500):
     """The final centroids and the number of iterations."""
     for iteration in range(1, max_iterations + 1):
         nearest = distances(centroids, points).argmin(axis=0)
-        moved = np.array([points[nearest == c].mean(axis=0) if c in nearest else old for c, old in enumerate(centroids)])
+        members = [points[nearest == cluster] for cluster in range(len(centroids))]
+        moved = np.array([own.mean(axis=0) if len(own) else old for own, old in zip(members, centroids)])
         movement, centroids = ((moved - centroids) ** 2).sum(), moved
         if movement <= tolerance * points.var(axis=0).mean():
             break
@@ -275,7 +276,8 @@ class Corpus:
         return self.scaled(doc_ids) @ self.components[0][:n_components].T
 
     def latest_model(self, name):
-        return max((row for row in self.rows("cluster_models") if row["model_name"] == name), key=lambda r: r["version_id"])
+        versions = [row for row in self.rows("cluster_models") if row["model_name"] == name]
+        return max(versions, key=lambda row: row["version_id"])
 
     def points(self, model):
         scaled = (np.array(list(self.vectors.values())) - model["means"]) / model["scales"]

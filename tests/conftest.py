@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from newsloom.session import BROADCAST_ROWS_SETTING, build_session
+from newsloom.session import build_session
+from newsloom.small_tables import BROADCAST_ROWS_SETTING
 from newsloom.sources.store import Store
 from tests import awkward_tables
 from tests.brute_force import Corpus

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from newsloom.session import local_table
+from newsloom.small_tables import local_table
 from newsloom.sources.tables import TABLES
 
 _TIME = pa.timestamp("us", "UTC")
@@ -67,9 +67,16 @@ def write_tables(folder, tables):
     """Write a folder with all input tables; those that are not given are empty."""
     for name in TABLES:
         add_file(folder, name, tables.get(name, []))
+    (Path(folder) / "sheets").mkdir()
     return str(folder)
 
 
+def numbered(spark, column, values):
+    """``id`` from 0 and one more column, given by its name and type."""
+    name = column.split()[0]
+    return local_table(spark, ({"id": n, name: value} for n, value in enumerate(values)), f"id int, {column}")
+
+
 def vector_table(spark, vectors):
     """``doc_id, embedding`` with ids from 0."""
     rows = ({"doc_id": doc_id, "embedding": list(map(float, vector))} for doc_id, vector in enumerate(vectors))

@@ -16,10 +16,11 @@ from newsloom.plans import unsupervised
 from newsloom.queries import clustering
 from newsloom.queries.inputs import Inputs
 from newsloom.session import checkpoint
+from newsloom.sources.embeddings import WIDTH_SETTING
 from newsloom.sources.store import NotPublishedError
 from tests import brute_force
 from tests.brute_force import CLASSES, Corpus
-from tests.support import assert_rows, keyed, rows_of, vector_table, write_tables
+from tests.support import assert_rows, keyed, rows_of, settings, vector_table, write_tables
 
 
 def unscaled(width):
@@ -50,13 +51,12 @@ def test_wide_blobs_are_recovered_under_any_partitioning(spark, monkeypatch):
     random = np.random.default_rng(0)
     planted = np.arange(40) % 4
     vectors = vector_table(spark, 3 * random.normal(size=(4, 3072))[planted] + random.normal(size=(40, 3072)))
-    approach = unsupervised.Approach("wide", kmeans.FULL_WIDTH, width=3072)
-    fit = unsupervised.fit_clustering(checkpoint(vectors.coalesce(1)), approach)
+    monkeypatch.setattr(blocks, "_MAX_FAN_IN", 3)
+    with settings(spark, {WIDTH_SETTING: "3072"}):
+        fit = unsupervised.fit_clustering(checkpoint(vectors.coalesce(1)))
+        scattered = unsupervised.fit_clustering(checkpoint(vectors.repartition(11, "doc_id")))
     clusters = keyed(fit.model.assign(vectors), "doc_id", "cluster")
     assert len({(planted[doc_id], cluster) for doc_id, cluster in clusters.items()}) == len(set(clusters.values())) == 4
-
-    monkeypatch.setattr(blocks, "_MAX_FAN_IN", 3)
-    scattered = unsupervised.fit_clustering(checkpoint(vectors.repartition(11, "doc_id")), approach)
     assert scattered.model.centroids == pytest.approx(fit.model.centroids, abs=1e-9)
 
 
@@ -78,7 +78,8 @@ def test_ties_go_to_the_lower_cluster_and_an_empty_cluster_stays(spark):
     model = model_with([4], [0], [100])
     assert keyed(model.assign(vector_table(spark, [[2], [1]])), "doc_id", "cluster") == {0: 0, 1: 1}
     fit = kmeans.refit_kmeans(vector_table(spark, [[-1], [0], [2], [3]]), model)
-    assert (fit.model.centroids.ravel().tolist(), fit.sizes.tolist(), fit.iterations) == ([2.5, -0.5, 100], [2, 2, 0], 2)
+    assert fit.model.centroids.tolist() == [[2.5], [-0.5], [100]]
+    assert (fit.sizes.tolist(), fit.iterations) == ([2, 2, 0], 2)
 
 
 def test_refit_follows_lloyds_iterations(spark, data_dir, corpus, store):
@@ -125,7 +126,8 @@ def test_projection_under_the_stored_model(spark, data_dir, corpus):
 def test_clustering_the_corpus(spark, data_dir, corpus, store, query, name, tolerance, slack):
     result = keyed(query(spark, data_dir, store.root), "doc_id")
     assert set(result) == set(corpus.training_ids)
-    assert all((row["combined"], row["embedding"]) == (corpus.plain.get(n), corpus.vectors[n]) for n, row in result.items())
+    for doc_id, row in result.items():
+        assert (row["combined"], row["embedding"]) == (corpus.plain.get(doc_id), corpus.vectors[doc_id])
     points = corpus.scaled(result) if name == "kmeans" else corpus.coordinates(result, 2)
     if name == "kmeans_pca":
         np.testing.assert_allclose([(row["pc1"], row["pc2"]) for row in result.values()], points, atol=1e-8)
@@ -146,7 +148,10 @@ def test_clustering_the_corpus(spark, data_dir, corpus, store, query, name, tole
 
 @pytest.mark.parametrize(
     ("query", "name", "least_accuracy"),
-    [(clustering.train_and_evaluate_clusters, "kmeans", 0.8), (clustering.train_and_evaluate_clusters_pca, "kmeans_pca", 0.55)],
+    [
+        (clustering.train_and_evaluate_clusters, "kmeans", 0.8),
+        (clustering.train_and_evaluate_clusters_pca, "kmeans_pca", 0.55),
+    ],
 )
 def test_training_and_evaluating_in_one_run(spark, sample_dir, store, monkeypatch, query, name, least_accuracy):
     def fail(*_):
@@ -195,7 +200,8 @@ def test_silhouettes_of_the_stored_models(spark, data_dir, corpus):
         exact[name] = brute_force.silhouettes(corpus.points(corpus.latest_model(name)), np.array([*clusters.values()]))
     size = min(len(clusters), 2000)
     expected = [{"model_name": name, "sample_size": size, "silhouette": each.mean()} for name, each in exact.items()]
-    assert_rows(clustering.silhouette(spark, data_dir), expected, ["model_name"], 1e-6 if size == len(clusters) else 0.03)
+    tolerance = 1e-6 if size == len(clusters) else 0.03
+    assert_rows(clustering.silhouette(spark, data_dir), expected, ["model_name"], tolerance)
 
     per_row = keyed(clustering.approx_row_silhouettes(spark, data_dir), "doc_id")
     assert {doc_id: row["cluster"] for doc_id, row in per_row.items()} == clusters
@@ -234,14 +240,16 @@ def test_samples_and_prompts(spark, data_dir, corpus):
         draws[query] = [row["doc_id"] for row in rows]
         assert [(row["cluster"], row["draw_no"]) for row in rows] == places
         assert len(set(draws[query])) == len(rows)
-        assert all((r["cluster"], r["preview"]) == (members[r["doc_id"]], corpus.plain[r["doc_id"]][:120]) for r in rows)
+        assert all(row["cluster"] == members[row["doc_id"]] for row in rows)
+        assert all(row["preview"] == corpus.plain[row["doc_id"]][:120] for row in rows)
     assert draws[clustering.cluster_previews] != draws[clustering.sample_per_cluster]
 
     expected = []
     for cluster in set(members.values()):
         doc_ids = [doc_id for doc_id in draws[clustering.sample_per_cluster] if members[doc_id] == cluster]
         texts = "\n\n\n".join(corpus.plain[n].replace("Título: ", "").replace("; Conteúdo: ", ":  ") for n in doc_ids)
-        question = 'Entre os temas "Informes", "Ciências", "Eventos" e "Vagas", qual deles as notícias abaixo tem em comum?'
+        themes = '"Informes", "Ciências", "Eventos" e "Vagas"'
+        question = f"Entre os temas {themes}, qual deles as notícias abaixo tem em comum?"
         prompt = f'{question}\n\nNotícias:\n"""\n{texts}\n"""\n\nTema:'
         expected.append({"cluster": cluster, "n_articles": len(doc_ids), "doc_ids": doc_ids, "prompt": prompt})
     assert_rows(clustering.cluster_prompts(spark, data_dir), expected, ["cluster"])

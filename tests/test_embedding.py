@@ -1,5 +1,6 @@
 """Token counts, prices, and the jobs that call an embedding model."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -8,14 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.functions.bpe import byte_bpe_50k, token_count
 from newsloom.operators import token_profile
 from newsloom.operators.embedding import HashingEncoder, with_embeddings
 from newsloom.plans import embed
 from newsloom.queries import embedding, streams
 from newsloom.queries.inputs import Inputs
-from newsloom.session import local_table
+from newsloom.small_tables import local_table
 from newsloom.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, keyed, rows_of
+from tests.support import assert_rows, keyed, numbered, rows_of
 
 
 def counted(spark, *lengths):
@@ -46,6 +48,16 @@ def test_token_counts(spark, data_dir, corpus):
     assert keyed(embedding.token_limit_filter(spark, data_dir), "doc_id", "n_tokens") == corpus.fitting
 
 
+def test_counting_by_pieces_equals_encoding_the_whole_text(spark):
+    pieces = ["a", "casa", "é", "😀", "12", "'s", "'", "!", "~", " ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1f"]
+    chance = random.Random(0)
+    texts = [None, *("".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(20_000)), None]
+    frame = numbered(spark, "text string", texts)
+    expected = [None if text is None else len(byte_bpe_50k().encode_ordinary(text)) for text in texts]
+    assert keyed(frame.withColumn("n", token_count("text")), "id", "n") == dict(enumerate(expected))
+    assert frame.limit(1).select(token_count("text")).first()[0] is None
+
+
 def test_the_limit_is_inclusive_and_special_tokens_are_text(spark):
     articles = local_table(spark, [{"title": "", "content": "&lt;|endoftext|>"}], "title string, content string")
     n_tokens = token_profile.with_token_counts(articles).first().n_tokens
@@ -91,7 +103,9 @@ def test_histogram(spark, data_dir, corpus):
     low, high = min(corpus.fitting.values()), max(corpus.fitting.values())
     counts = Counter(min(30 * (n - low) // (high - low), 29) for n in corpus.fitting.values())
     edges = np.linspace(low, high, 31)
-    expected = [{"bin": n, "lower_edge": edges[n], "upper_edge": edges[n + 1], "n_articles": counts[n]} for n in range(30)]
+    expected = [
+        {"bin": n, "lower_edge": edges[n], "upper_edge": edges[n + 1], "n_articles": counts[n]} for n in range(30)
+    ]
     assert_rows(embedding.token_histogram(spark, data_dir), expected, ["bin"])
 
 

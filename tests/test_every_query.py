@@ -54,7 +54,7 @@ def test_empty_tables(spark, empty_dir, capsys, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_tokens", "normalize_corpus", "token_limit_filter", "tfidf_transform", "classifier_score", "classify_texts"]
+    "name", "clean_tokens normalize_corpus token_limit_filter tfidf_transform classifier_score classify_texts".split()
 )
 def test_per_article_work_is_one_visit_to_python_and_no_shuffle(spark, awkward_dir, capsys, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir), capsys)

@@ -10,14 +10,14 @@ from newsloom.functions.vectors import divide, l2_norm
 from newsloom.models.projection import approximate_components, fit_components, fit_scaler
 from newsloom.operators import tfidf
 from newsloom.queries import features
-from newsloom.session import local_table
+from newsloom.small_tables import BROADCAST_ROWS_SETTING
 from tests import brute_force
-from tests.support import assert_rows, keyed, rows_of, vector_table
+from tests.support import assert_rows, keyed, numbered, rows_of, settings, vector_table
 
 
 def test_worked_example(spark, join_mode):
     def documents(*texts):
-        return local_table(spark, ({"id": n, "normalized": t} for n, t in enumerate(texts)), "id int, normalized string")
+        return numbered(spark, "normalized string", texts)
 
     vocabulary = tfidf.fit_vocabulary(documents("aa bb BB", "bb c", None))
     assert (vocabulary.n_documents, vocabulary.n_terms) == (2, 2)
@@ -37,13 +37,15 @@ def test_vocabulary(spark, data_dir, corpus):
     assert_rows(features.tfidf_fit(spark, data_dir), expected, ["term"])
 
 
-def test_weights_under_the_stored_vocabulary(spark, data_dir, corpus, join_mode):
+@pytest.mark.parametrize("broadcast_share", [1.0, 0.9, 0.0])
+def test_weights_under_the_stored_vocabulary(spark, data_dir, corpus, broadcast_share):
     expected = [
         {"doc_id": doc_id, "term": term, "weight": weight}
         for doc_id, weights in corpus.stored_weights.items()
         for term, weight in weights.items()
     ]
-    assert_rows(features.tfidf_transform(spark, data_dir), expected, ["doc_id", "term"])
+    with settings(spark, {BROADCAST_ROWS_SETTING: str(int(broadcast_share * len(corpus.rows("model_terms"))))}):
+        assert_rows(features.tfidf_transform(spark, data_dir), expected, ["doc_id", "term"])
 
 
 def test_stored_matrix(spark, data_dir, corpus, join_mode, store):
@@ -71,9 +73,9 @@ def test_class_top_terms(spark, data_dir, corpus):
     expected = []
     for target, own in sums.items():
         others = sum((other for name, other in sums.items() if name != target), Counter())
-        n_others = len(examples) - sizes[target]
+        n_own, n_others = sizes[target], len(examples) - sizes[target]
         rows = [
-            {"target": target, "term": term, "mean_weight": total / sizes[target], "other_weight": others[term] / n_others}
+            {"target": target, "term": term, "mean_weight": total / n_own, "other_weight": others[term] / n_others}
             for term, total in own.items()
         ]
         rows.sort(key=lambda row: (-round(row["mean_weight"] - row["other_weight"], 9), row["term"]))
@@ -96,9 +98,10 @@ def test_scaling_uses_the_population_deviation_and_survives_a_large_mean(spark):
 
 
 def test_principal_coordinates(spark, data_dir, corpus):
+    coordinates = corpus.coordinates(corpus.is_training, 2)
     expected = [
         {"doc_id": doc_id, "is_training": is_training, "pc1": pc1, "pc2": pc2}
-        for (doc_id, is_training), (pc1, pc2) in zip(corpus.is_training.items(), corpus.coordinates(corpus.is_training, 2))
+        for (doc_id, is_training), (pc1, pc2) in zip(corpus.is_training.items(), coordinates)
     ]
     assert_rows(features.pca_project(spark, data_dir), expected, ["doc_id"])
 

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from newsloom.plans import ingest as jobs
 from newsloom.queries import ingest
 from newsloom.queries.inputs import Inputs
-from newsloom.session import local_table
+from newsloom.small_tables import local_table
 from newsloom.sources import crawler, sheets
 from newsloom.sources.crawler import Response
 from newsloom.sources.keyed_table import KeyedTable
 from tests.awkward_tables import post
 from tests.support import keyed, rows_of, settings
 
-CELL_PIECES = ["a", "é😀", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\r", " ", "\t", "NA", "#", "\x00", "\N{BYTE ORDER MARK}"]
+CELL_PIECES = [*'aé😀,"\\\n\r \t#\x00\ufeff\uffff', '""', '\\"', "\r\n", "NA"]
 
 
 def random_cell(chance):
@@ -35,8 +35,10 @@ def random_sheet(chance):
         needs_quotes = any(special in cell for special in ',"\r\n') or (is_alone and not cell)
         return '"' + cell.replace('"', '""') + '"' if needs_quotes or chance.random() < 0.3 else cell
 
-    records = [[random_cell(chance) for _ in range(chance.choice([1, 2, 3, 3, 3, 4]))] for _ in range(chance.randrange(40))]
-    lines = [",".join(written(cell, len(row) == 1) for cell in row) for row in [["title", "content", "target"], *records]]
+    widths = chance.choices([1, 2, 3, 3, 3, 4], k=chance.randrange(40))
+    records = [[random_cell(chance) for _ in range(width)] for width in widths]
+    header = ["title", "content", "target"]
+    lines = [",".join(written(cell, len(row) == 1) for cell in row) for row in [header, *records]]
     ends = [*chance.choices(["\n", "\r\n", "\n\n", "\r\n\r\n"], k=len(lines) - 1), chance.choice(["", "\n", "\r\n"])]
     return chance.choice(["", "\N{BYTE ORDER MARK}"]) + "".join(map("".join, zip(lines, ends))), records
 
@@ -61,7 +63,7 @@ def test_random_sheets_are_read_exactly(scan):
     chance = random.Random(0)
     made = {f"{number}.csv": random_sheet(chance) for number in range(25)}
     expected = {
-        (name, number): [cell or None for cell in [*cells, "", ""][:3]] + ["too many fields" if len(cells) > 3 else None]
+        (name, number): [cell or None for cell in [*cells, "", ""][:3]] + ["too many fields" if cells[3:] else None]
         for name, (_, records) in made.items()
         for number, cells in enumerate(records, 1)
     }

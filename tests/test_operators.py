@@ -14,20 +14,26 @@ from newsloom.functions.keys import draw_order
 from newsloom.operators import curves, metrics, ordering, sampling
 from newsloom.operators.joins import salted_join
 from newsloom.operators.labels import LabelCodes
-from newsloom.queries import corpus as corpus_queries
-from newsloom.queries import evaluation
-from newsloom.session import local_table
-from tests.support import keyed, rows_of, run_sql, settings
+from newsloom.queries import corpus, evaluation
+from newsloom.small_tables import local_table
+from tests.support import keyed, numbered, rows_of, run_sql, settings
 
 NO_RUNTIME_HELP = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture(autouse=True)
+def keep_small_partitions_apart(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     facts = spark.range(3000).withColumn("key", key)
     dimension = spark.range(0, 3000, 7).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    assert keyed(salted_join(facts, dimension, "key", how, salt_by="id"), "id") == keyed(facts.join(dimension, "key", how), "id")
+    salted = salted_join(facts, dimension, "key", how, salt_by="id")
+    assert keyed(salted, "id") == keyed(facts.join(dimension, "key", how), "id")
 
 
 def test_a_salted_join_spreads_a_hot_key(spark):
@@ -54,15 +60,8 @@ def test_running_totals_cross_the_borders_of_ranges(spark):
 
 def test_numbering_has_no_gaps_across_partitions(spark):
     words = [f"{number * 7919 % 5000}é" for number in range(5000)] + ["", "\N{FULLWIDTH TILDE}", "😀"]
-    frame = local_table(spark, ({"word": word} for word in words), "word string")
-    numbered, n_rows = ordering.number_rows(frame, ["word"], "number")
-    assert (n_rows, keyed(numbered, "number", "word")) == (len(words), dict(enumerate(sorted(words))))
-
-
-@pytest.fixture(autouse=True)
-def keep_small_partitions_apart(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+    in_order, n_rows = ordering.number_rows(numbered(spark, "word string", words), ["word"], "number")
+    assert (n_rows, keyed(in_order, "number", "word")) == (len(words), dict(enumerate(sorted(words))))
 
 
 @pytest.mark.parametrize("n", [3, 1500])
@@ -87,13 +86,13 @@ def test_a_draw_takes_the_first_of_the_shuffle_however_many_steps_it_needs(spark
 
 
 def test_test_rows_are_spread_over_the_ids(spark, sample_dir):
-    splits = [split for _, split in sorted(keyed(corpus_queries.train_test_split(spark, sample_dir), "doc_id", "split").items())]
+    splits = [row["split"] for row in rows_of(corpus.train_test_split(spark, sample_dir).orderBy("doc_id"))]
     assert 0.3 < splits[: len(splits) // 2].count("test") / splits.count("test") < 0.7
 
 
 def test_label_codes_apply_to_other_tables_and_turn_back(spark, join_mode):
     def labelled(*targets):
-        return local_table(spark, ({"id": n, "target": target} for n, target in enumerate(targets)), "id int, target string")
+        return numbered(spark, "target string", targets)
 
     codes = LabelCodes.fit(labelled("Vagas", "Ciências", "Informes", "Eventos", "Vagas", None))
     encoded = codes.encode(labelled("Informes", None, "Vagas"), "id")
@@ -105,13 +104,15 @@ def test_label_codes_apply_to_other_tables_and_turn_back(spark, join_mode):
 
 def test_worked_classification_report(spark):
     rows = [{"label": label, "prediction": prediction} for label, prediction in [(0, 0), (0, 1), (1, 1), (2, 1)]]
-    report = metrics.classification_report(local_table(spark, rows, "label int, prediction int"), classes=["a", "b", "c"])
+    predictions = local_table(spark, rows, "label int, prediction int")
+    report = metrics.classification_report(predictions, classes=["a", "b", "c"])
     expected = {"a": 2 / 3, "b": 0.5, "c": 0, "accuracy": 0.5, "macro avg": 0.388889, "weighted avg": 0.458333}
     assert keyed(report, "name", "f1") == pytest.approx(expected)
 
 
 def pairwise_auc(positives, negatives):
-    return (np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2 if len(positives) and len(negatives) else None
+    outcomes = np.sign(np.subtract.outer(positives, negatives))
+    return (outcomes.mean() + 1) / 2 if outcomes.size else None
 
 
 def test_auc_is_close_to_comparing_all_pairs(spark, data_dir):

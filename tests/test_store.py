@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.models.clustering import ClusterModel
 from newsloom.models.projection import Projection
-from newsloom.session import local_table
+from newsloom.small_tables import local_table
 from newsloom.sources.keyed_table import KeyedTable
 from newsloom.sources.store import NotPublishedError, Store
 from tests.support import keyed

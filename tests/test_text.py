@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from newsloom.functions import text as T
 from newsloom.operators.lemmatizer import lemmatize_in_context
 from newsloom.operators.lexicon import Lexicon
+from newsloom.operators.sketches import distinct_counts
 from newsloom.operators.word_cloud import collocations
 from newsloom.queries import clustering, text
-from newsloom.session import local_table
+from newsloom.small_tables import local_table
 from tests import brute_force
-from tests.support import assert_rows, keyed, rows_of, settings
+from tests.support import assert_rows, keyed, numbered, rows_of, settings
 
 
 def applied(spark, function, texts):
-    frame = local_table(spark, ({"id": number, "text": one} for number, one in enumerate(texts)), "id int, text string")
+    frame = numbered(spark, "text string", texts)
     results = keyed(frame.select("id", function(F.col("text")).alias("result")), "id", "result")
     return [results[number] for number in range(len(texts))]
 
@@ -44,14 +45,14 @@ def test_html_rules(spark):
 
 def test_folding_and_token_rules(spark):
     assert applied(spark, T.fold_accents, ["ação nº 1ª ﬁ … Ø ß ł", None]) == ["acao no 1a fi ... Ø ß ł", None]
-    texts = ["<b>Ação</b>, a&ccedil;o!", "Ação", " ", "", None]
+    texts = ["<b>Ação</b>, a&ccedil;o!", "Ac\u0327a\u0303o", " ", "", None]
     expected = [["acao", ",", "aço", "!"], ["acao"], [], [], None]
     assert applied(spark, lambda markup: T.tokens(T.cleaned(markup)), texts) == expected
 
 
 def test_random_markup_is_read_like_a_left_to_right_scan(spark):
-    pieces = ["<", ">", "</", "<!--", "-->", "'", '"', "/", "!", "script", "Style", "figcaption", "<script>", "</style>"]
-    pieces += ["p", " ", "\n", " ", "\x1f", "&", "amp;", "&#10;", "&Eacute;", "É", "́", "Σ", "＜", "_", "½", "😀"]
+    pieces = [*"<>'\"/!", "</", "<!--", "-->", "script", "Style", "figcaption", "<script>", "</style>"]
+    pieces += [*"p \n\u00a0\x1f&É\u0301Σ＜_½😀", "amp;", "&#10;", "&Eacute;"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(20_000)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
@@ -88,8 +89,8 @@ def test_stop_words_and_lemmas(spark, data_dir, corpus, join_mode):
 @pytest.mark.parametrize(("folded", "expected"), [(False, "nao vagas vagas"), (True, "vagas vagas")])
 def test_accented_stop_words_only_match_when_folded(spark, join_mode, folded, expected):
     lexicon = Lexicon(local_table(spark, [{"word": "não"}, {"word": "de"}], "word string"), fold_stop_words=folded)
-    frame = local_table(spark, [{"id": 1, "text": "Não de vagas vagas"}, {"id": 2, "text": "de"}], "id int, text string")
-    assert keyed(lexicon.with_normalized(frame, "id", F.col("text")), "id", "normalized") == {1: expected, 2: ""}
+    frame = numbered(spark, "text string", ["Não de vagas vagas", "de"])
+    assert keyed(lexicon.with_normalized(frame, "id", F.col("text")), "id", "normalized") == {0: expected, 1: ""}
 
 
 def test_context_decides_between_lemmas(spark, join_mode):
@@ -97,7 +98,7 @@ def test_context_decides_between_lemmas(spark, join_mode):
     documents = [["eu", "cantei", "alto"]] * 2 + [["nos", "cantos", "escuros"]] * 3
     documents += [["eu", "canto", "alto"], ["um", "canto", "escuros"], ["canto"], [], None]
     result = lemmatize_in_context(
-        local_table(spark, ({"id": n, "tokens": one} for n, one in enumerate(documents)), "id int, tokens array<string>"),
+        numbered(spark, "tokens array<string>", documents),
         "id",
         local_table(spark, ({"form": form, "lemma": lemma} for form, lemma in forms), "form string, lemma string"),
     )
@@ -197,6 +198,14 @@ def test_distinct_counts_are_close(spark, data_dir, corpus):
         assert result[measure]["n_distinct"] == pytest.approx(len(set(found)), rel=0.05, abs=2)
 
 
+def test_distinct_counts_ignore_repeats_and_order(spark):
+    name = F.concat(F.lit("t"), F.col("id").cast("string"))
+    articles = spark.range(0, 40_000, 1, 1).withColumns({"title": name, "content": F.lit(""), "normalized": name})
+    once = keyed(distinct_counts(articles), "measure", "n_distinct")
+    assert once == pytest.approx({"titles": 40_000, "contents": 1, "terms": 40_000}, rel=0.03)
+    assert keyed(distinct_counts(articles.union(articles).repartition(5)), "measure", "n_distinct") == once
+
+
 def test_frequent_terms_are_found_within_the_error(spark, data_dir, corpus):
     counts = Counter(term for terms in corpus.terms.values() for term in terms if not term.isdecimal())
     total = counts.total()
