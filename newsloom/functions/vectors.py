@@ -5,13 +5,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's JSON reader accepts "NaN" and ignores text after the array; this rules out both.
-_NUMBER_LIST = r"\A[ \t\r\n]*+\[[-+0-9.eE, \t\r\n]*+\][ \t\r\n]*+\z"
-
 
 def parse_vector(text: str) -> Column:
     """The numbers in column ``text`` if it is a well-formed, flat JSON array of numbers, else null."""
-    return F.when(F.col(text).rlike(_NUMBER_LIST), F.from_json(text, "array<double>"))
+    # Spark's JSON reader stops after the first value. The field "end" is reached only if nothing follows the array.
+    wrapped = F.concat(F.lit('{"numbers":'), text, F.lit(',"end":true}'))
+    parsed = F.from_json(wrapped, "numbers array<double>, end boolean", {"allowNonNumericNumbers": "false"})
+    has_string_or_null = F.col(text).contains('"') | F.col(text).contains("n")
+    numbers = F.transform(F.array(parsed), lambda once: F.when(once["end"], once["numbers"]))[0]
+    return F.when(~has_string_or_null, numbers)
 
 
 def peak(vector: Column | str) -> Column:

@@ -5,7 +5,8 @@ fixed binary grid, so their sums are exact and the trees do not depend on how ro
 in which order tasks finish.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,15 +52,18 @@ def _add_up(histograms: list[Histogram]) -> Histogram:
     return Histogram(keys[starts], np.add.reduceat(sums, starts), sum(histogram.node_sums for histogram in histograms))
 
 
-def total(histograms: Iterable[Histogram]) -> Histogram | None:
-    """The sum of any number of histograms, holding little more than that sum in memory."""
+def subtotals(histograms: Iterable[Histogram], max_entries: float = math.inf) -> Iterator[Histogram]:
+    """Add up histograms as they come, passing a sum on when it has outgrown ``max_entries`` and at the end."""
     held, n_waiting = [], 0
     for histogram in histograms:
         held.append(histogram)
         n_waiting += len(histogram.keys) + len(histogram.node_sums)
         if n_waiting > max(len(held[0].keys), _ENTRIES_PER_MERGE):
             held, n_waiting = [_add_up(held)], 0
-    return _add_up(held) if held else None
+            if len(held[0].keys) > max_entries:
+                yield held.pop()
+    if held:
+        yield _add_up(held)
 
 
 def _sums_since(sums: np.ndarray, starts: np.ndarray, grid: float) -> np.ndarray:

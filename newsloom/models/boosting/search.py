@@ -6,10 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 
 from newsloom.models.boosting.examples import ExampleBlock
-from newsloom.models.boosting.histograms import SLOT_SHIFT, Histogram, Split, best_splits, total
+from newsloom.models.boosting.histograms import SLOT_SHIFT, Histogram, Split, best_splits, subtotals
 from newsloom.models.boosting.settings import BIN_BITS, BoostingSettings
 from newsloom.models.forest import Forest, softmax
 
+# A task sends its histogram on at this size, about 200 MB, rather than let it grow further.
+_MAX_HISTOGRAM_ENTRIES = 8_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -25,10 +28,23 @@ class Layout:
     pre_aggregate: bool
     grid: float
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each key; all bins of a term share one."""
+    def _shards_of(self, keys: np.ndarray) -> np.ndarray:
+        """All bins of a term share a shard."""
         return ((keys >> BIN_BITS) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
 
+    def cut_histogram(self, histogram: Histogram) -> Iterator[Histogram]:
+        """One piece per shard, each with the sums of all nodes."""
+        shards = self._shards_of(histogram.keys)
+        ends = np.cumsum(np.bincount(shards, minlength=self.n_shards))
+        for entries in np.split(np.argsort(shards, kind="stable"), ends[:-1]):
+            yield Histogram(histogram.keys[entries], histogram.sums[entries], histogram.node_sums)
+
+    def cut_block(self, block: ExampleBlock) -> Iterator[ExampleBlock]:
+        """One piece per shard, each with the state of all rows."""
+        shards = self._shards_of(block.postings.keys)
+        for shard in range(self.n_shards):
+            yield block._replace(postings=block.postings.where(shards == shard))
+
 
 def _is_drawn(ids: np.ndarray, seed: int, share: float) -> np.ndarray | bool:
     """A seeded coin per id (the SplitMix64 mixer), the same in every task and pass."""
@@ -57,22 +73,18 @@ class SplitSearch:
     open_nodes: np.ndarray
 
     def scatter(self, blocks: Iterator[ExampleBlock]) -> Iterator[tuple[int, Histogram | ExampleBlock]]:
-        """Route a partition's rows through the trees, and cut the outcome into one piece per shard of terms."""
+        """Route a task's rows through the trees, and cut the outcome into one piece per shard of terms."""
         routed = (block.routed(self.settings, self.finished, self.growing) for block in blocks)
-        if not self.layout.pre_aggregate:
+        if self.layout.pre_aggregate:
+            for summed in subtotals((self._histogram([block]) for block in routed), _MAX_HISTOGRAM_ENTRIES):
+                yield from enumerate(self.layout.cut_histogram(summed))
+        else:
             for block in routed:
-                shards = self.layout.shard_of(block.postings.keys)
-                for shard in range(self.layout.n_shards):
-                    yield shard, block._replace(postings=block.postings.where(shards == shard))
-        elif summed := total(self._histogram([block]) for block in routed):
-            shards = self.layout.shard_of(summed.keys)
-            ends = np.cumsum(np.bincount(shards, minlength=self.layout.n_shards))
-            for shard, entries in enumerate(np.split(np.argsort(shards, kind="stable"), ends[:-1])):
-                yield shard, Histogram(summed.keys[entries], summed.sums[entries], summed.node_sums)
+                yield from enumerate(self.layout.cut_block(block))
 
     def gather(self, pieces: Iterator[Histogram | ExampleBlock]) -> tuple[np.ndarray, list[Split]]:
         """The summed derivatives of every node, and each open node's best split among one shard's terms."""
-        summed = total(pieces) if self.layout.pre_aggregate else self._histogram(list(pieces))
+        summed = next(subtotals(pieces)) if self.layout.pre_aggregate else self._histogram(list(pieces))
         return summed.node_sums, best_splits(summed, self.open_nodes, self.settings, self.layout.grid)
 
     def _derivatives(self, block: ExampleBlock) -> np.ndarray:

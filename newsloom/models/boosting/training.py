@@ -59,14 +59,14 @@ class _GrowingTree:
                 nodes.append(Node(leaf=settings.leaf_value(sums.real, sums.imag)))
 
 
-def _choose_layout(spark: SparkSession, n_rows: int, n_weights: int, n_partitions: int) -> Layout:
+def _choose_layout(spark: SparkSession, n_rows: int, n_weights: int, n_tasks: int) -> Layout:
     # The finest grid on which a sum over all rows is still exact in a double.
     grid = 2.0 ** (n_rows.bit_length() - 52)
-    cores = spark.sparkContext.defaultParallelism
     if n_rows > broadcast_rows(spark):
-        return Layout(min(n_partitions, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))), True, grid)
+        return Layout(n_shards=n_tasks, pre_aggregate=True, grid=grid)
+    cores = spark.sparkContext.defaultParallelism
     useful = min(cores, _SHARDS_WORTH_COPYING_TO, math.ceil(n_weights / _WEIGHTS_WORTH_A_SHARD))
-    return Layout(max(useful, n_weights // _MAX_WEIGHTS_PER_SHARD + 1), False, grid)
+    return Layout(n_shards=max(useful, n_weights // _MAX_WEIGHTS_PER_SHARD + 1), pre_aggregate=False, grid=grid)
 
 
 def _grow_one_level(
@@ -103,7 +103,7 @@ def fit_trees(examples: DataFrame, row_id: str, n_classes: int, settings: Boosti
     under_way: deque[list[_GrowingTree]] = deque()
     n_started = 0
     with Blocks(rows, partial(ExampleBlock.pack, settings, n_classes)) as blocks:
-        layout = _choose_layout(examples.sparkSession, n_rows, n_weights, blocks.n_partitions)
+        layout = _choose_layout(examples.sparkSession, n_rows, n_weights, blocks.n_tasks)
         while under_way or n_started < settings.iterations:
             if n_started < settings.iterations and len(under_way) < settings.overlap:
                 under_way.append([_GrowingTree(settings, n_started, code) for code in range(n_classes)])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.session import parallelism
 from newsloom.small_tables import fits_broadcast
 
 _MAX_SALTS = 512
@@ -15,7 +16,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, s
     dealt over many tasks by the column ``salt_by``, and only their dimension rows are copied to match.
     ``how`` is inner, left, left_semi or left_anti.
     """
-    n_salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    n_salts = min(4 * parallelism(facts.sparkSession), _MAX_SALTS)
     # As text, equal keys hash alike even if the two sides store them in different integer types.
     key_hash = F.xxhash64(F.col(key).cast("string"))
     hot_hashes = facts.select(key_hash.alias("hash")).freqItems(["hash"], 1 / n_salts).first()[0]

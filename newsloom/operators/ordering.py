@@ -1,13 +1,12 @@
 """Ranks, running totals and winners per key, none of which sorts a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.session import checkpoint
-from newsloom.small_tables import local_table
+from newsloom.session import checkpoint, parallelism
 
 RANGE = "_range"
 
@@ -49,9 +48,8 @@ def top_per_group(
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn(name, place).where(F.col(name) <= n)
 
-    settings = frame.sparkSession.conf
-    if n > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*frame.columns), int(settings.get("spark.sql.shuffle.partitions")))
+    if n > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*frame.columns), parallelism(frame.sparkSession))
         frame = cut(frame, [*by, salt])
     return cut(frame, by)
 
@@ -101,11 +99,8 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> t
     )
     # One row per partition. Serials are consecutive within a partition and jump between them.
     ranges = sorted(in_order.groupBy(RANGE).agg(F.min("_serial"), F.count("*")).collect())
-    starts = list(accumulate((n_rows for _, _, n_rows in ranges), initial=0))
-    shifts = local_table(
-        frame.sparkSession,
-        ({RANGE: number, "_shift": start - first} for (number, first, _), start in zip(ranges, starts)),
-        f"{RANGE} int, _shift bigint",
-    )
-    numbered = in_order.join(F.broadcast(shifts), RANGE)
-    return numbered.select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name)), starts[-1]
+    shifts, n_rows = np.zeros(ranges[-1][RANGE] + 1 if ranges else 1, np.int64), 0
+    for number, first_serial, size in ranges:
+        shifts[number] = n_rows - first_serial
+        n_rows += size
+    return in_order.select(*frame.columns, (F.col("_serial") + F.lit(shifts)[F.col(RANGE)]).alias(name)), n_rows

@@ -79,6 +79,11 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a wide stage should have. The cores alone understate it while executors are still starting."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     if len(actions) < 2:

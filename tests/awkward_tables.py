@@ -92,6 +92,8 @@ def _article_vectors(random, articles):
     rest = ", 1" * (WIDTH - 1)
     unusable = [None, "", "[]", good[:-9], good + "]", f"{good} x", "[1, 2]", f"[1, 1{rest}]", f"[1{rest},]", "7"]
     unusable += [f"[{first}{rest}]" for first in ("null", "NaN", "nan", '"1"', "[1]", "1e999", "+1", "01", ".5", "1.")]
+    unusable += [f"[{first}{rest}]" for first in ("-INF", '"NaN"', "true", "{}", "1 1", "1/*c*/", "0x1", "\u00a01")]
+    unusable += [good + tail for tail in ("}", ",", ", 'end': true}", ',"end":true}')]
     rows += [(5 + 13 * (place % 2) + place, 2 + place, text) for place, text in enumerate(unusable)]
     rows += [(50, 3, json.dumps([0] * WIDTH)), (51, 2, f" [ -2E-05\n{rest}\t]\r\n"), (52, 0, good), (9999, 1, good)]
     rows += rows[:3]
