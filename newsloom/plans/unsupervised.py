@@ -43,10 +43,11 @@ class Approach:
     settings: kmeans.KMeansSettings
     n_components: int | None = None
     holdout_by: str = "title"
+    reports_word_cloud: bool = True
 
 
 FULL_WIDTH = Approach("kmeans", kmeans.FULL_WIDTH)
-REDUCED = Approach("kmeans_pca", kmeans.AFTER_PCA, n_components=2)
+REDUCED = Approach("kmeans_pca", kmeans.AFTER_PCA, n_components=2, reports_word_cloud=False)
 
 _TOO_FEW_VECTORS = "Too few articles have a usable vector to be clustered."
 
@@ -91,15 +92,15 @@ def cluster_corpus(
         "dataset": store.publish(f"datasets/{approach.name}", {"articles": model.assign(training).drop("distance")}),
     }
     clustered = outputs["dataset"].table("articles")
+    summaries = {"centres": cluster_centres(clustered, model.n_clusters, model.coordinate_names)}
+    if approach.reports_word_cloud:
+        summaries["word_cloud"] = top_terms(clustered, F.col("combined"), _portuguese_stop_words(store.spark))
     with store.draft(f"reports/{approach.name}_training") as report:
         report.facts.update(n_without_vector=n_skipped, inertia=float(fit.inertias.sum()), iterations=fit.iterations)
         concurrently(
             store.spark,
             lambda: report.write(silhouette=sampled_silhouettes(clustered, {approach.name: model})),
-            lambda: report.write(
-                word_cloud=top_terms(clustered, F.col("combined"), _portuguese_stop_words(store.spark)),
-                centres=cluster_centres(clustered, model.n_clusters, model.coordinate_names),
-            ),
+            lambda: report.write(**summaries),
         )
     return outputs | {"report": report}
 
