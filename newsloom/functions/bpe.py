@@ -45,9 +45,10 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, offsets)
 
 
-def token_count(text: Column | str, encoding: EncodingLoader = byte_bpe_50k) -> Column:
-    """The number of tokens in the whole text; strings that look like special tokens are plain text.
+def with_token_count(text: Column | str, encoding: EncodingLoader = byte_bpe_50k) -> Column:
+    """A struct of the ``text`` and its ``n_tokens``; strings that look like special tokens are plain text.
 
+    The text is handed back so that a costly one is not computed a second time for the sake of the count.
     In tiktoken's vocabularies a space begins a token and never continues a word. The pieces between
     such spaces repeat heavily, so each distinct piece of a batch is encoded only once.
     """
@@ -57,6 +58,7 @@ def token_count(text: Column | str, encoding: EncodingLoader = byte_bpe_50k) ->
         distinct = pieces.dictionary_encode()
         lengths = np.fromiter(map(len, map(encoding().encode_ordinary, python_strings(distinct.dictionary))), np.int64)
         tokens_before = np.r_[0, lengths[distinct.indices.to_numpy()].cumsum()]
-        return pa.array(np.diff(tokens_before[first_pieces]), mask=np.asarray(texts.is_null()))
+        counts = pa.array(np.diff(tokens_before[first_pieces]), mask=np.asarray(texts.is_null()))
+        return pa.StructArray.from_arrays([texts, counts], ["text", "n_tokens"])
 
-    return F.arrow_udf(count_tokens, "bigint")(text)
+    return F.arrow_udf(count_tokens, "text string, n_tokens bigint")(text)

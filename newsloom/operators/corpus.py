@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.keys import digest
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import join_by_id, lookup
 from newsloom.operators.ordering import first_per_key
 from newsloom.session import checkpoint
 from newsloom.small_tables import fits_broadcast
@@ -53,7 +53,7 @@ def mark_training(articles: DataFrame, labels: DataFrame, text: str = "title") -
 def labelled_overlap(articles: DataFrame, vectors: DataFrame, labels: DataFrame) -> DataFrame:
     """``side, row_id, title`` of the embedded articles and the hand labels that share a body with one another."""
     labelled = _join_labels(articles, labels, "content", "left_semi").select("doc_id", "title", _KEY)
-    matched_articles = checkpoint(labelled.join(vectors, "doc_id", "left_semi"))
+    matched_articles = checkpoint(join_by_id(labelled, vectors.select("doc_id"), "doc_id"))
     shared_keys = matched_articles.select(_KEY).distinct()
     matched_labels = lookup(_keyed(labels, "content"), shared_keys, _KEY, "left_semi", salt_by="label_id")
 
@@ -69,13 +69,13 @@ def attach_labels(articles: DataFrame, vectors: DataFrame, labels: DataFrame) ->
     ``vectors`` has one row per embedded article; its other columns come along.
     """
     labelled = _join_labels(articles.select("doc_id", "content"), labels, "content", "inner", "target")
-    candidates = labelled.select("doc_id", "label_id", "target").join(vectors, "doc_id")
+    candidates = join_by_id(labelled.select("doc_id", "label_id", "target"), vectors, "doc_id")
     return first_per_key(candidates, ["label_id"], "doc_id")
 
 
 def alignment_audit(articles: DataFrame, vectors: DataFrame, labels: DataFrame) -> DataFrame:
     """One row that tells whether embedded articles and hand labels hold the same bodies equally often."""
-    embedded = _keyed(articles, "content").join(vectors.select("doc_id"), "doc_id")
+    embedded = join_by_id(_keyed(articles, "content"), vectors.select("doc_id"), "doc_id")
     left_rows = embedded.select(_KEY, F.lit(True).alias("is_left"))
     right_rows = _keyed(labels, "content").select(_KEY, F.lit(False).alias("is_left"))
     per_body = (

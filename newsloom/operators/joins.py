@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what was measured, and stay balanced when one key holds many of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,15 @@ from newsloom.small_tables import fits_broadcast
 _MAX_SALTS = 512
 
 
+def join_by_id(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Shuffle join of two tables that each have one row per key and both grow with the corpus.
+
+    Left to itself, Spark would broadcast a side that it guesses to be small from its compressed files,
+    and texts or parsed vectors can be many times larger than that guess.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, salt_by: str) -> DataFrame:
     """Shuffle join of ``facts`` to a ``dimension`` that has one row per key.
 
@@ -23,7 +32,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, s
     salts = F.when(key_hash.isin(hot_hashes), n_salts).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def lookup(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import text as T
-from newsloom.operators.joins import salted_join
+from newsloom.operators.joins import join_by_id, salted_join
 from newsloom.small_tables import fetch_if_small
 
 
@@ -68,4 +68,4 @@ class Lexicon:
             .agg(F.sort_array(F.collect_list(placed))["token"].alias("_kept"))
         )
         kept = F.when(markup.isNotNull(), F.coalesce("_kept", F.array().cast("array<string>")))
-        return frame.join(regrouped, row_id, "left").select(*frame.columns, kept.alias(name))
+        return join_by_id(frame, regrouped, row_id, "left").select(*frame.columns, kept.alias(name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsloom.categories import CLASSES
 from newsloom.functions.text import CONTENT_PREFIX, TITLE_PREFIX, has_text, plain_text
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import join_by_id, lookup
 from newsloom.operators.sampling import sample_per_group
 from newsloom.session import checkpoint
 from newsloom.small_tables import fetch_at_most
@@ -57,21 +57,25 @@ class KeywordNamer:
         return max(hits, key=hits.get) if any(hits.values()) else None
 
 
+def readable_members(articles: DataFrame, clusters: DataFrame, cluster: str = "cluster") -> DataFrame:
+    """``doc_id`` and the cluster of the clustered articles that have a title and a body."""
+    return join_by_id(clusters.select("doc_id", cluster), articles.where(has_text()).select("doc_id"), "doc_id")
+
+
 def sample_articles(
     articles: DataFrame,
-    clusters: DataFrame,
+    members: DataFrame,
     cluster: str = "cluster",
     size: int = ARTICLES_PER_CLUSTER,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """Draw articles with text from each cluster: ``draw_no, doc_id, title, content``, ``plain`` text and a ``preview``.
+    """Draw from each cluster's :func:`readable_members`: ``draw_no``, the article, its ``plain`` text and ``preview``.
 
     The draw runs on ids alone; only the few drawn articles have their text fetched and cleaned.
     """
-    readable = articles.where(has_text()).select("doc_id", "title", "content")
-    candidates = clusters.select("doc_id", cluster).join(readable, "doc_id", "left_semi")
-    drawn = checkpoint(sample_per_group(candidates, [cluster], "doc_id", size, seed))
-    sample = lookup(readable, drawn, "doc_id", "inner", salt_by="doc_id").withColumn("plain", plain_text())
+    drawn = checkpoint(sample_per_group(members, [cluster], "doc_id", size, seed))
+    texts = articles.select("doc_id", "title", "content")
+    sample = lookup(texts, drawn, "doc_id", "inner", salt_by="doc_id").withColumn("plain", plain_text())
     return sample.withColumn("preview", F.substring("plain", 1, PREVIEW_LENGTH))
 
 

@@ -21,8 +21,10 @@ def distinct_counts(normalized: DataFrame, register_bits: int = 15) -> DataFrame
         # The sketch would skip the empty text, but not its hash.
         return F.when(F.col(text).isNotNull(), F.xxhash64(text))
 
-    articles = normalized.select(hashed("title").alias("title"), hashed("content").alias("content"), "normalized")
-    occurrences = articles.select("title", "content", F.posexplode_outer(terms("normalized")).alias("position", "term"))
+    articles = normalized.select(
+        hashed("title").alias("title"), hashed("content").alias("content"), terms("normalized").alias("terms")
+    )
+    occurrences = articles.select("title", "content", F.posexplode_outer("terms").alias("position", "term"))
     is_first = F.zeroifnull("position") == 0
     values = {
         "titles": F.when(is_first, F.col("title")),

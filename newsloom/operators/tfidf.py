@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from newsloom.functions.text import terms
-from newsloom.operators.joins import salted_join
+from newsloom.operators.joins import join_by_id, salted_join
 from newsloom.operators.ordering import number_rows, top_per_group
 from newsloom.session import checkpoint
 from newsloom.small_tables import BROADCAST_BYTES, broadcast_rows, fetch_if_small
@@ -108,7 +108,7 @@ class Vectorizer:
         entries = salted_join(documents.select(row_id, wanted), self.vocabulary, "term", "inner", salt_by=row_id)
         per_document = entries.groupBy(row_id).agg(F.collect_set(F.struct(*self.vocabulary.columns)).alias("fetched"))
         features = F.arrow_udf(weigh_with_fetched, features_type)(terms(text), "fetched")
-        return documents.join(per_document, row_id, "left").select(*documents.columns, features.alias("features"))
+        return join_by_id(documents, per_document, row_id, "left").withColumn("features", features).drop("fetched")
 
 
 def _as_lists(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:

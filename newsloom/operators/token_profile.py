@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.bpe import EncodingLoader, byte_bpe_50k, token_count
+from newsloom.functions.bpe import EncodingLoader, byte_bpe_50k, with_token_count
 from newsloom.functions.keys import utc_date
 from newsloom.functions.text import plain_text
 from newsloom.operators.columns import with_costly_column
@@ -19,8 +19,9 @@ def with_token_counts(
     articles: DataFrame, encoding: EncodingLoader = byte_bpe_50k, token_limit: int = TOKEN_LIMIT
 ) -> DataFrame:
     """Add ``plain`` text, its ``n_tokens`` and whether it ``fits`` the model; all null without title or body."""
-    counted = with_costly_column(articles.withColumn("plain", plain_text()), "n_tokens", token_count("plain", encoding))
-    return counted.withColumn("fits", F.col("n_tokens") <= token_limit)
+    counted = with_costly_column(articles, "_counted", with_token_count(plain_text(), encoding))
+    plain, n_tokens = F.col("_counted.text"), F.col("_counted.n_tokens")
+    return counted.withColumns({"plain": plain, "n_tokens": n_tokens, "fits": n_tokens <= token_limit}).drop("_counted")
 
 
 def _kept_tokens() -> Column:

@@ -16,6 +16,7 @@ from newsloom import files
 from newsloom.functions.bpe import EncodingLoader, byte_bpe_50k
 from newsloom.operators import token_profile
 from newsloom.operators.embedding import Encoder, HashingEncoder, with_embeddings
+from newsloom.operators.joins import join_by_id
 from newsloom.session import checkpoint, scratch_folder
 from newsloom.sources.keyed_table import KeyedTable
 from newsloom.sources.store import Store
@@ -100,9 +101,9 @@ def embed_corpus(
 
     state = F.xxhash64(*_ARTICLE_FIELDS).alias("state")
     done = table.read().where(F.col("error").isNull()).select("doc_id", state)
-    pending = checkpoint(wanted.select("*", state).join(done, ["doc_id", "state"], "left_anti"))
+    pending = checkpoint(join_by_id(wanted.select("*", state), done, ["doc_id", "state"], "left_anti"))
     _embed_into(table, pending, pending.count(), model, columns)
-    return table.read().join(wanted, "doc_id", "left_semi")
+    return join_by_id(table.read(), wanted, "doc_id", "left_semi")
 
 
 def backfill_embeddings(
@@ -116,11 +117,9 @@ def backfill_embeddings(
     table = KeyedTable(store, f"tables/{name}", ["doc_id"])
     is_rerun = table.exists()
     has_vector = F.col("stored").isNotNull()
+    stored = vectors.select("doc_id", F.col("embedding").alias("stored"))
     wanted = checkpoint(
-        model.count_tokens(articles)
-        .where("fits")
-        .join(vectors.select("doc_id", F.col("embedding").alias("stored")), "doc_id", "left")
-        .select(
+        join_by_id(model.count_tokens(articles).where("fits"), stored, "doc_id", "left").select(
             "doc_id",
             F.when(has_vector, "stored").otherwise("new").alias("origin"),
             F.when(has_vector, 0).otherwise(F.col("n_tokens")).alias("billed_tokens"),
@@ -130,10 +129,11 @@ def backfill_embeddings(
     )
     lacking = wanted
     if is_rerun:
-        lacking = checkpoint(wanted.join(table.read().where(F.col("embedding").isNotNull()), "doc_id", "left_anti"))
+        done = table.read().where(F.col("embedding").isNotNull())
+        lacking = checkpoint(join_by_id(wanted, done, "doc_id", "left_anti"))
 
     columns = ["doc_id", "origin", "billed_tokens", "embedding"]
     table.upsert(lacking.where(has_vector).withColumnRenamed("stored", "embedding").select(*columns), one_per_key=True)
     pending = lacking.where(~has_vector).drop("stored")
     _embed_into(table, pending, pending.count(), model, columns)
-    return table.read().join(wanted, "doc_id", "left_semi") if is_rerun else table.read()
+    return join_by_id(table.read(), wanted, "doc_id", "left_semi") if is_rerun else table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import join_by_id, lookup
 from newsloom.session import checkpoint, concurrently
 from newsloom.sources import embeddings, feed, sheets
 from newsloom.sources.keyed_table import KeyedTable
@@ -91,7 +91,7 @@ def _changed_articles(current: DataFrame, newest: DataFrame) -> DataFrame:
     """The posts that are new or differ from their article, with an ``action`` and the article's other columns."""
     text = F.struct("title", "content")
     touched = lookup(current, newest.select("doc_id"), "doc_id", "left_semi", salt_by="doc_id")
-    paired = newest.join(touched.withColumn("old_text", text).drop("title", "content"), "doc_id", "left")
+    paired = join_by_id(newest, touched.withColumn("old_text", text).drop("title", "content"), "doc_id", "left")
     action = F.when(F.col("old_text").isNull(), "inserted").otherwise("updated")
     return paired.where(~F.col("old_text").eqNullSafe(text)).withColumn("action", action).drop("old_text")
 

@@ -13,6 +13,7 @@ from newsloom.functions.text import combined
 from newsloom.models.boosting import PLAIN, REGULARIZED, BoostingSettings
 from newsloom.models.classifier import CLASSIFY_THRESHOLD, TRAINING_FIELDS, TextClassifier, term_importance
 from newsloom.operators import corpus, curves, metrics, tfidf
+from newsloom.operators.joins import join_by_id
 from newsloom.operators.labels import confident_labels, is_example, skipped_labels
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.sampling import train_test_split
@@ -202,7 +203,7 @@ def train_classifiers(
 
     by_first = first_stage["report"].table("predictions").select("row_id", F.col("probability").alias("first"))
     by_final = final_stage["report"].table("predictions").where(F.col("split") == "hand")
-    return by_final.join(by_first, "row_id").select(
+    return join_by_id(by_final, by_first, "row_id").select(
         F.col("row_id").alias("label_id"),
         "target",
         likeliest_class("first").alias("first_prediction"),

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.scores import class_code, class_name
-from newsloom.functions.text import combined, has_text, plain_text
+from newsloom.functions.text import combined, plain_text
 from newsloom.models import kmeans
 from newsloom.models.clustering import ClusterModel
 from newsloom.models.projection import fit_projection
 from newsloom.models.silhouette import sampled_silhouettes
 from newsloom.operators import corpus, metrics, naming
 from newsloom.operators.cluster_summary import class_mapping, cluster_centres
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import join_by_id, lookup
 from newsloom.operators.labels import has_known_class
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.word_cloud import top_terms
@@ -78,8 +78,8 @@ def cluster_corpus(
 ) -> Outputs:
     """Cluster the articles that are not held out; publish the ``model``, the clustered ``dataset`` and a ``report``."""
     unlabelled = corpus.without_labelled(articles, labels, approach.holdout_by)
-    texts = unlabelled.select("doc_id", plain_text().alias("combined"))
-    candidates = checkpoint(texts.join(last_attempts(attempts).select("doc_id", "embedding"), "doc_id", "left"))
+    with_vectors = join_by_id(unlabelled, last_attempts(attempts), "doc_id", "left")
+    candidates = checkpoint(with_vectors.select("doc_id", plain_text().alias("combined"), "embedding"))
     training = candidates.where(F.col("embedding").isNotNull())
     fit, n_skipped = concurrently(
         store.spark, partial(fit_clustering, training, approach), candidates.where(F.col("embedding").isNull()).count
@@ -173,7 +173,7 @@ def name_clusters(
 
     The namer is asked once per cluster. Its answers are published with their prompts and with previews.
     """
-    members = checkpoint(clusters.select("doc_id", cluster).join(articles.where(has_text()), "doc_id", "left_semi"))
+    members = checkpoint(naming.readable_members(articles, clusters, cluster))
     sample = lexicon.with_normalized(naming.sample_articles(articles, members, cluster), "doc_id", combined())
     questions = sample.groupBy(cluster).agg(
         naming.in_draw_order("doc_id").alias("doc_ids"),

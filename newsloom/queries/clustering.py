@@ -11,6 +11,7 @@ from newsloom.models.clustering import ClusterModel, latest_listed, listed_model
 from newsloom.models.silhouette import row_silhouettes, sampled_silhouettes
 from newsloom.operators import naming, word_cloud
 from newsloom.operators.cluster_summary import cluster_centres
+from newsloom.operators.joins import join_by_id
 from newsloom.plans import comparison, unsupervised
 from newsloom.queries.corpus import LABELLED_VECTORS_SQL
 from newsloom.queries.evaluation import CLASS_NAMES_SQL, REPORT_OF_PREDICTIONS_SQL
@@ -86,15 +87,16 @@ SELECT doc_id, cluster, distance, category FROM ({PLACEMENTS_SQL}) WHERE is_late
 def clustered_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedded article with its cluster and two coordinates under the latest stored reduced model."""
     inputs = Inputs(spark, data_dir)
-    texts = inputs.spread("articles").select("doc_id", plain_text().alias("combined"))
-    return inputs.clustering("kmeans_pca").assign(texts.join(inputs.vectors(), "doc_id")).drop("distance")
+    embedded = join_by_id(inputs.read("articles"), inputs.vectors(), "doc_id")
+    texts = embedded.select("doc_id", plain_text().alias("combined"), "embedding")
+    return inputs.clustering("kmeans_pca").assign(texts).drop("distance")
 
 
 def cluster_centres_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mean position of each cluster on the two-dimensional map of the corpus."""
     inputs = Inputs(spark, data_dir)
     model = inputs.clustering("kmeans_pca")
-    placed = model.assign_articles(inputs.attempts()).join(inputs.read("articles").select("doc_id"), "doc_id")
+    placed = join_by_id(model.assign_articles(inputs.attempts()), inputs.read("articles").select("doc_id"), "doc_id")
     return cluster_centres(placed, model.n_clusters, model.coordinate_names)
 
 
@@ -205,7 +207,9 @@ def train_and_evaluate_clusters_pca(spark: SparkSession, data_dir: str, output_d
 
 
 def _sample(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    return naming.sample_articles(Inputs(spark, data_dir).read("articles"), kmeans_assign(spark, data_dir), seed=seed)
+    articles = Inputs(spark, data_dir).read("articles")
+    members = naming.readable_members(articles, kmeans_assign(spark, data_dir))
+    return naming.sample_articles(articles, members, seed=seed)
 
 
 def sample_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +245,7 @@ def name_clusters(
 def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word cloud per cluster, so that a person can name it from all of its articles."""
     inputs = Inputs(spark, data_dir)
-    articles = inputs.spread("articles").join(kmeans_assign(spark, data_dir), "doc_id", "left")
+    articles = join_by_id(inputs.spread("articles"), kmeans_assign(spark, data_dir), "doc_id", "left")
     return word_cloud.top_terms_per_group(articles, plain_text(), inputs.read("stop_words"), "cluster")
 
 

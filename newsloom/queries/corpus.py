@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.text import combined
 from newsloom.operators import corpus, labels, sampling
+from newsloom.operators.joins import join_by_id
 from newsloom.queries.ingest import VECTORS_SQL
 from newsloom.queries.inputs import Inputs
 from newsloom.sources.store import Store
@@ -112,7 +113,7 @@ def holdout_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     hand_labels = inputs.read("hand_labels")
     leaked = corpus.leaked_into_training(corpus.without_labelled(_texts(inputs), hand_labels, "title"), hand_labels)
-    return leaked.join(inputs.vectors(), "doc_id", "left_semi")
+    return join_by_id(leaked, inputs.vectors().select("doc_id"), "doc_id")
 
 
 LEAKED_ARTICLES_SQL = f"""

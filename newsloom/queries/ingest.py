@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.vectors import parse_vector
+from newsloom.operators.joins import join_by_id
 from newsloom.plans import ingest
 from newsloom.queries.inputs import Inputs
 from newsloom.sources import feed
@@ -137,7 +138,7 @@ VECTORS_SQL = f"SELECT doc_id, attempt, embedding FROM ({LAST_USABLE_ATTEMPTS_SQ
 def embedding_table_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the embedded articles as CSV with each vector as text, and give what the files hold when read back."""
     inputs = Inputs(spark, data_dir)
-    embedded = inputs.spread("articles").select("doc_id", "title", "content").join(inputs.vectors(), "doc_id")
+    embedded = join_by_id(inputs.read("articles").select("doc_id", "title", "content"), inputs.vectors(), "doc_id")
     exported = ingest.read_csv(ingest.export_csv(embedded, Store(spark, output_dir), "exports/embedded_articles"))
     return exported.withColumn("embedding", parse_vector("embedding"))
 

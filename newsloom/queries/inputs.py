@@ -7,6 +7,7 @@ from newsloom.functions.text import combined
 from newsloom.models.classifier import TextClassifier
 from newsloom.models.clustering import ClusterModel, latest_listed
 from newsloom.operators import corpus
+from newsloom.operators.joins import join_by_id
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.tfidf import Vectorizer
 from newsloom.session import checkpoint
@@ -34,12 +35,12 @@ class Inputs(Tables):
     def training_vectors(self) -> DataFrame:
         """``doc_id, embedding`` of the articles that share no title with a hand label."""
         kept = corpus.without_labelled(self.read("articles"), self.read("hand_labels"), "title")
-        return kept.select("doc_id").join(self.vectors(), "doc_id")
+        return join_by_id(kept.select("doc_id"), self.vectors(), "doc_id")
 
     def marked_vectors(self) -> DataFrame:
         """``doc_id, is_training, embedding`` of all embedded articles, checkpointed to be fitted and then scored."""
         marked = corpus.mark_training(self.read("articles"), self.read("hand_labels"))
-        return checkpoint(marked.select("doc_id", "is_training").join(self.vectors(), "doc_id"))
+        return checkpoint(join_by_id(marked.select("doc_id", "is_training"), self.vectors(), "doc_id"))
 
     def lexicon(self) -> Lexicon:
         """The stop words and lemmas."""

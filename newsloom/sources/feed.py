@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.columns import with_costly_column
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import join_by_id, lookup
 from newsloom.operators.ordering import greatest_per_key, running_totals
 from newsloom.session import checkpoint
 
@@ -123,5 +123,5 @@ def downloaded_posts(fetches: DataFrame, pages: DataFrame, status: DataFrame) ->
         amounts={"posts_through": F.col("n_posts")},
     ).select("fetch_id", "crawl_id", (F.col("posts_through") - F.col("n_posts")).alias("posts_before"))
     bodies = fetches.select("fetch_id", "http_status", "body").dropDuplicates(["fetch_id"])
-    posts = flatten_posts(parse_fetches(bodies.join(placed, "fetch_id")), "crawl_id", "posts_before")
+    posts = flatten_posts(parse_fetches(join_by_id(bodies, placed, "fetch_id")), "crawl_id", "posts_before")
     return posts.select("crawl_id", (F.col("posts_before") + F.col("post_no")).alias("post_no"), "title", "content")

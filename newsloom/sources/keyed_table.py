@@ -37,6 +37,7 @@ class KeyedTable:
         self.precedence = list(precedence)
         self.sums = list(sums)
         self.max_parts = max_parts
+        self._last_written: Version | None = None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -53,15 +54,19 @@ class KeyedTable:
         A ``batch_id`` that is not above the last committed one marks a replay, which is ignored.
         ``one_per_key`` says that the rows need no settling among themselves, and saves a shuffle.
         """
-        facts = self.store.load(self.name).facts if self.exists() else {"parts": [], "batch_id": -1}
+        # A long-running stream would otherwise list all of its versions for every batch. After a failure
+        # it is not known what was committed, so the version is remembered only on success.
+        latest, self._last_written = self._last_written, None
+        if latest is None and self.exists():
+            latest = self.store.load(self.name)
+        facts = latest.facts if latest else {"parts": [], "batch_id": -1}
         if batch_id is not None and batch_id <= facts["batch_id"]:
             return
-        with self.store.draft(self.name) as version:
+        with self.store.draft_after(latest) if latest else self.store.draft(self.name) as version:
             stamped = rows.withColumn(_COMMIT, F.lit(version.number).cast("bigint"))
             version.facts["batch_id"] = facts["batch_id"] if batch_id is None else batch_id
             self._add_part(version, facts["parts"], stamped if one_per_key else self._reduce(stamped))
-        if len(version.facts["parts"]) > self.max_parts:
-            self._fold(version)
+        self._last_written = self._fold(version) if len(version.facts["parts"]) > self.max_parts else version
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, [*self.precedence, _COMMIT], self.sums)
@@ -87,11 +92,12 @@ class KeyedTable:
         contested = keyed.join(touched, "_key", "left_semi").drop("_key").unionByName(later)
         return keyed.join(touched, "_key", "left_anti").drop("_key").unionByName(self._reduce(contested))
 
-    def _fold(self, latest: Version) -> None:
+    def _fold(self, latest: Version) -> Version:
         """Merge the newest parts, sparing each that outweighs all after it, so rows are seldom rewritten."""
         parts = latest.facts["parts"]
         sizes = [part["n_bytes"] for part in parts]
         spared = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
-        with self.store.draft(self.name) as version:
+        with self.store.draft_after(latest) as version:
             version.facts["batch_id"] = latest.facts["batch_id"]
             self._add_part(version, parts[:spared], self._settled(latest, parts[spared:]))
+        return version

@@ -9,7 +9,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -88,13 +88,19 @@ class Store:
         manifest = json.loads(files.read(self.spark, f"{folders[number]}/{_MANIFEST}"))
         return Version(self.spark, name, number, folders[number], **manifest)
 
-    @contextmanager
-    def draft(self, name: str, number: int | None = None) -> Iterator[Version]:
+    def draft(self, name: str, number: int | None = None) -> AbstractContextManager[Version]:
         """A new version to fill. It is published when the block ends, unless the block fails."""
         taken = self.versions(name)
         if number in taken:
             raise ValueError(f"Version {number} of '{name}' is already published.")
-        number = max(taken, default=0) + 1 if number is None else number
+        return self._draft(name, max(taken, default=0) + 1 if number is None else number)
+
+    def draft_after(self, latest: Version) -> AbstractContextManager[Version]:
+        """:meth:`draft` for a writer that knows the latest version, and so need not list them all."""
+        return self._draft(latest.name, latest.number + 1)
+
+    @contextmanager
+    def _draft(self, name: str, number: int) -> Iterator[Version]:
         version = Version(self.spark, name, number, f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:12]}")
         yield version
         manifest = json.dumps({"schemas": version.schemas, "facts": version.facts})

@@ -1,8 +1,8 @@
 """Streams over the feed, the articles, the vectors and the score log.
 
-No job uses a watermark: a row counts however late it comes. Daily totals are small and live in
-Spark's state. Whatever grows with the corpus is settled by its table instead, so that article bodies
-never enter the state store and a batch costs no more than its own rows.
+No job uses a watermark: a row counts however late it comes. Spark's state holds only daily totals and
+the ids of scorings. Wide rows are settled by their table instead, so article bodies never enter the
+state store and a batch writes no more than its own rows.
 """
 
 from collections.abc import Sequence
@@ -15,11 +15,13 @@ from newsloom.functions.scores import class_name, confidence, likeliest_class
 from newsloom.functions.text import combined, has_text
 from newsloom.models.classifier import CLASSIFY_THRESHOLD, TextClassifier
 from newsloom.models.clustering import ClusterModel
-from newsloom.operators import corpus, score_log, token_profile
+from newsloom.operators import score_log, token_profile
+from newsloom.operators.joins import lookup
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.ordering import earliest
 from newsloom.plans.embed import OFFLINE_MODEL, EmbeddingModel
-from newsloom.session import concurrently
+from newsloom.session import checkpoint, concurrently
+from newsloom.small_tables import fits_broadcast
 from newsloom.sources import embeddings, feed
 from newsloom.sources.keyed_table import KeyedTable
 from newsloom.sources.store import Store
@@ -45,12 +47,15 @@ def newest_posts(fetches: DataFrame, store: Store) -> LiveTable:
 def unlabelled_pool(articles: DataFrame, labels: DataFrame, store: Store) -> LiveTable:
     """The first article of every body that nobody has labelled, with the number of its copies."""
     table = KeyedTable(store, "tables/unlabelled_pool", ["body_key"], [earliest("doc_id")], sums=["n_copies"])
+    body_key = digest("content").alias("body_key")
+    labelled = checkpoint(labels.select(body_key).distinct())
+    is_small = fits_broadcast(labelled)
 
     def absorb(batch: DataFrame, batch_id: int | None) -> None:
-        pool = corpus.without_labelled(batch, labels, "content")
-        table.upsert(pool.withColumns({"n_copies": F.lit(1), "body_key": digest("content")}), batch_id)
+        pool = lookup(batch, labelled, "body_key", "left_anti", salt_by="doc_id", is_small=is_small)
+        table.upsert(pool.withColumn("n_copies", F.lit(1)), batch_id)
 
-    return LiveTable(articles.select("doc_id", "title", "content"), table, absorb)
+    return LiveTable(articles.select("doc_id", "title", "content", body_key), table, absorb)
 
 
 def classified_articles(

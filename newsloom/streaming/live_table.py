@@ -1,13 +1,17 @@
 """A written table that a stream keeps current."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.sources.keyed_table import KeyedTable
 
+_STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True, eq=False)
 class LiveTable:
@@ -30,18 +34,24 @@ class LiveTable:
         """
         return cls(totals, table, lambda changed, _: table.upsert(changed, one_per_key=True))
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger) -> StreamingQuery:
+        """State can outgrow the executors' heaps, so it goes to RocksDB unless the session chose a provider."""
+        settings = self.arriving.sparkSession.conf
         progress = f"{self.table.store.root}/stream_progress/{self.table.name}"
         writer = self.arriving.writeStream.outputMode("update").option("checkpointLocation", progress)
-        return writer.foreachBatch(self.absorb)
+        with ExitStack() as restore:
+            if settings.get(_STATE_PROVIDER_SETTING, None) is None:
+                settings.set(_STATE_PROVIDER_SETTING, _ROCKSDB_PROVIDER)
+                restore.callback(settings.unset, _STATE_PROVIDER_SETTING)
+            return writer.foreachBatch(self.absorb).trigger(**trigger).start()
 
     def follow(self, every: str = "1 minute") -> StreamingQuery:
         """Start absorbing new rows at the given interval, until the query is stopped."""
-        return self._writer().trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Absorb everything that has arrived since the last run, then give the table."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         if not self.table.exists():
             self.absorb(self.arriving.sparkSession.createDataFrame([], self.arriving.schema), None)
         return self.table.read()

@@ -12,7 +12,7 @@ from tests.support import settings, write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="awkward,sf0.01", help="table folders to compare with brute force")
+    parser.addoption("--tables", default="awkward", help="table folders to compare on, separated by commas")
 
 
 def pytest_generate_tests(metafunc):

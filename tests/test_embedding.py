@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.functions.bpe import byte_bpe_50k, token_count
+from newsloom.functions.bpe import byte_bpe_50k, with_token_count
 from newsloom.operators import token_profile
 from newsloom.operators.embedding import HashingEncoder, with_embeddings
 from newsloom.plans import embed
@@ -54,8 +54,8 @@ def test_counting_by_pieces_equals_encoding_the_whole_text(spark):
     texts = [None, *("".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(20_000)), None]
     frame = numbered(spark, "text string", texts)
     expected = [None if text is None else len(byte_bpe_50k().encode_ordinary(text)) for text in texts]
-    assert keyed(frame.withColumn("n", token_count("text")), "id", "n") == dict(enumerate(expected))
-    assert frame.limit(1).select(token_count("text")).first()[0] is None
+    assert keyed(frame.withColumn("n", with_token_count("text").n_tokens), "id", "n") == dict(enumerate(expected))
+    assert frame.limit(1).select(with_token_count("text").n_tokens).first()[0] is None
 
 
 def test_the_limit_is_inclusive_and_special_tokens_are_text(spark):

@@ -67,6 +67,11 @@ def test_json_is_parsed_once(spark, awkward_dir, capsys, name, parser):
     assert plan_of(QUERIES[name](spark, awkward_dir), capsys, "formatted").count(parser) == 1
 
 
+@pytest.mark.parametrize("name", ["clustered_projection", "categorize_corpus", "confidence_filter", "alignment_audit"])
+def test_tables_that_grow_are_not_broadcast_even_while_small(spark, awkward_dir, capsys, name):
+    assert "Broadcast" not in plan_of(QUERIES[name](spark, awkward_dir), capsys)
+
+
 def test_top_terms_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(QUERIES["cluster_top_terms"](spark, awkward_dir), capsys))
 

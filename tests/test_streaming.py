@@ -1,6 +1,7 @@
 """Arrival order, batch sizes and restarts do not change what a stream leaves in its table."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -61,3 +62,4 @@ def test_a_followed_stream_picks_up_new_files(spark, tmp_path, store):
         running.processAllAvailable()
         running.stop()
     assert sum(row["n_rows"] for row in rows_of(live.table.read())) == 20
+    assert list(Path(store.root).glob("stream_progress/**/state/**/*.sst"))
