@@ -52,5 +52,6 @@ class BoostingSettings:
         return np.maximum(np.abs(gradients) - self.l1, 0.0) ** 2 / np.maximum(hessians + self.l2, _SMALLEST_CURVATURE)
 
 
+# The settings of the first classifier, which learns from hand labels, and of the final one.
 PLAIN = BoostingSettings()
 REGULARIZED = BoostingSettings(learning_rate=0.2, l1=5.0, l2=5.0, row_share=0.5, term_share=0.7)

@@ -1,14 +1,15 @@
 """A text classifier: a frozen TF-IDF vocabulary and boosted trees, both kept as tables."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.categories import CLASSES
@@ -19,6 +20,7 @@ from newsloom.models.boosting import BoostingSettings, fit_trees
 from newsloom.models.forest import Forest, Node, SparseColumns, Tree, softmax
 from newsloom.operators.columns import with_costly_column
 from newsloom.operators.lexicon import Lexicon
+from newsloom.operators.ordering import number_rows
 from newsloom.operators.tfidf import Vectorizer
 from newsloom.small_tables import fetch_at_most, local_table
 from newsloom.sources.store import NotPublishedError, Store, Version
@@ -92,13 +94,18 @@ class TextClassifier:
 
     @cached_property
     def _shared(self) -> Broadcast:
+        """The trees with their terms numbered, and those terms in the order of their numbers."""
         positions: dict[str, int] = {}
 
-        def numbered(node: Node) -> Node:
-            return node if node.term is None else replace(node, term=positions.setdefault(node.term, len(positions)))
+        def node_of(fields: dict) -> Node:
+            if fields.get("term") is not None:
+                fields["term"] = positions.setdefault(fields["term"], len(positions))
+            return Node(**fields)
 
-        rows = fetch_at_most(self.trees, _MAX_TREES, "trees").sort_by("tree_id").to_pylist()
-        forest = Forest([Tree(row["class_code"], [numbered(Node(**node)) for node in row["nodes"]]) for row in rows])
+        # Python reads the many small nodes far faster from JSON than from Arrow structs.
+        as_json = self.trees.withColumn("nodes", F.to_json("nodes"))
+        rows = fetch_at_most(as_json, _MAX_TREES, "trees").sort_by("tree_id").to_pylist()
+        forest = Forest([Tree(row["class_code"], json.loads(row["nodes"], object_hook=node_of)) for row in rows])
         return self.trees.sparkSession.sparkContext.broadcast((forest, pa.array(list(positions), pa.string())))
 
     def probabilities(self, features: Column | str = "features") -> Column:
@@ -144,7 +151,8 @@ def term_importance(trees: DataFrame) -> DataFrame:
     """``term, n_splits, mean_gain, importance, place`` of the terms that the trees test, by falling mean gain."""
     splits = trees.select(F.inline("nodes")).where(F.col("term").isNotNull())
     gains = splits.groupBy("term").agg(F.count("*").alias("n_splits"), F.avg("gain").alias("mean_gain"))
-    # One window is enough: the rows are bounded by the model's nodes, whatever the corpus.
-    ranking = Window.orderBy(F.round("mean_gain", 9).desc(), "term")
-    total = F.sum("mean_gain").over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return gains.withColumns({"importance": F.col("mean_gain") / total, "place": F.row_number().over(ranking)})
+    # Rounding keeps summation noise from deciding between terms that tie.
+    ranked, _ = number_rows(gains, [F.round("mean_gain", 9).desc(), "term"], "place")
+    total = ranked.agg(F.sum("mean_gain")).scalar()
+    importance, place = F.col("mean_gain") / total, (F.col("place") + 1).cast("int")
+    return ranked.select(*gains.columns, importance.alias("importance"), place.alias("place"))

@@ -29,8 +29,8 @@ class Lexicon:
         entries = fetch_if_small(self._entries)
         if entries is not None:
             # Later pairs win in a dict: the smallest lemma, and after it the null of a stop word.
-            ordered = entries.sort_by([("replacement", "descending")]).to_pydict()
-            replacements = dict(zip(ordered["token"], ordered["replacement"]))
+            ordered = entries.sort_by([("replacement", "descending")])
+            replacements = dict(zip(T.python_strings(ordered["token"]), T.python_strings(ordered["replacement"])))
             self._shared = stop_words.sparkSession.sparkContext.broadcast(replacements)
 
     def with_tokens(self, frame: DataFrame, row_id: str, markup: Column, name: str = "tokens") -> DataFrame:

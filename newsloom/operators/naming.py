@@ -15,6 +15,7 @@ from newsloom.operators.sampling import sample_per_group
 from newsloom.session import checkpoint
 from newsloom.small_tables import fetch_at_most
 
+# The size and seed of each cluster's sample, and the code points shown of each sampled article.
 ARTICLES_PER_CLUSTER = 5
 SAMPLE_SEED = 43
 PREVIEW_LENGTH = 120

@@ -6,7 +6,7 @@ again sends only what its table still lacks.
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from newsloom.functions.bpe import EncodingLoader, byte_bpe_50k
 from newsloom.operators import token_profile
 from newsloom.operators.embedding import Encoder, HashingEncoder, with_embeddings
 from newsloom.operators.joins import join_by_id
-from newsloom.session import checkpoint, scratch_folder
+from newsloom.session import checkpoint, parallelism, scratch_folder
 from newsloom.sources.keyed_table import KeyedTable
 from newsloom.sources.store import Store
 
@@ -52,24 +52,34 @@ OFFLINE_MODEL = EmbeddingModel(HashingEncoder(), rows_per_commit=20_000_000)
 
 
 def _instalments(pending: DataFrame, n_instalments: int) -> list[DataFrame]:
-    """Cut the rows into parts that can each be read without reading the others."""
+    """Cut checkpointed rows into parts that can each be read without reading the others.
+
+    Nothing is shuffled: each partition feeds just enough parts for every part to keep all cores busy.
+    """
     if n_instalments <= 1:
         return [pending]
     spark = pending.sparkSession
+    fed = min(math.ceil(n_instalments * parallelism(spark) / pending.rdd.getNumPartitions()), n_instalments)
+    instalment = (F.spark_partition_id() * fed + F.pmod(F.xxhash64("doc_id"), fed)) % n_instalments
     folder = scratch_folder(spark, "pending")
-    numbered = pending.withColumn("instalment", F.pmod(F.xxhash64("doc_id"), n_instalments))
-    numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(folder)
+    pending.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(folder)
     paths = files.glob(spark, f"{files.escape_glob(folder)}/instalment=*")
     return [spark.read.schema(pending.schema).parquet(files.escape_glob(path)) for path in paths]
 
 
-def _embed_into(
-    table: KeyedTable, pending: DataFrame, n_pending: int, model: EmbeddingModel, columns: Sequence[Column | str]
-) -> None:
-    """Embed the ``plain`` text of the pending rows and upsert the given columns of the result."""
+def _embedded_instalments(pending: DataFrame, n_pending: int, model: EmbeddingModel) -> Iterator[DataFrame]:
+    """The pending rows with the embedding of their ``plain`` text, in one or more parts."""
     for rows in _instalments(pending, min(math.ceil(n_pending / model.rows_per_commit), _MAX_INSTALMENTS)):
         throttled = rows.coalesce(model.max_requests) if model.max_requests else rows
-        table.upsert(with_embeddings(throttled, "plain", model.encoder).select(*columns), one_per_key=True)
+        yield with_embeddings(throttled, "plain", model.encoder)
+
+
+def _commit_each(table: KeyedTable, instalments: Iterable[DataFrame], columns: Sequence[Column | str]) -> None:
+    """Upsert the given columns of instalments that share no article."""
+    first, *others = instalments
+    table.upsert(first.select(*columns), one_per_key=True)
+    for rows in others:
+        table.extend(rows.select(*columns))
 
 
 def embed_corpus(
@@ -96,13 +106,13 @@ def embed_corpus(
     columns = ["doc_id", *_ARTICLE_FIELDS, F.col("plain").alias("combined"), "n_tokens", "embedding", "error"]
     wanted = counted.where("fits")
     if not table.exists():
-        _embed_into(table, wanted, cost.n_kept, model, columns)
+        _commit_each(table, _embedded_instalments(wanted, cost.n_kept, model), columns)
         return table.read()
 
     state = F.xxhash64(*_ARTICLE_FIELDS).alias("state")
     done = table.read().where(F.col("error").isNull()).select("doc_id", state)
     pending = checkpoint(join_by_id(wanted.select("*", state), done, ["doc_id", "state"], "left_anti"))
-    _embed_into(table, pending, pending.count(), model, columns)
+    _commit_each(table, _embedded_instalments(pending, pending.count(), model), columns)
     return join_by_id(table.read(), wanted, "doc_id", "left_semi")
 
 
@@ -132,8 +142,8 @@ def backfill_embeddings(
         done = table.read().where(F.col("embedding").isNotNull())
         lacking = checkpoint(join_by_id(wanted, done, "doc_id", "left_anti"))
 
-    columns = ["doc_id", "origin", "billed_tokens", "embedding"]
-    table.upsert(lacking.where(has_vector).withColumnRenamed("stored", "embedding").select(*columns), one_per_key=True)
+    ready = lacking.where(has_vector).withColumnRenamed("stored", "embedding")
     pending = lacking.where(~has_vector).drop("stored")
-    _embed_into(table, pending, pending.count(), model, columns)
+    instalments = [ready, *_embedded_instalments(pending, pending.count(), model)]
+    _commit_each(table, instalments, ["doc_id", "origin", "billed_tokens", "embedding"])
     return join_by_id(table.read(), wanted, "doc_id", "left_semi") if is_rerun else table.read()

@@ -20,6 +20,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Shuffle files are released only after a garbage collection, and training leaves a set with every pass.
+    "spark.cleaner.periodicGC.interval": "5min",
     # Training runs hundreds of short Python stages; both settings cut the fixed cost of each.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,6 +1,7 @@
 """A written table with one row per key that takes upserts without being rewritten each time."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +9,30 @@ from pyspark.sql.types import StructType
 
 from newsloom import files
 from newsloom.operators.ordering import greatest_per_key
+from newsloom.small_tables import fits_broadcast
 from newsloom.sources.store import Store, Version
 
 _COMMIT = "_commit"
 _ROWS = "rows"
 
 
+class _Part(NamedTuple):
+    """Folders, relative to the store's root, that together hold no key twice."""
+
+    paths: Sequence[str] = ()
+    n_bytes: int = 0
+
+
+def _parts_of(version: Version | None) -> list[_Part]:
+    return [_Part(**part) for part in version.facts["parts"]] if version else []
+
+
 class KeyedTable:
     """Each upsert publishes its own rows as one more part; a read settles keys that several parts hold.
 
     Of a key's rows the greatest by ``precedence`` wins, and of equals the latest written. Columns in
     ``sums`` add up instead. Both rules are associative, so parts can be folded together at any time,
-    which happens whenever there are more than ``max_parts``.
+    which happens whenever there would be more than ``max_parts``.
     """
 
     def __init__(
@@ -37,6 +50,7 @@ class KeyedTable:
         self.precedence = list(precedence)
         self.sums = list(sums)
         self.max_parts = max_parts
+        # Spares a long-running stream from listing all of its versions for every batch.
         self._last_written: Version | None = None
 
     def exists(self) -> bool:
@@ -46,7 +60,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of its last commit; later commits do not change the result."""
         latest = self.store.load(self.name)
-        return self._settled(latest, latest.facts["parts"]).drop(_COMMIT)
+        return self._settled(latest, _parts_of(latest)).drop(_COMMIT)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, *, one_per_key: bool = False) -> None:
         """Commit ``rows`` all together or not at all.
@@ -54,50 +68,69 @@ class KeyedTable:
         A ``batch_id`` that is not above the last committed one marks a replay, which is ignored.
         ``one_per_key`` says that the rows need no settling among themselves, and saves a shuffle.
         """
-        # A long-running stream would otherwise list all of its versions for every batch. After a failure
-        # it is not known what was committed, so the version is remembered only on success.
-        latest, self._last_written = self._last_written, None
-        if latest is None and self.exists():
-            latest = self.store.load(self.name)
-        facts = latest.facts if latest else {"parts": [], "batch_id": -1}
-        if batch_id is not None and batch_id <= facts["batch_id"]:
+        latest = self._latest()
+        if latest and batch_id is not None and batch_id <= latest.facts["batch_id"]:
             return
+        if len(_parts_of(latest)) >= self.max_parts:
+            latest = self._fold(latest)
+        stamped = self._stamped(rows, latest)
+        self._commit(latest, [*_parts_of(latest), _Part()], stamped if one_per_key else self._reduce(stamped), batch_id)
+
+    def extend(self, rows: DataFrame) -> None:
+        """Commit more of the last upsert: one row per key, for keys that it has not covered so far.
+
+        However often it is extended, an upsert stays one part, and reads have no more to settle.
+        """
+        latest = self._latest()
+        self._commit(latest, _parts_of(latest), self._stamped(rows, latest))
+
+    def _latest(self) -> Version | None:
+        return self._last_written or (self.store.load(self.name) if self.exists() else None)
+
+    @staticmethod
+    def _stamped(rows: DataFrame, latest: Version | None) -> DataFrame:
+        return rows.withColumn(_COMMIT, F.lit(latest.number if latest else 0).cast("bigint"))
+
+    def _commit(
+        self, latest: Version | None, parts: list[_Part], rows: DataFrame, batch_id: int | None = None
+    ) -> Version:
+        """Publish the version after ``latest``: ``parts``, with ``rows`` added to the last of them."""
+        if batch_id is None:
+            batch_id = latest.facts["batch_id"] if latest else -1
+        # After a failure it is not known what was committed.
+        self._last_written = None
         with self.store.draft_after(latest) if latest else self.store.draft(self.name) as version:
-            stamped = rows.withColumn(_COMMIT, F.lit(version.number).cast("bigint"))
-            version.facts["batch_id"] = facts["batch_id"] if batch_id is None else batch_id
-            self._add_part(version, facts["parts"], stamped if one_per_key else self._reduce(stamped))
-        self._last_written = self._fold(version) if len(version.facts["parts"]) > self.max_parts else version
+            version.write(**{_ROWS: rows})
+            path, (*earlier, last) = version.path(_ROWS), parts
+            n_bytes = last.n_bytes + files.usage(self.store.spark, path).n_bytes
+            grown = _Part([*last.paths, path.removeprefix(self.store.root)], n_bytes)
+            version.facts.update(batch_id=batch_id, parts=[part._asdict() for part in [*earlier, grown]])
+        self._last_written = version
+        return version
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, [*self.precedence, _COMMIT], self.sums)
 
-    def _add_part(self, version: Version, earlier: list[dict], rows: DataFrame) -> None:
-        version.write(**{_ROWS: rows})
-        path = version.path(_ROWS)
-        part = {"path": path.removeprefix(self.store.root), "n_bytes": files.usage(self.store.spark, path).n_bytes}
-        version.facts["parts"] = [*earlier, part]
-
-    def _scan(self, version: Version, parts: list[dict]) -> DataFrame:
-        paths = [files.escape_glob(self.store.root + part["path"]) for part in parts]
+    def _scan(self, version: Version, parts: list[_Part]) -> DataFrame:
+        paths = [files.escape_glob(self.store.root + path) for part in parts for path in part.paths]
         return self.store.spark.read.schema(StructType.fromJson(version.schemas[_ROWS])).parquet(*paths)
 
-    def _settled(self, version: Version, parts: list[dict]) -> DataFrame:
-        """One row per key. Rows of the oldest, largest part are grouped only if a later part touches them."""
+    def _settled(self, version: Version, parts: list[_Part]) -> DataFrame:
+        """One row per key. While later parts touch few keys, the rest of the oldest part is not shuffled."""
         oldest = self._scan(version, parts[:1])
         if len(parts) == 1:
             return oldest
         later = self._scan(version, parts[1:])
+        if not fits_broadcast(later.select(*self.key)):
+            return self._reduce(oldest.unionByName(later))
         key = F.struct(*self.key).alias("_key")
-        keyed, touched = oldest.select("*", key), later.select(key)
+        keyed, touched = oldest.select("*", key), F.broadcast(later.select(key))
         contested = keyed.join(touched, "_key", "left_semi").drop("_key").unionByName(later)
         return keyed.join(touched, "_key", "left_anti").drop("_key").unionByName(self._reduce(contested))
 
     def _fold(self, latest: Version) -> Version:
         """Merge the newest parts, sparing each that outweighs all after it, so rows are seldom rewritten."""
-        parts = latest.facts["parts"]
-        sizes = [part["n_bytes"] for part in parts]
+        parts = _parts_of(latest)
+        sizes = [part.n_bytes for part in parts]
         spared = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
-        with self.store.draft_after(latest) as version:
-            version.facts["batch_id"] = latest.facts["batch_id"]
-            self._add_part(version, parts[:spared], self._settled(latest, parts[spared:]))
-        return version
+        return self._commit(latest, [*parts[:spared], _Part()], self._settled(latest, parts[spared:]))

@@ -186,15 +186,15 @@ def test_a_rerun_retries_only_the_failed_rows(spark, awkward_dir, store, query):
 
 def test_a_stopped_job_keeps_its_finished_instalments(spark, awkward_dir, store, monkeypatch):
     model, embedded = counting_model(spark, rows_per_commit=45, max_requests=2)
-    upsert = KeyedTable.upsert
+    extend = KeyedTable.extend
 
-    def stop_after_two(table, *arguments, **options):
+    def stop_after_two(table, rows):
         if len(table.store.versions(table.name)) == 2:
             raise ConnectionError("stopped")
-        upsert(table, *arguments, **options)
+        extend(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(KeyedTable, "upsert", stop_after_two)
+        patch.setattr(KeyedTable, "extend", stop_after_two)
         embedding.embed_corpus(spark, awkward_dir, store.root, model)
     before_the_stop = embedded.value
     resumed = keyed(embedding.embed_corpus(spark, awkward_dir, store.root, model), "doc_id")
