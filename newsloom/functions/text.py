@@ -41,7 +41,10 @@ _TERM = re.compile(r"\w{2,}")
 
 
 def _strip_html(markup: str) -> str:
-    text = html.unescape(_OVERLONG_ENTITY.sub(r"&#\1", _MARKUP.sub("", markup)))
+    # No tag can close after the last '>'. Escaping '<' there keeps the pattern from searching once for each.
+    head, bracket, tail = markup.rpartition(">")
+    guarded = head + bracket + tail.partition("<!--")[0].replace("<", "&lt;")
+    text = html.unescape(_OVERLONG_ENTITY.sub(r"&#\1", _MARKUP.sub("", guarded)))
     return "\n".join(filter(str.strip, text.split("\n")))
 
 

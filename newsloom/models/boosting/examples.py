@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from newsloom.models.boosting.settings import BIN_BITS, BoostingSettings
 from newsloom.models.forest import Forest, SparseColumns
@@ -46,7 +45,8 @@ class ExampleBlock(NamedTuple):
         # No hessian exceeds 1/2, so rarer terms than these can never fill one side of a split.
         usable = np.flatnonzero(doc_freqs >= 2 * settings.min_child_weight)
         keys = (term_ids << BIN_BITS | bins)[usable]
-        rows = pc.list_parent_indices(batch["features"]).to_numpy()[usable][np.argsort(keys, kind="stable")]
+        owners = np.repeat(np.arange(batch.num_rows), batch["features"].value_lengths())
+        rows = owners[usable][np.argsort(keys, kind="stable")]
         distinct_keys, sizes = np.unique(keys, return_counts=True)
         compact = np.min_scalar_type(batch.num_rows)
         postings = Postings(distinct_keys, sizes.astype(compact), rows.astype(compact))

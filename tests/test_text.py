@@ -33,6 +33,7 @@ def test_html_rules(spark):
         "a<FigCaption>never closed": "a",
         "a<!-- never closed": "a",
         "a <b never closed": "a <b never closed",
+        "a<b " * 250_000: "a<b " * 250_000,
         "<scripts>kept</scripts><style-x>too</style-x>": "kepttoo",
         "&a<i>mp;": "&",
         "a\r\n\r\nb": "a\r\nb",
