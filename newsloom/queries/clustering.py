@@ -12,6 +12,7 @@ from newsloom.models.silhouette import row_silhouettes, sampled_silhouettes
 from newsloom.operators import naming, word_cloud
 from newsloom.operators.cluster_summary import cluster_centres
 from newsloom.operators.joins import join_by_id
+from newsloom.operators.naming import Namer
 from newsloom.plans import comparison, unsupervised
 from newsloom.queries.corpus import LABELLED_VECTORS_SQL
 from newsloom.queries.evaluation import CLASS_NAMES_SQL, REPORT_OF_PREDICTIONS_SQL
@@ -157,7 +158,7 @@ def cluster_corpus(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def cluster_corpus_pca(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Like :func:`cluster_corpus`, but in two principal dimensions, which the dataset gains as columns."""
+    """Cluster the unlabelled corpus in two principal dimensions, and publish model, report and dataset."""
     return _cluster_corpus(Inputs(spark, data_dir), Store(spark, output_dir), unsupervised.REDUCED)
 
 
@@ -232,14 +233,40 @@ def cluster_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _name_clusters(inputs: Inputs, store: Store, namer: Namer | None, name: str, store_dir: str | None) -> DataFrame:
+    model = ClusterModel.load(Store(inputs.spark, store_dir), name) if store_dir else inputs.clustering(name)
+    namer = namer or naming.KeywordNamer.from_table(inputs.read("theme_keywords"))
+    clusters = model.assign_articles(inputs.attempts())
+    return unsupervised.name_clusters(inputs.read("articles"), clusters, inputs.lexicon(), namer, store)
+
+
 def name_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, namer: naming.Namer | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namer: Namer | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Give every article its cluster's theme; without a ``namer``, the editors' cue words decide."""
-    inputs = Inputs(spark, data_dir)
-    namer = namer or naming.KeywordNamer.from_table(inputs.read("theme_keywords"))
-    articles, clusters = inputs.read("articles"), kmeans_assign(spark, data_dir)
-    return unsupervised.name_clusters(articles, clusters, inputs.lexicon(), namer, Store(spark, output_dir))
+    """Give every article the theme of its cluster under the latest full-width clustering.
+
+    The clustering is the one among the input tables, or the one published in ``store_dir``. Without a
+    ``namer``, the editors' cue words decide.
+    """
+    return _name_clusters(Inputs(spark, data_dir), Store(spark, output_dir), namer, "kmeans", store_dir)
+
+
+def name_clusters_pca(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namer: Namer | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Give every article the theme of its cluster under the latest reduced clustering.
+
+    The parameters are those of :func:`name_clusters`.
+    """
+    return _name_clusters(Inputs(spark, data_dir), Store(spark, output_dir), namer, "kmeans_pca", store_dir)
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

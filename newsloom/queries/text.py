@@ -33,14 +33,14 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexicon's base form of each token that :func:`remove_stopwords` keeps."""
+    """The lexicon's base form of each cleaned token that is not a stop word."""
     inputs = Inputs(spark, data_dir)
     lemmatized = inputs.lexicon().with_tokens(inputs.spread("articles"), "doc_id", text.combined(), "lemmas")
     return lemmatized.select("doc_id", "lemmas")
 
 
 def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`lemmatize`, but a form with several lemmas gets the one likeliest between its neighbours."""
+    """The base form of each token that is not a stop word; of several, the likeliest between its neighbours."""
     lemma_forms = Inputs(spark, data_dir).read("lemma_forms")
     return lemmatizer.lemmatize_in_context(remove_stopwords(spark, data_dir), "doc_id", lemma_forms)
 

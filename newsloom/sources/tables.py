@@ -76,11 +76,11 @@ class Tables:
         """
         return self._spread(self.read(name), name)
 
-    def stream(self, name: str, files_per_batch: int | None = None, spread: bool = False) -> DataFrame:
-        """The table as a stream that picks up each new file once."""
-        reader = self.spark.readStream.schema(TABLES[name].schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, files_per_batch: int = 10_000, spread: bool = False) -> DataFrame:
+        """The table as a stream that picks up each new file once; a long backlog is committed in several batches."""
+        reader = self.spark.readStream.schema(TABLES[name].schema).option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark would skip a file that is dated over a week before the newest one it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         # The braces make a pattern of the path; a file stream takes a single file only in that form.
         arriving = reader.parquet(f"{files.escape_glob(self.folder)}/{{{name}.parquet}}")
         return self._spread(arriving, name) if spread else arriving

@@ -56,11 +56,12 @@ ARROW_SCHEMAS = {
 
 
 def add_file(folder, name, rows):
-    """Add one more Parquet file to a table."""
+    """Add one more Parquet file to a table, and give its path."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     path = table_folder / f"part-{len(list(table_folder.iterdir())):04d}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(ARROW_SCHEMAS[name])), path)
+    return path
 
 
 def write_tables(folder, tables):

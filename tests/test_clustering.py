@@ -228,8 +228,8 @@ def test_sampled_members_give_close_silhouettes_despite_copies_and_outliers(spar
     assert [found[doc_id] for doc_id in range(len(points))] == pytest.approx(exact, abs=0.02)
 
 
-def candidates(corpus):
-    return {n: cluster for n, cluster in corpus.clusters(corpus.latest_model("kmeans")).items() if n in corpus.plain}
+def candidates(corpus, name="kmeans"):
+    return {n: cluster for n, cluster in corpus.clusters(corpus.latest_model(name)).items() if n in corpus.plain}
 
 
 def test_samples_and_prompts(spark, data_dir, corpus):
@@ -255,9 +255,12 @@ def test_samples_and_prompts(spark, data_dir, corpus):
     assert_rows(clustering.cluster_prompts(spark, data_dir), expected, ["cluster"])
 
 
-def test_cue_words_name_the_clusters(spark, data_dir, corpus, join_mode):
-    result = keyed(clustering.name_clusters(spark, data_dir), "doc_id")
-    assert {doc_id: row["cluster"] for doc_id, row in result.items()} == candidates(corpus)
+@pytest.mark.parametrize(
+    ("query", "name"), [(clustering.name_clusters, "kmeans"), (clustering.name_clusters_pca, "kmeans_pca")]
+)
+def test_cue_words_name_the_clusters(spark, data_dir, corpus, join_mode, query, name):
+    result = keyed(query(spark, data_dir), "doc_id")
+    assert {doc_id: row["cluster"] for doc_id, row in result.items()} == candidates(corpus, name)
     cues = {(row["keyword"], row["theme"]) for row in corpus.rows("theme_keywords")}
     for cluster in {row["cluster"] for row in result.values()}:
         rows = [row for row in result.values() if row["cluster"] == cluster]
@@ -267,6 +270,12 @@ def test_cue_words_name_the_clusters(spark, data_dir, corpus, join_mode):
         assert {row["theme"] for row in rows} == {CLASSES[np.argmax(hits)] if any(hits) else None}
 
 
+def test_a_published_clustering_can_be_named(spark, awkward_dir, store):
+    model_with([0] * 64).save(store, "kmeans")
+    named = clustering.name_clusters(spark, awkward_dir, namer=lambda _: "Tudo", store_dir=store.root)
+    assert {(row["cluster"], row["theme"]) for row in rows_of(named)} == {(0, "Tudo")}
+
+
 def test_a_namer_is_asked_once_per_cluster(spark, awkward_dir, store):
     inputs, calls = Inputs(spark, awkward_dir), spark.sparkContext.accumulator(0)
 

@@ -1,6 +1,8 @@
 """Arrival order, batch sizes and restarts do not change what a stream leaves in its table."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -50,6 +52,15 @@ def test_shuffled_instalments_with_stops_give_the_same_table(
     assert_rows(resumed, rows_of(query(spark, awkward_dir)), key.split())
 
 
+def test_a_file_with_an_old_date_is_still_absorbed(spark, tmp_path, store):
+    articles = [{"doc_id": doc_id, "title": "Aviso", "content": "Em breve."} for doc_id in (2, 1)]
+    folder = write_tables(tmp_path / "tables", {"articles": articles[:1]})
+    streams.stream_unlabelled_pool(spark, folder, store.root)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(add_file(folder, "articles", articles[1:]), (a_year_ago, a_year_ago))
+    assert rows_of(streams.stream_unlabelled_pool(spark, folder, store.root)) == [articles[1] | {"n_copies": 2}]
+
+
 def test_a_followed_stream_picks_up_new_files(spark, tmp_path, store):
     (tmp_path / "class_scores.parquet").mkdir()
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
