@@ -65,6 +65,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame, purpose: str) -> DataFrame:
+    """:func:`checkpoint` as compressed Parquet, for wide rows of which later steps read only some columns."""
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(files.escape_glob(folder))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it came in an archive already."""
     context = spark.sparkContext

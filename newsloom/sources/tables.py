@@ -56,6 +56,8 @@ TABLES = {
 class Tables:
     """A folder in which each table is a Parquet file or folder called ``<name>.parquet``."""
 
+    specs = TABLES
+
     def __init__(self, spark: SparkSession, folder: str):
         ship_package(spark)
         self.spark = spark
@@ -66,7 +68,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema."""
-        return self.spark.read.schema(TABLES[name].schema).parquet(files.escape_glob(self._path(name)))
+        return self.spark.read.schema(self.specs[name].schema).parquet(files.escape_glob(self._path(name)))
 
     def spread(self, name: str) -> DataFrame:
         """The table, ready for costly per-row work.
@@ -78,7 +80,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = 10_000, spread: bool = False) -> DataFrame:
         """The table as a stream that picks up each new file once; a long backlog is committed in several batches."""
-        reader = self.spark.readStream.schema(TABLES[name].schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(self.specs[name].schema).option("maxFilesPerTrigger", files_per_batch)
         # By default Spark would skip a file that is dated over a week before the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         # The braces make a pattern of the path; a file stream takes a single file only in that form.
@@ -90,4 +92,4 @@ class Tables:
         n_files, n_bytes = files.usage(self.spark, self._path(name))
         n_tasks = min(cores, math.ceil(n_bytes / _BYTES_WORTH_A_TASK))
         n_splits = max(n_files, n_bytes // _ROW_GROUP_BYTES)
-        return frame.repartition(n_tasks, TABLES[name].key) if n_tasks >= 2 * n_splits > 0 else frame
+        return frame.repartition(n_tasks, self.specs[name].key) if n_tasks >= 2 * n_splits > 0 else frame
