@@ -16,6 +16,7 @@ from newsloom import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -66,10 +67,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """:func:`checkpoint` as compressed Parquet, for wide rows of which later steps read only some columns."""
+    """:func:`checkpoint` as compressed Parquet, for wide rows of which later steps read only some columns.
+
+    Nothing needs the shuffles behind the table once it is written, so Spark is told to release them then.
+    """
     spark = frame.sparkSession
     folder = scratch_folder(spark, purpose)
-    frame.write.parquet(folder, compression="zstd")
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        frame.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
     return spark.read.schema(frame.schema).parquet(files.escape_glob(folder))
 
 
