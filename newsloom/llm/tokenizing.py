@@ -8,14 +8,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from newsloom.llm.arrays import FlatTexts, binary_array, find_sorted, list_array, portions, raw_bytes
+from newsloom.llm.arrays import FlatTexts, binary_array, find_sorted, list_array, offsets_of, portions, raw_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 64 << 20
 _REQUEST_BYTES = 1 << 16
+_WORDS_PER_TEXT = 64
 # The first bytes of all characters beyond ASCII that count as white space.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -26,12 +27,15 @@ def read_definition(path: str | None = None) -> str:
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer is known to start afresh at the space before every word."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    """Whether the tokenizer is known to keep every byte, and to start afresh at the space before every word."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(byte) is not None for byte in pre_tokenizers.ByteLevel.alphabet())
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
@@ -48,11 +52,16 @@ class TextEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        vocabulary = tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self._cuts_words = _keeps_words_apart(tokenizer)
-        added_leads = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
         self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[_SPACE_LEADS + added_leads] = False
+        self._starts_word[_SPACE_LEADS + [content[0] for content in added.values()]] = False
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = list(map(len, added.values()))
 
         self._words = pa.array([], pa.binary())
         self._ids = self._ask(self._words)
@@ -64,14 +73,17 @@ class TextEncoder:
             ids = self._ask(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, offsets = raw_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[offsets] = True
+        is_cut[self._cuts(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        return spaces[self._starts_word[data[spaces + 1]]]
+
     def _ask(self, texts: pa.Array) -> pa.ListArray:
         ids, sizes = [np.empty(0, self.id_type)], []
         for first, last in portions(pc.binary_length(texts).to_numpy(), _REQUEST_BYTES):
@@ -81,6 +93,15 @@ class TextEncoder:
             sizes += map(len, answers)
         return list_array(np.concatenate(ids), np.array(sizes, np.int64))
 
+    def _ask_joined(self, words: pa.Array) -> pa.ListArray:
+        """:meth:`_ask` with fewer, longer texts: words are joined wherever they would be cut apart again."""
+        data, offsets = raw_bytes(words)
+        is_joint = np.isin(offsets, self._cuts(data), kind="table")
+        is_joint[:-1] &= np.diff(offsets) > 1
+        is_joint[::_WORDS_PER_TEXT] = False
+        ids = self._ask(binary_array(data, offsets[~is_joint])).values.to_numpy()
+        return list_array(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A hash finds a remembered word, and its bytes confirm it."""
         flat = FlatTexts(words)
@@ -91,7 +112,7 @@ class TextEncoder:
         is_same = pc.equal(self._words.take(slots), words.take(order[found])).to_numpy(zero_copy_only=False)
         known, new = order[found[is_same]], np.delete(order, found[is_same])
         new_words = words.take(new)
-        new_ids = self._ask(new_words)
+        new_ids = self._ask_joined(new_words)
         ids = pa.concat_arrays([self._ids.take(slots[is_same]), new_ids])
 
         if sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._slots)) < _REMEMBERED_BYTES:
