@@ -22,7 +22,9 @@ CONTENT_PREFIX = "; Conteúdo: "
 # Unicode white space plus the separators U+001C to U+001F; U+3000 is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_TAG_END = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# A tag that is never closed takes the rest of the text, as a group, so that the text is searched only once.
+_TAG_END = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?:>|(.*))"""
+_TAG_SYNTAX = re.compile(r"""(<(?!!--)|[>"'])""")
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
@@ -40,11 +42,36 @@ _WORD = re.compile(r"\w+")
 _TERM = re.compile(r"\w{2,}")
 
 
+def shorten_entities(markup: str) -> str:
+    """The markup with decimal references of very many digits replaced by short ones that mean the same."""
+    return _OVERLONG_ENTITY.sub(r"&#\1", markup)
+
+
+def _escape_unclosed(markup: str) -> str:
+    """Escape every '<' that no '>' outside quotes follows, in one pass from the end.
+
+    The flags tell whether such a '>' lies ahead for a reader who is outside quotes, in double or in single ones.
+    """
+    pieces = _TAG_SYNTAX.split(markup)
+    outside = in_double = in_single = False
+    for at in range(len(pieces) - 2, 0, -2):
+        match pieces[at]:
+            case ">":
+                outside = True
+            case '"':
+                outside, in_double = in_double, outside
+            case "'":
+                outside, in_single = in_single, outside
+            case "<" if not outside:
+                pieces[at] = "&lt;"
+    return "".join(pieces)
+
+
 def _strip_html(markup: str) -> str:
-    # No tag can close after the last '>'. Escaping '<' there keeps the pattern from searching once for each.
-    head, bracket, tail = markup.rpartition(">")
-    guarded = head + bracket + tail.partition("<!--")[0].replace("<", "&lt;")
-    text = html.unescape(_OVERLONG_ENTITY.sub(r"&#\1", _MARKUP.sub("", guarded)))
+    pieces = _MARKUP.split(markup)
+    if any(rest is not None for rest in pieces[-_MARKUP.groups : -1]):
+        pieces = _MARKUP.split(_escape_unclosed(markup))
+    text = html.unescape(shorten_entities("".join(pieces[:: _MARKUP.groups + 1])))
     return "\n".join(filter(str.strip, text.split("\n")))
 
 
