@@ -4,7 +4,21 @@ import functools
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+
+from newsloom.functions.text import shorten_entities
+
+# Whatever is left unclosed runs to the end of the page, as in a browser. No match fails late, so the scan is linear.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--.*?(?:-->|\Z)
+      | (script|style)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
+      | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+      | [!?/][^>]*+>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 # Elements by how they take part in a page's text, as the HTML standard has them.
 _INLINE = frozenset(
@@ -13,8 +27,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
-    "title video".split()
+    "audio button canvas datalist iframe noframes noscript object select svg template textarea title video".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Per start tag, the open elements that it ends, besides a paragraph and the head.
@@ -73,45 +86,56 @@ def _hints(name: str) -> frozenset[str]:
     return frozenset(f"hint:{hint}" for hint in hints - {"content"} or hints)
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
     """Collects (text, share of it in links, enclosing block element), closing unclosed elements as browsers do."""
 
     def __init__(self):
-        super().__init__()
         root = _Element("", None, frozenset(), False)
         self.elements, self.open, self.holders, self.n_open = [root], [root], [root], Counter()
         self.leaves: list[tuple[str, float, _Element]] = []
         self.parts: list[str] = []
         self.n_linked = 0
 
+    def read(self, html: str) -> None:
+        pieces = iter(_MARKUP.split(shorten_entities(html)))
+        self.add_text(next(pieces))
+        for _, slash, name, attributes, text in zip(*[pieces] * (_MARKUP.groups + 1)):
+            if name and not slash:
+                self.open_element(name.lower(), attributes)
+            if name and (slash or attributes.endswith("/") and attributes[-2:-1] in " \"'"):
+                self.close_element(name.lower())
+            if text:
+                self.add_text(text)
+        self.end_block()
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.leaves.append((text, min(self.n_linked / len(text), 1), self.holders[-1]))
         self.parts, self.n_linked = [], 0
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self.open[-1].is_unseen:
-            self.parts.append(data)
-            self.n_linked += len(data.strip()) if self.n_open["a"] else 0
+            self.parts.append(unescape(text))
+            self.n_linked += len(self.parts[-1].strip()) if self.n_open["a"] else 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag not in _INLINE and tag not in _UNSEEN
-        if is_block and not (self.open[-1].is_unseen and self.open[-1] is not self.holders[-1]):
+    def open_element(self, tag: str, attributes: str) -> None:
+        in_unseen_inline = self.open[-1].is_unseen and not self.holders[-1].is_unseen
+        is_block = not (tag in _INLINE or tag in _UNSEEN or in_unseen_inline)
+        if is_block:
             self.end_block()
             while (holder := self.holders[-1].tag) in ("p", "head") or holder in _IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(holder)
-        else:
-            is_block = False
+                self.close_element(holder)
         if tag in _VOID:
             return
         marks, is_unseen = self.open[-1].marks, self.open[-1].is_unseen or tag in _UNSEEN
         if tag in _LANDMARKS:
             # An article's own header is a different thing from the page's.
             marks = marks | {"in:heading" if tag == "header" and "in:article" in marks else f"in:{tag}"}
-        for name, value in attrs:
-            if name in ("class", "id", "role", "itemprop") and value and tag not in ("html", "body"):
+        for name, value in _ATTRIBUTE.findall(attributes):
+            name = name.lower()
+            if name in ("class", "id", "role", "itemprop") and tag not in ("html", "body"):
                 marks = marks | _hints(value)
-            is_unseen |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value or "")))
+            is_unseen |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value)))
         element = _Element(tag, self.holders[-1], marks, is_unseen)
         self.open.append(element)
         self.n_open[tag] += 1
@@ -119,7 +143,7 @@ class _Splitter(HTMLParser):
             self.holders.append(element)
             self.elements.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_element(self, tag: str) -> None:
         while self.n_open[tag]:
             element = self.open.pop()
             self.n_open[element.tag] -= 1
@@ -145,9 +169,7 @@ def _mark_densest(page: _Splitter) -> None:
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, in order."""
     page = _Splitter()
-    page.feed(html)
-    page.close()
-    page.end_block()
+    page.read(html)
     _mark_densest(page)
     on_page = _CONTENT_MARKS & set().union(*{holder.marks for _, _, holder in page.leaves})
     blocks, previous = [], None
