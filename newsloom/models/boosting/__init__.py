@@ -1,15 +1,10 @@
 """Multiclass gradient-boosted trees under the softmax loss, trained on rows that stay partitioned.
 
-MLlib's boosted trees are binary and have no leaf penalties, so training is done here. Each pass over
-the examples is one Spark job: partitions route their rows through the trees, a shuffle by term brings
-each term's gradient statistics together, and each shard of terms reports its best split per open
-node. Only those splits come back.
-
-A tree needs one pass per level, so 100 iterations of depth 6 would read the examples 600 times.
-Instead, iterations overlap: a new one starts with every pass, on gradients that include its unfinished
-predecessors as far as they have grown. An iteration finishes only after all before it have, so its
-leaf values are exact Newton steps; just its upper splits were chosen a little early. That takes about
-one pass per iteration. With ``overlap=1`` it is the classic level-by-level algorithm.
+MLlib's boosted trees are binary and have no leaf penalties, so training is done here. Iterations follow one
+another, and the trees of one grow together, a level per pass. In a pass, partitions sum the derivatives of
+their rows by node, term and bin; a shuffle by term brings those sums together; and each shard of terms reports
+its best split per node. Only the smaller child of a split is summed from rows. A shard gets the other by
+subtraction from the parent's histogram, which it keeps from the pass before.
 """
 
 from newsloom.models.boosting.settings import PLAIN, REGULARIZED, BoostingSettings

@@ -6,60 +6,48 @@ import numpy as np
 import pyarrow as pa
 
 from newsloom.models.boosting.settings import BIN_BITS, BoostingSettings
-from newsloom.models.forest import Forest, SparseColumns
-
-
-class Postings(NamedTuple):
-    """Who has which term in which bin: ``rows`` lists ``sizes[i]`` rows for each of the sorted ``keys``.
-
-    A key is a term id followed by the bits of a bin.
-    """
-
-    keys: np.ndarray
-    sizes: np.ndarray
-    rows: np.ndarray
-
-    def where(self, is_kept: np.ndarray) -> "Postings":
-        """The postings of some of the keys."""
-        return Postings(self.keys[is_kept], self.sizes[is_kept], self.rows[np.repeat(is_kept, self.sizes)])
+from newsloom.models.forest import Forest, SparseColumns, spread_ranges
 
 
 class ExampleBlock(NamedTuple):
     """Rows with their place in a seeded shuffle, their class, and their margins so far (classes x rows).
 
-    After :meth:`routed`, ``leaves`` tells where each row stands in each growing tree (trees x rows).
+    ``rows`` lists ``sizes[i]`` rows for each of the sorted ``keys``. A key is a term id followed by the bits of a bin.
     """
 
     places: np.ndarray
     labels: np.ndarray
     margins: np.ndarray
-    postings: Postings
-    leaves: np.ndarray | None = None
+    keys: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
 
     @classmethod
-    def pack(cls, settings: BoostingSettings, n_classes: int, batch: pa.RecordBatch) -> "ExampleBlock":
+    def pack(
+        cls, settings: BoostingSettings, edges: np.ndarray, n_classes: int, batch: pa.RecordBatch
+    ) -> "ExampleBlock":
         """Bin a batch of ``place, label, features``."""
         features = batch["features"].flatten()
         term_ids, doc_freqs, weights = (features.field(name).to_numpy() for name in ("term_id", "doc_freq", "weight"))
-        bins = np.where(doc_freqs >= settings.min_binned_docs, np.digitize(weights, settings.bin_edges) - 1, 0)
         # No hessian exceeds 1/2, so rarer terms than these can never fill one side of a split.
         usable = np.flatnonzero(doc_freqs >= 2 * settings.min_child_weight)
-        keys = (term_ids << BIN_BITS | bins)[usable]
+        keys = (term_ids << BIN_BITS | np.digitize(weights, edges) - 1)[usable]
         owners = np.repeat(np.arange(batch.num_rows), batch["features"].value_lengths())
-        rows = owners[usable][np.argsort(keys, kind="stable")]
-        distinct_keys, sizes = np.unique(keys, return_counts=True)
         compact = np.min_scalar_type(batch.num_rows)
-        postings = Postings(distinct_keys, sizes.astype(compact), rows.astype(compact))
+        rows = owners[usable][np.argsort(keys, kind="stable")].astype(compact)
+        keys, sizes = np.unique(keys, return_counts=True)
         margins = np.zeros((n_classes, batch.num_rows))
-        return cls(batch["place"].to_numpy(), batch["label"].to_numpy(), margins, postings)
-
-    def routed(self, settings: BoostingSettings, finished: Forest, growing: Forest) -> "ExampleBlock":
-        """The block with the finished trees added to its margins, and with its leaves in the growing ones."""
-        keys, sizes, rows = self.postings
-        terms, bins = np.divmod(keys, 1 << BIN_BITS)
-        weights = np.repeat(settings.bin_edges[bins], sizes)
-        matrix = SparseColumns(len(self.labels), np.repeat(terms, sizes), rows, weights)
-        return self._replace(
-            margins=finished.add_margins(self.margins, finished.leaves(matrix)),
-            leaves=growing.leaves(matrix).astype(np.min_scalar_type(len(growing.values))),
-        )
+        return cls(batch["place"].to_numpy(), batch["label"].to_numpy(), margins, keys, sizes.astype(compact), rows)
+
+    def leaves(self, forest: Forest, edges: np.ndarray) -> np.ndarray:
+        """Where each row stands in each tree, as trees x rows. Only the terms that the trees test are unpacked."""
+        firsts, ends = (np.searchsorted(self.keys, forest.split_terms + step << BIN_BITS) for step in (0, 1))
+        tested = spread_ranges(firsts, ends - firsts)
+        keys, sizes = self.keys[tested], self.sizes[tested].astype(np.int64)
+        rows = self.rows[spread_ranges(np.cumsum(self.sizes, dtype=np.int64)[tested] - sizes, sizes)]
+        terms, weights = np.repeat(keys >> BIN_BITS, sizes), np.repeat(edges[keys % (1 << BIN_BITS)], sizes)
+        return forest.leaves(SparseColumns(len(self.labels), terms, rows, weights))
+
+    def boosted(self, finished: Forest, edges: np.ndarray) -> "ExampleBlock":
+        """The block with these trees added to its margins."""
+        return self._replace(margins=finished.add_margins(self.margins, self.leaves(finished, edges)))

@@ -1,4 +1,4 @@
-"""Sparse gradient histograms: adding them up, and reading the best splits off them.
+"""Sparse gradient histograms: adding and subtracting them, and reading the best splits off them.
 
 A gradient and its hessian travel as the real and imaginary part of one complex number. Both lie on a
 fixed binary grid, so their sums are exact and the trees do not depend on how rows are partitioned or
@@ -12,22 +12,34 @@ from typing import NamedTuple
 import numpy as np
 
 from newsloom.models.boosting.settings import BIN_BITS, BoostingSettings
+from newsloom.models.forest import spread_ranges
 
-# A key holds, from the top: the slot of an open node, a term id, and a bin.
+# A key holds, from the top: the slot of a node in its level, a term id, and a bin.
 SLOT_SHIFT = 48
 _ENTRIES_PER_MERGE = 4_000_000
 
 
 class Histogram(NamedTuple):
-    """Summed derivatives for each of the sorted ``keys``, and for each node of the growing trees."""
+    """Summed derivatives for each of the sorted ``keys``."""
 
     keys: np.ndarray
     sums: np.ndarray
-    node_sums: np.ndarray
+
+    def take(self, entries: np.ndarray) -> "Histogram":
+        """The given entries."""
+        return Histogram(self.keys.take(entries), self.sums.take(entries))
+
+    def collapsed(self) -> "Histogram":
+        """The histogram with neighbouring entries of one key added up."""
+        starts = run_starts(self.keys)
+        return Histogram(self.keys.take(starts), np.add.reduceat(self.sums, starts))
+
+
+EMPTY = Histogram(np.empty(0, np.int64), np.empty(0, complex))
 
 
 class Split(NamedTuple):
-    """A way to split the open node in ``slot``, with the summed derivatives of the rows that go above."""
+    """A way to split the node in ``slot``, with the summed derivatives of the rows that go above."""
 
     slot: int
     gain: float
@@ -37,19 +49,23 @@ class Split(NamedTuple):
     above_sums: complex
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal, non-negative values begins."""
-    return np.flatnonzero(np.diff(values, prepend=-1) != 0)
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    return np.flatnonzero(is_start)
+
+
+def joined(histograms: Iterable[Histogram]) -> Histogram:
+    """The entries of all the histograms, end to end."""
+    return Histogram(*map(np.concatenate, zip(EMPTY, *histograms)))
 
 
 def _add_up(histograms: list[Histogram]) -> Histogram:
     if len(histograms) == 1:
         return histograms[0]
-    keys = np.concatenate([histogram.keys for histogram in histograms])
-    order = np.argsort(keys, kind="stable")
-    keys, sums = keys[order], np.concatenate([histogram.sums for histogram in histograms])[order]
-    starts = _run_starts(keys)
-    return Histogram(keys[starts], np.add.reduceat(sums, starts), sum(histogram.node_sums for histogram in histograms))
+    whole = joined(histograms)
+    return whole.take(np.argsort(whole.keys, kind="stable")).collapsed()
 
 
 def subtotals(histograms: Iterable[Histogram], max_entries: float = math.inf) -> Iterator[Histogram]:
@@ -57,7 +73,7 @@ def subtotals(histograms: Iterable[Histogram], max_entries: float = math.inf) ->
     held, n_waiting = [], 0
     for histogram in histograms:
         held.append(histogram)
-        n_waiting += len(histogram.keys) + len(histogram.node_sums)
+        n_waiting += len(histogram.keys)
         if n_waiting > max(len(held[0].keys), _ENTRIES_PER_MERGE):
             held, n_waiting = [_add_up(held)], 0
             if len(held[0].keys) > max_entries:
@@ -66,51 +82,55 @@ def subtotals(histograms: Iterable[Histogram], max_entries: float = math.inf) ->
         yield _add_up(held)
 
 
-def _sums_since(sums: np.ndarray, starts: np.ndarray, grid: float) -> np.ndarray:
-    """For each entry, the sum from its entry in ``starts`` up to but without itself.
+def siblings(children: Histogram, earlier: Histogram, parents: np.ndarray) -> Histogram:
+    """In slot ``len(parents) + i``, what is left of slot ``parents[i]`` of ``earlier`` without child ``i``."""
+    firsts, ends = (np.searchsorted(earlier.keys, parents + step << SLOT_SHIFT) for step in (0, 1))
+    keys, sums = earlier.take(spread_ranges(firsts, ends - firsts))
+    if not len(keys):
+        return EMPTY
+    keys += np.repeat(np.arange(len(parents)) - parents << SLOT_SHIFT, ends - firsts)
+    places = np.minimum(np.searchsorted(keys, children.keys), len(keys) - 1)
+    # A parent lacks the terms that were too light to split it, and those cannot split a child either.
+    shared = np.flatnonzero(keys.take(places) == children.keys)
+    sums[places.take(shared)] -= children.sums.take(shared)
+    return Histogram(keys + (len(parents) << SLOT_SHIFT), sums).take(np.flatnonzero(sums.imag > 0))
+
+
+def viable(histogram: Histogram, settings: BoostingSettings) -> Histogram:
+    """The histogram without the terms whose rows in a node are too light to fill one side of a split."""
+    starts = run_starts(histogram.keys >> BIN_BITS)
+    is_viable = np.add.reduceat(histogram.sums.imag, starts) >= settings.min_child_weight
+    return histogram.take(spread_ranges(starts[is_viable], np.diff(starts, append=len(histogram.keys))[is_viable]))
+
 
-    A running sum over all terms would outgrow exact floats, so it counts whole steps of the grid.
-    """
-    steps = (sums.view(np.float64) / grid).astype(np.int64).reshape(-1, 2)
-    before = np.cumsum(steps, axis=0) - steps
-    return ((before - before.take(starts, axis=0)) * grid).view(complex).ravel()
+def _sums_since(sums: np.ndarray, starts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of those before it in its run. Each run's total is taken off again, to stay exact."""
+    steps = np.concatenate(([0], sums[:-1]))
+    steps[starts[1:]] -= totals[:-1]
+    return np.cumsum(steps, out=steps)
 
 
-def best_splits(histogram: Histogram, open_nodes: np.ndarray, settings: BoostingSettings, grid: float) -> list[Split]:
-    """For each open node that has any candidate, the split of highest gain; of equals, that on the lowest term."""
-    term_starts = _run_starts(histogram.keys >> BIN_BITS)
-    n_bins = np.diff(term_starts, append=len(histogram.keys))
-    present = np.add.reduceat(histogram.sums, term_starts)
-    is_viable = present.imag >= settings.min_child_weight
-    kept = np.flatnonzero(np.repeat(is_viable, n_bins))
-    keys, present, n_bins = histogram.keys[kept], present[is_viable], n_bins[is_viable]
-    first_bin = np.repeat(np.cumsum(n_bins) - n_bins, n_bins)
-    below = _sums_since(histogram.sums[kept], first_bin, grid)
+def best_splits(
+    histogram: Histogram, totals: np.ndarray, settings: BoostingSettings, edges: np.ndarray
+) -> Iterator[Split]:
+    """For each slot that has any candidate, the split of highest gain; of equals, that on the lowest term."""
 
     def worth(sums: np.ndarray) -> np.ndarray:
         return settings.leaf_worth(sums.real, sums.imag)
 
-    slots = keys >> SLOT_SHIFT
-    parent = histogram.node_sums[open_nodes][slots]
-    # Each bin's edge is a threshold, tried with the documents that lack the term below it and above it.
-    above = np.stack([np.repeat(present, n_bins) - below, parent - below])
-    rest = parent - above
-    gains = worth(above) + worth(rest) - worth(parent)
-    gains *= np.minimum(above.imag, rest.imag) >= max(settings.min_child_weight, grid)
-
-    edges, best_gains, slot_starts, splits = settings.bin_edges, gains.max(axis=0), _run_starts(slots), []
-    for start, end in zip(slot_starts, [*slot_starts[1:], len(keys)]):
-        entry = start + best_gains[start:end].argmax()
+    bounds = np.searchsorted(histogram.keys, np.arange(len(totals) + 1) << SLOT_SHIFT)
+    for slot in np.flatnonzero(np.diff(bounds)).tolist():
+        keys, sums = (values[bounds[slot] : bounds[slot + 1]] for values in histogram)
+        starts = run_starts(keys >> BIN_BITS)
+        present = np.add.reduceat(sums, starts)
+        below = _sums_since(sums, starts, present)
+        # Each bin's edge is a threshold, tried with the documents that lack the term below it and above it.
+        above = np.stack([np.repeat(present, np.diff(starts, append=len(keys))) - below, totals[slot] - below])
+        rest = totals[slot] - above
+        lighter = np.minimum(above.imag, rest.imag)
+        gains = (worth(above) + worth(rest) - worth(totals[slot])) * (lighter >= settings.min_child_weight)
+        entry = np.maximum(*gains).argmax()
         side = gains[:, entry].argmax()
         term, bin_no = divmod(int(keys[entry]) % (1 << SLOT_SHIFT), 1 << BIN_BITS)
-        splits.append(
-            Split(
-                slot=int(slots[entry]),
-                gain=float(best_gains[entry]),
-                term=term,
-                threshold=0.0 if entry == first_bin[entry] else float(edges[bin_no]),
-                missing_goes_above=bool(side),
-                above_sums=complex(above[side, entry]),
-            )
-        )
-    return splits
+        threshold = float(edges[bin_no]) if below[entry].imag else 0.0
+        yield Split(slot, float(gains[side, entry]), term, threshold, bool(side), complex(above[side, entry]))

@@ -1,12 +1,14 @@
 """What the executors do in one pass, on either side of its shuffle."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from newsloom.models.boosting import histograms
 from newsloom.models.boosting.examples import ExampleBlock
-from newsloom.models.boosting.histograms import SLOT_SHIFT, Histogram, Split, best_splits, subtotals
+from newsloom.models.boosting.histograms import EMPTY, SLOT_SHIFT, Histogram, Split, subtotals
 from newsloom.models.boosting.settings import BIN_BITS, BoostingSettings
 from newsloom.models.forest import Forest, softmax
 
@@ -14,117 +16,122 @@ from newsloom.models.forest import Forest, softmax
 _MAX_HISTOGRAM_ENTRIES = 8_000_000
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a fit divides its terms, and how finely it keeps derivatives.
-
-    With ``pre_aggregate``, partitions shuffle histograms, which works for any number of rows. But sparse
-    histograms of few rows are many times larger than the rows themselves. Up to the broadcast limit,
-    each shard is therefore sent its terms' postings with some 70 bytes of state per row, and adds them
-    up itself. Both ways give the same trees.
-    """
+class Layout(NamedTuple):
+    """Into how many shards a fit divides its terms, the lower ``edges`` of its bins, and the grid of derivatives."""
 
     n_shards: int
-    pre_aggregate: bool
+    edges: np.ndarray
     grid: float
 
-    def _shards_of(self, keys: np.ndarray) -> np.ndarray:
-        """All bins of a term share a shard."""
-        return ((keys >> BIN_BITS) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
 
-    def cut_histogram(self, histogram: Histogram) -> Iterator[Histogram]:
-        """One piece per shard, each with the sums of all nodes."""
-        shards = self._shards_of(histogram.keys)
-        ends = np.cumsum(np.bincount(shards, minlength=self.n_shards))
-        for entries in np.split(np.argsort(shards, kind="stable"), ends[:-1]):
-            yield Histogram(histogram.keys[entries], histogram.sums[entries], histogram.node_sums)
+class _Kept(NamedTuple):
+    """A shard's histogram of one level, on its way to the same shard in the next pass."""
 
-    def cut_block(self, block: ExampleBlock) -> Iterator[ExampleBlock]:
-        """One piece per shard, each with the state of all rows."""
-        shards = self._shards_of(block.postings.keys)
-        for shard in range(self.n_shards):
-            yield block._replace(postings=block.postings.where(shards == shard))
+    histogram: Histogram
 
 
-def _is_drawn(ids: np.ndarray, seed: int, share: float) -> np.ndarray | bool:
+def _is_drawn(ids: np.ndarray, seed: np.uint64, share: float) -> np.ndarray:
     """A seeded coin per id (the SplitMix64 mixer), the same in every task and pass."""
     if share >= 1:
-        return True
-    mixed = ids.view(np.uint64) + np.uint64(seed)
+        return np.ones(len(ids), bool)
+    mixed = ids.view(np.uint64) + seed
     mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return mixed < np.uint64(share * 2**64)
 
 
 @dataclass(frozen=True, eq=False)
-class SplitSearch:
-    """Finds the best split of every open node.
-
-    ``finished`` holds the trees that are not yet in the cached margins. ``growing`` holds whole
-    iterations, oldest first and class by class, and ``seeds`` a row seed and a term seed for each of
-    their trees. ``open_nodes`` lists the leaves that may split, rising; a leaf's position there is its *slot*.
-    """
+class Iteration:
+    """What the trees of iteration ``number`` are fitted to. ``finished`` are the trees that the margins still lack."""
 
     settings: BoostingSettings
     layout: Layout
+    number: int
     finished: Forest
+
+    def _seeds(self, class_code: int) -> np.ndarray:
+        return np.random.SeedSequence([self.settings.seed, self.number, class_code]).generate_state(2, np.uint64)
+
+    def draws_terms(self, class_code: int, terms: np.ndarray) -> np.ndarray:
+        """Which of the terms the class's tree may test."""
+        return _is_drawn(terms, self._seeds(class_code)[1], self.settings.term_share)
+
+    def derivatives(self, block: ExampleBlock) -> np.ndarray:
+        """Each row's gradient and hessian per class (classes x rows); 0 exactly where the tree did not draw it."""
+        codes, grid = range(len(block.margins)), self.layout.grid
+        probabilities = softmax(block.boosted(self.finished, self.layout.edges).margins)
+        gradients = np.rint((probabilities - np.equal.outer(codes, block.labels)) / grid)
+        hessians = np.maximum(np.rint(2 * probabilities * (1 - probabilities) / grid), 1)
+        drawn = [_is_drawn(block.places, self._seeds(code)[0], self.settings.row_share) for code in codes]
+        return (gradients + 1j * hessians) * (grid * np.array(drawn))
+
+    def root_sums(self, block: ExampleBlock) -> np.ndarray:
+        """The block's summed derivatives per class."""
+        return self.derivatives(block).sum(axis=1)
+
+
+@dataclass(frozen=True, eq=False)
+class SplitSearch:
+    """Finds the best split of every node in one level of the ``growing`` trees.
+
+    Slot ``i`` is the node ``summed_nodes[i]``. Below the roots, its sibling has the slot ``len(parents) + i``, and
+    their parent had the slot ``parents[i]`` in the pass before. ``totals`` are the summed derivatives per slot.
+    """
+
+    iteration: Iteration
     growing: Forest
-    seeds: list[tuple[int, int]]
-    open_nodes: np.ndarray
-
-    def scatter(self, blocks: Iterator[ExampleBlock]) -> Iterator[tuple[int, Histogram | ExampleBlock]]:
-        """Route a task's rows through the trees, and cut the outcome into one piece per shard of terms."""
-        routed = (block.routed(self.settings, self.finished, self.growing) for block in blocks)
-        if self.layout.pre_aggregate:
-            for summed in subtotals((self._histogram([block]) for block in routed), _MAX_HISTOGRAM_ENTRIES):
-                yield from enumerate(self.layout.cut_histogram(summed))
-        else:
-            for block in routed:
-                yield from enumerate(self.layout.cut_block(block))
-
-    def gather(self, pieces: Iterator[Histogram | ExampleBlock]) -> tuple[np.ndarray, list[Split]]:
-        """The summed derivatives of every node, and each open node's best split among one shard's terms."""
-        summed = next(subtotals(pieces)) if self.layout.pre_aggregate else self._histogram(list(pieces))
-        return summed.node_sums, best_splits(summed, self.open_nodes, self.settings, self.layout.grid)
-
-    def _derivatives(self, block: ExampleBlock) -> np.ndarray:
-        """Each row's gradient and hessian in each growing tree (trees x rows); 0 where the tree did not draw it."""
-        n_classes, grid = len(block.margins), self.layout.grid
-        is_own_class = block.labels == np.arange(n_classes)[:, None]
-        margins, derivatives = block.margins, np.empty(block.leaves.shape, complex)
-        for first_tree in range(0, len(block.leaves), n_classes):
-            trees = slice(first_tree, first_tree + n_classes)
-            probabilities = softmax(margins)
-            derivatives.real[trees] = np.rint((probabilities - is_own_class) / grid) * grid
-            derivatives.imag[trees] = np.rint(2 * probabilities * (1 - probabilities) / grid) * grid
-            margins = margins + self.growing.values.take(block.leaves[trees])
-        row_seeds = np.array([row_seed for row_seed, _ in self.seeds], np.uint64)
-        return derivatives * _is_drawn(block.places, row_seeds[:, None], self.settings.row_share)
-
-    def _histogram(self, blocks: Sequence[ExampleBlock]) -> Histogram:
-        first_rows = np.cumsum([0, *(len(block.labels) for block in blocks)])
-        rows = np.concatenate([first + block.postings.rows for first, block in zip(first_rows, blocks)])
-        term_bins, columns = np.unique(np.concatenate([block.postings.keys for block in blocks]), return_inverse=True)
-        columns = np.repeat(columns, np.concatenate([block.postings.sizes for block in blocks]))
-        leaves = np.hstack([block.leaves for block in blocks])
-        derivatives = np.hstack([self._derivatives(block) for block in blocks])
-
-        n_nodes = len(self.growing.values)
-        first_slots = np.searchsorted(self.open_nodes, [*self.growing.roots, n_nodes])
-        keys, sums, node_sums = [np.empty(0, np.int64)], [np.empty(0, complex)], np.zeros(n_nodes, complex)
-        for tree, (_, term_seed) in enumerate(self.seeds):
-            np.add.at(node_sums, leaves[tree], derivatives[tree])
-            slots = np.arange(first_slots[tree], first_slots[tree + 1])
-            if not len(slots):
+    summed_nodes: np.ndarray
+    parents: np.ndarray
+    totals: np.ndarray
+
+    def scatter(self, blocks: Iterator[ExampleBlock]) -> Iterator[tuple[int, Histogram]]:
+        """A task's histogram, cut into the shards that it has entries for. All bins of a term share a shard."""
+        n_shards = self.iteration.layout.n_shards
+        for summed in subtotals(map(self._histogram, blocks), _MAX_HISTOGRAM_ENTRIES):
+            if n_shards == 1:
+                yield 0, summed
                 continue
-            # The table has one line per open node, and a spare line for the rows in closed leaves.
-            lines = np.full(n_nodes, len(slots))
-            lines[self.open_nodes[slots]] = np.arange(len(slots))
-            table = np.zeros((len(slots) + 1, len(term_bins)), complex)
-            cells = (lines.take(leaves[tree]) * len(term_bins)).take(rows)
-            np.add.at(table.ravel(), np.add(cells, columns, out=cells), derivatives[tree].take(rows))
-            is_drawn = _is_drawn(term_bins >> BIN_BITS, term_seed, self.settings.term_share)
-            filled = np.flatnonzero((table[:-1] != 0) & is_drawn)
-            keys.append((slots[:, None] << SLOT_SHIFT | term_bins).take(filled))
-            sums.append(table.take(filled))
-        return Histogram(np.concatenate(keys), np.concatenate(sums), node_sums)
+            terms = summed.keys % (1 << SLOT_SHIFT) >> BIN_BITS
+            shards = (terms % n_shards).astype(np.min_scalar_type(n_shards))
+            order = np.argsort(shards, kind="stable")
+            for entries in np.split(order, histograms.run_starts(shards[order]))[1:]:
+                yield int(shards[entries[0]]), summed.take(entries)
+
+    def gather(self, pieces: Iterator[Histogram | _Kept]) -> tuple[list[Split], _Kept]:
+        """Each node's best split among one shard's terms, and what the shard keeps for the next level."""
+        settings, earlier = self.iteration.settings, EMPTY
+
+        def fresh_pieces() -> Iterator[Histogram]:
+            nonlocal earlier
+            for piece in pieces:
+                if isinstance(piece, _Kept):
+                    earlier = piece.histogram
+                else:
+                    yield piece
+
+        summed = next(subtotals(fresh_pieces()), EMPTY)
+        halves = summed, histograms.siblings(summed, earlier, self.parents)
+        level = histograms.joined(histograms.viable(half, settings) for half in halves)
+        return list(histograms.best_splits(level, self.totals, settings, self.iteration.layout.edges)), _Kept(level)
+
+    def _histogram(self, block: ExampleBlock) -> Histogram:
+        """The sums of the drawn rows and terms in the nodes to be summed; all others are left out first."""
+        slot_of_node = np.full(len(self.growing.values), -1, np.int16)
+        slot_of_node[self.summed_nodes] = np.arange(len(self.summed_nodes))
+        derivatives, leaves = self.iteration.derivatives(block), block.leaves(self.growing, self.iteration.layout.edges)
+        slots = np.where(derivatives.imag > 0, slot_of_node[leaves], -1)
+        keys, rows = np.repeat(block.keys, block.sizes), block.rows.astype(np.intp)
+        term_starts = histograms.run_starts(keys >> BIN_BITS)
+        terms, n_postings = keys[term_starts] >> BIN_BITS, np.diff(term_starts, append=len(keys))
+
+        by_slot = {}
+        for code, own_slots in enumerate(slots):
+            has_drawn_term = np.repeat(self.iteration.draws_terms(code, terms), n_postings)
+            postings = np.flatnonzero((own_slots >= 0).take(rows) & has_drawn_term)
+            posted_slots = own_slots.take(rows.take(postings))
+            order = np.argsort(posted_slots, kind="stable")
+            for own in np.split(postings.take(order), histograms.run_starts(posted_slots.take(order)))[1:]:
+                own_rows = rows.take(own)
+                slot = int(own_slots[own_rows[0]])
+                by_slot[slot] = Histogram(keys.take(own) | slot << SLOT_SHIFT, derivatives[code].take(own_rows))
+        return histograms.joined(by_slot[slot].collapsed() for slot in sorted(by_slot))

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 
 BIN_BITS = 8
-_SMALLEST_EDGE = 2.0**-7
 _SMALLEST_CURVATURE = 1e-16
 
 
@@ -16,8 +15,7 @@ class BoostingSettings:
 
     ``l1`` and ``l2`` penalise leaf values, and each side of a split needs a summed hessian of
     ``min_child_weight``. Every tree draws its own share of rows and of terms. Weights are compared in
-    ``n_bins`` geometric bins; a term in fewer than ``min_binned_docs`` documents is only tested for
-    presence. ``overlap`` is the number of iterations that grow at the same time.
+    ``n_bins`` bins.
     """
 
     iterations: int = 100
@@ -29,18 +27,15 @@ class BoostingSettings:
     row_share: float = 1.0
     term_share: float = 1.0
     seed: int = 42
-    n_bins: int = 16
-    min_binned_docs: int = 32
-    overlap: int = 6
+    n_bins: int = 1 << BIN_BITS
 
     def __post_init__(self):
-        if min(self.iterations, self.max_depth, self.overlap) < 1 or not 1 <= self.n_bins <= 1 << BIN_BITS:
-            raise ValueError(f"iterations, max_depth and overlap must be positive, and n_bins 1 to {1 << BIN_BITS}.")
+        if min(self.iterations, self.max_depth) < 1 or not 1 <= self.n_bins <= 1 << BIN_BITS:
+            raise ValueError(f"iterations and max_depth must be positive, and n_bins 1 to {1 << BIN_BITS}.")
 
-    @property
-    def bin_edges(self) -> np.ndarray:
-        """The lower edge of each bin. Rows have unit length, so weights lie in (0, 1] and need no sketch."""
-        return np.r_[0.0, np.geomspace(_SMALLEST_EDGE, 1.0, self.n_bins - 1, endpoint=False)]
+    def bin_edges(self, least: float, most: float) -> np.ndarray:
+        """The lower edge of each bin. They divide the range of the weights geometrically, so small ones stay apart."""
+        return np.sort(np.r_[0.0, np.geomspace(least, most, self.n_bins + 1)[1:-1]])
 
     def leaf_value(self, gradient: float, hessian: float) -> float:
         """The shrunken Newton step for rows with these summed derivatives."""

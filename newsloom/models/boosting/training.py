@@ -1,117 +1,117 @@
-"""The training loop: it holds the trees, and runs one Spark job per pass to grow them."""
+"""The training loop: it holds the trees, and grows them by a level with each pass over the examples."""
 
 import math
-from collections import deque
 from functools import partial
 from operator import methodcaller
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.keys import draw_order
-from newsloom.models.blocks import Blocks
+from newsloom.models.blocks import Blocks, HeldBlocks
 from newsloom.models.boosting.examples import ExampleBlock
 from newsloom.models.boosting.histograms import Split
-from newsloom.models.boosting.search import Layout, SplitSearch
+from newsloom.models.boosting.search import Iteration, Layout, SplitSearch
 from newsloom.models.boosting.settings import PLAIN, BoostingSettings
 from newsloom.models.forest import Forest, Node, Tree
-from newsloom.small_tables import broadcast_rows
 
 _MIN_GAIN = 1e-6
-# With fewer non-zero weights than these, a task spends longer starting up than routing or searching.
-_WEIGHTS_WORTH_A_PARTITION = 100_000
-_WEIGHTS_WORTH_A_SHARD = 50_000
-_MAX_WEIGHTS_PER_SHARD = 8_000_000
-# Row state is copied to every shard, so more shards than this would cost more than they gain.
-_SHARDS_WORTH_COPYING_TO = 64
+# A pass over this many non-zero weights takes less time than Spark needs to start a job with a shuffle.
+_WEIGHTS_WORTH_A_JOB = 1_000_000
+_WEIGHTS_WORTH_A_TASK = 100_000
+_MAX_ENTRIES_PER_SHARD = 4_000_000
 # Finished trees are replayed in every pass until this many iterations are added to the cached margins.
-_ITERATIONS_PER_CHECKPOINT = 20
-
-
-class _GrowingTree:
-    """A tree whose ``open_leaves``, all at ``depth``, may still split."""
-
-    def __init__(self, settings: BoostingSettings, iteration: int, class_code: int):
-        self.settings = settings
-        self.tree = Tree(class_code, [Node(leaf=0.0)])
-        self.seeds = tuple(np.random.SeedSequence([settings.seed, iteration, class_code]).generate_state(2, np.uint64))
-        self.open_leaves = [0]
-        self.depth = 0
-
-    def grow(self, node_sums: np.ndarray, splits: list[Split | None]) -> None:
-        """Refresh every leaf from this pass's sums, and apply the splits found for the open leaves."""
-        nodes, settings = self.tree.nodes, self.settings
-        for node, sums in zip(nodes, node_sums.tolist()):
-            if node.term is None:
-                node.leaf = settings.leaf_value(sums.real, sums.imag)
-        self.depth += 1
-        candidates, self.open_leaves = self.open_leaves, []
-        for position, split in zip(candidates, splits):
-            if split is None or split.gain <= _MIN_GAIN:
-                continue
-            below, above = len(nodes), len(nodes) + 1
-            missing = above if split.missing_goes_above else below
-            nodes[position] = Node(split.term, split.threshold, below, above, missing, split.gain)
-            for sums in (complex(node_sums[position]) - split.above_sums, split.above_sums):
-                if self.depth < settings.max_depth and sums.imag >= 2 * settings.min_child_weight:
-                    self.open_leaves.append(len(nodes))
-                nodes.append(Node(leaf=settings.leaf_value(sums.real, sums.imag)))
-
-
-def _choose_layout(spark: SparkSession, n_rows: int, n_weights: int, n_tasks: int) -> Layout:
-    # The finest grid on which a sum over all rows is still exact in a double.
-    grid = 2.0 ** (n_rows.bit_length() - 52)
-    if n_rows > broadcast_rows(spark):
-        return Layout(n_shards=n_tasks, pre_aggregate=True, grid=grid)
-    cores = spark.sparkContext.defaultParallelism
-    useful = min(cores, _SHARDS_WORTH_COPYING_TO, math.ceil(n_weights / _WEIGHTS_WORTH_A_SHARD))
-    return Layout(n_shards=max(useful, n_weights // _MAX_WEIGHTS_PER_SHARD + 1), pre_aggregate=False, grid=grid)
-
-
-def _grow_one_level(
-    blocks: Blocks, settings: BoostingSettings, layout: Layout, finished: list[Tree], growing: list[_GrowingTree]
-) -> None:
-    forest = Forest([one.tree for one in growing])
-    roots = forest.roots.tolist()
-    open_nodes = [root + position for one, root in zip(growing, roots) for position in one.open_leaves]
-    seeds = [one.seeds for one in growing]
-    search = SplitSearch(settings, layout, Forest(finished), forest, seeds, np.array(open_nodes, dtype=np.int64))
-    reports = blocks.summarize_in_shards(layout.n_shards, search.scatter, search.gather)
-    node_sums = reports[0][0]
-    # The last one per node wins: the highest gain, and of equal gains the lowest term.
-    ranked = sorted((split for _, splits in reports for split in splits), key=lambda split: (split.gain, -split.term))
-    best = {open_nodes[split.slot]: split for split in ranked}
-    for one, root in zip(growing, roots):
-        own_sums = node_sums[root : root + len(one.tree.nodes)]
-        one.grow(own_sums, [best.get(root + position) for position in one.open_leaves])
+_ITERATIONS_PER_CHECKPOINT = 4
+
+
+class _Leaf(NamedTuple):
+    """A node that has not been split, with the summed derivatives of its rows."""
+
+    tree: Tree
+    position: int
+    sums: complex
+
+
+def _add_leaf(tree: Tree, sums: complex, settings: BoostingSettings) -> _Leaf:
+    tree.nodes.append(Node(leaf=settings.leaf_value(sums.real, sums.imag)))
+    return _Leaf(tree, len(tree.nodes) - 1, sums)
+
+
+def _split(leaf: _Leaf, split: Split, settings: BoostingSettings) -> list[_Leaf]:
+    """Give the leaf two children. The lighter one comes first."""
+    below, above = (_add_leaf(leaf.tree, sums, settings) for sums in (leaf.sums - split.above_sums, split.above_sums))
+    missing = above if split.missing_goes_above else below
+    links = below.position, above.position, missing.position
+    leaf.tree.nodes[leaf.position] = Node(split.term, split.threshold, *links, split.gain)
+    return sorted([below, above], key=lambda child: child.sums.imag)
+
+
+def _find_splits(blocks: Blocks | HeldBlocks, search: SplitSearch) -> list[Split]:
+    """By rising slot, each node's split of highest gain over all shards; of equal gains, that on the lowest term."""
+    n_shards = search.iteration.layout.n_shards
+    reports = blocks.summarize_in_shards(n_shards, search.scatter, search.gather, continues=len(search.parents) > 0)
+    splits = [split for report in reports for split in report if split.gain > _MIN_GAIN]
+    return sorted({split.slot: split for split in sorted(splits, key=lambda split: (split.gain, -split.term))}.values())
+
+
+def _grow_trees(blocks: Blocks | HeldBlocks, iteration: Iteration, n_classes: int) -> list[Tree]:
+    """One tree per class. Only the roots' sums need a pass; those of a child follow from its parent's split."""
+    settings, trees = iteration.settings, [Tree(code, []) for code in range(n_classes)]
+    root_sums = blocks.summarize(iteration.root_sums, np.add, summary_bytes=16 * n_classes)
+    summed, siblings, parents = [_add_leaf(*root, settings) for root in zip(trees, root_sums.tolist())], [], []
+    for _ in range(settings.max_depth):
+        forest, level = Forest(trees), [*summed, *siblings]
+        nodes = np.array([forest.roots[leaf.tree.class_code] + leaf.position for leaf in summed])
+        search = SplitSearch(iteration, forest, nodes, np.array(parents, np.int64), np.array([n.sums for n in level]))
+        families = [(*_split(level[split.slot], split, settings), split.slot) for split in _find_splits(blocks, search)]
+        families = [family for family in families if family[1].sums.imag >= 2 * settings.min_child_weight]
+        if not families:
+            break
+        summed, siblings, parents = zip(*families)
+    return trees
+
+
+def _boost(
+    settings: BoostingSettings, layout: Layout, n_classes: int, update_every: int, blocks: Blocks | HeldBlocks
+) -> list[Tree]:
+    in_margins: list[Tree] = []
+    finished: list[Tree] = []
+    for number in range(settings.iterations):
+        if len(finished) >= update_every * n_classes:
+            blocks.update(methodcaller("boosted", Forest(finished), layout.edges))
+            in_margins, finished = in_margins + finished, []
+        finished += _grow_trees(blocks, Iteration(settings, layout, number, Forest(finished)), n_classes)
+    return in_margins + finished
 
 
 def fit_trees(examples: DataFrame, row_id: str, n_classes: int, settings: BoostingSettings = PLAIN) -> list[Tree]:
-    """Train on checkpointed rows with a class code in ``label`` and unit-length ``features``.
+    """Train on checkpointed rows with a class code in ``label`` and positive ``features``.
 
-    A feature is a struct of ``term_id``, ``doc_freq`` and ``weight``. The trees name terms by their id.
+    A feature is a struct of ``term_id``, ``doc_freq`` and ``weight``. The trees name terms by their id. Each pass is
+    a Spark job, unless the examples are so few that one task is faster; the trees are the same either way.
     """
-    n_rows, n_weights = examples.agg(F.count("*"), F.sum(F.array_size("features"))).first()
+    n_rows, n_weights, last_term, least, most = examples.agg(
+        F.count("*"),
+        F.sum(F.array_size("features")),
+        F.max(F.array_max("features.term_id")),
+        F.min(F.array_min("features.weight")),
+        F.max(F.array_max("features.weight")),
+    ).first()
     if not n_rows:
         raise ValueError("There are no training examples.")
+    is_tiny = n_rows + n_weights < _WEIGHTS_WORTH_A_JOB
     rows = examples.select(draw_order(row_id, settings.seed).alias("place"), "label", "features")
-    rows = rows.coalesce(n_weights // _WEIGHTS_WORTH_A_PARTITION + 1)
-
-    in_margins: list[Tree] = []
-    finished: list[Tree] = []
-    under_way: deque[list[_GrowingTree]] = deque()
-    n_started = 0
-    with Blocks(rows, partial(ExampleBlock.pack, settings, n_classes)) as blocks:
-        layout = _choose_layout(examples.sparkSession, n_rows, n_weights, blocks.n_tasks)
-        while under_way or n_started < settings.iterations:
-            if n_started < settings.iterations and len(under_way) < settings.overlap:
-                under_way.append([_GrowingTree(settings, n_started, code) for code in range(n_classes)])
-                n_started += 1
-            if len(finished) >= _ITERATIONS_PER_CHECKPOINT * n_classes:
-                blocks.update(methodcaller("routed", settings, Forest(finished), Forest([])))
-                in_margins, finished = in_margins + finished, []
-            _grow_one_level(blocks, settings, layout, finished, [one for iteration in under_way for one in iteration])
-            if not any(one.open_leaves for one in under_way[0]):
-                finished.extend(one.tree for one in under_way.popleft())
-    return in_margins + finished
+    rows = rows.coalesce(1 if is_tiny else (n_rows + n_weights) // _WEIGHTS_WORTH_A_TASK + 1)
+
+    # A level's histogram has at most one entry per class for each weight, and for each node, term and bin.
+    n_entries = n_classes * min(n_weights, ((last_term or 0) + 1) * settings.n_bins << settings.max_depth - 1)
+    busy = min(examples.sparkSession.sparkContext.defaultParallelism, n_entries // _WEIGHTS_WORTH_A_TASK + 1)
+    n_shards = 1 if is_tiny else max(busy, math.ceil(n_entries / _MAX_ENTRIES_PER_SHARD))
+    # The grid is the finest on which a sum over all rows is still exact in a double.
+    layout = Layout(n_shards, settings.bin_edges(least or 1, most or 1), grid=2.0 ** (n_rows.bit_length() - 52))
+    with Blocks(rows, partial(ExampleBlock.pack, settings, layout.edges, n_classes)) as blocks:
+        if is_tiny:
+            return blocks.in_one_task(partial(_boost, settings, layout, n_classes, 1))
+        return _boost(settings, layout, n_classes, _ITERATIONS_PER_CHECKPOINT, blocks)

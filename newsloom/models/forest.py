@@ -36,6 +36,11 @@ class SparseColumns(NamedTuple):
     weights: np.ndarray
 
 
+def spread_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``arange(start, start + size)`` for every pair, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 def softmax(margins: np.ndarray) -> np.ndarray:
     """Class probabilities from margins, both as classes x rows."""
     exponentials = np.exp(margins - margins.max(axis=0))
@@ -53,6 +58,7 @@ class Forest:
         self.values = np.array([node.leaf or 0.0 for node in nodes])
         self._tree_of = np.repeat(np.arange(len(trees)), sizes)
         self._terms = np.array([-1 if node.term is None else node.term for node in nodes], dtype=np.int64)
+        self.split_terms = np.unique(self._terms[self._terms >= 0])
         self._thresholds = np.array([node.threshold or 0.0 for node in nodes])
         links = np.array([(node.below or 0, node.above or 0, node.missing or 0) for node in nodes], dtype=np.int64)
         links = links.reshape(-1, 3) + self.roots[self._tree_of, None]
@@ -80,7 +86,7 @@ class Forest:
         for level in self._levels:
             starts = np.searchsorted(matrix.terms, self._terms[level], side="left")
             counts = np.searchsorted(matrix.terms, self._terms[level], side="right") - starts
-            cells = np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+            cells = spread_ranges(starts, counts)
             walkers = np.repeat(self._tree_of[level] * matrix.n_rows, counts) + matrix.rows[cells]
             arrived = np.flatnonzero(heading[walkers] == np.repeat(self._exits[level], counts))
             splits = np.repeat(level, counts)[arrived]
