@@ -1,8 +1,11 @@
 """Sending texts to an embedding model in batches, without letting one failure spoil the rest."""
 
+import hashlib
+import random
+import time
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass
 from typing import Protocol
 
 import numpy as np
@@ -15,24 +18,58 @@ from newsloom.functions.text import python_strings
 from newsloom.functions.vectors import from_matrix
 
 _ADDED_COLUMNS = "embedding array<double>, error string"
+# HTTP statuses with which a service blames the request itself.
+_REJECTING_STATUSES = (400, 413, 422)
+_PROBE_TEXT = "ok"
 
 
 class Encoder(Protocol):
-    """An embedding model. It is pickled to the executors, so it should open connections on first use."""
+    """An embedding model. It is pickled to the executors, so it should open connections on first use.
+
+    Give it a ``name`` too, such as the model and its version: vectors that were stored under another are made anew.
+    """
 
     width: int
 
     def __call__(self, texts: list[str]) -> Sequence[Sequence[float]]:
-        """One vector of ``width`` numbers per text; raise to report a failure."""
+        """One vector of ``width`` numbers per text.
+
+        Raise ``ValueError``, or an error whose ``status_code`` is 400, 413 or 422, to reject the input. Any other
+        error is taken for a passing one.
+        """
+
+
+def identity_of(encoder: Encoder) -> str:
+    """A digest of the encoder's width and ``name``; without a name, of its fields or of where it is defined."""
+    defined = encoder if hasattr(encoder, "__qualname__") else type(encoder)
+    unnamed = repr(encoder) if is_dataclass(encoder) else f"{defined.__module__}:{defined.__qualname__}"
+    return hashlib.sha256(f"{encoder.width} {getattr(encoder, 'name', unnamed)}".encode()).hexdigest()
+
+
+@dataclass(frozen=True)
+class RequestLimits:
+    """How large a request may be, and how often it is tried. Pauses start at about ``pause_seconds`` and double."""
+
+    max_texts: int = 256
+    max_tokens: int = 300_000
+    attempts: int = 7
+    pause_seconds: float = 0.5
 
 
 @dataclass(frozen=True)
 class HashingEncoder:
-    """An offline encoder: signed feature hashing of a text's words, scaled to unit length."""
+    """An offline encoder: signed feature hashing of a text's words, scaled to unit length.
+
+    Like a hosted model, it can reject every request in which some text holds a ``forbidden`` string.
+    """
 
     width: int = 64
+    forbidden: str | None = None
+    name = "hashing"
 
     def __call__(self, texts: list[str]) -> np.ndarray:
+        if self.forbidden and any(self.forbidden in text for text in texts):
+            raise ValueError(f"an input holds {self.forbidden}")
         words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string())))
         distinct = words.values.dictionary_encode()
         hashes = np.fromiter(map(zlib.crc32, map(str.encode, python_strings(distinct.dictionary))), np.int64)
@@ -44,33 +81,81 @@ class HashingEncoder:
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _encode(encoder: Encoder, texts: list[str]) -> tuple[np.ndarray, list[str | None]]:
-    """Vectors and errors for one request. A failed request is halved until the texts at fault stand alone."""
-    try:
-        vectors = np.asarray(encoder(texts), dtype=np.float64)
-        if vectors.shape != (len(texts), encoder.width) or not np.isfinite(vectors).all():
-            raise ValueError(f"expected {encoder.width} finite numbers per text")
-        return vectors, [None] * len(texts)
-    except Exception as error:
-        if len(texts) == 1:
-            return np.zeros((1, encoder.width)), [f"{type(error).__name__}: {error}"]
-    middle = len(texts) // 2
-    (first, first_errors), (second, second_errors) = _encode(encoder, texts[:middle]), _encode(encoder, texts[middle:])
-    return np.vstack([first, second]), first_errors + second_errors
-
-
-def with_embeddings(frame: DataFrame, text: str, encoder: Encoder, texts_per_request: int = 256) -> DataFrame:
+def _is_rejection(error: Exception) -> bool:
+    return isinstance(error, ValueError) or getattr(error, "status_code", None) in _REJECTING_STATUSES
+
+
+@dataclass
+class _Sender:
+    """One task's requests. Once the service has outlasted all pauses, each gets a single try until one succeeds."""
+
+    encoder: Encoder
+    limits: RequestLimits
+    is_down: bool = False
+
+    def _ask(self, texts: list[str]) -> np.ndarray | Exception:
+        try:
+            vectors = np.asarray(self.encoder(texts), dtype=np.float64)
+        except Exception as error:
+            return error
+        self.is_down = False
+        if vectors.shape != (len(texts), self.encoder.width) or not np.isfinite(vectors).all():
+            return ValueError(f"expected {self.encoder.width} finite numbers per text")
+        return vectors
+
+    def _is_up(self) -> bool:
+        return not isinstance(self._ask([_PROBE_TEXT]), Exception)
+
+    def encode(self, texts: list[str], is_suspect: bool = False) -> tuple[np.ndarray, list[str | None]]:
+        """Vectors and errors for one request.
+
+        It is halved, until the texts at fault stand alone, only if it is rejected or keeps failing while a
+        harmless probe passes. ``is_suspect`` marks the halves, for which the probe comes before any pause.
+        """
+        n_attempts = 1 if self.is_down else self.limits.attempts
+        for attempt in range(1, n_attempts + 1):
+            answer = self._ask(texts)
+            if not isinstance(answer, Exception):
+                return answer, [None] * len(texts)
+            is_at_fault = _is_rejection(answer) or ((is_suspect or attempt == n_attempts) and self._is_up())
+            if is_at_fault or attempt == n_attempts:
+                break
+            time.sleep(self.limits.pause_seconds * 2 ** (attempt - 1) * random.uniform(0.75, 1.25))
+        self.is_down = not is_at_fault
+        if self.is_down or len(texts) == 1:
+            return np.zeros((len(texts), self.encoder.width)), [f"{type(answer).__name__}: {answer}"] * len(texts)
+        middle = len(texts) // 2
+        vectors, errors = zip(*[self.encode(half, is_suspect=True) for half in (texts[:middle], texts[middle:])])
+        return np.vstack(vectors), errors[0] + errors[1]
+
+
+def _requests(batch: pa.RecordBatch, sizes: pa.Array, limits: RequestLimits) -> Iterator[pa.RecordBatch]:
+    """The batch in slices within the limits; a text that exceeds the token limit by itself goes alone."""
+    start = n_tokens = 0
+    for row, size in enumerate(sizes.to_numpy().tolist()):
+        if row > start and (row - start == limits.max_texts or n_tokens + size > limits.max_tokens):
+            yield batch.slice(start, row - start)
+            start, n_tokens = row, 0
+        n_tokens += size
+    if batch.num_rows:
+        yield batch.slice(start)
+
+
+def with_embeddings(
+    frame: DataFrame, text: str, encoder: Encoder, limits: RequestLimits = RequestLimits(), n_tokens: str | None = None
+) -> DataFrame:
     """Add ``embedding`` of the non-null ``text`` with line feeds as spaces, or null and an ``error``.
 
-    Each task has one request open at a time, so the number of partitions bounds the load on the model.
-    Every evaluation of the result calls the encoder again: write it before using it twice.
+    Column ``n_tokens`` gives the size of each text; without it, every byte counts as a token. Each task has one
+    request open at a time, so the number of partitions bounds the load on the model. Every evaluation of the
+    result calls the encoder again: write it before using it twice.
     """
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = _Sender(encoder, limits)
         for batch in batches:
-            for start in range(0, batch.num_rows, texts_per_request):
-                rows = batch.slice(start, texts_per_request)
-                vectors, messages = _encode(encoder, pc.replace_substring(rows[text], "\n", " ").to_pylist())
+            for rows in _requests(batch, batch[n_tokens] if n_tokens else pc.binary_length(batch[text]), limits):
+                vectors, messages = sender.encode(pc.replace_substring(rows[text], "\n", " ").to_pylist())
                 errors = pa.array(messages, pa.string())
                 embedded = rows.append_column("embedding", from_matrix(vectors, errors.is_valid()))
                 yield embedded.append_column("error", errors)

@@ -1,13 +1,12 @@
 """Jobs that embed articles.
 
-Calls to the model are paid for, so results are committed in instalments, and a job that is started
-again sends only what its table still lacks.
+Calls to the model are paid for, so results are committed in instalments. Each row is stored with a hash of
+everything that it was made from, and a job that is started again sends only what is missing or has changed.
 """
 
 import logging
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +14,24 @@ from pyspark.sql import functions as F
 from newsloom import files
 from newsloom.functions.bpe import EncodingLoader, byte_bpe_50k
 from newsloom.operators import token_profile
-from newsloom.operators.embedding import Encoder, HashingEncoder, with_embeddings
-from newsloom.operators.joins import join_by_id
-from newsloom.session import checkpoint, parallelism, scratch_folder
+from newsloom.operators.embedding import Encoder, HashingEncoder, RequestLimits, identity_of, with_embeddings
+from newsloom.operators.joins import join_by_id, lookup
+from newsloom.session import checkpoint, parallelism, scratch_folder, staged
 from newsloom.sources.keyed_table import KeyedTable
 from newsloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 _ARTICLE_FIELDS = ("title", "content", "target")
-_MAX_INSTALMENTS = 200
+_MADE_FROM = "made_from"
 
 
 @dataclass(frozen=True)
 class EmbeddingModel:
     """An encoder with its vocabulary, input limit and price per 1,000 tokens.
 
-    ``max_requests`` caps how many requests are open at once, for a model with a rate limit.
-    Results are committed every ``rows_per_commit`` articles, or less often in a very large corpus.
+    ``max_requests`` caps how many requests are open at once, for a model with a rate limit, and ``requests``
+    bounds each of them. A stop loses the results of at most ``rows_per_commit`` articles.
     """
 
     encoder: Encoder
@@ -41,79 +40,122 @@ class EmbeddingModel:
     price: float = token_profile.PRICE_PER_THOUSAND
     max_requests: int | None = None
     rows_per_commit: int = 5_000
+    requests: RequestLimits = RequestLimits()
 
     def count_tokens(self, articles: DataFrame) -> DataFrame:
         """Add ``plain``, ``n_tokens`` and ``fits`` by this model's vocabulary and limit."""
         return token_profile.with_token_counts(articles, self.encoding, self.token_limit)
 
+    def embed(self, counted: DataFrame) -> DataFrame:
+        """Add ``embedding`` and ``error`` to rows with ``plain`` and ``n_tokens``."""
+        throttled = counted.coalesce(self.max_requests) if self.max_requests else counted
+        return with_embeddings(throttled, "plain", self.encoder, self.requests, "n_tokens")
+
+    def overridden(
+        self, encoder: Encoder | None = None, token_limit: int | None = None, price: float | None = None
+    ) -> "EmbeddingModel":
+        """The model with the parts that are given. Another encoder may cost money, so it commits often."""
+        changes = {"encoder": encoder, "token_limit": token_limit, "price": price}
+        if encoder is not None:
+            changes["rows_per_commit"] = min(self.rows_per_commit, EmbeddingModel.rows_per_commit)
+        return replace(self, **{name: value for name, value in changes.items() if value is not None})
+
 
 # Hashing costs nothing to repeat, so frequent commits would only slow it down.
-OFFLINE_MODEL = EmbeddingModel(HashingEncoder(), rows_per_commit=20_000_000)
+OFFLINE_MODEL = EmbeddingModel(HashingEncoder(), rows_per_commit=1_000_000)
 
 
-def _instalments(pending: DataFrame, n_instalments: int) -> list[DataFrame]:
-    """Cut checkpointed rows into parts that can each be read without reading the others.
+class _Instalments:
+    """Rows written once as Parquet, in parts of at most ``rows_per_commit`` that can each be read alone.
 
-    Nothing is shuffled: each partition feeds just enough parts for every part to keep all cores busy.
+    Nothing is shuffled. A part takes an equal share from enough partitions to keep all open requests busy.
     """
-    if n_instalments <= 1:
-        return [pending]
-    spark = pending.sparkSession
-    fed = min(math.ceil(n_instalments * parallelism(spark) / pending.rdd.getNumPartitions()), n_instalments)
-    instalment = (F.spark_partition_id() * fed + F.pmod(F.xxhash64("doc_id"), fed)) % n_instalments
-    folder = scratch_folder(spark, "pending")
-    pending.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(folder)
-    paths = files.glob(spark, f"{files.escape_glob(folder)}/instalment=*")
-    return [spark.read.schema(pending.schema).parquet(files.escape_glob(path)) for path in paths]
 
+    def __init__(self, rows: DataFrame, model: EmbeddingModel):
+        self.spark, self.schema = rows.sparkSession, rows.schema
+        n_requests = max(model.rows_per_commit // model.requests.max_texts, 1)
+        n_feeding = min(model.max_requests or parallelism(self.spark), n_requests)
+        row_in_partition, share = F.monotonically_increasing_id() % 2**33, model.rows_per_commit // n_feeding
+        place = F.floor(F.spark_partition_id() / n_feeding), F.floor(row_in_partition / share)
+        self.folder = scratch_folder(self.spark, "pending")
+        rows.withColumn("instalment", F.concat_ws("_", *place)).write.partitionBy("instalment").parquet(self.folder)
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(files.escape_glob(path)).select(*self.schema.names)
+
+    def whole(self) -> DataFrame:
+        """All rows."""
+        return self._read(self.folder)
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        """The parts; without rows, one that is empty."""
+        paths = files.glob(self.spark, f"{files.escape_glob(self.folder)}/instalment=*")
+        return map(self._read, paths or [self.folder])
+
+
+def _made_from(model: EmbeddingModel, *texts: str) -> Column:
+    """A hash of the encoder and the texts. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(F.lit(identity_of(model.encoder)), *texts, *map(F.isnull, texts))
 
-def _embedded_instalments(pending: DataFrame, n_pending: int, model: EmbeddingModel) -> Iterator[DataFrame]:
-    """The pending rows with the embedding of their ``plain`` text, in one or more parts."""
-    for rows in _instalments(pending, min(math.ceil(n_pending / model.rows_per_commit), _MAX_INSTALMENTS)):
-        throttled = rows.coalesce(model.max_requests) if model.max_requests else rows
-        yield with_embeddings(throttled, "plain", model.encoder)
 
+def _lacking(wanted: DataFrame, table: KeyedTable) -> DataFrame:
+    """The staged rows for which the table has no vector that was made from the same things."""
+    key = ["doc_id", _MADE_FROM]
+    held = table.read()
+    if _MADE_FROM not in held.columns:
+        return wanted
+    ids = join_by_id(wanted.select(*key), held.where("embedding is not null").select(*key), key, "left_anti")
+    return lookup(wanted, checkpoint(ids.select("doc_id")), "doc_id", "left_semi", salt_by="doc_id")
 
-def _commit_each(table: KeyedTable, instalments: Iterable[DataFrame], columns: Sequence[Column | str]) -> None:
+
+def _commit_each(table: KeyedTable, instalments: Iterator[DataFrame], columns: Sequence[Column | str]) -> None:
     """Upsert the given columns of instalments that share no article."""
-    first, *others = instalments
-    table.upsert(first.select(*columns), one_per_key=True)
-    for rows in others:
-        table.extend(rows.select(*columns))
+    table.upsert(next(instalments).select(*columns, _MADE_FROM), one_per_key=True)
+    for rows in instalments:
+        table.extend(rows.select(*columns, _MADE_FROM))
 
 
-def embed_corpus(
-    articles: DataFrame, store: Store, model: EmbeddingModel = OFFLINE_MODEL, name: str = "embedded_articles"
-) -> DataFrame:
-    """Every article that fits the model, with ``combined`` plain text, ``n_tokens``, ``embedding`` and ``error``.
+def _result(table: KeyedTable, wanted: DataFrame, is_rerun: bool) -> DataFrame:
+    """The table without the articles that only earlier runs had."""
+    rows = table.read().drop(_MADE_FROM)
+    return join_by_id(rows, wanted, "doc_id", "left_semi") if is_rerun else rows
 
-    Before any text is sent, the token histogram and the counts, lengths and price are published as a
-    report. An article is sent again only if its last attempt failed or the article has changed since.
-    """
-    counted = checkpoint(model.count_tokens(articles.select("doc_id", *_ARTICLE_FIELDS)))
+
+def _report_cost(counted: DataFrame, model: EmbeddingModel, store: Store, name: str) -> None:
     profile = {
         "cost": token_profile.embedding_cost(counted, model.price),
         "histogram": token_profile.length_histogram(counted),
     }
-    cost = store.publish(f"reports/{name}", profile).table("cost").first()
     log.info(
         "%(n_kept)d articles hold %(total_tokens)d tokens, or US$ %(cost_usd).2f; "
         "%(n_too_long)d are too long and %(n_without_text)d lack text",
-        cost.asDict(),
+        store.publish(f"reports/{name}", profile).table("cost").first().asDict(),
     )
 
+
+def embed_corpus(
+    articles: DataFrame, store: Store, model: EmbeddingModel = OFFLINE_MODEL, name: str = "embedded_articles"
+) -> DataFrame:
+    """Every article that fits the model, with ``combined`` plain text, ``n_tokens``, ``embedding`` and ``error``.
+
+    Before any text is sent, the token histogram and the counts, lengths and price are published as a report.
+    An article is sent again only if its last attempt failed, or if it or the encoder has changed since.
+    """
     table = KeyedTable(store, f"tables/{name}", ["doc_id"])
-    columns = ["doc_id", *_ARTICLE_FIELDS, F.col("plain").alias("combined"), "n_tokens", "embedding", "error"]
-    wanted = counted.where("fits")
-    if not table.exists():
-        _commit_each(table, _embedded_instalments(wanted, cost.n_kept, model), columns)
-        return table.read()
+    is_rerun = table.exists()
+    counted = model.count_tokens(articles.select("doc_id", *_ARTICLE_FIELDS))
+    counted = counted.withColumn(_MADE_FROM, _made_from(model, *_ARTICLE_FIELDS))
+    if is_rerun:
+        counted = staged(counted, "counted")
+        pending = _Instalments(_lacking(counted.where("fits"), table), model)
+    else:
+        pending = _Instalments(counted, model)
+        counted = pending.whole()
+    _report_cost(counted, model, store, name)
 
-    state = F.xxhash64(*_ARTICLE_FIELDS).alias("state")
-    done = table.read().where(F.col("error").isNull()).select("doc_id", state)
-    pending = checkpoint(join_by_id(wanted.select("*", state), done, ["doc_id", "state"], "left_anti"))
-    _commit_each(table, _embedded_instalments(pending, pending.count(), model), columns)
-    return join_by_id(table.read(), wanted, "doc_id", "left_semi")
+    columns = ["doc_id", *_ARTICLE_FIELDS, F.col("plain").alias("combined"), "n_tokens", "embedding", "error"]
+    _commit_each(table, (model.embed(rows.where("fits")) for rows in pending), columns)
+    return _result(table, counted.where("fits"), is_rerun)
 
 
 def backfill_embeddings(
@@ -123,27 +165,32 @@ def backfill_embeddings(
     model: EmbeddingModel = OFFLINE_MODEL,
     name: str = "article_embeddings",
 ) -> DataFrame:
-    """Complete the stored ``vectors`` to one per fitting article: ``doc_id, origin, billed_tokens, embedding``."""
+    """Complete the stored ``vectors`` to one per fitting article: ``doc_id, origin, billed_tokens, embedding``.
+
+    A stored vector always replaces what an earlier run wrote. One that is not as wide as the encoder's is an error.
+    """
     table = KeyedTable(store, f"tables/{name}", ["doc_id"])
     is_rerun = table.exists()
     has_vector = F.col("stored").isNotNull()
     stored = vectors.select("doc_id", F.col("embedding").alias("stored"))
-    wanted = checkpoint(
-        join_by_id(model.count_tokens(articles).where("fits"), stored, "doc_id", "left").select(
-            "doc_id",
-            F.when(has_vector, "stored").otherwise("new").alias("origin"),
-            F.when(has_vector, 0).otherwise(F.col("n_tokens")).alias("billed_tokens"),
-            F.when(~has_vector, F.col("plain")).alias("plain"),
-            "stored",
-        )
+    wanted = join_by_id(model.count_tokens(articles).where("fits"), stored, "doc_id", "left").select(
+        "doc_id",
+        F.when(has_vector, "stored").otherwise("new").alias("origin"),
+        F.when(has_vector, 0).otherwise(F.col("n_tokens")).alias("n_tokens"),
+        F.when(~has_vector, F.col("plain")).alias("plain"),
+        "stored",
+        F.array_size("stored").alias("width"),
+        F.when(has_vector, F.xxhash64("stored")).otherwise(_made_from(model, "plain")).alias(_MADE_FROM),
     )
-    lacking = wanted
-    if is_rerun:
-        done = table.read().where(F.col("embedding").isNotNull())
-        lacking = checkpoint(join_by_id(wanted, done, "doc_id", "left_anti"))
-
-    ready = lacking.where(has_vector).withColumnRenamed("stored", "embedding")
-    pending = lacking.where(~has_vector).drop("stored")
-    instalments = [ready, *_embedded_instalments(pending, pending.count(), model)]
-    _commit_each(table, instalments, ["doc_id", "origin", "billed_tokens", "embedding"])
-    return join_by_id(table.read(), wanted, "doc_id", "left_semi") if is_rerun else table.read()
+    wanted = staged(wanted, "backfill")
+    misfit = wanted.where(F.col("width") != model.encoder.width).agg(F.max("width")).first()[0]
+    if misfit is not None:
+        raise ValueError(f"Stored vectors have {misfit} numbers, but the encoder gives {model.encoder.width}.")
+    lacking = _lacking(wanted, table) if is_rerun else wanted
+
+    def instalments() -> Iterator[DataFrame]:
+        yield lacking.where(has_vector).withColumnRenamed("stored", "embedding")
+        yield from map(model.embed, _Instalments(lacking.where(~has_vector).drop("stored"), model))
+
+    _commit_each(table, instalments(), ["doc_id", "origin", F.col("n_tokens").alias("billed_tokens"), "embedding"])
+    return _result(table, wanted, is_rerun)

@@ -3,16 +3,21 @@
 The optional ``model`` supplies the encoder, the vocabulary, the token limit and the price.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import token_profile
-from newsloom.operators.embedding import Encoder, HashingEncoder, with_embeddings
+from newsloom.operators.embedding import Encoder, HashingEncoder
 from newsloom.plans import embed
 from newsloom.plans.embed import OFFLINE_MODEL, EmbeddingModel
 from newsloom.queries.inputs import Inputs
 from newsloom.sources.embeddings import HOSTED_WIDTH
 from newsloom.sources.store import Store
 
+# The special token that the hosted model refuses in its input.
+END_OF_TEXT = "<|endoftext|>"
+
 
 def _counted(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
     return model.count_tokens(Inputs(spark, data_dir).spread("articles"))
@@ -48,25 +53,50 @@ def embedding_cost(spark: SparkSession, data_dir: str, model: EmbeddingModel = O
     return token_profile.embedding_cost(_counted(spark, data_dir, model))
 
 
-def embed_documents(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
+def embed_documents(
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | None = None,
+    width: int = HOSTED_WIDTH,
+    token_limit: int = token_profile.TOKEN_LIMIT,
+) -> DataFrame:
     """A full-width vector, or null and an error, for every article that fits; nothing is written.
 
-    Pass an ``encoder`` that calls the hosted model; the default works offline at the same width.
+    Pass an ``encoder`` that calls the hosted model. The default works offline, gives ``width`` numbers, and
+    likewise refuses texts that hold the end-of-text token.
     """
-    embedded = with_embeddings(token_limit_filter(spark, data_dir), "plain", encoder or HashingEncoder(HOSTED_WIDTH))
-    return embedded.select("doc_id", "n_tokens", "embedding", "error")
+    model = EmbeddingModel(encoder or HashingEncoder(width, END_OF_TEXT), token_limit=token_limit)
+    return model.embed(token_limit_filter(spark, data_dir, model)).select("doc_id", "n_tokens", "embedding", "error")
 
 
 def embed_corpus(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: EmbeddingModel = OFFLINE_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: EmbeddingModel = OFFLINE_MODEL,
+    encoder: Encoder | None = None,
+    token_limit: int | None = None,
+    price: float | None = None,
 ) -> DataFrame:
-    """Report the corpus's token profile and price, then write the embedded dataset; a rerun resumes."""
+    """Report the corpus's token profile and price, then write the embedded dataset; a rerun resumes.
+
+    ``encoder``, ``token_limit`` and ``price`` replace those of the ``model``.
+    """
+    model = model.overridden(encoder, token_limit, price)
     return embed.embed_corpus(Inputs(spark, data_dir).spread("articles"), Store(spark, output_dir), model)
 
 
 def embedding_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: EmbeddingModel = OFFLINE_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: EmbeddingModel | None = None,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
-    """Embed only the articles without a usable stored vector, and merge them with those that have one."""
+    """Embed only the articles without a usable stored vector, and merge them with those that have one.
+
+    The default encoder works offline, at the width of the stored vectors.
+    """
     inputs = Inputs(spark, data_dir)
+    model = (model or replace(OFFLINE_MODEL, encoder=HashingEncoder(inputs.width))).overridden(encoder)
     return embed.backfill_embeddings(inputs.spread("articles"), inputs.vectors(), Store(spark, output_dir), model)

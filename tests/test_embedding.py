@@ -1,6 +1,7 @@
 """Token counts, prices, and the jobs that call an embedding model."""
 
 import random
+import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.bpe import byte_bpe_50k, with_token_count
 from newsloom.operators import token_profile
-from newsloom.operators.embedding import HashingEncoder, with_embeddings
+from newsloom.operators.embedding import HashingEncoder, RequestLimits, with_embeddings
 from newsloom.plans import embed
 from newsloom.queries import embedding, streams
 from newsloom.queries.inputs import Inputs
 from newsloom.small_tables import local_table
 from newsloom.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, keyed, numbered, rows_of
+from newsloom.sources.store import Store
+from tests.support import assert_rows, keyed, numbered, rows_of, write_tables
+
+HASTY = RequestLimits(pause_seconds=0)
 
 
 def counted(spark, *lengths):
@@ -35,8 +39,8 @@ def counting_model(spark, fails_on=None, **changes):
         embedded.add(len(texts))
         return HashingEncoder()(texts)
 
-    encoder.width = 64
-    return replace(embed.OFFLINE_MODEL, encoder=encoder, **changes), embedded
+    encoder.width, encoder.name = 64, HashingEncoder.name
+    return replace(embed.OFFLINE_MODEL, encoder=encoder, requests=HASTY, **changes), embedded
 
 
 def test_token_counts(spark, data_dir, corpus):
@@ -142,7 +146,16 @@ def test_embedding_the_corpus(spark, data_dir, corpus, store):
 
 def test_full_width_vectors(spark, data_dir, corpus):
     widths = embedding.embed_documents(spark, data_dir).select("doc_id", F.array_size("embedding").alias("width"))
-    assert keyed(widths, "doc_id", "width") == dict.fromkeys(corpus.fitting, 3072)
+    expected = {doc_id: None if "<|endoftext|>" in corpus.plain[doc_id] else 3072 for doc_id in corpus.fitting}
+    assert keyed(widths, "doc_id", "width") == expected
+
+
+def test_the_offline_encoder_refuses_the_end_of_text_token(spark, tmp_path):
+    contents = ["fine", "a &lt;|endoftext|> b", "&lt;|ENDOFTEXT|>"]
+    articles = [{"doc_id": doc_id, "title": "", "content": content} for doc_id, content in enumerate(contents)]
+    folder = write_tables(tmp_path, {"articles": articles})
+    rows = rows_of(embedding.embed_documents(spark, folder, width=8).orderBy("doc_id"))
+    assert [(len(row["embedding"] or []), bool(row["error"])) for row in rows] == [(8, False), (0, True), (8, False)]
 
 
 def test_backfill_sends_only_what_is_missing(spark, data_dir, corpus, store):
@@ -168,12 +181,63 @@ def test_a_failure_spoils_only_its_own_row(spark):
     encoder.width = 2
     texts = ["a\nb", "raises", "fine", "short", "nan", "also fine"]
     frame = local_table(spark, ({"text": text} for text in texts), "text string").coalesce(1)
-    result = keyed(with_embeddings(frame, "text", encoder, texts_per_request=4), "text")
+    result = keyed(with_embeddings(frame, "text", encoder, replace(HASTY, max_texts=4)), "text")
     assert [result[text]["embedding"] for text in texts] == [[3, 1], None, [4, 0], None, None, [9, 1]]
     assert [text for text in texts if result[text]["error"]] == ["raises", "short", "nan"]
     assert result["raises"]["error"] == "TimeoutError: no answer"
 
 
+@pytest.mark.parametrize(("outage_seconds", "most_calls", "n_failed"), [(0.1, 8, 0), (1000, 10, 512)])
+def test_an_outage_is_waited_out_with_few_calls(spark, outage_seconds, most_calls, n_failed):
+    calls, times = spark.sparkContext.accumulator(0), []
+
+    def encoder(texts):
+        calls.add(1)
+        times.append(time.monotonic())
+        if times[-1] - times[0] < outage_seconds:
+            raise RuntimeError("rate limit")
+        return [[1.0]] * len(texts)
+
+    encoder.width = 1
+    frame = numbered(spark, "text string", map(str, range(512))).coalesce(1)
+    rows = rows_of(with_embeddings(frame, "text", encoder, RequestLimits(pause_seconds=0.02)))
+    assert sum(row["embedding"] is None for row in rows) == n_failed
+    assert calls.value <= most_calls
+
+
+def test_requests_are_bounded_in_texts_and_tokens(spark):
+    def encoder(texts):
+        return [[len(texts), sum(map(int, texts))]] * len(texts)
+
+    encoder.width = 2
+    frame = numbered(spark, "n int", [1, 1, 1, 1, 60, 39, 2, 150, 5]).withColumn("text", F.col("n").cast("string"))
+    embedded = with_embeddings(frame.coalesce(1), "text", encoder, RequestLimits(max_texts=3, max_tokens=100), "n")
+    assert [row["embedding"] for row in rows_of(embedded)] == [[3, 3]] * 3 + [[3, 100]] * 3 + [[1, 2], [1, 150], [1, 5]]
+
+
+def test_another_encoder_replaces_the_stored_vectors(spark, awkward_dir, store):
+    def constant(texts):
+        return np.full((len(texts), 64), 0.125)
+
+    constant.width = 64
+    embedding.embed_corpus(spark, awkward_dir, store.root)
+    for encoder in (constant, HashingEncoder(128)):
+        rows = rows_of(embedding.embed_corpus(spark, awkward_dir, store.root, encoder=encoder))
+        expected = encoder([row["combined"].replace("\n", " ") for row in rows])
+        assert np.array_equal([row["embedding"] for row in rows], expected)
+
+
+def test_backfill_takes_newer_stored_vectors_and_refuses_other_widths(spark, awkward_dir, store):
+    inputs = Inputs(spark, awkward_dir)
+    articles, vectors = inputs.read("articles"), inputs.vectors()
+    embed.backfill_embeddings(articles, vectors.where("doc_id % 3 != 0"), store)
+    newer = vectors.where("doc_id % 3 != 1").withColumn("embedding", F.reverse("embedding"))
+    reused, fresh = (embed.backfill_embeddings(articles, newer, target) for target in (store, Store(spark)))
+    assert keyed(reused, "doc_id") == keyed(fresh, "doc_id")
+    with pytest.raises(ValueError, match="128 numbers"):
+        embed.backfill_embeddings(articles, vectors.withColumn("embedding", F.concat("embedding", "embedding")), store)
+
+
 @pytest.mark.parametrize("query", [embedding.embed_corpus, embedding.embedding_backfill])
 def test_a_rerun_retries_only_the_failed_rows(spark, awkward_dir, store, query):
     flaky, _ = counting_model(spark, fails_on="Boletim")
@@ -199,6 +263,8 @@ def test_a_stopped_job_keeps_its_finished_instalments(spark, awkward_dir, store,
     before_the_stop = embedded.value
     resumed = keyed(embedding.embed_corpus(spark, awkward_dir, store.root, model), "doc_id")
     assert 0 < before_the_stop < embedded.value == len(resumed)
+    name = "tables/embedded_articles"
+    assert all(store.load(name, number).table("rows").count() <= 45 for number in store.versions(name))
     assert resumed == keyed(embedding.embed_corpus(spark, awkward_dir), "doc_id")
 
 
