@@ -19,7 +19,7 @@ from newsloom.functions.text import terms
 from newsloom.operators.joins import join_by_id, salted_join
 from newsloom.operators.ordering import number_rows, top_per_group
 from newsloom.session import checkpoint
-from newsloom.small_tables import BROADCAST_BYTES, broadcast_rows, fetch_if_small
+from newsloom.small_tables import broadcast_rows, fetch_if_small
 
 # No real term is empty. Added to every document, this one counts the documents and sorts first.
 _IN_EVERY_DOCUMENT = ""
@@ -71,11 +71,12 @@ class Vectorizer:
         """Entries of low idf, within the broadcast limit. The choice affects speed only, so it may be rough."""
         limit = broadcast_rows(self.vocabulary.sparkSession)
         share = min(limit / self.vocabulary.count(), 1.0) / 2
-        (highest_idf,) = self.vocabulary.approxQuantile("idf", [share], max(share / 2, 1e-5))
-        commonest = self.vocabulary.where(F.col("idf") < highest_idf).limit(limit).toArrow()
-        while commonest.nbytes > BROADCAST_BYTES:
-            commonest = commonest.take(np.arange(commonest.num_rows // 2))
-        return commonest
+        while share:
+            (highest_idf,) = self.vocabulary.approxQuantile("idf", [share], max(share / 2, 1e-5))
+            if (commonest := fetch_if_small(self.vocabulary.where(F.col("idf") < highest_idf))) is not None:
+                return commonest
+            share /= 4
+        return self.vocabulary.limit(0).toArrow()
 
     def with_features(
         self, documents: DataFrame, row_id: str, fields: Sequence[str] = ("term",), text: str = "normalized"

@@ -27,10 +27,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def fetch_if_small(frame: DataFrame) -> pa.Table | None:
-    """All rows of ``frame`` if they are within the limits for a broadcast, else None."""
-    limit = broadcast_rows(frame.sparkSession)
-    table = frame.limit(limit + 1).toArrow()
-    return table if table.num_rows <= limit and table.nbytes <= BROADCAST_BYTES else None
+    """All rows of ``frame`` if they are measured to be within the limits for a broadcast, else None."""
+    return frame.toArrow() if fits_broadcast(frame) else None
 
 
 def fetch_at_most(frame: DataFrame, limit: int, what: str) -> pa.Table:
