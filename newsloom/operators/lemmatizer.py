@@ -4,66 +4,132 @@ Most forms have one lemma. Their occurrences show which words tend to stand befo
 lemma, and a form with several lemmas then gets the one that is likeliest between its neighbours.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import lookup
-from newsloom.session import checkpoint
-from newsloom.small_tables import fits_broadcast
-
-_SIDES = ("left_cue", "right_cue")
-
-
-def _occurrences(documents: DataFrame, row_id: str) -> DataFrame:
-    """One row per token, with a cue for the word on each side; a document without tokens keeps one empty row."""
+from newsloom.operators.joins import join_by_id, lookup, salted_join
+from newsloom.session import checkpoint, staged
+from newsloom.small_tables import fetch_if_small, fits_broadcast
 
-    def cue(side: str, step: int) -> Column:
-        return F.concat_ws(" ", F.lit(side), F.get("tokens", F.col("position") + step)).alias(side)
+# Chooses between lemmas. It gets the ambiguous occurrences (row id, ``position``, ``candidates`` and a cue for the
+# word on each side), the unambiguous occurrences of those candidates (``lemma`` and the cues), and the name of the
+# row id. It gives the row id, ``position`` and ``lemma`` of each ambiguous occurrence.
+LanguageModel = Callable[[DataFrame, DataFrame, str], DataFrame]
 
-    exploded = documents.select(row_id, "tokens", F.posexplode_outer("tokens").alias("position", "form"))
-    return exploded.select(row_id, F.isnull("tokens").alias("is_null"), "position", "form", *map(cue, _SIDES, (-1, 1)))
+_SIDES = ("left_cue", "right_cue")
+_RESOLVED = "lemmas array<string>, contested array<struct<position: int, candidates: array<string>>>"
 
 
-def _choose(ambiguous: DataFrame, certain: DataFrame, row_id: str, smoothing: float) -> DataFrame:
+@dataclass(frozen=True)
+class NeighbourModel:
     """Naive Bayes: a lemma's frequency times the rate of each cue beside it.
 
     A share ``smoothing`` of every rate is spread evenly over all cues, so that a cue which was never
     seen favours no lemma and leaves the choice to frequency.
     """
-    seen = certain.select("lemma", F.explode(F.array(*_SIDES)).alias("cue"))
-    evidence = checkpoint(seen.groupBy("lemma", "cue").count())
-    n_cues, is_small = evidence.select("cue").distinct().count(), fits_broadcast(evidence)
-    frequencies = evidence.groupBy("lemma").agg((F.sum("count") / len(_SIDES)).alias("frequency"))
-
-    options = ambiguous.withColumn("lemma", F.explode("candidates"))
-    options = lookup(options, frequencies, "lemma", "left", salt_by=row_id, is_small=is_small)
-    log_odds = F.log1p(F.zeroifnull("frequency"))
-    for side in _SIDES:
-        counts = evidence.select(F.struct("lemma", "cue").alias("pair"), F.col("count").alias(f"n_{side}"))
-        paired = options.withColumn("pair", F.struct("lemma", F.col(side).alias("cue")))
-        options = lookup(paired, counts, "pair", "left", salt_by=row_id, is_small=is_small)
-        rate = F.zeroifnull(F.col(f"n_{side}") / F.col("frequency"))
-        log_odds += F.log((1 - smoothing) * rate + smoothing / (n_cues + 1))
-    best = F.min_by("lemma", F.struct(-log_odds, "lemma"))
-    return options.groupBy(row_id, "is_null", "position").agg(best.alias("lemma"))
+
+    smoothing: float = 0.1
+
+    def __call__(self, ambiguous: DataFrame, certain: DataFrame, row_id: str) -> DataFrame:
+        seen = certain.select("lemma", F.explode(F.array(*_SIDES)).alias("cue"))
+        evidence = checkpoint(seen.groupBy("lemma", "cue").count())
+        n_cues, is_small = evidence.select("cue").distinct().count(), fits_broadcast(evidence)
+        frequencies = evidence.groupBy("lemma").agg((F.sum("count") / len(_SIDES)).alias("frequency"))
+
+        options = ambiguous.withColumn("lemma", F.explode("candidates"))
+        options = lookup(options, frequencies, "lemma", "left", salt_by=row_id, is_small=is_small)
+        log_odds = F.log1p(F.zeroifnull("frequency"))
+        for side in _SIDES:
+            counts = evidence.select(F.struct("lemma", "cue").alias("pair"), F.col("count").alias(f"n_{side}"))
+            paired = options.withColumn("pair", F.struct("lemma", F.col(side).alias("cue")))
+            options = lookup(paired, counts, "pair", "left", salt_by=row_id, is_small=is_small)
+            rate = F.zeroifnull(F.col(f"n_{side}") / F.col("frequency"))
+            log_odds += F.log((1 - self.smoothing) * rate + self.smoothing / (n_cues + 1))
+        best = F.min_by("lemma", F.struct(-log_odds, "lemma"))
+        return options.groupBy(row_id, "position").agg(best.alias("lemma"))
+
+
+def _forms(lemma_forms: DataFrame) -> DataFrame:
+    """Per ``form``: its ``candidates``, and whether one of them ``is_contested``, here or under another form."""
+    pairs = lemma_forms.select("form", "lemma").distinct()
+    ambiguous = pairs.groupBy("form").count().where("count > 1")
+    contested = join_by_id(pairs, ambiguous, "form", "left_semi").select("lemma", F.lit(True).alias("is_contested"))
+    marked = join_by_id(pairs, contested.distinct(), "lemma", "left").fillna(False)
+    return marked.groupBy("form").agg(
+        F.collect_list("lemma").alias("candidates"), F.max("is_contested").alias("is_contested")
+    )
+
+
+def _patched(values: str, patches: Column) -> Column:
+    """The array with the entries replaced that ``patches``, structs of ``position`` and ``lemma``, name."""
+    placed = F.transform(values, lambda value, position: F.struct(position.alias("position"), value.alias("lemma")))
+    replaced = F.transform(patches, lambda patch: patch.withField("lemma", F.get(values, patch["position"])))
+    merged = F.sort_array(F.concat(F.array_except(placed, replaced), patches))["lemma"]
+    return F.when(patches.isNull(), F.col(values)).otherwise(merged)
+
+
+def _resolve_in_place(documents: DataFrame, forms: pa.Table) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(forms)
+
+    def resolve(lists: pa.Array) -> pa.Array:
+        tokens, offsets = lists.flatten(), np.r_[0, np.cumsum(lists.value_lengths().fill_null(0))]
+        entries = shared.value.take(pc.index_in(tokens, value_set=shared.value["form"]))
+        candidates = entries["candidates"].combine_chunks()
+        lemmas = pc.coalesce(pc.list_element(candidates, 0), tokens)
+        places = np.flatnonzero(entries["is_contested"].fill_null(False))
+        positions = (places - np.repeat(offsets[:-1], np.diff(offsets))[places]).astype(np.int32)
+        contested = pa.StructArray.from_arrays([positions, candidates.take(places)], ["position", "candidates"])
+        fields = {
+            "lemmas": pa.ListArray.from_arrays(offsets, lemmas, mask=lists.is_null()),
+            "contested": pa.ListArray.from_arrays(np.searchsorted(places, offsets), contested),
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    resolved = documents.withColumn("resolved", F.arrow_udf(resolve, _RESOLVED)("tokens"))
+    return resolved.select(*documents.columns, "resolved.*")
+
+
+def _resolve_by_join(documents: DataFrame, row_id: str, forms: DataFrame) -> DataFrame:
+    documents = checkpoint(documents)
+    occurrences = documents.select(row_id, F.posexplode("tokens").alias("position", "form"))
+    listed = salted_join(occurrences, forms, "form", "inner", salt_by=row_id).groupBy(row_id)
+    found = listed.agg(
+        F.collect_list(F.struct("position", F.get("candidates", 0).alias("lemma"))).alias("listed"),
+        F.collect_list(F.when(F.col("is_contested"), F.struct("position", "candidates"))).alias("contested"),
+    )
+    joined = join_by_id(documents, found, row_id, "left")
+    return joined.select(*documents.columns, _patched("tokens", F.col("listed")).alias("lemmas"), "contested")
+
+
+def _with_cues(occurrence: Column) -> Column:
+    for side, step in zip(_SIDES, (-1, 1)):
+        neighbour = F.get("tokens", occurrence["position"] + step)
+        occurrence = occurrence.withField(side, F.concat_ws(" ", F.lit(side), neighbour))
+    return occurrence
 
 
 def lemmatize_in_context(
-    documents: DataFrame, row_id: str, lemma_forms: DataFrame, smoothing: float = 0.1
+    documents: DataFrame, row_id: str, lemma_forms: DataFrame, model: LanguageModel = NeighbourModel()
 ) -> DataFrame:
-    """``row_id`` and ``lemmas``, one for each of the document's ``tokens``; an unlisted form stays as it is."""
-    forms = checkpoint(lemma_forms.groupBy("form").agg(F.collect_set("lemma").alias("candidates")))
-    is_small = fits_broadcast(forms)
-    is_ambiguous = F.col("candidates").isNotNull() & (F.array_size("candidates") > 1)
-
-    occurrences = _occurrences(checkpoint(documents.select(row_id, "tokens")), row_id)
-    listed = lookup(occurrences, forms, "form", "left", salt_by=row_id, is_small=is_small)
-    certain = listed.where(~is_ambiguous).withColumn("lemma", F.coalesce(F.get("candidates", 0), "form"))
-    contested = forms.where(is_ambiguous).select(F.explode("candidates").alias("lemma")).distinct()
-    informative = lookup(certain, contested, "lemma", "left_semi", salt_by=row_id, is_small=is_small)
-    chosen = _choose(listed.where(is_ambiguous), informative, row_id, smoothing)
-
-    in_order = F.array_compact(F.sort_array(F.collect_list(F.struct("position", "lemma")))["lemma"])
-    lemmas = certain.select(*chosen.columns).unionByName(chosen)
-    regrouped = lemmas.groupBy(row_id, "is_null").agg(in_order.alias("lemmas"))
-    return regrouped.select(row_id, F.when(~F.col("is_null"), F.col("lemmas")).alias("lemmas"))
+    """``row_id`` and ``lemmas``, one for each of the document's ``tokens``; an unlisted form stays as it is.
+
+    Every token first gets any of its lemmas, in place as long as the lexicon is within the broadcast limit. Only the
+    occurrences of contested lemmas then leave their document, and the model's choices are patched back in.
+    """
+    documents, forms = documents.select(row_id, "tokens"), checkpoint(_forms(lemma_forms))
+    fetched = fetch_if_small(forms)
+    resolved = _resolve_by_join(documents, row_id, forms) if fetched is None else _resolve_in_place(documents, fetched)
+    resolved = staged(resolved.select(row_id, "lemmas", F.transform("contested", _with_cues).alias("cued")), "lemmas")
+
+    occurrences, is_ambiguous = resolved.select(row_id, F.inline("cued")), F.array_size("candidates") > 1
+    certain = occurrences.where(~is_ambiguous).withColumn("lemma", F.get("candidates", 0))
+    chosen = model(occurrences.where(is_ambiguous), certain, row_id)
+    patches = chosen.groupBy(row_id).agg(F.collect_list(F.struct("position", "lemma")).alias("patches"))
+    patched = join_by_id(resolved, patches, row_id, "left")
+    return patched.select(row_id, _patched("lemmas", F.col("patches")).alias("lemmas"))

@@ -39,10 +39,12 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     return lemmatized.select("doc_id", "lemmas")
 
 
-def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def lemmatize_in_context(
+    spark: SparkSession, data_dir: str, model: lemmatizer.LanguageModel = lemmatizer.NeighbourModel()
+) -> DataFrame:
     """The base form of each token that is not a stop word; of several, the likeliest between its neighbours."""
     lemma_forms = Inputs(spark, data_dir).read("lemma_forms")
-    return lemmatizer.lemmatize_in_context(remove_stopwords(spark, data_dir), "doc_id", lemma_forms)
+    return lemmatizer.lemmatize_in_context(remove_stopwords(spark, data_dir), "doc_id", lemma_forms, model)
 
 
 def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

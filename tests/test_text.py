@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 from itertools import pairwise
 
@@ -44,6 +45,16 @@ def test_html_rules(spark):
     assert applied(spark, T.html_to_text, list(expected)) == list(expected.values())
 
 
+@pytest.mark.parametrize("piece", ["a<b ", "<a '", "</script ", '<a "<b " '])
+@pytest.mark.parametrize("opening", ["", "<script>"])
+def test_unclosed_quotes_are_cleaned_in_linear_time(opening, piece):
+    for ending in ('"x>', "'x>", ""):
+        assert T._strip_html(opening + piece * 51 + ending) == brute_force.html_to_text(opening + piece * 51 + ending)
+        started = time.process_time()
+        T._strip_html(opening + piece * (300_000 // len(piece)) + ending)
+        assert time.process_time() - started < 1
+
+
 def test_folding_and_token_rules(spark):
     assert applied(spark, T.fold_accents, ["ação nº 1ª ﬁ … Ø ß ł", None]) == ["acao no 1a fi ... Ø ß ł", None]
     texts = ["<b>Ação</b>, a&ccedil;o!", "Ac\u0327a\u0303o", " ", "", None]
@@ -108,6 +119,18 @@ def test_context_decides_between_lemmas(spark, join_mode):
     assert [lemmas[n] for n in range(6, 10)] == [["um", "canto", "escuros"], ["canto"], [], None]
 
 
+def test_only_contested_tokens_reach_the_language_model(spark):
+    def last_candidate(ambiguous, certain, row_id):
+        assert (ambiguous.count(), certain.count()) == (1, 1)
+        return ambiguous.select(row_id, "position", F.array_max("candidates").alias("lemma"))
+
+    forms = [("canto", "cantar"), ("canto", "canto"), ("cantei", "cantar"), ("casas", "casa")]
+    lexicon = local_table(spark, ({"form": form, "lemma": lemma} for form, lemma in forms), "form string, lemma string")
+    documents = numbered(spark, "tokens array<string>", [["casas", "canto", "casas", "cantei", "eu"]])
+    result = lemmatize_in_context(documents, "id", lexicon, last_candidate)
+    assert result.first().lemmas == ["casa", "canto", "casa", "cantar", "eu"]
+
+
 def test_lemmas_in_context_follow_the_counts(spark, data_dir, corpus):
     kept = {doc_id: [t for t in tokens if t not in corpus.stop_words] for doc_id, tokens in corpus.tokens.items()}
     contested = {lemma for lemmas in corpus.lemmas.values() if len(lemmas) > 1 for lemma in lemmas}
