@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from newsloom.operators.joins import join_by_id, lookup
-from newsloom.session import checkpoint, concurrently
+from newsloom.session import checkpoint, concurrently, staged
 from newsloom.sources import embeddings, feed, sheets
 from newsloom.sources.keyed_table import KeyedTable
-from newsloom.sources.store import Store, Version
+from newsloom.sources.store import Outputs, Store, Version
 
 log = logging.getLogger(__name__)
 
@@ -47,46 +47,57 @@ def load_sheets(spark: SparkSession, folder: str, store: Store, schema: str = sh
 
 def load_vectors(attempts: DataFrame, store: Store, width: int) -> DataFrame:
     """``doc_id, attempt, embedding`` with each article's last usable vector."""
-    decoded = embeddings.decode_attempts(attempts, width)
+    decoded = staged(embeddings.decode_attempts(attempts, width), "vectors")
     store.publish("quarantine/vectors", {"attempts": embeddings.rejected_attempts(decoded)})
     return embeddings.last_attempts(embeddings.usable_attempts(decoded).select("doc_id", "attempt", "embedding"))
 
 
 def load_posts(fetches: DataFrame, store: Store) -> DataFrame:
     """One typed row per post of every usable fetch."""
-    parsed = feed.parse_fetches(fetches.dropDuplicates(["fetch_id"]))
+    parsed = staged(feed.parse_fetches(fetches.dropDuplicates(["fetch_id"])), "pages")
     store.publish("quarantine/feed", {"fetches": feed.rejected_fetches(parsed)})
     return feed.flatten_posts(parsed)
 
 
-def download_news(fetches: DataFrame, store: Store, name: str = "datasets/news") -> Version:
-    """Publish the posts of every complete crawl as CSV with an empty ``target``, ready for labelling.
-
-    Beside the CSV, the table ``crawls`` tells which crawls were left out as incomplete, and in
-    ``posts_missing`` how far each fell short of the total that its first page announced.
-    """
+def _download(fetches: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The posts of the complete crawls, the status of every crawl, and counts of those that went well or badly."""
     pages = feed.crawl_pages(fetches)
     shortfall = F.col("expected_posts") - F.col("posts_read")
     crawls = checkpoint(feed.crawl_status(pages).withColumn("posts_missing", shortfall))
-    posts = feed.downloaded_posts(fetches, pages, crawls).withColumn("target", F.lit(None).cast("string"))
-    problems = crawls.agg(
+    outcomes = crawls.agg(
+        F.count_if("complete").alias("n_complete_crawls"),
         F.count_if(~F.col("complete")).alias("n_incomplete_crawls"),
         F.count_if(F.col("complete") & (F.col("posts_missing") != 0)).alias("n_miscounted_crawls"),
     )
-    with store.draft(name) as version:
-        concurrently(
-            store.spark,
-            lambda: _add_csv(version, posts),
-            lambda: version.write(crawls=crawls),
-            lambda: version.facts.update(problems.first().asDict()),
-        )
-    log.info(
-        "%(n_incomplete_crawls)d incomplete crawls were left out; %(n_miscounted_crawls)d others miss their total",
-        version.facts,
-    )
+    counts = outcomes.first().asDict()
+    log.info("%(n_incomplete_crawls)d incomplete crawls are left out; %(n_miscounted_crawls)d miss their total", counts)
+    return feed.downloaded_posts(fetches, pages, crawls), crawls, counts
+
+
+def download_news(fetches: DataFrame, store: Store, name: str = "datasets/news") -> Version:
+    """Publish the posts of every complete crawl as CSV with an empty ``target``, ready for labelling.
+
+    Beside the CSV, the table ``crawls`` tells which crawls were left out as incomplete, and in
+    ``posts_missing`` how far each fell short of the total that its first page announced. Without any
+    complete crawl, the version goes under ``quarantine/`` and the last good dataset stays the latest.
+    """
+    posts, crawls, counts = _download(fetches)
+    sheet = posts.select("crawl_id", "post_no", "title", "content", F.lit(None).cast("string").alias("target"))
+    with store.draft(name if counts["n_complete_crawls"] else f"quarantine/{name}") as version:
+        concurrently(store.spark, lambda: _add_csv(version, sheet), lambda: version.write(crawls=crawls))
+        version.facts.update(counts)
     return version
 
 
+def publish_corpus(articles: DataFrame, fetches: DataFrame, store: Store, name: str = "datasets/corpus") -> Outputs:
+    """Publish a ``dataset`` of the ``articles`` with each id's newest post of the complete ``crawls`` merged in."""
+    posts, crawls, counts = _download(fetches)
+    newest = staged(feed.newest_posts(posts).select(F.col("post_id").alias("doc_id"), "title", "content"), "posts")
+    kept = lookup(articles, newest.select("doc_id"), "doc_id", "left_anti", salt_by="doc_id")
+    merged = kept.select(*newest.columns, "target").unionByName(newest, allowMissingColumns=True)
+    return {"dataset": store.publish(name, {"articles": merged, "crawls": crawls}, counts)}
+
+
 def _changed_articles(current: DataFrame, newest: DataFrame) -> DataFrame:
     """The posts that are new or differ from their article, with an ``action`` and the article's other columns."""
     text = F.struct("title", "content")
@@ -108,7 +119,7 @@ def merge_feed(articles: DataFrame, fetches: DataFrame, store: Store, name: str
         if not table.exists():
             table.upsert(articles.withColumns({"action": F.lit("kept"), "merge_no": F.lit(0)}), one_per_key=True)
 
-    parsed = feed.parse_fetches(fetches)
+    parsed = staged(feed.parse_fetches(fetches), "pages")
     posts = feed.flatten_posts(parsed)
     set_aside = {
         "fetches": feed.rejected_fetches(parsed).distinct(),

@@ -65,11 +65,15 @@ def download_news(
 ) -> DataFrame:
     """Write the posts of every complete download as a CSV dataset, and give what it holds.
 
-    The pages are the recorded ones, or those that the live feed at ``endpoint`` serves now.
+    The pages are the recorded ones, or those that the live feed at ``endpoint`` serves now. A live download that
+    stays incomplete is an error, and leaves the last dataset in place.
     """
     inputs = Inputs(spark, data_dir)
     fetches = crawl(spark, HttpFetcher(endpoint), crawl_id=1) if endpoint else inputs.spread("feed_pages")
-    return ingest.read_csv(ingest.download_news(fetches, Store(spark, output_dir)))
+    download = ingest.download_news(fetches, Store(spark, output_dir))
+    if endpoint and not download.facts["n_complete_crawls"]:
+        raise ConnectionError(f"The feed could not be downloaded whole; see {download.path('crawls')}.")
+    return ingest.read_csv(download)
 
 
 DOWNLOADED_NEWS_SQL = f"""

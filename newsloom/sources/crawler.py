@@ -1,5 +1,6 @@
 """Fetching every page of a live feed on the executors."""
 
+import json
 import math
 import time
 import urllib.error
@@ -34,6 +35,14 @@ class Response(NamedTuple):
     total_posts: int | None = None
     body: str | None = None
 
+    @property
+    def is_usable(self) -> bool:
+        """Whether a whole JSON array came back. A body can be cut off, or be an error message, despite status 200."""
+        try:
+            return self.http_status == 200 and isinstance(json.loads(self.body or ""), list)
+        except (ValueError, RecursionError):
+            return False
+
 
 PageFetcher = Callable[[int], Response]
 
@@ -77,7 +86,7 @@ def crawl(
     def fetch_patiently(page_no: int) -> Response:
         response = fetch(page_no)
         for retry in range(attempts - 1):
-            if response.http_status == 200:
+            if response.is_usable:
                 break
             time.sleep(pause_seconds * 2**retry)
             response = fetch(page_no)

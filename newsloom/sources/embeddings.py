@@ -19,14 +19,18 @@ def stored_width(spark: SparkSession) -> int:
 
 
 def decode_attempts(attempts: DataFrame, width: int) -> DataFrame:
-    """Add ``vector``, parsed from ``embedding``, and ``reason``, which is null if the vector is usable."""
+    """Add ``vector``, parsed from ``embedding``, and ``reason``, which is null if the vector is usable.
+
+    Only unusable attempts keep their text.
+    """
     reason = (
         F.when(F.col("embedding").isNull(), "failed attempt")
         .when(F.col("vector").isNull(), "not a JSON array of numbers")
         .when(F.array_size("vector") != width, "wrong width")
         .when(peak("vector") == float("inf"), "number out of range")
     )
-    return with_costly_column(attempts, "vector", parse_vector("embedding")).withColumn("reason", reason)
+    decoded = with_costly_column(attempts, "vector", parse_vector("embedding")).withColumn("reason", reason)
+    return decoded.withColumn("embedding", F.when(F.col("reason").isNotNull(), F.col("embedding")))
 
 
 def usable_attempts(decoded: DataFrame) -> DataFrame:

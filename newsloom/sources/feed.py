@@ -13,36 +13,45 @@ from newsloom.operators.ordering import greatest_per_key, running_totals
 from newsloom.session import checkpoint
 
 # The fields of a post that are read; any others are ignored.
-PAGE_SCHEMA = "array<struct<id: bigint, modified: string, title: struct<rendered: string>, acf: struct<corpo: string>>>"
+POST_SCHEMA = "struct<id: bigint, modified: string, title: struct<rendered: string>, acf: struct<corpo: string>>"
 # What makes one version of a post newer than another, in order of weight.
 POST_PRECEDENCE = ("modified", "fetch_id", "post_no")
 
 _MODIFIED_FORM = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 _END_MARK = "newsloom: end of body"
 _PAGES_PER_STRETCH = 4096
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark cannot hold a larger JSON value as one variant.
+_MAX_POST_BYTES = 128 << 20
 
 
 def _whole_json(body: Column) -> Column:
-    """``[body, end mark]`` as a variant.
+    """``[body, [end mark]]`` with a variant per post, so that a page may be of any size.
 
     Spark's parser stops after the first JSON value and would accept a page followed by an error
     message. The mark arrives in second place only if the body is exactly one value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',["{_END_MARK}"]]')), "array<array<variant>>", _STRICT_JSON)
 
 
 def parse_fetches(fetches: DataFrame) -> DataFrame:
-    """Add ``posts`` and ``reason``. A fetch is usable, and has no reason, if it is a JSON array with status 200."""
-    status = F.col("http_status")
-    parsed = with_costly_column(fetches, "_json", F.when(status == 200, _whole_json(F.col("body"))))
-    is_whole = F.try_variant_get("_json", "$[1]", "string") == _END_MARK
+    """Add ``posts`` and ``reason``. A fetch is usable, and has no reason, if it is a JSON array with status 200.
+
+    Only unusable fetches keep their ``body``.
+    """
+    status, body, is_unread = F.col("http_status"), F.col("body"), F.col("posts").isNull()
+    parsed = with_costly_column(fetches, "_json", F.when(status == 200, _whole_json(body)))
+    is_whole = F.try_variant_get(F.get(F.get("_json", 1), 0), "$", "string") == _END_MARK
+    is_huge_array = (F.octet_length(body) > _MAX_POST_BYTES) & F.json_array_length(body).isNotNull()
     reason = (
         F.when(status.isNull(), "no response")
         .when(status != 200, F.concat(F.lit("HTTP status "), status.cast("string")))
-        .when(F.col("posts").isNull(), "not a JSON array")
+        .when(is_unread & is_huge_array, f"a post of over {_MAX_POST_BYTES} bytes")
+        .when(is_unread, "not a JSON array")
     )
-    posts = F.when(is_whole, F.try_variant_get("_json", "$[0]", PAGE_SCHEMA))
-    return with_costly_column(parsed, "posts", posts).withColumn("reason", reason).drop("_json")
+    posts = F.when(is_whole, F.transform(F.get("_json", 0), lambda post: F.try_variant_get(post, "$", POST_SCHEMA)))
+    judged = with_costly_column(parsed, "posts", posts).withColumn("reason", reason)
+    return judged.withColumn("body", F.when(is_unread, body)).drop("_json")
 
 
 def rejected_fetches(parsed: DataFrame) -> DataFrame:
@@ -112,7 +121,7 @@ def crawl_status(pages: DataFrame) -> DataFrame:
 
 
 def downloaded_posts(fetches: DataFrame, pages: DataFrame, status: DataFrame) -> DataFrame:
-    """``crawl_id, post_no, title, content`` of complete crawls, numbered from 1 through all their pages."""
+    """:func:`flatten_posts` of complete crawls, with ``crawl_id`` and numbered from 1 through all their pages."""
     complete = status.where("complete").select("crawl_id")
     read = lookup(pages.where("is_read"), complete, "crawl_id", "left_semi", salt_by="page_no")
     placed = running_totals(
@@ -124,4 +133,4 @@ def downloaded_posts(fetches: DataFrame, pages: DataFrame, status: DataFrame) ->
     ).select("fetch_id", "crawl_id", (F.col("posts_through") - F.col("n_posts")).alias("posts_before"))
     bodies = fetches.select("fetch_id", "http_status", "body").dropDuplicates(["fetch_id"])
     posts = flatten_posts(parse_fetches(join_by_id(bodies, placed, "fetch_id")), "crawl_id", "posts_before")
-    return posts.select("crawl_id", (F.col("posts_before") + F.col("post_no")).alias("post_no"), "title", "content")
+    return posts.withColumn("post_no", F.col("posts_before") + F.col("post_no")).drop("posts_before")

@@ -15,7 +15,7 @@ from newsloom.plans import ingest as jobs
 from newsloom.queries import ingest
 from newsloom.queries.inputs import Inputs
 from newsloom.small_tables import local_table
-from newsloom.sources import crawler, sheets
+from newsloom.sources import crawler, feed, sheets
 from newsloom.sources.crawler import Response
 from newsloom.sources.keyed_table import KeyedTable
 from tests.awkward_tables import post
@@ -175,6 +175,27 @@ def test_a_live_crawl_retries_and_is_all_or_nothing(spark, store):
     assert jobs.read_csv(download).where(F.col("crawl_id") != 1).isEmpty()
 
 
+def test_a_cut_off_body_is_fetched_again(spark):
+    bodies = ["[]", '{"code": "busy"}', '[{"id": 1']
+    (fetched,) = rows_of(crawler.crawl(spark, lambda _: Response(200, 1, 0, bodies.pop()), 1, pause_seconds=0))
+    assert fetched["body"] == "[]"
+
+
+def test_a_failed_live_download_leaves_the_last_dataset_in_place(spark, empty_dir, store, monkeypatch):
+    monkeypatch.setattr(ingest, "HttpFetcher", {"up": made_up_feed(3, {}), "down": made_up_feed(3, {1: 9})}.get)
+    ingest.download_news(spark, empty_dir, store.root, endpoint="up")
+    with pytest.raises(ConnectionError, match="quarantine"):
+        ingest.download_news(spark, empty_dir, store.root, endpoint="down")
+    assert jobs.read_csv(store.load("datasets/news")).count() == 3
+
+
+def test_a_page_may_be_larger_than_one_variant(spark):
+    one_post = F.concat(F.lit('{"id": 7, "other": "'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"},'))
+    page = spark.range(1_000_000, 1_000_001, 1, 1).withColumn("http_status", F.lit(200))
+    parsed = feed.parse_fetches(page.withColumn("body", F.concat(F.lit("["), F.repeat(one_post, 136), F.lit("{}]"))))
+    assert parsed.select(F.size("posts")).first()[0] == 137
+
+
 def test_the_http_fetcher_reads_the_announced_totals(monkeypatch):
     class Reply(io.BytesIO):
         status = 200
