@@ -3,58 +3,83 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+import pkgutil
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.queries import classification, clustering, corpus, embedding, evaluation, features, ingest, streams, text
+from newsloom.queries import (
+    classification,
+    clustering,
+    corpus,
+    embedding,
+    evaluation,
+    features,
+    ingest,
+    streams,
+    text,
+    workflows,
+)
 from newsloom.session import build_session
 from newsloom.sources.store import Store
 
-_MODULES = (ingest, corpus, text, embedding, features, classification, clustering, evaluation, streams)
-_OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
+_MODULES = (ingest, corpus, text, embedding, features, classification, clustering, evaluation, streams, workflows)
+_SCALARS = {annotation: kind for kind in (int, float, str) for annotation in (kind, kind | None)}
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
 def _options_of(query: Callable) -> Iterator[inspect.Parameter]:
-    """The optional parameters of a query that a command line can give."""
+    """The optional parameters of a query, apart from its output folder."""
     for parameter in inspect.signature(query).parameters.values():
-        is_optional = parameter.default is not parameter.empty and parameter.name != "output_dir"
-        if is_optional and parameter.annotation in _OPTION_TYPES:
+        if parameter.default is not parameter.empty and parameter.name != "output_dir":
             yield parameter
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="newsloom", description="Sort a news corpus into topics on Spark.")
+def _imported(name: str) -> object:
+    """What ``module:name`` refers to; a class is called without arguments."""
+    try:
+        found = pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return found() if inspect.isclass(found) else found
+
+
+def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="newsloom", description="Run a query on a folder of tables.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="query")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, help="folder of input tables")
         command.add_argument("--output", help="store that receives the result and whatever else the query publishes")
         for option in _options_of(query):
             flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=_OPTION_TYPES[option.annotation], default=option.default)
+            if option.annotation in _SCALARS:
+                command.add_argument(flag, type=_SCALARS[option.annotation], default=option.default)
+            else:
+                command.add_argument(flag, type=_imported, default=option.default, metavar="MODULE:NAME")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one query, publish its result if there is an output folder, and show its first rows."""
-    given = _parser().parse_args(arguments)
+    queries = all_queries(modules)
+    given = _parser(queries).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
 
-    query = all_queries()[given.name]
+    query = queries[given.name]
     options = {option.name: getattr(given, option.name) for option in _options_of(query)}
     if "output_dir" in inspect.signature(query).parameters:
         options["output_dir"] = given.output

@@ -1,7 +1,7 @@
 """A text classifier: a frozen TF-IDF vocabulary and boosted trees, both kept as tables."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -70,10 +70,15 @@ class TextClassifier:
         )
         return cls(vectorizer, local_table(spark, rows, TABLES["model_trees"].schema), classes)
 
-    def save(self, store: Store, name: str) -> Version:
-        """Publish vocabulary, trees and the class names in code order together as one version."""
+    @property
+    def source_tables(self) -> list[DataFrame]:
+        """The tables that decide what this classifier does."""
+        return [self.vectorizer.vocabulary, self.trees]
+
+    def save(self, store: Store, name: str, settings: Mapping | None = None) -> Version:
+        """Publish vocabulary, trees, the class names in code order and the training settings as one version."""
         tables = {"vocabulary": self.vectorizer.vocabulary, "trees": self.trees.coalesce(1)}
-        return store.publish(f"models/{name}", tables, {"classes": list(self.classes)})
+        return store.publish(f"models/{name}", tables, {"classes": list(self.classes), "settings": settings})
 
     @classmethod
     def load(cls, store: Store, name: str, number: int | None = None) -> "TextClassifier":

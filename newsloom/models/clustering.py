@@ -1,13 +1,15 @@
 """A fitted clustering: a projection and the centroids among the projected points."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.categories import CLUSTER_CLASSES
+from newsloom.functions.scores import class_name
 from newsloom.models.projection import Projection
 from newsloom.small_tables import fetch_at_most
 from newsloom.sources.embeddings import last_attempts
@@ -18,10 +20,11 @@ _MAX_VERSIONS = 1000
 
 @dataclass(frozen=True, eq=False)
 class ClusterModel:
-    """Assigns a vector to the centroid nearest to its projected point."""
+    """Assigns a vector to the centroid nearest to its projected point. ``classes`` names the class of each cluster."""
 
     projection: Projection
     centroids: np.ndarray
+    classes: tuple[str, ...] | None = None
 
     @property
     def n_clusters(self) -> int:
@@ -54,6 +57,12 @@ class ClusterModel:
         """:meth:`assign` for each article's last usable attempt, without the vector, which is never shuffled."""
         return last_attempts(self.assign(attempts).drop("embedding"))
 
+    def category(self, cluster: Column | str = "cluster") -> Column:
+        """The class that a cluster stands for in this version."""
+        if self.classes is None:
+            raise NotPublishedError("This clustering was saved without a mapping of its clusters to classes.")
+        return class_name(cluster, self.classes)
+
     @property
     def coordinate_names(self) -> list[str]:
         """The columns that :meth:`assign` adds for the principal coordinates."""
@@ -62,19 +71,20 @@ class ClusterModel:
 
     @classmethod
     def from_record(cls, record: Mapping) -> "ClusterModel":
-        """The model with the given ``means``, ``scales``, ``components`` (may be None) and ``centroids``."""
+        """The model with these ``means``, ``scales``, ``components`` (may be None), ``centroids`` and any ``classes``."""
         components = None if record["components"] is None else np.array(record["components"])
         projection = Projection(np.array(record["means"]), np.array(record["scales"]), components)
-        return cls(projection, np.array(record["centroids"]))
+        return cls(projection, np.array(record["centroids"]), tuple(record.get("classes") or ()) or None)
 
     def to_record(self) -> dict:
         """What :meth:`from_record` takes, as plain lists."""
         arrays = {**vars(self.projection), "centroids": self.centroids}
-        return {name: None if array is None else array.tolist() for name, array in arrays.items()}
+        record = {name: None if array is None else array.tolist() for name, array in arrays.items()}
+        return record | {"classes": self.classes and list(self.classes)}
 
-    def save(self, store: Store, name: str, number: int | None = None) -> Version:
-        """Publish scaler, components and centroids together as one version."""
-        return store.publish(f"models/{name}", facts=self.to_record(), number=number)
+    def save(self, store: Store, name: str, number: int | None = None, **facts) -> Version:
+        """Publish scaler, components, centroids, classes and further ``facts``, such as settings, as one version."""
+        return store.publish(f"models/{name}", facts=self.to_record() | facts, number=number)
 
     @classmethod
     def load(cls, store: Store, name: str, number: int | None = None) -> "ClusterModel":
@@ -95,11 +105,17 @@ class ListedModel:
     version_id: int
     model: ClusterModel
 
+    @classmethod
+    def from_row(cls, row: Mapping) -> "ListedModel":
+        """The table holds no classes, so its models get the mapping that belongs to their name."""
+        model = replace(ClusterModel.from_record(row), classes=CLUSTER_CLASSES.get(row["model_name"]))
+        return cls(row["model_name"], row["version_id"], model)
+
 
 def listed_models(listing: DataFrame) -> list[ListedModel]:
     """All models in a table of saved clusterings, by rising ``version_id``."""
     records = fetch_at_most(listing, _MAX_VERSIONS, "model versions").sort_by("version_id").to_pylist()
-    return [ListedModel(row["model_name"], row["version_id"], ClusterModel.from_record(row)) for row in records]
+    return list(map(ListedModel.from_row, records))
 
 
 def latest_listed(listing: DataFrame, name: str) -> ListedModel:
@@ -107,4 +123,4 @@ def latest_listed(listing: DataFrame, name: str) -> ListedModel:
     row = listing.where(F.col("model_name") == name).orderBy(F.desc("version_id")).first()
     if row is None:
         raise NotPublishedError(f"No clustering called '{name}' is stored.")
-    return ListedModel(name, row["version_id"], ClusterModel.from_record(row))
+    return ListedModel.from_row(row.asDict())

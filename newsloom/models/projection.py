@@ -1,5 +1,6 @@
 """Standardising vectors and finding their principal components."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -154,6 +155,24 @@ def fit_projection(vectors: DataFrame, width: int, n_components: int | None = No
     return None if components is None else components.projection(n_components)
 
 
+def explained_ratios(vectors: DataFrame, projections: Sequence[Projection]) -> list[np.ndarray] | None:
+    """Per projection, each component's share of the variance of the scaled vectors; None if they do not vary.
+
+    Nothing is fitted, and one pass serves all projections.
+    """
+    ends = np.cumsum([projections[0].width, *(projection.output_width for projection in projections)])
+
+    def moments_of(batch: pa.RecordBatch) -> Moments:
+        points = [projection.points(batch["embedding"]) for projection in projections]
+        return Moments.of(np.hstack([to_matrix(batch["embedding"], projections[0].width), *points]))
+
+    moments = summarize_rows(vectors.select("embedding"), moments_of, Moments.merge, summary_bytes=32 * int(ends[-1]))
+    if moments is None or not moments.variance.any():
+        return None
+    unscaled, *projected = np.split(moments.variance, ends[:-1])
+    return [own / (unscaled / projection.scales**2).sum() for own, projection in zip(projected, projections)]
+
+
 def _covariance_times(blocks: Blocks, directions: np.ndarray, n_rows: int) -> np.ndarray:
     return blocks.summarize(lambda points: points.T @ (points @ directions), np.add, directions.nbytes) / n_rows
 

@@ -5,6 +5,8 @@ text, which keeps keys at 32 bytes and makes null equal to null. One placeholder
 title can fill a large share of the corpus, so every join here has a side with one row per key.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,14 +65,18 @@ def labelled_overlap(articles: DataFrame, vectors: DataFrame, labels: DataFrame)
     return side(matched_articles, "article", "doc_id").unionByName(side(matched_labels, "label", "label_id"))
 
 
-def attach_labels(articles: DataFrame, vectors: DataFrame, labels: DataFrame) -> DataFrame:
+def attach_labels(
+    articles: DataFrame, vectors: DataFrame, labels: DataFrame, settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Each labelled body's first embedded article and first label: ``doc_id, label_id, target``.
 
-    ``vectors`` has one row per embedded article; its other columns come along.
+    ``vectors`` has any number of rows per ``doc_id``. Only those of labelled articles reach ``settle``, which
+    makes one row of them per embedded article. Its other columns come along.
     """
     labelled = _join_labels(articles.select("doc_id", "content"), labels, "content", "inner", "target")
-    candidates = join_by_id(labelled.select("doc_id", "label_id", "target"), vectors, "doc_id")
-    return first_per_key(candidates, ["label_id"], "doc_id")
+    labelled = checkpoint(labelled.select("doc_id", "label_id", "target"))
+    wanted = lookup(vectors, labelled.select("doc_id"), "doc_id", "left_semi", salt_by="doc_id")
+    return first_per_key(join_by_id(labelled, settle(wanted), "doc_id"), ["label_id"], "doc_id")
 
 
 def alignment_audit(articles: DataFrame, vectors: DataFrame, labels: DataFrame) -> DataFrame:

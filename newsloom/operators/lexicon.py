@@ -33,6 +33,11 @@ class Lexicon:
             replacements = dict(zip(T.python_strings(ordered["token"]), T.python_strings(ordered["replacement"])))
             self._shared = stop_words.sparkSession.sparkContext.broadcast(replacements)
 
+    @property
+    def source_tables(self) -> list[DataFrame]:
+        """The tables that decide what this lexicon does."""
+        return [self._entries]
+
     def with_tokens(self, frame: DataFrame, row_id: str, markup: Column, name: str = "tokens") -> DataFrame:
         """Add the array of cleaned tokens of ``markup`` that are no stop words, as base forms, in order."""
         if self._shared is None:

@@ -63,6 +63,12 @@ def readable_members(articles: DataFrame, clusters: DataFrame, cluster: str = "c
     return join_by_id(clusters.select("doc_id", cluster), articles.where(has_text()).select("doc_id"), "doc_id")
 
 
+def outside_sample(members: DataFrame, cluster: str = "cluster") -> DataFrame:
+    """The members that :func:`sample_articles` does not draw by default, and that the namer therefore never sees."""
+    drawn = checkpoint(sample_per_group(members, [cluster], "doc_id", ARTICLES_PER_CLUSTER, SAMPLE_SEED))
+    return lookup(members, drawn.select("doc_id"), "doc_id", "left_anti", salt_by="doc_id")
+
+
 def sample_articles(
     articles: DataFrame,
     members: DataFrame,

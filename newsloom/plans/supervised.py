@@ -1,7 +1,7 @@
 """The supervised approach: learn from hand labels, label the rest of the corpus, and learn again from that."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -105,7 +105,8 @@ def train_on_hand_labels(labels: DataFrame, lexicon: Lexicon, store: Store, trai
         tables = _report_tables(fit, checkpoint(_predictions(fit)), lexicon)
         return store.publish(f"reports/{training.name}", tables, counts)
 
-    model, report = concurrently(store.spark, lambda: fit.classifier.save(store, training.name), publish_report)
+    publish_model = partial(fit.classifier.save, store, training.name, asdict(training))
+    model, report = concurrently(store.spark, publish_model, publish_report)
     return {"model": model, "report": report}
 
 
@@ -167,7 +168,7 @@ def self_train(
     featured = fit.examples.withColumnRenamed("row_id", "doc_id")
     model, features = concurrently(
         store.spark,
-        lambda: fit.classifier.save(store, training.name),
+        lambda: fit.classifier.save(store, training.name, asdict(training)),
         lambda: publish_feature_matrix(featured, fit.vocabulary, store, f"datasets/{training.name}_features"),
     )
 
@@ -184,6 +185,15 @@ def self_train(
     return {"model": model, "features": features, "report": store.publish(f"reports/{training.name}", tables)}
 
 
+def training_stages(
+    articles: DataFrame, labels: DataFrame, lexicon: Lexicon, run: Run, first: Training = FIRST, final: Training = FINAL
+) -> tuple[Outputs, Outputs]:
+    """What :func:`pseudo_label` publishes, and what :func:`self_train` then publishes from its dataset."""
+    first_stage = pseudo_label(articles, labels, lexicon, run, first)
+    examples = first_stage["dataset"].table("articles")
+    return first_stage, run.stage("final_model", partial(self_train, examples, labels, lexicon, run.store, final))
+
+
 def train_classifiers(
     articles: DataFrame,
     labels: DataFrame,
@@ -194,12 +204,10 @@ def train_classifiers(
 ) -> DataFrame:
     """Run both stages, and compare the two models on each distinct hand-labelled example.
 
-    Started again after a stop, the job resumes after its last finished stage.
+    Started again after a stop, the job skips the stages that finished with the same inputs and settings.
     """
     with store.run("train_classifiers") as run:
-        first_stage = pseudo_label(articles, labels, lexicon, run, first)
-        pseudo_labelled = first_stage["dataset"].table("articles")
-        final_stage = run.stage("final_model", partial(self_train, pseudo_labelled, labels, lexicon, store, final))
+        first_stage, final_stage = training_stages(articles, labels, lexicon, run, first, final)
 
     by_first = first_stage["report"].table("predictions").select("row_id", F.col("probability").alias("first"))
     by_final = final_stage["report"].table("predictions").where(F.col("split") == "hand")

@@ -4,19 +4,18 @@
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.scores import class_code, class_name
+from newsloom.categories import CLASSES
+from newsloom.functions.scores import class_code
 from newsloom.functions.text import combined, plain_text
 from newsloom.models import kmeans
 from newsloom.models.clustering import ClusterModel
-from newsloom.models.projection import fit_projection
+from newsloom.models.projection import explained_ratios, fit_projection
 from newsloom.models.silhouette import sampled_silhouettes
 from newsloom.operators import corpus, metrics, naming
 from newsloom.operators.cluster_summary import class_mapping, cluster_centres
@@ -24,10 +23,9 @@ from newsloom.operators.joins import join_by_id, lookup
 from newsloom.operators.labels import has_known_class
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.word_cloud import top_terms
-from newsloom.session import checkpoint, concurrently
-from newsloom.small_tables import local_table
+from newsloom.session import checkpoint, concurrently, staged
 from newsloom.sources.embeddings import last_attempts, stored_width
-from newsloom.sources.store import Outputs, Store
+from newsloom.sources.store import Outputs, Run, Store, Version
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +34,8 @@ log = logging.getLogger(__name__)
 class Approach:
     """One way to cluster, and the name under which its outputs are published.
 
-    Articles that share their ``holdout_by`` text with a hand label are kept out of training.
+    Articles that share their ``holdout_by`` text with a hand label are kept out of training. Vectors have
+    ``width`` numbers, or as many as the session says.
     """
 
     name: str
@@ -44,6 +43,7 @@ class Approach:
     n_components: int | None = None
     holdout_by: str = "title"
     reports_word_cloud: bool = True
+    width: int | None = None
 
 
 FULL_WIDTH = Approach("kmeans", kmeans.FULL_WIDTH)
@@ -54,7 +54,7 @@ _TOO_FEW_VECTORS = "Too few articles have a usable vector to be clustered."
 
 def fit_clustering(training: DataFrame, approach: Approach = FULL_WIDTH) -> kmeans.KMeansFit:
     """Standardise checkpointed vectors, reduce them if the approach says so, and run k-means on the result."""
-    projection = fit_projection(training, stored_width(training.sparkSession), approach.n_components)
+    projection = fit_projection(training, approach.width or stored_width(training.sparkSession), approach.n_components)
     if projection is None:
         raise ValueError(_TOO_FEW_VECTORS)
     return kmeans.fit_kmeans(training, projection, approach.settings)
@@ -68,18 +68,35 @@ def fit_reduced_clustering(training: DataFrame, n_clusters: int) -> kmeans.KMean
     return kmeans.fit_single_start(training, projection, n_clusters)
 
 
-def _portuguese_stop_words(spark: SparkSession) -> DataFrame:
-    words = StopWordsRemover.loadDefaultStopWords("portuguese")
-    return local_table(spark, ({"word": word} for word in words), "word string")
+def _labelled_clusters(articles: DataFrame, attempts: DataFrame, labels: DataFrame, model: ClusterModel) -> DataFrame:
+    pairs = corpus.attach_labels(articles, attempts, labels, model.assign_articles)
+    return pairs.select("doc_id", "label_id", "target", "cluster")
+
+
+def _with_best_classes(model: ClusterModel, pairs: DataFrame) -> ClusterModel:
+    """The model with the one-to-one mapping that makes most labelled rows right, if it has one cluster per class."""
+    if model.n_clusters != len(CLASSES):
+        return model
+    votes = pairs.where(has_known_class()).groupBy("cluster", class_code("target").alias("label")).count()
+    return replace(model, classes=tuple(row.category for row in class_mapping(votes).collect()))
 
 
 def cluster_corpus(
-    articles: DataFrame, attempts: DataFrame, labels: DataFrame, store: Store, approach: Approach = FULL_WIDTH
+    articles: DataFrame,
+    attempts: DataFrame,
+    labels: DataFrame,
+    store: Store,
+    approach: Approach = FULL_WIDTH,
+    stop_words: DataFrame | None = None,
 ) -> Outputs:
-    """Cluster the articles that are not held out; publish the ``model``, the clustered ``dataset`` and a ``report``."""
+    """Cluster the articles that are not held out; publish the ``model``, the clustered ``dataset`` and a ``report``.
+
+    The model is saved with its settings, with the classes that the hand labels give its clusters afterwards, and
+    with the variance that its components explain. The report has a word cloud if there are ``stop_words``.
+    """
     unlabelled = corpus.without_labelled(articles, labels, approach.holdout_by)
     with_vectors = join_by_id(unlabelled, last_attempts(attempts), "doc_id", "left")
-    candidates = checkpoint(with_vectors.select("doc_id", plain_text().alias("combined"), "embedding"))
+    candidates = staged(with_vectors.select("doc_id", plain_text().alias("combined"), "embedding"), "candidates")
     training = candidates.where(F.col("embedding").isNotNull())
     fit, n_skipped = concurrently(
         store.spark, partial(fit_clustering, training, approach), candidates.where(F.col("embedding").isNull()).count
@@ -87,14 +104,32 @@ def cluster_corpus(
     log.info("Skipped %d articles without a usable vector", n_skipped)
     model = fit.model
 
-    outputs = {
-        "model": model.save(store, approach.name),
-        "dataset": store.publish(f"datasets/{approach.name}", {"articles": model.assign(training).drop("distance")}),
-    }
-    clustered = outputs["dataset"].table("articles")
+    def publish_model() -> Version:
+        ratios = explained_ratios(training, [model.projection])[0].tolist() if approach.n_components else None
+        named = _with_best_classes(model, _labelled_clusters(articles, attempts, labels, model))
+        return named.save(store, approach.name, settings=asdict(approach), explained_ratios=ratios)
+
+    def publish_dataset() -> Outputs:
+        dataset = store.publish(f"datasets/{approach.name}", {"articles": model.assign(training).drop("distance")})
+        report = _report_training(dataset.table("articles"), fit, n_skipped, store, approach, stop_words)
+        return {"dataset": dataset, "report": report}
+
+    version, outputs = concurrently(store.spark, publish_model, publish_dataset)
+    return {"model": version} | outputs
+
+
+def _report_training(
+    clustered: DataFrame,
+    fit: kmeans.KMeansFit,
+    n_skipped: int,
+    store: Store,
+    approach: Approach,
+    stop_words: DataFrame | None,
+) -> Version:
+    model = fit.model
     summaries = {"centres": cluster_centres(clustered, model.n_clusters, model.coordinate_names)}
-    if approach.reports_word_cloud:
-        summaries["word_cloud"] = top_terms(clustered, F.col("combined"), _portuguese_stop_words(store.spark))
+    if approach.reports_word_cloud and stop_words is not None:
+        summaries["word_cloud"] = top_terms(clustered, F.col("combined"), stop_words)
     with store.draft(f"reports/{approach.name}_training") as report:
         report.facts.update(n_without_vector=n_skipped, inertia=float(fit.inertias.sum()), iterations=fit.iterations)
         concurrently(
@@ -102,7 +137,7 @@ def cluster_corpus(
             lambda: report.write(silhouette=sampled_silhouettes(clustered, {approach.name: model})),
             lambda: report.write(**summaries),
         )
-    return outputs | {"report": report}
+    return report
 
 
 def _check_pairs(pairs: DataFrame) -> dict[str, int]:
@@ -117,48 +152,45 @@ def _check_pairs(pairs: DataFrame) -> dict[str, int]:
 
 
 def evaluate_clusters(
-    articles: DataFrame,
-    attempts: DataFrame,
-    labels: DataFrame,
-    model: ClusterModel,
-    store: Store,
-    name: str,
-    cluster_classes: Sequence[str] | None = None,
+    articles: DataFrame, attempts: DataFrame, labels: DataFrame, model: ClusterModel, store: Store, name: str
 ) -> Outputs:
     """Publish a ``report`` that scores a clustering as a classifier of the hand-labelled articles.
 
-    ``cluster_classes`` names each cluster's class; without it, the best one-to-one mapping is used.
+    Clusters stand for the model's ``classes``; without those, the best one-to-one mapping is used.
     """
-    assigned = corpus.attach_labels(articles, model.assign_articles(attempts), labels)
-    pairs = checkpoint(assigned.select("doc_id", "label_id", "target", "cluster"))
+    pairs = checkpoint(_labelled_clusters(articles, attempts, labels, model))
     counts = _check_pairs(pairs)
-    tests = pairs.where(has_known_class())
-    if cluster_classes is None:
-        votes = tests.groupBy("cluster", class_code("target").alias("label")).count()
-        cluster_classes = [row.category for row in class_mapping(votes).collect()]
-    predictions = tests.withColumn("prediction", class_name("cluster", cluster_classes))
+    model = model if model.classes else _with_best_classes(model, pairs)
+    predictions = pairs.where(has_known_class()).withColumn("prediction", model.category())
     coded = predictions.withColumns({"label": class_code("target"), "prediction": class_code("prediction")})
     tables = {
         "predictions": predictions,
         "per_class": metrics.classification_report(coded),
         "confusion": metrics.confusion_matrix(coded),
     }
-    facts = counts | {"cluster_classes": list(cluster_classes)}
+    facts = counts | {"cluster_classes": list(model.classes)}
     return {"report": store.publish(f"reports/{name}_evaluation", tables, facts)}
 
 
-def train_and_evaluate(
-    articles: DataFrame, attempts: DataFrame, labels: DataFrame, store: Store, approach: Approach = FULL_WIDTH
-) -> DataFrame:
-    """Train and publish a clustering, reload it, and give its ``prediction`` for each hand-labelled article.
+def _evaluate_version(
+    articles: DataFrame, attempts: DataFrame, labels: DataFrame, store: Store, name: str, number: int
+) -> Outputs:
+    return evaluate_clusters(articles, attempts, labels, ClusterModel.load(store, name, number), store, name)
 
-    Started again after a stop, the job resumes after its last finished stage.
-    """
-    with store.run(approach.name) as run:
-        trained = run.stage("training", partial(cluster_corpus, articles, attempts, labels, store, approach))
-        model = ClusterModel.load(store, approach.name, trained["model"].number)
-        evaluate = partial(evaluate_clusters, articles, attempts, labels, model, store, approach.name)
-        return run.stage("evaluation", evaluate)["report"].table("predictions")
+
+def training_stages(
+    articles: DataFrame,
+    attempts: DataFrame,
+    labels: DataFrame,
+    run: Run,
+    approach: Approach = FULL_WIDTH,
+    stop_words: DataFrame | None = None,
+) -> Outputs:
+    """Train and publish a clustering, then reload and test it: ``model``, ``dataset`` and the test's ``report``."""
+    inputs = articles, attempts, labels, run.store
+    trained = run.stage(f"{approach.name}_training", partial(cluster_corpus, *inputs, approach, stop_words))
+    evaluate = partial(_evaluate_version, *inputs, approach.name, trained["model"].number)
+    return trained | run.stage(f"{approach.name}_evaluation", evaluate)
 
 
 def name_clusters(

@@ -1,6 +1,9 @@
 """Ready-made questions about a folder of input tables, each a function of ``(spark, data_dir)``.
 
 Queries that write take an optional ``output_dir``; without it they use a new folder under
-``spark.checkpoint.dir``. A ``*_SQL`` constant beside a query states the same result in DuckDB's
+``spark.checkpoint.dir``. Queries that apply a model use the latest among the input tables, or the
+latest that training has published in ``store_dir``; ``version`` picks another.
+
+A ``*_SQL`` constant beside a query states the same result in DuckDB's
 SQL, and the tests hold the two against each other.
 """

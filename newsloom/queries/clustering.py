@@ -1,13 +1,13 @@
 """Fitting, applying, testing and naming clusterings of the article vectors."""
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.categories import CLUSTER_CLASSES
-from newsloom.functions.scores import class_name
 from newsloom.functions.text import plain_text
 from newsloom.models import kmeans
-from newsloom.models.clustering import ClusterModel, latest_listed, listed_models
+from newsloom.models.clustering import ClusterModel, listed_models
 from newsloom.models.silhouette import row_silhouettes, sampled_silhouettes
 from newsloom.operators import naming, word_cloud
 from newsloom.operators.cluster_summary import cluster_centres
@@ -55,12 +55,20 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _centroid_table(spark, unsupervised.fit_clustering(training, unsupervised.FULL_WIDTH)).drop("iterations")
 
 
-def kmeans_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kmeans_refit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
     """Refresh the stored clustering on today's vectors, so that clusters keep their numbers; publish it."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    stored = latest_listed(inputs.read("cluster_models"), "kmeans")
+    inputs, store = Inputs(spark, data_dir, store_dir), Store(spark, output_dir)
+    stored = inputs.listed_clustering("kmeans", version)
     fit = kmeans.refit_kmeans(checkpoint(inputs.vectors()), stored.model)
-    fit.model.save(store, stored.name, max([stored.version_id, *ClusterModel.versions(store, stored.name)]) + 1)
+    number = max([stored.version_id, *ClusterModel.versions(store, stored.name)]) + 1
+    settings = asdict(replace(kmeans.FULL_WIDTH, n_starts=1)) | {"continues_version": stored.version_id}
+    replace(fit.model, classes=stored.model.classes).save(store, stored.name, number, settings=settings)
     return _centroid_table(spark, fit)
 
 
@@ -72,12 +80,14 @@ def reduced_kmeans(spark: SparkSession, data_dir: str, n_clusters: int = 4) -> D
     return marked.select("doc_id", "is_training", coordinates, model.nearest()["cluster"].alias("cluster"))
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_assign(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, version: int | None = None
+) -> DataFrame:
     """Every vector's cluster, distance to its centroid, and class under the latest stored clustering."""
-    inputs = Inputs(spark, data_dir)
-    category = class_name("cluster", CLUSTER_CLASSES["kmeans"]).alias("category")
-    assigned = inputs.clustering("kmeans").assign_articles(inputs.attempts())
-    return assigned.select("doc_id", "cluster", "distance", category)
+    inputs = Inputs(spark, data_dir, store_dir)
+    model = inputs.clustering("kmeans", version)
+    assigned = model.assign_articles(inputs.attempts())
+    return assigned.select("doc_id", "cluster", "distance", model.category().alias("category"))
 
 
 ASSIGNED_CLUSTERS_SQL = f"""
@@ -85,18 +95,22 @@ SELECT doc_id, cluster, distance, category FROM ({PLACEMENTS_SQL}) WHERE is_late
 """
 
 
-def clustered_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustered_projection(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, version: int | None = None
+) -> DataFrame:
     """Every embedded article with its cluster and two coordinates under the latest stored reduced model."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     embedded = join_by_id(inputs.read("articles"), inputs.vectors(), "doc_id")
     texts = embedded.select("doc_id", plain_text().alias("combined"), "embedding")
-    return inputs.clustering("kmeans_pca").assign(texts).drop("distance")
+    return inputs.clustering("kmeans_pca", version).assign(texts).drop("distance")
 
 
-def cluster_centres_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_centres_2d(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, version: int | None = None
+) -> DataFrame:
     """The size and mean position of each cluster on the two-dimensional map of the corpus."""
-    inputs = Inputs(spark, data_dir)
-    model = inputs.clustering("kmeans_pca")
+    inputs = Inputs(spark, data_dir, store_dir)
+    model = inputs.clustering("kmeans_pca", version)
     placed = join_by_id(model.assign_articles(inputs.attempts()), inputs.read("articles").select("doc_id"), "doc_id")
     return cluster_centres(placed, model.n_clusters, model.coordinate_names)
 
@@ -134,21 +148,23 @@ def label_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.map_versions_to_classes(articles, inputs.attempts(), labels, versions)
 
 
-def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """How well separated each latest clustering is: its mean silhouette within 2,000 sampled vectors."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     return sampled_silhouettes(inputs.vectors(), inputs.clusterings())
 
 
-def approx_row_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_row_silhouettes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, version: int | None = None
+) -> DataFrame:
     """How well each vector sits in its cluster, to find borderline and misplaced articles."""
-    inputs = Inputs(spark, data_dir)
-    return row_silhouettes(inputs.vectors(), inputs.clustering("kmeans"))
+    inputs = Inputs(spark, data_dir, store_dir)
+    return row_silhouettes(inputs.vectors(), inputs.clustering("kmeans", version))
 
 
 def _cluster_corpus(inputs: Inputs, store: Store, approach: unsupervised.Approach) -> DataFrame:
-    articles, labels = inputs.spread("articles"), inputs.read("hand_labels")
-    outputs = unsupervised.cluster_corpus(articles, inputs.attempts(), labels, store, approach)
+    tables = inputs.spread("articles"), inputs.attempts(), inputs.read("hand_labels")
+    outputs = unsupervised.cluster_corpus(*tables, store, approach, inputs.read("stop_words"))
     return outputs["dataset"].table("articles")
 
 
@@ -162,21 +178,33 @@ def cluster_corpus_pca(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _cluster_corpus(Inputs(spark, data_dir), Store(spark, output_dir), unsupervised.REDUCED)
 
 
-def _evaluate(inputs: Inputs, store: Store, name: str) -> DataFrame:
+def _evaluate(inputs: Inputs, store: Store, name: str, version: int | None) -> DataFrame:
     articles, attempts, labels = inputs.read("articles"), inputs.attempts(), inputs.read("hand_labels")
-    model = inputs.clustering(name)
-    outputs = unsupervised.evaluate_clusters(articles, attempts, labels, model, store, name, CLUSTER_CLASSES[name])
+    model = inputs.clustering(name, version)
+    outputs = unsupervised.evaluate_clusters(articles, attempts, labels, model, store, name)
     return outputs["report"].table("per_class")
 
 
-def evaluate_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
     """The latest stored full-width clustering, scored as a classifier against the hand labels."""
-    return _evaluate(Inputs(spark, data_dir), Store(spark, output_dir), "kmeans")
+    return _evaluate(Inputs(spark, data_dir, store_dir), Store(spark, output_dir), "kmeans", version)
 
 
-def evaluate_clusters_pca(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_clusters_pca(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
     """The latest stored reduced clustering, scored as a classifier against the hand labels."""
-    return _evaluate(Inputs(spark, data_dir), Store(spark, output_dir), "kmeans_pca")
+    return _evaluate(Inputs(spark, data_dir, store_dir), Store(spark, output_dir), "kmeans_pca", version)
 
 
 CLUSTERING_REPORTS_SQL = f"""
@@ -193,8 +221,10 @@ REDUCED_REPORT_SQL = f"SELECT * EXCLUDE (model_name) FROM ({CLUSTERING_REPORTS_S
 
 
 def _train_and_evaluate(inputs: Inputs, store: Store, approach: unsupervised.Approach) -> DataFrame:
-    articles, labels = inputs.spread("articles"), inputs.read("hand_labels")
-    return unsupervised.train_and_evaluate(articles, inputs.attempts(), labels, store, approach)
+    tables = inputs.spread("articles"), inputs.attempts(), inputs.read("hand_labels")
+    with store.run(approach.name) as run:
+        outputs = unsupervised.training_stages(*tables, run, approach, inputs.read("stop_words"))
+    return outputs["report"].table("predictions")
 
 
 def train_and_evaluate_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -207,25 +237,31 @@ def train_and_evaluate_clusters_pca(spark: SparkSession, data_dir: str, output_d
     return _train_and_evaluate(Inputs(spark, data_dir), Store(spark, output_dir), unsupervised.REDUCED)
 
 
-def _sample(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    articles = Inputs(spark, data_dir).read("articles")
-    members = naming.readable_members(articles, kmeans_assign(spark, data_dir))
-    return naming.sample_articles(articles, members, seed=seed)
+def _members(inputs: Inputs) -> DataFrame:
+    clusters = inputs.clustering("kmeans").assign_articles(inputs.attempts())
+    return naming.readable_members(inputs.read("articles"), clusters)
+
+
+def _sample(inputs: Inputs) -> DataFrame:
+    return naming.sample_articles(inputs.read("articles"), _members(inputs))
 
 
-def sample_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_per_cluster(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Five random articles of each cluster, with short previews for a person to read."""
-    return _sample(spark, data_dir, naming.SAMPLE_SEED).select("cluster", "draw_no", "doc_id", "preview")
+    return _sample(Inputs(spark, data_dir, store_dir)).select("cluster", "draw_no", "doc_id", "preview")
 
 
-def cluster_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A second, independent draw per cluster, to check a theme on articles other than those that gave it."""
-    return _sample(spark, data_dir, naming.SAMPLE_SEED + 1).select("cluster", "draw_no", "doc_id", "preview")
+def cluster_previews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Five more random articles of each cluster, to check a theme on articles other than those that gave it."""
+    inputs = Inputs(spark, data_dir, store_dir)
+    others = naming.outside_sample(checkpoint(_members(inputs)))
+    sample = naming.sample_articles(inputs.read("articles"), others, seed=naming.SAMPLE_SEED + 1)
+    return sample.select("cluster", "draw_no", "doc_id", "preview")
 
 
-def cluster_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_prompts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each cluster, the question that asks a chat model which theme its sample shares."""
-    per_cluster = _sample(spark, data_dir, naming.SAMPLE_SEED).groupBy("cluster")
+    per_cluster = _sample(Inputs(spark, data_dir, store_dir)).groupBy("cluster")
     return per_cluster.agg(
         F.count("*").cast("int").alias("n_articles"),
         naming.in_draw_order("doc_id").alias("doc_ids"),
@@ -233,10 +269,9 @@ def cluster_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _name_clusters(inputs: Inputs, store: Store, namer: Namer | None, name: str, store_dir: str | None) -> DataFrame:
-    model = ClusterModel.load(Store(inputs.spark, store_dir), name) if store_dir else inputs.clustering(name)
+def _name_clusters(inputs: Inputs, store: Store, namer: Namer | None, name: str) -> DataFrame:
     namer = namer or naming.KeywordNamer.from_table(inputs.read("theme_keywords"))
-    clusters = model.assign_articles(inputs.attempts())
+    clusters = inputs.clustering(name).assign_articles(inputs.attempts())
     return unsupervised.name_clusters(inputs.read("articles"), clusters, inputs.lexicon(), namer, store)
 
 
@@ -249,10 +284,9 @@ def name_clusters(
 ) -> DataFrame:
     """Give every article the theme of its cluster under the latest full-width clustering.
 
-    The clustering is the one among the input tables, or the one published in ``store_dir``. Without a
-    ``namer``, the editors' cue words decide.
+    Without a ``namer``, the editors' cue words decide.
     """
-    return _name_clusters(Inputs(spark, data_dir), Store(spark, output_dir), namer, "kmeans", store_dir)
+    return _name_clusters(Inputs(spark, data_dir, store_dir), Store(spark, output_dir), namer, "kmeans")
 
 
 def name_clusters_pca(
@@ -266,25 +300,25 @@ def name_clusters_pca(
 
     The parameters are those of :func:`name_clusters`.
     """
-    return _name_clusters(Inputs(spark, data_dir), Store(spark, output_dir), namer, "kmeans_pca", store_dir)
+    return _name_clusters(Inputs(spark, data_dir, store_dir), Store(spark, output_dir), namer, "kmeans_pca")
 
 
-def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_top_terms(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A word cloud per cluster, so that a person can name it from all of its articles."""
-    inputs = Inputs(spark, data_dir)
-    articles = join_by_id(inputs.spread("articles"), kmeans_assign(spark, data_dir), "doc_id", "left")
+    inputs = Inputs(spark, data_dir, store_dir)
+    articles = join_by_id(inputs.spread("articles"), kmeans_assign(spark, data_dir, store_dir), "doc_id", "left")
     return word_cloud.top_terms_per_group(articles, plain_text(), inputs.read("stop_words"), "cluster")
 
 
-def categorize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorize_corpus(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every article's class by each of the three stored models, and whether they agree."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     models = inputs.classifier(), inputs.lexicon(), inputs.clusterings()
     return comparison.categorize(inputs.spread("articles"), inputs.attempts(), *models)
 
 
-def compare_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_approaches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored classifier and both stored clusterings, scored on the same hand-labelled articles."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, store_dir)
     models = inputs.classifier(), inputs.lexicon(), inputs.clusterings()
     return comparison.compare(inputs.spread("articles"), inputs.attempts(), inputs.read("hand_labels"), *models)

@@ -82,7 +82,8 @@ FROM hand_labels SEMI JOIN embedded ON hand_labels.content IS NOT DISTINCT FROM
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering test set: each hand-labelled body with exactly one vector and one label."""
     inputs = Inputs(spark, data_dir)
-    return corpus.attach_labels(_texts(inputs), inputs.vectors(), inputs.read("hand_labels"))
+    stored = inputs.read("article_vectors")
+    return corpus.attach_labels(_texts(inputs), stored, inputs.read("hand_labels"), inputs.vectors)
 
 
 LABELLED_VECTORS_SQL = f"""

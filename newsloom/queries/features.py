@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from newsloom.categories import CLASSES
 from newsloom.functions.text import combined, has_text
 from newsloom.functions.vectors import divide, l2_norm
-from newsloom.models.projection import approximate_components, fit_components, fit_projection
+from newsloom.models.projection import approximate_components, explained_ratios, fit_components, fit_projection
 from newsloom.operators import tfidf
 from newsloom.operators.labels import is_example
 from newsloom.plans.supervised import publish_feature_matrix
@@ -17,7 +17,7 @@ from newsloom.queries.inputs import Inputs
 from newsloom.session import checkpoint
 from newsloom.small_tables import local_table
 from newsloom.sources.embeddings import stored_width
-from newsloom.sources.store import Store
+from newsloom.sources.store import NotPublishedError, Store
 
 
 def tfidf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,47 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "component int, explained_ratio double, explained double, lost double")
 
 
+def stored_pca_variance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """How much of today's training vectors' variance each stored reduced model explains, and how much it loses."""
+    inputs = Inputs(spark, data_dir, store_dir)
+    versions = inputs.clustering_versions("kmeans_pca")
+    if not versions:
+        raise NotPublishedError("No clustering called 'kmeans_pca' is stored.")
+    shares = explained_ratios(inputs.training_vectors(), [listed.model.projection for listed in versions])
+    rows = (
+        {
+            "version_id": listed.version_id,
+            "component": component,
+            "is_latest": listed is versions[-1],
+            "explained_ratio": ratio,
+            "explained": explained,
+            "lost": 1 - explained,
+        }
+        for listed, ratios in zip(versions, shares or [])
+        for component, (ratio, explained) in enumerate(zip(ratios, ratios.cumsum()), 1)
+    )
+    figures = "explained_ratio double, explained double, lost double"
+    return local_table(spark, rows, f"version_id bigint, component int, is_latest boolean, {figures}")
+
+
+STORED_VARIANCE_SQL = f"""
+WITH scaled AS (
+    SELECT version_id, components, list_transform(embedding, lambda x, i: (x - means[i]) / scales[i]) AS scaled
+    FROM (SELECT embedding FROM ({VECTORS_SQL}) SEMI JOIN ({NOT_HELD_OUT_SQL}) USING (doc_id)), cluster_models
+    WHERE model_name = 'kmeans_pca'),
+dimensions AS (
+    SELECT version_id, var_pop(scaled[i]) AS spread FROM scaled, range(1, 65) AS places(i) GROUP BY version_id, i),
+coordinates AS (
+    SELECT version_id, component, var_pop(list_dot_product(components[component], scaled)) AS spread
+    FROM scaled, range(1, 3) AS places(component) GROUP BY ALL)
+SELECT version_id, component::INT AS component, version_id = max(version_id) OVER () AS is_latest,
+       spread / total AS explained_ratio,
+       sum(spread / total) OVER (PARTITION BY version_id ORDER BY component) AS explained, 1 - explained AS lost
+FROM coordinates JOIN (SELECT version_id, sum(spread) AS total FROM dimensions GROUP BY ALL) USING (version_id)
+WHERE total > 0
+"""
+
+
 def approx_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two leading principal directions, by a method that also suits vectors too wide for an exact fit."""
     components = approximate_components(checkpoint(Inputs(spark, data_dir).training_vectors()), stored_width(spark))

@@ -1,36 +1,46 @@
 """The input tables together with what most queries first make of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.categories import CLUSTER_CLASSES
 from newsloom.functions.text import combined
 from newsloom.models.classifier import TextClassifier
-from newsloom.models.clustering import ClusterModel, latest_listed
+from newsloom.models.clustering import ClusterModel, ListedModel, latest_listed, listed_models
 from newsloom.operators import corpus
 from newsloom.operators.joins import join_by_id
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.tfidf import Vectorizer
+from newsloom.plans.supervised import FINAL
 from newsloom.session import checkpoint
 from newsloom.sources import embeddings
+from newsloom.sources.store import Store
 from newsloom.sources.tables import Tables
 
 
 class Inputs(Tables):
-    """A folder of input tables, with its vectors, word lists and stored models ready for use."""
+    """A folder of input tables, with its vectors, word lists and stored models ready for use.
+
+    The models are those among the tables, or those that training has published in ``store_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, store_dir: str | None = None):
+        super().__init__(spark, folder)
+        self._models = Store(spark, store_dir) if store_dir else None
 
     @property
     def width(self) -> int:
         """Numbers per stored vector."""
         return embeddings.stored_width(self.spark)
 
-    def attempts(self) -> DataFrame:
-        """``doc_id, attempt, embedding`` of every usable attempt to embed an article."""
-        decoded = embeddings.decode_attempts(self.spread("article_vectors"), self.width)
+    def attempts(self, stored: DataFrame | None = None) -> DataFrame:
+        """``doc_id, attempt, embedding`` of the usable attempts in ``article_vectors``, or in these rows of it."""
+        decoded = embeddings.decode_attempts(self.spread("article_vectors") if stored is None else stored, self.width)
         return embeddings.usable_attempts(decoded).drop("embedded_at")
 
-    def vectors(self) -> DataFrame:
-        """``doc_id, embedding`` with each article's last usable vector."""
-        return embeddings.last_attempts(self.attempts()).drop("attempt")
+    def vectors(self, stored: DataFrame | None = None) -> DataFrame:
+        """``doc_id, embedding`` with each article's last usable vector among :meth:`attempts`."""
+        return embeddings.last_attempts(self.attempts(stored)).drop("attempt")
 
     def training_vectors(self) -> DataFrame:
         """``doc_id, embedding`` of the articles that share no title with a hand label."""
@@ -50,13 +60,31 @@ class Inputs(Tables):
         """The articles with their ``normalized`` text."""
         return self.lexicon().with_normalized(self.spread("articles"), "doc_id", combined())
 
-    def classifier(self) -> TextClassifier:
-        """The stored vocabulary and trees."""
+    def classifier(self, name: str = FINAL.name, version: int | None = None) -> TextClassifier:
+        """The stored vocabulary and trees. In a store, those of a named model's given or latest version."""
+        if self._models:
+            return TextClassifier.load(self._models, name, version)
+        if version is not None:
+            raise ValueError("The input tables hold one classifier only; name a store to choose a version.")
         return TextClassifier(Vectorizer(self.read("model_terms")), self.read("model_trees"))
 
-    def clustering(self, name: str) -> ClusterModel:
-        """The latest stored version of one clustering."""
-        return latest_listed(self.read("cluster_models"), name).model
+    def listed_clustering(self, name: str, version: int | None = None) -> ListedModel:
+        """The given or latest version of one clustering, with its number."""
+        if self._models:
+            published = self._models.load(f"models/{name}", version)
+            return ListedModel(name, published.number, ClusterModel.from_record(published.facts))
+        listing = self.read("cluster_models")
+        return latest_listed(listing if version is None else listing.where(F.col("version_id") == version), name)
+
+    def clustering_versions(self, name: str) -> list[ListedModel]:
+        """All versions of one clustering, by rising number."""
+        if self._models:
+            return [self.listed_clustering(name, number) for number in ClusterModel.versions(self._models, name)]
+        return listed_models(self.read("cluster_models").where(F.col("model_name") == name))
+
+    def clustering(self, name: str, version: int | None = None) -> ClusterModel:
+        """The given or latest version of one clustering."""
+        return self.listed_clustering(name, version).model
 
     def clusterings(self) -> dict[str, ClusterModel]:
         """The latest stored version of each clustering."""

@@ -6,7 +6,6 @@ same ``output_dir``, it absorbs only the files that are new.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.categories import CLUSTER_CLASSES
 from newsloom.queries.clustering import ASSIGNED_CLUSTERS_SQL
 from newsloom.queries.corpus import FIRST_COPIES_SQL, UNLABELLED_POOL_SQL
 from newsloom.queries.evaluation import VALID_SCORES_SQL
@@ -38,18 +37,30 @@ def stream_embed_cost(spark: SparkSession, data_dir: str, output_dir: str | None
     return jobs.daily_embedding_cost(articles, Store(spark, output_dir)).catch_up()
 
 
-def stream_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_classify(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
     """Classify articles as they arrive, marking those that the stored model is unsure about or cannot read."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir, store_dir), Store(spark, output_dir)
     articles = inputs.stream("articles", spread=True)
-    return jobs.classified_articles(articles, inputs.classifier(), inputs.lexicon(), store).catch_up()
+    return jobs.classified_articles(articles, inputs.classifier(version=version), inputs.lexicon(), store).catch_up()
 
 
-def stream_cluster_assign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cluster_assign(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
     """Assign vectors to the stored clusters as they arrive; a later usable attempt replaces an earlier one."""
-    inputs = Inputs(spark, data_dir)
-    attempts, model = inputs.stream("article_vectors", spread=True), inputs.clustering("kmeans")
-    return jobs.cluster_assignments(attempts, model, CLUSTER_CLASSES["kmeans"], Store(spark, output_dir)).catch_up()
+    inputs = Inputs(spark, data_dir, store_dir)
+    attempts, model = inputs.stream("article_vectors", spread=True), inputs.clustering("kmeans", version)
+    return jobs.cluster_assignments(attempts, model, Store(spark, output_dir)).catch_up()
 
 
 LATEST_ASSIGNMENTS_SQL = f"""

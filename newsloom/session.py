@@ -5,8 +5,9 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -82,6 +83,15 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(files.escape_glob(folder))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a block, so that several actions compute it once."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it came in an archive already."""
     context = spark.sparkContext

@@ -5,15 +5,17 @@ only once its empty ``_COMMITTED`` file exists, and creating a file is atomic on
 so a reader sees the previous version or the whole new one. Nothing is ever overwritten or deleted.
 """
 
+import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom import files
@@ -73,6 +75,11 @@ class Store:
         matches = filter(None, map(_COMMITTED_FOLDER.search, sorted(markers)))
         return {int(match[2]): f"{self.root}/{name}/{match[1]}" for match in matches}
 
+    def names(self, kind: str) -> list[str]:
+        """The names directly under a folder such as ``models``."""
+        paths = files.glob(self.spark, f"{files.escape_glob(f'{self.root}/{kind}')}/*")
+        return sorted(path.rpartition("/")[2] for path in paths)
+
     def versions(self, name: str) -> list[int]:
         """The numbers of the complete versions, rising."""
         return sorted(self._folders(name))
@@ -127,16 +134,42 @@ class Store:
             yield Run(self, f"runs/{job}/stages-{ending.number}")
 
 
+def _content_of(frame: DataFrame) -> tuple:
+    """The schema, the number of rows and the sum of their hashes, which no order or partitioning changes."""
+    columns = [frame[place] for place in range(len(frame.columns))]
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return frame.schema.simpleString(), *frame.agg(F.count("*"), F.sum(row_hash.cast("decimal(20)"))).first()
+
+
 @dataclass(frozen=True)
 class Run:
-    """Remembers under ``name`` which stages of one run have finished."""
+    """Remembers under ``name`` which stages of one run have finished, and with which arguments."""
 
     store: Store
     name: str
-
-    def stage(self, stage: str, action: Callable[[], Outputs]) -> Outputs:
-        """Run a stage unless it has already finished; either way, give what it published."""
-        store, record = self.store, f"{self.name}/{stage}"
-        if not store.versions(record):
-            store.publish(record, facts={role: [version.name, version.number] for role, version in action().items()})
-        return {role: store.load(name, number) for role, (name, number) in store.load(record).facts.items()}
+    _contents: dict[DataFrame, tuple] = field(default_factory=dict, repr=False)
+
+    def _describe(self, argument: object) -> object:
+        """Tables count by their content, objects by their ``source_tables``, and all else by its ``repr``."""
+        if isinstance(argument, DataFrame):
+            if argument not in self._contents:
+                self._contents[argument] = _content_of(argument)
+            return self._contents[argument]
+        if hasattr(argument, "source_tables"):
+            return list(map(self._describe, argument.source_tables))
+        return None if isinstance(argument, Store) else argument
+
+    def stage(self, stage: str, action: partial[Outputs]) -> Outputs:
+        """Run a stage unless it has finished with equal inputs and settings; either way, give what it published."""
+        given = dict(enumerate(action.args)) | action.keywords
+        arguments = {name: self._describe(value) for name, value in given.items()}
+        fingerprint = hashlib.sha256(repr(arguments).encode()).hexdigest()[:24]
+        store, record = self.store, f"{self.name}/{stage}-{fingerprint}"
+        if store.versions(record):
+            published = store.load(record).facts
+            # If another attempt has published since, readers of the latest versions would not get this stage's.
+            if all(store.versions(name)[-1] == number for name, number in published.values()):
+                return {role: store.load(name, number) for role, (name, number) in published.items()}
+        outputs = action()
+        store.publish(record, facts={role: [version.name, version.number] for role, version in outputs.items()})
+        return {role: store.load(version.name, version.number) for role, version in outputs.items()}

@@ -5,13 +5,11 @@ the ids of scorings. Wide rows are settled by their table instead, so article bo
 state store and a batch writes no more than its own rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.keys import digest
-from newsloom.functions.scores import class_name, confidence, likeliest_class
+from newsloom.functions.scores import confidence, likeliest_class
 from newsloom.functions.text import combined, has_text
 from newsloom.models.classifier import CLASSIFY_THRESHOLD, TextClassifier
 from newsloom.models.clustering import ClusterModel
@@ -20,7 +18,7 @@ from newsloom.operators.joins import lookup
 from newsloom.operators.lexicon import Lexicon
 from newsloom.operators.ordering import earliest
 from newsloom.plans.embed import OFFLINE_MODEL, EmbeddingModel
-from newsloom.session import checkpoint, concurrently
+from newsloom.session import cached, checkpoint, concurrently
 from newsloom.small_tables import fits_broadcast
 from newsloom.sources import embeddings, feed
 from newsloom.sources.keyed_table import KeyedTable
@@ -34,12 +32,12 @@ def newest_posts(fetches: DataFrame, store: Store) -> LiveTable:
     quarantine = KeyedTable(store, "quarantine/streamed_fetches", ["fetch_id"])
 
     def absorb(batch: DataFrame, batch_id: int | None) -> None:
-        parsed = feed.parse_fetches(batch)
-        concurrently(
-            store.spark,
-            lambda: table.upsert(feed.newest_posts(feed.flatten_posts(parsed)), batch_id, one_per_key=True),
-            lambda: quarantine.upsert(feed.rejected_fetches(parsed), batch_id),
-        )
+        with cached(feed.parse_fetches(batch)) as parsed:
+            concurrently(
+                store.spark,
+                lambda: table.upsert(feed.newest_posts(feed.flatten_posts(parsed)), batch_id, one_per_key=True),
+                lambda: quarantine.upsert(feed.rejected_fetches(parsed), batch_id),
+            )
 
     return LiveTable(fetches, table, absorb)
 
@@ -84,22 +82,19 @@ def classified_articles(
     return LiveTable(articles, table, absorb)
 
 
-def cluster_assignments(
-    attempts: DataFrame, model: ClusterModel, cluster_classes: Sequence[str], store: Store
-) -> LiveTable:
+def cluster_assignments(attempts: DataFrame, model: ClusterModel, store: Store) -> LiveTable:
     """Every article's cluster by its last usable vector; unusable attempts are quarantined."""
     table = KeyedTable(store, "tables/cluster_assignments", ["doc_id"], ["attempt"])
     quarantine = KeyedTable(store, "quarantine/streamed_vectors", ["doc_id", "attempt"])
 
     def absorb(batch: DataFrame, batch_id: int | None) -> None:
-        decoded = embeddings.decode_attempts(batch, model.projection.width)
-        assigned = model.assign_articles(embeddings.usable_attempts(decoded))
-        named = assigned.withColumn("category", class_name("cluster", cluster_classes))
-        concurrently(
-            store.spark,
-            lambda: table.upsert(named, batch_id, one_per_key=True),
-            lambda: quarantine.upsert(embeddings.rejected_attempts(decoded), batch_id),
-        )
+        with cached(embeddings.decode_attempts(batch, model.projection.width)) as decoded:
+            named = model.assign_articles(embeddings.usable_attempts(decoded)).withColumn("category", model.category())
+            concurrently(
+                store.spark,
+                lambda: table.upsert(named, batch_id, one_per_key=True),
+                lambda: quarantine.upsert(embeddings.rejected_attempts(decoded), batch_id),
+            )
 
     return LiveTable(attempts, table, absorb)
 

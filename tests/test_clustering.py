@@ -1,6 +1,7 @@
 """Fitting, testing and naming clusterings."""
 
 from collections import Counter
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
@@ -74,6 +75,13 @@ def test_too_few_points_are_an_error(spark):
     assert sorted(kmeans.fit_single_start(three_distinct, unscaled(1)).sizes) == [0, 1, 2, 2]
 
 
+def test_a_fit_never_has_an_empty_cluster(spark, monkeypatch):
+    lloyd = kmeans._lloyd
+    monkeypatch.setattr(kmeans, "_lloyd", lambda rows, scaler, starts, *rest: lloyd(rows, scaler, starts + 1e6, *rest))
+    with pytest.raises(ValueError, match="empty cluster"):
+        kmeans.fit_kmeans(vector_table(spark, [[0], [1], [2], [3]]), unscaled(1))
+
+
 def test_ties_go_to_the_lower_cluster_and_an_empty_cluster_stays(spark):
     model = model_with([4], [0], [100])
     assert keyed(model.assign(vector_table(spark, [[2], [1]])), "doc_id", "cluster") == {0: 0, 1: 1}
@@ -172,6 +180,15 @@ def test_training_and_evaluating_in_one_run(spark, sample_dir, store, monkeypatc
     assert np.mean([row["prediction"] == row["target"] for row in result.values()]) >= least_accuracy
 
 
+def test_holding_out_by_body(spark, awkward_dir, store):
+    inputs, corpus = Inputs(spark, awkward_dir), Corpus(awkward_dir)
+    tables = inputs.read("articles"), inputs.attempts(), inputs.read("hand_labels")
+    outputs = unsupervised.cluster_corpus(*tables, store, replace(unsupervised.REDUCED, holdout_by="content"))
+    bodies = {label["content"] for label in corpus.labels}
+    expected = {n for n, row in corpus.articles.items() if row["content"] not in bodies and n in corpus.vectors}
+    assert set(keyed(outputs["dataset"].table("articles"), "doc_id")) == expected != set(corpus.training_ids)
+
+
 def test_evaluation_needs_a_stored_model(spark, tmp_path):
     with pytest.raises(NotPublishedError, match="kmeans_pca"):
         clustering.evaluate_clusters_pca(spark, write_tables(tmp_path, {}))
@@ -234,15 +251,16 @@ def candidates(corpus, name="kmeans"):
 
 def test_samples_and_prompts(spark, data_dir, corpus):
     members, draws = candidates(corpus), {}
-    places = [(c, n + 1) for c, size in sorted(Counter(members.values()).items()) for n in range(min(size, 5))]
-    for query in (clustering.cluster_previews, clustering.sample_per_cluster):
+    sizes = sorted(Counter(members.values()).items())
+    for query, n_taken in ((clustering.cluster_previews, 5), (clustering.sample_per_cluster, 0)):
+        places = [(cluster, n + 1) for cluster, size in sizes for n in range(min(size - n_taken, 5))]
         rows = rows_of(query(spark, data_dir).orderBy("cluster", "draw_no"))
         draws[query] = [row["doc_id"] for row in rows]
         assert [(row["cluster"], row["draw_no"]) for row in rows] == places
         assert len(set(draws[query])) == len(rows)
         assert all(row["cluster"] == members[row["doc_id"]] for row in rows)
         assert all(row["preview"] == corpus.plain[row["doc_id"]][:120] for row in rows)
-    assert draws[clustering.cluster_previews] != draws[clustering.sample_per_cluster]
+    assert set(draws[clustering.cluster_previews]).isdisjoint(draws[clustering.sample_per_cluster])
 
     expected = []
     for cluster in set(members.values()):

@@ -2,14 +2,25 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.__main__ import all_queries, main
-from tests.support import rows_of
+from newsloom.sources import embeddings, feed
+from tests.support import read_rows, rows_of
 
 QUERIES = all_queries()
-TRAINED_FROM_EXAMPLES = {"boosted_fit", "boosted_fit_regularized", "pseudo_label", "self_train", "train_classifiers"}
+TRAINED_FROM_EXAMPLES = {
+    "boosted_fit",
+    "boosted_fit_regularized",
+    "pseudo_label",
+    "self_train",
+    "train_classifiers",
+    "retrain_and_categorize",
+}
 FITTED_TO_VECTORS = {
+    "feed_to_clusters",
     "kmeans_fit",
     "reduced_kmeans",
     "cluster_corpus",
@@ -62,9 +73,33 @@ def test_per_article_work_is_one_visit_to_python_and_no_shuffle(spark, awkward_d
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize(("name", "parser"), [("embedding_table_load", "from_json"), ("feed_flatten", "parseJson")])
-def test_json_is_parsed_once(spark, awkward_dir, capsys, name, parser):
-    assert plan_of(QUERIES[name](spark, awkward_dir), capsys, "formatted").count(parser) == 1
+@pytest.mark.parametrize(
+    ("name", "module", "parser"),
+    [
+        ("embedding_table_load", embeddings, "parse_vector"),
+        ("stream_cluster_assign", embeddings, "parse_vector"),
+        ("feed_flatten", feed, "_whole_json"),
+        ("feed_merge", feed, "_whole_json"),
+        ("stream_feed_upsert", feed, "_whole_json"),
+        ("attach_labels", embeddings, "parse_vector"),
+    ],
+)
+def test_json_is_parsed_once_and_only_where_needed(spark, awkward_dir, monkeypatch, name, module, parser):
+    n_parsed, parse = spark.sparkContext.accumulator(0), getattr(module, parser)
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        n_parsed.add(len(texts))
+        return texts
+
+    monkeypatch.setattr(module, parser, lambda text: F.when(counted(text).isNotNull(), parse(text)))
+    rows_of(QUERIES[name](spark, awkward_dir))
+    needed = read_rows(awkward_dir, "feed_pages" if module is feed else "article_vectors")
+    if name == "attach_labels":
+        bodies = {row["content"] for row in read_rows(awkward_dir, "hand_labels")}
+        labelled = {row["doc_id"] for row in read_rows(awkward_dir, "articles") if row["content"] in bodies}
+        needed = [row for row in needed if row["doc_id"] in labelled]
+    assert 0 < n_parsed.value <= len(needed)
 
 
 @pytest.mark.parametrize("name", ["clustered_projection", "categorize_corpus", "confidence_filter", "alignment_audit"])
@@ -81,3 +116,10 @@ def test_the_command_line_runs_a_query(spark, awkward_dir, store, capsys):
     assert "|label_id|" in capsys.readouterr().out
     assert store.load("results/label_encode").table("rows").columns == ["label_id", "target", "code"]
     assert store.versions("models/label_codes") == [1]
+
+
+def test_the_command_line_takes_an_encoder(spark, awkward_dir, store):
+    encoder = "newsloom.operators.embedding:HashingEncoder"
+    main(["embed_documents", "--data", awkward_dir, "--output", store.root, "--encoder", encoder])
+    rows = rows_of(store.load("results/embed_documents").table("rows"))
+    assert {len(row["embedding"]) for row in rows} == {64}

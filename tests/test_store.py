@@ -1,6 +1,7 @@
 """Versioned outputs and keyed tables."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -46,6 +47,21 @@ def test_unknown_names_versions_and_parts_fail_clearly(store):
         store.load("known").table("rows")
 
 
+def test_a_stage_is_skipped_only_with_equal_inputs_and_settings(spark, store):
+    def publish(rows, note):
+        return {"dataset": store.publish("copy", {"rows": rows}, {"note": note})}
+
+    def stopped_run(rows, note):
+        with pytest.raises(ConnectionError), store.run("job") as run:
+            outputs = run.stage("copying", partial(publish, rows, note=note))
+            raise ConnectionError("stopped")
+        return outputs["dataset"].number
+
+    attempts = [(spark.range(9), "a"), (spark.range(9).repartition(2), "a"), (spark.range(1, 10), "a")]
+    attempts += [(spark.range(1, 10), "b"), (spark.range(9), "a")]
+    assert [stopped_run(*attempt) for attempt in attempts] == [1, 1, 2, 3, 4]
+
+
 def test_a_reloaded_clustering_is_identical(store):
     numbers = np.random.default_rng(0).normal
     model = ClusterModel(Projection(numbers(size=5), numbers(size=5) ** 2, numbers(size=(2, 5))), numbers(size=(4, 2)))
