@@ -5,9 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.operators.joins import lookup
+from newsloom.operators.ordering import RANGE, running_totals, with_ranges
+from newsloom.session import checkpoint
+
 TURNS_PER_ROW = 1024
 
-_LAST_TURN = 2**63 - 1
+_SIDES = ("chosen", "rejected")
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -45,19 +50,37 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance, lambda state: state["spans"])
 
 
-def _turns(conversations: DataFrame, side: str, turns_per_row: int) -> DataFrame:
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.call_function("div", turn, F.lit(turns_per_row)).alias("stretch"),
-        F.struct(turn.alias("turn"), role.alias("role"), text.alias("text")).alias(side),
+        F.lit(side).alias("side"),
+        F.isnull("turn").alias("is_unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
 
 
+def _with_stretches(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add ``stretch``, which goes up after every ``turns_per_row`` turns of a side.
+
+    Most conversations are a single stretch. Only longer ones are ranked, in many ranges at once.
+    """
+    sizes = turns.groupBy("conv_id", "side").count()
+    long_ids = checkpoint(sizes.where(F.col("count") > turns_per_row).select("conv_id").distinct())
+    if not long_ids.count():
+        return turns.withColumn("stretch", F.lit(0))
+    short, long = (lookup(turns, long_ids, "conv_id", how, salt_by="turn") for how in ("left_anti", "left_semi"))
+    in_ranges = with_ranges(long.distinct(), ["conv_id", "side", *_TURN_ORDER])
+    ranked = running_totals(in_ranges, ["conv_id", "side"], RANGE, _TURN_ORDER, {"place": F.lit(1)})
+    stretch = F.floor((F.col("place") - 1) / turns_per_row).alias("stretch")
+    return short.withColumn("stretch", F.lit(0)).unionByName(ranked.select(*turns.columns, stretch))
+
+
 def _in_order(side: str) -> Column:
     """The distinct turns of one side by their numbers, which are then dropped: only role and text are compared."""
-    return F.transform(F.sort_array(F.collect_set(side)), lambda turn: turn.dropFields("turn")).alias(side)
+    own = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct(*_TURN_ORDER))))
+    return F.transform(own, lambda turn: turn.dropFields("is_unnumbered", "turn")).alias(side)
 
 
 def format_preferences(
@@ -69,18 +92,16 @@ def format_preferences(
     ``part``, ``n_prompt_turns``, ``prompt``, the completions ``chosen`` and ``rejected``, their loss spans
     ``chosen_mask`` and ``rejected_mask``, and ``trainable``, which says that both completions have such a span.
 
-    A row covers at most ``turns_per_row`` turn numbers, so no conversation is gathered without bound. A longer one
-    goes on in parts 1, 2 and so on, whose texts join up column by column; its sides must be numbered alike.
+    A row holds at most ``turns_per_row`` turns of each side, so no conversation is gathered without bound. A longer
+    one goes on in parts 1, 2 and so on, whose texts join up column by column.
 
     Repeated rows count once, and different rows with one turn number are ordered by role and text. A null turn
-    comes last, in a part of its own; a null role is ``unknown`` and a null text empty. Rows without ``conv_id``
-    are left out. A side that is missing or ends with the prompt has an empty completion. Empty tables give no rows.
+    comes last, a null role is ``unknown`` and a null text empty. Rows without ``conv_id`` are left out. A side that
+    is missing or ends with the prompt has an empty completion. Empty tables give no rows.
     """
-    sides = ("chosen", "rejected")
-    turns = _turns(chosen, "chosen", turns_per_row)
-    turns = turns.unionByName(_turns(rejected, "rejected", turns_per_row), allowMissingColumns=True)
-    stretches = turns.groupBy("conv_id", "stretch").agg(*map(_in_order, sides))
-    agreements = F.array_append(F.zip_with(*sides, lambda one, other: one.eqNullSafe(other)), False)
+    turns = _with_stretches(_turns(chosen, "chosen").union(_turns(rejected, "rejected")), turns_per_row)
+    stretches = turns.groupBy("conv_id", "stretch").agg(*map(_in_order, _SIDES))
+    agreements = F.array_append(F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other)), False)
     stretches = stretches.withColumn("n_equal", F.array_position(agreements, False).cast("int") - 1)
 
     def last_trained(side: str) -> Column:
@@ -93,14 +114,14 @@ def format_preferences(
     differs = (F.col("chosen") != F.col("rejected")).alias("differs")
     n_prompt_turns = F.when(F.max("differs").over(earlier), 0).otherwise(F.col("n_equal"))
     shared = F.col("n_prompt_turns")
-    is_trained = [F.max(F.col(side) > shared).over(pair) for side in sides]
+    is_trained = [F.max(F.col(side) > shared).over(pair) for side in _SIDES]
     forks = (
-        stretches.select("conv_id", "stretch", "n_equal", differs, *map(last_trained, sides))
+        stretches.select("conv_id", "stretch", "n_equal", differs, *map(last_trained, _SIDES))
         .withColumns({"part": F.row_number().over(pair.orderBy("stretch")) - 1, "n_prompt_turns": n_prompt_turns})
         .select("conv_id", "stretch", "part", shared, (is_trained[0] & is_trained[1]).alias("trainable"))
     )
 
-    completions = {side: F.slice(side, shared + 1, F.size(side)) for side in sides}
+    completions = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
     return stretches.join(forks.hint("merge"), ["conv_id", "stretch"]).select(
         "conv_id",
         "part",

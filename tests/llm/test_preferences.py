@@ -54,13 +54,16 @@ def test_random_pairs(spark, turns_per_row):
         assert {row["trainable"] for row in rows} == {bool(trained(rows, "chosen") and trained(rows, "rejected"))}
 
 
-def test_awkward_rows(spark):
+@pytest.mark.parametrize(("turns_per_row", "n_parts"), [(1024, 1), (1, 4)])
+def test_awkward_rows(spark, turns_per_row, n_parts):
     long_reply = prose(0, 50_000)
-    chosen = [(1, 0, None, None), (1, 0, None, None), (1, 1, "bot", "b"), (1, 1, "bot", "a"), (1, None, "bot", long_reply)]
+    chosen = [(1, 0, None, None)] * 2 + [(1, 1, "bot", "b"), (1, 1, "bot", "a"), (1, None, "bot", long_reply)]
     rejected = [(1, 10, "unknown", ""), (1, 20, "bot", "a"), (1, 30, "bot", "c"), (None, 0, "bot", "lost")]
-    first, last = formatted(spark, chosen, rejected, template=ChatTemplate("[", ":", "]", "", "bot"))
-    assert (first["prompt"], first["chosen"], first["rejected"]) == ("[unknown:][bot:a]", "[bot:b]", "[bot:c]")
-    assert (last["prompt"], trained([last], "chosen"), last["rejected"]) == ("", [f"{long_reply}]"], "")
+    template = ChatTemplate("[", ":", "]", "", "bot")
+    rows = formatted(spark, chosen, rejected, template=template, turns_per_row=turns_per_row)
+    texts = ["".join(row[name] for row in rows) for name in ("prompt", "chosen", "rejected")]
+    assert texts == ["[unknown:][bot:a]", f"[bot:b][bot:{long_reply}]", "[bot:c]"]
+    assert (trained(rows, "chosen"), len(rows)) == (["b]", f"{long_reply}]"], n_parts)
 
 
 def test_empty_tables_and_a_plan_without_python(spark, capsys):
