@@ -1,8 +1,8 @@
 """Mix sources to target weights, in blocks of a fixed number of tokens. Tokens are words here.
 
 Each source's documents are laid end to end in a seeded order and cut into blocks. ``schedule`` draws a block for
-every slot of the output, and the two meet in a join on the block's index. All of this works on spans of words, so
-the texts are shuffled only when an output needs them.
+every slot of the output, and the two meet in a join on the block's index. Up to there a block is a list of word
+spans; only the spans that were drawn are then cut from the texts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -75,28 +75,28 @@ class Mix:
     sizes: DataFrame
     pieces: DataFrame
 
-    def usage(self) -> DataFrame:
-        """Per document: its ``size``, its source's size and ``target``, and the words ``taken``, repeats counted."""
-        taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    def usage(self, blocks: DataFrame) -> DataFrame:
+        """Per document: its ``size``, its source's size and ``target``, and its words ``taken`` into these blocks."""
+        counted = blocks.select(F.inline("pieces")).select("doc_id", _count_words("text").alias("n_words"))
+        taken = counted.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         used = join_by_id(self.sizes, taken, "doc_id", "left")
         return used.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
     def _with_texts(self, spans: DataFrame) -> DataFrame:
         """One row per ``span``, with its ``text`` and the other columns of its document as ``row``."""
-        others = [name for name in self.docs.columns if name != "text"]
-        docs = self.docs.select("doc_id", F.struct(*others).alias("row"), text_or_empty())
+        docs = self.docs.select("doc_id", F.struct("*").dropFields("text").alias("row"), text_or_empty())
         wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns)).alias("span"))
         texts = _cut_words("text", "span.first_word", "span.n_words").alias("text")
         cut = join_by_id(docs, wanted, "doc_id").select("row", "span", texts)
         return cut.select("row", F.inline(F.arrays_zip("span", "text")))
 
     def blocks(self) -> DataFrame:
-        """The training sequences: ``shard``, ``slot``, ``source``, the block's ``tokens`` and their ``doc_ids``."""
+        """The training sequences: ``shard``, ``slot``, ``source``, ``tokens``, and their ``pieces`` (doc_id, text)."""
         piece = F.struct("span.offset", "row.doc_id", "text")
         slots = self._with_texts(self.pieces).select("span.shard", "span.slot", "row.source", piece.alias("piece"))
-        packed = slots.groupBy("shard", "slot", "source").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-        tokens = F.regexp_extract_all(F.array_join("pieces.text", " "), F.lit(WORD), 0)
-        return packed.select("shard", "slot", "source", tokens.alias("tokens"), F.col("pieces.doc_id").alias("doc_ids"))
+        gathered = slots.repartition("shard", "slot").groupBy("shard", "slot", "source")
+        packed = gathered.agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        return packed.withColumn("tokens", F.regexp_extract_all(F.array_join("pieces.text", " "), F.lit(WORD), 0))
 
     def documents(self) -> DataFrame:
         """The mix in the columns of the input: one row per epoch and unbroken stretch taken from a document.

@@ -18,6 +18,7 @@ from newsloom.llm.secret_scan import SHAPE_RULES, scan_secrets
 from newsloom.llm.simhash import near_duplicate_groups
 from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.session import scratch_folder
+from newsloom.sources.store import Store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -28,7 +29,7 @@ def rotating_weights(sources: list[str | None]) -> list[float]:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it holds a benchmark item, with the figures of its strongest hit."""
+    """Tell for every document whether it holds a benchmark item, with the figures of its strongest leak."""
     tables = CorpusTables(spark, data_dir)
     overlaps = find_overlaps(tables.spread("documents"), split_items(tables.read("benchmark")))
     return flag_documents(tables.read("documents"), overlaps)
@@ -133,9 +134,16 @@ def repeated_lines(spark: SparkSession, data_dir: str, min_run: int = MIN_RUN) -
     return delete_repeated_runs(CorpusTables(spark, data_dir).spread("documents"), min_run).drop("removed_lines")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources by the default weights, and tell how many words the mix takes from each document."""
-    return mix_sources(CorpusTables(spark, data_dir).read("documents"), rotating_weights).usage()
+def source_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mix the sources by the default weights, and count each document's words in the blocks of the mix.
+
+    With an ``output_dir``, the blocks are published there.
+    """
+    mix = mix_sources(CorpusTables(spark, data_dir).read("documents"), rotating_weights)
+    blocks = mix.blocks()
+    if output_dir:
+        blocks = Store(spark, output_dir).publish("datasets/mix", {"blocks": blocks}).table("blocks")
+    return mix.usage(blocks)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

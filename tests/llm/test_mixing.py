@@ -57,7 +57,7 @@ def test_blocks_documents_and_usage_tell_the_same_story(spark):
     words = Counter(word for block in blocks for word in block["tokens"])
     assert sorted((block["shard"], block["slot"]) for block in blocks) == [divmod(n, 10) for n in range(len(blocks))]
     assert sum(len(block["tokens"]) != 16 for block in blocks) <= 4
-    assert all({sources[doc_id] for doc_id in block["doc_ids"]} == {block["source"]} for block in blocks)
+    assert all({sources[piece["doc_id"]] for piece in block["pieces"]} == {block["source"]} for block in blocks)
 
     def doc_of(word):
         return int(word.split(":")[0])
@@ -70,14 +70,14 @@ def test_blocks_documents_and_usage_tell_the_same_story(spark):
     assert all(row["text"] in rows[row["doc_id"]][1] and row["n_chars"] == len(row["text"]) for row in stretches)
     assert list(stretches[0]) == docs.columns
     with settings(spark, {"spark.sql.shuffle.partitions": "37"}):
-        again = keyed(mix_sources(docs.repartition(3), weights, chosen).usage(), "doc_id", "taken")
+        again = keyed(mix.usage(mix_sources(docs.repartition(3), weights, chosen).blocks()), "doc_id", "taken")
     assert Counter(again) == Counter(map(doc_of, words.elements()))
 
 
 def test_awkward_rows(awkward):
     rows = keyed_rows(awkward_documents())
     mix = mix_sources(awkward, queries.rotating_weights)
-    usage = keyed(mix.usage(), "doc_id")
+    usage = keyed(mix.usage(mix.blocks()), "doc_id")
     assert_follows_the_default_weights(usage, rows.values())
     copies = Counter((row["doc_id"], row["text"]) for row in rows_of(mix.documents()))
     tripled = [doc_id for doc_id, row in usage.items() if row["taken"] == 3 * row["size"] > 0]
@@ -86,7 +86,7 @@ def test_awkward_rows(awkward):
 
 def test_an_empty_table_and_bad_weights(awkward, no_documents):
     mix = mix_sources(no_documents, queries.rotating_weights)
-    assert mix.usage().isEmpty() and mix.blocks().isEmpty()
+    assert mix.usage(mix.blocks()).isEmpty() and mix.blocks().isEmpty()
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(awkward, {"web": -1})
 
