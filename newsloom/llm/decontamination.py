@@ -45,8 +45,9 @@ class LeakRules:
     passage earns ``min_score`` of the BM25 score that an entry has for its own text.
 
     The overlap of a question or answer is the share of its words that lie in runs of ``gram`` words which the
-    document has too. An item has leaked if both overlaps reach ``both_overlap``, or if one reaches
-    ``single_overlap`` in a part of ``telling_words`` or more, which is too long to be there by chance.
+    document has too. A retrieved item has leaked if both overlaps reach ``both_overlap``, if one reaches
+    ``single_overlap`` in a part of ``telling_words`` or more, which is too long to be there by chance, or if the
+    document quotes any ``quoted_words`` of it in a row.
     """
 
     stride: int = 64
@@ -55,6 +56,7 @@ class LeakRules:
     both_overlap: float = 0.6
     single_overlap: float = 0.8
     telling_words: int = 8
+    quoted_words: int = 13
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,19 +107,22 @@ class _ItemIndex:
         rules = self.rules
         grams_of_text = functools.cache(lambda n: np.sort(gram_hashes(words, n)))
 
+        def shared_runs(part: np.ndarray, n: int) -> np.ndarray:
+            return find_sorted(grams_of_text(n), gram_hashes(part, n))[0]
+
         def overlap(part: np.ndarray) -> float | None:
             if not len(part):
                 return None
             n = min(rules.gram, len(part))
-            shared, _ = find_sorted(grams_of_text(n), gram_hashes(part, n))
-            return len(np.unique(shared[:, None] + np.arange(n))) / len(part)
+            return len(np.unique(shared_runs(part, n)[:, None] + np.arange(n))) / len(part)
 
         for item, score in scores.items():
             parts = [self.words[self.offsets[i] : self.offsets[i + 1]] for i in (item, item + len(self.item_ids))]
             shares = [overlap(part) for part in parts]
             in_both = all(share >= rules.both_overlap for share in shares if share is not None)
             in_one = any(len(p) >= rules.telling_words and s >= rules.single_overlap for p, s in zip(parts, shares))
-            yield self.item_ids[item], score, *shares, in_both or in_one
+            is_quoted = any(shares) and len(shared_runs(np.concatenate(parts), rules.quoted_words)) > 0
+            yield self.item_ids[item], score, *shares, in_both or in_one or is_quoted
 
     def overlaps(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The verified hits of a batch of documents."""
@@ -184,13 +189,13 @@ def find_overlaps(
 
 
 def flag_documents(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Per distinct ``doc_id``: ``contaminated``, ``n_leaked`` items, and the figures of its strongest hit, if any.
+    """Per distinct ``doc_id``: ``contaminated``, ``n_leaked`` items, and the figures of its strongest leak, if any.
 
-    Of equally strong hits, that with the greatest ``item_id`` is shown. Null ids are left out.
+    Of equally strong leaks, that with the greatest ``item_id`` is shown. Null ids are left out.
     """
-    strongest = F.max(F.struct("leaked", "score", "question_overlap", "answer_overlap", "item_id")).alias("hit")
-    leaked_items = F.count_distinct(F.when(F.col("leaked"), F.struct("item_id"))).alias("n")
-    per_document = overlaps.groupBy("doc_id").agg(leaked_items, strongest)
+    strongest = F.max(F.struct("score", "question_overlap", "answer_overlap", "item_id")).alias("hit")
+    n_items = F.count_distinct(F.struct("item_id")).alias("n")
+    per_document = overlaps.where("leaked").groupBy("doc_id").agg(n_items, strongest)
     n_leaked = F.coalesce("n", F.lit(0))
     return join_by_id(docs.select("doc_id").dropna().distinct(), per_document, "doc_id", "left").select(
         "doc_id",

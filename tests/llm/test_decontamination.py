@@ -55,7 +55,7 @@ def test_planted_items_are_caught_and_lookalikes_are_not(spark, index_bytes):
     edited[11] = "changed"
     planted = {
         1: f"{question} {answer}",
-        2: f"“{question.upper().replace(' ', ', ')}” {prose(0, 200)} {answer}",
+        2: f"“{question.upper().replace(' ', ',\u00a0')}” {prose(0, 200)} {answer}",
         3: " ".join(edited),
         4: answer,
         5: "which moon of Tharn is largest: old Brim",
@@ -64,11 +64,13 @@ def test_planted_items_are_caught_and_lookalikes_are_not(spark, index_bytes):
         8: " ".join(sorted(f"{question} {answer}".split())),
         9: "Which moon of Tharn is largest? Yes, nobody knows",
         10: " ".join(question.split()[:6]),
+        11: " ".join(f"{question} {answer}".split()[8:27]),
     }
-    docs = documents(spark, {n: f"{prose(n, 40_000 if n == 1 else 17 * n)} {t} {prose(-n, 90)}" for n, t in planted.items()})
+    lead_ins = {n: prose(n, 40_000 if n == 1 else 17 * n) for n in planted}
+    docs = documents(spark, {n: f"{lead_ins[n]} {text} {prose(-n, 90)}" for n, text in planted.items()})
     rows = rows_of(find_overlaps(docs, table(spark, items, ITEMS), index_bytes=index_bytes))
     leaks = [(row["doc_id"], row["item_id"]) for row in rows if row["leaked"]]
-    assert sorted(leaks) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 3), (7, None)]
+    assert sorted(leaks) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 3), (7, None), (11, 1)]
     overlaps = {row["doc_id"]: (row["question_overlap"], row["answer_overlap"]) for row in rows}
     assert [overlaps[n] for n in (1, 3, 6, 8, 9)] == [(1, 1), (23 / 24, 0), (1, None), (0, 0), (1, 0)]
 
