@@ -53,10 +53,12 @@ NAME_HINTS = {
 }
 _HINT_OF_WORD = {word: hint for hint, words in NAME_HINTS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LANDMARKS = frozenset("article main nav header footer aside form dialog menu ul ol table blockquote figure".split())
 _CONTAINERS = _LANDMARKS | {"section", "body", ""}
 _CONTENT_MARKS = frozenset({"in:article", "in:main", "hint:content"})
+_PROSE_MARKS = _CONTENT_MARKS | {"in:heading", "in:table", "in:blockquote", "in:ul", "in:ol", "in:figure"}
 
 
 @dataclass(eq=False, slots=True)
@@ -68,7 +70,6 @@ class _Element:
     marks: frozenset[str]
     is_unseen: bool
     prose: float = 0.0
-    in_densest: bool = False
 
 
 @dataclass(slots=True)
@@ -82,7 +83,7 @@ class Block:
 @functools.lru_cache(maxsize=4096)
 def _hints(name: str) -> frozenset[str]:
     """What an attribute value suggests. In ``comment-body``, say, the second word does not mean the article."""
-    hints = {_HINT_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(name)} - {None}
+    hints = {_HINT_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(_OWN_HEADER.sub("", name))} - {None}
     return frozenset(f"hint:{hint}" for hint in hints - {"content"} or hints)
 
 
@@ -154,32 +155,70 @@ class _Splitter:
                 return
 
 
-def _mark_densest(page: _Splitter) -> None:
-    """Mark the subtree whose top holds the most unlinked text. Text that is named as something else counts less."""
+def _densest(page: _Splitter) -> _Element:
+    """The element whose children hold the most unlinked text. Text that is marked as something else counts less."""
     for text, linked, holder in page.leaves:
-        weight = len(text) * (1 - linked) * (1 if holder.marks <= _CONTENT_MARKS | {"in:table"} else 0.05)
-        holder.prose += weight / 2
+        weight = len(text) * (1 - linked) * 0.05 ** len(holder.marks - _PROSE_MARKS)
+        holder.prose += weight * (1.2 if holder.tag in _CONTAINERS or holder.tag == "td" else 0.5)
         if holder.parent:
             holder.parent.prose += weight
-    max(page.elements, key=lambda element: element.prose).in_densest = True
+    return max(page.elements, key=lambda element: element.prose)
+
+
+def _subtree(page: _Splitter, top: _Element | None) -> set[_Element]:
+    members = {top}
     for element in page.elements[1:]:
-        element.in_densest |= element.parent.in_densest
+        if element.parent in members:
+            members.add(element)
+    return members
+
+
+def _headline(page: _Splitter) -> int | None:
+    """The place of the block that is likeliest to be the article's title: the least cluttered top heading."""
+    headings = [
+        (len(holder.marks - _PROSE_MARKS), holder.tag, -len(text) * (holder.tag == "h1"), place)
+        for place, (text, _, holder) in enumerate(page.leaves)
+        if holder.tag in ("h1", "h2")
+    ]
+    return min(headings)[-1] if headings else None
+
+
+def _signed(page: _Splitter) -> set[_Element]:
+    """The boxes that open with a name, as reader comments do: a few words that are no heading and no sentence."""
+    opened, signed = set(), set()
+    for text, _, holder in page.leaves:
+        box = holder if holder.tag in _CONTAINERS or holder.tag in ("div", "li") else holder.parent
+        if box not in opened and holder.tag not in _HEADINGS and text.count(" ") < 3 and text[-1] not in ".!?":
+            signed.add(box)
+        opened |= {holder, holder.parent}
+    return signed & {holder.parent for _, _, holder in page.leaves}
 
 
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, in order."""
     page = _Splitter()
     page.read(html)
-    _mark_densest(page)
-    on_page = _CONTENT_MARKS & set().union(*{holder.marks for _, _, holder in page.leaves})
+    densest, headline = _densest(page), _headline(page)
+    title = page.elements[0] if headline is None else page.leaves[headline][2]
+    dense, near_dense, titled = (_subtree(page, top) for top in (densest, densest.parent, title.parent))
+    # A mark on both the title and the densest text belongs to a wrapper, such as a form around the whole page.
+    wrapping = densest.marks & title.marks - _CONTENT_MARKS if title.tag == "h1" else frozenset()
+    on_page = _CONTENT_MARKS & (densest.marks | title.marks)
+    signed = _signed(page)
+    threads = {box.parent for box in signed}
     blocks, previous = [], None
     for place, (text, linked, holder) in enumerate(page.leaves):
+        marks = holder.marks - wrapping
         features = [
-            *holder.marks,
-            *[f"outside:{mark}" for mark in on_page - holder.marks],
+            *marks,
+            *[f"outside:{mark}" for mark in on_page - marks],
+            f"signed:{holder in signed or holder.parent in signed}:{holder.parent in threads and holder not in dense}",
+            f"cluttered:{not marks <= _PROSE_MARKS}",
+            f"title:{title.tag}:{headline is not None and (place > headline) - (place < headline)}:{holder in titled}",
+            f"region:{holder in dense}:{holder in near_dense}:{holder in titled}",
             f"tag:{'div' if holder.tag in _CONTAINERS else holder.tag}",
             f"parent:{holder.parent and holder.parent.tag}",
-            f"densest:{holder.in_densest}:{bool(on_page)}",
+            f"densest:{holder in dense}:{bool(on_page)}",
             f"sibling:{previous is not None and previous.parent is holder.parent}",
             f"words:{min(text.count(' ').bit_length(), 7)}",
             f"links:{round(4 * linked)}",

@@ -63,7 +63,7 @@ def test_blocks(html, texts):
 
 
 def test_blocks_know_their_ancestors():
-    inside, after = page_blocks('<article><div id="userComments"><ul><li><a>a</a></article>b')
+    _, inside, after = page_blocks('<article><p>The story.<div id="userComments"><ul><li><a>a</a></article>b')
     assert {"in:article", "hint:comment", "in:ul", "tag:li", "links:4"} <= set(inside.features)
     assert {"outside:in:article", "links:0"} <= set(after.features)
 
@@ -81,7 +81,7 @@ def test_viterbi_and_forward_backward_equal_enumeration():
     chances, moves = [], np.zeros((2, 2))
     for scores in sequences:
         labellings = np.array(list(product((0, 1), repeat=len(scores))))
-        weights = np.exp([labels @ scores + sum(transitions[move] for move in pairwise(labels)) for labels in labellings])
+        weights = np.exp([one @ scores + sum(transitions[move] for move in pairwise(one)) for one in labellings])
         decoder = ChainModel({str(at): score for at, score in enumerate(scores.tolist())}, transitions.tolist())
         assert decoder.decode([[str(at), "unknown"] for at in range(len(scores))]) == list(labellings[weights.argmax()])
         chances += list(weights @ labellings / weights.sum())
