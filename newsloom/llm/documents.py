@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import join_by_id
+from newsloom.session import staged
 from newsloom.small_tables import fits_broadcast
 from newsloom.sources.tables import Tables, TableSpec
 
@@ -35,13 +36,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key, for operators that compare documents with each other.
 
-    Rows without an id are left out. Of rows that share one, the greatest by the other columns stays.
-    The ids are checked first, so the texts of a table that is already keyed are not shuffled.
+    Rows without an id are left out. Of rows that share one, that with the greatest ``text`` stays, and of those
+    the greatest as JSON. The ids are checked first, so the texts of a table that is already keyed are not shuffled.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().agg(F.max("count")).first()[0] in (None, 1):
         return named
-    return named.groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    rows = named.select(F.struct("*").alias("row"))
+    winner = F.max_by("row", F.struct("row.text", F.to_json(F.col("row").dropFields("text"))))
+    return staged(rows.groupBy("row.doc_id").agg(winner.alias("row")).select("row.*"), "keyed")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

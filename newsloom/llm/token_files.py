@@ -164,8 +164,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             for offsets, (doc_ids, sizes, tokens) in Shard(f"{folder}/{listed['shard']}").scan():
                 wide = tokens.astype("<i4")
-                checksums = [crc32(ids) for ids in np.split(wide, offsets[1:] - offsets[0])]
-                rows = {"doc_id": doc_ids, "start": listed["start"] + offsets, "n_tokens": sizes, "ids_crc32": checksums}
+                crcs = [crc32(ids) for ids in np.split(wide, offsets[1:] - offsets[0])]
+                rows = {"doc_id": doc_ids, "start": listed["start"] + offsets, "n_tokens": sizes, "ids_crc32": crcs}
                 yield pa.record_batch(rows | ({"ids": list_array(wide, sizes)} if with_ids else {}))
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + (", ids array<int>" if with_ids else "")

@@ -21,7 +21,8 @@ def table(spark, rows, schema):
     """The rows, given as tuples, with further columns whose names clash with the operators' own."""
     names = StructType.fromDDL(schema).names
     frame = local_table(spark, (dict(zip(names, row)) for row in rows), schema)
-    return frame.withColumns({name: F.lit("extra") for name in CLASHING if name not in names}).coalesce(2)
+    extras = {name: F.lit("extra") for name in CLASHING if name not in names}
+    return frame.withColumns(extras | {"odd.name": F.create_map(F.lit("key"), F.lit(1))}).coalesce(2)
 
 
 def documents(spark, texts):
@@ -39,9 +40,10 @@ def prose(seed, n_words, words_per_line=12):
 def awkward_documents():
     """Nulls in every column, empty and very long texts, copies, extreme ids, and rows that share an id."""
     passage, long_text = prose("passage", 70), prose("long", 30_000)
-    texts = [None, "", " \t\r\n\f\v", "one", "two words", "a b\x1cc \U0001f600 Ünï \x00 d", "echo " * 400]
-    texts += [passage, passage, passage.upper(), f"{prose(1, 30)}\n{passage}\n{prose(2, 30)}", f"{passage}\n\n{passage}"]
-    texts += [long_text, long_text[:90_000] + "!" + long_text[90_000:], "x" * 70_000, "x" * 49, "x" * 50, "#a$ <b>|\n" * 9]
+    texts = [None, "", " \t\r\n\f\v", "one", "two words", "a\u00a0b\x1cc \U0001f600 Ünï \x00 d", "echo " * 400]
+    texts += [passage, passage, passage.upper(), f"{prose(1, 30)}\n{passage}\n{prose(2, 30)}"]
+    texts += [f"{passage}\n\n{passage}", long_text, long_text[:90_000] + "!" + long_text[90_000:]]
+    texts += ["x" * 70_000, "x" * 49, "x" * 50, "#a$ <b>|\n" * 9]
     sources = [None, "web", "web", "books", "Zeta", "ärt"]
     rows = [(3 * n - 9, text, ["en", None][n % 2], sources[n % 6], None) for n, text in enumerate(texts)]
     rows += [(-(2**63), prose(3, 60), "en", "web", 1), (2**63 - 1, prose(3, 64), "en", "web", 1)]

@@ -26,7 +26,8 @@ def folder(tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     labelled = [*list(CLEAN)[::2], *list(JUNK)[::2]]
     pq.write_table(pa.table(list(zip(*ROWS)), list(DOCUMENT_COLUMNS)), path / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": labelled, "quality": [int(n in CLEAN) for n in labelled]}), path / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "quality": [int(n in CLEAN) for n in labelled]})
+    pq.write_table(labels, path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), path / "benchmark.parquet")
     return str(path)
 

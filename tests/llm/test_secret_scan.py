@@ -39,7 +39,7 @@ def spelled(number, alphabet, width):
 
 
 def test_the_prefilter_misses_nothing(spark):
-    pieces = [*" \n=:\"'_.é\U0001f600", "secret", "secre", "token", "ToKen", "toKen", "passwd", "PASSWORD", "api"]
+    pieces = [*" \n=:\"'_.é\U0001f600", "secret", "secre", "token", "ToKen", "to\u212aen", "passwd", "PASSWORD", "api"]
     pieces += ["key", "AKIA", "akia", "Z9Z9Z9Z9", "0123456789ab", "ABCDEF012345", "xyz", " = "]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(8000)]

@@ -47,7 +47,7 @@ def test_boundaries_take_nearly_the_least_space():
 @pytest.mark.parametrize("remembered_bytes", [0, 1 << 20])
 def test_encoding_by_words_equals_encoding_whole_texts(encode, monkeypatch, remembered_bytes):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", remembered_bytes)
-    pieces = [*"   \n\tab1.<é  　\x85\x1c\U0001f600", "'s", "the", "<|endoftext|>"]
+    pieces = [*"   \n\tab1.<é\u00a0\u2003\u3000\x85\x1c\U0001f600", "'s", "the", "<|endoftext|>"]
     chance, encoder = random.Random(0), tokenizing.TextEncoder(tokenizing.read_definition())
     for n_texts in (1, 2, 1500, 1, 1500):
         texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(n_texts)]
