@@ -71,7 +71,7 @@ class ClusterModel:
 
     @classmethod
     def from_record(cls, record: Mapping) -> "ClusterModel":
-        """The model with these ``means``, ``scales``, ``components`` (may be None), ``centroids`` and any ``classes``."""
+        """The model with these ``means``, ``scales`` and ``centroids``, and any ``components`` and ``classes``."""
         components = None if record["components"] is None else np.array(record["components"])
         projection = Projection(np.array(record["means"]), np.array(record["scales"]), components)
         return cls(projection, np.array(record["centroids"]), tuple(record.get("classes") or ()) or None)

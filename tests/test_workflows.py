@@ -66,7 +66,8 @@ def test_retrained_models_score_the_corpus_and_also_run_alone(spark, sample_dir,
     assert {doc_id for doc_id, row in result.items() if row["by_trees"]} == set(corpus.combined)
     earlier = corpus.categories("kmeans")
     for column, least in (("by_trees", 0.65), ("by_kmeans", 0.9), ("by_kmeans_pca", 0.6)):
-        assert np.mean([row[column] == earlier[n] for n, row in result.items() if row[column] and n in earlier]) >= least
+        agreements = [row[column] == earlier[n] for n, row in result.items() if row[column] and n in earlier]
+        assert np.mean(agreements) >= least
 
     alone = clustering.categorize_corpus(spark, sample_dir, store.root).drop("unanimous")
     assert keyed(alone, "doc_id") == result
