@@ -31,7 +31,8 @@ class NeighbourModel:
     """Naive Bayes: a lemma's frequency times the rate of each cue beside it.
 
     A share ``smoothing`` of every rate is spread evenly over all cues, so that a cue which was never
-    seen favours no lemma and leaves the choice to frequency.
+    seen favours no lemma and leaves the choice to frequency. But a lemma that was seen beside one of the
+    neighbours always beats one that was not, however frequent that is.
     """
 
     smoothing: float = 0.1
@@ -51,13 +52,20 @@ class NeighbourModel:
             options = lookup(paired, counts, "pair", "left", salt_by=row_id, is_small=is_small)
             rate = F.zeroifnull(F.col(f"n_{side}") / F.col("frequency"))
             log_odds += F.log((1 - self.smoothing) * rate + self.smoothing / (n_cues + 1))
-        best = F.min_by("lemma", F.struct(-log_odds, "lemma"))
+        # At either end of a document, the cue is just the name of its side.
+        is_attested = F.greatest(*[F.col(f"n_{side}").isNotNull() & (F.col(side) != side) for side in _SIDES])
+        best = F.min_by("lemma", F.struct(~is_attested, -log_odds, "lemma"))
         return options.groupBy(row_id, "position").agg(best.alias("lemma"))
 
 
 def _forms(lemma_forms: DataFrame) -> DataFrame:
-    """Per ``form``: its ``candidates``, and whether one of them ``is_contested``, here or under another form."""
-    pairs = lemma_forms.select("form", "lemma").distinct()
+    """Per ``form``: its ``candidates``, and whether one of them ``is_contested``, here or under another form.
+
+    A lemma that is not listed as a form is its own only candidate.
+    """
+    listed = lemma_forms.select("form", "lemma")
+    unlisted = join_by_id(listed.select(F.col("lemma").alias("form"), "lemma"), listed, "form", "left_anti")
+    pairs = listed.union(unlisted).distinct()
     ambiguous = pairs.groupBy("form").count().where("count > 1")
     contested = join_by_id(pairs, ambiguous, "form", "left_semi").select("lemma", F.lit(True).alias("is_contested"))
     marked = join_by_id(pairs, contested.distinct(), "lemma", "left").fillna(False)
@@ -68,9 +76,17 @@ def _forms(lemma_forms: DataFrame) -> DataFrame:
 
 def _patched(values: str, patches: Column) -> Column:
     """The array with the entries replaced that ``patches``, structs of ``position`` and ``lemma``, name."""
-    placed = F.transform(values, lambda value, position: F.struct(position.alias("position"), value.alias("lemma")))
-    replaced = F.transform(patches, lambda patch: patch.withField("lemma", F.get(values, patch["position"])))
-    merged = F.sort_array(F.concat(F.array_except(placed, replaced), patches))["lemma"]
+
+    def entry(position: Column, precedence: int, lemma: Column) -> Column:
+        return F.struct(position.alias("position"), F.lit(precedence).alias("precedence"), lemma.alias("lemma"))
+
+    def first_per_position(entries: Column) -> Column:
+        return F.filter(entries, lambda one, i: ~one["position"].eqNullSafe(F.get(entries, i - 1)["position"]))
+
+    new = F.transform(patches, lambda patch: entry(patch["position"], 0, patch["lemma"]))
+    old = F.transform(values, lambda value, position: entry(position, 1, value))
+    # As the element of an array, the sorted entries are computed once and not again for each of them.
+    merged = F.transform(F.array(F.sort_array(F.concat(new, old))), first_per_position)[0]["lemma"]
     return F.when(patches.isNull(), F.col(values)).otherwise(merged)
 
 

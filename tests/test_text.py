@@ -121,14 +121,14 @@ def test_context_decides_between_lemmas(spark, join_mode):
 
 def test_only_contested_tokens_reach_the_language_model(spark):
     def last_candidate(ambiguous, certain, row_id):
-        assert (ambiguous.count(), certain.count()) == (1, 1)
+        assert (ambiguous.count(), certain.count()) == (1, 2)
         return ambiguous.select(row_id, "position", F.array_max("candidates").alias("lemma"))
 
     forms = [("canto", "cantar"), ("canto", "canto"), ("cantei", "cantar"), ("casas", "casa")]
     lexicon = local_table(spark, ({"form": form, "lemma": lemma} for form, lemma in forms), "form string, lemma string")
-    documents = numbered(spark, "tokens array<string>", [["casas", "canto", "casas", "cantei", "eu"]])
+    documents = numbered(spark, "tokens array<string>", [["casas", "canto", "casas", "cantei", "eu", "cantar"]])
     result = lemmatize_in_context(documents, "id", lexicon, last_candidate)
-    assert result.first().lemmas == ["casa", "canto", "casa", "cantar", "eu"]
+    assert result.first().lemmas == ["casa", "canto", "casa", "cantar", "eu", "cantar"]
 
 
 def test_lemmas_in_context_follow_the_counts(spark, data_dir, corpus):
@@ -154,6 +154,8 @@ def test_lemmas_in_context_follow_the_counts(spark, data_dir, corpus):
         for lemma, (options, cues) in zip(result[doc_id], in_context(tokens), strict=True):
             assert lemma in options
             if len(options) > 1:
+                options = [one for one in options if any(together[one, cue] for cue in cues if cue[1])] or options
+                assert lemma in options
                 assert likelihood(lemma, cues) == pytest.approx(max(likelihood(one, cues) for one in options), abs=0)
 
 
