@@ -1,6 +1,7 @@
 """Find credentials: an Aho-Corasick pass finds keywords, patterns run only at those, and checksums confirm."""
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -86,15 +87,20 @@ class _Scanner:
         self.rules = rules
         self.patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         self.automaton = ahocorasick.Automaton()
+        uses = defaultdict(set)
         for number, rule in enumerate(rules):
-            for keyword in map(_fold, rule.keywords):
-                self.automaton.add_word(keyword, {*self.automaton.get(keyword, ()), (len(keyword) - 1, number)})
+            # Hits arrive by their ends. Cut to one length, a rule's keywords arrive by their starts as well.
+            length = min(map(len, rule.keywords))
+            for keyword in rule.keywords:
+                uses[_fold(keyword[:length])].add((length - 1, number))
+        for keyword, own_uses in uses.items():
+            self.automaton.add_word(keyword, own_uses)
         self.automaton.make_automaton()
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        hits = [(last - back, number) for last, uses in self.automaton.iter(_fold(text)) for back, number in uses]
+        hits = ((last - back, number) for last, uses in self.automaton.iter(_fold(text)) for back, number in uses)
         found, resume_at = [], [0] * len(self.rules)
-        for start, number in sorted(hits):
+        for start, number in hits:
             if start >= resume_at[number] and (match := self.patterns[number].match(text, start)):
                 rule, group = self.rules[number], match.re.groups
                 resume_at[number] = match.end()
