@@ -17,9 +17,11 @@ from newsloom.models.boosting.search import Iteration, Layout, SplitSearch
 from newsloom.models.boosting.settings import PLAIN, BoostingSettings
 from newsloom.models.forest import Forest, Node, Tree
 
-_MIN_GAIN = 1e-6
+ONE_TASK_SETTING = "spark.newsloom.oneTaskWeights"
 # A pass over this many non-zero weights takes less time than Spark needs to start a job with a shuffle.
-_WEIGHTS_WORTH_A_JOB = 1_000_000
+DEFAULT_ONE_TASK_WEIGHTS = 1_000_000
+
+_MIN_GAIN = 1e-6
 _WEIGHTS_WORTH_A_TASK = 100_000
 _MAX_ENTRIES_PER_SHARD = 4_000_000
 # Finished trees are replayed in every pass until this many iterations are added to the cached margins.
@@ -101,7 +103,7 @@ def fit_trees(examples: DataFrame, row_id: str, n_classes: int, settings: Boosti
     ).first()
     if not n_rows:
         raise ValueError("There are no training examples.")
-    is_tiny = n_rows + n_weights < _WEIGHTS_WORTH_A_JOB
+    is_tiny = n_rows + n_weights < int(examples.sparkSession.conf.get(ONE_TASK_SETTING, str(DEFAULT_ONE_TASK_WEIGHTS)))
     rows = examples.select(draw_order(row_id, settings.seed).alias("place"), "label", "features")
     rows = rows.coalesce(1 if is_tiny else (n_rows + n_weights) // _WEIGHTS_WORTH_A_TASK + 1)
 

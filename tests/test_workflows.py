@@ -14,7 +14,7 @@ from newsloom.queries import classification, clustering, features, ingest, workf
 from newsloom.sources.store import NotPublishedError
 from tests import brute_force
 from tests.brute_force import CLASSES, Corpus
-from tests.support import keyed, rows_of, run_sql, write_tables
+from tests.support import keyed, run_sql, write_tables
 
 
 def merged_corpus(folder, corpus):
