@@ -15,7 +15,7 @@ class TreeSettings:
     learning_rate: float = 0.2
     n_bins: int = 256
     l2: float = 1.0
-    min_hessian: float = 0.1
+    min_hessian: float = 1.0
 
 
 @dataclass(frozen=True)
