@@ -1,8 +1,10 @@
 """A BM25 inverted index that retrieves every entry above a threshold by block-max WAND.
 
 The algorithm is that of Ding and Suel (2011), with blocks aligned on entry numbers as in Dimopoulos, Nepomnyachiy
-and Suel (2013). Summed block maxima rule out most blocks without touching a posting; in the others, WAND's
-pivots skip the entries that cannot reach the threshold. Many queries take each step together.
+and Suel (2013). Summed block maxima rule out most ranges of entries without touching a posting; in the others, WAND's
+pivots skip the entries that cannot reach the threshold. An entry's commonest terms, which together earn at most half
+the threshold, are taken for granted in the first step, so their long lists are never walked. Many queries take each
+step together.
 """
 
 from collections.abc import Iterator
@@ -11,15 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from newsloom.llm.arrays import offsets_of, owners, portions, ranges, runs
+from newsloom.llm.arrays import find_sorted, offsets_of, owners, portions, ranges, runs
 
 K1 = 1.2
 B = 0.75
 
 _BLOCK_ENTRIES = 4
-_CELLS_AT_ONCE = 1 << 17
+_CELLS_AT_ONCE = 1 << 19
 # Bounds are lowered by this much, so that rounding never prunes an entry that is exactly at the threshold.
-_SLACK = 1e-7
+_SLACK = 1e-6
 
 
 class Hits(NamedTuple):
@@ -30,27 +32,39 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class _Leads(NamedTuple):
+    """From ``offsets[t]`` on, the ranges in which term ``t`` is not taken for granted, and its maximum in each."""
+
+    offsets: np.ndarray
+    ranges: np.ndarray
+    maxima: np.ndarray
+
+
 @dataclass(frozen=True)
 class Bm25Index:
-    """Postings by term and entry, cut into blocks.
+    """Postings in blocks, each of which holds one term in one range of entries.
 
     An impact is a term's BM25 weight in an entry, divided by the entry's score for its own text. A score is thus
-    between 0 and 1, and one threshold suits short and long entries. Term ``t`` has the hash ``terms[t]`` and the
-    blocks from ``term_offsets[t]``; block ``b`` has the postings from ``block_offsets[b]``.
+    between 0 and 1, and one threshold suits short and long entries. Term ``t`` has the hash ``terms[t]``; range ``r``
+    has the blocks from ``range_offsets[r]``, and block ``b`` the postings from ``block_offsets[b]``.
     """
 
     terms: np.ndarray
-    term_offsets: np.ndarray
-    block_numbers: np.ndarray
+    leads: _Leads
+    range_offsets: np.ndarray
+    block_terms: np.ndarray
     block_maxima: np.ndarray
     block_offsets: np.ndarray
     entries: np.ndarray
     impacts: np.ndarray
     n_entries: int
+    threshold: float
 
     @classmethod
-    def build(cls, words: np.ndarray, lengths: np.ndarray) -> "Bm25Index":
+    def build(cls, words: np.ndarray, lengths: np.ndarray, threshold: float) -> "Bm25Index":
         """Index one or more entries, given as their word hashes end to end and their numbers of words."""
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1.")
         n_entries = len(lengths)
         terms, term_of_word = np.unique(words, return_inverse=True)
         postings, counts = np.unique(term_of_word * n_entries + owners(lengths), return_counts=True)
@@ -58,32 +72,45 @@ class Bm25Index:
         n_holders = np.bincount(term)
         idf = np.log1p((n_entries - n_holders + 0.5) / (n_holders + 0.5))
         weights = idf[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[entries] / lengths.mean()))
-        impacts = weights / np.bincount(entries, weights)[entries]
-
-        blocks = entries // _BLOCK_ENTRIES
-        starts, sizes = runs(term, blocks)
-        term_offsets, maxima = offsets_of(np.bincount(term[starts])), np.maximum.reduceat(impacts, starts)
-        return cls(terms, term_offsets, blocks[starts], maxima, offsets_of(sizes), entries, impacts, n_entries)
-
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
-        """All hits of ``threshold`` or more. Query ``queries[i]`` has the term ``terms[i]``; repeats count once."""
+        impacts, in_range = weights / np.bincount(entries, weights)[entries], entries // _BLOCK_ENTRIES
+
+        # The impacts of an entry add up to 1, so the running sum stands at its number where the entry begins.
+        commonest_first = np.lexsort((idf[term], entries))
+        earned = np.cumsum(impacts[commonest_first]) - entries[commonest_first]
+        leading = np.sort(commonest_first[earned > threshold / 2])
+        starts, _ = runs(term[leading], in_range[leading])
+        lead_offsets = offsets_of(np.bincount(term[leading[starts]], minlength=len(terms)))
+        leads = _Leads(lead_offsets, in_range[leading[starts]], np.maximum.reduceat(impacts[leading], starts))
+
+        order = np.argsort(in_range, kind="stable")
+        term, entries, impacts, in_range = term[order], entries[order], impacts[order], in_range[order]
+        starts, sizes = runs(in_range, term)
+        blocks = term[starts], np.maximum.reduceat(impacts, starts), offsets_of(sizes)
+        range_offsets = offsets_of(np.bincount(in_range[starts]))
+        return cls(terms, leads, range_offsets, *blocks, entries, impacts, n_entries, threshold)
+
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[Hits]:
+        """All hits at or above the threshold. Query ``queries[i]`` has the term ``terms[i]``; repeats count once."""
         pairs = np.sort(queries << 32 | terms)
         pairs = pairs[runs(pairs)[0]]
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
         starts, n_terms = runs(queries)
-        first_blocks = self.term_offsets[terms]
-        n_blocks = self.term_offsets[terms + 1] - first_blocks
-        width = -(-self.n_entries // _BLOCK_ENTRIES)
-        for first, last in portions(np.add.reduceat(n_blocks, starts) + width, _CELLS_AT_ONCE):
+        first_leads = self.leads.offsets[terms]
+        n_leads, n_ranges = self.leads.offsets[terms + 1] - first_leads, len(self.range_offsets) - 1
+        for first, last in portions(np.add.reduceat(n_leads, starts) + n_ranges, _CELLS_AT_ONCE):
             part = slice(starts[first], starts[last - 1] + n_terms[last - 1])
-            blocks = ranges(first_blocks[part], n_blocks[part])
+            leads, asking = ranges(first_leads[part], n_leads[part]), queries[starts[first:last]]
             # A cell is one query against one range of entries.
-            cells = np.repeat(owners(n_terms[first:last]) * width, n_blocks[part]) + self.block_numbers[blocks]
-            is_live = (np.bincount(cells, self.block_maxima[blocks]) >= threshold - _SLACK)[cells]
-            for cell, entries, scores in self._wand(cells[is_live], blocks[is_live], threshold):
-                yield Hits(queries[starts[first + cell // width]], entries, scores)
-
-    def _wand(self, cells: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+            cells = np.repeat(owners(n_terms[first:last]) * n_ranges, n_leads[part]) + self.leads.ranges[leads]
+            live = np.flatnonzero(np.bincount(cells, self.leads.maxima[leads]) >= self.threshold / 2 - _SLACK)
+            first_blocks = self.range_offsets[live % n_ranges]
+            n_blocks = self.range_offsets[live % n_ranges + 1] - first_blocks
+            cells, blocks = np.repeat(live, n_blocks), ranges(first_blocks, n_blocks)
+            asked, _ = find_sorted(pairs[part], asking[cells // n_ranges] << 32 | self.block_terms[blocks])
+            for cell, entries, scores in self._wand(cells[asked], blocks[asked]):
+                yield Hits(asking[cell // n_ranges], entries, scores)
+
+    def _wand(self, cells: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Run WAND in every cell, with one cursor for each of the given blocks."""
         cursors = self.block_offsets[blocks]
         while len(cursors):
@@ -93,14 +120,14 @@ class Bm25Index:
             starts, sizes = runs(cells)
             bounds = np.cumsum(maxima)
             bounds -= np.repeat(bounds[starts] - maxima[starts], sizes)
-            pivots = np.minimum.reduceat(np.where(bounds >= threshold - _SLACK, at, self.n_entries), starts)
+            pivots = np.minimum.reduceat(np.where(bounds >= self.threshold - _SLACK, at, self.n_entries), starts)
 
             # A pivot is scored once no cursor is behind it; until then, those behind skip forward to it.
             is_scored = at[starts] == pivots
             targets = np.repeat(pivots + is_scored, sizes)
             scoring = np.flatnonzero(np.repeat(is_scored, sizes) & (at < targets))
             scores = np.bincount(owners(sizes)[scoring], self.impacts[cursors[scoring]], len(starts)).round(9)
-            is_hit = is_scored & (scores >= threshold)
+            is_hit = is_scored & (scores >= self.threshold)
             if is_hit.any():
                 yield cells[starts[is_hit]], pivots[is_hit], scores[is_hit]
 

@@ -86,7 +86,8 @@ class _ItemIndex:
         parts, places = owners(n_entries), ranges(np.zeros_like(n_entries), n_entries)
         self.item_of_entry = parts % max(len(items), 1)
         sizes = (lengths[parts] + places) // n_entries[parts]
-        self.index = Bm25Index.build(self.words[np.repeat(is_indexed, lengths)], sizes) if len(parts) else None
+        indexed_words = self.words[np.repeat(is_indexed, lengths)]
+        self.index = Bm25Index.build(indexed_words, sizes, rules.min_score) if len(parts) else None
 
     def _retrieve(self, words: np.ndarray, n_words: np.ndarray) -> dict[int, dict[int, float]]:
         """For each text with hits, the best score of every item that one of its passages retrieves."""
@@ -97,7 +98,7 @@ class _ItemIndex:
         steps, first = (known - offsets_of(n_words)[texts]) // stride, offsets_of(n_passages)[texts]
         passages = np.concatenate((first + np.maximum(steps - 1, 0), first + np.minimum(steps, n_passages[texts] - 1)))
         text_of_passage, best = owners(n_passages), {}
-        for hits in self.index.search(passages, np.tile(terms, 2), self.rules.min_score):
+        for hits in self.index.search(passages, np.tile(terms, 2)):
             for text, item, score in zip(text_of_passage[hits.queries], self.item_of_entry[hits.entries], hits.scores):
                 scores = best.setdefault(text, {})
                 scores[item] = max(score, scores.get(item, 0))

@@ -30,11 +30,11 @@ def bm25(query, entry, entries):
 def test_pruning_loses_no_entry_above_the_threshold(threshold):
     random = np.random.default_rng(0)
     entries = [(random.zipf(1.3, random.integers(1, 12)) % 60).tolist() for _ in range(45)]
-    index = Bm25Index.build(np.concatenate(entries), np.array([len(entry) for entry in entries]))
+    index = Bm25Index.build(np.concatenate(entries), np.array([len(entry) for entry in entries]), threshold)
     asked = [random.choice(len(index.terms), random.integers(1, 60)) for _ in range(60)]
     found = {
         (query, entry): score
-        for hits in index.search(owners([len(terms) for terms in asked]), np.concatenate(asked), threshold)
+        for hits in index.search(owners([len(terms) for terms in asked]), np.concatenate(asked))
         for query, entry, score in zip(*hits)
     }
     scores = {
