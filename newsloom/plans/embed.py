@@ -93,9 +93,9 @@ class _Instalments:
         return map(self._read, paths or [self.folder])
 
 
-def _made_from(model: EmbeddingModel, *texts: str) -> Column:
-    """A hash of the encoder and the texts. Spark's hash skips nulls, so their places are hashed too."""
-    return F.xxhash64(F.lit(identity_of(model.encoder)), *texts, *map(F.isnull, texts))
+def _made_from(model: EmbeddingModel, *columns: str) -> Column:
+    """A hash of the encoder and the columns. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(F.lit(identity_of(model.encoder)), *columns, *map(F.isnull, columns))
 
 
 def _lacking(wanted: DataFrame, table: KeyedTable) -> DataFrame:
@@ -144,7 +144,7 @@ def embed_corpus(
     table = KeyedTable(store, f"tables/{name}", ["doc_id"])
     is_rerun = table.exists()
     counted = model.count_tokens(articles.select("doc_id", *_ARTICLE_FIELDS))
-    counted = counted.withColumn(_MADE_FROM, _made_from(model, *_ARTICLE_FIELDS))
+    counted = counted.withColumn(_MADE_FROM, _made_from(model, *_ARTICLE_FIELDS, "n_tokens"))
     if is_rerun:
         counted = staged(counted, "counted")
         pending = _Instalments(_lacking(counted.where("fits"), table), model)
@@ -180,7 +180,7 @@ def backfill_embeddings(
         F.when(~has_vector, F.col("plain")).alias("plain"),
         "stored",
         F.array_size("stored").alias("width"),
-        F.when(has_vector, F.xxhash64("stored")).otherwise(_made_from(model, "plain")).alias(_MADE_FROM),
+        F.when(has_vector, F.xxhash64("stored")).otherwise(_made_from(model, "plain", "n_tokens")).alias(_MADE_FROM),
     )
     wanted = staged(wanted, "backfill")
     misfit = wanted.where(F.col("width") != model.encoder.width).agg(F.max("width")).first()[0]

@@ -68,7 +68,11 @@ def fit_reduced_clustering(training: DataFrame, n_clusters: int) -> kmeans.KMean
     return kmeans.fit_single_start(training, projection, n_clusters)
 
 
-def _labelled_clusters(articles: DataFrame, attempts: DataFrame, labels: DataFrame, model: ClusterModel) -> DataFrame:
+def _labelled_clusters(
+    articles: DataFrame, attempts: DataFrame | None, labels: DataFrame, model: ClusterModel
+) -> DataFrame:
+    if attempts is None:
+        attempts = articles.select("doc_id", F.lit(1).alias("attempt"), "embedding").dropna(subset="embedding")
     pairs = corpus.attach_labels(articles, attempts, labels, model.assign_articles)
     return pairs.select("doc_id", "label_id", "target", "cluster")
 
@@ -83,7 +87,7 @@ def _with_best_classes(model: ClusterModel, pairs: DataFrame) -> ClusterModel:
 
 def cluster_corpus(
     articles: DataFrame,
-    attempts: DataFrame,
+    attempts: DataFrame | None,
     labels: DataFrame,
     store: Store,
     approach: Approach = FULL_WIDTH,
@@ -93,10 +97,13 @@ def cluster_corpus(
 
     The model is saved with its settings, with the classes that the hand labels give its clusters afterwards, and
     with the variance that its components explain. The report has a word cloud if there are ``stop_words``.
+    ``attempts`` is None for the output of ``embed_corpus``, whose articles carry their plain text and vector.
     """
     unlabelled = corpus.without_labelled(articles, labels, approach.holdout_by)
-    with_vectors = join_by_id(unlabelled, last_attempts(attempts), "doc_id", "left")
-    candidates = staged(with_vectors.select("doc_id", plain_text().alias("combined"), "embedding"), "candidates")
+    if attempts is not None:
+        with_vectors = join_by_id(unlabelled, last_attempts(attempts), "doc_id", "left")
+        unlabelled = with_vectors.withColumn("combined", plain_text())
+    candidates = staged(unlabelled.select("doc_id", "combined", "embedding"), "candidates")
     training = candidates.where(F.col("embedding").isNotNull())
     fit, n_skipped = concurrently(
         store.spark, partial(fit_clustering, training, approach), candidates.where(F.col("embedding").isNull()).count
@@ -173,14 +180,14 @@ def evaluate_clusters(
 
 
 def _evaluate_version(
-    articles: DataFrame, attempts: DataFrame, labels: DataFrame, store: Store, name: str, number: int
+    articles: DataFrame, attempts: DataFrame | None, labels: DataFrame, store: Store, name: str, number: int
 ) -> Outputs:
     return evaluate_clusters(articles, attempts, labels, ClusterModel.load(store, name, number), store, name)
 
 
 def training_stages(
     articles: DataFrame,
-    attempts: DataFrame,
+    attempts: DataFrame | None,
     labels: DataFrame,
     run: Run,
     approach: Approach = FULL_WIDTH,

@@ -18,7 +18,7 @@ from newsloom.queries.corpus import LABELLED_VECTORS_SQL
 from newsloom.queries.evaluation import CLASS_NAMES_SQL, REPORT_OF_PREDICTIONS_SQL
 from newsloom.queries.ingest import VECTORS_SQL
 from newsloom.queries.inputs import Inputs
-from newsloom.session import checkpoint
+from newsloom.session import checkpoint, staged
 from newsloom.small_tables import local_table
 from newsloom.sources.store import Store
 
@@ -221,7 +221,7 @@ REDUCED_REPORT_SQL = f"SELECT * EXCLUDE (model_name) FROM ({CLUSTERING_REPORTS_S
 
 
 def _train_and_evaluate(inputs: Inputs, store: Store, approach: unsupervised.Approach) -> DataFrame:
-    tables = inputs.spread("articles"), inputs.attempts(), inputs.read("hand_labels")
+    tables = inputs.spread("articles"), staged(inputs.attempts(), "vectors"), inputs.read("hand_labels")
     with store.run(approach.name) as run:
         outputs = unsupervised.training_stages(*tables, run, approach, inputs.read("stop_words"))
     return outputs["report"].table("predictions")

@@ -82,6 +82,7 @@ def test_per_article_work_is_one_visit_to_python_and_no_shuffle(spark, awkward_d
         ("feed_merge", feed, "_whole_json"),
         ("stream_feed_upsert", feed, "_whole_json"),
         ("attach_labels", embeddings, "parse_vector"),
+        ("train_and_evaluate_clusters_pca", embeddings, "parse_vector"),
     ],
 )
 def test_json_is_parsed_once_and_only_where_needed(spark, awkward_dir, monkeypatch, name, module, parser):
