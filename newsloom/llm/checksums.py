@@ -26,6 +26,12 @@ def has_crc32_suffix(token: str) -> bool:
     return _number(body[-6:], BASE62) == zlib.crc32(body[:-6].encode())
 
 
+def passes_luhn(number: str) -> bool:
+    """Whether a payment card's digits add up to a multiple of ten when every second one from the end is doubled."""
+    digits = [int(character) for character in reversed(number) if character.isdigit()]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
 def is_base58check(key: str) -> bool:
     """Whether the last four decoded bytes begin the double SHA-256 of the others."""
     number = _number(key, BASE58)

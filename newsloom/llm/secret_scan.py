@@ -51,6 +51,12 @@ CHECKSUM_RULES = (
         is_valid=checksums.has_crc32_suffix,
     ),
     Rule("npm", ("npm_",), r"npm_[A-Za-z0-9]{36}", is_valid=checksums.has_crc32_suffix),
+    Rule(
+        "card",
+        ("0" * 14, "0000 0000 0000", "0000-0000-0000"),
+        r"(?<!\d\.)\b[2-6]\d{3}(?:\d{10,15}|(?:[ -]\d{4}){3})\b",
+        is_valid=checksums.passes_luhn,
+    ),
     Rule(
         "wallet",
         ("xprv", "yprv", "zprv"),

@@ -1,4 +1,4 @@
-"""Running a query's reference SQL."""
+"""Running the SQL that stands beside a query."""
 
 import duckdb
 import pyarrow as pa

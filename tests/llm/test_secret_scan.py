@@ -59,11 +59,12 @@ def test_only_credentials_with_a_right_checksum_are_reported(spark):
     valid = {
         "github": f"ghp_{with_crc}",
         "npm": f"npm_{with_crc}",
+        "card": "4111 1111 1111 1111",
         "wallet": spelled(int.from_bytes(key), checksums.BASE58, 111),
         "age": "AGE-SECRET-KEY-1" + "GFPYYSJZ" * 6 + "GFPQ4EGAEX",
         "pgp": "-----BEGIN {0}-----\n{1}-----END {0}-----".format("PGP PRIVATE KEY BLOCK", armor),
     }
-    damaged = [text[: len(text) // 2] + "9" + text[len(text) // 2 + 1 :] for text in valid.values()]
+    damaged = [text[: len(text) // 2 + 1] + "9" + text[len(text) // 2 + 2 :] for text in valid.values()]
     expected = [[(kind, 2, 2 + len(text))] for kind, text in valid.items()] + [[]] * len(damaged)
     assert scanned(spark, [f"\U0001f600 {text}." for text in [*valid.values(), *damaged]]) == expected
 
@@ -76,11 +77,19 @@ def test_awkward_rows_and_an_empty_table(awkward, no_documents):
 
 
 def test_the_query(spark, sample_dir):
-    def digest(doc_id, spans):
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
+
+    def is_card(number):
+        return sum(int("0246813579"[int(a)]) + int(b) for a, b in zip(number[::2], number[1::2])) % 10 == 0
+
+    def digest(doc_id, text):
+        spans = searched(text)
+        cards = [("card", *match.span()) for match in re.finditer(r"\b[2-6]\d{15}\b", text) if is_card(match[0])]
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind, *_ in SEARCHES}
-        return {"doc_id": doc_id, **counts, "base_sha256": hashlib.sha256(listed.encode()).hexdigest(), "spans": listed}
+        base = hashlib.sha256(listed(spans).encode()).hexdigest()
+        return {"doc_id": doc_id, **counts, "base_sha256": base, "spans": listed(spans + cards)}
 
-    expected = [digest(row["doc_id"], searched(row["text"])) for row in read_rows(sample_dir, "documents")]
+    expected = [digest(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     assert any(row["spans"] for row in expected)
     assert_rows(queries.secret_spans(spark, sample_dir), expected, ["doc_id"])
