@@ -145,6 +145,8 @@ class _Splitter:
             self.elements.append(element)
 
     def close_element(self, tag: str) -> None:
+        if tag in ("p", "br"):
+            self.end_block()
         while self.n_open[tag]:
             element = self.open.pop()
             self.n_open[element.tag] -= 1
@@ -200,7 +202,8 @@ def page_blocks(html: str) -> list[Block]:
     page.read(html)
     densest, headline = _densest(page), _headline(page)
     title = page.elements[0] if headline is None else page.leaves[headline][2]
-    dense, near_dense, titled = (_subtree(page, top) for top in (densest, densest.parent, title.parent))
+    title_box = title.parent.parent if title.parent and title.parent.tag == "header" else title.parent
+    dense, near_dense, titled = (_subtree(page, top) for top in (densest, densest.parent, title_box))
     # A mark on both the title and the densest text belongs to a wrapper, such as a form around the whole page.
     wrapping = densest.marks & title.marks - _CONTENT_MARKS if title.tag == "h1" else frozenset()
     on_page = _CONTENT_MARKS & (densest.marks | title.marks)
