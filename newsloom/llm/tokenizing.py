@@ -2,7 +2,6 @@
 
 import functools
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from newsloom.llm.arrays import FlatTexts, binary_array, find_sorted, list_array, offsets_of, portions, raw_bytes
+from newsloom.llm.arrays import FlatTexts, binary_array, find_sorted, list_array, offsets_of, raw_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 64 << 20
-_REQUEST_BYTES = 1 << 16
-_WORDS_PER_TEXT = 64
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_TEXT = 128
 # The first bytes of all characters beyond ASCII that count as white space.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -85,13 +83,10 @@ class TextEncoder:
         return spaces[self._starts_word[data[spaces + 1]]]
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
-        ids, sizes = [np.empty(0, self.id_type)], []
-        for first, last in portions(pc.binary_length(texts).to_numpy(), _REQUEST_BYTES):
-            request = texts[first:last].cast(pa.string()).to_pylist()
-            answers = [answer.ids for answer in self._tokenizer.encode_batch_fast(request, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(answers), self.id_type))
-            sizes += map(len, answers)
-        return list_array(np.concatenate(ids), np.array(sizes, np.int64))
+        """One text per call, so that the library does not spread over the cores of other tasks."""
+        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text.as_py()])[0].ids, self.id_type) for text in texts.cast(pa.string())]
+        return list_array(np.concatenate([np.empty(0, self.id_type), *ids]), [len(own) for own in ids])
 
     def _ask_joined(self, words: pa.Array) -> pa.ListArray:
         """:meth:`_ask` with fewer, longer texts: words are joined wherever they would be cut apart again."""
