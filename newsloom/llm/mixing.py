@@ -5,7 +5,7 @@ every slot of the output, and the two meet in a join on the block's index. Up to
 spans; only the spans that were drawn are then cut from the texts.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,18 +51,16 @@ def _count_words(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(ArrayType(StringType()))
-def _cut_words(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
+def _cut_words(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The text of each span of words. White space at the outer ends of a text goes with its first and last word."""
-    cuts = [pa.array([], pa.list_(pa.string()))]
-    for batch in slices([pa.record_batch({"text": texts, "firsts": firsts, "counts": counts})], "text"):
+    for batch in slices((pa.record_batch(list(columns), ["text", "firsts", "counts"]) for columns in batches), "text"):
         flat, n_spans = FlatTexts(batch["text"]), batch["firsts"].value_lengths().to_numpy()
         starts, ends = true_spans(flat.in_words())
         first_words = offsets_of(flat.count_at(starts))
         starts[first_words[:-1]], ends[first_words[1:] - 1] = flat.offsets[:-1], flat.offsets[1:] - 1
         first = first_words[owners(n_spans)] + batch["firsts"].flatten().to_numpy()
         last = first + batch["counts"].flatten().to_numpy() - 1
-        cuts.append(list_array(flat.cut(starts[first], ends[last]).cast(pa.string()), n_spans))
-    return pa.concat_arrays(cuts)
+        yield list_array(flat.cut(starts[first], ends[last]).cast(pa.string()), n_spans)
 
 
 @dataclass(frozen=True)
