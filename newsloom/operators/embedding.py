@@ -5,7 +5,7 @@ import random
 import time
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, is_dataclass
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -40,10 +40,11 @@ class Encoder(Protocol):
 
 
 def identity_of(encoder: Encoder) -> str:
-    """A digest of the encoder's width and ``name``; without a name, of its fields or of where it is defined."""
+    """A digest of the encoder's width and ``name``; without a name, of its definition and its plain attributes."""
     defined = encoder if hasattr(encoder, "__qualname__") else type(encoder)
-    unnamed = repr(encoder) if is_dataclass(encoder) else f"{defined.__module__}:{defined.__qualname__}"
-    return hashlib.sha256(f"{encoder.width} {getattr(encoder, 'name', unnamed)}".encode()).hexdigest()
+    plain = sorted(item for item in getattr(encoder, "__dict__", {}).items() if isinstance(item[1], str | int | float))
+    name = getattr(encoder, "name", f"{defined.__module__}:{defined.__qualname__} {plain}")
+    return hashlib.sha256(f"{encoder.width} {name}".encode()).hexdigest()
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,11 @@ class HashingEncoder:
 
     width: int = 64
     forbidden: str | None = None
-    name = "hashing"
+
+    @property
+    def name(self) -> str:
+        """What is forbidden does not change the vectors, so it is no part of the name."""
+        return type(self).__qualname__
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         if self.forbidden and any(self.forbidden in text for text in texts):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.bpe import byte_bpe_50k, with_token_count
 from newsloom.operators import token_profile
-from newsloom.operators.embedding import HashingEncoder, RequestLimits, with_embeddings
+from newsloom.operators.embedding import HashingEncoder, RequestLimits, identity_of, with_embeddings
 from newsloom.plans import embed
 from newsloom.queries import embedding, streams
 from newsloom.queries.inputs import Inputs
@@ -39,7 +39,7 @@ def counting_model(spark, fails_on=None, **changes):
         embedded.add(len(texts))
         return HashingEncoder()(texts)
 
-    encoder.width, encoder.name = 64, HashingEncoder.name
+    encoder.width, encoder.name = 64, HashingEncoder().name
     return replace(embed.OFFLINE_MODEL, encoder=encoder, requests=HASTY, **changes), embedded
 
 
@@ -215,6 +215,14 @@ def test_requests_are_bounded_in_texts_and_tokens(spark):
     assert [row["embedding"] for row in rows_of(embedded)] == [[3, 3]] * 3 + [[3, 100]] * 3 + [[1, 2], [1, 150], [1, 5]]
 
 
+def test_unnamed_encoders_are_told_apart_by_their_attributes():
+    class Hosted:
+        def __init__(self, model):
+            self.model, self.width, self.connection = model, 8, object()
+
+    assert identity_of(Hosted("small")) == identity_of(Hosted("small")) != identity_of(Hosted("large"))
+
+
 def test_another_encoder_replaces_the_stored_vectors(spark, awkward_dir, store):
     def constant(texts):
         return np.full((len(texts), 64), 0.125)
