@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.llm.decontamination import find_overlaps, split_items
 from newsloom.llm.documents import DOCUMENT_COLUMNS, CorpusTables, one_row_per_id, without
-from newsloom.llm.mixing import mix_sources
+from newsloom.llm.mixing import mix_sources, rotating_weights
 from newsloom.llm.quality import judge_quality
-from newsloom.llm.queries import rotating_weights
 from newsloom.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
 from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.session import checkpoint, scratch_folder, staged

@@ -3,15 +3,13 @@
 A ``*_SQL`` constant beside a query states its result, or the part that needs no model, in DuckDB's SQL.
 """
 
-from itertools import cycle, islice
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.decontamination import find_overlaps, flag_documents, split_items
 from newsloom.llm.documents import CorpusTables
 from newsloom.llm.line_runs import MIN_RUN, delete_repeated_runs
-from newsloom.llm.mixing import mix_sources
+from newsloom.llm.mixing import mix_sources, rotating_weights
 from newsloom.llm.quality import MAX_EXAMPLES, judge_quality
 from newsloom.llm.repeats import MIN_LENGTH, remove_repeats
 from newsloom.llm.secret_scan import SHAPE_RULES, scan_secrets
@@ -20,13 +18,6 @@ from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.session import scratch_folder
 from newsloom.sources.store import Store
 
-SOURCE_WEIGHTS = (5, 2, 1)
-
-
-def rotating_weights(sources: list[str | None]) -> list[float]:
-    """The default mix: sources weigh 5, 2 and 1 in turn."""
-    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
-
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, with the figures of its strongest leak."""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from newsloom.llm import queries
-from newsloom.llm.mixing import MixSettings, mix_sources
+from newsloom.llm.mixing import MixSettings, mix_sources, rotating_weights
 from newsloom.llm.schedule import Schedule, capped_shares, permute
 from tests.llm.rows import DOCUMENTS, awkward_documents, keyed_rows, table
 from tests.support import keyed, read_rows, rows_of, settings
@@ -76,7 +76,7 @@ def test_blocks_documents_and_usage_tell_the_same_story(spark):
 
 def test_awkward_rows(awkward):
     rows = keyed_rows(awkward_documents())
-    mix = mix_sources(awkward, queries.rotating_weights)
+    mix = mix_sources(awkward, rotating_weights)
     usage = keyed(mix.usage(mix.blocks()), "doc_id")
     assert_follows_the_default_weights(usage, rows.values())
     copies = Counter((row["doc_id"], row["text"]) for row in rows_of(mix.documents()))
@@ -85,7 +85,7 @@ def test_awkward_rows(awkward):
 
 
 def test_an_empty_table_and_bad_weights(awkward, no_documents):
-    mix = mix_sources(no_documents, queries.rotating_weights)
+    mix = mix_sources(no_documents, rotating_weights)
     assert mix.usage(mix.blocks()).isEmpty() and mix.blocks().isEmpty()
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(awkward, {"web": -1})
