@@ -3,7 +3,7 @@
 The algorithm is that of Ding and Suel (2011), with blocks aligned on entry numbers as in Dimopoulos, Nepomnyachiy
 and Suel (2013). Summed block maxima rule out most ranges of entries without touching a posting; in the others, WAND's
 pivots skip the entries that cannot reach the threshold. An entry's commonest terms, which together earn at most half
-the threshold, are taken for granted in the first step, so their long lists are never walked. Many queries take each
+its threshold, are taken for granted in the first step, so their long lists are never walked. Many queries take each
 step together.
 """
 
@@ -33,7 +33,10 @@ class Hits(NamedTuple):
 
 
 class _Leads(NamedTuple):
-    """From ``offsets[t]`` on, the ranges in which term ``t`` is not taken for granted, and its maximum in each."""
+    """From ``offsets[t]`` on, the ranges in which term ``t`` is not taken for granted, and its maximum in each.
+
+    These maxima are shares of what an entry still needs after the terms that are granted.
+    """
 
     offsets: np.ndarray
     ranges: np.ndarray
@@ -45,8 +48,9 @@ class Bm25Index:
     """Postings in blocks, each of which holds one term in one range of entries.
 
     An impact is a term's BM25 weight in an entry, divided by the entry's score for its own text. A score is thus
-    between 0 and 1, and one threshold suits short and long entries. Term ``t`` has the hash ``terms[t]``; range ``r``
-    has the blocks from ``range_offsets[r]``, and block ``b`` the postings from ``block_offsets[b]``.
+    between 0 and 1 for short and long entries alike. Each entry has its own threshold, and block maxima are shares of
+    that. Term ``t`` has the hash ``terms[t]``; range ``r`` has the blocks from ``range_offsets[r]``, and block ``b``
+    the postings from ``block_offsets[b]``.
     """
 
     terms: np.ndarray
@@ -57,15 +61,15 @@ class Bm25Index:
     block_offsets: np.ndarray
     entries: np.ndarray
     impacts: np.ndarray
-    n_entries: int
-    threshold: float
+    thresholds: np.ndarray
 
     @classmethod
-    def build(cls, words: np.ndarray, lengths: np.ndarray, threshold: float) -> "Bm25Index":
+    def build(cls, words: np.ndarray, lengths: np.ndarray, thresholds: np.ndarray | float) -> "Bm25Index":
         """Index one or more entries, given as their word hashes end to end and their numbers of words."""
-        if not 0 < threshold <= 1:
-            raise ValueError("The threshold must be above 0 and at most 1.")
         n_entries = len(lengths)
+        thresholds = np.full(n_entries, thresholds, float)
+        if not ((thresholds > 0) & (thresholds <= 1)).all():
+            raise ValueError("A threshold must be above 0 and at most 1.")
         terms, term_of_word = np.unique(words, return_inverse=True)
         postings, counts = np.unique(term_of_word * n_entries + owners(lengths), return_counts=True)
         term, entries = np.divmod(postings, n_entries)
@@ -77,17 +81,20 @@ class Bm25Index:
         # The impacts of an entry add up to 1, so the running sum stands at its number where the entry begins.
         commonest_first = np.lexsort((idf[term], entries))
         earned = np.cumsum(impacts[commonest_first]) - entries[commonest_first]
-        leading = np.sort(commonest_first[earned > threshold / 2])
+        is_granted = earned <= thresholds[entries[commonest_first]] / 2
+        granted, leading = commonest_first[is_granted], np.sort(commonest_first[~is_granted])
+        needed = thresholds - np.bincount(entries[granted], impacts[granted], n_entries)
         starts, _ = runs(term[leading], in_range[leading])
         lead_offsets = offsets_of(np.bincount(term[leading[starts]], minlength=len(terms)))
-        leads = _Leads(lead_offsets, in_range[leading[starts]], np.maximum.reduceat(impacts[leading], starts))
+        lead_maxima = np.maximum.reduceat(impacts[leading] / needed[entries[leading]], starts)
+        leads = _Leads(lead_offsets, in_range[leading[starts]], lead_maxima)
 
         order = np.argsort(in_range, kind="stable")
         term, entries, impacts, in_range = term[order], entries[order], impacts[order], in_range[order]
         starts, sizes = runs(in_range, term)
-        blocks = term[starts], np.maximum.reduceat(impacts, starts), offsets_of(sizes)
+        blocks = term[starts], np.maximum.reduceat(impacts / thresholds[entries], starts), offsets_of(sizes)
         range_offsets = offsets_of(np.bincount(in_range[starts]))
-        return cls(terms, leads, range_offsets, *blocks, entries, impacts, n_entries, threshold)
+        return cls(terms, leads, range_offsets, *blocks, entries, impacts, thresholds)
 
     def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[Hits]:
         """All hits at or above the threshold. Query ``queries[i]`` has the term ``terms[i]``; repeats count once."""
@@ -102,7 +109,7 @@ class Bm25Index:
             leads, asking = ranges(first_leads[part], n_leads[part]), queries[starts[first:last]]
             # A cell is one query against one range of entries.
             cells = np.repeat(owners(n_terms[first:last]) * n_ranges, n_leads[part]) + self.leads.ranges[leads]
-            live = np.flatnonzero(np.bincount(cells, self.leads.maxima[leads]) >= self.threshold / 2 - _SLACK)
+            live = np.flatnonzero(np.bincount(cells, self.leads.maxima[leads]) >= 1 - _SLACK)
             first_blocks = self.range_offsets[live % n_ranges]
             n_blocks = self.range_offsets[live % n_ranges + 1] - first_blocks
             cells, blocks = np.repeat(live, n_blocks), ranges(first_blocks, n_blocks)
@@ -112,26 +119,26 @@ class Bm25Index:
 
     def _wand(self, cells: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Run WAND in every cell, with one cursor for each of the given blocks."""
-        cursors = self.block_offsets[blocks]
+        cursors, n_entries = self.block_offsets[blocks], len(self.thresholds)
         while len(cursors):
-            order = np.argsort(cells * self.n_entries + self.entries[cursors], kind="stable")
+            order = np.argsort(cells * n_entries + self.entries[cursors], kind="stable")
             cells, blocks, cursors = cells[order], blocks[order], cursors[order]
             at, maxima = self.entries[cursors], self.block_maxima[blocks]
             starts, sizes = runs(cells)
             bounds = np.cumsum(maxima)
             bounds -= np.repeat(bounds[starts] - maxima[starts], sizes)
-            pivots = np.minimum.reduceat(np.where(bounds >= self.threshold - _SLACK, at, self.n_entries), starts)
+            pivots = np.minimum.reduceat(np.where(bounds >= 1 - _SLACK, at, n_entries), starts)
 
             # A pivot is scored once no cursor is behind it; until then, those behind skip forward to it.
             is_scored = at[starts] == pivots
             targets = np.repeat(pivots + is_scored, sizes)
             scoring = np.flatnonzero(np.repeat(is_scored, sizes) & (at < targets))
             scores = np.bincount(owners(sizes)[scoring], self.impacts[cursors[scoring]], len(starts)).round(9)
-            is_hit = is_scored & (scores >= self.threshold)
+            is_hit = is_scored & (scores >= self.thresholds[at[starts]])
             if is_hit.any():
                 yield cells[starts[is_hit]], pivots[is_hit], scores[is_hit]
 
-            ends, has_pivot = self.block_offsets[blocks + 1], targets < self.n_entries
+            ends, has_pivot = self.block_offsets[blocks + 1], targets < n_entries
             moving = np.flatnonzero(has_pivot & (at < targets))
             while len(moving):
                 cursors[moving] += 1

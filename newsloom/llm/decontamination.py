@@ -42,7 +42,9 @@ class LeakRules:
 
     Passages have ``2 * stride`` words and start every ``stride`` words. Questions and answers are indexed in
     entries of at most ``stride`` words, so some passage holds a quoted entry whole. An item is retrieved if a
-    passage earns ``min_score`` of the BM25 score that an entry has for its own text.
+    passage earns ``min_score`` of the BM25 score that an entry has for its own text. A short quote from a long
+    entry earns less, so items are also indexed in excerpts, one of which lies in any ``quoted_words`` in a row.
+    An excerpt retrieves its item only with the full score.
 
     The overlap of a question or answer is the share of its words that lie in runs of ``gram`` words which the
     document has too. A retrieved item has leaked if both overlaps reach ``both_overlap``, if one reaches
@@ -58,6 +60,10 @@ class LeakRules:
     telling_words: int = 8
     quoted_words: int = 13
 
+    def __post_init__(self):
+        if not 1 <= self.gram <= self.quoted_words <= 2 * self.stride:
+            raise ValueError("gram must be from 1 to quoted_words, and quoted_words must fit in a passage.")
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of all texts end to end, and how many each text has."""
@@ -84,13 +90,26 @@ class _ItemIndex:
         is_indexed = ((lengths >= rules.telling_words) | (lengths >= other)) & (lengths + other >= rules.gram)
         n_entries = np.where(is_indexed, -(-lengths // rules.stride), 0)
         parts, places = owners(n_entries), ranges(np.zeros_like(n_entries), n_entries)
-        self.item_of_entry = parts % max(len(items), 1)
         sizes = (lengths[parts] + places) // n_entries[parts]
-        indexed_words = self.words[np.repeat(is_indexed, lengths)]
-        self.index = Bm25Index.build(indexed_words, sizes, rules.min_score) if len(parts) else None
+
+        width = (rules.quoted_words + 1) // 2
+        excerpt_words, excerpted = self._excerpts(width)
+        self.item_of_entry = np.concatenate((parts % max(len(items), 1), excerpted))
+        self.is_excerpt = np.arange(len(self.item_of_entry)) >= len(parts)
+        words = np.concatenate((self.words[np.repeat(is_indexed, lengths)], excerpt_words))
+        sizes = np.concatenate((sizes, np.full(len(excerpted), width)))
+        thresholds = np.where(self.is_excerpt, 1, rules.min_score)
+        self.index = Bm25Index.build(words, sizes, thresholds) if len(sizes) else None
+
+    def _excerpts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each quotable item, question and answer together, cut every ``width`` words: the words, and the items."""
+        starts, lengths = (values.reshape(2, -1).T for values in (self.offsets[:-1], np.diff(self.offsets)))
+        words, n_words = self.words[ranges(starts.ravel(), lengths.ravel())], lengths.sum(axis=1)
+        n_excerpts = np.where(n_words >= self.rules.quoted_words, n_words // width, 0)
+        return words[ranges(offsets_of(n_words)[:-1], n_excerpts * width)], owners(n_excerpts)
 
     def _retrieve(self, words: np.ndarray, n_words: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text with hits, the best score of every item that one of its passages retrieves."""
+        """For each text with hits, the best score of every item that its passages retrieve. Excerpts count as 0."""
         stride = self.rules.stride
         n_passages = np.maximum(-(-n_words // stride) - 1, 1)
         known, terms = find_sorted(self.index.terms, words)
@@ -99,7 +118,8 @@ class _ItemIndex:
         passages = np.concatenate((first + np.maximum(steps - 1, 0), first + np.minimum(steps, n_passages[texts] - 1)))
         text_of_passage, best = owners(n_passages), {}
         for hits in self.index.search(passages, np.tile(terms, 2)):
-            for text, item, score in zip(text_of_passage[hits.queries], self.item_of_entry[hits.entries], hits.scores):
+            earned = np.where(self.is_excerpt[hits.entries], 0, hits.scores)
+            for text, item, score in zip(text_of_passage[hits.queries], self.item_of_entry[hits.entries], earned):
                 scores = best.setdefault(text, {})
                 scores[item] = max(score, scores.get(item, 0))
         return best
@@ -123,7 +143,7 @@ class _ItemIndex:
             in_both = all(share >= rules.both_overlap for share in shares if share is not None)
             in_one = any(len(p) >= rules.telling_words and s >= rules.single_overlap for p, s in zip(parts, shares))
             is_quoted = any(shares) and len(shared_runs(np.concatenate(parts), rules.quoted_words)) > 0
-            yield self.item_ids[item], score, *shares, in_both or in_one or is_quoted
+            yield self.item_ids[item], score or None, *shares, in_both or in_one or is_quoted
 
     def overlaps(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The verified hits of a batch of documents."""
@@ -169,6 +189,7 @@ def find_overlaps(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. They are measured and dealt into indexes of about
     ``index_bytes`` of text, each of which is broadcast and searched in its own pass with its own term weights.
+    The ``score`` is that of the item's best entry, and null if only an excerpt retrieved it.
 
     Null texts are empty, and long ones are searched whole. A missing question or answer has a null overlap, and
     the other part decides. An item with fewer words than a gram matches nothing. Repeated items count once.

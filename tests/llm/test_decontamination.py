@@ -9,7 +9,7 @@ import pytest
 from newsloom.llm import queries
 from newsloom.llm.arrays import owners
 from newsloom.llm.bm25 import Bm25Index
-from newsloom.llm.decontamination import find_overlaps, flag_documents, split_items
+from newsloom.llm.decontamination import LeakRules, find_overlaps, flag_documents, split_items
 from tests.llm.rows import documents, prose, table
 from tests.support import keyed, read_rows, rows_of
 
@@ -26,7 +26,7 @@ def bm25(query, entry, entries):
     return score
 
 
-@pytest.mark.parametrize("threshold", [0.05, 0.5, 1.0])
+@pytest.mark.parametrize("threshold", [0.05, 0.5, 1.0, np.resize([0.3, 1.0, 0.7], 45)])
 def test_pruning_loses_no_entry_above_the_threshold(threshold):
     random = np.random.default_rng(0)
     entries = [(random.zipf(1.3, random.integers(1, 12)) % 60).tolist() for _ in range(45)]
@@ -42,7 +42,8 @@ def test_pruning_loses_no_entry_above_the_threshold(threshold):
         for query, terms in enumerate(asked)
         for number, entry in enumerate(entries)
     }
-    assert found == pytest.approx({pair: score for pair, score in scores.items() if round(score, 9) >= threshold})
+    least = np.full(len(entries), threshold)
+    assert found == pytest.approx({pair: score for pair, score in scores.items() if round(score, 9) >= least[pair[1]]})
     assert found
 
 
@@ -75,6 +76,23 @@ def test_planted_items_are_caught_and_lookalikes_are_not(spark, index_bytes):
     assert [overlaps[n] for n in (1, 3, 6, 8, 9)] == [(1, 1), (23 / 24, 0), (1, None), (0, 0), (1, 0)]
 
 
+@pytest.mark.parametrize("n_quoted", [13, 20])
+def test_a_short_quote_is_caught_from_every_place_in_a_long_item(spark, n_quoted):
+    question, answer = prose("long question", 150), prose("long answer", 70)
+    words = f"{question} {answer}".split()
+    places = range(len(words) - n_quoted + 1)
+    quotes = {at: words[at : at + n_quoted] for at in places} | {~at: words[at : at + n_quoted - 1] for at in places}
+    docs = documents(spark, {n: f"{'7 ' * (n * 5 % 190)}{' '.join(quote)}{' 7' * 70}" for n, quote in quotes.items()})
+    items = table(spark, [(1, prose("other", 9), None), (2, question, answer)], ITEMS)
+    leaks = find_overlaps(docs, items, LeakRules(quoted_words=n_quoted)).where("leaked")
+    assert keyed(leaks, "doc_id", "item_id") == dict.fromkeys(places, 2)
+
+
+def test_quotes_must_fit_in_a_passage():
+    with pytest.raises(ValueError, match="passage"):
+        LeakRules(stride=6)
+
+
 def test_items_are_split_at_the_question_mark_or_in_half(spark):
     items = table(spark, enumerate(["Who? Why? Because.", "a b\nc", "", None]), "item_id bigint, text string")
     parts = [(row["question"], row["answer"]) for row in rows_of(split_items(items).orderBy("item_id"))]
