@@ -3,11 +3,13 @@
 A *window* is a string of the length that counts as a repeat. Its *anchor* is a part of it that is chosen by
 content alone, so equal windows have equal anchors. The *source* of an anchor is the first document that has
 it. Pieces of text are dealt into chunks of bounded size, and a chunk names each of its anchors once, however
-many copies it holds.
+many copies it holds. Chunks form regions of bounded size that do the same, so not even an anchor that every chunk
+has can overload a task.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from newsloom.session import parallelism
 
 _ANCHORS_PER_CHUNK = 1 << 18
 _CHUNKS_PER_BUCKET = 4
+_CHUNKS_PER_REGION = 1 << 17
 _SEED_BYTES = 7
 _SCAN_BYTES = 1 << 16
 _WINDOWS_PER_PATTERN = 512
@@ -151,17 +154,30 @@ class _Chunk:
         )
 
 
-def _find_sources(lists: pa.Table) -> pa.Table:
-    """For one bucket, tell each chunk which of its anchors other chunks have too, and their sources."""
-    tags, docs, sizes = _values(lists, "tags"), _values(lists, "docs"), pc.list_value_length(lists["tags"]).to_numpy()
+class _Uses(NamedTuple):
+    """The anchor ``tags[i]`` of one bucket occurs in document ``docs[i]``, in chunk ``chunks[i]``."""
+
+    tags: np.ndarray
+    docs: np.ndarray
+    chunks: np.ndarray
+
+    @classmethod
+    def in_chunks(cls, lists: pa.Table) -> "_Uses":
+        chunks = np.repeat(lists["chunk"].to_numpy(), pc.list_value_length(lists["tags"]).to_numpy())
+        return cls(_values(lists, "tags"), _values(lists, "docs"), chunks)
+
+
+def _answer(lists: pa.Table, uses: _Uses) -> pa.Table:
+    """Tell each list which of its anchors have several ``uses``, and the first. The lists' own uses come first."""
+    tags, docs, chunks = uses
+    sizes = pc.list_value_length(lists["tags"]).to_numpy()
     rows = owners(sizes)
-    chunks = lists["chunk"].to_numpy()[rows]
     order = np.argsort(tags)
     _, n_uses = runs(tags[order])
     shared = order[np.repeat(n_uses > 1, n_uses)]
     shared = shared[np.lexsort((chunks[shared], docs[shared], tags[shared]))]
     starts, n_uses = runs(tags[shared])
-    as_listed = np.argsort(shared)
+    as_listed = np.argsort(shared)[: np.count_nonzero(shared < len(rows))]
     shared, sources = shared[as_listed], np.repeat(shared[starts], n_uses)[as_listed]
     starts, n_answers = runs(rows[shared])
     asked = lists.select(["chunk", "bucket"]).take(rows[shared[starts]])
@@ -171,7 +187,42 @@ def _find_sources(lists: pa.Table) -> pa.Table:
     return asked
 
 
-def route(pieces: DataFrame, n_windows: int, anchoring: Anchoring) -> DataFrame:
+def _answer_chunks(lists: pa.Table) -> pa.Table:
+    return _answer(lists, _Uses.in_chunks(lists))
+
+
+def _list_region(lists: pa.Table) -> pa.Table:
+    """One list for a whole region, as if it were a chunk: the first use of each anchor, by rising tag."""
+    uses = _Uses.in_chunks(lists)
+    order = np.lexsort(uses[::-1])
+    firsts = order[runs(uses.tags[order])[0]]
+    listed = {name: list_array(values[firsts], [len(firsts)]) for name, values in uses._asdict().items()}
+    return pa.table({"bucket": lists["bucket"][:1], "chunk": lists["region"][:1], **listed})
+
+
+def _answer_regions(lists: pa.Table) -> pa.Table:
+    return _answer(lists, _Uses(*(_values(lists, name) for name in _Uses._fields)))
+
+
+def _answer_within_region(lists: pa.Table, answers: pa.Table) -> pa.Table:
+    own = _Uses.in_chunks(lists)
+    outside = np.unique(own.tags)[_values(answers, "places")], _values(answers, "docs"), _values(answers, "chunks")
+    return _answer(lists, _Uses(*map(np.concatenate, zip(own, outside))))
+
+
+def _find_sources(lists: DataFrame, n_regions: int) -> DataFrame:
+    """Bucket by bucket, tell each chunk which of its anchors other chunks have too, and their sources."""
+    if n_regions == 1:
+        return lists.groupBy("bucket").applyInArrow(_answer_chunks, _ANSWERS)
+    regions = lists.withColumn("region", F.col("chunk") % n_regions).groupBy("bucket", "region")
+    merged = regions.applyInArrow(_list_region, f"{lists.schema.toDDL()}, chunks array<int>")
+    answers = merged.groupBy("bucket").applyInArrow(_answer_regions, _ANSWERS)
+    return regions.cogroup(answers.groupBy("bucket", "chunk")).applyInArrow(_answer_within_region, _ANSWERS)
+
+
+def route(
+    pieces: DataFrame, n_windows: int, anchoring: Anchoring, chunks_per_region: int = _CHUNKS_PER_REGION
+) -> DataFrame:
     """The passages of ``pieces`` (doc_id, start, data) whose anchors occur elsewhere too, each with its source.
 
     A source is a document's share of one chunk (``source_doc``, ``source_chunk``), so even a huge document is
@@ -191,5 +242,5 @@ def route(pieces: DataFrame, n_windows: int, anchoring: Anchoring) -> DataFrame:
 
     chunks = pieces.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "start"), n_chunks).cast("int")).groupBy("chunk")
     lists = chunks.applyInArrow(list_anchors, _LISTS.format("int" if anchoring.slack > 1 else "bigint"))
-    answers = lists.groupBy("bucket").applyInArrow(_find_sources, _ANSWERS)
+    answers = _find_sources(lists, math.ceil(n_chunks / chunks_per_region))
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(cut_passages, _PASSAGES)

@@ -11,7 +11,7 @@ import pytest
 from newsloom.llm import queries
 from newsloom.llm.arrays import FlatTexts
 from newsloom.llm.repeats import remove_repeats
-from newsloom.llm.routing import Anchoring
+from newsloom.llm.routing import Anchoring, route
 from newsloom.llm.run_index import RunIndex
 from tests.llm.rows import awkward_texts, documents, prose
 from tests.support import assert_rows
@@ -71,6 +71,16 @@ def test_windows_that_their_anchors_source_lacks_are_still_found(spark):
     assert_rows(result, without_repeats(texts, 18), ["doc_id"])
 
 
+@pytest.mark.parametrize("anchoring", [Anchoring.sparse(50), Anchoring(50)])
+def test_regions_do_not_change_the_routes(spark, anchoring):
+    """One passage is in every document, others are in two, and the rest in one."""
+    texts = {n: f"{prose(n, 15)} {prose('all', 15)} {prose(f'pair {n // 2}', 15)}" for n in range(80)}
+    pieces = documents(spark, texts).selectExpr("doc_id", "0L as start", "cast(text as binary) as data")
+    in_one, in_several = (sorted(route(pieces, 20_000, anchoring, size).collect()) for size in (1000, 3))
+    assert in_several == in_one
+    assert {row.source_doc for row in in_one} >= set(range(0, 80, 2))
+
+
 def test_awkward_rows(awkward):
     assert_rows(remove_repeats(awkward), without_repeats(awkward_texts()), ["doc_id"])
 
