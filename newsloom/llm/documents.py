@@ -10,6 +10,8 @@ from newsloom.sources.tables import Tables, TableSpec
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_TURNS = TableSpec("conv_id bigint, turn bigint, role string, text string", "conv_id")
+
 
 class CorpusTables(Tables):
     """A folder with the tables of a training corpus."""
@@ -19,7 +21,9 @@ class CorpusTables(Tables):
         "labels": TableSpec("doc_id bigint, quality bigint, toxic bigint", "doc_id"),
         "benchmark": TableSpec("item_id bigint, text string", "item_id"),
         "pages": TableSpec("page_id bigint, url string, html string", "page_id"),
-        "conversations": TableSpec("conv_id bigint, turn bigint, role string, text string", "conv_id"),
+        "labelled_pages": TableSpec("page_id bigint, html string, main_text string", "page_id"),
+        "conversations": _TURNS,
+        "rejected_conversations": _TURNS,
     }
 
 

@@ -1,5 +1,6 @@
 """Extract the article from web pages with a conditional random field over their blocks."""
 
+from dataclasses import asdict
 from itertools import compress
 
 import pyarrow as pa
@@ -12,7 +13,9 @@ from newsloom.llm.crf import ChainModel, fit_chain
 from newsloom.llm.documents import text_or_empty
 from newsloom.llm.page_blocks import page_blocks
 from newsloom.session import ship_package
+from newsloom.sources.store import Store, Version
 
+MODEL_NAME = "corpus_models/main_text"
 MAX_SEQUENCES = 2_000
 SEQUENCE_BLOCKS = 200
 
@@ -48,6 +51,16 @@ def fit_extractor(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Ch
     return fit_chain(sample["features"].to_pylist(), sample["labels"].to_pylist())
 
 
+def save_extractor(model: ChainModel, store: Store) -> Version:
+    """Publish the model as a new version."""
+    return store.publish(MODEL_NAME, facts=asdict(model))
+
+
+def load_extractor(store: Store, version: int | None = None) -> ChainModel:
+    """The latest published model, or that of one version."""
+    return ChainModel(**store.load(MODEL_NAME, version).facts)
+
+
 def main_text(html: str, model: ChainModel) -> str:
     """The blocks of one page that the model takes for its article, one per line."""
     blocks = page_blocks(html)

@@ -16,7 +16,9 @@ from newsloom.llm.documents import ids_and_texts
 from newsloom.llm.trees import FlatForest, TreeSettings, fit_forest
 from newsloom.operators.joins import join_by_id
 from newsloom.session import ship_package, staged
+from newsloom.sources.store import Store, Version
 
+MODEL_NAME = "corpus_models/quality"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_EXAMPLES = 20_000
@@ -142,6 +144,21 @@ def fit_quality_model(
     return fit_forest(_matrix(sample["features"].combine_chunks()), sample["quality"].to_numpy(), directions, settings)
 
 
+def save_quality_model(model: FlatForest, store: Store) -> Version:
+    """Publish the trees as a new version, with the features that they test."""
+    nodes = {name: values.tolist() for name, values in vars(model).items() if name != "depth"}
+    return store.publish(MODEL_NAME, facts={"features": FEATURES, "depth": model.depth, "nodes": nodes})
+
+
+def load_quality_model(store: Store, version: int | None = None) -> FlatForest:
+    """The latest published trees, or those of one version. Trees that test other features are an error."""
+    stored = store.load(MODEL_NAME, version)
+    if tuple(map(tuple, stored.facts["features"])) != FEATURES:
+        raise ValueError(f"{stored.folder} was trained on other features; train it again.")
+    nodes = {name: np.array(values) for name, values in stored.facts["nodes"].items()}
+    return FlatForest(**nodes, depth=stored.facts["depth"])
+
+
 def judge(statistics: DataFrame, model: FlatForest, threshold: float = 0.5) -> DataFrame:
     """The statistics with ``base_failed`` (too short or too repetitive), the trees' ``score``, and ``kept``."""
 
@@ -156,13 +173,20 @@ def judge(statistics: DataFrame, model: FlatForest, threshold: float = 0.5) -> D
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    threshold: float = 0.5,
+    max_examples: int = MAX_EXAMPLES,
+    store: Store | None = None,
 ) -> DataFrame:
-    """Measure every text once, fit the trees on the labelled ones, and :func:`judge` them all.
+    """Measure every text once, fit the trees on the labelled ones, and :func:`judge` all. A ``store`` gets the trees.
 
     Rows are judged one by one, so null and repeated ids pass through. Null and empty texts fail the base rules,
     and long ones are measured whole. A score equal to the threshold is kept; without usable labels every score
     is one half, so the base rules decide alone. An empty table gives no rows.
     """
     statistics = staged(document_statistics(docs), "statistics")
-    return judge(statistics, fit_quality_model(statistics, labels, max_examples), threshold)
+    model = fit_quality_model(statistics, labels, max_examples)
+    if store:
+        save_quality_model(model, store)
+    return judge(statistics, model, threshold)

@@ -6,23 +6,25 @@ A ``*_SQL`` constant beside a query states its result, or the part that needs no
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.decontamination import find_overlaps, flag_documents, split_items
+from newsloom.llm.decontamination import LeakRules, find_overlaps, flag_documents, split_items
 from newsloom.llm.documents import CorpusTables
 from newsloom.llm.line_runs import MIN_RUN, delete_repeated_runs
-from newsloom.llm.mixing import mix_sources, rotating_weights
-from newsloom.llm.quality import MAX_EXAMPLES, judge_quality
+from newsloom.llm.main_text import MAX_SEQUENCES, extract_main_text, fit_extractor, load_extractor, save_extractor
+from newsloom.llm.mixing import Weights, mix_sources, rotating_weights
+from newsloom.llm.preferences import ChatTemplate, format_preferences
+from newsloom.llm.quality import MAX_EXAMPLES, document_statistics, judge, judge_quality, load_quality_model
 from newsloom.llm.repeats import MIN_LENGTH, remove_repeats
 from newsloom.llm.secret_scan import SHAPE_RULES, scan_secrets
-from newsloom.llm.simhash import near_duplicate_groups
+from newsloom.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
 from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.session import scratch_folder
 from newsloom.sources.store import Store
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str, rules: LeakRules = LeakRules()) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, with the figures of its strongest leak."""
     tables = CorpusTables(spark, data_dir)
-    overlaps = find_overlaps(tables.spread("documents"), split_items(tables.read("benchmark")))
+    overlaps = find_overlaps(tables.spread("documents"), split_items(tables.read("benchmark")), rules)
     return flag_documents(tables.read("documents"), overlaps)
 
 
@@ -50,10 +52,26 @@ FROM lines LEFT JOIN covered USING (doc_id)
 """
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """Give every document's statistics and whether the base rules and the trained trees keep it."""
+def quality_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    max_examples: int = MAX_EXAMPLES,
+    threshold: float = 0.5,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Give every document's statistics and whether the base rules and the trained trees keep it.
+
+    The trees come from ``store_dir``. Without one, they learn from ``labels`` and are published to ``output_dir``.
+    """
     tables = CorpusTables(spark, data_dir)
-    judged = judge_quality(tables.spread("documents"), tables.read("labels"), max_examples=max_examples)
+    docs = tables.spread("documents")
+    if store_dir:
+        judged = judge(document_statistics(docs), load_quality_model(Store(spark, store_dir), version), threshold)
+    else:
+        store = Store(spark, output_dir) if output_dir else None
+        judged = judge_quality(docs, tables.read("labels"), threshold, max_examples, store)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
@@ -86,9 +104,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_strings(spark: SparkSession, data_dir: str, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Remove the long strings that earlier documents have, and give each document's losses and a digest of the rest."""
-    return remove_repeats(CorpusTables(spark, data_dir).read("documents"), min_length).select(
+def repeated_strings(
+    spark: SparkSession, data_dir: str, min_length: int = MIN_LENGTH, output_dir: str | None = None
+) -> DataFrame:
+    """Remove the long strings that earlier documents have, and give each document's losses and a digest of the rest.
+
+    With an ``output_dir``, the kept bytes and the removed spans are published there.
+    """
+    cut = remove_repeats(CorpusTables(spark, data_dir).read("documents"), min_length)
+    if output_dir:
+        cut = Store(spark, output_dir).publish("datasets/without_repeats", {"documents": cut}).table("documents")
+    return cut.select(
         "doc_id",
         "n_bytes",
         F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
@@ -97,6 +123,12 @@ def repeated_strings(spark: SparkSession, data_dir: str, min_length: int = MIN_L
     )
 
 
+def preference_pairs(spark: SparkSession, data_dir: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Pair ``conversations`` with ``rejected_conversations`` by id, as one prompt and two masked completions."""
+    tables = CorpusTables(spark, data_dir)
+    return format_preferences(tables.read("conversations"), tables.read("rejected_conversations"), template)
+
+
 WITHOUT_REPEATED_RUNS_SQL = r"""
 WITH split AS (
     SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents
@@ -125,19 +157,46 @@ def repeated_lines(spark: SparkSession, data_dir: str, min_run: int = MIN_RUN) -
     return delete_repeated_runs(CorpusTables(spark, data_dir).spread("documents"), min_run).drop("removed_lines")
 
 
-def source_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mix the sources by the default weights, and count each document's words in the blocks of the mix.
+def main_texts(
+    spark: SparkSession,
+    data_dir: str,
+    max_sequences: int = MAX_SEQUENCES,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Give the article of every page, without menus, adverts, comments and markup.
+
+    The model comes from ``store_dir``. Without one, it learns from ``labelled_pages`` and is published to
+    ``output_dir``.
+    """
+    tables = CorpusTables(spark, data_dir)
+    if store_dir:
+        model = load_extractor(Store(spark, store_dir), version)
+    else:
+        model = fit_extractor(tables.spread("labelled_pages"), max_sequences)
+        if output_dir:
+            save_extractor(model, Store(spark, output_dir))
+    return extract_main_text(tables.spread("pages"), model)
+
+
+def source_mix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weights: Weights = rotating_weights
+) -> DataFrame:
+    """Mix the sources by their weights, and count each document's words in the blocks of the mix.
 
     With an ``output_dir``, the blocks are published there.
     """
-    mix = mix_sources(CorpusTables(spark, data_dir).read("documents"), rotating_weights)
+    mix = mix_sources(CorpusTables(spark, data_dir).read("documents"), weights)
     blocks = mix.blocks()
     if output_dir:
         blocks = Store(spark, output_dir).publish("datasets/mix", {"blocks": blocks}).table("blocks")
     return mix.usage(blocks)
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Give every document its SimHash and the smallest id in its group of near-duplicates."""
-    groups = near_duplicate_groups(CorpusTables(spark, data_dir).spread("documents"))
+    groups = near_duplicate_groups(CorpusTables(spark, data_dir).spread("documents"), shingle_words, max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -1,6 +1,5 @@
 """Blocks, the random field against enumeration, and extraction on held-out pages, all made up for the tests."""
 
-import random
 import time
 from itertools import pairwise, product
 
@@ -10,35 +9,13 @@ import pytest
 from newsloom.llm.crf import ChainModel, expectations, fit_chain
 from newsloom.llm.main_text import extract_main_text, fit_extractor
 from newsloom.llm.page_blocks import page_blocks
-from tests.llm.rows import prose, table
+from tests.llm.rows import page, table
 from tests.support import keyed, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 LABELLED = "html string, main_text string"
 
 
-def page(seed, n_paragraphs=None):
-    """A page in one of two styles, and its main text."""
-    chance = random.Random(seed)
-
-    def words(most):
-        return prose(chance.random(), chance.randint(1, most), words_per_line=most)
-
-    def part(tag, name, inner):
-        return f"<{tag}>{inner}</{tag}>" if seed % 2 else f'<div class="{name}">{inner}</div>'
-
-    title, *paragraphs = [words(6), *[words(60) for _ in range(n_paragraphs or chance.randint(1, 6))]]
-    body = "".join(f"<p>{text}" + f'<div class="ad">{words(20)}</div>' * (chance.random() < 0.2) for text in paragraphs)
-    parts = [
-        part("nav", "menu", "".join(f'<li><a href="/">{words(2)}</a>' for _ in range(4))),
-        part("article", "post", f"<h1>{title}</h1>{body}"),
-        f'<section id="comments"><div class="comment-body"><p>{words(60)}</p></div></section>' * chance.randint(0, 1),
-        part("aside", "sidebar", f"<h3>{words(3)}</h3><p>{words(30)}</p>") * chance.randint(0, 1),
-        part("footer", "siteFooter", f"&copy; {words(12)}"),
-    ]
-    return f"<html><head><title>{title}</title></head><body>{''.join(parts)}", "\n".join([title, *paragraphs])
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_extractor(table(spark, [*map(page, range(150)), (None, None), page(0, 450)], LABELLED), 120)
