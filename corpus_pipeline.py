@@ -4,8 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of co
 the columns of ``documents`` and drop any others. They leave out rows without a ``doc_id`` and keep one of the rows
 that share an id; only the mix then repeats ids, and the last stage writes every repeat. Null texts count as empty,
 long ones are read whole, and an empty table passes through every stage as an empty table.
+
+From the command line: ``python corpus_pipeline.py --data <folder> --output <store>``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.llm.decontamination import find_overlaps, split_items
@@ -14,7 +19,9 @@ from newsloom.llm.mixing import mix_sources, rotating_weights
 from newsloom.llm.quality import judge_quality
 from newsloom.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
 from newsloom.llm.token_files import read_token_files, write_token_files
-from newsloom.session import checkpoint, scratch_folder, staged
+from newsloom.session import build_session, checkpoint, scratch_folder, staged
+from newsloom.small_tables import local_table
+from newsloom.sources.store import Outputs, Store
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -62,6 +69,9 @@ STAGES = [
     ("token_output", encode),
 ]
 
+# What a stage reads besides its documents.
+_SIDE_TABLES = {"quality": ["labels"], "decontamination": ["benchmark"]}
+
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each to what the last wrote as Parquet. The shards go to ``output_dir``."""
@@ -70,3 +80,38 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in selecting:
         docs = staged(stage(spark, docs, sf_dir), name)
     return writing(spark, docs, sf_dir, output_dir)
+
+
+def _publish_stage(store: Store, name: str, sf_dir: str, docs: DataFrame, *side_tables: DataFrame) -> Outputs:
+    """Run a stage into a new version. ``side_tables`` are passed so that a resumed run notices a change in them."""
+    stage = dict(STAGES)[name]
+    with store.draft(f"corpus/{name}") as version:
+        options = {"folder": version.path("shards")} if stage is encode else {}
+        version.write(documents=stage(store.spark, docs, sf_dir, **options))
+        version.facts.update(n_read=docs.count(), n_written=version.table("documents").count())
+    return {"dataset": version}
+
+
+def publish(spark: SparkSession, sf_dir: str, store_dir: str) -> DataFrame:
+    """:func:`run` through a store, giving each stage's folder and the rows that it read and wrote.
+
+    Every stage becomes a version of ``corpus/<stage>``; the last has the token files in ``shards``. A run that was
+    stopped goes on after its last finished stage, but redoes any whose documents, labels or benchmark have changed.
+    """
+    tables, store, report = CorpusTables(spark, sf_dir), Store(spark, store_dir), []
+    docs = tables.spread("documents")
+    with store.run("corpus") as attempt:
+        for name, _ in STAGES:
+            side_tables = map(tables.read, _SIDE_TABLES.get(name, ()))
+            version = attempt.stage(name, partial(_publish_stage, store, name, sf_dir, docs, *side_tables))["dataset"]
+            report.append({"stage": name, **version.facts, "folder": version.folder})
+            docs = version.table("documents")
+    return local_table(spark, report, "stage string, n_read bigint, n_written bigint, folder string")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of corpus tables")
+    parser.add_argument("--output", required=True, help="store that receives every stage")
+    given = parser.parse_args()
+    publish(build_session(), given.data, given.output).show(truncate=False)
