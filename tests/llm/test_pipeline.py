@@ -1,5 +1,6 @@
 """Each stage of the pipeline on what the one before it kept."""
 
+import shutil
 from collections import Counter
 from itertools import accumulate
 
@@ -9,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from newsloom.llm.documents import DOCUMENT_COLUMNS
+from newsloom.llm.token_files import read_token_files
 from newsloom.session import staged
 from tests.llm.rows import DOCUMENTS, awkward_documents, prose, table
 from tests.support import rows_of
@@ -58,5 +60,23 @@ def test_the_whole_run_writes_shards(spark, folder, tmp_path):
     assert sum(path.stat().st_size for path in tmp_path.glob("*.bin")) == 2 * total
 
 
+def test_a_stopped_run_redoes_only_the_stages_whose_input_changed(spark, folder, tmp_path, store, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    data = shutil.copytree(folder, tmp_path / "data")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "mix_sources", stop)
+        corpus_pipeline.publish(spark, str(data), store.root)
+    pq.write_table(pa.table({"item_id": [1, 2], "text": [ITEM, CLEAN[105]]}), data / "benchmark.parquet")
+
+    report = rows_of(corpus_pipeline.publish(spark, str(data), store.root))
+    assert [store.versions(f"corpus/{row['stage']}") for row in report] == [[1], [1], [1, 2], [1], [1]]
+    assert [(row["n_read"], row["n_written"]) for row in report[:3]] == [(45, 33), (33, 31), (31, 29)]
+    encoded = rows_of(read_token_files(spark, f"{report[-1]['folder']}/shards"))
+    assert len(encoded) == report[-2]["n_written"] > 0
+    assert {row["doc_id"] for row in encoded} <= set(CLEAN) - {105}
+
+
 def test_an_empty_table(spark, no_documents, folder):
     assert list(through_the_stages(spark, no_documents, folder)) == [[]] * 5
