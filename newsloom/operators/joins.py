@@ -23,6 +23,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, s
 
     One bounded-memory pass finds every key with more than its share of the facts. Their facts are
     dealt over many tasks by the column ``salt_by``, and only their dimension rows are copied to match.
+    That pass reads only the key, so store the facts first if their key is costly to compute.
     ``how`` is inner, left, left_semi or left_anti.
     """
     n_salts = min(4 * parallelism(facts.sparkSession), _MAX_SALTS)

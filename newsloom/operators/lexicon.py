@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import text as T
 from newsloom.operators.joins import join_by_id, salted_join
+from newsloom.session import staged
 from newsloom.small_tables import fetch_if_small
 
 
@@ -64,7 +65,8 @@ class Lexicon:
         per_token = self._entries.groupBy("token").agg(
             F.bool_or(F.col("replacement").isNull()).alias("is_stop_word"), F.min("replacement").alias("replacement")
         )
-        occurrences = frame.select(row_id, F.posexplode(T.tokens(T.cleaned(markup))).alias("position", "token"))
+        cleaned = staged(frame.select(row_id, T.tokens(T.cleaned(markup)).alias("tokens")), "tokens")
+        occurrences = cleaned.select(row_id, F.posexplode("tokens").alias("position", "token"))
         placed = F.struct("position", F.coalesce("replacement", "token").alias("token"))
         regrouped = (
             salted_join(occurrences, per_token, "token", "left", salt_by=row_id)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from newsloom.functions.text import terms
+from newsloom.functions.text import python_strings, terms
 from newsloom.operators.joins import join_by_id, salted_join
 from newsloom.operators.ordering import number_rows, top_per_group
 from newsloom.session import checkpoint
@@ -49,6 +49,23 @@ def fit_vocabulary(documents: DataFrame, text: str = "normalized") -> FittedVoca
     return FittedVocabulary(table, n_documents, max(n_rows - 1, 0))
 
 
+class _Entries:
+    """Rows of a vocabulary. A worker indexes their terms once, however many batches it then looks up."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table.combine_chunks()
+
+    @cached_property
+    def _positions(self) -> dict[str, int]:
+        return {term: position for position, term in enumerate(python_strings(self.table["term"]))}
+
+    def find(self, wanted: pa.Array) -> pa.Array:
+        """The row of each term, or null."""
+        distinct = wanted.dictionary_encode()
+        positions = map(self._positions.get, python_strings(distinct.dictionary))
+        return pa.array(positions, pa.int64()).take(distinct.indices)
+
+
 class Vectorizer:
     """Weighs texts by a frozen vocabulary: a table with one row per ``term`` and its ``idf``.
 
@@ -65,7 +82,7 @@ class Vectorizer:
         """The entries that every executor holds, and whether these are all."""
         entries = fetch_if_small(self.vocabulary)
         shared = self._commonest() if entries is None else entries
-        return self.vocabulary.sparkSession.sparkContext.broadcast(shared.combine_chunks()), entries is not None
+        return self.vocabulary.sparkSession.sparkContext.broadcast(_Entries(shared)), entries is not None
 
     def _commonest(self) -> pa.Table:
         """Entries of low idf, within the broadcast limit. The choice affects speed only, so it may be rough."""
@@ -90,23 +107,26 @@ class Vectorizer:
         features_type = ArrayType(StructType([*carried, StructField("weight", DoubleType())]))
 
         def weigh_terms(term_lists: pa.Array) -> pa.Array:
-            return _weigh(term_lists, shared.value, fields)
+            return _weigh(term_lists, shared.value.find(term_lists.flatten()), shared.value.table, fields)
 
         def unshared_terms(term_lists: pa.Array) -> pa.Array:
             flat = term_lists.flatten()
-            is_unshared = pc.invert(pc.is_in(flat, value_set=shared.value["term"]))
+            is_unshared = shared.value.find(flat).is_null()
             rows = pc.list_parent_indices(term_lists).filter(is_unshared).to_numpy()
             return _as_lists(flat.filter(is_unshared), rows, len(term_lists))
 
         def weigh_with_fetched(term_lists: pa.Array, fetched: pa.Array) -> pa.Array:
-            others = pa.Table.from_struct_array(fetched.flatten()).cast(shared.value.schema)
-            return _weigh(term_lists, pa.concat_tables([shared.value, others]), fields)
+            flat, common = term_lists.flatten(), shared.value.table
+            others = pa.Table.from_struct_array(fetched.flatten()).cast(common.schema)
+            found = pc.coalesce(shared.value.find(flat), pc.add(pc.index_in(flat, others["term"]), len(common)))
+            return _weigh(term_lists, found, pa.concat_tables([common, others]), fields)
 
         if is_complete:
             return documents.withColumn("features", F.arrow_udf(weigh_terms, features_type)(terms(text)))
         documents = checkpoint(documents)
-        wanted = F.explode(F.arrow_udf(unshared_terms, "array<string>")(terms(text))).alias("term")
-        entries = salted_join(documents.select(row_id, wanted), self.vocabulary, "term", "inner", salt_by=row_id)
+        rare = F.arrow_udf(unshared_terms, "array<string>")(terms(text)).alias("rare")
+        wanted = checkpoint(documents.select(row_id, rare)).select(row_id, F.explode("rare").alias("term"))
+        entries = salted_join(wanted, self.vocabulary, "term", "inner", salt_by=row_id)
         per_document = entries.groupBy(row_id).agg(F.collect_set(F.struct(*self.vocabulary.columns)).alias("fetched"))
         features = F.arrow_udf(weigh_with_fetched, features_type)(terms(text), "fetched")
         return join_by_id(documents, per_document, row_id, "left").withColumn("features", features).drop("fetched")
@@ -117,9 +137,8 @@ def _as_lists(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), values)
 
 
-def _weigh(term_lists: pa.Array, vocabulary: pa.Table, fields: Sequence[str]) -> pa.Array:
+def _weigh(term_lists: pa.Array, found: pa.Array, vocabulary: pa.Table, fields: Sequence[str]) -> pa.Array:
     n_terms = max(vocabulary.num_rows, 1)
-    found = pc.index_in(term_lists.flatten(), value_set=vocabulary["term"])
     found_in = pc.list_parent_indices(term_lists).filter(found.is_valid()).to_numpy()
     cells, counts = np.unique(found_in * n_terms + found.drop_null().to_numpy(), return_counts=True)
     rows, positions = np.divmod(cells, n_terms)
