@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -30,6 +31,9 @@ _DEFAULT_SETTINGS = {
 }
 
 _contexts_with_package = weakref.WeakSet()
+# Per session, how many threads are staging a table, and the setting that the first of them found.
+_staging: dict[SparkSession, tuple[int, str]] = {}
+_staging_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -67,6 +71,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the whole session, so only the last thread to leave puts it back."""
+    with _staging_lock:
+        n_threads, before = _staging.get(spark, (0, spark.conf.get(_RELEASE_SHUFFLES_SETTING)))
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+        _staging[spark] = n_threads + 1, before
+    try:
+        yield
+    finally:
+        with _staging_lock:
+            n_threads, before = _staging.pop(spark)
+            if n_threads > 1:
+                _staging[spark] = n_threads - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """:func:`checkpoint` as compressed Parquet, for wide rows of which later steps read only some columns.
 
@@ -74,12 +96,8 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, purpose)
-    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
+    with _releasing_shuffles(spark):
         frame.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
     return spark.read.schema(frame.schema).parquet(files.escape_glob(folder))
 
 

@@ -1,12 +1,14 @@
 """The shared folder, and the size checks on what leaves the executors."""
 
+import threading
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsloom import small_tables
-from newsloom.session import CHECKPOINT_SETTING, shared_folder
+from newsloom.session import CHECKPOINT_SETTING, concurrently, shared_folder, staged
 from newsloom.small_tables import BROADCAST_ROWS_SETTING, fetch_at_most, fetch_if_small, fits_broadcast
 from tests.support import settings
 
@@ -32,6 +34,29 @@ def test_a_local_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
     assert [shared_folder(session)] == chosen == list(map(str, tmp_path.iterdir()))
 
 
+def test_overlapping_stagings_leave_the_session_as_it_was(spark, monkeypatch):
+    first_writes, second_writes, first_is_done = (threading.Event() for _ in range(3))
+    steps, write = iter([(first_writes, second_writes), (second_writes, first_is_done)]), DataFrameWriter.parquet
+
+    def write_in_turn(writer, path, **options):
+        reached, awaited = next(steps)
+        reached.set()
+        assert awaited.wait(60)
+        write(writer, path, **options)
+
+    def first():
+        staged(spark.range(1), "first")
+        first_is_done.set()
+
+    def second():
+        assert first_writes.wait(60)
+        staged(spark.range(1), "second")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_in_turn)
+    concurrently(spark, first, second)
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 @pytest.mark.parametrize(("n_rows", "length", "fits"), [(10, 50, True), (11, 1, False), (2, 600, False)])
 def test_both_rows_and_bytes_limit_a_broadcast(spark, monkeypatch, n_rows, length, fits):
     monkeypatch.setattr(small_tables, "BROADCAST_BYTES", 1000)
