@@ -191,9 +191,10 @@ def find_overlaps(
     ``index_bytes`` of text, each of which is broadcast and searched in its own pass with its own term weights.
     The ``score`` is that of the item's best entry, and null if only an excerpt retrieved it.
 
-    Null texts are empty, and long ones are searched whole. A missing question or answer has a null overlap, and
-    the other part decides. An item with fewer words than a gram matches nothing. Repeated items count once.
-    Documents are searched row by row, so null and repeated ids pass through. An empty table gives no rows.
+    Null texts are empty, and long ones are searched whole. A missing question or answer has a null overlap, and the
+    other part decides. An item with fewer words than a gram matches nothing. Repeated items count once. Documents
+    are searched row by row, so null and repeated ids pass through. An empty table gives no rows. Other columns are
+    ignored, whatever their names.
     """
     spark = docs.sparkSession
     ship_package(spark)

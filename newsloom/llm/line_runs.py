@@ -99,7 +99,7 @@ def delete_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     blank, ``n_removed``, and the numbers of the ``removed_lines``, from 0.
 
     A null text stays null and has no lines, and long texts are read whole. Null and repeated ids follow
-    ``one_row_per_id``. An empty table gives no rows.
+    ``one_row_per_id``. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     if min_run < 1:
         raise ValueError("min_run must be at least 1.")

@@ -70,9 +70,9 @@ def main_text(html: str, model: ChainModel) -> str:
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, the main ``text`` of the whole ``html``, and its ``n_chars``.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined by line
-    feeds. Rows are handled one by one, so null and repeated ids and urls pass through. A null page, or one
-    without an article, gives the empty text. An empty table gives no rows.
+    Character references are decoded, white space in a block becomes one space, and blocks are joined by line feeds.
+    Rows are handled one by one, so null and repeated ids and urls pass through. A null page, or one without an
+    article, gives the empty text. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
 
     @F.arrow_udf(StringType())

@@ -159,6 +159,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
 
     A null source is a source like any other. Null and empty texts have no words and are never taken, and a long
     text spans many blocks. Null and repeated ids follow ``one_row_per_id``. An empty table gives an empty mix.
+    Other columns do not affect the draw, whatever their names, and ``Mix.documents`` carries them along.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -97,7 +97,8 @@ def format_preferences(
 
     Repeated rows count once, and different rows with one turn number are ordered by role and text. A null turn
     comes last, a null role is ``unknown`` and a null text empty. Rows without ``conv_id`` are left out. A side that
-    is missing or ends with the prompt has an empty completion. Empty tables give no rows.
+    is missing or ends with the prompt has an empty completion. Empty tables give no rows. Long texts are rendered
+    whole. Other columns are ignored, whatever their names.
     """
     turns = _with_stretches(_turns(chosen, "chosen").union(_turns(rejected, "rejected")), turns_per_row)
     stretches = turns.groupBy("conv_id", "stretch").agg(*map(_in_order, _SIDES))

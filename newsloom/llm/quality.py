@@ -181,9 +181,10 @@ def judge_quality(
 ) -> DataFrame:
     """Measure every text once, fit the trees on the labelled ones, and :func:`judge` all. A ``store`` gets the trees.
 
-    Rows are judged one by one, so null and repeated ids pass through. Null and empty texts fail the base rules,
-    and long ones are measured whole. A score equal to the threshold is kept; without usable labels every score
-    is one half, so the base rules decide alone. An empty table gives no rows.
+    Rows are judged one by one, so null and repeated ids pass through. Null and empty texts fail the base rules, and
+    long ones are measured whole. A score equal to the threshold is kept; without usable labels every score is one
+    half, so the base rules decide alone. An empty table gives no rows. Other columns are ignored, whatever their
+    names.
     """
     statistics = staged(document_statistics(docs), "statistics")
     model = fit_quality_model(statistics, labels, max_examples)

@@ -123,8 +123,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     input, never cross documents, and do not count as repeats within one. A task indexes and streams about
     ``shard_bytes`` at a time; the result does not depend on that.
 
-    A null text is empty, and long texts are read whole. Null and repeated ids follow ``one_row_per_id``. An
-    empty table gives no rows.
+    A null text is empty, and long texts are read whole. Null and repeated ids follow ``one_row_per_id``. An empty
+    table gives no rows. Other columns are ignored, whatever their names.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1.")

@@ -123,7 +123,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     or checksum is dropped; different rules may cover the same text.
 
     Rows are scanned one by one, so null and repeated ids pass through. Null and empty texts have no spans, and an
-    empty table gives no rows.
+    empty table gives no rows. Other columns are ignored, whatever their names.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

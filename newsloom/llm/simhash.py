@@ -109,7 +109,7 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits, and links chain. Documents with one fingerprint
     are reduced to a single row before any comparison. Null and empty texts have the fingerprint zero, which links
     like any other, and long texts are read whole. Null and repeated ids follow ``one_row_per_id``. An empty table
-    gives no rows.
+    gives no rows. Other columns are ignored, whatever their names.
     """
     ship_package(docs.sparkSession)
     texts = one_row_per_id(ids_and_texts(docs))

@@ -125,9 +125,9 @@ def write_token_files(
     Executors must reach the folder through Arrow (a shared mount, HDFS, S3 or GCS). A copy of the tokenizer is
     kept in it, and a folder that was written to before is an error. Shards hold about ``shard_tokens`` at most.
 
-    A null or empty text gives just the end id. Rows that share a ``doc_id`` are all written, ordered by a hash
-    of their texts, since a mix repeats documents on purpose. Rows without an id have no place and are left out.
-    An empty table gives a manifest without shards.
+    A null or empty text gives just the end id. Rows that share a ``doc_id`` are all written, ordered by a hash of
+    their texts, since a mix repeats documents on purpose. Rows without an id have no place and are left out. An
+    empty table gives a manifest without shards. Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     ship_package(spark)
