@@ -4,10 +4,10 @@ Words are compared in lower case and without punctuation. Every passage of every
 index of the items, so the corpus is read where it lies and never shuffled.
 """
 
-import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsloom.llm.arrays import FlatTexts, find_sorted, gram_hashes, offsets_of, owners, ranges, slices, true_spans
+from newsloom.llm.arrays import (
+    FlatTexts,
+    find_sorted,
+    gram_hashes,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    runs,
+    scramble,
+    slices,
+    true_spans,
+)
 from newsloom.llm.bm25 import Bm25Index
 from newsloom.llm.documents import ids_and_texts, text_or_empty
 from newsloom.operators.joins import join_by_id
@@ -24,6 +36,7 @@ from newsloom.session import checkpoint, ship_package
 
 INDEX_BYTES = 8 << 20
 
+_VERIFIED_WORDS = 1 << 18
 _OVERLAPS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -78,83 +91,115 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat.hashes(starts, ends), flat.count_at(starts)
 
 
-class _ItemIndex:
-    """Some items, searchable. Part ``i`` is the question of item ``i``, and part ``n_items + i`` its answer."""
+def _greatest(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the greatest value of each."""
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    return keys[order[starts]], np.maximum.reduceat(values[order], starts)
+
+
+class _Entries:
+    """Items cut up for the index: ``words`` end to end, and per entry its size, its item and whether it is an excerpt.
+
+    ``item_words`` has each item's question and then its answer, whose numbers of words are a row of ``lengths``.
+    """
 
     def __init__(self, items: pa.Table, rules: LeakRules):
-        self.rules, self.item_ids = rules, items["item_id"].to_pylist()
-        self.words, lengths = _words(pa.chunked_array(items["question"].chunks + items["answer"].chunks, pa.string()))
-        self.offsets = offsets_of(lengths)
+        texts = pa.chunked_array(items["question"].chunks + items["answer"].chunks, pa.string())
+        self.item_words, lengths = _words(texts.take(np.arange(len(texts)).reshape(2, -1).T.ravel()))
+        self.lengths = lengths.reshape(-1, 2)
+        n_words, other = self.lengths.sum(axis=1), self.lengths[:, ::-1].ravel()
+        self.item_starts = offsets_of(n_words)[:-1]
         # A short part proves nothing alone, so its item is found by the other part if that is longer.
-        other = np.roll(lengths, len(items))
         is_indexed = ((lengths >= rules.telling_words) | (lengths >= other)) & (lengths + other >= rules.gram)
         n_entries = np.where(is_indexed, -(-lengths // rules.stride), 0)
         parts, places = owners(n_entries), ranges(np.zeros_like(n_entries), n_entries)
-        sizes = (lengths[parts] + places) // n_entries[parts]
 
         width = (rules.quoted_words + 1) // 2
-        excerpt_words, excerpted = self._excerpts(width)
-        self.item_of_entry = np.concatenate((parts % max(len(items), 1), excerpted))
-        self.is_excerpt = np.arange(len(self.item_of_entry)) >= len(parts)
-        words = np.concatenate((self.words[np.repeat(is_indexed, lengths)], excerpt_words))
-        sizes = np.concatenate((sizes, np.full(len(excerpted), width)))
-        thresholds = np.where(self.is_excerpt, 1, rules.min_score)
-        self.index = Bm25Index.build(words, sizes, thresholds) if len(sizes) else None
-
-    def _excerpts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each quotable item, question and answer together, cut every ``width`` words: the words, and the items."""
-        starts, lengths = (values.reshape(2, -1).T for values in (self.offsets[:-1], np.diff(self.offsets)))
-        words, n_words = self.words[ranges(starts.ravel(), lengths.ravel())], lengths.sum(axis=1)
-        n_excerpts = np.where(n_words >= self.rules.quoted_words, n_words // width, 0)
-        return words[ranges(offsets_of(n_words)[:-1], n_excerpts * width)], owners(n_excerpts)
-
-    def _retrieve(self, words: np.ndarray, n_words: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text with hits, the best score of every item that its passages retrieve. Excerpts count as 0."""
-        stride = self.rules.stride
+        n_excerpts = np.where(n_words >= rules.quoted_words, n_words // width, 0)
+        excerpted = self.item_words[ranges(self.item_starts, n_excerpts * width)]
+        self.words = np.concatenate((self.item_words[np.repeat(is_indexed, lengths)], excerpted))
+        self.sizes = np.concatenate(((lengths[parts] + places) // n_entries[parts], np.full(n_excerpts.sum(), width)))
+        self.items = np.concatenate((parts // 2, owners(n_excerpts)))
+        self.is_excerpt = np.arange(len(self.items)) >= len(parts)
+
+
+class _WordRuns:
+    """Tells which runs of consecutive words the ``wanted`` texts of a batch have."""
+
+    def __init__(self, words: np.ndarray, n_words: np.ndarray, wanted: np.ndarray):
+        self._wanted, self._n_words, self._by_length = wanted, n_words[wanted], {}
+        self._words = words[ranges(offsets_of(n_words)[wanted], self._n_words)]
+
+    @staticmethod
+    def _keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, texts: np.ndarray, n: int) -> tuple:
+        n_runs = np.maximum(sizes - n + 1, 0)
+        places = ranges(starts, n_runs)
+        return places, gram_hashes(words, n)[places] + np.repeat(scramble(texts), n_runs)
+
+    def shared(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, texts: np.ndarray, n: int) -> np.ndarray:
+        """Where in ``words`` a run of ``n`` begins that lies in span ``i`` and occurs in the text ``texts[i]``."""
+        if n not in self._by_length:
+            _, own = self._keys(self._words, offsets_of(self._n_words)[:-1], self._n_words, self._wanted, n)
+            self._by_length[n] = np.sort(own)
+        places, keys = self._keys(words, starts, sizes, texts, n)
+        order = np.argsort(keys)
+        return places[order[find_sorted(self._by_length[n], keys[order])[0]]]
+
+
+class _ItemIndex:
+    """Some items, searchable."""
+
+    def __init__(self, items: pa.Table, rules: LeakRules):
+        self.rules, self.item_ids = rules, items["item_id"].combine_chunks()
+        self.entries = entries = _Entries(items, rules)
+        thresholds = np.where(entries.is_excerpt, 1, rules.min_score)
+        self.index = Bm25Index.build(entries.words, entries.sizes, thresholds) if len(entries.sizes) else None
+
+    def _retrieve(self, words: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every text and item that one of its passages retrieves, with the best score. Excerpts count as 0."""
+        stride, n_items = self.rules.stride, len(self.item_ids)
         n_passages = np.maximum(-(-n_words // stride) - 1, 1)
         known, terms = find_sorted(self.index.terms, words)
         texts = owners(n_words)[known]
         steps, first = (known - offsets_of(n_words)[texts]) // stride, offsets_of(n_passages)[texts]
         passages = np.concatenate((first + np.maximum(steps - 1, 0), first + np.minimum(steps, n_passages[texts] - 1)))
-        text_of_passage, best = owners(n_passages), {}
+        text_of_passage, best = owners(n_passages), [(np.empty(0, np.int64), np.empty(0))]
         for hits in self.index.search(passages, np.tile(terms, 2)):
-            earned = np.where(self.is_excerpt[hits.entries], 0, hits.scores)
-            for text, item, score in zip(text_of_passage[hits.queries], self.item_of_entry[hits.entries], earned):
-                scores = best.setdefault(text, {})
-                scores[item] = max(score, scores.get(item, 0))
-        return best
-
-    def _verify(self, words: np.ndarray, scores: dict[int, float]) -> Iterator[tuple]:
-        rules = self.rules
-        grams_of_text = functools.cache(lambda n: np.sort(gram_hashes(words, n)))
-
-        def shared_runs(part: np.ndarray, n: int) -> np.ndarray:
-            return find_sorted(grams_of_text(n), gram_hashes(part, n))[0]
-
-        def overlap(part: np.ndarray) -> float | None:
-            if not len(part):
-                return None
-            n = min(rules.gram, len(part))
-            return len(np.unique(shared_runs(part, n)[:, None] + np.arange(n))) / len(part)
-
-        for item, score in scores.items():
-            parts = [self.words[self.offsets[i] : self.offsets[i + 1]] for i in (item, item + len(self.item_ids))]
-            shares = [overlap(part) for part in parts]
-            in_both = all(share >= rules.both_overlap for share in shares if share is not None)
-            in_one = any(len(p) >= rules.telling_words and s >= rules.single_overlap for p, s in zip(parts, shares))
-            is_quoted = any(shares) and len(shared_runs(np.concatenate(parts), rules.quoted_words)) > 0
-            yield self.item_ids[item], score or None, *shares, in_both or in_one or is_quoted
-
-    def overlaps(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """The verified hits of a batch of documents."""
+            pairs = text_of_passage[hits.queries] * n_items + self.entries.items[hits.entries]
+            best.append(_greatest(pairs, np.where(self.entries.is_excerpt[hits.entries], 0, hits.scores)))
+        pairs, scores = _greatest(*map(np.concatenate, zip(*best)))
+        return *np.divmod(pairs, n_items), scores
+
+    def _verify(self, in_texts: _WordRuns, texts: np.ndarray, items: np.ndarray) -> list[pa.Array]:
+        """Per pair of text and item: the overlap of the question, that of the answer, and whether the item leaked."""
+        rules, lengths = self.rules, self.entries.lengths[items]
+        sizes, n_words = lengths.ravel(), lengths.sum(axis=1)
+        words = self.entries.item_words[ranges(self.entries.item_starts[items], n_words)]
+        starts, grams, is_covered = offsets_of(sizes)[:-1], np.minimum(sizes, rules.gram), np.zeros(len(words), bool)
+        for n in np.unique(grams[grams > 0]):
+            parts = np.flatnonzero(grams == n)
+            shared = in_texts.shared(words, starts[parts], sizes[parts], texts[parts // 2], n)
+            is_covered[shared[:, None] + np.arange(n)] = True
+        n_covered = np.bincount(owners(sizes)[is_covered], minlength=len(sizes)).reshape(-1, 2)
+        shares, is_missing = n_covered / np.maximum(lengths, 1), lengths == 0
+
+        leaked = ((shares >= rules.both_overlap) | is_missing).all(axis=1)
+        leaked |= ((lengths >= rules.telling_words) & (shares >= rules.single_overlap)).any(axis=1)
+        close = np.flatnonzero(n_covered.any(axis=1) & ~leaked)
+        quotes = in_texts.shared(words, starts[2 * close], n_words[close], texts[close], rules.quoted_words)
+        leaked[owners(n_words)[quotes]] = True
+        return [*(pa.array(share, mask=missing) for share, missing in zip(shares.T, is_missing.T)), pa.array(leaked)]
+
+    def overlaps(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The verified hits of a batch of documents, in portions of bounded size."""
         words, n_words = _words(docs["text"])
-        offsets = offsets_of(n_words)
-        rows = [
-            dict(zip(_OVERLAPS.names, (docs["doc_id"][text].as_py(), *found)))
-            for text, scores in self._retrieve(words, n_words).items()
-            for found in self._verify(words[offsets[text] : offsets[text + 1]], scores)
-        ]
-        return pa.RecordBatch.from_pylist(rows, _OVERLAPS)
+        texts, items, scores = self._retrieve(words, n_words)
+        in_texts = _WordRuns(words, n_words, np.unique(texts))
+        for part in starmap(slice, portions(self.entries.lengths[items].sum(axis=1), _VERIFIED_WORDS)):
+            ids = docs["doc_id"].take(texts[part]), self.item_ids.take(items[part])
+            score = pa.array(scores[part], mask=scores[part] == 0)
+            yield pa.record_batch([*ids, score, *self._verify(in_texts, texts[part], items[part])], _OVERLAPS)
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -177,7 +222,7 @@ def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(shared.value.overlaps, slices(batches, "text"))
+        return chain.from_iterable(map(shared.value.overlaps, slices(batches, "text")))
 
     return texts.mapInArrow(search, from_arrow_schema(_OVERLAPS))
 
