@@ -32,6 +32,26 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Collection(NamedTuple):
+    """What BM25 needs to know of all entries: their number, their words, and how many hold each of the ``terms``.
+
+    The terms are hashes in rising order.
+    """
+
+    n_entries: int
+    n_words: int
+    terms: np.ndarray
+    n_holders: np.ndarray
+
+
+def count_postings(words: np.ndarray, lengths: np.ndarray) -> tuple[Collection, np.ndarray, np.ndarray, np.ndarray]:
+    """The statistics of these entries, and the term, entry and count of every posting, by term and then entry."""
+    terms, term_of_word = np.unique(words, return_inverse=True)
+    postings, counts = np.unique(term_of_word * len(lengths) + owners(lengths), return_counts=True)
+    term, entries = np.divmod(postings, len(lengths))
+    return Collection(len(lengths), len(words), terms, np.bincount(term)), term, entries, counts
+
+
 class _Leads(NamedTuple):
     """From ``offsets[t]`` on, the ranges in which term ``t`` is not taken for granted, and its maximum in each.
 
@@ -64,18 +84,22 @@ class Bm25Index:
     thresholds: np.ndarray
 
     @classmethod
-    def build(cls, words: np.ndarray, lengths: np.ndarray, thresholds: np.ndarray | float) -> "Bm25Index":
-        """Index one or more entries, given as their word hashes end to end and their numbers of words."""
+    def build(
+        cls, words: np.ndarray, lengths: np.ndarray, thresholds: np.ndarray | float, whole: Collection | None = None
+    ) -> "Bm25Index":
+        """Index one or more entries, given as their word hashes end to end and their numbers of words.
+
+        Entries that are part of a larger collection, ``whole``, score as they would in an index of all of it.
+        """
         n_entries = len(lengths)
         thresholds = np.full(n_entries, thresholds, float)
         if not ((thresholds > 0) & (thresholds <= 1)).all():
             raise ValueError("A threshold must be above 0 and at most 1.")
-        terms, term_of_word = np.unique(words, return_inverse=True)
-        postings, counts = np.unique(term_of_word * n_entries + owners(lengths), return_counts=True)
-        term, entries = np.divmod(postings, n_entries)
-        n_holders = np.bincount(term)
-        idf = np.log1p((n_entries - n_holders + 0.5) / (n_holders + 0.5))
-        weights = idf[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[entries] / lengths.mean()))
+        own, term, entries, counts = count_postings(words, lengths)
+        terms, whole = own.terms, whole or own
+        n_holders, mean_length = whole.n_holders[np.searchsorted(whole.terms, terms)], whole.n_words / whole.n_entries
+        idf = np.log1p((whole.n_entries - n_holders + 0.5) / (n_holders + 0.5))
+        weights = idf[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[entries] / mean_length))
         impacts, in_range = weights / np.bincount(entries, weights)[entries], entries // _BLOCK_ENTRIES
 
         # The impacts of an entry add up to 1, so the running sum stands at its number where the entry begins.

@@ -12,7 +12,7 @@ from itertools import chain, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,14 +29,15 @@ from newsloom.llm.arrays import (
     slices,
     true_spans,
 )
-from newsloom.llm.bm25 import Bm25Index
+from newsloom.llm.bm25 import Bm25Index, Collection, count_postings
 from newsloom.llm.documents import ids_and_texts, text_or_empty
 from newsloom.operators.joins import join_by_id
-from newsloom.session import checkpoint, ship_package
+from newsloom.session import checkpoint, ship_package, staged
 
 INDEX_BYTES = 8 << 20
 
 _VERIFIED_WORDS = 1 << 18
+_TERM_COUNTS = "share bigint, n_entries bigint, n_words bigint, term bigint, n_holders bigint"
 _OVERLAPS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -148,13 +149,13 @@ class _WordRuns:
 
 
 class _ItemIndex:
-    """Some items, searchable."""
+    """Some items, searchable. If they are not the whole benchmark, ``whole`` has its statistics."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, rules: LeakRules, whole: Collection | None = None):
         self.rules, self.item_ids = rules, items["item_id"].combine_chunks()
         self.entries = entries = _Entries(items, rules)
         thresholds = np.where(entries.is_excerpt, 1, rules.min_score)
-        self.index = Bm25Index.build(entries.words, entries.sizes, thresholds) if len(entries.sizes) else None
+        self.index = Bm25Index.build(entries.words, entries.sizes, thresholds, whole) if len(entries.sizes) else None
 
     def _retrieve(self, words: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every text and item that one of its passages retrieves, with the best score. Excerpts count as 0."""
@@ -218,6 +219,26 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _benchmark_statistics(items: DataFrame, n_shares: int, rules: LeakRules) -> Iterator[Collection]:
+    """For each ``share`` of the items in turn, the statistics of all shares, narrowed to its own terms."""
+
+    def count(share: pa.Table) -> pa.Table:
+        entries = _Entries(share, rules)
+        own, *_ = count_postings(entries.words, entries.sizes)
+        totals = {"share": share["share"][0].as_py(), "n_entries": own.n_entries, "n_words": own.n_words}
+        totals = {name: np.full(len(own.terms), value) for name, value in totals.items()}
+        return pa.table({**totals, "term": own.terms.view(np.int64), "n_holders": own.n_holders})
+
+    counts = items.groupBy("share").applyInArrow(count, _TERM_COUNTS)
+    counts = staged(counts.withColumn("n_holders", F.sum("n_holders").over(Window.partitionBy("term"))), "terms")
+    totals = counts.select("share", "n_entries", "n_words").distinct().agg(F.sum("n_entries"), F.sum("n_words")).first()
+    for number in range(n_shares):
+        own = counts.where(F.col("share") == number).select("term", "n_holders").toArrow()
+        terms = own["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        yield Collection(*totals, terms[order], own["n_holders"].to_numpy()[order])
+
+
 def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
 
@@ -233,8 +254,9 @@ def find_overlaps(
     """One row per document and retrieved item: both ids, ``score``, the two overlaps, and whether it ``leaked``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. They are measured and dealt into indexes of about
-    ``index_bytes`` of text, each of which is broadcast and searched in its own pass with its own term weights.
-    The ``score`` is that of the item's best entry, and null if only an excerpt retrieved it.
+    ``index_bytes`` of text, each of which is broadcast and searched in its own pass. Terms are weighed over all
+    items, so the result does not depend on that split. The ``score`` is that of the item's best entry, and null if
+    only an excerpt retrieved it.
 
     Null texts are empty, and long ones are searched whole. A missing question or answer has a null overlap, and the
     other part decides. An item with fewer words than a gram matches nothing. Repeated items count once. Documents
@@ -246,11 +268,12 @@ def find_overlaps(
     items = items.select(F.col("item_id").cast("bigint"), text_or_empty("question"), text_or_empty("answer"))
     items = checkpoint(items.distinct())
     n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    n_indexes = math.ceil(n_bytes / index_bytes)
+    n_shares = max(1, math.ceil(n_bytes / index_bytes))
+    items = items.withColumn("share", F.pmod(F.xxhash64(*items.columns), n_shares))
     found = spark.createDataFrame(_OVERLAPS.empty_table())
-    for number in range(n_indexes):
-        share = items.where(F.pmod(F.xxhash64(*items.columns), n_indexes) == number).toArrow()
-        index = _ItemIndex(share.sort_by([(name, "ascending") for name in items.columns]), rules)
+    for number, whole in enumerate(_benchmark_statistics(items, n_shares, rules) if n_shares > 1 else [None]):
+        share = items.where(F.col("share") == number).toArrow()
+        index = _ItemIndex(share.sort_by([(name, "ascending") for name in items.columns]), rules, whole)
         if index.index is not None:
             found = found.union(_search(ids_and_texts(docs), index))
     return found

@@ -11,7 +11,7 @@ from newsloom.llm.arrays import owners
 from newsloom.llm.bm25 import Bm25Index
 from newsloom.llm.decontamination import LeakRules, find_overlaps, flag_documents, split_items
 from tests.llm.rows import documents, prose, table
-from tests.support import keyed, read_rows, rows_of
+from tests.support import assert_rows, keyed, read_rows, rows_of
 
 ITEMS = "item_id bigint, question string, answer string"
 
@@ -76,6 +76,46 @@ def test_planted_items_are_caught_and_lookalikes_are_not(spark, index_bytes):
     assert [overlaps[n] for n in (1, 3, 6, 8, 9)] == [(1, 1), (23 / 24, 0), (1, None), (0, 0), (1, 0)]
 
 
+def test_hits_and_scores_do_not_depend_on_how_the_items_are_split(spark):
+    random = np.random.default_rng(1)
+
+    def common_words(most):
+        return " ".join(f"w{rank % 300}" for rank in random.zipf(1.2, random.integers(most)))
+
+    items = table(spark, [(n, common_words(30), common_words(6)) for n in range(80)] + [(80, "?" * 900, None)], ITEMS)
+    docs = documents(spark, {n: common_words(400) for n in range(40)})
+    in_one_index = rows_of(find_overlaps(docs, items))
+    assert len({row["score"] for row in in_one_index}) > 50
+    assert_rows(find_overlaps(docs, items, index_bytes=2000), in_one_index, ["doc_id", "item_id"])
+
+
+def test_verification_equals_comparing_the_words_of_every_hit(spark):
+    random, rules = np.random.default_rng(2), LeakRules(quoted_words=6)
+
+    def words(most):
+        return random.choice(list("abcdef"), random.integers(most)).tolist()
+
+    def shared(part, text, n):
+        return [at for at in range(len(part) - n + 1) if "".join(part[at : at + n]) in "".join(text)]
+
+    def overlap(part, text):
+        n = min(rules.gram, len(part))
+        return len({at + step for at in shared(part, text, n) for step in range(n)}) / len(part) if part else None
+
+    def verdict(doc_id, item_id):
+        parts, text = items[item_id], texts[doc_id]
+        shares = [overlap(part, text) for part in parts]
+        in_both = all(share >= 0.6 for share in shares if share is not None)
+        in_one = any(len(part) >= 8 and share >= 0.8 for part, share in zip(parts, shares))
+        return *shares, in_both or in_one or bool(shared(parts[0] + parts[1], text, 6))
+
+    items, texts = [(words(90), words(5)) for _ in range(600)], [words(90) for _ in range(30)]
+    listed = table(spark, [(n, *map(" ".join, parts)) for n, parts in enumerate(items)], ITEMS)
+    hits = find_overlaps(documents(spark, dict(enumerate(map(" ".join, texts)))).coalesce(1), listed, rules).collect()
+    assert len(hits) > 10_000 and {hit.leaked for hit in hits} == {False, True}
+    assert [hit[3:] for hit in hits] == [verdict(*hit[:2]) for hit in hits]
+
+
 @pytest.mark.parametrize("n_quoted", [13, 20])
 def test_a_short_quote_is_caught_from_every_place_in_a_long_item(spark, n_quoted):
     question, answer = prose("long question", 150), prose("long answer", 70)
