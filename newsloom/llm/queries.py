@@ -14,7 +14,7 @@ from newsloom.llm.mixing import Weights, mix_sources, rotating_weights
 from newsloom.llm.preferences import ChatTemplate, format_preferences
 from newsloom.llm.quality import MAX_EXAMPLES, document_statistics, judge, judge_quality, load_quality_model
 from newsloom.llm.repeats import MIN_LENGTH, remove_repeats
-from newsloom.llm.secret_scan import SHAPE_RULES, scan_secrets
+from newsloom.llm.secret_scan import PLACEHOLDER, SHAPE_RULES, redact_secrets, scan_secrets
 from newsloom.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
 from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.session import scratch_folder
@@ -104,6 +104,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def without_secrets(spark: SparkSession, data_dir: str, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """Give the documents with a placeholder for each secret that ``secret_spans`` lists."""
+    return redact_secrets(CorpusTables(spark, data_dir).spread("documents"), placeholder=placeholder)
+
+
 def repeated_strings(
     spark: SparkSession, data_dir: str, min_length: int = MIN_LENGTH, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from newsloom.llm import checksums
-from newsloom.llm.documents import ids_and_texts
+from newsloom.llm.documents import ids_and_texts, text_or_empty
 from newsloom.session import ship_package
 
 
@@ -78,6 +78,7 @@ CHECKSUM_RULES = (
 )
 
 RULES = SHAPE_RULES + CHECKSUM_RULES
+PLACEHOLDER = "[{kind}]"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _FOLDING = bytes(range(256)).lower().translate(bytes.maketrans(b"123456789abcdef", b"0" * 15))
@@ -115,6 +116,15 @@ class _Scanner:
         return [(self.rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
+def _masked(text: str, spans: list[tuple[str, int, int]], placeholder: str) -> str:
+    pieces, covered = [], 0
+    for kind, start, end in spans:
+        if start >= covered:
+            pieces += text[covered:start], placeholder.replace("{kind}", kind)
+        covered = max(covered, end)
+    return "".join([*pieces, text[covered:]])
+
+
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id`` and the ``spans`` (kind, start, end) of the secrets in every row's whole text.
 
@@ -134,3 +144,23 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     ship_package(docs.sparkSession)
     return ids_and_texts(docs).select("doc_id", scan("text").alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """``docs`` with every span of :func:`scan_secrets` replaced by ``placeholder``, in which ``{kind}`` is filled in.
+
+    Spans that overlap become one, of the first's kind. ``n_chars``, if there is one, is brought up to date. Texts
+    without secrets, null ones too, stay as they are, and so do all other columns, whatever their names. Rows are
+    handled one by one and read whole. An empty table gives no rows.
+    """
+
+    @F.arrow_udf("string")
+    def redact(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner = _Scanner(rules)
+        for batch in texts:
+            found = ((text, scanner.spans(text)) for text in map(pa.StringScalar.as_py, batch))
+            yield pa.array([_masked(text, spans, placeholder) if spans else None for text, spans in found], pa.string())
+
+    ship_package(docs.sparkSession)
+    redacted = docs.withColumn("text", F.coalesce(redact(text_or_empty()), "text"))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted

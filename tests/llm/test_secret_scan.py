@@ -8,7 +8,7 @@ import zlib
 from collections import Counter
 
 from newsloom.llm import checksums, queries
-from newsloom.llm.secret_scan import scan_secrets
+from newsloom.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.rows import awkward_documents, documents, prose
 from tests.support import assert_rows, keyed, read_rows, rows_of
 
@@ -76,6 +76,37 @@ def test_awkward_rows_and_an_empty_table(awkward, no_documents):
     assert scan_secrets(no_documents).isEmpty()
 
 
+def test_redaction_covers_overlapping_spans_once_and_leaves_the_rest(spark):
+    texts = {
+        1: f"\U0001f600 token={'ab' * 15}.x, then AKIA{'Z' * 16}{'0' * 24}ff!",
+        2: f"{'f' * 24}AKIA{'Z' * 16}",
+        3: f"{prose(0, 30_000)} password: 'made-up-value' token=short",
+    }
+    expected = {
+        1: "\U0001f600 token=[assign], then [access]!",
+        2: "[hex][access]",
+        3: f"{prose(0, 30_000)} password: '[assign]' token=short",
+    }
+    redacted = redact_secrets(documents(spark, texts))
+    assert keyed(redacted, "doc_id", "text") == expected
+    assert keyed(redacted, "doc_id", "n_chars") == {doc_id: len(text) for doc_id, text in expected.items()}
+    assert keyed(redact_secrets(documents(spark, texts), placeholder=""), "doc_id", "text")[2] == ""
+
+
+def test_redaction_leaves_awkward_rows_alone(awkward, no_documents):
+    assert rows_of(redact_secrets(awkward).drop("n_chars")) == rows_of(awkward.drop("n_chars"))
+    assert redact_secrets(no_documents).isEmpty()
+
+
+def test_no_secret_is_left_in_the_redacted_corpus(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
+    redacted = queries.without_secrets(spark, sample_dir)
+    changed = {doc_id: text != texts[doc_id] for doc_id, text in keyed(redacted, "doc_id", "text").items()}
+    spans = keyed(queries.secret_spans(spark, sample_dir), "doc_id", "spans")
+    assert changed == {doc_id: bool(listed) for doc_id, listed in spans.items()}
+    assert scan_secrets(redacted).where("size(spans) > 0").isEmpty()
+
+
 def test_the_query(spark, sample_dir):
     def listed(spans):
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
