@@ -1,5 +1,6 @@
 """Extract the article from web pages with a conditional random field over their blocks."""
 
+import logging
 from dataclasses import asdict
 from itertools import compress
 
@@ -19,6 +20,9 @@ MODEL_NAME = "corpus_models/main_text"
 MAX_SEQUENCES = 2_000
 SEQUENCE_BLOCKS = 200
 
+_log = logging.getLogger(__name__)
+# Every block has one of these two features.
+_KEEP_ALL = ChainModel({"sentence:True": 1.0, "sentence:False": 1.0}, [[0.0, 0.0], [0.0, 0.0]])
 _SEQUENCES = pa.list_(pa.struct({"features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())}))
 
 
@@ -34,7 +38,8 @@ def fit_extractor(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Ch
     """Train on pages whose ``html`` comes with its ``main_text``, one block per line.
 
     The executors cut the pages into sequences of at most ``SEQUENCE_BLOCKS`` blocks, and the model is fitted to at
-    most ``max_sequences`` of those, drawn by a hash. Nulls are empty texts. A table without any block is an error.
+    most ``max_sequences`` of those, drawn by a hash. Nulls are empty texts. A table without any block teaches
+    nothing to drop, so it gives, with a warning, a model that keeps all visible text.
     """
 
     @F.arrow_udf(from_arrow_type(_SEQUENCES))
@@ -47,7 +52,8 @@ def fit_extractor(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Ch
     cut = cut.select("draw", F.posexplode_outer("sequences")).where("pos is not null")
     sample = cut.orderBy(F.xxhash64("draw", "pos")).limit(max_sequences).select("col.*").toArrow()
     if not len(sample):
-        raise ValueError("The labelled pages hold no text to learn from.")
+        _log.warning("The labelled pages hold no text to learn from; the model will keep all visible text.")
+        return _KEEP_ALL
     return fit_chain(sample["features"].to_pylist(), sample["labels"].to_pylist())
 
 

@@ -88,7 +88,9 @@ def test_awkward_rows(spark, model):
     assert [tuple(row.values()) for row in found] == expected
 
 
-def test_empty_tables(spark, model):
+def test_empty_tables(spark, model, caplog):
     assert extract_main_text(table(spark, [], PAGES), model).isEmpty()
-    with pytest.raises(ValueError, match="no text"):
-        fit_extractor(table(spark, [], LABELLED))
+    untaught = fit_extractor(table(spark, [], LABELLED))
+    assert "no text to learn from" in caplog.text
+    pages = table(spark, [(1, None, "<nav>Home</nav><script>x</script><p>The story."), (2, None, None)], PAGES)
+    assert keyed(extract_main_text(pages, untaught), "page_id", "text") == {1: "Home\nThe story.", 2: ""}
