@@ -111,8 +111,18 @@ def _marks(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     return reduce(DataFrame.union, settled).drop("data")
 
 
-def _between(begin: Column, end: Column) -> Column:
-    return F.substring("data", begin.cast("int") + 1, (end - begin).cast("int")).cast("string")
+def outside_spans(data: Column, starts: Column, ends: Column) -> Column:
+    """The bytes of ``data`` that lie in none of some rising, disjoint spans."""
+
+    def joined_gaps(held: Column) -> Column:
+        def between(begin: Column, end: Column) -> Column:
+            return F.substring(held, begin.cast("int") + 1, (end - begin).cast("int")).cast("string")
+
+        gaps = F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, F.octet_length(held)), between)
+        return F.array_join(gaps, "").cast("binary")
+
+    # Spark copies a binary column at every use, which would be once per span. A lambda's argument is not copied.
+    return F.transform(F.array(data), joined_gaps)[0]
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
@@ -138,11 +148,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     ends = F.filter("m", lambda mark, i: F.coalesce(mark["end"] < F.get("m", i + 1)["start"], F.lit(True)))["end"]
     merged = marks.select("doc_id", starts.alias("starts"), ends.alias("ends"))
     starts, ends = (F.coalesce(name, F.array()) for name in ("starts", "ends"))
-    n_bytes = F.octet_length("data").cast("bigint")
-    gaps = F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, n_bytes), _between)
     return join_by_id(texts, merged, "doc_id", "left").select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
+        F.octet_length("data").cast("bigint").alias("n_bytes"),
         F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end"))).alias("spans"),
-        F.array_join(gaps, "").cast("binary").alias("kept"),
+        outside_spans(F.col("data"), starts, ends).alias("kept"),
     )

@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.llm import queries
 from newsloom.llm.arrays import FlatTexts
-from newsloom.llm.repeats import remove_repeats
+from newsloom.llm.repeats import outside_spans, remove_repeats
 from newsloom.llm.routing import Anchoring, route
 from newsloom.llm.run_index import RunIndex
 from tests.llm.rows import awkward_texts, documents, prose
@@ -85,6 +87,18 @@ def test_awkward_rows(awkward):
     assert_rows(remove_repeats(awkward), without_repeats(awkward_texts()), ["doc_id"])
 
 
+def test_cutting_many_spans_from_a_very_long_text_takes_linear_time(spark):
+    stored = spark.range(1).selectExpr(
+        "cast(repeat(repeat('-', 99) || 'x', cast(id as int) + 100000) as binary) as data",
+        "sequence(id, 9999900, 100) as starts",
+        "sequence(id + 99, 9999999, 100) as ends",
+    )
+    started = time.monotonic()
+    (kept,) = stored.repartition(2).select(outside_spans(*map(F.col, stored.columns))).first()
+    assert kept == b"x" * 100_000
+    assert time.monotonic() - started < 20
+
+
 def test_tables_without_repeats(spark, no_documents):
     assert remove_repeats(no_documents).isEmpty()
     texts = {1: prose(1, 30) * 3, 2: prose(2, 30)}
