@@ -145,8 +145,10 @@ def write_token_files(
             row = {"part": part, "number": number, "shard": name, "n_docs": n_docs, "n_tokens": n_tokens}
             yield pa.RecordBatch.from_pylist([row])
 
+    # Equal rows are interchangeable. Told apart by where they were read, a great many can span several ranges.
+    rows = ids_and_texts(docs).dropna(subset="doc_id").withColumn("origin", F.spark_partition_id())
     order = ["doc_id", F.xxhash64("text")]
-    in_order = ids_and_texts(docs).dropna(subset="doc_id").repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     shards = in_order.mapInArrow(write, "part bigint, number bigint, shard string, n_docs bigint, n_tokens bigint")
     placed = running_totals(checkpoint(shards), [], "part", ["number"], {"end": F.col("n_tokens")})
     start = (F.col("end") - F.col("n_tokens")).alias("start")

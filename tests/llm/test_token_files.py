@@ -15,7 +15,7 @@ from newsloom.llm import queries, tokenizing
 from newsloom.llm.elias_fano import EliasFano
 from newsloom.llm.token_files import Shard, read_token_files, write_token_files
 from tests.llm.rows import awkward_documents, documents
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,16 @@ def test_awkward_rows_survive_the_round_trip(spark, awkward, encode, tmp_path):
     assert Shard(str(indexes[0].with_suffix(""))).read(4, 5).tokens.tolist() == rows[4]["ids"]
 
 
+def test_a_row_that_makes_up_half_the_table_is_written_by_several_tasks(spark, tmp_path):
+    docs = spark.range(0, 4000, 1, 16).selectExpr("if(id % 2 = 0, 2000, id) as doc_id", "'one' as text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, str(tmp_path))
+    assert max(len(Shard(str(index.with_suffix("")))) for index in tmp_path.glob("*.idx")) < 1000
+    rows = rows_of(read_token_files(spark, str(tmp_path)).orderBy("start"))
+    assert [row["doc_id"] for row in rows] == sorted([*range(1, 4000, 2), *[2000] * 2000])
+    assert [row["start"] for row in rows] == list(range(0, 8000, 2))
+
+
 def test_written_folders_are_not_reused_and_cut_files_are_noticed(spark, tmp_path):
     docs = documents(spark, {1: "some words"})
     write_token_files(docs, tmp_path.as_uri())
