@@ -133,12 +133,13 @@ def fit_quality_model(
     """Fit the trees on at most ``max_examples`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other values are ignored, and a document
-    labelled both ways is bad.
+    labelled both ways is bad. Rows that share an id are one example, that with the greatest counts, so copies of a
+    row cannot crowd the others out.
     """
     verdicts = labels.select("doc_id", F.col("quality").cast("double")).where(F.col("quality").isin(0, 1))
     verdicts = verdicts.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    examples = join_by_id(statistics.select("doc_id", *COUNTS), verdicts, "doc_id")
-    drawn = examples.orderBy(draw_order("doc_id", _SAMPLE_SEED), *COUNTS).limit(max_examples)
+    keyed = statistics.groupBy("doc_id").agg(F.max(F.struct(*COUNTS)).alias("counts")).select("doc_id", "counts.*")
+    drawn = join_by_id(keyed, verdicts, "doc_id").orderBy(draw_order("doc_id", _SAMPLE_SEED)).limit(max_examples)
     sample = drawn.select(_features().alias("features"), "quality").toArrow()
     directions = [direction for _, _, direction in FEATURES]
     return fit_forest(_matrix(sample["features"].combine_chunks()), sample["quality"].to_numpy(), directions, settings)

@@ -9,7 +9,7 @@ import pytest
 
 from newsloom.llm import queries
 from newsloom.llm.documents import CorpusTables
-from newsloom.llm.quality import judge_quality
+from newsloom.llm.quality import COUNTS, fit_quality_model, judge, judge_quality
 from newsloom.llm.trees import TreeSettings, fit_forest
 from tests.llm.rows import awkward_documents, table
 from tests.llm.sql import on_documents
@@ -83,3 +83,13 @@ def test_awkward_rows_and_useless_labels(spark, awkward):
 
 def test_an_empty_table(spark, no_documents):
     assert judge_quality(no_documents, table(spark, [(1, 1)], LABELS)).isEmpty()
+
+
+def test_copies_of_a_labelled_row_do_not_crowd_out_the_other_examples(spark):
+    counts = dict.fromkeys(COUNTS, "100L") | {"n_symbols": "id % 2 * 40", "n_repeat_words": "0L"}
+    statistics = spark.range(100).selectExpr("id", *counts.values()).toDF("doc_id", *counts)
+    labels = spark.range(100).selectExpr("id as doc_id", "1 - id % 2 as quality")
+    flooded = statistics.selectExpr("*", "explode(sequence(0, if(doc_id % 10 = 1, 500, 0)))")
+    plain, again = (fit_quality_model(rows, labels, max_examples=80) for rows in (statistics, flooded))
+    assert all(np.array_equal(values, vars(again)[name]) for name, values in vars(plain).items())
+    assert keyed(judge(statistics, again), "doc_id", "kept") == {n: n % 2 == 0 for n in range(100)}
