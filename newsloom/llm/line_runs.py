@@ -4,6 +4,9 @@ Of every window of ``min_run`` line hashes the smallest is a fingerprint, so equ
 to share one. Each occurrence is joined to the first occurrence of its fingerprint, never to all of them, and the
 match is extended in both directions. Extensions reach as far as the next fingerprint, so they chain into whole
 runs. A window that does not match there can only repeat another such window; those few are compared directly.
+
+A line can be a whole paragraph, so fewer lines are a run too if they hold many words or all of a text. Winnowing
+promises nothing for such short windows, so they are all compared by their own hashes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +17,8 @@ from newsloom.operators.joins import join_by_id, salted_join
 from newsloom.session import staged
 
 MIN_RUN = 3
+# Up to this many words, a few lines within a text may recur without being a copy, as headings and greetings do.
+MAX_PHRASE_WORDS = 50
 
 _WHITE_SPACE = " \t\r\f\v"
 
@@ -24,6 +29,12 @@ def _with_lines(texts: DataFrame) -> DataFrame:
     return texts.withColumn("lines", F.split("text", "\n")).withColumn("filled", F.array_compact(numbers))
 
 
+def _trimmed_lines() -> Column:
+    """The lines of the text that are not blank, without their outer white space."""
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    return F.filter(trimmed, lambda line: line != "")
+
+
 def _selected(window: Column) -> Column:
     """The place in a window, from 0, of its rightmost smallest hash."""
     return F.size(window) - F.array_position(F.reverse(window), F.array_min(window)).cast("int")
@@ -31,8 +42,7 @@ def _selected(window: Column) -> Column:
 
 def _fingerprints(texts: DataFrame, min_run: int) -> DataFrame:
     """The selected lines: place, hash, and the hashes ``before`` and ``after`` them, nearest first."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    hashes = F.transform(F.filter(trimmed, lambda line: line != ""), lambda line: F.xxhash64(line))
+    hashes = F.transform(_trimmed_lines(), lambda line: F.xxhash64(line))
 
     def select(start: Column) -> Column:
         return start + _selected(F.slice("hashes", start + 1, min_run))
@@ -90,9 +100,47 @@ def _repeated_windows(texts: DataFrame, min_run: int) -> DataFrame:
     return windows.where("unmatched is null").select("doc_id", "place").union(others.select("doc_id", "place"))
 
 
+def _short_windows(texts: DataFrame, min_run: int) -> DataFrame:
+    """Every window of fewer than ``min_run`` lines: place, length, hash, and whether it ``is_run`` all the same."""
+
+    def measure(line: Column) -> Column:
+        # One word beyond the limit decides, so the rest of a line need not be split.
+        words = F.split(line, f"[{_WHITE_SPACE}]+", MAX_PHRASE_WORDS + 1)
+        return F.struct(F.xxhash64(line).alias("hash"), F.size(words).alias("n_words"))
+
+    def describe(place: Column, length: Column) -> Column:
+        window = F.slice("lines", place + 1, length)
+        n_words = F.aggregate(window, F.lit(0), lambda total, line: total + line["n_words"])
+        return F.struct(
+            place.alias("place"),
+            length.alias("length"),
+            F.xxhash64(window["hash"]).alias("window"),
+            ((n_words > MAX_PHRASE_WORDS) | (length == F.size("lines"))).alias("is_run"),
+        )
+
+    def starting_at(_: Column, place: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(F.lit(min_run - 1), F.size("lines") - place))
+        return F.transform(lengths, lambda length: describe(place, length))
+
+    measured = texts.select("doc_id", F.transform(_trimmed_lines(), measure).alias("lines"))
+    return measured.select("doc_id", F.inline(F.flatten(F.transform("lines", starting_at))))
+
+
+def _repeated_runs(texts: DataFrame, min_run: int) -> DataFrame:
+    """(doc_id, place, length) of every run of up to ``min_run`` lines that also starts at an earlier position."""
+    full = _repeated_windows(texts, min_run).withColumn("length", F.lit(min_run))
+    if min_run == 1:
+        return full
+    # A window that is no run itself can still be the first occurrence of what is later a whole text.
+    windows = staged(_short_windows(texts, min_run), "short-windows")
+    short = _later_occurrences(windows, "window").where("is_run").select("doc_id", "place", "length")
+    return full.union(staged(short, "short-runs"))
+
+
 def delete_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Delete every line in a run of ``min_run`` or more lines that also starts earlier in the corpus.
+    """Delete every line in a run of lines that also starts earlier in the corpus.
 
+    A run has ``min_run`` or more lines, or more than ``MAX_PHRASE_WORDS`` words, or all lines of its document.
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one; runs are judged on the
     input. Lines are compared by 64-bit hashes, without outer white space. Blank lines neither count nor break a
     run, and they stay. Gives one row per document: ``doc_id``, the remaining ``text``, ``n_lines`` that were not
@@ -104,9 +152,9 @@ def delete_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     if min_run < 1:
         raise ValueError("min_run must be at least 1.")
     texts = one_row_per_id(docs.select("doc_id", "text"))
-    covered = F.flatten(F.transform(F.collect_list("place"), lambda place: F.sequence(place, place + min_run - 1)))
+    covered = F.flatten(F.collect_list(F.sequence("place", F.col("place") + F.col("length") - 1)))
     places = F.sort_array(F.array_distinct(covered)).alias("places")
-    doomed = _repeated_windows(texts, min_run).groupBy("doc_id").agg(places)
+    doomed = _repeated_runs(texts, min_run).groupBy("doc_id").agg(places)
 
     removed = F.transform(F.coalesce("places", F.array()), lambda place: F.get("filled", place))
     marked = _with_lines(join_by_id(texts, doomed, "doc_id", "left")).withColumn("removed_lines", removed)

@@ -140,13 +140,19 @@ WITH split AS (
 ), lines AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS core
     FROM (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split)
-), runs AS (
-    SELECT doc_id, number, list(core) OVER next AS run, list(number) OVER next AS numbers FROM lines WHERE core <> ''
+), ahead AS (
+    SELECT doc_id, number, list(core) OVER next AS cores, list(number) OVER next AS numbers,
+           count(*) OVER (PARTITION BY doc_id) AS n_filled
+    FROM lines WHERE core <> ''
     WINDOW next AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, number, n_filled, cores[1:n] AS run, numbers[1:n] AS numbers
+    FROM ahead, range(1, 4) AS lengths(n) WHERE n <= len(cores)
 ), later AS (
-    SELECT * FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS is_removed FROM later
+    WHERE len(run) IN (3, n_filled) OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) > 50
 )
 SELECT doc_id,
        CASE WHEN count(line) > 0

@@ -8,7 +8,7 @@ import pytest
 
 from newsloom.llm import queries
 from newsloom.llm.line_runs import delete_repeated_runs
-from tests.llm.rows import awkward_texts, documents
+from tests.llm.rows import awkward_texts, documents, prose
 from tests.llm.sql import on_documents
 from tests.support import assert_rows
 
@@ -18,10 +18,12 @@ def without_repeated_runs(texts, min_run):
     for doc_id, text in sorted(texts.items()):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for at in range(len(filled) - min_run + 1):
-            run = tuple(lines[number].strip() for number in filled[at : at + min_run])
-            removed.update(filled[at : at + min_run] if run in seen else ())
-            seen.add(run)
+        for length in range(1, min_run + 1):
+            for at in range(len(filled) - length + 1):
+                run = tuple(lines[number].strip() for number in filled[at : at + length])
+                if run in seen and (length in (min_run, len(filled)) or len(" ".join(run).split()) > 50):
+                    removed.update(filled[at : at + length])
+                seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         counts = {"n_lines": len(filled), "n_removed": len(removed)}
         yield {"doc_id": doc_id, "text": kept, **counts, "removed_lines": sorted(removed)}
@@ -35,6 +37,30 @@ def test_every_repeated_run_goes_even_if_its_fingerprint_began_elsewhere(spark,
     assert_rows(result, without_repeated_runs(texts, min_run), ["doc_id"])
 
 
+def test_one_or_two_repeated_lines_go_if_they_are_long_or_the_whole_text(spark):
+    # All texts are made up for the test.
+    long, fifty, half, rest = (prose(n_words, n_words, words_per_line=n_words) for n_words in (51, 50, 25, 26))
+    fifty = fifty.replace(" ", " \t")
+    cases = [
+        (f"{half}\n{rest}", []),
+        (f"{half}\n{rest}", [0, 1]),
+        (f"a\n {half}\r\n\n{rest}\nb", [1, 3]),
+        (f"{rest}\n{half}", []),
+        (f"{long}\nc\n{long}\n{fifty}", [2]),
+        (f"d\n{fifty}\ne\n{long}", [3]),
+        ("short\ntext", []),
+        ("short\n\ntext\n", [0, 2]),
+        ("f\nshort\ntext", []),
+        ("f\nshort", [0, 1]),
+        (fifty, [0]),
+    ]
+    texts = {doc_id: text for doc_id, (text, _) in enumerate(cases)}
+    result = delete_repeated_runs(documents(spark, texts))
+    assert [row.removed_lines for row in result.orderBy("doc_id").collect()] == [removed for _, removed in cases]
+    table = pa.table({"doc_id": texts.keys(), "text": texts.values()})
+    assert_rows(result.drop("removed_lines"), on_documents(queries.WITHOUT_REPEATED_RUNS_SQL, table), ["doc_id"])
+
+
 def test_a_document_of_very_many_lines(spark):
     texts = {1: "\n".join(str(number % 40_000) for number in range(60_000))}
     assert_rows(delete_repeated_runs(documents(spark, texts)), without_repeated_runs(texts, 3), ["doc_id"])
