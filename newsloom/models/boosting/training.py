@@ -10,17 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.keys import draw_order
-from newsloom.models.blocks import Blocks, HeldBlocks
+from newsloom.models.blocks import Blocks
 from newsloom.models.boosting.examples import ExampleBlock
 from newsloom.models.boosting.histograms import Split
 from newsloom.models.boosting.search import Iteration, Layout, SplitSearch
 from newsloom.models.boosting.settings import PLAIN, BoostingSettings
 from newsloom.models.forest import Forest, Node, Tree
 
-ONE_TASK_SETTING = "spark.newsloom.oneTaskWeights"
-# A pass over this many non-zero weights takes less time than Spark needs to start a job with a shuffle.
-DEFAULT_ONE_TASK_WEIGHTS = 1_000_000
-
 _MIN_GAIN = 1e-6
 _WEIGHTS_WORTH_A_TASK = 100_000
 _MAX_ENTRIES_PER_SHARD = 4_000_000
@@ -50,7 +46,7 @@ def _split(leaf: _Leaf, split: Split, settings: BoostingSettings) -> list[_Leaf]
     return sorted([below, above], key=lambda child: child.sums.imag)
 
 
-def _find_splits(blocks: Blocks | HeldBlocks, search: SplitSearch) -> list[Split]:
+def _find_splits(blocks: Blocks, search: SplitSearch) -> list[Split]:
     """By rising slot, each node's split of highest gain over all shards; of equal gains, that on the lowest term."""
     n_shards = search.iteration.layout.n_shards
     reports = blocks.summarize_in_shards(n_shards, search.scatter, search.gather, continues=len(search.parents) > 0)
@@ -58,7 +54,7 @@ def _find_splits(blocks: Blocks | HeldBlocks, search: SplitSearch) -> list[Split
     return sorted({split.slot: split for split in sorted(splits, key=lambda split: (split.gain, -split.term))}.values())
 
 
-def _grow_trees(blocks: Blocks | HeldBlocks, iteration: Iteration, n_classes: int) -> list[Tree]:
+def _grow_trees(blocks: Blocks, iteration: Iteration, n_classes: int) -> list[Tree]:
     """One tree per class. Only the roots' sums need a pass; those of a child follow from its parent's split."""
     settings, trees = iteration.settings, [Tree(code, []) for code in range(n_classes)]
     root_sums = blocks.summarize(iteration.root_sums, np.add, summary_bytes=16 * n_classes)
@@ -75,13 +71,11 @@ def _grow_trees(blocks: Blocks | HeldBlocks, iteration: Iteration, n_classes: in
     return trees
 
 
-def _boost(
-    settings: BoostingSettings, layout: Layout, n_classes: int, update_every: int, blocks: Blocks | HeldBlocks
-) -> list[Tree]:
+def _boost(settings: BoostingSettings, layout: Layout, n_classes: int, blocks: Blocks) -> list[Tree]:
     in_margins: list[Tree] = []
     finished: list[Tree] = []
     for number in range(settings.iterations):
-        if len(finished) >= update_every * n_classes:
+        if len(finished) >= _ITERATIONS_PER_CHECKPOINT * n_classes:
             blocks.update(methodcaller("boosted", Forest(finished), layout.edges))
             in_margins, finished = in_margins + finished, []
         finished += _grow_trees(blocks, Iteration(settings, layout, number, Forest(finished)), n_classes)
@@ -92,7 +86,7 @@ def fit_trees(examples: DataFrame, row_id: str, n_classes: int, settings: Boosti
     """Train on checkpointed rows with a class code in ``label`` and positive ``features``.
 
     A feature is a struct of ``term_id``, ``doc_freq`` and ``weight``. The trees name terms by their id. Each pass is
-    a Spark job, unless the examples are so few that one task is faster; the trees are the same either way.
+    a Spark job, and the trees are the same however its work is divided.
     """
     n_rows, n_weights, last_term, least, most = examples.agg(
         F.count("*"),
@@ -103,17 +97,14 @@ def fit_trees(examples: DataFrame, row_id: str, n_classes: int, settings: Boosti
     ).first()
     if not n_rows:
         raise ValueError("There are no training examples.")
-    is_tiny = n_rows + n_weights < int(examples.sparkSession.conf.get(ONE_TASK_SETTING, str(DEFAULT_ONE_TASK_WEIGHTS)))
     rows = examples.select(draw_order(row_id, settings.seed).alias("place"), "label", "features")
-    rows = rows.coalesce(1 if is_tiny else (n_rows + n_weights) // _WEIGHTS_WORTH_A_TASK + 1)
+    rows = rows.coalesce((n_rows + n_weights) // _WEIGHTS_WORTH_A_TASK + 1)
 
     # A level's histogram has at most one entry per class for each weight, and for each node, term and bin.
     n_entries = n_classes * min(n_weights, ((last_term or 0) + 1) * settings.n_bins << settings.max_depth - 1)
     busy = min(examples.sparkSession.sparkContext.defaultParallelism, n_entries // _WEIGHTS_WORTH_A_TASK + 1)
-    n_shards = 1 if is_tiny else max(busy, math.ceil(n_entries / _MAX_ENTRIES_PER_SHARD))
+    n_shards = max(busy, math.ceil(n_entries / _MAX_ENTRIES_PER_SHARD))
     # The grid is the finest on which a sum over all rows is still exact in a double.
     layout = Layout(n_shards, settings.bin_edges(least or 1, most or 1), grid=2.0 ** (n_rows.bit_length() - 52))
     with Blocks(rows, partial(ExampleBlock.pack, settings, layout.edges, n_classes)) as blocks:
-        if is_tiny:
-            return blocks.in_one_task(partial(_boost, settings, layout, n_classes, 1))
-        return _boost(settings, layout, n_classes, _ITERATIONS_PER_CHECKPOINT, blocks)
+        return _boost(settings, layout, n_classes, blocks)
