@@ -11,11 +11,14 @@ from newsloom.llm.documents import CorpusTables
 from newsloom.llm.line_runs import MIN_RUN, delete_repeated_runs
 from newsloom.llm.main_text import MAX_SEQUENCES, extract_main_text, fit_extractor, load_extractor, save_extractor
 from newsloom.llm.mixing import Weights, mix_sources, rotating_weights
+from newsloom.llm.packing import SEQUENCE_TOKENS, assemble_sequences, cut_pieces, place_pieces
 from newsloom.llm.preferences import ChatTemplate, format_preferences
+from newsloom.llm.prefix_trie import NODE_FIGURES, build_trie
 from newsloom.llm.quality import MAX_EXAMPLES, document_statistics, judge, judge_quality, load_quality_model
 from newsloom.llm.repeats import MIN_LENGTH, remove_repeats
 from newsloom.llm.secret_scan import PLACEHOLDER, SHAPE_RULES, redact_secrets, scan_secrets
 from newsloom.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
+from newsloom.llm.spelling import MIN_COUNT, MIN_LETTERS, count_words, group_variants, word_occurrences
 from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.session import scratch_folder
 from newsloom.sources.store import Store
@@ -211,3 +214,98 @@ def near_duplicates(
     """Give every document its SimHash and the smallest id in its group of near-duplicates."""
     groups = near_duplicate_groups(CorpusTables(spark, data_dir).spread("documents"), shingle_words, max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+# For a table ``members`` of all conv_ids, and a table ``turns`` in which no conversation has a turn number twice.
+TRIE_NODES_SQL = r"""
+WITH steps AS (
+    SELECT conv_id, row_number() OVER so_far AS depth, length(coalesce(text, '')) AS size,
+           sha256(string_agg(sha256(coalesce(role, '')) || sha256(coalesce(text, '')), '') OVER so_far) AS node
+    FROM turns WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST)
+    UNION ALL SELECT conv_id, 0, 0, '' FROM members
+), linked AS (
+    SELECT *, lag(node) OVER own AS parent, lead(node) OVER own AS child
+    FROM steps WINDOW own AS (PARTITION BY conv_id ORDER BY depth)
+), nodes AS (
+    SELECT node, parent, depth, size, min(conv_id) AS conv_id, count(*) AS n_convs, count(DISTINCT child) AS n_children,
+           sha256(coalesce(string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (child IS NULL), '')) AS ends
+    FROM linked GROUP BY node, parent, depth, size
+), subtrees AS (
+    SELECT top.node, count(*) FILTER (n_children = 0) AS n_leaves, sum((n_convs - 1) * nodes.size)::BIGINT AS saved
+    FROM nodes JOIN steps top ON top.conv_id = nodes.conv_id AND top.depth <= nodes.depth GROUP BY top.node
+)
+SELECT own.conv_id, own.depth, above.conv_id AS parent_conv_id, own.n_convs, own.n_children, n_leaves,
+       saved AS saved_tokens, own.ends AS ends_sha256
+FROM nodes own JOIN subtrees USING (node) LEFT JOIN nodes above ON above.node = own.parent
+"""
+
+
+def conversation_trie(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every distinct opening of the conversations, how many share it, and what storing it once saves.
+
+    With an ``output_dir``, the nodes with their turns and each conversation's last node are published there.
+    """
+    conversations = CorpusTables(spark, data_dir).read("conversations")
+    trie = build_trie(conversations)
+    if output_dir:
+        Store(spark, output_dir).publish("datasets/trie", {"nodes": trie.with_turns(conversations), "ends": trie.ends})
+    return trie.with_end_digests().select(*NODE_FIGURES, "ends_sha256")
+
+
+WORD_OCCURRENCES_SQL = r"""
+SELECT doc_id, translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents)
+"""
+
+# For a table ``occurrences`` of words.
+SPELLING_VARIANTS_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), cut AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)
+), shortened AS (
+    SELECT cut.word, rest AS other FROM cut JOIN words ON words.word = rest
+), pairs AS (
+    SELECT one.word, two.word AS other FROM cut one JOIN cut two USING (place, rest) WHERE one.word <> two.word
+    UNION SELECT word, other FROM shortened UNION SELECT other, word FROM shortened
+), best AS (
+    SELECT pairs.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS most
+    FROM pairs JOIN words ON words.word = other GROUP BY pairs.word
+), forms AS (
+    SELECT word, if(most >= 2 * n, other, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(most >= 2 * n, most, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), chains AS (
+    SELECT word, word AS root, form AS next FROM forms
+    UNION ALL SELECT chains.word, forms.word, forms.form FROM chains JOIN forms ON forms.word = chains.next
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE next IS NULL
+"""
+
+
+def spelling_variants(
+    spark: SparkSession, data_dir: str, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """Give every word of the corpus the far commoner word that it may be a misspelling of, and where that leads."""
+    occurrences = word_occurrences(CorpusTables(spark, data_dir).spread("documents"), min_letters=min_letters)
+    return group_variants(count_words(occurrences, min_letters, min_count))
+
+
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = SEQUENCE_TOKENS,
+    output_dir: str | None = None,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Pack all documents into few sequences, and give each piece's sequence, its offset there and its checksum.
+
+    With an ``output_dir``, the sequences with their token ids are published there.
+    """
+    pieces = cut_pieces(CorpusTables(spark, data_dir).spread("documents"), capacity, tokenizer_path=tokenizer_path)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    placed = place_pieces(checked if output_dir else checked.drop("ids"), capacity)
+    if output_dir:
+        Store(spark, output_dir).publish("datasets/packed", {"sequences": assemble_sequences(placed)})
+    return placed.drop("ids")

@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 from newsloom.small_tables import local_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 # Names that the operators use for their own columns.
 CLASHING = (
     "_salt block chosen chunk count data end fingerprint first hashes kept lines n n_words name part place places row "
-    "score size source_no span spans start stretch target"
+    "score size source_no span spans start stretch target depth draw form high home ids key length offset rank root "
+    "serial sequence_id step turn_id vector word word_id"
 ).split()
 
 

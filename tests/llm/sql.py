@@ -4,8 +4,14 @@ import duckdb
 import pyarrow as pa
 
 
-def on_documents(sql, documents):
-    """The rows that ``sql`` gives for an Arrow table of documents."""
+def on_tables(sql, **tables):
+    """The rows that ``sql`` gives for Arrow tables, and for views over them that are given as SQL."""
     with duckdb.connect() as connection:
-        connection.register("documents", documents.select(["doc_id", "text"]))
+        for name, table in tables.items():
+            connection.register(name, connection.sql(table) if isinstance(table, str) else table)
         return pa.table(connection.sql(sql)).to_pylist()
+
+
+def on_documents(sql, documents):
+    """The rows that ``sql`` gives for an Arrow table of documents."""
+    return on_tables(sql, documents=documents.select(["doc_id", "text"]))
