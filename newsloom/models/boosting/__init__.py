@@ -1,10 +1,11 @@
 """Multiclass gradient-boosted trees under the softmax loss, trained on rows that stay partitioned.
 
-MLlib's boosted trees are binary and have no leaf penalties, so training is done here. Iterations follow one
-another, and the trees of one grow together, a level per pass. In a pass, partitions sum the derivatives of
-their rows by node, term and bin; a shuffle by term brings those sums together; and each shard of terms reports
-its best split per node. Only the smaller child of a split is summed from rows. A shard gets the other by
-subtraction from the parent's histogram, which it keeps from the pass before.
+MLlib's boosted trees are binary and have no leaf penalties, so training is done here. The weights are binned by the
+quantiles of their own term and packed once. Iterations then follow one another: each computes its rows' derivatives,
+and its trees grow together, a level per pass. In a pass, partitions sum the derivatives of their rows by node, term
+and bin; a shuffle by term brings those sums together; and each shard of terms reports its best split per node. Only
+the smaller child of a split is summed from rows. A shard gets the other by subtraction from the parent's histogram,
+which it keeps from the pass before.
 """
 
 from newsloom.models.boosting.settings import PLAIN, REGULARIZED, BoostingSettings

@@ -5,49 +5,44 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from newsloom.models.boosting.settings import BIN_BITS, BoostingSettings
+from newsloom.models.boosting.settings import BIN_BITS
 from newsloom.models.forest import Forest, SparseColumns, spread_ranges
 
 
 class ExampleBlock(NamedTuple):
-    """Rows with their place in a seeded shuffle, their class, and their margins so far (classes x rows).
+    """What never changes about some rows: their place in a seeded shuffle, their class, and their postings.
 
     ``rows`` lists ``sizes[i]`` rows for each of the sorted ``keys``. A key is a term id followed by the bits of a bin.
     """
 
     places: np.ndarray
     labels: np.ndarray
-    margins: np.ndarray
     keys: np.ndarray
     sizes: np.ndarray
     rows: np.ndarray
 
     @classmethod
-    def pack(
-        cls, settings: BoostingSettings, edges: np.ndarray, n_classes: int, batch: pa.RecordBatch
-    ) -> "ExampleBlock":
-        """Bin a batch of ``place, label, features``."""
-        features = batch["features"].flatten()
-        term_ids, doc_freqs, weights = (features.field(name).to_numpy() for name in ("term_id", "doc_freq", "weight"))
-        # No hessian exceeds 1/2, so rarer terms than these can never fill one side of a split.
-        usable = np.flatnonzero(doc_freqs >= 2 * settings.min_child_weight)
-        keys = (term_ids << BIN_BITS | np.digitize(weights, edges) - 1)[usable]
-        owners = np.repeat(np.arange(batch.num_rows), batch["features"].value_lengths())
-        compact = np.min_scalar_type(batch.num_rows)
-        rows = owners[usable][np.argsort(keys, kind="stable")].astype(compact)
-        keys, sizes = np.unique(keys, return_counts=True)
-        margins = np.zeros((n_classes, batch.num_rows))
-        return cls(batch["place"].to_numpy(), batch["label"].to_numpy(), margins, keys, sizes.astype(compact), rows)
-
-    def leaves(self, forest: Forest, edges: np.ndarray) -> np.ndarray:
-        """Where each row stands in each tree, as trees x rows. Only the terms that the trees test are unpacked."""
+    def pack(cls, postings: pa.Table) -> "ExampleBlock":
+        """Pack ``place, label, key`` in any order. A row without terms has one posting, whose key is null."""
+        places, firsts, rows = np.unique(postings["place"].to_numpy(), return_index=True, return_inverse=True)
+        keys, compact = postings["key"].fill_null(-1).to_numpy(), np.min_scalar_type(len(places))
+        order = np.lexsort((rows, keys))[postings["key"].null_count :]
+        keys, sizes = np.unique(keys[order], return_counts=True)
+        labels = postings["label"].to_numpy()[firsts]
+        return cls(places, labels, keys, sizes.astype(compact), rows[order].astype(compact))
+
+    def leaves(self, forest: Forest) -> np.ndarray:
+        """Where each row stands in trees whose thresholds are bins, as trees x rows. Only tested terms are unpacked."""
         firsts, ends = (np.searchsorted(self.keys, forest.split_terms + step << BIN_BITS) for step in (0, 1))
         tested = spread_ranges(firsts, ends - firsts)
-        keys, sizes = self.keys[tested], self.sizes[tested].astype(np.int64)
+        sizes = self.sizes[tested].astype(np.int64)
         rows = self.rows[spread_ranges(np.cumsum(self.sizes, dtype=np.int64)[tested] - sizes, sizes)]
-        terms, weights = np.repeat(keys >> BIN_BITS, sizes), np.repeat(edges[keys % (1 << BIN_BITS)], sizes)
-        return forest.leaves(SparseColumns(len(self.labels), terms, rows, weights))
+        keys = np.repeat(self.keys[tested], sizes)
+        return forest.leaves(SparseColumns(len(self.labels), keys >> BIN_BITS, rows, keys & (1 << BIN_BITS) - 1))
+
 
-    def boosted(self, finished: Forest, edges: np.ndarray) -> "ExampleBlock":
-        """The block with these trees added to its margins."""
-        return self._replace(margins=finished.add_margins(self.margins, self.leaves(finished, edges)))
+class RowState(NamedTuple):
+    """What a block's rows have in one iteration, as classes x rows; a derivative is 0 where its row is not drawn."""
+
+    margins: np.ndarray
+    derivatives: np.ndarray

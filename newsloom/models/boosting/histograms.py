@@ -39,12 +39,12 @@ EMPTY = Histogram(np.empty(0, np.int64), np.empty(0, complex))
 
 
 class Split(NamedTuple):
-    """A way to split the node in ``slot``, with the summed derivatives of the rows that go above."""
+    """A way to split the node in ``slot`` below a term's bin, with the summed derivatives of the rows that go above."""
 
     slot: int
     gain: float
     term: int
-    threshold: float
+    threshold: int
     missing_goes_above: bool
     above_sums: complex
 
@@ -110,9 +110,7 @@ def _sums_since(sums: np.ndarray, starts: np.ndarray, totals: np.ndarray) -> np.
     return np.cumsum(steps, out=steps)
 
 
-def best_splits(
-    histogram: Histogram, totals: np.ndarray, settings: BoostingSettings, edges: np.ndarray
-) -> Iterator[Split]:
+def best_splits(histogram: Histogram, totals: np.ndarray, settings: BoostingSettings) -> Iterator[Split]:
     """For each slot that has any candidate, the split of highest gain; of equals, that on the lowest term."""
 
     def worth(sums: np.ndarray) -> np.ndarray:
@@ -132,5 +130,5 @@ def best_splits(
         entry = np.maximum(*gains).argmax()
         side = gains[:, entry].argmax()
         term, bin_no = divmod(int(keys[entry]) % (1 << SLOT_SHIFT), 1 << BIN_BITS)
-        threshold = float(edges[bin_no]) if below[entry].imag else 0.0
+        threshold = bin_no if below[entry].imag else 0
         yield Split(slot, float(gains[side, entry]), term, threshold, bool(side), complex(above[side, entry]))

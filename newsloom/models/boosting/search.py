@@ -1,29 +1,39 @@
 """What the executors do in one pass, on either side of its shuffle."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 
 from newsloom.models.boosting import histograms
-from newsloom.models.boosting.examples import ExampleBlock
+from newsloom.models.boosting.examples import ExampleBlock, RowState
 from newsloom.models.boosting.histograms import EMPTY, SLOT_SHIFT, Histogram, Split, subtotals
 from newsloom.models.boosting.settings import BIN_BITS, BoostingSettings
 from newsloom.models.forest import Forest, softmax
 
 # A task sends its histogram on at this size, about 200 MB, rather than let it grow further.
 _MAX_HISTOGRAM_ENTRIES = 8_000_000
+# The shuffle buffers up to a thousand pieces, so each must be small.
+_ENTRIES_PER_PIECE = 1 << 13
 
 
 class Layout(NamedTuple):
-    """Into how many shards a fit divides its terms, the lower ``edges`` of its bins, and the grid of derivatives."""
+    """A fit's number of classes, into how many shards it divides its terms, and the grid of its derivatives."""
 
+    n_classes: int
     n_shards: int
-    edges: np.ndarray
     grid: float
 
 
+class Report(NamedTuple):
+    """A shard's best split for each node, and the summed derivatives of the nodes."""
+
+    splits: list[Split]
+    totals: np.ndarray
+
+
 class _Kept(NamedTuple):
     """A shard's histogram of one level, on its way to the same shard in the next pass."""
 
@@ -42,12 +52,11 @@ def _is_drawn(ids: np.ndarray, seed: np.uint64, share: float) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Iteration:
-    """What the trees of iteration ``number`` are fitted to. ``finished`` are the trees that the margins still lack."""
+    """What the trees of iteration ``number`` are fitted to."""
 
     settings: BoostingSettings
     layout: Layout
     number: int
-    finished: Forest
 
     def _seeds(self, class_code: int) -> np.ndarray:
         return np.random.SeedSequence([self.settings.seed, self.number, class_code]).generate_state(2, np.uint64)
@@ -56,18 +65,17 @@ class Iteration:
         """Which of the terms the class's tree may test."""
         return _is_drawn(terms, self._seeds(class_code)[1], self.settings.term_share)
 
-    def derivatives(self, block: ExampleBlock) -> np.ndarray:
-        """Each row's gradient and hessian per class (classes x rows); 0 exactly where the tree did not draw it."""
-        codes, grid = range(len(block.margins)), self.layout.grid
-        probabilities = softmax(block.boosted(self.finished, self.layout.edges).margins)
+    def row_state(self, finished: Sequence[Forest], block: ExampleBlock, before: RowState | None) -> RowState:
+        """The margins with the ``finished`` trees added, and each drawn row's gradient and hessian from those."""
+        codes, grid = range(self.layout.n_classes), self.layout.grid
+        margins = before.margins if before else np.zeros((len(codes), len(block.labels)))
+        for forest in finished:
+            margins = forest.add_margins(margins, block.leaves(forest))
+        probabilities = softmax(margins)
         gradients = np.rint((probabilities - np.equal.outer(codes, block.labels)) / grid)
         hessians = np.maximum(np.rint(2 * probabilities * (1 - probabilities) / grid), 1)
         drawn = [_is_drawn(block.places, self._seeds(code)[0], self.settings.row_share) for code in codes]
-        return (gradients + 1j * hessians) * (grid * np.array(drawn))
-
-    def root_sums(self, block: ExampleBlock) -> np.ndarray:
-        """The block's summed derivatives per class."""
-        return self.derivatives(block).sum(axis=1)
+        return RowState(margins, (gradients + 1j * hessians) * (grid * np.array(drawn)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,7 +83,8 @@ class SplitSearch:
     """Finds the best split of every node in one level of the ``growing`` trees.
 
     Slot ``i`` is the node ``summed_nodes[i]``. Below the roots, its sibling has the slot ``len(parents) + i``, and
-    their parent had the slot ``parents[i]`` in the pass before. ``totals`` are the summed derivatives per slot.
+    their parent had the slot ``parents[i]`` in the pass before. ``totals`` are the summed derivatives per slot;
+    those of the roots start at zero and are found in the pass itself.
     """
 
     iteration: Iteration
@@ -84,50 +93,54 @@ class SplitSearch:
     parents: np.ndarray
     totals: np.ndarray
 
-    def scatter(self, blocks: Iterator[ExampleBlock]) -> Iterator[tuple[int, Histogram]]:
+    def scatter(self, blocks: Iterator[tuple[ExampleBlock, RowState]]) -> Iterator[tuple[int, Histogram | np.ndarray]]:
         """A task's histogram, cut into the shards that it has entries for. All bins of a term share a shard."""
-        n_shards = self.iteration.layout.n_shards
-        for summed in subtotals(map(self._histogram, blocks), _MAX_HISTOGRAM_ENTRIES):
-            if n_shards == 1:
-                yield 0, summed
-                continue
-            terms = summed.keys % (1 << SLOT_SHIFT) >> BIN_BITS
+        n_shards, root_sums = self.iteration.layout.n_shards, []
+
+        def histogram_of(block: ExampleBlock, state: RowState) -> Histogram:
+            root_sums.append(state.derivatives.sum(axis=1))
+            return self._histogram(block, state.derivatives)
+
+        for summed in subtotals(starmap(histogram_of, blocks), _MAX_HISTOGRAM_ENTRIES):
+            terms = (summed.keys & (1 << SLOT_SHIFT) - 1) >> BIN_BITS
             shards = (terms % n_shards).astype(np.min_scalar_type(n_shards))
             order = np.argsort(shards, kind="stable")
             for entries in np.split(order, histograms.run_starts(shards[order]))[1:]:
-                yield int(shards[entries[0]]), summed.take(entries)
+                for first in range(0, len(entries), _ENTRIES_PER_PIECE):
+                    yield int(shards[entries[0]]), summed.take(entries[first : first + _ENTRIES_PER_PIECE])
+        if root_sums and not len(self.parents):
+            yield from dict.fromkeys(range(n_shards), sum(root_sums)).items()
 
-    def gather(self, pieces: Iterator[Histogram | _Kept]) -> tuple[list[Split], _Kept]:
+    def gather(self, pieces: Iterator[Histogram | np.ndarray | _Kept]) -> tuple[Report, _Kept]:
         """Each node's best split among one shard's terms, and what the shard keeps for the next level."""
-        settings, earlier = self.iteration.settings, EMPTY
+        settings, earlier, totals = self.iteration.settings, EMPTY, self.totals
 
         def fresh_pieces() -> Iterator[Histogram]:
-            nonlocal earlier
+            nonlocal earlier, totals
             for piece in pieces:
                 if isinstance(piece, _Kept):
                     earlier = piece.histogram
-                else:
+                elif isinstance(piece, Histogram):
                     yield piece
+                else:
+                    totals = totals + piece
 
         summed = next(subtotals(fresh_pieces()), EMPTY)
         halves = summed, histograms.siblings(summed, earlier, self.parents)
         level = histograms.joined(histograms.viable(half, settings) for half in halves)
-        return list(histograms.best_splits(level, self.totals, settings, self.iteration.layout.edges)), _Kept(level)
+        return Report(list(histograms.best_splits(level, totals, settings)), totals), _Kept(level)
 
-    def _histogram(self, block: ExampleBlock) -> Histogram:
+    def _histogram(self, block: ExampleBlock, derivatives: np.ndarray) -> Histogram:
         """The sums of the drawn rows and terms in the nodes to be summed; all others are left out first."""
         slot_of_node = np.full(len(self.growing.values), -1, np.int16)
         slot_of_node[self.summed_nodes] = np.arange(len(self.summed_nodes))
-        derivatives, leaves = self.iteration.derivatives(block), block.leaves(self.growing, self.iteration.layout.edges)
-        slots = np.where(derivatives.imag > 0, slot_of_node[leaves], -1)
+        slots = np.where(derivatives.imag > 0, slot_of_node[block.leaves(self.growing)], -1)
         keys, rows = np.repeat(block.keys, block.sizes), block.rows.astype(np.intp)
-        term_starts = histograms.run_starts(keys >> BIN_BITS)
-        terms, n_postings = keys[term_starts] >> BIN_BITS, np.diff(term_starts, append=len(keys))
 
         by_slot = {}
         for code, own_slots in enumerate(slots):
-            has_drawn_term = np.repeat(self.iteration.draws_terms(code, terms), n_postings)
-            postings = np.flatnonzero((own_slots >= 0).take(rows) & has_drawn_term)
+            postings = np.flatnonzero((own_slots >= 0).take(rows))
+            postings = postings[self.iteration.draws_terms(code, keys.take(postings) >> BIN_BITS)]
             posted_slots = own_slots.take(rows.take(postings))
             order = np.argsort(posted_slots, kind="stable")
             for own in np.split(postings.take(order), histograms.run_starts(posted_slots.take(order)))[1:]:

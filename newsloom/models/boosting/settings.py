@@ -14,8 +14,8 @@ class BoostingSettings:
     """Each iteration adds one tree per class.
 
     ``l1`` and ``l2`` penalise leaf values, and each side of a split needs a summed hessian of
-    ``min_child_weight``. Every tree draws its own share of rows and of terms. Weights are compared in
-    ``n_bins`` bins.
+    ``min_child_weight``. Every tree draws its own share of rows and of terms. A term's weights are compared in
+    at most ``n_bins`` bins of about equal counts.
     """
 
     iterations: int = 100
@@ -33,10 +33,6 @@ class BoostingSettings:
         if min(self.iterations, self.max_depth) < 1 or not 1 <= self.n_bins <= 1 << BIN_BITS:
             raise ValueError(f"iterations and max_depth must be positive, and n_bins 1 to {1 << BIN_BITS}.")
 
-    def bin_edges(self, least: float, most: float) -> np.ndarray:
-        """The lower edge of each bin. They divide the range of the weights geometrically, so small ones stay apart."""
-        return np.sort(np.r_[0.0, np.geomspace(least, most, self.n_bins + 1)[1:-1]])
-
     def leaf_value(self, gradient: float, hessian: float) -> float:
         """The shrunken Newton step for rows with these summed derivatives."""
         step = max(abs(gradient) - self.l1, 0.0) / max(hessian + self.l2, _SMALLEST_CURVATURE)

@@ -1,27 +1,36 @@
 """The training loop: it holds the trees, and grows them by a level with each pass over the examples."""
 
 import math
+import pickle
 from functools import partial
-from operator import methodcaller
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.keys import draw_order
-from newsloom.models.blocks import Blocks
+from newsloom.models.boosting.bins import bin_of, cut_points, sketch_weights
 from newsloom.models.boosting.examples import ExampleBlock
 from newsloom.models.boosting.histograms import Split
-from newsloom.models.boosting.search import Iteration, Layout, SplitSearch
-from newsloom.models.boosting.settings import PLAIN, BoostingSettings
+from newsloom.models.boosting.passes import Passes
+from newsloom.models.boosting.search import Iteration, Layout, Report, SplitSearch
+from newsloom.models.boosting.settings import BIN_BITS, PLAIN, BoostingSettings
+from newsloom.models.boosting.snapshots import Snapshots
 from newsloom.models.forest import Forest, Node, Tree
+from newsloom.operators.joins import lookup
+from newsloom.session import checkpoint, parallelism
+from newsloom.small_tables import local_table
+from newsloom.sources.store import Store
 
 _MIN_GAIN = 1e-6
-_WEIGHTS_WORTH_A_TASK = 100_000
+_WEIGHTS_WORTH_A_TASK = 200_000
+_WEIGHTS_PER_BLOCK = 1_000_000
 _MAX_ENTRIES_PER_SHARD = 4_000_000
-# Finished trees are replayed in every pass until this many iterations are added to the cached margins.
-_ITERATIONS_PER_CHECKPOINT = 4
+# The most iterations that a lost executor has to replay, or that a stopped fit has to repeat.
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 class _Leaf(NamedTuple):
@@ -46,65 +55,110 @@ def _split(leaf: _Leaf, split: Split, settings: BoostingSettings) -> list[_Leaf]
     return sorted([below, above], key=lambda child: child.sums.imag)
 
 
-def _find_splits(blocks: Blocks, search: SplitSearch) -> list[Split]:
+def _find_splits(passes: Passes, search: SplitSearch) -> Report:
     """By rising slot, each node's split of highest gain over all shards; of equal gains, that on the lowest term."""
-    n_shards = search.iteration.layout.n_shards
-    reports = blocks.summarize_in_shards(n_shards, search.scatter, search.gather, continues=len(search.parents) > 0)
-    splits = [split for report in reports for split in report if split.gain > _MIN_GAIN]
-    return sorted({split.slot: split for split in sorted(splits, key=lambda split: (split.gain, -split.term))}.values())
+    reports = passes.summarize_in_shards(search.iteration.layout.n_shards, search.scatter, search.gather)
+    splits = [split for report in reports for split in report.splits if split.gain > _MIN_GAIN]
+    best = {split.slot: split for split in sorted(splits, key=lambda split: (split.gain, -split.term))}
+    return Report(sorted(best.values()), reports[0].totals)
 
 
-def _grow_trees(blocks: Blocks, iteration: Iteration, n_classes: int) -> list[Tree]:
-    """One tree per class. Only the roots' sums need a pass; those of a child follow from its parent's split."""
-    settings, trees = iteration.settings, [Tree(code, []) for code in range(n_classes)]
-    root_sums = blocks.summarize(iteration.root_sums, np.add, summary_bytes=16 * n_classes)
-    summed, siblings, parents = [_add_leaf(*root, settings) for root in zip(trees, root_sums.tolist())], [], []
+def _roots(totals: np.ndarray, settings: BoostingSettings) -> list[_Leaf]:
+    return [_add_leaf(Tree(code, []), sums, settings) for code, sums in enumerate(totals.tolist())]
+
+
+def _grow_trees(passes: Passes, iteration: Iteration) -> list[Tree]:
+    """One tree per class. The first pass also finds the roots' sums; a child's follow from its parent's split."""
+    settings = iteration.settings
+    roots = _roots(np.zeros(iteration.layout.n_classes, complex), settings)
+    summed, siblings, parents = roots, [], []
     for _ in range(settings.max_depth):
-        forest, level = Forest(trees), [*summed, *siblings]
+        forest, level = Forest([root.tree for root in roots]), [*summed, *siblings]
         nodes = np.array([forest.roots[leaf.tree.class_code] + leaf.position for leaf in summed])
         search = SplitSearch(iteration, forest, nodes, np.array(parents, np.int64), np.array([n.sums for n in level]))
-        families = [(*_split(level[split.slot], split, settings), split.slot) for split in _find_splits(blocks, search)]
+        splits, totals = _find_splits(passes, search)
+        if not parents:
+            level = roots = _roots(totals, settings)
+        families = [(*_split(level[split.slot], split, settings), split.slot) for split in splits]
         families = [family for family in families if family[1].sums.imag >= 2 * settings.min_child_weight]
         if not families:
             break
         summed, siblings, parents = zip(*families)
+    return [root.tree for root in roots]
+
+
+def _boost(settings: BoostingSettings, layout: Layout, passes: Passes, snapshots: Snapshots) -> list[Tree]:
+    trees, n_classes = snapshots.load(settings.iterations), layout.n_classes
+    finished = [Forest(trees[first : first + n_classes]) for first in range(0, len(trees), n_classes)]
+    for number in range(len(finished), settings.iterations):
+        iteration, is_kept = Iteration(settings, layout, number), (number + 1) % _ITERATIONS_PER_CHECKPOINT == 0
+        passes.advance(partial(iteration.row_state, finished), cut_lineage=is_kept)
+        trees += _grow_trees(passes, iteration)
+        finished = [Forest(trees[-n_classes:])]
+        if is_kept:
+            snapshots.save(number + 1, trees[-_ITERATIONS_PER_CHECKPOINT * n_classes :])
     return trees
 
 
-def _boost(settings: BoostingSettings, layout: Layout, n_classes: int, blocks: Blocks) -> list[Tree]:
-    in_margins: list[Tree] = []
-    finished: list[Tree] = []
-    for number in range(settings.iterations):
-        if len(finished) >= _ITERATIONS_PER_CHECKPOINT * n_classes:
-            blocks.update(methodcaller("boosted", Forest(finished), layout.edges))
-            in_margins, finished = in_margins + finished, []
-        finished += _grow_trees(blocks, Iteration(settings, layout, number, Forest(finished)), n_classes)
-    return in_margins + finished
+def _blocks(postings: DataFrame, cuts: DataFrame, n_blocks: int) -> RDD:
+    """The binned postings as numbered blocks of about equal size."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        return pa.table({"block": rows["block"][:1], "packed": [pickle.dumps(ExampleBlock.pack(rows))]})
+
+    key = (F.shiftleft("term_id", BIN_BITS) + bin_of("weight", "cuts")).alias("key")
+    with_cuts = lookup(postings, cuts, "term_id", "left", salt_by="place")
+    binned = with_cuts.select(F.pmod("place", n_blocks).alias("block"), "place", "label", key)
+    packed = binned.groupBy("block").applyInArrow(pack, "block bigint, packed binary")
+    return packed.rdd.map(lambda row: (row.block, pickle.loads(row.packed)))
+
 
+def _set_thresholds(trees: list[Tree], cuts: DataFrame) -> None:
+    """Turn the bin of every split into the weight at which it begins. Only as many cuts are fetched as are used."""
+    splits = [node for tree in trees for node in tree.nodes if node.term is not None]
+    rows = ({"term_id": term, "bin": bin_no} for term, bin_no in {(node.term, node.threshold) for node in splits})
+    used = cuts.join(F.broadcast(local_table(cuts.sparkSession, rows, "term_id bigint, bin int")), "term_id")
+    edges = used.select(F.struct("term_id", "bin"), F.zeroifnull(F.get("cuts", F.col("bin") - 1)))
+    weights = dict(edges.collect())
+    for node in splits:
+        node.threshold = weights[node.term, node.threshold]
 
-def fit_trees(examples: DataFrame, row_id: str, n_classes: int, settings: BoostingSettings = PLAIN) -> list[Tree]:
-    """Train on checkpointed rows with a class code in ``label`` and positive ``features``.
+
+def fit_trees(
+    examples: DataFrame, row_id: str, n_classes: int, settings: BoostingSettings = PLAIN, store: Store | None = None
+) -> list[Tree]:
+    """Train on checkpointed rows with a distinct id, a class code in ``label`` and positive ``features``.
 
     A feature is a struct of ``term_id``, ``doc_freq`` and ``weight``. The trees name terms by their id. Each pass is
-    a Spark job, and the trees are the same however its work is divided.
+    a Spark job, and the trees are the same however its work is divided. With a ``store``, they are saved there every
+    few iterations, and a later fit to equal examples with equal settings goes on from the last ones saved.
     """
-    n_rows, n_weights, last_term, least, most = examples.agg(
+    # No hessian exceeds 1/2, so rarer terms than these can never fill one side of a split.
+    usable = F.filter("features", lambda feature: feature["doc_freq"] >= 2 * settings.min_child_weight)
+    features = examples.select(draw_order(row_id, settings.seed).alias("place"), "label", F.posexplode_outer(usable))
+    postings = features.select("place", "label", "pos", "col.term_id", "col.weight")
+    n_rows, n_postings, last_term, content = postings.agg(
+        F.count_if(F.zeroifnull("pos") == 0),
         F.count("*"),
-        F.sum(F.array_size("features")),
-        F.max(F.array_max("features.term_id")),
-        F.min(F.array_min("features.weight")),
-        F.max(F.array_max("features.weight")),
+        F.zeroifnull(F.max("term_id")),
+        F.sum(F.xxhash64("place", "label", "term_id", F.col("weight").cast("float")).cast("decimal(20)")),
     ).first()
     if not n_rows:
         raise ValueError("There are no training examples.")
-    rows = examples.select(draw_order(row_id, settings.seed).alias("place"), "label", "features")
-    rows = rows.coalesce((n_rows + n_weights) // _WEIGHTS_WORTH_A_TASK + 1)
-
-    # A level's histogram has at most one entry per class for each weight, and for each node, term and bin.
-    n_entries = n_classes * min(n_weights, ((last_term or 0) + 1) * settings.n_bins << settings.max_depth - 1)
-    busy = min(examples.sparkSession.sparkContext.defaultParallelism, n_entries // _WEIGHTS_WORTH_A_TASK + 1)
-    n_shards = max(busy, math.ceil(n_entries / _MAX_ENTRIES_PER_SHARD))
+    cuts = checkpoint(cut_points(sketch_weights(postings.where("pos is not null"), "place"), settings.n_bins))
+
+    spark = examples.sparkSession
+    n_tasks = min(parallelism(spark), n_postings // _WEIGHTS_WORTH_A_TASK + 1)
+    # A level's histogram has at most one entry per class for each drawn weight, and for each node, term and bin.
+    n_cells = (last_term + 1) * settings.n_bins << settings.max_depth - 1
+    n_entries = n_classes * settings.term_share * min(n_postings * settings.row_share, n_cells)
+    busy = min(spark.sparkContext.defaultParallelism, int(n_entries // _WEIGHTS_WORTH_A_TASK) + 1)
     # The grid is the finest on which a sum over all rows is still exact in a double.
-    layout = Layout(n_shards, settings.bin_edges(least or 1, most or 1), grid=2.0 ** (n_rows.bit_length() - 52))
-    with Blocks(rows, partial(ExampleBlock.pack, settings, layout.edges, n_classes)) as blocks:
-        return _boost(settings, layout, n_classes, blocks)
+    grid = 2.0 ** (n_rows.bit_length() - 52)
+    layout = Layout(n_classes, max(busy, math.ceil(n_entries / _MAX_ENTRIES_PER_SHARD)), grid)
+
+    blocks = _blocks(postings, cuts, n_tasks * math.ceil(n_postings / n_tasks / _WEIGHTS_PER_BLOCK))
+    with Passes(blocks, n_tasks) as passes:
+        trees = _boost(settings, layout, passes, Snapshots.of_fit(store, (n_postings, n_classes, content), settings))
+    _set_thresholds(trees, cuts)
+    return trees

@@ -52,10 +52,14 @@ class TextClassifier:
         vectorizer: Vectorizer,
         settings: BoostingSettings,
         classes: Sequence[str] = CLASSES,
+        store: Store | None = None,
     ) -> "TextClassifier":
-        """Fit trees to checkpointed rows with a ``target`` and ``features`` that carry ``TRAINING_FIELDS``."""
-        spark = examples.sparkSession
-        trees = fit_trees(examples.withColumn("label", class_code("target", classes)), row_id, len(classes), settings)
+        """Fit trees to checkpointed rows with a ``target`` and ``features`` that carry ``TRAINING_FIELDS``.
+
+        With a ``store``, a fit that was stopped goes on from its last snapshot there.
+        """
+        spark, coded = examples.sparkSession, examples.withColumn("label", class_code("target", classes))
+        trees = fit_trees(coded, row_id, len(classes), settings, store)
         # There are no more of these than the trees have nodes.
         used_ids = {node.term for tree in trees for node in tree.nodes} - {None}
         used = local_table(spark, ({"term_id": term_id} for term_id in used_ids), "term_id bigint")

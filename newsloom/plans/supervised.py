@@ -50,7 +50,7 @@ class _Fit(NamedTuple):
     examples: DataFrame
 
 
-def _fit(texts: DataFrame, lexicon: Lexicon, training: Training) -> _Fit:
+def _fit(texts: DataFrame, lexicon: Lexicon, store: Store, training: Training) -> _Fit:
     """Train on ``row_id, target, combined``; the examples come back with ``normalized``, ``split`` and ``features``."""
     if training.strict_holdout:
         texts = corpus.keep_first(texts, "row_id", "combined")
@@ -60,7 +60,7 @@ def _fit(texts: DataFrame, lexicon: Lexicon, training: Training) -> _Fit:
     vocabulary = tfidf.fit_vocabulary(split.where(is_train) if training.strict_holdout else split)
     vectorizer = tfidf.Vectorizer(vocabulary.table)
     examples = checkpoint(vectorizer.with_features(split, "row_id", TRAINING_FIELDS))
-    classifier = TextClassifier.train(examples.where(is_train), "row_id", vectorizer, training.boosting)
+    classifier = TextClassifier.train(examples.where(is_train), "row_id", vectorizer, training.boosting, store=store)
     return _Fit(classifier, vocabulary, examples)
 
 
@@ -99,7 +99,7 @@ def train_on_hand_labels(labels: DataFrame, lexicon: Lexicon, store: Store, trai
     counts = skipped_labels(labels).first().asDict()
     log.info("Skipping %(n_without_text)d hand labels without text and %(n_unknown_class)d of unknown class", counts)
     texts = labels.where(is_example()).select(F.col("label_id").alias("row_id"), "target", combined().alias("combined"))
-    fit = _fit(texts, lexicon, training)
+    fit = _fit(texts, lexicon, store, training)
 
     def publish_report() -> Version:
         tables = _report_tables(fit, checkpoint(_predictions(fit)), lexicon)
@@ -164,7 +164,7 @@ def self_train(
     Held-out pseudo-labels only measure agreement with the model that made them, so the report also
     tests the reloaded model on the distinct hand labels, as the split 'hand'.
     """
-    fit = _fit(pseudo_labelled.select(F.col("doc_id").alias("row_id"), "target", "combined"), lexicon, training)
+    fit = _fit(pseudo_labelled.select(F.col("doc_id").alias("row_id"), "target", "combined"), lexicon, store, training)
     featured = fit.examples.withColumnRenamed("row_id", "doc_id")
     model, features = concurrently(
         store.spark,
