@@ -4,8 +4,9 @@ import hashlib
 import random
 import time
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
@@ -20,7 +21,11 @@ from newsloom.functions.vectors import from_matrix
 _ADDED_COLUMNS = "embedding array<double>, error string"
 # HTTP statuses with which a service blames the request itself.
 _REJECTING_STATUSES = (400, 413, 422)
-_PROBE_TEXT = "ok"
+_PROBE = ["ok"]
+# After this many retries, a request is sent again only once a probe has shown that the service answers.
+_BLIND_RETRIES = 2
+
+EncodeFunction = Callable[[list[str]], Sequence[Sequence[float]]]
 
 
 class Encoder(Protocol):
@@ -39,12 +44,31 @@ class Encoder(Protocol):
         """
 
 
-def identity_of(encoder: Encoder) -> str:
-    """A digest of the encoder's width and ``name``; without a name, of its definition and its plain attributes."""
+def _name_of(encoder: EncodeFunction) -> str:
     defined = encoder if hasattr(encoder, "__qualname__") else type(encoder)
     plain = sorted(item for item in getattr(encoder, "__dict__", {}).items() if isinstance(item[1], str | int | float))
-    name = getattr(encoder, "name", f"{defined.__module__}:{defined.__qualname__} {plain}")
-    return hashlib.sha256(f"{encoder.width} {name}".encode()).hexdigest()
+    return getattr(encoder, "name", f"{defined.__module__}:{defined.__qualname__} {plain}")
+
+
+def identity_of(encoder: Encoder) -> str:
+    """A digest of the encoder's width and ``name``; without a name, of its definition and its plain attributes."""
+    return hashlib.sha256(f"{encoder.width} {_name_of(encoder)}".encode()).hexdigest()
+
+
+@dataclass(frozen=True)
+class SizedEncoder:
+    """Any function from texts to vectors as an encoder, whose answers must have ``width`` numbers."""
+
+    encode: EncodeFunction
+    width: int
+
+    @property
+    def name(self) -> str:
+        """That of the function."""
+        return _name_of(self.encode)
+
+    def __call__(self, texts: list[str]) -> Sequence[Sequence[float]]:
+        return self.encode(texts)
 
 
 @dataclass(frozen=True)
@@ -86,51 +110,76 @@ class HashingEncoder:
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _is_rejection(error: Exception) -> bool:
-    return isinstance(error, ValueError) or getattr(error, "status_code", None) in _REJECTING_STATUSES
+def _is_passing(answer: np.ndarray | Exception) -> bool:
+    """Whether the answer is an error that does not blame the input."""
+    is_rejection = isinstance(answer, ValueError) or getattr(answer, "status_code", None) in _REJECTING_STATUSES
+    return isinstance(answer, Exception) and not is_rejection
 
 
 @dataclass
-class _Sender:
-    """One task's requests. Once the service has outlasted all pauses, each gets a single try until one succeeds."""
+class Sender:
+    """One task's requests, for the texts in the column ``text``, whose sizes are in the column ``n_tokens``.
+
+    A request that is rejected, or that keeps failing while the service answers, is halved until the texts at fault
+    stand alone, and every half has all attempts anew. A failure that a harmless probe shares is a ``fault`` of the
+    service or its set-up instead: nothing is halved, and no more texts are sent until a probe succeeds.
+    """
 
     encoder: Encoder
     limits: RequestLimits
-    is_down: bool = False
+    text: str = "text"
+    n_tokens: str | None = None
+    fault: Exception | None = None
+
+    def __call__(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The rows with ``embedding`` and ``error``, a request at a time."""
+        sizes = batch[self.n_tokens] if self.n_tokens else pc.binary_length(batch[self.text])
+        for rows in _requests(batch, sizes, self.limits):
+            vectors, messages = self.encode(pc.replace_substring(rows[self.text], "\n", " ").to_pylist())
+            errors = pa.array(messages, pa.string())
+            # Taken by a null index, a failed row holds no numbers at all, which Parquet requires of a null list.
+            answered = pc.if_else(errors.is_null(), np.arange(len(errors)), None)
+            yield rows.append_column("embedding", from_matrix(vectors).take(answered)).append_column("error", errors)
 
     def _ask(self, texts: list[str]) -> np.ndarray | Exception:
         try:
-            vectors = np.asarray(self.encoder(texts), dtype=np.float64)
+            vectors = np.asarray(self.encoder(list(texts)), dtype=np.float64)
         except Exception as error:
             return error
-        self.is_down = False
         if vectors.shape != (len(texts), self.encoder.width) or not np.isfinite(vectors).all():
             return ValueError(f"expected {self.encoder.width} finite numbers per text")
+        self.fault = None
         return vectors
 
-    def _is_up(self) -> bool:
-        return not isinstance(self._ask([_PROBE_TEXT]), Exception)
-
-    def encode(self, texts: list[str], is_suspect: bool = False) -> tuple[np.ndarray, list[str | None]]:
-        """Vectors and errors for one request.
-
-        It is halved, until the texts at fault stand alone, only if it is rejected or keeps failing while a
-        harmless probe passes. ``is_suspect`` marks the halves, for which the probe comes before any pause.
-        """
-        n_attempts = 1 if self.is_down else self.limits.attempts
-        for attempt in range(1, n_attempts + 1):
-            answer = self._ask(texts)
-            if not isinstance(answer, Exception):
-                return answer, [None] * len(texts)
-            is_at_fault = _is_rejection(answer) or ((is_suspect or attempt == n_attempts) and self._is_up())
-            if is_at_fault or attempt == n_attempts:
+    def _ask_patiently(self, texts: list[str]) -> np.ndarray | Exception:
+        """Retry passing errors with growing pauses. If the service stays away throughout, that is a fault."""
+        answer, n_retries, is_up = self._ask(texts), self.limits.attempts - 1, False
+        for retry in range(n_retries):
+            if not _is_passing(answer):
                 break
-            time.sleep(self.limits.pause_seconds * 2 ** (attempt - 1) * random.uniform(0.75, 1.25))
-        self.is_down = not is_at_fault
-        if self.is_down or len(texts) == 1:
+            time.sleep(self.limits.pause_seconds * 2**retry * random.uniform(0.75, 1.25))
+            is_blind = retry < min(_BLIND_RETRIES, n_retries - 1)
+            is_up = is_up or not (is_blind or _is_passing(self._ask(_PROBE)))
+            if is_blind or is_up:
+                answer = self._ask(texts)
+        if _is_passing(answer) and not is_up and _is_passing(self._ask(_PROBE)):
+            self.fault = answer
+        return answer
+
+    def encode(self, texts: list[str], is_half: bool = False) -> tuple[np.ndarray, list[str | None]]:
+        """Vectors and errors for one request."""
+        if self.fault and _is_passing(self._ask(_PROBE)):
+            self._ask(_PROBE)
+        answer = self.fault or self._ask_patiently(texts)
+        if not isinstance(answer, Exception):
+            return answer, [None] * len(texts)
+        is_worth_a_probe = not (self.fault or _is_passing(answer)) and (not is_half or len(texts) == 1)
+        if is_worth_a_probe and type(self._ask_patiently(_PROBE)) is type(answer):
+            self.fault = answer
+        if self.fault or len(texts) == 1:
             return np.zeros((len(texts), self.encoder.width)), [f"{type(answer).__name__}: {answer}"] * len(texts)
         middle = len(texts) // 2
-        vectors, errors = zip(*[self.encode(half, is_suspect=True) for half in (texts[:middle], texts[middle:])])
+        vectors, errors = zip(*[self.encode(half, is_half=True) for half in (texts[:middle], texts[middle:])])
         return np.vstack(vectors), errors[0] + errors[1]
 
 
@@ -157,12 +206,6 @@ def with_embeddings(
     """
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = _Sender(encoder, limits)
-        for batch in batches:
-            for rows in _requests(batch, batch[n_tokens] if n_tokens else pc.binary_length(batch[text]), limits):
-                vectors, messages = sender.encode(pc.replace_substring(rows[text], "\n", " ").to_pylist())
-                errors = pa.array(messages, pa.string())
-                embedded = rows.append_column("embedding", from_matrix(vectors, errors.is_valid()))
-                yield embedded.append_column("error", errors)
+        return chain.from_iterable(map(Sender(encoder, limits, text, n_tokens), batches))
 
     return frame.mapInArrow(embed, StructType([*frame.schema, *StructType.fromDDL(_ADDED_COLUMNS)]))
