@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from newsloom.functions.bpe import EncodingLoader, byte_bpe_50k, with_token_count
@@ -28,6 +28,10 @@ def _kept_tokens() -> Column:
     return F.when(F.col("fits"), F.col("n_tokens"))
 
 
+def _n_without_text() -> Column:
+    return F.count_if(F.col("fits").isNull()).alias("n_without_text")
+
+
 def _billing_totals() -> list[Column]:
     return [
         F.count_if(~F.col("fits")).alias("n_too_long"),
@@ -36,6 +40,17 @@ def _billing_totals() -> list[Column]:
     ]
 
 
+def within_limit(counted: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The articles that fit the model.
+
+    The first action on the result also fills ``observation``, in the same pass, with ``n_without_text``,
+    ``n_too_long``, ``n_kept`` and ``total_tokens``.
+    """
+    if observation is not None:
+        counted = counted.observe(observation, _n_without_text(), *_billing_totals())
+    return counted.where("fits")
+
+
 def _with_cost(totals: DataFrame, price: float) -> DataFrame:
     return totals.withColumn("cost_usd", F.col("total_tokens") / 1000 * price)
 
@@ -43,7 +58,7 @@ def _with_cost(totals: DataFrame, price: float) -> DataFrame:
 def embedding_cost(counted: DataFrame, price: float = PRICE_PER_THOUSAND) -> DataFrame:
     """One row: articles without text, too long and kept, and the kept ones' tokens and price."""
     totals = counted.agg(
-        F.count_if(F.col("fits").isNull()).alias("n_without_text"),
+        _n_without_text(),
         *_billing_totals(),
         F.avg(_kept_tokens()).alias("mean_tokens"),
         F.max(_kept_tokens()).alias("max_tokens"),
