@@ -7,7 +7,7 @@ from newsloom.operators.joins import join_by_id
 from newsloom.plans import ingest
 from newsloom.queries.inputs import Inputs
 from newsloom.sources import feed
-from newsloom.sources.crawler import HttpFetcher, crawl
+from newsloom.sources.crawler import HttpFetcher, PageFetcher, crawl
 from newsloom.sources.store import Store
 
 FETCHES_SQL = """
@@ -22,9 +22,14 @@ QUALIFY row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY fetch_id DESC
 """
 
 
-def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each recorded download of the feed: the pages announced and read, and whether it is complete."""
-    return feed.crawl_status(feed.crawl_pages(Inputs(spark, data_dir).spread("feed_pages")))
+def paged_feed_scan(
+    spark: SparkSession, data_dir: str, endpoint: str | None = None, fetcher: PageFetcher | None = None
+) -> DataFrame:
+    """For each download of the feed: the pages announced and read, and whether it is complete.
+
+    The downloads are the recorded ones, or a new one of the live feed at ``endpoint`` or behind ``fetcher``.
+    """
+    return feed.crawl_status(feed.crawl_pages(Inputs(spark, data_dir).fetches(endpoint, fetcher)))
 
 
 CRAWL_STATUS_SQL = f"""

@@ -14,6 +14,7 @@ from newsloom.operators.tfidf import Vectorizer
 from newsloom.plans.supervised import FINAL
 from newsloom.session import checkpoint
 from newsloom.sources import embeddings
+from newsloom.sources.crawler import HttpFetcher, PageFetcher, crawl
 from newsloom.sources.store import Store
 from newsloom.sources.tables import Tables
 
@@ -33,6 +34,12 @@ class Inputs(Tables):
         """Numbers per stored vector."""
         return embeddings.stored_width(self.spark)
 
+    def fetches(self, endpoint: str | None = None, fetcher: PageFetcher | None = None) -> DataFrame:
+        """The recorded ``feed_pages``, or one crawl of the live feed at ``endpoint`` or behind ``fetcher``."""
+        if endpoint or fetcher:
+            return crawl(self.spark, fetcher or HttpFetcher(endpoint), crawl_id=1)
+        return self.spread("feed_pages")
+
     def attempts(self, stored: DataFrame | None = None) -> DataFrame:
         """``doc_id, attempt, embedding`` of the usable attempts in ``article_vectors``, or in these rows of it."""
         decoded = embeddings.decode_attempts(self.spread("article_vectors") if stored is None else stored, self.width)

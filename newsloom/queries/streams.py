@@ -11,13 +11,28 @@ from newsloom.queries.corpus import FIRST_COPIES_SQL, UNLABELLED_POOL_SQL
 from newsloom.queries.evaluation import VALID_SCORES_SQL
 from newsloom.queries.ingest import LAST_USABLE_ATTEMPTS_SQL
 from newsloom.queries.inputs import Inputs
+from newsloom.sources.crawler import PageFetcher, follow, newest_edits_first
 from newsloom.sources.store import Store
 from newsloom.streaming import jobs
 
 
-def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow the feed, and keep a table with the newest version of every post."""
-    live = jobs.newest_posts(Inputs(spark, data_dir).stream("feed_pages", spread=True), Store(spark, output_dir))
+def stream_feed_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    endpoint: str | None = None,
+    fetcher: PageFetcher | None = None,
+) -> DataFrame:
+    """Follow the feed, and keep a table with the newest version of every post.
+
+    The feed is the recorded pages, or the live one at ``endpoint`` or behind ``fetcher``, of which only the pages
+    with new or edited posts are fetched. One ``output_dir`` follows one of the two.
+    """
+    if endpoint or fetcher:
+        fetches = follow(spark, fetcher or newest_edits_first(endpoint))
+    else:
+        fetches = Inputs(spark, data_dir).stream("feed_pages", spread=True)
+    live = jobs.newest_posts(fetches, Store(spark, output_dir))
     return live.catch_up().select("post_id", "modified", "fetch_id", "title", "content")
 
 

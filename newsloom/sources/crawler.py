@@ -1,29 +1,35 @@
-"""Fetching every page of a live feed on the executors."""
+"""The live feed as a Spark data source, whose pages the executors fetch: once as a table, or on and on as a stream."""
 
+import hashlib
 import json
 import math
 import time
 import urllib.error
 import urllib.request
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import cache
 from http.client import HTTPException
+from itertools import count, pairwise
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from newsloom.session import checkpoint
+from newsloom.session import checkpoint, ship_package
+from newsloom.sources.tables import TABLES
 
 # The page size asked for, and the response headers that announce the feed's extent.
 POSTS_PER_PAGE = 100
 TOTAL_PAGES_HEADER = "X-WP-TotalPages"
 TOTAL_POSTS_HEADER = "X-WP-Total"
+# The query under which the feed lists posts by their last edit, newest first.
+BY_LAST_EDIT = "orderby=modified&order=desc"
 
-_RESPONSE_SCHEMA = "page_no int, http_status int, total_pages int, total_posts int, body string"
 _PAGES_PER_TASK = 20
 
 
@@ -43,10 +49,19 @@ class Response(NamedTuple):
         except (ValueError, RecursionError):
             return False
 
+    def edit_times(self) -> list[str]:
+        """When the posts of a usable page were last edited, as far as they say so. The texts sort by time."""
+        times = [post.get("modified") for post in json.loads(self.body) if isinstance(post, dict)]
+        return [edited for edited in times if isinstance(edited, str) and edited]
+
 
 PageFetcher = Callable[[int], Response]
 
 
+def _with_query(url: str, query: str) -> str:
+    return f"{url}{'&' if '?' in url else '?'}{query}"
+
+
 @dataclass(frozen=True)
 class HttpFetcher:
     """Requests one page of the feed at ``endpoint``."""
@@ -55,7 +70,7 @@ class HttpFetcher:
     timeout_seconds: float = 60.0
 
     def __call__(self, page_no: int) -> Response:
-        url = f"{self.endpoint}{'&' if '?' in self.endpoint else '?'}per_page={POSTS_PER_PAGE}&page={page_no}"
+        url = _with_query(self.endpoint, f"per_page={POSTS_PER_PAGE}&page={page_no}")
         try:
             with urllib.request.urlopen(url, timeout=self.timeout_seconds) as reply:
                 totals = [reply.headers.get(name, "") for name in (TOTAL_PAGES_HEADER, TOTAL_POSTS_HEADER)]
@@ -67,51 +82,153 @@ class HttpFetcher:
             return Response()
 
 
-def crawl(
-    spark: SparkSession,
-    fetch: PageFetcher,
-    crawl_id: int,
-    max_connections: int = 8,
-    attempts: int = 3,
-    pause_seconds: float = 1.0,
-) -> DataFrame:
-    """Download the feed once and give its responses as a table of fetches.
+def newest_edits_first(endpoint: str) -> HttpFetcher:
+    """The fetcher that a stream needs: it asks for the posts by their last edit."""
+    return HttpFetcher(_with_query(endpoint, BY_LAST_EDIT))
 
-    The first page announces how many follow; those are fetched by up to ``max_connections`` tasks.
-    A page that still fails after ``attempts`` is recorded as failed, which leaves the crawl incomplete.
-    Responses are checkpointed, so later work never asks the portal again.
+
+@dataclass(frozen=True)
+class _Portal:
+    """A feed, how many tasks may ask it at once, and how patiently."""
+
+    fetch: PageFetcher
+    max_connections: int = 8
+    attempts: int = 3
+    pause_seconds: float = 1.0
+
+    def tries(self, page_no: int) -> list[Response]:
+        """The responses to one page, up to the first usable one."""
+        responses = [self.fetch(page_no)]
+        while len(responses) < self.attempts and not responses[-1].is_usable:
+            time.sleep(self.pause_seconds * 2 ** (len(responses) - 1))
+            responses.append(self.fetch(page_no))
+        return responses
+
+    def insist(self, page_no: int) -> list[Response]:
+        """:meth:`tries`, but a page that stays unusable is an error."""
+        if not (responses := self.tries(page_no))[-1].is_usable:
+            raise ConnectionError(f"Page {page_no} of the feed stayed unusable (status {responses[-1].http_status}).")
+        return responses
+
+    def ranges(self, n_pages: int) -> list[range]:
+        """The first pages, shared out among the tasks."""
+        n_tasks = min(self.max_connections, math.ceil(n_pages / _PAGES_PER_TASK))
+        return [range(*ends) for ends in pairwise(1 + n_pages * task // n_tasks for task in range(n_tasks + 1))]
+
+
+@dataclass
+class _CrawlReader(DataSourceReader):
+    """Every page that the first one announces. One that stays unusable is recorded so, and the crawl is incomplete."""
+
+    portal: _Portal
+    crawl_id: int
+
+    def partitions(self) -> list[InputPartition]:
+        first = self.portal.tries(1)[-1]
+        ranges = self.portal.ranges(max(first.total_pages or 0, 1))
+        return [InputPartition((pages, first if 1 in pages else None)) for pages in ranges]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        pages, first = partition.value
+        for page_no in pages:
+            response = first if page_no == 1 else self.portal.tries(page_no)[-1]
+            yield self.crawl_id * 2**31 + page_no, self.crawl_id, page_no, datetime.now(UTC), *response
+
+
+@dataclass
+class _ChangeReader(DataSourceStreamReader):
+    """The pages with posts that were edited since an offset, from a feed that lists the newest edits first.
+
+    An offset is the time of the newest edit, with a digest of the first page for further edits within that second.
+    Every edit pushes older posts towards later pages. So a task reads in that direction, and goes on past its own
+    pages until it meets the posts at which the next task began. A page that stays unusable fails the batch, which
+    leaves the offset where it was.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_RESPONSE_SCHEMA))
-
-    def fetch_patiently(page_no: int) -> Response:
-        response = fetch(page_no)
-        for retry in range(attempts - 1):
-            if response.is_usable:
-                break
-            time.sleep(pause_seconds * 2**retry)
-            response = fetch(page_no)
-        return response
-
-    def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page_no in batch["id"].to_pylist():
-                row = {"page_no": page_no, **fetch_patiently(page_no)._asdict()}
-                yield pa.RecordBatch.from_pylist([row], arrow_schema)
-
-    def fetch_range(first_page: int, last_page: int) -> DataFrame:
-        n_tasks = min(max_connections, math.ceil(last_page / _PAGES_PER_TASK))
-        page_numbers = spark.range(first_page, last_page + 1, numPartitions=n_tasks)
-        return checkpoint(page_numbers.mapInArrow(fetch_pages, _RESPONSE_SCHEMA))
-
-    responses = fetch_range(1, 1)
-    total_pages = responses.select("total_pages").first()[0] or 0
-    if total_pages > 1:
-        responses = responses.unionByName(fetch_range(2, total_pages))
-    crawl_number = F.lit(crawl_id).cast("bigint")
-    return responses.select(
-        (crawl_number * 2**31 + F.col("page_no")).alias("fetch_id"),
-        crawl_number.alias("crawl_id"),
-        "page_no",
-        F.timestamp_seconds(F.lit(int(time.time()))).alias("fetched_at"),
-        *Response._fields,
-    )
+
+    portal: _Portal
+
+    def initialOffset(self) -> dict:
+        return {"modified": "", "first_page": ""}
+
+    def latestOffset(self) -> dict:
+        first = self.portal.insist(1)[-1]
+        digest = hashlib.sha256(first.body.encode(errors="replace")).hexdigest()
+        return {"modified": max(first.edit_times(), default=""), "first_page": digest}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        page, since = cache(lambda page_no: self.portal.insist(page_no)[-1]), start["modified"]
+
+        def is_far_enough(page_no: int) -> bool:
+            return page_no >= (page(1).total_pages or 0) or bool(since) and _reaches(page(page_no), since)
+
+        bound = next(2**step for step in count() if is_far_enough(2**step))
+        ranges = self.portal.ranges(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_far_enough))
+        stops = [max(page(pages[0]).edit_times(), default=since) for pages in ranges[1:]]
+        crawl_id = time.time_ns()
+        return [InputPartition((pages, stop, crawl_id)) for pages, stop in zip(ranges, [*stops, since])]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        pages, stop, crawl_id = partition.value
+        for page_no in count(pages[0]):
+            for response in self.portal.insist(page_no):
+                yield time.time_ns(), crawl_id, page_no, datetime.now(UTC), *response
+            if page_no >= (response.total_pages or pages[-1]) or (page_no >= pages[-1] and _reaches(response, stop)):
+                return
+
+
+def _reaches(response: Response, edited: str) -> bool:
+    """Whether a page goes back to before a time."""
+    return any(own < edited for own in response.edit_times()[-1:])
+
+
+class FeedSource(DataSource):
+    """The format ``news_feed``, with the columns of the recorded ``feed_pages`` and a partition per range of pages.
+
+    Its options are ``endpoint``, ``max_connections``, ``attempts``, ``pause_seconds`` and, for a table, ``crawl_id``.
+    """
+
+    fetch: PageFetcher | None = None
+
+    @classmethod
+    def name(cls) -> str:
+        return "news_feed"
+
+    def schema(self) -> str:
+        return TABLES["feed_pages"].schema
+
+    def _portal(self, fetcher_of: Callable[[str], PageFetcher]) -> _Portal:
+        kinds = {"max_connections": int, "attempts": int, "pause_seconds": float}
+        given = {name: kind(self.options[name]) for name, kind in kinds.items() if name in self.options}
+        return _Portal(self.fetch or fetcher_of(self.options["endpoint"]), **given)
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _CrawlReader(self._portal(HttpFetcher), int(self.options.get("crawl_id", 1)))
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ChangeReader(self._portal(newest_edits_first))
+
+
+def register_feed(spark: SparkSession, fetcher: PageFetcher | None = None) -> str:
+    """Register the format and give its name. With a ``fetcher`` in place of an endpoint, it is one of its own."""
+    name = f"{FeedSource.name()}_{uuid.uuid4().hex}" if fetcher else FeedSource.name()
+
+    class OwnFeedSource(FeedSource):
+        fetch = staticmethod(fetcher)
+
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+    ship_package(spark)
+    spark.dataSource.register(OwnFeedSource if fetcher else FeedSource)
+    return name
+
+
+def crawl(spark: SparkSession, fetch: PageFetcher, crawl_id: int, **options: float) -> DataFrame:
+    """Download the feed once, as a table of fetches. It is checkpointed, so later work never asks the portal again."""
+    return checkpoint(spark.read.format(register_feed(spark, fetch)).options(crawl_id=crawl_id, **options).load())
+
+
+def follow(spark: SparkSession, fetch: PageFetcher, **options: float) -> DataFrame:
+    """A stream of fetches: at first the whole feed, then the pages with new or edited posts."""
+    return spark.readStream.format(register_feed(spark, fetch)).options(**options).load()
