@@ -3,6 +3,7 @@
 import re
 from typing import NamedTuple
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a path as Spark spells it, for tasks that handle files themselves."""
+    if path.startswith("file:") or "://" not in path:
+        return LocalFileSystem(), re.sub("^file:(//)?", "", path)
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a new file; an existing one is an error, never overwritten."""
     system, location = _locate(spark, path)

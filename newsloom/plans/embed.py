@@ -1,29 +1,39 @@
 """Jobs that embed articles.
 
-Calls to the model are paid for, so results are committed in instalments. Each row is stored with a hash of
+Calls to the model are paid for, so every task commits its results as it goes. Each row is stored with a hash of
 everything that it was made from, and a job that is started again sends only what is missing or has changed.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+import math
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from newsloom import files
 from newsloom.functions.bpe import EncodingLoader, byte_bpe_50k
 from newsloom.operators import token_profile
-from newsloom.operators.embedding import Encoder, HashingEncoder, RequestLimits, identity_of, with_embeddings
+from newsloom.operators.embedding import (
+    EncodeFunction,
+    Encoder,
+    HashingEncoder,
+    RequestLimits,
+    Sender,
+    SizedEncoder,
+    identity_of,
+    with_embeddings,
+)
 from newsloom.operators.joins import join_by_id, lookup
-from newsloom.session import checkpoint, parallelism, scratch_folder, staged
-from newsloom.sources.keyed_table import KeyedTable
+from newsloom.session import checkpoint, parallelism, staged
+from newsloom.sources.commit_log import RUN, CommitLog
 from newsloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 _ARTICLE_FIELDS = ("title", "content", "target")
 _MADE_FROM = "made_from"
+_UNSTORED_TEXT = "_text"
 
 
 @dataclass(frozen=True)
@@ -31,7 +41,7 @@ class EmbeddingModel:
     """An encoder with its vocabulary, input limit and price per 1,000 tokens.
 
     ``max_requests`` caps how many requests are open at once, for a model with a rate limit, and ``requests``
-    bounds each of them. A stop loses the results of at most ``rows_per_commit`` articles.
+    bounds each of them. A stop or a lost executor costs a task the results of at most ``rows_per_commit`` articles.
     """
 
     encoder: Encoder
@@ -42,6 +52,10 @@ class EmbeddingModel:
     rows_per_commit: int = 5_000
     requests: RequestLimits = RequestLimits()
 
+    def __post_init__(self):
+        if self.rows_per_commit < 1:
+            raise ValueError("rows_per_commit must be positive.")
+
     def count_tokens(self, articles: DataFrame) -> DataFrame:
         """Add ``plain``, ``n_tokens`` and ``fits`` by this model's vocabulary and limit."""
         return token_profile.with_token_counts(articles, self.encoding, self.token_limit)
@@ -51,46 +65,17 @@ class EmbeddingModel:
         throttled = counted.coalesce(self.max_requests) if self.max_requests else counted
         return with_embeddings(throttled, "plain", self.encoder, self.requests, "n_tokens")
 
-    def overridden(
-        self, encoder: Encoder | None = None, token_limit: int | None = None, price: float | None = None
-    ) -> "EmbeddingModel":
-        """The model with the parts that are given. Another encoder may cost money, so it commits often."""
-        changes = {"encoder": encoder, "token_limit": token_limit, "price": price}
-        if encoder is not None:
-            changes["rows_per_commit"] = min(self.rows_per_commit, EmbeddingModel.rows_per_commit)
-        return replace(self, **{name: value for name, value in changes.items() if value is not None})
-
-
-# Hashing costs nothing to repeat, so frequent commits would only slow it down.
-OFFLINE_MODEL = EmbeddingModel(HashingEncoder(), rows_per_commit=1_000_000)
-
-
-class _Instalments:
-    """Rows written once as Parquet, in parts of at most ``rows_per_commit`` that can each be read alone.
-
-    Nothing is shuffled. A part takes an equal share from enough partitions to keep all open requests busy.
-    """
-
-    def __init__(self, rows: DataFrame, model: EmbeddingModel):
-        self.spark, self.schema = rows.sparkSession, rows.schema
-        n_requests = max(model.rows_per_commit // model.requests.max_texts, 1)
-        n_feeding = min(model.max_requests or parallelism(self.spark), n_requests)
-        row_in_partition, share = F.monotonically_increasing_id() % 2**33, model.rows_per_commit // n_feeding
-        place = F.floor(F.spark_partition_id() / n_feeding), F.floor(row_in_partition / share)
-        self.folder = scratch_folder(self.spark, "pending")
-        rows.withColumn("instalment", F.concat_ws("_", *place)).write.partitionBy("instalment").parquet(self.folder)
+    def overridden(self, encoder: EncodeFunction | None = None, width: int | None = None, **parts) -> "EmbeddingModel":
+        """The model with the parts that are not None.
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(files.escape_glob(path)).select(*self.schema.names)
+        Answers must have ``width`` numbers: by default the new encoder's own, or for a plain function the old one's.
+        """
+        encoder = encoder or self.encoder
+        sized = SizedEncoder(encoder, width or getattr(encoder, "width", self.encoder.width))
+        return replace(self, encoder=sized, **{name: value for name, value in parts.items() if value is not None})
 
-    def whole(self) -> DataFrame:
-        """All rows."""
-        return self._read(self.folder)
 
-    def __iter__(self) -> Iterator[DataFrame]:
-        """The parts; without rows, one that is empty."""
-        paths = files.glob(self.spark, f"{files.escape_glob(self.folder)}/instalment=*")
-        return map(self._read, paths or [self.folder])
+OFFLINE_MODEL = EmbeddingModel(HashingEncoder())
 
 
 def _made_from(model: EmbeddingModel, *columns: str) -> Column:
@@ -98,27 +83,45 @@ def _made_from(model: EmbeddingModel, *columns: str) -> Column:
     return F.xxhash64(F.lit(identity_of(model.encoder)), *columns, *map(F.isnull, columns))
 
 
-def _lacking(wanted: DataFrame, table: KeyedTable) -> DataFrame:
-    """The staged rows for which the table has no vector that was made from the same things."""
-    key = ["doc_id", _MADE_FROM]
-    held = table.read()
-    if _MADE_FROM not in held.columns:
-        return wanted
-    ids = join_by_id(wanted.select(*key), held.where("embedding is not null").select(*key), key, "left_anti")
-    return lookup(wanted, checkpoint(ids.select("doc_id")), "doc_id", "left_semi", salt_by="doc_id")
+def load_embedded(store: Store, name: str, version: int | None = None) -> DataFrame:
+    """The dataset that an embedding job published: its log up to that run, without the rows that were outdated."""
+    dataset = store.load(f"datasets/{name}", version)
+    rows = CommitLog(store, f"logs/{name}").read(dataset.facts["last_run"])
+    if dataset.schemas:
+        entry = F.struct("doc_id", RUN).alias("_entry")
+        rows = lookup(rows.select("*", entry), dataset.table("outdated").select(entry), "_entry", "anti", salt_by=RUN)
+    return rows.drop("_entry", RUN, _MADE_FROM)
 
 
-def _commit_each(table: KeyedTable, instalments: Iterator[DataFrame], columns: Sequence[Column | str]) -> None:
-    """Upsert the given columns of instalments that share no article."""
-    table.upsert(next(instalments).select(*columns, _MADE_FROM), one_per_key=True)
-    for rows in instalments:
-        table.extend(rows.select(*columns, _MADE_FROM))
+def _reconcile(wanted: DataFrame, logged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wanted rows that no logged vector was made from, and the logged rows that are of no use any more.
 
+    Only ids and hashes are compared, so neither texts nor vectors are shuffled for it.
+    """
+    key = ["doc_id", _MADE_FROM]
+    matching = join_by_id(logged.where("error is null").select(*key, RUN), wanted.select(*key), key, "left_semi")
+    reused = checkpoint(matching.groupBy("doc_id").agg(F.max(RUN).alias(RUN)))
+    lacking = checkpoint(join_by_id(wanted.select("doc_id"), reused, "doc_id", "left_anti"))
+    outdated = join_by_id(logged.select("doc_id", RUN), reused, ["doc_id", RUN], "left_anti")
+    return lookup(wanted, lacking, "doc_id", "left_semi", salt_by="doc_id"), outdated
 
-def _result(table: KeyedTable, wanted: DataFrame, is_rerun: bool) -> DataFrame:
-    """The table without the articles that only earlier runs had."""
-    rows = table.read().drop(_MADE_FROM)
-    return join_by_id(rows, wanted, "doc_id", "left_semi") if is_rerun else rows
+
+def _complete(wanted: DataFrame, text: str, store: Store, model: EmbeddingModel, name: str) -> DataFrame:
+    """Publish the staged rows, each with its own ``embedding`` or else the model's for its ``text``, and an ``error``.
+
+    One job sends all that is lacking, in as many tasks as the model allows requests or else the cluster has room for.
+    """
+    commits, tables = CommitLog(store, f"logs/{name}"), {}
+    if commits.exists():
+        wanted, tables["outdated"] = _reconcile(wanted, commits.read())
+    ready = wanted.where("embedding is not null").withColumn("error", F.lit(None).cast("string"))
+    run, pending = commits.begin(ready.drop(_UNSTORED_TEXT)), wanted.where("embedding is null").drop("embedding")
+    if n_requests := math.ceil(pending.count() / model.requests.max_texts):
+        n_tasks = min(n_requests, model.max_requests or parallelism(store.spark))
+        in_order = pending.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
+        new_sender = partial(Sender, model.encoder, model.requests, text, "n_tokens")
+        commits.append(run, in_order, new_sender, model.rows_per_commit)
+    return load_embedded(store, name, store.publish(f"datasets/{name}", tables, {"last_run": run.number}).number)
 
 
 def _report_cost(counted: DataFrame, model: EmbeddingModel, store: Store, name: str) -> None:
@@ -141,21 +144,11 @@ def embed_corpus(
     Before any text is sent, the token histogram and the counts, lengths and price are published as a report.
     An article is sent again only if its last attempt failed, or if it or the encoder has changed since.
     """
-    table = KeyedTable(store, f"tables/{name}", ["doc_id"])
-    is_rerun = table.exists()
     counted = model.count_tokens(articles.select("doc_id", *_ARTICLE_FIELDS))
-    counted = counted.withColumn(_MADE_FROM, _made_from(model, *_ARTICLE_FIELDS, "n_tokens"))
-    if is_rerun:
-        counted = staged(counted, "counted")
-        pending = _Instalments(_lacking(counted.where("fits"), table), model)
-    else:
-        pending = _Instalments(counted, model)
-        counted = pending.whole()
+    counted = staged(counted.withColumn(_MADE_FROM, _made_from(model, *_ARTICLE_FIELDS, "n_tokens")), "counted")
     _report_cost(counted, model, store, name)
-
-    columns = ["doc_id", *_ARTICLE_FIELDS, F.col("plain").alias("combined"), "n_tokens", "embedding", "error"]
-    _commit_each(table, (model.embed(rows.where("fits")) for rows in pending), columns)
-    return _result(table, counted.where("fits"), is_rerun)
+    wanted = counted.where("fits").drop("fits").withColumnRenamed("plain", "combined")
+    return _complete(wanted.withColumn("embedding", F.lit(None).cast("array<double>")), "combined", store, model, name)
 
 
 def backfill_embeddings(
@@ -168,29 +161,26 @@ def backfill_embeddings(
     """Complete the stored ``vectors`` to one per fitting article: ``doc_id, origin, billed_tokens, embedding``.
 
     A stored vector always replaces what an earlier run wrote. One that is not as wide as the encoder's is an error.
+    Before any text is sent, the billed tokens and their price are published as a report.
     """
-    table = KeyedTable(store, f"tables/{name}", ["doc_id"])
-    is_rerun = table.exists()
-    has_vector = F.col("stored").isNotNull()
-    stored = vectors.select("doc_id", F.col("embedding").alias("stored"))
+    is_new = F.col("embedding").isNull()
+    stored = vectors.select("doc_id", "embedding")
     wanted = join_by_id(model.count_tokens(articles).where("fits"), stored, "doc_id", "left").select(
         "doc_id",
-        F.when(has_vector, "stored").otherwise("new").alias("origin"),
-        F.when(has_vector, 0).otherwise(F.col("n_tokens")).alias("n_tokens"),
-        F.when(~has_vector, F.col("plain")).alias("plain"),
-        "stored",
-        F.array_size("stored").alias("width"),
-        F.when(has_vector, F.xxhash64("stored")).otherwise(_made_from(model, "plain", "n_tokens")).alias(_MADE_FROM),
+        F.when(is_new, "new").otherwise("stored").alias("origin"),
+        F.when(is_new, F.col("n_tokens")).otherwise(0).alias("n_tokens"),
+        F.when(is_new, F.col("plain")).alias(_UNSTORED_TEXT),
+        "embedding",
+        F.when(is_new, _made_from(model, "plain", "n_tokens")).otherwise(F.xxhash64("embedding")).alias(_MADE_FROM),
     )
-    wanted = staged(wanted, "backfill")
-    misfit = wanted.where(F.col("width") != model.encoder.width).agg(F.max("width")).first()[0]
-    if misfit is not None:
-        raise ValueError(f"Stored vectors have {misfit} numbers, but the encoder gives {model.encoder.width}.")
-    lacking = _lacking(wanted, table) if is_rerun else wanted
-
-    def instalments() -> Iterator[DataFrame]:
-        yield lacking.where(has_vector).withColumnRenamed("stored", "embedding")
-        yield from map(model.embed, _Instalments(lacking.where(~has_vector).drop("stored"), model))
-
-    _commit_each(table, instalments(), ["doc_id", "origin", F.col("n_tokens").alias("billed_tokens"), "embedding"])
-    return _result(table, wanted, is_rerun)
+    seen, misfit = Observation(), F.max(F.nullif(F.array_size("embedding"), F.lit(model.encoder.width)))
+    totals = F.count_if(is_new).alias("n_new"), F.zeroifnull(F.sum("n_tokens")).alias("billed_tokens")
+    wanted = staged(wanted.observe(seen, misfit.alias("misfit"), *totals), "backfill")
+    bill = seen.get
+    if width := bill.pop("misfit"):
+        raise ValueError(f"Stored vectors have {width} numbers, but the encoder gives {model.encoder.width}.")
+    bill["cost_usd"] = bill["billed_tokens"] / 1000 * model.price
+    log.info("%(n_new)d articles without a stored vector hold %(billed_tokens)d tokens, or US$ %(cost_usd).2f", bill)
+    store.publish(f"reports/{name}", facts=bill)
+    completed = _complete(wanted, _UNSTORED_TEXT, store, model, name)
+    return completed.select("doc_id", "origin", F.col("n_tokens").alias("billed_tokens"), "embedding")

@@ -107,6 +107,29 @@ def _changed_articles(current: DataFrame, newest: DataFrame) -> DataFrame:
     return paired.where(~F.col("old_text").eqNullSafe(text)).withColumn("action", action).drop("old_text")
 
 
+def _newest_texts(fetches: DataFrame, store: Store) -> DataFrame:
+    """``doc_id, title, content`` of each post's newest version. Unusable fetches and posts are quarantined."""
+    parsed = staged(feed.parse_fetches(fetches), "pages")
+    posts = feed.flatten_posts(parsed)
+    set_aside = {
+        "fetches": feed.rejected_fetches(parsed).distinct(),
+        "posts_without_id": posts.where(F.col("post_id").isNull()).distinct(),
+    }
+    newest, _ = concurrently(
+        store.spark,
+        lambda: checkpoint(feed.newest_posts(posts).select(F.col("post_id").alias("doc_id"), "title", "content")),
+        lambda: store.publish("quarantine/feed", set_aside),
+    )
+    return newest
+
+
+def publish_merged(articles: DataFrame, fetches: DataFrame, store: Store, name: str = "datasets/merged") -> Outputs:
+    """Publish a ``dataset`` of what :func:`merge_feed` gives on first use, whatever the store holds already."""
+    changed = staged(_changed_articles(articles, _newest_texts(fetches, store)), "changed")
+    kept = lookup(articles, changed.select("doc_id"), "doc_id", "left_anti", salt_by="doc_id")
+    return {"dataset": store.publish(name, {"articles": kept.withColumn("action", F.lit("kept")).unionByName(changed)})}
+
+
 def merge_feed(articles: DataFrame, fetches: DataFrame, store: Store, name: str = "tables/articles") -> DataFrame:
     """Upsert the newest version of each post into the store's copy of the articles, made on first use.
 
@@ -119,19 +142,7 @@ def merge_feed(articles: DataFrame, fetches: DataFrame, store: Store, name: str
         if not table.exists():
             table.upsert(articles.withColumns({"action": F.lit("kept"), "merge_no": F.lit(0)}), one_per_key=True)
 
-    parsed = staged(feed.parse_fetches(fetches), "pages")
-    posts = feed.flatten_posts(parsed)
-    set_aside = {
-        "fetches": feed.rejected_fetches(parsed).distinct(),
-        "posts_without_id": posts.where(F.col("post_id").isNull()).distinct(),
-    }
-    newest, *_ = concurrently(
-        store.spark,
-        lambda: checkpoint(feed.newest_posts(posts).select(F.col("post_id").alias("doc_id"), "title", "content")),
-        lambda: store.publish("quarantine/feed", set_aside),
-        copy_articles_once,
-    )
-
+    newest, _ = concurrently(store.spark, lambda: _newest_texts(fetches, store), copy_articles_once)
     merge_no = store.versions(name)[-1]
     table.upsert(_changed_articles(table.read(), newest).withColumn("merge_no", F.lit(merge_no)), one_per_key=True)
     this_action = F.when(F.col("merge_no") == merge_no, F.col("action")).otherwise("kept")

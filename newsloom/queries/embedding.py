@@ -1,20 +1,24 @@
 """Measuring articles in model tokens, and embedding them.
 
-The optional ``model`` supplies the encoder, the vocabulary, the token limit and the price.
+The optional ``model`` supplies the encoder, the vocabulary, the token limit, the price and the limits on requests
+and commits; options of the same names replace these. An ``encoder`` is any function from texts to vectors. Its
+answers must have ``width`` numbers, which defaults to the encoder's own ``width`` if it has one.
 """
 
-from dataclasses import replace
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from newsloom.operators import token_profile
-from newsloom.operators.embedding import Encoder, HashingEncoder
+from newsloom.operators.embedding import EncodeFunction, HashingEncoder
 from newsloom.plans import embed
 from newsloom.plans.embed import OFFLINE_MODEL, EmbeddingModel
 from newsloom.queries.inputs import Inputs
 from newsloom.sources.embeddings import HOSTED_WIDTH
 from newsloom.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # The special token that the hosted model refuses in its input.
 END_OF_TEXT = "<|endoftext|>"
 
@@ -28,9 +32,28 @@ def count_tokens(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFF
     return _counted(spark, data_dir, model).select("doc_id", "plain", "n_tokens", "fits")
 
 
-def token_limit_filter(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFFLINE_MODEL) -> DataFrame:
-    """The articles that are short enough for the embedding model, with their plain text."""
-    return _counted(spark, data_dir, model).where("fits").select("doc_id", "plain", "n_tokens")
+def token_limit_filter(
+    spark: SparkSession,
+    data_dir: str,
+    model: EmbeddingModel = OFFLINE_MODEL,
+    output_dir: str | None = None,
+    observation: Observation | None = None,
+) -> DataFrame:
+    """The articles that are short enough for the embedding model, with their plain text.
+
+    The pass that filters also counts what it drops: into ``observation``, and into the facts of the dataset that is
+    published if there is an ``output_dir``.
+    """
+    observation = observation or (Observation() if output_dir else None)
+    fitting = token_profile.within_limit(_counted(spark, data_dir, model), observation)
+    fitting = fitting.select("doc_id", "plain", "n_tokens")
+    if not output_dir:
+        return fitting
+    with Store(spark, output_dir).draft("datasets/fitting_articles") as dataset:
+        dataset.write(articles=fitting)
+        dataset.facts.update(observation.get)
+    log.info("Kept %(n_kept)d articles; %(n_too_long)d are too long and %(n_without_text)d lack text", dataset.facts)
+    return dataset.table("articles")
 
 
 def token_stats(spark: SparkSession, data_dir: str, model: EmbeddingModel = OFFLINE_MODEL) -> DataFrame:
@@ -56,16 +79,17 @@ def embedding_cost(spark: SparkSession, data_dir: str, model: EmbeddingModel = O
 def embed_documents(
     spark: SparkSession,
     data_dir: str,
-    encoder: Encoder | None = None,
-    width: int = HOSTED_WIDTH,
+    encoder: EncodeFunction | None = None,
+    width: int | None = None,
     token_limit: int = token_profile.TOKEN_LIMIT,
 ) -> DataFrame:
     """A full-width vector, or null and an error, for every article that fits; nothing is written.
 
-    Pass an ``encoder`` that calls the hosted model. The default works offline, gives ``width`` numbers, and
+    Pass an ``encoder`` that calls the hosted model. The default works offline, gives as many numbers as that, and
     likewise refuses texts that hold the end-of-text token.
     """
-    model = EmbeddingModel(encoder or HashingEncoder(width, END_OF_TEXT), token_limit=token_limit)
+    offline = EmbeddingModel(HashingEncoder(width or HOSTED_WIDTH, END_OF_TEXT), token_limit=token_limit)
+    model = offline.overridden(encoder, width)
     return model.embed(token_limit_filter(spark, data_dir, model)).select("doc_id", "n_tokens", "embedding", "error")
 
 
@@ -74,15 +98,16 @@ def embed_corpus(
     data_dir: str,
     output_dir: str | None = None,
     model: EmbeddingModel = OFFLINE_MODEL,
-    encoder: Encoder | None = None,
+    encoder: EncodeFunction | None = None,
+    width: int | None = None,
     token_limit: int | None = None,
     price: float | None = None,
+    max_requests: int | None = None,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
-    """Report the corpus's token profile and price, then write the embedded dataset; a rerun resumes.
-
-    ``encoder``, ``token_limit`` and ``price`` replace those of the ``model``.
-    """
-    model = model.overridden(encoder, token_limit, price)
+    """Report the corpus's token profile and price, then write the embedded dataset; a rerun resumes."""
+    limits = {"token_limit": token_limit, "max_requests": max_requests, "rows_per_commit": rows_per_commit}
+    model = model.overridden(encoder, width, price=price, **limits)
     return embed.embed_corpus(Inputs(spark, data_dir).spread("articles"), Store(spark, output_dir), model)
 
 
@@ -91,12 +116,15 @@ def embedding_backfill(
     data_dir: str,
     output_dir: str | None = None,
     model: EmbeddingModel | None = None,
-    encoder: Encoder | None = None,
+    encoder: EncodeFunction | None = None,
+    max_requests: int | None = None,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
     """Embed only the articles without a usable stored vector, and merge them with those that have one.
 
     The default encoder works offline, at the width of the stored vectors.
     """
     inputs = Inputs(spark, data_dir)
-    model = (model or replace(OFFLINE_MODEL, encoder=HashingEncoder(inputs.width))).overridden(encoder)
+    model = model or EmbeddingModel(HashingEncoder(inputs.width))
+    model = model.overridden(encoder, max_requests=max_requests, rows_per_commit=rows_per_commit)
     return embed.backfill_embeddings(inputs.spread("articles"), inputs.vectors(), Store(spark, output_dir), model)

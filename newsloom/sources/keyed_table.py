@@ -76,14 +76,6 @@ class KeyedTable:
         stamped = self._stamped(rows, latest)
         self._commit(latest, [*_parts_of(latest), _Part()], stamped if one_per_key else self._reduce(stamped), batch_id)
 
-    def extend(self, rows: DataFrame) -> None:
-        """Commit more of the last upsert: one row per key, for keys that it has not covered so far.
-
-        However often it is extended, an upsert stays one part, and reads have no more to settle.
-        """
-        latest = self._latest()
-        self._commit(latest, _parts_of(latest), self._stamped(rows, latest))
-
     def _latest(self) -> Version | None:
         return self._last_written or (self.store.load(self.name) if self.exists() else None)
 

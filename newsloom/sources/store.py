@@ -70,7 +70,8 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "store")
 
-    def _folders(self, name: str) -> dict[int, str]:
+    def folders(self, name: str) -> dict[int, str]:
+        """Where each complete version lies, by its number."""
         markers = files.glob(self.spark, f"{files.escape_glob(f'{self.root}/{name}')}/v*/{_MARKER}")
         matches = filter(None, map(_COMMITTED_FOLDER.search, sorted(markers)))
         return {int(match[2]): f"{self.root}/{name}/{match[1]}" for match in matches}
@@ -82,11 +83,11 @@ class Store:
 
     def versions(self, name: str) -> list[int]:
         """The numbers of the complete versions, rising."""
-        return sorted(self._folders(name))
+        return sorted(self.folders(name))
 
     def load(self, name: str, number: int | None = None) -> Version:
         """A complete version by its number, or the one with the highest."""
-        folders = self._folders(name)
+        folders = self.folders(name)
         if not folders:
             raise NotPublishedError(f"Nothing called '{name}' is published in {self.root}.")
         number = max(folders) if number is None else number

@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -9,9 +10,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from newsloom.operators.embedding import HashingEncoder, RequestLimits
+from newsloom.plans import embed
 from newsloom.small_tables import local_table
 from newsloom.sources.tables import TABLES
 
+HASTY = RequestLimits(pause_seconds=0)
+
 _TIME = pa.timestamp("us", "UTC")
 _VECTOR = pa.list_(pa.float64())
 _NODE = pa.struct(
@@ -84,6 +89,20 @@ def vector_table(spark, vectors):
     return local_table(spark, rows, "doc_id bigint, embedding array<double>")
 
 
+def counting_model(spark, fails_on=None, **changes):
+    """An offline model, and an accumulator of the texts that it has embedded."""
+    embedded = spark.sparkContext.accumulator(0)
+
+    def encoder(texts):
+        if fails_on and any(fails_on in text for text in texts):
+            raise TimeoutError("no answer")
+        embedded.add(len(texts))
+        return HashingEncoder()(texts)
+
+    encoder.width, encoder.name = 64, HashingEncoder().name
+    return replace(embed.OFFLINE_MODEL, encoder=encoder, requests=HASTY, **changes), embedded
+
+
 def read_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -5,23 +5,32 @@ import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from newsloom.functions.bpe import byte_bpe_50k, with_token_count
 from newsloom.operators import token_profile
-from newsloom.operators.embedding import HashingEncoder, RequestLimits, identity_of, with_embeddings
+from newsloom.operators.embedding import (
+    HashingEncoder,
+    RequestLimits,
+    Sender,
+    SizedEncoder,
+    identity_of,
+    with_embeddings,
+)
 from newsloom.plans import embed
 from newsloom.queries import embedding, streams
 from newsloom.queries.inputs import Inputs
 from newsloom.small_tables import local_table
-from newsloom.sources.keyed_table import KeyedTable
+from newsloom.sources.commit_log import CommitLog
 from newsloom.sources.store import Store
-from tests.support import assert_rows, keyed, numbered, rows_of, write_tables
-
-HASTY = RequestLimits(pause_seconds=0)
+from tests.support import HASTY, assert_rows, counting_model, keyed, numbered, rows_of, write_tables
 
 
 def counted(spark, *lengths):
@@ -29,20 +38,6 @@ def counted(spark, *lengths):
     return frame.withColumn("fits", F.col("n_tokens") <= token_profile.TOKEN_LIMIT)
 
 
-def counting_model(spark, fails_on=None, **changes):
-    """An offline model, and an accumulator of the texts that it has embedded."""
-    embedded = spark.sparkContext.accumulator(0)
-
-    def encoder(texts):
-        if fails_on and any(fails_on in text for text in texts):
-            raise TimeoutError("no answer")
-        embedded.add(len(texts))
-        return HashingEncoder()(texts)
-
-    encoder.width, encoder.name = 64, HashingEncoder().name
-    return replace(embed.OFFLINE_MODEL, encoder=encoder, requests=HASTY, **changes), embedded
-
-
 def test_token_counts(spark, data_dir, corpus):
     expected = [
         {"doc_id": doc_id, "plain": corpus.plain.get(doc_id), "n_tokens": n, "fits": None if n is None else n <= 8191}
@@ -85,6 +80,19 @@ def test_cost_and_lengths(spark, data_dir, corpus):
     assert_rows(embedding.token_stats(spark, data_dir), [{"n_articles": len(kept), **lengths}])
 
 
+def test_the_filter_counts_what_it_drops_in_its_one_pass(spark, data_dir, corpus, store):
+    cost = embedding.embedding_cost(spark, data_dir).first().asDict()
+    expected = {name: cost[name] for name in ("n_without_text", "n_too_long", "n_kept", "total_tokens")}
+    observation, n_read = Observation(), spark.sparkContext.accumulator(0)
+    articles = Inputs(spark, data_dir).read("articles")
+    watched = articles.mapInArrow(lambda batches: (n_read.add(len(one)) or one for one in batches), articles.schema)
+    kept = rows_of(token_profile.within_limit(token_profile.with_token_counts(watched), observation))
+    assert observation.get == expected and expected["n_too_long"] > 0
+    assert (len(kept), n_read.value) == (expected["n_kept"], len(corpus.articles))
+    assert embedding.token_limit_filter(spark, data_dir, output_dir=store.root).count() == len(kept)
+    assert store.load("datasets/fitting_articles").facts == expected
+
+
 def test_streamed_daily_cost(spark, data_dir, corpus):
     days = defaultdict(list)
     for doc_id, row in corpus.articles.items():
@@ -205,6 +213,50 @@ def test_an_outage_is_waited_out_with_few_calls(spark, outage_seconds, most_call
     assert calls.value <= most_calls
 
 
+@pytest.mark.parametrize("error", [ValueError, TimeoutError])
+def test_timeouts_among_rejections_cost_no_innocent_row(error):
+    chance = random.Random(0)
+
+    def flaky(texts):
+        if chance.random() < 0.1:
+            raise TimeoutError("no answer")
+        if "bad" in texts:
+            raise error("refused")
+        return [[len(text)] for text in texts]
+
+    sender = Sender(SizedEncoder(flaky, 1), HASTY)
+    for place in range(200):
+        texts = ["fine"] * place + ["bad"] + ["also fine"] * (255 - place)
+        vectors, errors = sender.encode(texts)
+        assert [text for text, failed in zip(texts, errors) if failed] == ["bad"]
+        assert vectors.ravel().tolist() == [len(text) * (text != "bad") for text in texts]
+
+
+def test_a_systematic_fault_costs_few_calls_and_ends_with_the_first_good_probe():
+    sent, widths = [], [3]
+
+    def encoder(texts):
+        sent.append(len(texts))
+        return np.ones((len(texts), widths[-1]))
+
+    sender, texts = Sender(SizedEncoder(encoder, 2), HASTY), ["text"] * 256
+    assert all(all(sender.encode(texts)[1]) for _ in range(3))
+    widths.append(2)
+    assert not any(sender.encode(texts)[1])
+    assert sent == [256, 1, 1, 1, 1, 256]
+
+
+def test_a_plain_function_is_an_encoder_and_the_width_is_enforced(spark, awkward_dir):
+    def widths(**options):
+        rows = rows_of(embedding.embed_documents(spark, awkward_dir, **options))
+        return {(len(row["embedding"] or []), row["error"]) for row in rows}
+
+    assert widths(encoder=lambda texts: np.ones((len(texts), 3072))) == {(3072, None)}
+    assert widths(encoder=HashingEncoder(64), width=3072) == {(0, "ValueError: expected 3072 finite numbers per text")}
+    stored = embedding.embed_corpus(spark, awkward_dir, encoder=lambda texts: [[0.6, 0.8]] * len(texts), width=2)
+    assert {tuple(row["embedding"]) for row in rows_of(stored)} == {(0.6, 0.8)}
+
+
 def test_requests_are_bounded_in_texts_and_tokens(spark):
     def encoder(texts):
         return [[len(texts), sum(map(int, texts))]] * len(texts)
@@ -256,24 +308,54 @@ def test_a_rerun_retries_only_the_failed_rows(spark, awkward_dir, store, query):
     assert second == keyed(query(spark, awkward_dir), "doc_id", "embedding")
 
 
-def test_a_stopped_job_keeps_its_finished_instalments(spark, awkward_dir, store, monkeypatch):
-    model, embedded = counting_model(spark, rows_per_commit=45, max_requests=2)
-    extend = KeyedTable.extend
+def test_a_stopped_job_keeps_its_finished_commits(spark, awkward_dir, store):
+    sent = []
 
-    def stop_after_two(table, rows):
-        if len(table.store.versions(table.name)) == 2:
-            raise ConnectionError("stopped")
-        extend(table, rows)
+    def stop_at_the_third_request(texts):
+        sent.append(texts)
+        if len(sent) == 3:
+            raise SystemExit("stopped")
+        return HashingEncoder()(texts)
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(KeyedTable, "extend", stop_after_two)
-        embedding.embed_corpus(spark, awkward_dir, store.root, model)
-    before_the_stop = embedded.value
+    stop_at_the_third_request.name = HashingEncoder().name
+    with pytest.raises(PythonException, match="stopped"):
+        embedding.embed_corpus(spark, awkward_dir, store.root, encoder=stop_at_the_third_request, rows_per_commit=45)
+    assert store.versions("datasets/embedded_articles") == []
+    model, embedded = counting_model(spark, rows_per_commit=45, max_requests=2)
     resumed = keyed(embedding.embed_corpus(spark, awkward_dir, store.root, model), "doc_id")
-    assert 0 < before_the_stop < embedded.value == len(resumed)
-    name = "tables/embedded_articles"
-    assert all(store.load(name, number).table("rows").count() <= 45 for number in store.versions(name))
+    assert 0 < embedded.value == len(resumed) - 2 * 45
+    assert max(pq.read_metadata(path).num_rows for path in Path(store.root).rglob("commit-*")) == 45
     assert resumed == keyed(embedding.embed_corpus(spark, awkward_dir), "doc_id")
+    assert resumed == keyed(embed.load_embedded(store, "embedded_articles"), "doc_id")
+
+
+def test_the_callers_rows_per_commit_holds_for_any_encoder():
+    model = replace(embed.OFFLINE_MODEL, rows_per_commit=1_000_000)
+    assert model.overridden(HashingEncoder(8)).rows_per_commit == 1_000_000
+
+
+def test_all_tasks_commit_in_one_job_and_a_commit_does_not_grow_with_earlier_ones(spark, store):
+    commits, rows, n_made = CommitLog(store, "log"), spark.range(0, 2000, 1, 4), spark.sparkContext.accumulator(0)
+
+    def files():
+        return {path: path.stat().st_size for path in Path(store.root).rglob("*") if path.is_file()}
+
+    def work(batch):
+        n_made.add(len(batch))
+        return [batch]
+
+    run = commits.begin(rows.limit(0))
+    before, tracker = files(), spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup())
+    commits.append(run, rows, lambda: work, rows_per_commit=10)
+    sizes = [size for _, size in files().items() - before.items()]
+    assert len(sizes) == 200 and max(sizes) < min(sizes) + 20
+    assert max(tracker.getJobIdsForGroup()) <= last_job + 2
+
+    max(files().keys() - before.keys()).unlink()
+    commits.append(run, rows, lambda: work, rows_per_commit=10)
+    assert n_made.value == 2000 + 10
+    assert sorted(keyed(commits.read(), "id")) == list(range(2000))
 
 
 def test_an_edited_article_is_embedded_again_and_a_removed_one_leaves(spark, awkward_dir, store):

@@ -84,15 +84,6 @@ def test_upserts_match_a_dict_while_parts_are_folded(spark, store, join_mode):
         assert len(store.load("table").facts["parts"]) <= 3
 
 
-def test_an_extended_upsert_stays_one_part_and_replaces_older_rows(spark, store):
-    table = KeyedTable(store, "table", ["id"], max_parts=2)
-    for note in ("first", "second", "third"):
-        table.upsert(spark.range(0, 3).withColumn("note", F.lit(note)))
-        table.extend(spark.range(3, 6).withColumn("note", F.lit(note)))
-        assert keyed(table.read(), "id", "note") == dict.fromkeys(range(6), note)
-        assert len(store.load("table").facts["parts"]) == (1 if note == "first" else 2)
-
-
 def test_a_failed_upsert_leaves_the_old_table(spark, store):
     table = KeyedTable(store, "table", ["id"])
     table.upsert(spark.range(8).withColumn("note", F.lit("old")))

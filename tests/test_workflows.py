@@ -9,12 +9,12 @@ import pytest
 
 from newsloom.models.clustering import ClusterModel
 from newsloom.operators.embedding import HashingEncoder
-from newsloom.plans import unsupervised
+from newsloom.plans import comparison, unsupervised
 from newsloom.queries import classification, clustering, features, ingest, workflows
 from newsloom.sources.store import NotPublishedError
-from tests import brute_force
+from tests import awkward_tables, brute_force
 from tests.brute_force import CLASSES, Corpus
-from tests.support import keyed, run_sql, write_tables
+from tests.support import assert_rows, counting_model, keyed, run_sql, write_tables
 
 
 def merged_corpus(folder, corpus):
@@ -59,6 +59,59 @@ def test_from_the_feed_to_tested_clusters(spark, awkward_dir, store, monkeypatch
     assert n_right[model.classes] == max(n_right.values())
 
 
+def refreshed_rows(folder, scratch):
+    """What a first daily run gives, from plain versions of its steps."""
+    merged, tables = run_sql(folder, ingest.MERGED_ARTICLES_SQL), awkward_tables.fixed_tables()
+    corpus, stored = Corpus(write_tables(scratch / "texts", tables | {"articles": merged})), Corpus(folder).vectors
+    reused = {row["doc_id"] for row in merged if row["action"] == "kept"} & stored.keys()
+    vectors = {
+        n: stored[n] if n in reused else HashingEncoder()([corpus.plain[n].replace("\n", " ")])[0].tolist()
+        for n in corpus.fitting
+    }
+    attempts = [{"doc_id": n, "attempt": 1, "embedding": json.dumps(vector)} for n, vector in vectors.items()]
+    embedded = Corpus(write_tables(scratch / "vectors", tables | {"articles": merged, "article_vectors": attempts}))
+    opinions = {"trees": corpus.by_trees} | {name: embedded.categories(name) for name in ("kmeans", "kmeans_pca")}
+    for n, action in ((row["doc_id"], row["action"]) for row in merged):
+        origin = "none" if n not in vectors else "stored" if n in reused else "new"
+        row = {"doc_id": n, "action": action, "origin": origin}
+        row |= {"billed_tokens": corpus.fitting[n] if origin == "new" else 0, "embedding": vectors.get(n)}
+        yield row | {f"by_{name}": found.get(n) for name, found in opinions.items()}
+
+
+def test_the_daily_run_embeds_only_what_changed_and_resumes(spark, awkward_dir, tmp_path, store, monkeypatch):
+    def fail(*_):
+        raise ConnectionError("stopped")
+
+    model, embedded = counting_model(spark)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(comparison, "categorize", fail)
+        workflows.refresh_categories(spark, awkward_dir, store.root, model=model)
+    expected = list(refreshed_rows(awkward_dir, tmp_path))
+    assert_rows(workflows.refresh_categories(spark, awkward_dir, store.root, model=model), expected, ["doc_id"], 0)
+    new = [row for row in expected if row["origin"] == "new"]
+    assert {row["action"] for row in new} == {"kept", "updated", "inserted"}
+    assert embedded.value == len(new)
+    assert store.load("reports/refreshed_embeddings").facts["billed_tokens"] == sum(row["billed_tokens"] for row in new)
+
+
+def test_the_next_daily_run_sends_only_the_rows_that_failed(spark, awkward_dir, store):
+    flaky, _ = counting_model(spark, fails_on="Boletim")
+    first = keyed(workflows.refresh_categories(spark, awkward_dir, store.root, model=flaky), "doc_id")
+    failed = {doc_id for doc_id, row in first.items() if row["origin"] == "new" and row["embedding"] is None}
+    assert failed and all(first[doc_id]["by_trees"] and not first[doc_id]["by_kmeans"] for doc_id in failed)
+    model, embedded = counting_model(spark)
+    second = keyed(workflows.refresh_categories(spark, awkward_dir, store.root, model=model), "doc_id")
+    assert {doc_id for doc_id, row in second.items() if row["origin"] == "new"} == failed
+    assert {doc_id for doc_id, row in second.items() if row["embedding"] != first[doc_id]["embedding"]} == failed
+    assert (embedded.value, {row["action"] for row in second.values()}) == (len(failed), {"kept"})
+
+
+@pytest.mark.parametrize("table", ["model_trees", "cluster_models"])
+def test_the_daily_run_needs_every_model(spark, tmp_path, table):
+    with pytest.raises(NotPublishedError):
+        workflows.refresh_categories(spark, write_tables(tmp_path, awkward_tables.fixed_tables() | {table: []}))
+
+
 def test_retrained_models_score_the_corpus_and_also_run_alone(spark, sample_dir, store):
     result = keyed(workflows.retrain_and_categorize(spark, sample_dir, store.root), "doc_id")
     corpus = Corpus(sample_dir)
