@@ -103,34 +103,11 @@ class TextClassifier:
 
     @cached_property
     def _shared(self) -> Broadcast:
-        """The trees with their terms numbered, and those terms in the order of their numbers."""
-        positions: dict[str, int] = {}
-
-        def node_of(fields: dict) -> Node:
-            if fields.get("term") is not None:
-                fields["term"] = positions.setdefault(fields["term"], len(positions))
-            return Node(**fields)
-
-        # Python reads the many small nodes far faster from JSON than from Arrow structs.
-        as_json = self.trees.withColumn("nodes", F.to_json("nodes"))
-        rows = fetch_at_most(as_json, _MAX_TREES, "trees").sort_by("tree_id").to_pylist()
-        forest = Forest([Tree(row["class_code"], json.loads(row["nodes"], object_hook=node_of)) for row in rows])
-        return self.trees.sparkSession.sparkContext.broadcast((forest, pa.array(list(positions), pa.string())))
+        return share_forest(self.trees)
 
     def probabilities(self, features: Column | str = "features") -> Column:
         """One probability per class, in code order, from an array of ``term`` and ``weight``."""
-        shared, n_classes = self._shared, len(self.classes)
-
-        def class_probabilities(lists: pa.Array) -> pa.Array:
-            forest, split_terms = shared.value
-            margins = np.zeros((n_classes, len(lists)))
-            step = max(_WALKERS_PER_STEP // max(len(forest.roots), 1), 1)
-            for start in range(0, len(lists), step):
-                leaves = forest.leaves(_columns(lists.slice(start, step), split_terms))
-                margins[:, start : start + step] = forest.add_margins(margins[:, start : start + step], leaves)
-            return from_matrix(softmax(margins).T)
-
-        return F.arrow_udf(class_probabilities, "array<double>")(features)
+        return class_probabilities(self._shared, len(self.classes), features)
 
     def score(self, normalized: DataFrame, row_id: str) -> DataFrame:
         """Add ``probability`` to rows with a ``normalized`` text."""
@@ -146,10 +123,42 @@ class TextClassifier:
         return self.score(normalized, row_id).drop("normalized")
 
 
+def share_forest(trees: DataFrame) -> Broadcast:
+    """A table of trees with their terms numbered, and those terms in the order of their numbers."""
+    positions: dict[str | int, int] = {}
+
+    def node_of(fields: dict) -> Node:
+        if fields.get("term") is not None:
+            fields["term"] = positions.setdefault(fields["term"], len(positions))
+        return Node(**fields)
+
+    # Python reads the many small nodes far faster from JSON than from Arrow structs.
+    as_json = trees.withColumn("nodes", F.to_json("nodes"))
+    rows = fetch_at_most(as_json, _MAX_TREES, "trees").sort_by("tree_id").to_pylist()
+    forest = Forest([Tree(row["class_code"], json.loads(row["nodes"], object_hook=node_of)) for row in rows])
+    return trees.sparkSession.sparkContext.broadcast((forest, pa.array(list(positions))))
+
+
+def class_probabilities(shared: Broadcast, n_classes: int, features: Column | str) -> Column:
+    """One probability per class under the trees of :func:`share_forest`, from an array of ``term`` and ``weight``."""
+
+    def probabilities(lists: pa.Array) -> pa.Array:
+        forest, split_terms = shared.value
+        margins = np.zeros((n_classes, len(lists)))
+        step = max(_WALKERS_PER_STEP // max(len(forest.roots), 1), 1)
+        for start in range(0, len(lists), step):
+            leaves = forest.leaves(_columns(lists.slice(start, step), split_terms))
+            margins[:, start : start + step] = forest.add_margins(margins[:, start : start + step], leaves)
+        return from_matrix(softmax(margins).T)
+
+    return F.arrow_udf(probabilities, "array<double>")(features)
+
+
 def _columns(lists: pa.Array, split_terms: pa.Array) -> SparseColumns:
     """The features that some tree tests, with terms numbered by their position in ``split_terms``."""
     features = lists.flatten()
-    terms = pc.index_in(features.field("term"), value_set=split_terms).fill_null(-1).to_numpy()
+    named = features.field("term")
+    terms = pc.index_in(named, value_set=split_terms.cast(named.type)).fill_null(-1).to_numpy()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
     tested = np.flatnonzero(terms >= 0)
     order = tested[np.argsort(terms[tested])]

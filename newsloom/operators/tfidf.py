@@ -96,9 +96,14 @@ class Vectorizer:
         return self.vocabulary.limit(0).toArrow()
 
     def with_features(
-        self, documents: DataFrame, row_id: str, fields: Sequence[str] = ("term",), text: str = "normalized"
+        self,
+        documents: DataFrame,
+        row_id: str,
+        fields: Sequence[str] = ("term",),
+        text: str = "normalized",
+        name: str = "features",
     ) -> DataFrame:
-        """Add ``features``: for each distinct known term, the vocabulary's ``fields`` and its ``weight``.
+        """Add the column ``name``: for each distinct known term, the vocabulary's ``fields`` and its ``weight``.
 
         A text without known terms, or a null one, gets an empty array.
         """
@@ -122,14 +127,14 @@ class Vectorizer:
             return _weigh(term_lists, found, pa.concat_tables([common, others]), fields)
 
         if is_complete:
-            return documents.withColumn("features", F.arrow_udf(weigh_terms, features_type)(terms(text)))
+            return documents.withColumn(name, F.arrow_udf(weigh_terms, features_type)(terms(text)))
         documents = checkpoint(documents)
         rare = F.arrow_udf(unshared_terms, "array<string>")(terms(text)).alias("rare")
         wanted = checkpoint(documents.select(row_id, rare)).select(row_id, F.explode("rare").alias("term"))
         entries = salted_join(wanted, self.vocabulary, "term", "inner", salt_by=row_id)
         per_document = entries.groupBy(row_id).agg(F.collect_set(F.struct(*self.vocabulary.columns)).alias("fetched"))
         features = F.arrow_udf(weigh_with_fetched, features_type)(terms(text), "fetched")
-        return join_by_id(documents, per_document, row_id, "left").withColumn("features", features).drop("fetched")
+        return join_by_id(documents, per_document, row_id, "left").withColumn(name, features).drop("fetched")
 
 
 def _as_lists(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
