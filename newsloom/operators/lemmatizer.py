@@ -4,7 +4,7 @@ Most forms have one lemma. Their occurrences show which words tend to stand befo
 lemma, and a form with several lemmas then gets the one that is likeliest between its neighbours.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,8 @@ from newsloom.small_tables import fetch_if_small, fits_broadcast
 # word on each side), the unambiguous occurrences of those candidates (``lemma`` and the cues), and the name of the
 # row id. It gives the row id, ``position`` and ``lemma`` of each ambiguous occurrence.
 LanguageModel = Callable[[DataFrame, DataFrame, str], DataFrame]
+# A model that sees whole documents: it gets the tokens of many, and gives for each a lemma per token.
+Tagger = Callable[[list[list[str]]], Iterable[Sequence[str]]]
 
 _SIDES = ("left_cue", "right_cue")
 _RESOLVED = "lemmas array<string>, contested array<struct<position: int, candidates: array<string>>>"
@@ -130,6 +132,20 @@ def _with_cues(occurrence: Column) -> Column:
     return occurrence
 
 
+def lemmatize_by_tagger(documents: DataFrame, row_id: str, tagger: Tagger) -> DataFrame:
+    """``row_id`` and the ``lemmas`` that a tagger gives for ``tokens``, in batches where they are read."""
+
+    def tag(lists: pa.Array) -> pa.Array:
+        token_lists = lists.to_pylist()
+        tagged = iter(tagger([tokens for tokens in token_lists if tokens]))
+        lemmas = pa.array([tokens and list(next(tagged, ())) for tokens in token_lists], pa.list_(pa.string()))
+        if not lemmas.value_lengths().equals(lists.value_lengths()):
+            raise ValueError("The tagger must give exactly one lemma per token.")
+        return lemmas
+
+    return documents.select(row_id, F.arrow_udf(tag, "array<string>")("tokens").alias("lemmas"))
+
+
 def lemmatize_in_context(
     documents: DataFrame, row_id: str, lemma_forms: DataFrame, model: LanguageModel = NeighbourModel()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom import files
 from newsloom.functions.text import plain_text
 from newsloom.models import kmeans
 from newsloom.models.clustering import ClusterModel, listed_models
@@ -269,10 +270,15 @@ def cluster_prompts(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
-def _name_clusters(inputs: Inputs, store: Store, namer: Namer | None, name: str) -> DataFrame:
+def _name_clusters(
+    inputs: Inputs, store: Store, namer: Namer | None, name: str, clustered: str | None = None, column: str = "cluster"
+) -> DataFrame:
     namer = namer or naming.KeywordNamer.from_table(inputs.read("theme_keywords"))
-    clusters = inputs.clustering(name).assign_articles(inputs.attempts())
-    return unsupervised.name_clusters(inputs.read("articles"), clusters, inputs.lexicon(), namer, store)
+    if clustered:
+        clusters = inputs.spark.read.parquet(files.escape_glob(clustered)).select("doc_id", column).dropna()
+    else:
+        clusters = inputs.clustering(name).assign_articles(inputs.attempts()).withColumnRenamed("cluster", column)
+    return unsupervised.name_clusters(inputs.read("articles"), clusters, inputs.lexicon(), namer, store, column)
 
 
 def name_clusters(
@@ -281,12 +287,16 @@ def name_clusters(
     output_dir: str | None = None,
     namer: Namer | None = None,
     store_dir: str | None = None,
+    clustered: str | None = None,
+    cluster_column: str = "cluster",
 ) -> DataFrame:
     """Give every article the theme of its cluster under the latest full-width clustering.
 
-    Without a ``namer``, the editors' cue words decide.
+    Without a ``namer``, the editors' cue words decide. To name other clusters, give as ``clustered`` the path of a
+    Parquet table with a ``doc_id`` and a ``cluster_column`` per article.
     """
-    return _name_clusters(Inputs(spark, data_dir, store_dir), Store(spark, output_dir), namer, "kmeans")
+    inputs, store = Inputs(spark, data_dir, store_dir), Store(spark, output_dir)
+    return _name_clusters(inputs, store, namer, "kmeans", clustered, cluster_column)
 
 
 def name_clusters_pca(

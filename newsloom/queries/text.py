@@ -40,9 +40,17 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lemmatize_in_context(
-    spark: SparkSession, data_dir: str, model: lemmatizer.LanguageModel = lemmatizer.NeighbourModel()
+    spark: SparkSession,
+    data_dir: str,
+    model: lemmatizer.LanguageModel = lemmatizer.NeighbourModel(),
+    tagger: lemmatizer.Tagger | None = None,
 ) -> DataFrame:
-    """The base form of each token that is not a stop word; of several, the likeliest between its neighbours."""
+    """The base form of each token that is not a stop word; of several, the likeliest between its neighbours.
+
+    A ``tagger``, which sees each article's whole sequence of tokens, replaces both the lexicon and the ``model``.
+    """
+    if tagger:
+        return lemmatizer.lemmatize_by_tagger(remove_stopwords(spark, data_dir), "doc_id", tagger)
     lemma_forms = Inputs(spark, data_dir).read("lemma_forms")
     return lemmatizer.lemmatize_in_context(remove_stopwords(spark, data_dir), "doc_id", lemma_forms, model)
 

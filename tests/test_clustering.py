@@ -307,3 +307,10 @@ def test_a_namer_is_asked_once_per_cluster(spark, awkward_dir, store):
     assert {(row["group"], row["theme"]) for row in rows_of(named)} == {(group, "Tema:5") for group in range(3)}
     assert calls.value == 3
     assert [len(row["previews"]) for row in rows_of(store.load("reports/cluster_themes").table("themes"))] == [5] * 3
+
+
+def test_clusters_in_any_column_of_a_table_can_be_named(spark, awkward_dir, tmp_path):
+    named = clustering.name_clusters(spark, awkward_dir).withColumnRenamed("cluster", "topic")
+    named.select("doc_id", "topic").write.parquet(path := str(tmp_path / "clustered"))
+    again = clustering.name_clusters(spark, awkward_dir, clustered=path, cluster_column="topic")
+    assert keyed(again, "doc_id") == keyed(named, "doc_id")

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from newsloom.functions import text as T
@@ -241,3 +242,11 @@ def test_frequent_terms_are_found_within_the_error(spark, data_dir, corpus):
         assert row["n_total"] == total
         assert counts[row["term"]] >= 0.0005 * total
         assert abs(row["n_occurrences"] - counts[row["term"]]) <= 0.0002 * total
+
+
+def test_a_tagger_sees_whole_documents(spark, awkward_dir):
+    tokens = keyed(text.remove_stopwords(spark, awkward_dir), "doc_id", "tokens")
+    tagged = text.lemmatize_in_context(spark, awkward_dir, tagger=lambda documents: (own[::-1] for own in documents))
+    assert keyed(tagged, "doc_id", "lemmas") == {doc_id: own and own[::-1] for doc_id, own in tokens.items()}
+    with pytest.raises(PythonException, match="one lemma per token"):
+        rows_of(text.lemmatize_in_context(spark, awkward_dir, tagger=lambda documents: [["one"]] * len(documents)))
