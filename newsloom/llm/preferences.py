@@ -12,6 +12,7 @@ from newsloom.session import checkpoint
 TURNS_PER_ROW = 1024
 
 _SIDES = ("chosen", "rejected")
+_TEXTS = ("prompt", *_SIDES)
 _TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 
 
@@ -36,6 +37,12 @@ class ChatTemplate:
         ending = F.lit(self.closing + self.spacing)
         return F.array_join(F.transform(turns, lambda turn: F.concat(self._header(turn), turn["text"], ending)), "")
 
+    def size(self, turns: Column) -> Column:
+        """The number of code points in :meth:`render`'s text."""
+        n_fixed = len(self.opening + self.separator + self.closing + self.spacing)
+        sizes = F.transform(turns, lambda turn: F.length(turn["role"]) + F.length(turn["text"]) + n_fixed)
+        return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+
     def mask(self, turns: Column) -> Column:
         """The spans of :meth:`render`'s text that the loss covers, in code points and without their ends."""
 
@@ -83,6 +90,10 @@ def _in_order(side: str) -> Column:
     return F.transform(own, lambda turn: turn.dropFields("is_unnumbered", "turn")).alias(side)
 
 
+def _has_both_masks() -> Column:
+    return (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
+
+
 def format_preferences(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW
 ) -> DataFrame:
@@ -93,7 +104,8 @@ def format_preferences(
     ``chosen_mask`` and ``rejected_mask``, and ``trainable``, which says that both completions have such a span.
 
     A row holds at most ``turns_per_row`` turns of each side, so no conversation is gathered without bound. A longer
-    one goes on in parts 1, 2 and so on, whose texts join up column by column.
+    one has ``n_parts`` rows, whose texts begin at ``prompt_offset``, ``chosen_offset`` and ``rejected_offset`` of the
+    whole pair's. Such a fragment is never ``trainable`` on its own; :func:`join_parts` makes whole pairs of them.
 
     Repeated rows count once, and different rows with one turn number are ordered by role and text. A null turn
     comes last, a null role is ``unknown`` and a null text empty. Rows without ``conv_id`` are left out. A side that
@@ -105,30 +117,51 @@ def format_preferences(
     agreements = F.array_append(F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other)), False)
     stretches = stretches.withColumn("n_equal", F.array_position(agreements, False).cast("int") - 1)
 
-    def last_trained(side: str) -> Column:
-        places = F.transform(side, lambda turn, i: F.when(turn["role"] == template.trained_role, i + 1))
-        return F.coalesce(F.array_max(places), F.lit(0)).alias(side)
-
     # Only one narrow row per stretch meets the other stretches of its conversation.
     pair = Window.partitionBy("conv_id")
     earlier = pair.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    differs = (F.col("chosen") != F.col("rejected")).alias("differs")
-    n_prompt_turns = F.when(F.max("differs").over(earlier), 0).otherwise(F.col("n_equal"))
-    shared = F.col("n_prompt_turns")
-    is_trained = [F.max(F.col(side) > shared).over(pair) for side in _SIDES]
-    forks = (
-        stretches.select("conv_id", "stretch", "n_equal", differs, *map(last_trained, _SIDES))
-        .withColumns({"part": F.row_number().over(pair.orderBy("stretch")) - 1, "n_prompt_turns": n_prompt_turns})
-        .select("conv_id", "stretch", "part", shared, (is_trained[0] & is_trained[1]).alias("trainable"))
+    measured = stretches.select(
+        "conv_id",
+        "stretch",
+        F.col("n_equal").alias("n_prompt_turns"),
+        (F.col("chosen") != F.col("rejected")).alias("differs"),
+        template.size(F.slice("chosen", 1, F.col("n_equal"))).alias("prompt"),
+        *[template.size(F.col(side)).alias(side) for side in _SIDES],
     )
+    has_forked = F.max("differs").over(earlier)
+    until_the_fork = {name: F.when(has_forked, 0).otherwise(F.col(name)) for name in ("n_prompt_turns", "prompt")}
+    sizes = {"prompt": F.col("prompt")} | {side: F.col(side) - F.col("prompt") for side in _SIDES}
+    places = {"part": F.count("*").over(earlier).cast("int"), "n_parts": F.count("*").over(pair).cast("int")}
+    places |= {f"{name}_offset": F.zeroifnull(F.sum(size).over(earlier)) for name, size in sizes.items()}
+    forks = measured.withColumns(until_the_fork).withColumns(places).drop("differs", *_TEXTS)
 
+    shared = F.col("n_prompt_turns")
     completions = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
-    return stretches.join(forks.hint("merge"), ["conv_id", "stretch"]).select(
+    parts = stretches.join(forks.hint("merge"), ["conv_id", "stretch"]).select(
         "conv_id",
-        "part",
+        *places,
         shared,
         template.render(F.slice("chosen", 1, shared)).alias("prompt"),
         *[template.render(rest).alias(side) for side, rest in completions.items()],
         *[template.mask(rest).alias(f"{side}_mask") for side, rest in completions.items()],
-        "trainable",
     )
+    return parts.withColumn("trainable", (F.col("n_parts") == 1) & _has_both_masks())
+
+
+def join_parts(parts: DataFrame) -> DataFrame:
+    """One row per pair from the rows of :func:`format_preferences`, with whole texts and masks.
+
+    This does gather a pair, so first filter by ``n_parts`` if some could be too long for a row or for the model.
+    """
+
+    def shifted(side: str) -> Column:
+        def shift(span: Column) -> Column:
+            return F.struct(*[(span[edge] + F.col(f"{side}_offset")).alias(edge) for edge in ("start", "end")])
+
+        return F.transform(f"{side}_mask", shift).alias(f"{side}_mask")
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", *_TEXTS, *map(shifted, _SIDES)))).alias("parts")
+    pairs = parts.groupBy("conv_id").agg(F.sum("n_prompt_turns").alias("n_prompt_turns"), in_order)
+    texts = {name: F.array_join(f"parts.{name}", "") for name in _TEXTS}
+    masks = {f"{side}_mask": F.flatten(f"parts.{side}_mask") for side in _SIDES}
+    return pairs.withColumns(texts | masks).drop("parts").withColumn("trainable", _has_both_masks())

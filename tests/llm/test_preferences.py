@@ -4,15 +4,14 @@ import os
 import random
 import re
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 
-from newsloom.llm.preferences import ChatTemplate, format_preferences
-from tests.llm.rows import prose, table
+from newsloom.llm.preferences import ChatTemplate, format_preferences, join_parts
+from tests.llm.rows import TURNS, prose, table
 from tests.support import rows_of
 
-TURNS = "conv_id bigint, turn bigint, role string, text string"
-
 
 def formatted(spark, chosen, rejected, **options):
     result = format_preferences(table(spark, chosen, TURNS), table(spark, rejected, TURNS), **options)
@@ -51,7 +50,25 @@ def test_random_pairs(spark, turns_per_row):
             rest = whole[len(prompt) :]
             assert "".join(row[side] for row in rows) == rendered(rest)
             assert trained(rows, side) == [f"{text}<|im_end|>" for role, text in rest if role == "assistant"]
-        assert {row["trainable"] for row in rows} == {bool(trained(rows, "chosen") and trained(rows, "rejected"))}
+        is_whole_pair = len(rows) == 1 and bool(trained(rows, "chosen") and trained(rows, "rejected"))
+        assert {(row["trainable"], row["n_parts"]) for row in rows} == {(is_whole_pair, len(rows))}
+        for name in ("prompt", "chosen", "rejected"):
+            *offsets, _ = accumulate((len(row[name]) for row in rows), initial=0)
+            assert [row[f"{name}_offset"] for row in rows] == offsets
+
+
+@pytest.mark.parametrize("n_shared", [1025, 1021])
+def test_fragments_of_a_long_pair_are_trainable_only_when_joined(spark, n_shared):
+    whole = [(["user", "assistant"][at % 2], f"turn {at}") for at in range(1026)]
+    rests = {"chosen": whole[n_shared:], "rejected": [(role, f"worse {text}") for role, text in whole[n_shared:]]}
+    sides = [[(1, at, *turn) for at, turn in enumerate(whole[:n_shared] + rest)] for rest in rests.values()]
+    parts = format_preferences(*[table(spark, rows, TURNS) for rows in sides])
+    assert [(row["n_parts"], row["trainable"]) for row in rows_of(parts)] == [(2, False)] * 2
+    (pair,) = rows_of(join_parts(parts))
+    assert (pair["n_prompt_turns"], pair["prompt"], pair["trainable"]) == (n_shared, rendered(whole[:n_shared]), True)
+    for side, rest in rests.items():
+        assert pair[side] == rendered(rest)
+        assert trained([pair], side) == [f"{text}<|im_end|>" for role, text in rest if role == "assistant"]
 
 
 @pytest.mark.parametrize(("turns_per_row", "n_parts"), [(1024, 1), (1, 4)])
