@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom import files
 from newsloom.operators.joins import join_by_id
 from newsloom.session import staged
 from newsloom.small_tables import fits_broadcast
@@ -26,6 +27,10 @@ class CorpusTables(Tables):
         "rejected_conversations": _TURNS,
     }
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
+        return bool(files.glob(self.spark, files.escape_glob(self._path(name))))
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""

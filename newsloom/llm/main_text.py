@@ -22,7 +22,7 @@ SEQUENCE_BLOCKS = 200
 
 _log = logging.getLogger(__name__)
 # Every block has one of these two features.
-_KEEP_ALL = ChainModel({"sentence:True": 1.0, "sentence:False": 1.0}, [[0.0, 0.0], [0.0, 0.0]])
+KEEP_ALL = ChainModel({"sentence:True": 1.0, "sentence:False": 1.0}, [[0.0, 0.0], [0.0, 0.0]])
 _SEQUENCES = pa.list_(pa.struct({"features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())}))
 
 
@@ -53,7 +53,7 @@ def fit_extractor(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Ch
     sample = cut.orderBy(F.xxhash64("draw", "pos")).limit(max_sequences).select("col.*").toArrow()
     if not len(sample):
         _log.warning("The labelled pages hold no text to learn from; the model will keep all visible text.")
-        return _KEEP_ALL
+        return KEEP_ALL
     return fit_chain(sample["features"].to_pylist(), sample["labels"].to_pylist())
 
 

@@ -3,6 +3,7 @@
 import functools
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -25,11 +26,17 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+_BLOCK = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section "
+    "summary table tbody td tfoot th thead tr ul".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noframes noscript object select svg template textarea title video".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p", "pre", "dt", "caption", "figcaption"}
 # Per start tag, the open elements that it ends, besides a paragraph and the head.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -47,28 +54,45 @@ NAME_HINTS = {
     "frame": "header masthead banner topbar footer foot copyright contentinfo legal",
     "side": "sidebar side aside rail widget related recommended popular trending teaser complementary",
     "notice": "cookie cookies consent gdpr notice alert modal popup dialog newsletter subscribe signup login search",
-    "advert": "ad ads adv advert advertisement sponsor sponsored promo promotion share sharing social",
+    "advert": "ad ads adsby adv advert advertisement sponsor sponsored promo promotion share sharing social",
     "comment": "comment comments reply replies respond responses discussion feedback",
     "content": "article content main post entry story body text prose",
 }
+# Those of them that may as well be what a section of the article is about.
+TOPIC_WORDS = "discussion feedback responses related social legal search cookies consent promotion popular sharing"
+# Words before and after which a name tells of something that the element has, not what it is: has-sidebar, ads-off.
+LEADING_QUALIFIERS = "has with without no is show hide category cat tag topic theme"
+TRAILING_QUALIFIERS = "open closed enabled disabled on off free"
+
 _HINT_OF_WORD = {word: hint for hint, words in NAME_HINTS.items() for word in words.split()}
+# Long words are recognised inside others too, as in commentlist or advertising.
+_STEM = re.compile("advert|sponsor|adsby|comment(?!ary|ator)|sidebar|footer|header|navbar|breadcrumb|newsletter")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LANDMARKS = frozenset("article main nav header footer aside form dialog menu ul ol table blockquote figure".split())
 _CONTAINERS = _LANDMARKS | {"section", "body", ""}
+# On a page with fewer unlinked characters, one notice or footer can be most of the text.
+_SHORT_PAGE = 1200
+_BOXES = frozenset({"article", "div", "form", "li"})
 _CONTENT_MARKS = frozenset({"in:article", "in:main", "hint:content"})
 _PROSE_MARKS = _CONTENT_MARKS | {"in:heading", "in:table", "in:blockquote", "in:ul", "in:ol", "in:figure"}
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An open or closed element. ``marks`` are the landmarks and name hints of it and of all its ancestors."""
+    """An open or closed element, with its ``own`` landmarks and name hints. ``marks`` adds those of its ancestors.
+
+    A ``hint`` names the element; a ``mention`` only qualifies its name; a ``topic`` could do either; and what is
+    ``far`` belongs to a wrapper around the article. The nearest element with a mark against it is ``doubted``.
+    """
 
     tag: str
     parent: "_Element | None"
-    marks: frozenset[str]
+    own: frozenset[str]
     is_unseen: bool
+    marks: frozenset[str] = frozenset()
+    doubted: "_Element | None" = None
     prose: float = 0.0
 
 
@@ -80,11 +104,34 @@ class Block:
     features: list[str]
 
 
+def _name_marks(name: str) -> set[str]:
+    """What one name suggests. In ``comment-body``, say, the second word does not mean the article."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    stems = [stem[0] if (stem := _STEM.search(word)) else word for word in words]
+    hints = {word: _HINT_OF_WORD[word] for word in stems if word in _HINT_OF_WORD}
+    clutter = {word: hint for word, hint in hints.items() if hint != "content"}
+    if not clutter:
+        return {"hint:content"} if hints else set()
+    if set(words[:-1]) & set(LEADING_QUALIFIERS.split()) or words[-1] in TRAILING_QUALIFIERS.split():
+        return {f"mention:{hint}" for hint in clutter.values()}
+    return {f"{'topic' if word in TOPIC_WORDS.split() else 'hint'}:{hint}" for word, hint in clutter.items()}
+
+
 @functools.lru_cache(maxsize=4096)
-def _hints(name: str) -> frozenset[str]:
-    """What an attribute value suggests. In ``comment-body``, say, the second word does not mean the article."""
-    hints = {_HINT_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(_OWN_HEADER.sub("", name))} - {None}
-    return frozenset(f"hint:{hint}" for hint in hints - {"content"} or hints)
+def _attribute_marks(value: str) -> frozenset[str]:
+    return frozenset().union(*map(_name_marks, _OWN_HEADER.sub("", value).split()))
+
+
+@functools.lru_cache(maxsize=4096)
+def _clutter(marks: frozenset[str]) -> frozenset[str]:
+    """The marks that speak against the article."""
+    return frozenset(mark for mark in marks - _PROSE_MARKS if mark.startswith(("in:", "hint:")))
+
+
+@functools.lru_cache(maxsize=4096)
+def _doubts(marks: frozenset[str]) -> frozenset[str]:
+    """The marks that speak against the article, or may do so."""
+    return _clutter(marks) | {mark for mark in marks if mark.startswith("topic:")}
 
 
 class _Splitter:
@@ -95,7 +142,7 @@ class _Splitter:
         self.elements, self.open, self.holders, self.n_open = [root], [root], [root], Counter()
         self.leaves: list[tuple[str, float, _Element]] = []
         self.parts: list[str] = []
-        self.n_linked = 0
+        self.n_linked, self.has_text = 0, False
 
     def read(self, html: str) -> None:
         pieces = iter(_MARKUP.split(shorten_entities(html)))
@@ -112,30 +159,34 @@ class _Splitter:
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.leaves.append((text, min(self.n_linked / len(text), 1), self.holders[-1]))
-        self.parts, self.n_linked = [], 0
+        self.parts, self.n_linked, self.has_text = [], 0, False
 
     def add_text(self, text: str) -> None:
         if not self.open[-1].is_unseen:
             self.parts.append(unescape(text))
+            self.has_text |= not text.isspace()
             self.n_linked += len(self.parts[-1].strip()) if self.n_open["a"] else 0
 
     def open_element(self, tag: str, attributes: str) -> None:
         in_unseen_inline = self.open[-1].is_unseen and not self.holders[-1].is_unseen
-        is_block = not (tag in _INLINE or tag in _UNSEEN or in_unseen_inline)
+        # Like a browser, take an unknown element for part of the running text, if there is any.
+        is_inline = tag in _INLINE or tag not in _BLOCK and (self.has_text or self.holders[-1].tag in _PARAGRAPHS)
+        is_block = not (is_inline or tag in _UNSEEN or in_unseen_inline)
         if is_block:
             self.end_block()
             while (holder := self.holders[-1].tag) in ("p", "head") or holder in _IMPLIED_ENDS.get(tag, ()):
                 self.close_element(holder)
         if tag in _VOID:
             return
-        marks, is_unseen = self.open[-1].marks, self.open[-1].is_unseen or tag in _UNSEEN
+        outer = self.open[-1]
+        marks, is_unseen = frozenset() if outer is self.holders[-1] else outer.own, outer.is_unseen or tag in _UNSEEN
         if tag in _LANDMARKS:
             # An article's own header is a different thing from the page's.
-            marks = marks | {"in:heading" if tag == "header" and "in:article" in marks else f"in:{tag}"}
+            marks = marks | {"in:heading" if tag == "header" and self.n_open["article"] else f"in:{tag}"}
         for name, value in _ATTRIBUTE.findall(attributes):
             name = name.lower()
             if name in ("class", "id", "role", "itemprop") and tag not in ("html", "body"):
-                marks = marks | _hints(value)
+                marks = marks | _attribute_marks(value)
             is_unseen |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value)))
         element = _Element(tag, self.holders[-1], marks, is_unseen)
         self.open.append(element)
@@ -157,10 +208,72 @@ class _Splitter:
                 return
 
 
+def _inherit(page: _Splitter) -> None:
+    for element in page.elements[1:]:
+        element.marks = element.parent.marks | element.own if element.own else element.parent.marks
+        element.doubted = element if _doubts(element.own) else element.parent.doubted
+
+
+def _subtree_sums(page: _Splitter, amounts: Iterable[tuple[_Element | None, float]]) -> Counter:
+    """For each element, the sum of the amounts at it and below it. That of the whole page is under None."""
+    sums = Counter()
+    for element, amount in amounts:
+        sums[element] += amount
+    for element in reversed(page.elements):
+        sums[element.parent] += sums[element]
+    return sums
+
+
+def _settle_topics(page: _Splitter, whole: Counter, unlinked: Counter) -> None:
+    """A topic word does name its element if most of the text there is in links or further boxes, not paragraphs."""
+    topical = [element for element in page.elements if _doubts(element.own) - _clutter(element.own)]
+    if not topical:
+        return
+    boxed = _subtree_sums(
+        page,
+        (
+            (holder if holder.tag in ("div", "section") else holder.parent.parent, len(text) * (1 - linked))
+            for text, linked, holder in page.leaves
+            if holder.tag in ("div", "section") or holder.parent and holder.parent.tag in _BOXES
+        ),
+    )
+    for element in topical:
+        if unlinked[element] - boxed[element] < whole[element] / 2:
+            element.own = frozenset(mark.replace("topic:", "hint:") for mark in element.own)
+
+
+def _demote(element: _Element, reason: str) -> None:
+    doubts = _doubts(element.own)
+    element.own = element.own - doubts | {f"far:{mark if mark.startswith('in:') else reason}" for mark in doubts}
+
+
+def _demote_bulk(page: _Splitter, unlinked: Counter) -> None:
+    """What holds most of the page's text is a wrapper, whatever its name. Only comments may outweigh an article."""
+    for element in page.elements:
+        if 2 * unlinked[element] > max(unlinked[None], _SHORT_PAGE) and "hint:comment" not in element.own:
+            _demote(element, "bulk")
+
+
+def _demote_wrappers(densest: _Element, title: _Element) -> None:
+    """What holds the densest text together with its title or with a mark of content is a wrapper."""
+    above_title, is_wrapper = set(_lineage(title)) if title.tag in _HEADINGS else set(), False
+    for element in _lineage(densest):
+        is_wrapper |= bool(element.own & _CONTENT_MARKS) or element in above_title
+        if is_wrapper:
+            _demote(element, "wrapper")
+
+
+def _lineage(element: _Element | None) -> Iterator[_Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
 def _densest(page: _Splitter) -> _Element:
     """The element whose children hold the most unlinked text. Text that is marked as something else counts less."""
     for text, linked, holder in page.leaves:
-        weight = len(text) * (1 - linked) * 0.05 ** len(holder.marks - _PROSE_MARKS)
+        doubt = 0.3 if holder.marks & _CONTENT_MARKS and "hint:comment" not in holder.marks else 0.05
+        weight = len(text) * (1 - linked) * doubt ** len(_clutter(holder.marks))
         holder.prose += weight * (1.2 if holder.tag in _CONTAINERS or holder.tag == "td" else 0.5)
         if holder.parent:
             holder.parent.prose += weight
@@ -178,7 +291,7 @@ def _subtree(page: _Splitter, top: _Element | None) -> set[_Element]:
 def _headline(page: _Splitter) -> int | None:
     """The place of the block that is likeliest to be the article's title: the least cluttered top heading."""
     headings = [
-        (len(holder.marks - _PROSE_MARKS), holder.tag, -len(text) * (holder.tag == "h1"), place)
+        (len(_clutter(holder.marks)), holder.tag, -len(text) * (holder.tag == "h1"), place)
         for place, (text, _, holder) in enumerate(page.leaves)
         if holder.tag in ("h1", "h2")
     ]
@@ -200,28 +313,36 @@ def page_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, in order."""
     page = _Splitter()
     page.read(html)
+    unlinked = _subtree_sums(page, ((holder, len(text) * (1 - linked)) for text, linked, holder in page.leaves))
+    whole = _subtree_sums(page, ((holder, len(text)) for text, _, holder in page.leaves))
+    _settle_topics(page, whole, unlinked)
+    _demote_bulk(page, unlinked)
+    _inherit(page)
     densest, headline = _densest(page), _headline(page)
     title = page.elements[0] if headline is None else page.leaves[headline][2]
     title_box = title.parent.parent if title.parent and title.parent.tag == "header" else title.parent
     dense, near_dense, titled = (_subtree(page, top) for top in (densest, densest.parent, title_box))
-    # A mark on both the title and the densest text belongs to a wrapper, such as a form around the whole page.
-    wrapping = densest.marks & title.marks - _CONTENT_MARKS if title.tag == "h1" else frozenset()
+    _demote_wrappers(densest, title)
+    _inherit(page)
     on_page = _CONTENT_MARKS & (densest.marks | title.marks)
     signed = _signed(page)
     threads = {box.parent for box in signed}
-    blocks, previous = [], None
+    blocks, previous, openers = [], None, {}
     for place, (text, linked, holder) in enumerate(page.leaves):
-        marks = holder.marks - wrapping
+        marks, around = holder.marks, holder if whole[holder] > len(text) else holder.parent
         features = [
             *marks,
             *[f"outside:{mark}" for mark in on_page - marks],
             f"signed:{holder in signed or holder.parent in signed}:{holder.parent in threads and holder not in dense}",
-            f"cluttered:{not marks <= _PROSE_MARKS}",
+            f"cluttered:{bool(_clutter(marks))}",
             f"title:{title.tag}:{headline is not None and (place > headline) - (place < headline)}:{holder in titled}",
             f"region:{holder in dense}:{holder in near_dense}:{holder in titled}",
             f"tag:{'div' if holder.tag in _CONTAINERS else holder.tag}",
             f"parent:{holder.parent and holder.parent.tag}",
             f"densest:{holder in dense}:{bool(on_page)}",
+            f"undoubted:{holder.doubted is None and (holder in dense, holder in titled, bool(marks & _CONTENT_MARKS))}",
+            f"around:links:{round(4 * (1 - unlinked[around] / whole[around]))}",
+            f"around:size:{min(whole[around].bit_length(), 11)}:{holder in dense}",
             f"sibling:{previous is not None and previous.parent is holder.parent}",
             f"words:{min(text.count(' ').bit_length(), 7)}",
             f"links:{round(4 * linked)}",
@@ -229,6 +350,14 @@ def page_blocks(html: str) -> list[Block]:
             f"copyright:{'©' in text}",
             f"place:{4 * place // len(page.leaves)}",
         ]
+        if box := holder.doubted:
+            kind, share = "named" if _clutter(box.own) else "topical", unlinked[box] / (unlinked[None] or 1)
+            opener, is_inset = openers.setdefault(box, holder.tag), box.parent in titled or box.parent in dense
+            features += [
+                f"{kind}:share:{round(4 * share)}",
+                f"{kind}:inset:{is_inset}:{bool(box.parent.marks & _CONTENT_MARKS)}:{bool(box.own & _CONTENT_MARKS)}",
+                f"{kind}:shape:{box.tag}:{opener}",
+            ]
         blocks.append(Block(text, features))
         previous = holder
     return blocks

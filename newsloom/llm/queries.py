@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 from newsloom.llm.decontamination import LeakRules, find_overlaps, flag_documents, split_items
 from newsloom.llm.documents import CorpusTables
 from newsloom.llm.line_runs import MIN_RUN, delete_repeated_runs
-from newsloom.llm.main_text import MAX_SEQUENCES, extract_main_text, fit_extractor, load_extractor, save_extractor
+from newsloom.llm.main_text import (
+    KEEP_ALL,
+    MAX_SEQUENCES,
+    extract_main_text,
+    fit_extractor,
+    load_extractor,
+    save_extractor,
+)
 from newsloom.llm.mixing import Weights, mix_sources, rotating_weights
 from newsloom.llm.packing import SEQUENCE_TOKENS, assemble_sequences, cut_pieces, place_pieces
+from newsloom.llm.page_layouts import starter_pages
 from newsloom.llm.preferences import ChatTemplate, format_preferences
 from newsloom.llm.prefix_trie import NODE_FIGURES, build_trie
 from newsloom.llm.quality import MAX_EXAMPLES, document_statistics, judge, judge_quality, load_quality_model
@@ -181,15 +189,16 @@ def main_texts(
 ) -> DataFrame:
     """Give the article of every page, without menus, adverts, comments and markup.
 
-    The model comes from ``store_dir``. Without one, it learns from ``labelled_pages`` and is published to
-    ``output_dir``.
+    The model comes from ``store_dir``. Without one, it learns from ``labelled_pages``, or from the built-in layouts
+    if there is no such table, and is published to ``output_dir`` unless there was nothing to learn from.
     """
     tables = CorpusTables(spark, data_dir)
     if store_dir:
         model = load_extractor(Store(spark, store_dir), version)
     else:
-        model = fit_extractor(tables.spread("labelled_pages"), max_sequences)
-        if output_dir:
+        labelled = tables.spread("labelled_pages") if tables.has("labelled_pages") else starter_pages(spark)
+        model = fit_extractor(labelled, max_sequences)
+        if output_dir and model is not KEEP_ALL:
             save_extractor(model, Store(spark, output_dir))
     return extract_main_text(tables.spread("pages"), model)
 

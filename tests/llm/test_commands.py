@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsloom.__main__ import main
-from newsloom.llm import quality, queries
+from newsloom.llm import main_text, quality, queries
 from newsloom.llm.preferences import ChatTemplate
 from tests.llm.rows import page, prose
 from tests.support import keyed, rows_of
@@ -55,6 +55,13 @@ def test_a_published_extractor_reads_pages_without_labels(command, store, tmp_pa
         assert keyed(found, "page_id", "text") == dict(enumerate(texts[:10]))
 
 
+def test_a_model_that_learnt_nothing_is_not_published(command, store, tmp_path):
+    write(tmp_path, "labelled_pages", page_id=[1], html=[""], main_text=[""])
+    write(tmp_path, "pages", page_id=[1], html=["<nav>Home</nav><p>The story."])
+    assert keyed(command("main_texts", tmp_path), "page_id", "text") == {1: "Home\nThe story."}
+    assert store.versions(main_text.MODEL_NAME) == []
+
+
 def test_preference_pairs_in_the_callers_template(command, tmp_path):
     for name, reply in (("conversations", "Blue."), ("rejected_conversations", "No.")):
         write(tmp_path, name, conv_id=[1, 1], turn=[0, 1], role=["user", "assistant"], text=["Colour?", reply])

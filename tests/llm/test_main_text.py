@@ -1,16 +1,21 @@
 """Blocks, the random field against enumeration, and extraction on held-out pages, all made up for the tests."""
 
+import re
 import time
+from html import unescape
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
+from newsloom.llm import queries
 from newsloom.llm.crf import ChainModel, expectations, fit_chain
-from newsloom.llm.main_text import extract_main_text, fit_extractor
+from newsloom.llm.main_text import extract_main_text, fit_extractor, main_text
 from newsloom.llm.page_blocks import page_blocks
+from newsloom.llm.page_layouts import N_LAYOUTS, Layout, starter_pages
+from tests.llm.hand_pages import HAND_PAGES
 from tests.llm.rows import page, table
-from tests.support import keyed, rows_of
+from tests.support import keyed, read_rows, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 LABELLED = "html string, main_text string"
@@ -32,6 +37,7 @@ def model(spark):
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("<![what]><p>a<![CDATA[", ["a"]),
         (f"a &#{'9' * 5000};", ["a \N{REPLACEMENT CHARACTER}"]),
+        ("<p><x-date>a</x-date> b<div>c <x-y>d</x-y></div><x-box>e</x-box><x-box>f", ["a b", "c d", "e", "f"]),
         ("", []),
     ],
 )
@@ -80,6 +86,31 @@ def test_held_out_pages(spark, model):
     assert np.mean([texts[seed] == text for seed, (_, text) in pages.items()]) >= 0.95
 
 
+@pytest.fixture(scope="module")
+def starter_model(spark):
+    return fit_extractor(starter_pages(spark))
+
+
+@pytest.mark.parametrize("name", HAND_PAGES)
+def test_the_starter_model_on_hand_written_pages(starter_model, name):
+    html, lines = HAND_PAGES[name]
+    assert main_text(html, starter_model) == "\n".join(lines)
+
+
+def test_the_starter_model_on_held_out_layouts(starter_model):
+    layouts = map(Layout, range(N_LAYOUTS, N_LAYOUTS + 400))
+    assert np.mean([main_text(one.html, starter_model) == "\n".join(one.lines) for one in layouts]) >= 0.9
+
+
+def test_the_query_gives_every_sample_page_its_article(spark, sample_dir):
+    def article(html):
+        blocks = re.split("<[^>]*>", (html or "").partition("<article>")[2].partition("</article>")[0])
+        return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
+
+    expected = {row["page_id"]: article(row["html"]) for row in read_rows(sample_dir, "pages")}
+    assert keyed(queries.main_texts(spark, sample_dir), "page_id", "text") == expected
+
+
 def test_awkward_rows(spark, model):
     html, text = page(1, 5000)
     rows = [(None, None, None), (1, "a", ""), (1, "a", ""), (2, "b", '<nav><li><a href="/">Home'), (3, "c", html)]
