@@ -28,6 +28,8 @@ MAX_SOURCES = 100_000
 SOURCE_WEIGHTS = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
 
+_PLACE = ("shard", "slot", "offset")
+
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
 
@@ -103,19 +105,22 @@ class Mix:
         packed = gathered.agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
         return packed.withColumn("tokens", F.regexp_extract_all(F.array_join("pieces.text", " "), F.lit(WORD), 0))
 
-    def documents(self) -> DataFrame:
+    def documents(self, as_drawn: bool = False) -> DataFrame:
         """The mix in the columns of the input: one row per epoch and unbroken stretch taken from a document.
 
         A document that is taken whole keeps its exact text. ``n_chars``, if there is one, is brought up to date.
+        ``as_drawn`` sorts the rows by where the first word of each was drawn.
         """
         in_order = Window.partitionBy("doc_id").orderBy("epoch", "first_word")
         # Within a stretch, the words left out before each piece are the same.
         skipped = F.col("first_word") + F.col("n_words") - F.sum("n_words").over(in_order)
         stretches = self.pieces.withColumn("skipped", skipped).groupBy("doc_id", "epoch", "skipped")
-        spans = stretches.agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"))
+        drawn_at = [F.min_by(name, "first_word").alias(name) for name in _PLACE]
+        spans = stretches.agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"), *drawn_at)
         fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
         columns = [fresh.get(name, F.col("row")[name]).alias(name) for name in self.docs.columns]
-        return self._with_texts(spans).select(*columns)
+        rows = self._with_texts(spans)
+        return (rows.orderBy(*[f"span.{name}" for name in _PLACE]) if as_drawn else rows).select(*columns)
 
 
 def _sources(sizes: DataFrame, weights: Weights, settings: MixSettings) -> pa.Table:

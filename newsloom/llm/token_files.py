@@ -2,29 +2,28 @@
 
 ``<shard>.bin`` is nothing but little-endian ids, ready to be memory-mapped. ``<shard>.idx`` holds a header and
 two Elias-Fano sequences: the offsets of the documents in the ids, and their ``doc_id`` values counted from the
-first. That takes about two bytes a document instead of sixteen. The Parquet table ``manifest`` lists the shards
-with their places in the whole. Every task attempt writes under new names and Spark commits the manifest last,
-so the files of a lost attempt are never read.
+first. That takes about two bytes a document instead of sixteen. If the documents are not in the order of their
+ids, the rank of each one's id follows. The Parquet table ``manifest`` lists the shards with their places in the
+whole. Every task attempt writes under new names and Spark commits the manifest last, so the files of a lost attempt
+are never read.
 """
 
-import re
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import files
 from newsloom.llm.arrays import list_array, offsets_of, portions, slices
-from newsloom.llm.documents import ids_and_texts
+from newsloom.llm.documents import text_or_empty
 from newsloom.llm.elias_fano import EliasFano
 from newsloom.llm.tokenizing import read_definition, shared_encoder
 from newsloom.operators.ordering import running_totals
@@ -35,19 +34,13 @@ SHARD_TOKENS = 1 << 28
 _MAGIC = b"NLTOKEF1"
 # The magic, bytes per id and the first doc_id.
 _HEADER = struct.Struct("<8sIq")
+_RANK_TYPE = np.dtype("<u4")
 _SHARD_DOCUMENTS = 1 << 20
 _ENCODE_BYTES = 2 << 20
 _READ_DOCUMENTS = 1 << 14
 _READ_TOKENS = 1 << 21
 
 
-def _file_system(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Spark spells it."""
-    if path.startswith("file:") or "://" not in path:
-        return LocalFileSystem(), re.sub("^file:(//)?", "", path)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-
-
 class Documents(NamedTuple):
     """Consecutive documents: their ids, how many tokens each has, and all those tokens."""
 
@@ -60,12 +53,13 @@ class Shard:
     """Random access to one shard, for Spark tasks and data loaders alike. ``path`` has no suffix."""
 
     def __init__(self, path: str):
-        self._system, self._path = _file_system(path)
+        self._system, self._path = files.arrow_location(path)
         with self._system.open_input_stream(f"{self._path}.idx") as index:
             magic, width, self._first_id = _HEADER.unpack(index.read(_HEADER.size))
             if magic != _MAGIC:
                 raise ValueError(f"{path}.idx is not a token index.")
             self.boundaries, self._doc_ids = EliasFano.read(index), EliasFano.read(index)
+            self._id_ranks = np.frombuffer(index.read(), _RANK_TYPE)
         self._id_type = np.dtype(f"<u{width}")
 
     def __len__(self) -> int:
@@ -79,7 +73,8 @@ class Shard:
             content = ids.read_at(end - begin, begin)
         if len(content) != end - begin:
             raise ValueError(f"{self._path}.bin is shorter than its index says.")
-        doc_ids = self._doc_ids.take(np.arange(first, last)).astype(np.int64) + self._first_id
+        ranks = self._id_ranks[first:last].astype(np.int64) if len(self._id_ranks) else np.arange(first, last)
+        doc_ids = self._doc_ids.take(ranks).astype(np.int64) + self._first_id
         return Documents(doc_ids, np.diff(offsets), np.frombuffer(content, self._id_type))
 
     def scan(self) -> Iterator[tuple[np.ndarray, Documents]]:
@@ -93,7 +88,7 @@ class Shard:
 
 def _write_shard(path: str, encoded: Iterable[Documents], shard_tokens: int) -> tuple[int, int]:
     """Take from ``encoded`` until the shard is full. Gives its numbers of documents and tokens."""
-    system, path = _file_system(path)
+    system, path = files.arrow_location(path)
     doc_ids, sizes, n_docs, n_tokens = [], [], 0, 0
     with system.open_output_stream(f"{path}.bin") as ids:
         for documents in encoded:
@@ -104,10 +99,13 @@ def _write_shard(path: str, encoded: Iterable[Documents], shard_tokens: int) ->
             if n_tokens >= shard_tokens or n_docs >= _SHARD_DOCUMENTS:
                 break
     doc_ids = np.concatenate(doc_ids)
+    rising = np.sort(doc_ids)
     with system.open_output_stream(f"{path}.idx") as index:
-        index.write(_HEADER.pack(_MAGIC, documents.tokens.itemsize, doc_ids[0]))
+        index.write(_HEADER.pack(_MAGIC, documents.tokens.itemsize, rising[0]))
         index.write(EliasFano.encode(offsets_of(np.concatenate(sizes))).to_bytes())
-        index.write(EliasFano.encode(doc_ids - doc_ids[0]).to_bytes())
+        index.write(EliasFano.encode(rising - rising[0]).to_bytes())
+        if (rising != doc_ids).any():
+            index.write(np.searchsorted(rising, doc_ids).astype(_RANK_TYPE).tobytes())
     return n_docs, n_tokens
 
 
@@ -118,9 +116,14 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, n_b
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 0, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str | None = None,
+    end_id: int = 0,
+    shard_tokens: int = SHARD_TOKENS,
+    order: Sequence[Column] = (),
 ) -> None:
-    """Encode every whole text, append ``end_id``, and write the ids to a new ``folder`` by rising ``doc_id``.
+    """Encode every whole text, append ``end_id``, and write the ids to a new ``folder``, by ``order`` and ``doc_id``.
 
     Executors must reach the folder through Arrow (a shared mount, HDFS, S3 or GCS). A copy of the tokenizer is
     kept in it, and a folder that was written to before is an error. Shards hold about ``shard_tokens`` at most.
@@ -145,10 +148,12 @@ def write_token_files(
             row = {"part": part, "number": number, "shard": name, "n_docs": n_docs, "n_tokens": n_tokens}
             yield pa.RecordBatch.from_pylist([row])
 
+    places = {f"place_{number}": column for number, column in enumerate(order)}
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty(), *[own.alias(n) for n, own in places.items()])
     # Equal rows are interchangeable. Told apart by where they were read, a great many can span several ranges.
-    rows = ids_and_texts(docs).dropna(subset="doc_id").withColumn("origin", F.spark_partition_id())
-    order = ["doc_id", F.xxhash64("text")]
-    in_order = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
+    rows = rows.dropna(subset="doc_id").withColumn("origin", F.spark_partition_id())
+    keys = [*places, "doc_id", F.xxhash64("text")]
+    in_order = rows.repartitionByRange(*keys, "origin").sortWithinPartitions(*keys).select("doc_id", "text")
     shards = in_order.mapInArrow(write, "part bigint, number bigint, shard string, n_docs bigint, n_tokens bigint")
     placed = running_totals(checkpoint(shards), [], "part", ["number"], {"end": F.col("n_tokens")})
     start = (F.col("end") - F.col("n_tokens")).alias("start")

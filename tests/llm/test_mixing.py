@@ -1,9 +1,12 @@
 """Targets, permutations, shard draws, and the words that a mix really holds."""
 
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.llm import queries
 from newsloom.llm.mixing import MixSettings, mix_sources, rotating_weights
@@ -12,16 +15,30 @@ from tests.llm.rows import DOCUMENTS, awkward_documents, keyed_rows, table
 from tests.support import keyed, read_rows, rows_of, settings
 
 
+def plain_targets(totals):
+    """Weights 5, 2, 1 in turn; sources above three times their size are fixed there, one after another."""
+    weights, fixed = dict(zip(range(len(totals)), cycle([5, 2, 1]))), {}
+    while True:
+        left = sum(totals) - sum(fixed.values())
+        shares = {source: Fraction(left * weight, sum(weights.values())) for source, weight in weights.items()}
+        above = next((source for source, share in shares.items() if share > 3 * totals[source]), None)
+        if above is None:
+            return [float(target) for _, target in sorted((shares | fixed).items())]
+        fixed[above] = 3 * totals[above]
+        del weights[above]
+
+
 def assert_follows_the_default_weights(usage, rows):
     sizes = {doc_id: len((text or "").encode().split()) for doc_id, text, *_ in rows}
     sources = sorted({row[3] for row in rows}, key=lambda source: (source is None, source))
     members = [[row[0] for row in rows if row[3] == source] for source in sources]
-    totals = np.array([sum(sizes[doc_id] for doc_id in doc_ids) for doc_ids in members])
-    targets = capped_shares(totals.sum(), np.resize([5.0, 2.0, 1.0], len(sources)), 3 * totals)
+    totals = [sum(sizes[doc_id] for doc_id in doc_ids) for doc_ids in members]
+    targets = plain_targets(totals)
     assert {doc_id: row["size"] for doc_id, row in usage.items()} == sizes
     assert all(row["taken"] <= 3 * row["size"] for row in usage.values())
     for doc_ids, total, target in zip(members, totals, targets):
-        assert {(usage[doc_id]["source_size"], usage[doc_id]["target"]) for doc_id in doc_ids} == {(total, target)}
+        (stated,) = {(usage[doc_id]["source_size"], usage[doc_id]["target"]) for doc_id in doc_ids}
+        assert stated == pytest.approx((total, target), rel=1e-14)
         assert sum(usage[doc_id]["taken"] for doc_id in doc_ids) == pytest.approx(target, abs=0.5)
 
 
@@ -74,6 +91,17 @@ def test_blocks_documents_and_usage_tell_the_same_story(spark):
     assert Counter(again) == Counter(map(doc_of, words.elements()))
 
 
+def test_blocks_are_those_of_a_plain_packer(spark):
+    rows = [(n, " ".join(f"{n}:{at}" for at in range(n * 7 % 45)), "en", f"source {n % 3}", 0) for n in range(60)]
+    docs, streams = table(spark, rows, DOCUMENTS), {}
+    for row in rows_of(docs.orderBy(F.xxhash64(F.lit(42).cast("bigint"), "doc_id"))):
+        streams.setdefault(row["source"], []).extend(row["text"].split())
+    expected = [words[first : first + 16] for words in streams.values() for first in range(0, len(words), 16)]
+    by_size = {source: len(words) for source, words in streams.items()}
+    blocks = rows_of(mix_sources(docs, by_size, MixSettings(scale=2, block_words=16, shard_blocks=10)).blocks())
+    assert sorted(block["tokens"] for block in blocks) == sorted(2 * expected)
+
+
 def test_awkward_rows(awkward):
     rows = keyed_rows(awkward_documents())
     mix = mix_sources(awkward, rotating_weights)

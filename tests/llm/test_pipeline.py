@@ -7,13 +7,16 @@ from itertools import accumulate
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from newsloom.llm.documents import DOCUMENT_COLUMNS
+from newsloom.llm.mixing import mix_sources, rotating_weights
 from newsloom.llm.token_files import read_token_files
+from newsloom.llm.tokenizing import read_definition
 from newsloom.session import staged
-from tests.llm.rows import DOCUMENTS, awkward_documents, prose, table
-from tests.support import rows_of
+from tests.llm.rows import DOCUMENTS, awkward_documents, keyed_rows, prose, table
+from tests.support import rows_of, settings
 
 CLEAN = {100 + n: prose(f"clean {n}", 60 + 9 * n) for n in range(30)}
 # Deliberately corrupted text, made up for the test.
@@ -60,6 +63,38 @@ def test_the_whole_run_writes_shards(spark, folder, tmp_path):
     assert sum(path.stat().st_size for path in tmp_path.glob("*.bin")) == 2 * total
 
 
+def test_the_shards_hold_the_mix_in_the_order_drawn_and_without_secrets(spark, folder, tmp_path):
+    # The password is made up for the test.
+    docs = table(spark, [(n, f"{text} password=hunter{n}", *rest) for n, text, *rest in ROWS], DOCUMENTS)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = staged(corpus_pipeline.mix(spark, docs, folder, redact=True), "mixing")
+        corpus_pipeline.encode(spark, mixed, folder, str(tmp_path))
+    written = rows_of(read_token_files(spark, str(tmp_path)).orderBy("start"))
+
+    pieces = rows_of(mix_sources(docs, rotating_weights).pieces.orderBy("shard", "slot", "offset"))
+    ends = {(piece["doc_id"], piece["epoch"], piece["first_word"] + piece["n_words"]) for piece in pieces}
+    drawn = [piece["doc_id"] for piece in pieces if (piece["doc_id"], piece["epoch"], piece["first_word"]) not in ends]
+    assert [row["doc_id"] for row in written] == drawn != sorted(drawn)
+    decoded = "".join(Tokenizer.from_str(read_definition()).decode_batch([row["ids"] for row in written]))
+    assert "password=" in decoded and "hunter" not in decoded
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_a_later_stage_takes_awkward_rows_directly(spark, awkward, folder, name, stage):
+    given, rows = keyed_rows(awkward_documents()), rows_of(stage(spark, awkward, folder))
+    found = Counter(row["doc_id"] for row in rows)
+    wordless = sorted(doc_id for doc_id, text, *_ in given.values() if not (text or "").split())
+    assert name == "token_output" or tuple(rows[0]) == DOCUMENT_COLUMNS
+    if name == "token_output":
+        assert found == Counter(row[0] for row in awkward_documents() if row[0] is not None)
+    elif name == "mixing":
+        assert found.keys().isdisjoint(wordless) and all(row["text"] in given[row["doc_id"]][1] for row in rows)
+    else:
+        assert set(found.values()) == {1} and all(tuple(row.values()) == given[row["doc_id"]] for row in rows)
+        assert sorted(found.keys() & set(wordless)) == (wordless[:1] if name == "near_duplicates" else wordless)
+        assert name == "near_duplicates" or found.keys() == given.keys()
+
+
 def test_a_stopped_run_redoes_only_the_stages_whose_input_changed(spark, folder, tmp_path, store, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -11,7 +11,7 @@ from newsloom.llm import queries
 from newsloom.llm.documents import CorpusTables
 from newsloom.llm.quality import COUNTS, fit_quality_model, judge, judge_quality
 from newsloom.llm.trees import TreeSettings, fit_forest
-from tests.llm.rows import awkward_documents, table
+from tests.llm.rows import awkward_documents, documents, table
 from tests.llm.sql import on_documents
 from tests.support import assert_rows, keyed, read_rows, rows_of
 
@@ -62,6 +62,23 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert all(row["kept"] == (not row["base_failed"] and row["score"] >= 0.5) for row in rows_of(result))
 
 
+def plain_base_columns(text):
+    words = [word.decode() for word in text.encode().split()]
+    lines = [line for line in text.split("\n") if line.encode().split()]
+    windows = list(zip(words, words[1:], words[2:]))
+    counts = Counter(windows)
+    n_repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
+    n_symbols, is_failed = sum(map(text.count, "#*$%&|<>")), len(words) < 50 or 2 * n_repeated > len(words)
+    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), n_repeated, is_failed
+
+
+def test_the_base_columns_equal_a_plain_count(spark, small_texts):
+    texts = dict(enumerate([*small_texts.values(), *(row[1] for row in awkward_documents())]))
+    names = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
+    judged = judge_quality(documents(spark, texts), table(spark, [], LABELS)).orderBy("doc_id").select(*names)
+    assert list(map(tuple, judged.collect())) == [plain_base_columns(text or "") for text in texts.values()]
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir):
     tables = CorpusTables(spark, sample_dir)
     judged = judge_quality(tables.read("documents"), tables.read("labels").where("doc_id % 3 != 0"), max_examples=250)
