@@ -5,18 +5,22 @@ the columns of ``documents`` and drop any others. They leave out rows without a
 that share an id; only the mix then repeats ids, and the last stage writes every repeat. Null texts count as empty,
 long ones are read whole, and an empty table passes through every stage as an empty table.
 
-From the command line: ``python corpus_pipeline.py --data <folder> --output <store>``.
+The mix gives its rows in the order drawn, and the last stage keeps the order in which its rows are stored.
+
+From the command line: ``python corpus_pipeline.py --data <folder> --output <store> [--redact]``.
 """
 
 import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.llm.decontamination import find_overlaps, split_items
 from newsloom.llm.documents import DOCUMENT_COLUMNS, CorpusTables, one_row_per_id, without
 from newsloom.llm.mixing import mix_sources, rotating_weights
 from newsloom.llm.quality import judge_quality
+from newsloom.llm.secret_scan import redact_secrets
 from newsloom.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
 from newsloom.llm.token_files import read_token_files, write_token_files
 from newsloom.session import build_session, checkpoint, scratch_folder, staged
@@ -49,15 +53,20 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without(docs, checkpoint(overlaps.where("leaked").select("doc_id")))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, cut to the blocks drawn, or repeated."""
-    return mix_sources(docs.select(*DOCUMENT_COLUMNS), rotating_weights).documents()
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, redact: bool = False) -> DataFrame:
+    """Bring the sources to their weights: a document is left out, cut to the blocks drawn, or repeated.
+
+    ``redact`` first replaces secrets by placeholders, while no cut can have parted one from its keyword yet.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    return mix_sources(redact_secrets(docs) if redact else docs, rotating_weights).documents(as_drawn=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write token shards to ``folder``, or to a new shared one, and give each row's place and checksum in them."""
     folder = folder or scratch_folder(spark, "tokens")
-    write_token_files(docs, folder)
+    as_stored = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+    write_token_files(docs, folder, order=as_stored)
     return read_token_files(spark, folder, with_ids=False)
 
 
@@ -73,26 +82,30 @@ STAGES = [
 _SIDE_TABLES = {"quality": ["labels"], "decontamination": ["benchmark"]}
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _options(name: str, redact: bool) -> dict:
+    return {"redact": redact} if name == "mixing" else {}
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, redact: bool = False) -> DataFrame:
     """Apply the stages to ``documents``, each to what the last wrote as Parquet. The shards go to ``output_dir``."""
     docs = CorpusTables(spark, sf_dir).spread("documents")
     *selecting, (_, writing) = STAGES
     for name, stage in selecting:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        docs = staged(stage(spark, docs, sf_dir, **_options(name, redact)), name)
     return writing(spark, docs, sf_dir, output_dir)
 
 
-def _publish_stage(store: Store, name: str, sf_dir: str, docs: DataFrame, *side_tables: DataFrame) -> Outputs:
+def _publish_stage(store: Store, name: str, sf_dir: str, docs: DataFrame, *side_tables: DataFrame, **given) -> Outputs:
     """Run a stage into a new version. ``side_tables`` are passed so that a resumed run notices a change in them."""
     stage = dict(STAGES)[name]
     with store.draft(f"corpus/{name}") as version:
-        options = {"folder": version.path("shards")} if stage is encode else {}
+        options = {"folder": version.path("shards")} if stage is encode else given
         version.write(documents=stage(store.spark, docs, sf_dir, **options))
         version.facts.update(n_read=docs.count(), n_written=version.table("documents").count())
     return {"dataset": version}
 
 
-def publish(spark: SparkSession, sf_dir: str, store_dir: str) -> DataFrame:
+def publish(spark: SparkSession, sf_dir: str, store_dir: str, redact: bool = False) -> DataFrame:
     """:func:`run` through a store, giving each stage's folder and the rows that it read and wrote.
 
     Every stage becomes a version of ``corpus/<stage>``; the last has the token files in ``shards``. A run that was
@@ -103,7 +116,8 @@ def publish(spark: SparkSession, sf_dir: str, store_dir: str) -> DataFrame:
     with store.run("corpus") as attempt:
         for name, _ in STAGES:
             side_tables = map(tables.read, _SIDE_TABLES.get(name, ()))
-            version = attempt.stage(name, partial(_publish_stage, store, name, sf_dir, docs, *side_tables))["dataset"]
+            action = partial(_publish_stage, store, name, sf_dir, docs, *side_tables, **_options(name, redact))
+            version = attempt.stage(name, action)["dataset"]
             report.append({"stage": name, **version.facts, "folder": version.folder})
             docs = version.table("documents")
     return local_table(spark, report, "stage string, n_read bigint, n_written bigint, folder string")
@@ -113,5 +127,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of corpus tables")
     parser.add_argument("--output", required=True, help="store that receives every stage")
+    parser.add_argument("--redact", action="store_true", help="replace secrets by placeholders")
     given = parser.parse_args()
-    publish(build_session(), given.data, given.output).show(truncate=False)
+    publish(build_session(), given.data, given.output, given.redact).show(truncate=False)
