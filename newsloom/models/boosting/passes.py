@@ -11,7 +11,7 @@ import gc
 from collections.abc import Callable, Iterator
 from itertools import chain
 
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, AccumulatorParam, StorageLevel
 
 _STORAGE = StorageLevel.MEMORY_AND_DISK
 
@@ -33,6 +33,17 @@ def _with_states(entries: Iterator[tuple], has_states: bool) -> Iterator[tuple]:
             yield number, value, states.pop(number, None)
 
 
+class _ByKey(AccumulatorParam):
+    """Merges dicts, so a result that a repeated task sends again counts once."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, value1: dict, value2: dict) -> dict:
+        value1.update(value2)
+        return value1
+
+
 class Passes:
     """Blocks that are written and cached once, and their states. Use it as a context manager, which releases both."""
 
@@ -41,6 +52,7 @@ class Passes:
         self._blocks = blocks.partitionBy(n_tasks, int).mapPartitions(iter, preservesPartitioning=True)
         self._blocks.persist(_STORAGE).checkpoint()
         self._blocks.count()
+        self._results = blocks.context.accumulator({}, _ByKey())
         self._states: list[RDD] = []
         self._shuffles: list[RDD] = []
         self._shards: list[RDD] = []
@@ -81,6 +93,7 @@ class Passes:
         shard's pieces together. ``gather`` reduces them to a small result and to one more piece, which stays on the
         executor and joins the same shard's pieces in the next pass, unless the states advance. Gives the results.
         """
+        results, level = self._results, len(self._shards)
 
         def scattered(entries: Iterator[tuple]) -> Iterator[tuple]:
             return scatter((block, state) for _, block, state in _with_states(entries, has_states=True))
@@ -88,7 +101,9 @@ class Passes:
         def gathered(pairs: Iterator[tuple]) -> Iterator[tuple]:
             _settle_worker()
             if first := next(pairs, None):
-                yield gather(piece for _, piece in chain([first], pairs))
+                result, kept = gather(piece for _, piece in chain([first], pairs))
+                results.add({(level, first[0]): result})
+                yield result, kept
 
         shuffled = pieces = self._entries().mapPartitions(scattered).partitionBy(n_shards, int)
         if self._shards:
@@ -96,4 +111,9 @@ class Passes:
             pieces = RDD(shuffled._jrdd, shuffled.context, shuffled.context.serializer).union(self._shards[-1])
         self._shuffles.append(shuffled)
         self._shards.append(pieces.mapPartitions(gathered, preservesPartitioning=True).persist(_STORAGE))
-        return self._shards[-1].keys().collect()
+        # Fetched from the cached rows, the results would take every kept piece through Python once more. That is
+        # needed only if a task found its row cached by an attempt that did not live to report it.
+        results.value = {}
+        n_results = self._shards[-1]._jrdd.count()
+        reported = [result for (own_level, _), result in results.value.items() if own_level == level]
+        return reported if len(reported) == n_results else self._shards[-1].keys().collect()
