@@ -60,7 +60,9 @@ def fit_chain(
     sequences: Sequence[Features], labels: Sequence[Sequence[bool]], l2: float = 0.2, n_steps: int = 100
 ) -> ChainModel:
     """Maximise the penalised likelihood of the labellings with Adam. No sequence may be empty."""
-    positions = [sorted(features) for sequence in sequences for features in sequence]
+    # Positions with equal features are scored once.
+    positions: dict[tuple[str, ...], int] = {}
+    kinds = np.array([positions.setdefault(tuple(sorted(own)), len(positions)) for one in sequences for own in one])
     names = sorted({feature for features in positions for feature in features})
     number_of = {name: number for number, name in enumerate(names)}
     columns = np.array([number_of[feature] for features in positions for feature in features], np.int64)
@@ -71,9 +73,10 @@ def fit_chain(
 
     parameters, momentum, spread = np.zeros((3, len(names) + 4))
     for step in range(1, n_steps + 1):
-        scores = np.bincount(rows, parameters[columns], len(truth))
+        scores = np.bincount(rows, parameters[columns], len(positions))[kinds]
         chances, moves = expectations(scores, parameters[-4:].reshape(2, 2), lengths)
-        gradient = np.append(np.bincount(columns, (chances - truth)[rows], len(names)), moves.ravel() - seen_moves)
+        errors = np.bincount(kinds, chances - truth)
+        gradient = np.append(np.bincount(columns, errors[rows], len(names)), moves.ravel() - seen_moves)
         gradient += l2 * parameters
         momentum, spread = 0.8 * momentum + 0.2 * gradient, 0.95 * spread + 0.05 * gradient**2
         rate = 0.4 * (1 - (step - 1) / n_steps)
