@@ -157,7 +157,9 @@ class Sender:
         for retry in range(n_retries):
             if not _is_passing(answer):
                 break
-            time.sleep(self.limits.pause_seconds * 2**retry * random.uniform(0.75, 1.25))
+            # Long pauses are for a service that is away, and for a text that is about to be given up.
+            growth = 1 if is_up and len(texts) > 1 else 2**retry
+            time.sleep(self.limits.pause_seconds * growth * random.uniform(0.75, 1.25))
             is_blind = retry < min(_BLIND_RETRIES, n_retries - 1)
             is_up = is_up or not (is_blind or _is_passing(self._ask(_PROBE)))
             if is_blind or is_up:
