@@ -100,7 +100,7 @@ def test_the_next_daily_run_sends_only_the_rows_that_failed(spark, awkward_dir,
     failed = {doc_id for doc_id, row in first.items() if row["origin"] == "new" and row["embedding"] is None}
     assert failed and all(first[doc_id]["by_trees"] and not first[doc_id]["by_kmeans"] for doc_id in failed)
     model, embedded = counting_model(spark)
-    second = keyed(workflows.refresh_categories(spark, awkward_dir, store.root, model=model), "doc_id")
+    second = keyed(workflows.refresh_categories(spark, awkward_dir, previous_dir=store.root, model=model), "doc_id")
     assert {doc_id for doc_id, row in second.items() if row["origin"] == "new"} == failed
     assert {doc_id for doc_id, row in second.items() if row["embedding"] != first[doc_id]["embedding"]} == failed
     assert (embedded.value, {row["action"] for row in second.values()}) == (len(failed), {"kept"})
