@@ -345,17 +345,18 @@ def test_all_tasks_commit_in_one_job_and_a_commit_does_not_grow_with_earlier_one
         return [batch]
 
     run = commits.begin(rows.limit(0))
-    before, tracker = files(), spark.sparkContext.statusTracker()
-    last_job = max(tracker.getJobIdsForGroup())
+    before, context = files(), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "appending")
     commits.append(run, rows, lambda: work, rows_per_commit=10)
+    context.setLocalProperty("spark.jobGroup.id", None)
     sizes = [size for _, size in files().items() - before.items()]
     assert len(sizes) == 200 and max(sizes) < min(sizes) + 20
-    assert max(tracker.getJobIdsForGroup()) <= last_job + 2
 
     max(files().keys() - before.keys()).unlink()
     commits.append(run, rows, lambda: work, rows_per_commit=10)
     assert n_made.value == 2000 + 10
     assert sorted(keyed(commits.read(), "id")) == list(range(2000))
+    assert len(context.statusTracker().getJobIdsForGroup("appending")) == 1
 
 
 def test_an_edited_article_is_embedded_again_and_a_removed_one_leaves(spark, awkward_dir, store):
