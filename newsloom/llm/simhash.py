@@ -4,6 +4,7 @@ The anchors are the words of a Hamming code, which has covering radius 1: every
 from exactly one anchor, its *home*. Two fingerprints within ``d`` bits are therefore both within ``1 + d`` bits
 of either home. So each distinct fingerprint visits the anchors within that reach and is compared with those at
 home there. An anchor is home to at most 64 fingerprints, whatever the corpus holds, so none can become hot.
+Nearly all anchors are home to none, and a Bloom filter of the others stops most such visits before the shuffle.
 """
 
 import functools
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from newsloom.llm.bloom import drop_absent
 from newsloom.llm.components import connected_components
 from newsloom.llm.documents import ids_and_texts, one_row_per_id
 from newsloom.operators.joins import join_by_id, lookup
@@ -77,7 +79,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     """Every pair (visitor, resident) of the distinct values in ``fingerprint`` within ``max_distance`` bits, once.
 
     A pair would meet at both of its homes, so only the visit to the greater one is made. At distance 2 that
-    leaves 342 visits a fingerprint on average, and at distance 3, the largest allowed, 5,300.
+    leaves 342 visits a fingerprint on average, and at distance 3, the largest allowed, 5,300. The table is read
+    several times, so it should be stored.
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}.")
@@ -97,7 +100,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     )
     is_close = F.expr("bit_count(visitor ^ resident)") <= max_distance
     is_at_home = F.expr("bit_count(visitor ^ anchor) <= 1 and visitor ^ anchor != 1")
-    met = visits.join(residents.hint("shuffle_hash"), "anchor")
+    met = drop_absent(visits, residents, "anchor").join(residents.hint("merge"), "anchor")
     return met.where(is_close & (~is_at_home | (F.col("visitor") < F.col("resident")))).select("visitor", "resident")
 
 

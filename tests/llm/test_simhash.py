@@ -36,7 +36,7 @@ def groups_of(texts):
 
 
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
-def test_every_close_pair_is_found_once(spark, max_distance):
+def test_every_close_pair_is_found_once(spark, max_distance, join_mode):
     chance = random.Random(0)
     centres = [0, 2**64 - 1, *[chance.getrandbits(64) for _ in range(6)]]
     places = [0, 1, 2, 3, 17, 31, 32, 45, 62, 63]
