@@ -6,12 +6,14 @@ match is extended in both directions. Extensions reach as far as the next finger
 runs. A window that does not match there can only repeat another such window; those few are compared directly.
 
 A line can be a whole paragraph, so fewer lines are a run too if they hold many words or all of a text. Winnowing
-promises nothing for such short windows, so they are all compared by their own hashes.
+promises nothing for such short windows, so they are compared by their own hashes. The texts are read once for their
+line hashes, and once more to cut them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.llm.bloom import drop_absent
 from newsloom.llm.documents import one_row_per_id
 from newsloom.operators.joins import join_by_id, salted_join
 from newsloom.session import staged
@@ -29,10 +31,17 @@ def _with_lines(texts: DataFrame) -> DataFrame:
     return texts.withColumn("lines", F.split("text", "\n")).withColumn("filled", F.array_compact(numbers))
 
 
-def _trimmed_lines() -> Column:
-    """The lines of the text that are not blank, without their outer white space."""
+def _measured_lines(texts: DataFrame, max_phrase_words: int) -> DataFrame:
+    """Per document, the ``hashes`` and ``n_words`` of the lines that are not blank, without their outer white space."""
+
+    def measure(line: Column) -> Column:
+        # One word beyond the limit decides, so the rest of a line need not be split.
+        words = F.split(line, f"[{_WHITE_SPACE}]+", max_phrase_words + 1)
+        return F.struct(F.xxhash64(line).alias("hashes"), F.size(words).alias("n_words"))
+
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    return F.filter(trimmed, lambda line: line != "")
+    lines = F.transform(F.array_remove(trimmed, ""), measure)
+    return texts.select("doc_id", lines.alias("lines")).select("doc_id", "lines.hashes", "lines.n_words")
 
 
 def _selected(window: Column) -> Column:
@@ -40,9 +49,8 @@ def _selected(window: Column) -> Column:
     return F.size(window) - F.array_position(F.reverse(window), F.array_min(window)).cast("int")
 
 
-def _fingerprints(texts: DataFrame, min_run: int) -> DataFrame:
+def _fingerprints(lines: DataFrame, min_run: int) -> DataFrame:
     """The selected lines: place, hash, and the hashes ``before`` and ``after`` them, nearest first."""
-    hashes = F.transform(_trimmed_lines(), lambda line: F.xxhash64(line))
 
     def select(start: Column) -> Column:
         return start + _selected(F.slice("hashes", start + 1, min_run))
@@ -58,7 +66,7 @@ def _fingerprints(texts: DataFrame, min_run: int) -> DataFrame:
 
     last = F.size("hashes") - min_run
     places = F.array_distinct(F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)), select))
-    return texts.select("doc_id", hashes.alias("hashes")).select("doc_id", F.inline(F.transform(places, describe)))
+    return lines.select("doc_id", F.inline(F.transform(places, describe)))
 
 
 def _later_occurrences(rows: DataFrame, key: str, *carried: str) -> DataFrame:
@@ -75,9 +83,9 @@ def _extension(side: str) -> Column:
     return F.array_position(F.array_append(agreements, False), False).cast("int") - 1
 
 
-def _repeated_windows(texts: DataFrame, min_run: int) -> DataFrame:
+def _repeated_windows(lines: DataFrame, min_run: int) -> DataFrame:
     """(doc_id, place) of every window of ``min_run`` lines that also starts at an earlier position."""
-    prints = staged(_fingerprints(texts, min_run), "fingerprints")
+    prints = staged(_fingerprints(lines, min_run), "fingerprints")
     matches = _later_occurrences(prints, "fingerprint", "before", "after").select(
         "doc_id",
         "place",
@@ -100,47 +108,51 @@ def _repeated_windows(texts: DataFrame, min_run: int) -> DataFrame:
     return windows.where("unmatched is null").select("doc_id", "place").union(others.select("doc_id", "place"))
 
 
-def _short_windows(texts: DataFrame, min_run: int) -> DataFrame:
-    """Every window of fewer than ``min_run`` lines: place, length, hash, and whether it ``is_run`` all the same."""
+def _short_windows(lines: DataFrame, min_run: int, max_phrase_words: int) -> DataFrame:
+    """The windows of fewer than ``min_run`` lines that may matter: place, length, hash, and whether it ``is_run``.
 
-    def measure(line: Column) -> Column:
-        # One word beyond the limit decides, so the rest of a line need not be split.
-        words = F.split(line, f"[{_WHITE_SPACE}]+", MAX_PHRASE_WORDS + 1)
-        return F.struct(F.xxhash64(line).alias("hash"), F.size(words).alias("n_words"))
+    One that is no run matters only as the first occurrence of what is later a whole text. One of several lines that
+    are all runs by themselves adds nothing to those.
+    """
+    n_lines = F.size("hashes")
 
     def describe(place: Column, length: Column) -> Column:
-        window = F.slice("lines", place + 1, length)
-        n_words = F.aggregate(window, F.lit(0), lambda total, line: total + line["n_words"])
-        return F.struct(
+        counts = F.slice("n_words", place + 1, length)
+        is_long = F.aggregate(counts, F.lit(0), lambda total, count: total + count) > max_phrase_words
+        window = F.struct(
             place.alias("place"),
             length.alias("length"),
-            F.xxhash64(window["hash"]).alias("window"),
-            ((n_words > MAX_PHRASE_WORDS) | (length == F.size("lines"))).alias("is_run"),
+            F.xxhash64(F.slice("hashes", place + 1, length)).alias("window"),
+            (is_long | (length == n_lines)).alias("is_run"),
         )
+        return F.when((length == 1) | (F.array_min(counts) <= max_phrase_words), window)
 
     def starting_at(_: Column, place: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.lit(min_run - 1), F.size("lines") - place))
+        lengths = F.sequence(F.lit(1), F.least(F.lit(min_run - 1), n_lines - place))
         return F.transform(lengths, lambda length: describe(place, length))
 
-    measured = texts.select("doc_id", F.transform(_trimmed_lines(), measure).alias("lines"))
-    return measured.select("doc_id", F.inline(F.flatten(F.transform("lines", starting_at))))
+    windows = lines.select("doc_id", F.inline(F.flatten(F.transform("hashes", starting_at)))).dropna(subset="place")
+    whole_texts = lines.where(n_lines.between(1, min_run - 1)).select(F.xxhash64("hashes").alias("window"))
+    return drop_absent(windows, whole_texts, "window", unless=F.col("is_run"))
 
 
-def _repeated_runs(texts: DataFrame, min_run: int) -> DataFrame:
-    """(doc_id, place, length) of every run of up to ``min_run`` lines that also starts at an earlier position."""
-    full = _repeated_windows(texts, min_run).withColumn("length", F.lit(min_run))
+def _repeated_runs(texts: DataFrame, min_run: int, max_phrase_words: int) -> DataFrame:
+    """(doc_id, place, length) of runs of up to ``min_run`` lines that cover all runs which also start earlier."""
+    lines = staged(_measured_lines(texts, max_phrase_words), "lines")
+    full = _repeated_windows(lines, min_run).withColumn("length", F.lit(min_run))
     if min_run == 1:
         return full
-    # A window that is no run itself can still be the first occurrence of what is later a whole text.
-    windows = staged(_short_windows(texts, min_run), "short-windows")
+    windows = staged(_short_windows(lines, min_run, max_phrase_words), "short-windows")
     short = _later_occurrences(windows, "window").where("is_run").select("doc_id", "place", "length")
     return full.union(staged(short, "short-runs"))
 
 
-def delete_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, min_run: int = MIN_RUN, max_phrase_words: int = MAX_PHRASE_WORDS
+) -> DataFrame:
     """Delete every line in a run of lines that also starts earlier in the corpus.
 
-    A run has ``min_run`` or more lines, or more than ``MAX_PHRASE_WORDS`` words, or all lines of its document.
+    A run has ``min_run`` or more lines, or more than ``max_phrase_words`` words, or all lines of its document.
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one; runs are judged on the
     input. Lines are compared by 64-bit hashes, without outer white space. Blank lines neither count nor break a
     run, and they stay. Gives one row per document: ``doc_id``, the remaining ``text``, ``n_lines`` that were not
@@ -149,12 +161,12 @@ def delete_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     A null text stays null and has no lines, and long texts are read whole. Null and repeated ids follow
     ``one_row_per_id``. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
-    if min_run < 1:
-        raise ValueError("min_run must be at least 1.")
+    if min_run < 1 or max_phrase_words < 0:
+        raise ValueError("min_run must be at least 1, and max_phrase_words at least 0.")
     texts = one_row_per_id(docs.select("doc_id", "text"))
     covered = F.flatten(F.collect_list(F.sequence("place", F.col("place") + F.col("length") - 1)))
     places = F.sort_array(F.array_distinct(covered)).alias("places")
-    doomed = _repeated_runs(texts, min_run).groupBy("doc_id").agg(places)
+    doomed = _repeated_runs(texts, min_run, max_phrase_words).groupBy("doc_id").agg(places)
 
     removed = F.transform(F.coalesce("places", F.array()), lambda place: F.get("filled", place))
     marked = _with_lines(join_by_id(texts, doomed, "doc_id", "left")).withColumn("removed_lines", removed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.decontamination import LeakRules, find_overlaps, flag_documents, split_items
 from newsloom.llm.documents import CorpusTables
-from newsloom.llm.line_runs import MIN_RUN, delete_repeated_runs
+from newsloom.llm.line_runs import MAX_PHRASE_WORDS, MIN_RUN, delete_repeated_runs
 from newsloom.llm.main_text import (
     KEEP_ALL,
     MAX_SEQUENCES,
@@ -174,9 +174,12 @@ GROUP BY doc_id
 """
 
 
-def repeated_lines(spark: SparkSession, data_dir: str, min_run: int = MIN_RUN) -> DataFrame:
+def repeated_lines(
+    spark: SparkSession, data_dir: str, min_run: int = MIN_RUN, max_phrase_words: int = MAX_PHRASE_WORDS
+) -> DataFrame:
     """Give every document without the runs of lines that occurred earlier in the corpus."""
-    return delete_repeated_runs(CorpusTables(spark, data_dir).spread("documents"), min_run).drop("removed_lines")
+    docs = CorpusTables(spark, data_dir).spread("documents")
+    return delete_repeated_runs(docs, min_run, max_phrase_words).drop("removed_lines")
 
 
 def main_texts(

@@ -13,7 +13,7 @@ from tests.llm.sql import on_documents
 from tests.support import assert_rows
 
 
-def without_repeated_runs(texts, min_run):
+def without_repeated_runs(texts, min_run, max_phrase_words=50):
     seen = set()
     for doc_id, text in sorted(texts.items()):
         lines, removed = text.split("\n"), set()
@@ -21,7 +21,7 @@ def without_repeated_runs(texts, min_run):
         for length in range(1, min_run + 1):
             for at in range(len(filled) - length + 1):
                 run = tuple(lines[number].strip() for number in filled[at : at + length])
-                if run in seen and (length in (min_run, len(filled)) or len(" ".join(run).split()) > 50):
+                if run in seen and (length in (min_run, len(filled)) or len(" ".join(run).split()) > max_phrase_words):
                     removed.update(filled[at : at + length])
                 seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -61,6 +61,15 @@ def test_one_or_two_repeated_lines_go_if_they_are_long_or_the_whole_text(spark):
     assert_rows(result.drop("removed_lines"), on_documents(queries.WITHOUT_REPEATED_RUNS_SQL, table), ["doc_id"])
 
 
+@pytest.mark.parametrize("max_phrase_words", [0, 4])
+def test_short_runs_follow_the_phrase_limit(spark, max_phrase_words, join_mode):
+    chance = random.Random(1)
+    lines = [" ".join([f"w{n}"] * (n % 7 + 1)) for n in range(40)]
+    texts = {n: "\n".join(chance.choices(lines, k=chance.randrange(7))) for n in range(400)}
+    result = delete_repeated_runs(documents(spark, texts), 4, max_phrase_words)
+    assert_rows(result, without_repeated_runs(texts, 4, max_phrase_words), ["doc_id"])
+
+
 def test_a_document_of_very_many_lines(spark):
     texts = {1: "\n".join(str(number % 40_000) for number in range(60_000))}
     assert_rows(delete_repeated_runs(documents(spark, texts)), without_repeated_runs(texts, 3), ["doc_id"])
