@@ -2,9 +2,10 @@
 
 The algorithm is that of Ding and Suel (2011), with blocks aligned on entry numbers as in Dimopoulos, Nepomnyachiy
 and Suel (2013). Summed block maxima rule out most ranges of entries without touching a posting; in the others, WAND's
-pivots skip the entries that cannot reach the threshold. An entry's commonest terms, which together earn at most half
-its threshold, are taken for granted in the first step, so their long lists are never walked. Many queries take each
-step together.
+pivots skip the entries that cannot reach the threshold. An entry's commonest terms, which together earn at most two
+thirds of its threshold, are taken for granted in the first step, so their long lists are never walked. That step costs
+a query in proportion to the lists of its other terms, however many ranges there are. Many queries take each step
+together.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,13 @@ K1 = 1.2
 B = 0.75
 
 _BLOCK_ENTRIES = 4
-_CELLS_AT_ONCE = 1 << 19
+_GRANTED_SHARE = 2 / 3
+_BLOCKS_AT_ONCE = 1 << 17
+# Up to this many cells for each lead, summing into a table of all cells is faster than sorting the touched ones.
+_CELLS_PER_LEAD = 12
+# A lead's maximum is a fixed-point number of this many bits, rounded up; the highest bit stands for 1.
+_BOUND_BITS = 16
+_FULL_BOUND = 1 << _BOUND_BITS - 1
 # Bounds are lowered by this much, so that rounding never prunes an entry that is exactly at the threshold.
 _SLACK = 1e-6
 
@@ -105,20 +112,22 @@ class Bm25Index:
         # The impacts of an entry add up to 1, so the running sum stands at its number where the entry begins.
         commonest_first = np.lexsort((idf[term], entries))
         earned = np.cumsum(impacts[commonest_first]) - entries[commonest_first]
-        is_granted = earned <= thresholds[entries[commonest_first]] / 2
+        is_granted = earned <= _GRANTED_SHARE * thresholds[entries[commonest_first]]
         granted, leading = commonest_first[is_granted], np.sort(commonest_first[~is_granted])
         needed = thresholds - np.bincount(entries[granted], impacts[granted], n_entries)
         starts, _ = runs(term[leading], in_range[leading])
         lead_offsets = offsets_of(np.bincount(term[leading[starts]], minlength=len(terms)))
         lead_maxima = np.maximum.reduceat(impacts[leading] / needed[entries[leading]], starts)
-        leads = _Leads(lead_offsets, in_range[leading[starts]], lead_maxima)
+        lead_maxima = np.ceil(np.minimum(lead_maxima + _SLACK, 1) * _FULL_BOUND).astype(np.uint16)
+        leads = _Leads(lead_offsets, in_range[leading[starts]].astype(np.int32), lead_maxima)
 
         order = np.argsort(in_range, kind="stable")
         term, entries, impacts, in_range = term[order], entries[order], impacts[order], in_range[order]
         starts, sizes = runs(in_range, term)
-        blocks = term[starts], np.maximum.reduceat(impacts / thresholds[entries], starts), offsets_of(sizes)
+        maxima = np.maximum.reduceat(impacts / thresholds[entries], starts).astype(np.float32)
+        blocks = term[starts].astype(np.int32), np.nextafter(maxima, np.inf), offsets_of(sizes).astype(np.int32)
         range_offsets = offsets_of(np.bincount(in_range[starts]))
-        return cls(terms, leads, range_offsets, *blocks, entries, impacts, thresholds)
+        return cls(terms, leads, range_offsets, *blocks, entries.astype(np.int32), impacts, thresholds)
 
     def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[Hits]:
         """All hits at or above the threshold. Query ``queries[i]`` has the term ``terms[i]``; repeats count once."""
@@ -127,19 +136,33 @@ class Bm25Index:
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
         starts, n_terms = runs(queries)
         first_leads = self.leads.offsets[terms]
-        n_leads, n_ranges = self.leads.offsets[terms + 1] - first_leads, len(self.range_offsets) - 1
-        for first, last in portions(np.add.reduceat(n_leads, starts) + n_ranges, _CELLS_AT_ONCE):
+        n_leads = self.leads.offsets[terms + 1] - first_leads
+        for first, last in portions(np.add.reduceat(n_leads + 1, starts), _BLOCKS_AT_ONCE):
             part = slice(starts[first], starts[last - 1] + n_terms[last - 1])
-            leads, asking = ranges(first_leads[part], n_leads[part]), queries[starts[first:last]]
-            # A cell is one query against one range of entries.
-            cells = np.repeat(owners(n_terms[first:last]) * n_ranges, n_leads[part]) + self.leads.ranges[leads]
-            live = np.flatnonzero(np.bincount(cells, self.leads.maxima[leads]) >= 1 - _SLACK)
-            first_blocks = self.range_offsets[live % n_ranges]
-            n_blocks = self.range_offsets[live % n_ranges + 1] - first_blocks
-            cells, blocks = np.repeat(live, n_blocks), ranges(first_blocks, n_blocks)
-            asked, _ = find_sorted(pairs[part], asking[cells // n_ranges] << 32 | self.block_terms[blocks])
+            numbers, live = self._live_cells(owners(n_terms[first:last]), first_leads[part], n_leads[part])
+            yield from self._search_cells(pairs[part], queries[starts[first + numbers]], live)
+
+    def _live_cells(self, queries: np.ndarray, first_leads: np.ndarray, n_leads: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The cells, each one query against one range of entries, in which the maxima of the given leads reach 1."""
+        leads, n_ranges = ranges(first_leads, n_leads), len(self.range_offsets) - 1
+        cells = np.repeat(queries * n_ranges, n_leads) + self.leads.ranges[leads]
+        if (queries[-1] + 1) * n_ranges <= _CELLS_PER_LEAD * len(leads):
+            return np.divmod(np.flatnonzero(np.bincount(cells, self.leads.maxima[leads]) >= _FULL_BOUND), n_ranges)
+        bounded = np.sort(cells << _BOUND_BITS | self.leads.maxima[leads])
+        cells = bounded >> _BOUND_BITS
+        starts, _ = runs(cells)
+        bounds = np.add.reduceat(bounded & (1 << _BOUND_BITS) - 1, starts)
+        return np.divmod(cells[starts[bounds >= _FULL_BOUND]], n_ranges)
+
+    def _search_cells(self, pairs: np.ndarray, queries: np.ndarray, live: np.ndarray) -> Iterator[Hits]:
+        """The hits of query ``queries[i]`` in range ``live[i]``, given the sorted ``pairs`` of query and term."""
+        first_blocks = self.range_offsets[live]
+        n_blocks = self.range_offsets[live + 1] - first_blocks
+        for first, last in portions(n_blocks, _BLOCKS_AT_ONCE):
+            cells, blocks = first + owners(n_blocks[first:last]), ranges(first_blocks[first:last], n_blocks[first:last])
+            asked, _ = find_sorted(pairs, queries[cells] << 32 | self.block_terms[blocks])
             for cell, entries, scores in self._wand(cells[asked], blocks[asked]):
-                yield Hits(asking[cell // n_ranges], entries, scores)
+                yield Hits(queries[cell], entries, scores)
 
     def _wand(self, cells: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Run WAND in every cell, with one cursor for each of the given blocks."""
@@ -149,7 +172,7 @@ class Bm25Index:
             cells, blocks, cursors = cells[order], blocks[order], cursors[order]
             at, maxima = self.entries[cursors], self.block_maxima[blocks]
             starts, sizes = runs(cells)
-            bounds = np.cumsum(maxima)
+            bounds = np.cumsum(maxima, dtype=float)
             bounds -= np.repeat(bounds[starts] - maxima[starts], sizes)
             pivots = np.minimum.reduceat(np.where(bounds >= 1 - _SLACK, at, n_entries), starts)
 

@@ -47,6 +47,19 @@ def test_pruning_loses_no_entry_above_the_threshold(threshold):
     assert found
 
 
+def test_a_search_in_many_portions_equals_summing_all_postings():
+    random = np.random.default_rng(3)
+    lengths, n_asked = random.integers(1, 20, 3000), random.integers(1, 200, 500)
+    index = Bm25Index.build(random.zipf(1.1, lengths.sum()) % 2000, lengths, np.resize([0.5, 1.0], len(lengths)))
+    terms = random.zipf(1.1, n_asked.sum()) % len(index.terms)
+    has, impacts = np.zeros((len(n_asked), len(index.terms))), np.zeros((len(index.terms), len(lengths)))
+    has[owners(n_asked), terms] = 1
+    impacts[np.repeat(index.block_terms, np.diff(index.block_offsets)), index.entries] = index.impacts
+    found = [[query, entry] for hits in index.search(owners(n_asked), terms) for query, entry, _ in zip(*hits)]
+    assert len(found) > 10_000
+    assert sorted(found) == np.argwhere((has @ impacts).round(9) >= index.thresholds).tolist()
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 1500])
 def test_planted_items_are_caught_and_lookalikes_are_not(spark, index_bytes):
     question, answer, essay = prose("q", 24), prose("a", 15), prose("essay", 300)
@@ -128,6 +141,18 @@ def test_a_short_quote_is_caught_from_every_place_in_a_long_item(spark, n_quoted
     assert keyed(leaks, "doc_id", "item_id") == dict.fromkeys(places, 2)
 
 
+def test_quotes_with_a_tenth_of_their_words_edited_are_caught(spark):
+    random, items, quotes = np.random.default_rng(4), [], {}
+    for n in range(300):
+        items.append((n, prose(f"question {n}", 25), prose(f"answer {n}", 15)))
+        words = " ".join(items[n][1:]).split()
+        for at in random.choice(len(words), len(words) // 10, replace=False):
+            words[at] = ["replaced", "", f"{words[at]} inserted"][n % 3]
+        quotes[n] = f"{prose(n, n)} {' '.join(words)} {prose(-n, 80)}"
+    leaks = find_overlaps(documents(spark, quotes), table(spark, items, ITEMS)).where("leaked")
+    assert keyed(leaks, "doc_id", "item_id") == {n: n for n in quotes}
+
+
 def test_quotes_must_fit_in_a_passage():
     with pytest.raises(ValueError, match="passage"):
         LeakRules(stride=6)
