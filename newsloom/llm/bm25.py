@@ -18,6 +18,10 @@ from newsloom.llm.arrays import find_sorted, offsets_of, owners, portions, range
 
 K1 = 1.2
 B = 0.75
+# The most bytes that an index takes for a term, for a posting with a block and a lead of its own, and for an entry.
+TERM_BYTES = 16
+POSTING_BYTES = 30
+ENTRY_BYTES = 10
 
 _BLOCK_ENTRIES = 4
 _GRANTED_SHARE = 2 / 3

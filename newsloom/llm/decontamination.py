@@ -4,17 +4,17 @@ Words are compared in lower case and without punctuation. Every passage of every
 index of the items, so the corpus is read where it lies and never shuffled.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import LongType
 
 from newsloom.llm.arrays import (
     FlatTexts,
@@ -29,13 +29,19 @@ from newsloom.llm.arrays import (
     slices,
     true_spans,
 )
-from newsloom.llm.bm25 import Bm25Index, Collection, count_postings
+from newsloom.llm.bm25 import ENTRY_BYTES, POSTING_BYTES, TERM_BYTES, Bm25Index, Collection, count_postings
 from newsloom.llm.documents import ids_and_texts, text_or_empty
 from newsloom.operators.joins import join_by_id
+from newsloom.operators.ordering import RANGE, running_totals, with_ranges
 from newsloom.session import checkpoint, ship_package, staged
+from newsloom.small_tables import BROADCAST_BYTES, fetch_at_most
 
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = BROADCAST_BYTES
 
+# The bytes that verification needs beside the BM25 index for a word, an entry and an item.
+_WORD_BYTES = 8
+_ENTRY_BYTES = 9
+_ITEM_BYTES = 33
 _VERIFIED_WORDS = 1 << 18
 _TERM_COUNTS = "share bigint, n_entries bigint, n_words bigint, term bigint, n_holders bigint"
 _OVERLAPS = pa.schema(
@@ -78,6 +84,11 @@ class LeakRules:
         if not 1 <= self.gram <= self.quoted_words <= 2 * self.stride:
             raise ValueError("gram must be from 1 to quoted_words, and quoted_words must fit in a passage.")
 
+    @property
+    def excerpt_words(self) -> int:
+        """The length of an excerpt."""
+        return (self.quoted_words + 1) // 2
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of all texts end to end, and how many each text has."""
@@ -116,7 +127,7 @@ class _Entries:
         n_entries = np.where(is_indexed, -(-lengths // rules.stride), 0)
         parts, places = owners(n_entries), ranges(np.zeros_like(n_entries), n_entries)
 
-        width = (rules.quoted_words + 1) // 2
+        width = rules.excerpt_words
         n_excerpts = np.where(n_words >= rules.quoted_words, n_words // width, 0)
         excerpted = self.item_words[ranges(self.item_starts, n_excerpts * width)]
         self.words = np.concatenate((self.item_words[np.repeat(is_indexed, lengths)], excerpted))
@@ -153,7 +164,9 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, rules: LeakRules, whole: Collection | None = None):
         self.rules, self.item_ids = rules, items["item_id"].combine_chunks()
-        self.entries = entries = _Entries(items, rules)
+        entries = _Entries(items, rules)
+        self.item_words, self.item_starts, self.lengths = entries.item_words, entries.item_starts, entries.lengths
+        self.item_of_entry, self.is_excerpt = entries.items, entries.is_excerpt
         thresholds = np.where(entries.is_excerpt, 1, rules.min_score)
         self.index = Bm25Index.build(entries.words, entries.sizes, thresholds, whole) if len(entries.sizes) else None
 
@@ -167,16 +180,16 @@ class _ItemIndex:
         passages = np.concatenate((first + np.maximum(steps - 1, 0), first + np.minimum(steps, n_passages[texts] - 1)))
         text_of_passage, best = owners(n_passages), [(np.empty(0, np.int64), np.empty(0))]
         for hits in self.index.search(passages, np.tile(terms, 2)):
-            pairs = text_of_passage[hits.queries] * n_items + self.entries.items[hits.entries]
-            best.append(_greatest(pairs, np.where(self.entries.is_excerpt[hits.entries], 0, hits.scores)))
+            pairs = text_of_passage[hits.queries] * n_items + self.item_of_entry[hits.entries]
+            best.append(_greatest(pairs, np.where(self.is_excerpt[hits.entries], 0, hits.scores)))
         pairs, scores = _greatest(*map(np.concatenate, zip(*best)))
         return *np.divmod(pairs, n_items), scores
 
     def _verify(self, in_texts: _WordRuns, texts: np.ndarray, items: np.ndarray) -> list[pa.Array]:
         """Per pair of text and item: the overlap of the question, that of the answer, and whether the item leaked."""
-        rules, lengths = self.rules, self.entries.lengths[items]
+        rules, lengths = self.rules, self.lengths[items]
         sizes, n_words = lengths.ravel(), lengths.sum(axis=1)
-        words = self.entries.item_words[ranges(self.entries.item_starts[items], n_words)]
+        words = self.item_words[ranges(self.item_starts[items], n_words)]
         starts, grams, is_covered = offsets_of(sizes)[:-1], np.minimum(sizes, rules.gram), np.zeros(len(words), bool)
         for n in np.unique(grams[grams > 0]):
             parts = np.flatnonzero(grams == n)
@@ -197,7 +210,7 @@ class _ItemIndex:
         words, n_words = _words(docs["text"])
         texts, items, scores = self._retrieve(words, n_words)
         in_texts = _WordRuns(words, n_words, np.unique(texts))
-        for part in starmap(slice, portions(self.entries.lengths[items].sum(axis=1), _VERIFIED_WORDS)):
+        for part in starmap(slice, portions(self.lengths[items].sum(axis=1), _VERIFIED_WORDS)):
             ids = docs["doc_id"].take(texts[part]), self.item_ids.take(items[part])
             score = pa.array(scores[part], mask=scores[part] == 0)
             yield pa.record_batch([*ids, score, *self._verify(in_texts, texts[part], items[part])], _OVERLAPS)
@@ -219,7 +232,32 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _benchmark_statistics(items: DataFrame, n_shares: int, rules: LeakRules) -> Iterator[Collection]:
+@F.arrow_udf(LongType())
+def _n_words(texts: pa.Array) -> pa.Array:
+    counts = [_words(batch["text"])[1] for batch in slices([pa.record_batch({"text": texts})], "text")]
+    return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
+
+
+def _indexed_bytes(rules: LeakRules) -> Column:
+    """The most that an item adds to an index: each word may be a new term, posted in an entry and in an excerpt."""
+    per_entry = ENTRY_BYTES + _ENTRY_BYTES
+    per_word = _WORD_BYTES + TERM_BYTES + 2 * POSTING_BYTES + per_entry / rules.stride + per_entry / rules.excerpt_words
+    return F.ceil(_n_words(F.concat_ws(" ", "question", "answer")) * per_word) + _ITEM_BYTES + 2 * per_entry
+
+
+def _in_shares(items: DataFrame, rules: LeakRules, index_bytes: int) -> tuple[DataFrame, list[int]]:
+    """The items with their ``share``, and the shares. None exceeds ``index_bytes`` by more than its last item."""
+    sized = checkpoint(items.withColumn("n_bytes", _indexed_bytes(rules)))
+    n_bytes = sized.agg(F.sum("n_bytes")).first()[0] or 0
+    if n_bytes <= index_bytes:
+        return sized.select(*items.columns, F.lit(0).alias("share")), [0]
+    laid = running_totals(with_ranges(sized, items.columns), [], RANGE, items.columns, {"end": F.col("n_bytes")})
+    dealt = checkpoint(laid.select(*items.columns, F.expr(f"(end - n_bytes) div {index_bytes}").alias("share")))
+    shares = fetch_at_most(dealt.select("share").distinct(), n_bytes // index_bytes + 1, "shares")
+    return dealt, sorted(shares["share"].to_pylist())
+
+
+def _benchmark_statistics(items: DataFrame, shares: Sequence[int], rules: LeakRules) -> Iterator[Collection]:
     """For each ``share`` of the items in turn, the statistics of all shares, narrowed to its own terms."""
 
     def count(share: pa.Table) -> pa.Table:
@@ -232,7 +270,7 @@ def _benchmark_statistics(items: DataFrame, n_shares: int, rules: LeakRules) ->
     counts = items.groupBy("share").applyInArrow(count, _TERM_COUNTS)
     counts = staged(counts.withColumn("n_holders", F.sum("n_holders").over(Window.partitionBy("term"))), "terms")
     totals = counts.select("share", "n_entries", "n_words").distinct().agg(F.sum("n_entries"), F.sum("n_words")).first()
-    for number in range(n_shares):
+    for number in shares:
         own = counts.where(F.col("share") == number).select("term", "n_holders").toArrow()
         terms = own["term"].to_numpy().view(np.uint64)
         order = np.argsort(terms)
@@ -240,12 +278,16 @@ def _benchmark_statistics(items: DataFrame, n_shares: int, rules: LeakRules) ->
 
 
 def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
+    """The hits in one index. They are stored, so that the index can go before the next one is sent."""
     shared = texts.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return chain.from_iterable(map(shared.value.overlaps, slices(batches, "text")))
 
-    return texts.mapInArrow(search, from_arrow_schema(_OVERLAPS))
+    try:
+        return staged(texts.mapInArrow(search, from_arrow_schema(_OVERLAPS)), "overlaps")
+    finally:
+        shared.destroy()
 
 
 def find_overlaps(
@@ -253,10 +295,10 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per document and retrieved item: both ids, ``score``, the two overlaps, and whether it ``leaked``.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. They are measured and dealt into indexes of about
-    ``index_bytes`` of text, each of which is broadcast and searched in its own pass. Terms are weighed over all
-    items, so the result does not depend on that split. The ``score`` is that of the item's best entry, and null if
-    only an excerpt retrieved it.
+    ``items`` has ``item_id``, ``question`` and ``answer``. They are measured and dealt into indexes that exceed
+    ``index_bytes`` by at most one item. One index at a time is broadcast, searched in its own pass, and released.
+    Terms are weighed over all items, so the result does not depend on that split. The ``score`` is that of the item's
+    best entry, and null if only an excerpt retrieved it.
 
     Null texts are empty, and long ones are searched whole. A missing question or answer has a null overlap, and the
     other part decides. An item with fewer words than a gram matches nothing. Repeated items count once. Documents
@@ -266,12 +308,10 @@ def find_overlaps(
     spark = docs.sparkSession
     ship_package(spark)
     items = items.select(F.col("item_id").cast("bigint"), text_or_empty("question"), text_or_empty("answer"))
-    items = checkpoint(items.distinct())
-    n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    n_shares = max(1, math.ceil(n_bytes / index_bytes))
-    items = items.withColumn("share", F.pmod(F.xxhash64(*items.columns), n_shares))
+    items, shares = _in_shares(items.distinct(), rules, index_bytes)
+    statistics = _benchmark_statistics(items, shares, rules) if len(shares) > 1 else [None]
     found = spark.createDataFrame(_OVERLAPS.empty_table())
-    for number, whole in enumerate(_benchmark_statistics(items, n_shares, rules) if n_shares > 1 else [None]):
+    for number, whole in zip(shares, statistics):
         share = items.where(F.col("share") == number).toArrow()
         index = _ItemIndex(share.sort_by([(name, "ascending") for name in items.columns]), rules, whole)
         if index.index is not None:

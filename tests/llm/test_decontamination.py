@@ -1,6 +1,7 @@
 """Retrieval against scoring every entry, and verification on planted items. The items are made up for the tests."""
 
 import math
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -99,7 +100,26 @@ def test_hits_and_scores_do_not_depend_on_how_the_items_are_split(spark):
     docs = documents(spark, {n: common_words(400) for n in range(40)})
     in_one_index = rows_of(find_overlaps(docs, items))
     assert len({row["score"] for row in in_one_index}) > 50
-    assert_rows(find_overlaps(docs, items, index_bytes=2000), in_one_index, ["doc_id", "item_id"])
+    assert_rows(find_overlaps(docs, items, index_bytes=30_000), in_one_index, ["doc_id", "item_id"])
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(stride=1, gram=1, quoted_words=1)])
+def test_indexes_keep_to_their_size_and_are_sent_one_at_a_time(spark, monkeypatch, rules):
+    # No word comes twice, which makes an index as large as it can be.
+    texts = {n: " ".join(f"{n}x{place}" for place in range(28)) for n in range(1000)}
+    items = table(spark, [(n, text, None) for n, text in texts.items()], ITEMS)
+    broadcast, sent, sizes, limit = spark.sparkContext.broadcast, [], [], 1_200_000
+
+    def measured(index):
+        assert not any(earlier._jbroadcast.isValid() for earlier in sent)
+        sizes.append(len(pickle.dumps(index)))
+        sent.append(broadcast(index))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    leaks = find_overlaps(documents(spark, texts), items, rules, limit).where("leaked")
+    assert keyed(leaks, "doc_id", "item_id") == {n: n for n in texts}
+    assert len(sizes) == 3 and limit / 2 < max(sizes) <= limit
 
 
 def test_verification_equals_comparing_the_words_of_every_hit(spark):
