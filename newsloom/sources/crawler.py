@@ -8,6 +8,7 @@ import urllib.error
 import urllib.request
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -135,14 +136,26 @@ class _CrawlReader(DataSourceReader):
             yield self.crawl_id * 2**31 + page_no, self.crawl_id, page_no, datetime.now(UTC), *response
 
 
+@dataclass
+class _Stretch(InputPartition):
+    """A task's ``pages``, the edit time at which it may ``stop``, and the posts that its first page then announced."""
+
+    pages: range
+    stop: str
+    total_posts: int | None
+    page_size: int
+    crawl_id: int
+
+
 @dataclass
 class _ChangeReader(DataSourceStreamReader):
     """The pages with posts that were edited since an offset, from a feed that lists the newest edits first.
 
     An offset is the time of the newest edit, with a digest of the first page for further edits within that second.
     Every edit pushes older posts towards later pages. So a task reads in that direction, and goes on past its own
-    pages until it meets the posts at which the next task began. A page that stays unusable fails the batch, which
-    leaves the offset where it was.
+    pages until it meets the posts at which the next task began. Deletions pull posts the other way, but no further
+    than the announced total falls, so a task then goes back by as many. A page that stays unusable, or keeps sending
+    its task back with the same total, fails the batch, which leaves the offset where it was.
     """
 
     portal: _Portal
@@ -164,16 +177,27 @@ class _ChangeReader(DataSourceStreamReader):
         bound = next(2**step for step in count() if is_far_enough(2**step))
         ranges = self.portal.ranges(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_far_enough))
         stops = [max(page(pages[0]).edit_times(), default=since) for pages in ranges[1:]]
-        crawl_id = time.time_ns()
-        return [InputPartition((pages, stop, crawl_id)) for pages, stop in zip(ranges, [*stops, since])]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        pages, stop, crawl_id = partition.value
-        for page_no in count(pages[0]):
+        page_size, crawl_id = len(json.loads(page(1).body)) or 1, time.time_ns()
+        return [
+            _Stretch(pages, stop, page(pages[0]).total_posts, page_size, crawl_id)
+            for pages, stop in zip(ranges, [*stops, since])
+        ]
+
+    def read(self, partition: _Stretch) -> Iterator[tuple]:
+        page_no, last, total, n_returns = partition.pages[0], partition.pages[-1], partition.total_posts, Counter()
+        while True:
             for response in self.portal.insist(page_no):
-                yield time.time_ns(), crawl_id, page_no, datetime.now(UTC), *response
-            if page_no >= (response.total_pages or pages[-1]) or (page_no >= pages[-1] and _reaches(response, stop)):
+                yield time.time_ns(), partition.crawl_id, page_no, datetime.now(UTC), *response
+            before, total = total, response.total_posts
+            if page_no > 1 and before and total and total < before:
+                n_returns[page_no, total] += 1
+                if n_returns[page_no, total] > self.portal.attempts:
+                    raise ConnectionError(f"The feed keeps shrinking before page {page_no}.")
+                page_no = max(page_no - math.ceil((before - total) / partition.page_size), 1)
+            elif page_no >= (response.total_pages or last) or (page_no >= last and _reaches(response, partition.stop)):
                 return
+            else:
+                page_no += 1
 
 
 def _reaches(response: Response, edited: str) -> bool:

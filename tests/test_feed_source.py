@@ -2,6 +2,8 @@
 
 import json
 from datetime import datetime, timedelta
+from itertools import chain
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,3 +83,29 @@ def test_posts_that_move_to_later_pages_during_a_batch_are_not_missed(portal):
         seen |= {one["id"] for row in reader.read(partition) for one in json.loads(row[-1])}
         portal.publish(post(2000 + 20 * turn + number, 500 + turn) for number in range(12))
     assert seen >= set(range(303))
+
+
+def rows_of_one_batch(fetch):
+    source = FeedSource({"max_connections": "3"})
+    source.fetch = fetch
+    reader = source.streamReader(None)
+    return chain.from_iterable(map(reader.read, reader.partitions(reader.initialOffset(), reader.latestOffset())))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_posts_that_deletions_move_to_earlier_pages_are_not_missed(portal, seed):
+    random, seen = Random(seed), set()
+    for turn, row in enumerate(rows_of_one_batch(portal.fetch)):
+        seen |= {one["id"] for one in json.loads(row[-1])}
+        for post_id in random.sample(sorted(portal.posts), random.choice([0] * 8 + [1, 2, 13])):
+            del portal.posts[post_id]
+        portal.publish([post(2000 + turn, 500 + turn)] * (random.random() < 0.3))
+    assert seen >= portal.posts.keys() & range(303)
+
+
+def test_a_page_that_always_counts_fewer_posts_fails_the_batch(portal):
+    def fetch(page_no):
+        return portal.fetch(page_no)._replace(total_posts=303 - (page_no == 7))
+
+    with pytest.raises(ConnectionError, match="shrinking before page 7"):
+        list(rows_of_one_batch(fetch))
