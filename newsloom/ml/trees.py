@@ -25,11 +25,11 @@ INDEXED_TREES = TABLES["model_trees"].schema.replace("term: string", "term: int"
 
 
 def _entries(vector: str) -> Column:
-    """``term`` and ``weight`` of the non-zero entries of a sparse or dense vector."""
+    """``term`` and ``weight`` of a sparse or dense vector's entries. Zero and NaN count as missing."""
     parts = F.unwrap_udt(vector)
     terms = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, index: index))
     entries = F.arrays_zip(terms.alias("term"), parts["values"].alias("weight"))
-    return F.filter(entries, lambda entry: entry["weight"] != 0)
+    return F.filter(entries, lambda entry: (entry["weight"] != 0) & ~F.isnan(entry["weight"]))
 
 
 class _TreeColumns(HasFeaturesCol, HasProbabilityCol, HasPredictionCol):
@@ -58,9 +58,10 @@ class BoostedTreesModel(Stage, Model, _TreeColumns):
 
 
 class BoostedTrees(Stage, Estimator, _TreeColumns, HasIdCol, HasLabelCol):
-    """Fits softmax-boosted trees to vectors without negative entries and labels from 0 to ``numClasses - 1``.
+    """Fits softmax-boosted trees to vectors, such as TF-IDF or embeddings, and labels from 0 to ``numClasses - 1``.
 
-    Rows with null features or any other label are skipped. The tunable parameters are those of ``BoostingSettings``.
+    Rows with null features or any other label are skipped; the others must differ in ``idCol``. The tunable parameters
+    are those of ``BoostingSettings``.
     """
 
     iterations = param("iterations", "trees per class", TypeConverters.toInt)
@@ -87,6 +88,8 @@ class BoostedTrees(Stage, Estimator, _TreeColumns, HasIdCol, HasLabelCol):
         features = F.transform(_entries(self.getFeaturesCol()), feature)
         labelled = dataset.where(label.isin(*range(n_classes))).select(self.getIdCol(), label.cast("int"), features)
         examples = checkpoint(labelled.toDF("id", "label", "features")).dropna(subset="features")
+        if repeated := examples.groupBy("id").count().where("count > 1").first():
+            raise ValueError(f"{self.getIdCol()} must tell the rows apart, but {repeated['count']} have {repeated.id}.")
         settings = BoostingSettings(**self.values_of(*[field.name for field in fields(BoostingSettings)]))
         store = Store(spark, folder) if (folder := self.getOrDefault("snapshotDir")) else None
         trees = fit_trees(examples, "id", n_classes, settings, store)

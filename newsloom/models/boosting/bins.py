@@ -19,12 +19,13 @@ _CELLS_PER_OCTAVE = 2048
 
 
 def sketch_weights(postings: DataFrame, row_id: str, rank_error: float = RANK_ERROR) -> DataFrame:
-    """Per ``term_id``, disjoint intervals from ``least`` to ``most`` that hold ``n`` of its positive weights.
+    """Per ``term_id``, disjoint intervals from ``least`` to ``most`` that hold ``n`` of its non-zero weights.
 
     An interval is a single weight, or holds at most twice ``rank_error`` of the term's weights.
     """
     weight = F.col("weight").cast("float").cast("double")
-    cell = F.struct("term_id", F.floor(F.log2(weight) * _CELLS_PER_OCTAVE).alias("number"))
+    number = 2 * F.floor(F.log2(F.abs(weight)) * _CELLS_PER_OCTAVE) + (weight < 0).cast("int")
+    cell = F.struct("term_id", number.alias("number"))
     gridded = postings.select(row_id, "term_id", weight.alias("weight"), cell.alias("cell"))
     interval = F.min("weight").alias("least"), F.max("weight").alias("most"), F.count("*").alias("n")
 

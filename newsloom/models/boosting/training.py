@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import sys
 from functools import partial
 from typing import NamedTuple
 
@@ -113,12 +114,12 @@ def _blocks(postings: DataFrame, cuts: DataFrame, n_blocks: int) -> RDD:
     return packed.rdd.map(lambda row: (row.block, pickle.loads(row.packed)))
 
 
-def _set_thresholds(trees: list[Tree], cuts: DataFrame) -> None:
-    """Turn the bin of every split into the weight at which it begins. Only as many cuts are fetched as are used."""
+def _set_thresholds(trees: list[Tree], cuts: DataFrame, floor: float) -> None:
+    """Turn each split's bin into the weight at which it begins, ``floor`` for the first. Only used cuts are fetched."""
     splits = [node for tree in trees for node in tree.nodes if node.term is not None]
     rows = ({"term_id": term, "bin": bin_no} for term, bin_no in {(node.term, node.threshold) for node in splits})
     used = cuts.join(F.broadcast(local_table(cuts.sparkSession, rows, "term_id bigint, bin int")), "term_id")
-    edges = used.select(F.struct("term_id", "bin"), F.zeroifnull(F.get("cuts", F.col("bin") - 1)))
+    edges = used.select(F.struct("term_id", "bin"), F.coalesce(F.get("cuts", F.col("bin") - 1), F.lit(floor)))
     weights = dict(edges.collect())
     for node in splits:
         node.threshold = weights[node.term, node.threshold]
@@ -127,7 +128,7 @@ def _set_thresholds(trees: list[Tree], cuts: DataFrame) -> None:
 def fit_trees(
     examples: DataFrame, row_id: str, n_classes: int, settings: BoostingSettings = PLAIN, store: Store | None = None
 ) -> list[Tree]:
-    """Train on checkpointed rows with a distinct id, a class code in ``label`` and positive ``features``.
+    """Train on checkpointed rows with a distinct id, a class code in ``label`` and non-zero ``features``.
 
     A feature is a struct of ``term_id``, ``doc_freq`` and ``weight``. The trees name terms by their id. Each pass is
     a Spark job, and the trees are the same however its work is divided. With a ``store``, they are saved there every
@@ -137,14 +138,18 @@ def fit_trees(
     usable = F.filter("features", lambda feature: feature["doc_freq"] >= 2 * settings.min_child_weight)
     features = examples.select(draw_order(row_id, settings.seed).alias("place"), "label", F.posexplode_outer(usable))
     postings = features.select("place", "label", "pos", "col.term_id", "col.weight")
-    n_rows, n_postings, last_term, content = postings.agg(
+    n_rows, n_postings, last_term, least, largest, content = postings.agg(
         F.count_if(F.zeroifnull("pos") == 0),
         F.count("*"),
         F.zeroifnull(F.max("term_id")),
+        F.zeroifnull(F.min("weight")),
+        F.zeroifnull(F.max(F.abs(F.col("weight").cast("float")))),
         F.sum(F.xxhash64("place", "label", "term_id", F.col("weight").cast("float")).cast("decimal(20)")),
     ).first()
     if not n_rows:
         raise ValueError("There are no training examples.")
+    if not math.isfinite(largest):
+        raise ValueError("Every weight must be a finite number in single precision.")
     cuts = checkpoint(cut_points(sketch_weights(postings.where("pos is not null"), "place"), settings.n_bins))
 
     spark = examples.sparkSession
@@ -160,5 +165,5 @@ def fit_trees(
     blocks = _blocks(postings, cuts, n_tasks * math.ceil(n_postings / n_tasks / _WEIGHTS_PER_BLOCK))
     with Passes(blocks, n_tasks) as passes:
         trees = _boost(settings, layout, passes, Snapshots.of_fit(store, (n_postings, n_classes, content), settings))
-    _set_thresholds(trees, cuts)
+    _set_thresholds(trees, cuts, floor=-sys.float_info.max if least < 0 else 0.0)
     return trees
