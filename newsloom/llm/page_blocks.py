@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 
 from newsloom.functions.text import shorten_entities
 
@@ -37,6 +38,7 @@ _UNSEEN = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "dt", "caption", "figcaption"}
+_LABELS = _HEADINGS | {"dt", "summary", "th", "td", "caption", "figcaption"}
 # Per start tag, the open elements that it ends, besides a paragraph and the head.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -48,7 +50,9 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 
-# Words with which sites commonly name the parts of a page in class, id and role attributes.
+# The attributes whose values name an element.
+_NAMING = frozenset("class id role itemprop data-testid data-component data-role data-type".split())
+# Words with which sites commonly name the parts of a page.
 NAME_HINTS = {
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar tags",
     "frame": "header masthead banner topbar footer foot copyright contentinfo legal",
@@ -66,7 +70,9 @@ TRAILING_QUALIFIERS = "open closed enabled disabled on off free"
 
 _HINT_OF_WORD = {word: hint for hint, words in NAME_HINTS.items() for word in words.split()}
 # Long words are recognised inside others too, as in commentlist or advertising.
-_STEM = re.compile("advert|sponsor|adsby|comment(?!ary|ator)|sidebar|footer|header|navbar|breadcrumb|newsletter")
+_STEM = re.compile(
+    "advert|sponsor|adsby|comment(?!ary|ator)|sidebar|footer|header|navbar|breadcrumb|newsletter|dialog(?!ue)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -74,9 +80,12 @@ _LANDMARKS = frozenset("article main nav header footer aside form dialog menu ul
 _CONTAINERS = _LANDMARKS | {"section", "body", ""}
 # On a page with fewer unlinked characters, one notice or footer can be most of the text.
 _SHORT_PAGE = 1200
+_SENTENCE = 40
 _BOXES = frozenset({"article", "div", "form", "li"})
 _CONTENT_MARKS = frozenset({"in:article", "in:main", "hint:content"})
 _PROSE_MARKS = _CONTENT_MARKS | {"in:heading", "in:table", "in:blockquote", "in:ul", "in:ol", "in:figure"}
+_ADVERT = frozenset({"hint:advert"})
+_HOMES = ("article", "main")
 
 
 @dataclass(eq=False, slots=True)
@@ -91,6 +100,7 @@ class _Element:
     parent: "_Element | None"
     own: frozenset[str]
     is_unseen: bool
+    anchor: str = ""
     marks: frozenset[str] = frozenset()
     doubted: "_Element | None" = None
     prose: float = 0.0
@@ -104,9 +114,13 @@ class Block:
     features: list[str]
 
 
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _name_marks(name: str) -> set[str]:
     """What one name suggests. In ``comment-body``, say, the second word does not mean the article."""
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    words = _words_of(name)
     stems = [stem[0] if (stem := _STEM.search(word)) else word for word in words]
     hints = {word: _HINT_OF_WORD[word] for word in stems if word in _HINT_OF_WORD}
     clutter = {word: hint for word, hint in hints.items() if hint != "content"}
@@ -122,6 +136,21 @@ def _attribute_marks(value: str) -> frozenset[str]:
     return frozenset().union(*map(_name_marks, _OWN_HEADER.sub("", value).split()))
 
 
+def _read_tag(tag: str, attributes: str) -> tuple[frozenset[str], str, bool]:
+    """What an element's names suggest, its id, and whether it is hidden. A custom element's tag is a name too."""
+    marks, anchor, is_hidden = _attribute_marks(tag if "-" in tag else ""), "", False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        anchor = value if name == "id" else anchor
+        # A heading's id, like a label of several words, only repeats the text.
+        if name in _NAMING and not (name == "id" and tag in _HEADINGS) or name == "aria-label" and " " not in value:
+            marks |= _attribute_marks(value)
+        elif name.startswith("data-"):
+            marks |= _attribute_marks(name) & _ADVERT
+        is_hidden |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value)))
+    return frozenset() if tag in ("html", "body") else marks, anchor, is_hidden
+
+
 @functools.lru_cache(maxsize=4096)
 def _clutter(marks: frozenset[str]) -> frozenset[str]:
     """The marks that speak against the article."""
@@ -169,8 +198,10 @@ class _Splitter:
 
     def open_element(self, tag: str, attributes: str) -> None:
         in_unseen_inline = self.open[-1].is_unseen and not self.holders[-1].is_unseen
-        # Like a browser, take an unknown element for part of the running text, if there is any.
-        is_inline = tag in _INLINE or tag not in _BLOCK and (self.has_text or self.holders[-1].tag in _PARAGRAPHS)
+        names, anchor, is_hidden = _read_tag(tag, attributes)
+        # Like a browser, take an unknown element for part of the running text, if there is any. Likewise an advert.
+        in_text = self.has_text or self.holders[-1].tag in _PARAGRAPHS
+        is_inline = tag in _INLINE and not names & _ADVERT or tag not in _BLOCK and in_text
         is_block = not (is_inline or tag in _UNSEEN or in_unseen_inline)
         if is_block:
             self.end_block()
@@ -182,13 +213,10 @@ class _Splitter:
         marks, is_unseen = frozenset() if outer is self.holders[-1] else outer.own, outer.is_unseen or tag in _UNSEEN
         if tag in _LANDMARKS:
             # An article's own header is a different thing from the page's.
-            marks = marks | {"in:heading" if tag == "header" and self.n_open["article"] else f"in:{tag}"}
-        for name, value in _ATTRIBUTE.findall(attributes):
-            name = name.lower()
-            if name in ("class", "id", "role", "itemprop") and tag not in ("html", "body"):
-                marks = marks | _attribute_marks(value)
-            is_unseen |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value)))
-        element = _Element(tag, self.holders[-1], marks, is_unseen)
+            marks |= {"in:heading" if tag == "header" and any(map(self.n_open.get, _HOMES)) else f"in:{tag}"}
+        if not self.n_open["thead"]:
+            marks |= names
+        element = _Element(tag, self.holders[-1], marks, is_unseen or is_hidden, anchor)
         self.open.append(element)
         self.n_open[tag] += 1
         if is_block:
@@ -224,8 +252,45 @@ def _subtree_sums(page: _Splitter, amounts: Iterable[tuple[_Element | None, floa
     return sums
 
 
-def _settle_topics(page: _Splitter, whole: Counter, unlinked: Counter) -> None:
-    """A topic word does name its element if most of the text there is in links or further boxes, not paragraphs."""
+def _read_headings(page: _Splitter) -> None:
+    """An id that spells out its element's heading names a topic, and so may a heading like 'Three comments'."""
+    opened = set()
+    for text, _, holder in page.leaves:
+        if holder.tag in _HEADINGS and (box := holder.parent) not in opened:
+            words = _words_of(text)
+            if words == _words_of(box.anchor) and set(words) - _HINT_OF_WORD.keys():
+                hints = _clutter(_attribute_marks(box.anchor))
+                box.own = box.own - hints | {mark.replace("hint:", "topic:") for mark in hints}
+            elif len(words) < 4 and "hint:comment" in _name_marks(text) - box.own:
+                box.own |= {"topic:comment"}
+        opened.update(list(takewhile(lambda element: element not in opened, _lineage(holder))))
+
+
+def _surroundings(page: _Splitter, whole: Counter) -> dict[_Element, _Element]:
+    """For each element, the nearest one above it that holds more text or is an article or the main part."""
+    root = page.elements[0]
+    around = {root: root}
+    for element in page.elements[1:]:
+        parent = element.parent
+        is_mere_wrapper = whole[parent] == whole[element] and parent.tag not in _HOMES
+        around[element] = around[parent] if is_mere_wrapper else parent
+    return around
+
+
+def _home(page: _Splitter) -> tuple[_Element | None, set[_Element]]:
+    """The article or main part around the top heading, if any, and the elements apart from it or before an ``h1``."""
+    headings = [holder for _, _, holder in page.leaves if holder.tag in ("h1", "h2")]
+    homes = {None: None}
+    for element in page.elements:
+        homes[element] = element if element.tag in _HOMES else homes[element.parent]
+    top = min(headings, key=lambda heading: (heading.tag, homes[heading] is None), default=page.elements[0])
+    if home := homes[top]:
+        return home, set(page.elements).difference(_subtree(page, home), _lineage(home))
+    return None, set(page.elements[: page.elements.index(top)]).difference(_lineage(top)) if top.tag == "h1" else set()
+
+
+def _settle_topics(page: _Splitter, whole: Counter, unlinked: Counter, apart: set[_Element]) -> None:
+    """A topic word does name its element if that is ``apart``, or most of its text is in links or further boxes."""
     topical = [element for element in page.elements if _doubts(element.own) - _clutter(element.own)]
     if not topical:
         return
@@ -238,7 +303,7 @@ def _settle_topics(page: _Splitter, whole: Counter, unlinked: Counter) -> None:
         ),
     )
     for element in topical:
-        if unlinked[element] - boxed[element] < whole[element] / 2:
+        if element in apart or unlinked[element] - boxed[element] < whole[element] / 2:
             element.own = frozenset(mark.replace("topic:", "hint:") for mark in element.own)
 
 
@@ -247,9 +312,9 @@ def _demote(element: _Element, reason: str) -> None:
     element.own = element.own - doubts | {f"far:{mark if mark.startswith('in:') else reason}" for mark in doubts}
 
 
-def _demote_bulk(page: _Splitter, unlinked: Counter) -> None:
-    """What holds most of the page's text is a wrapper, whatever its name. Only comments may outweigh an article."""
-    for element in page.elements:
+def _demote_bulk(page: _Splitter, unlinked: Counter, apart: set[_Element]) -> None:
+    """What holds most of the page's text is a wrapper, whatever its name, unless it is ``apart`` or holds comments."""
+    for element in set(page.elements) - apart:
         if 2 * unlinked[element] > max(unlinked[None], _SHORT_PAGE) and "hint:comment" not in element.own:
             _demote(element, "bulk")
 
@@ -257,19 +322,32 @@ def _demote_bulk(page: _Splitter, unlinked: Counter) -> None:
 def _demote_wrappers(densest: _Element, title: _Element) -> None:
     """What holds the densest text together with its title or with a mark of content is a wrapper."""
     above_title, is_wrapper = set(_lineage(title)) if title.tag in _HEADINGS else set(), False
+    if densest.tag == "form":
+        above_title.discard(densest)
     for element in _lineage(densest):
         is_wrapper |= bool(element.own & _CONTENT_MARKS) or element in above_title
         if is_wrapper:
             _demote(element, "wrapper")
 
 
+def _demote_house_style(page: _Splitter, title: _Element, at_home: set[_Element]) -> None:
+    """Within its article, the names around the ``h1`` mean nothing; nor anywhere there, if most text has them."""
+    names = {mark for mark in _clutter(title.marks) if mark.startswith("hint:")}
+    if names and title in at_home and title.tag == "h1":
+        sizes = [(len(text), holder) for text, _, holder in page.leaves if holder in at_home and holder is not title]
+        is_common = 2 * sum(size for size, holder in sizes if holder.marks & names) > sum(size for size, _ in sizes)
+        for element in at_home if is_common else at_home.intersection(_lineage(title)):
+            element.own -= names
+        _inherit(page)
+
+
 def _lineage(element: _Element | None) -> Iterator[_Element]:
     while element:
         yield element
         element = element.parent
 
 
-def _densest(page: _Splitter) -> _Element:
+def _densest(page: _Splitter, surroundings: dict[_Element, _Element]) -> _Element:
     """The element whose children hold the most unlinked text. Text that is marked as something else counts less."""
     for text, linked, holder in page.leaves:
         doubt = 0.3 if holder.marks & _CONTENT_MARKS and "hint:comment" not in holder.marks else 0.05
@@ -277,11 +355,13 @@ def _densest(page: _Splitter) -> _Element:
         holder.prose += weight * (1.2 if holder.tag in _CONTAINERS or holder.tag == "td" else 0.5)
         if holder.parent:
             holder.parent.prose += weight
+            # Paragraphs in a wrapper each count less for what holds them all, so it takes several to win.
+            surroundings[holder].prose += 0.6 * weight * (surroundings[holder] is not holder.parent)
     return max(page.elements, key=lambda element: element.prose)
 
 
-def _subtree(page: _Splitter, top: _Element | None) -> set[_Element]:
-    members = {top}
+def _subtree(page: _Splitter, *tops: _Element | None) -> set[_Element]:
+    members = set(tops)
     for element in page.elements[1:]:
         if element.parent in members:
             members.add(element)
@@ -298,15 +378,25 @@ def _headline(page: _Splitter) -> int | None:
     return min(headings)[-1] if headings else None
 
 
-def _signed(page: _Splitter) -> set[_Element]:
-    """The boxes that open with a name, as reader comments do: a few words that are no heading and no sentence."""
+def _threads(page: _Splitter, whole: Counter, densest: _Element) -> set[_Element]:
+    """What consists mostly of boxes that open with a name, as comments do: a few words, but no label or sentence."""
     opened, signed = set(), set()
     for text, _, holder in page.leaves:
         box = holder if holder.tag in _CONTAINERS or holder.tag in ("div", "li") else holder.parent
-        if box not in opened and holder.tag not in _HEADINGS and text.count(" ") < 3 and text[-1] not in ".!?":
+        if box not in opened and holder.tag not in _LABELS and text.count(" ") < 3 and text[-1] not in ".!?":
             signed.add(box)
         opened |= {holder, holder.parent}
-    return signed & {holder.parent for _, _, holder in page.leaves}
+    sizes = Counter()
+    for box in signed & {holder.parent for _, _, holder in page.leaves}:
+        sizes[box.parent] += whole[box]
+    # One such box that holds the densest text is rather an article with a byline.
+    if densest in signed and sizes[densest.parent] == whole[densest]:
+        del sizes[densest.parent]
+    return _subtree(page, *[top for top, size in sizes.items() if top and 3 * size > 2 * whole[top]])
+
+
+def _known(tag: str) -> str:
+    return tag if tag in _BLOCK else "div"
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -315,29 +405,39 @@ def page_blocks(html: str) -> list[Block]:
     page.read(html)
     unlinked = _subtree_sums(page, ((holder, len(text) * (1 - linked)) for text, linked, holder in page.leaves))
     whole = _subtree_sums(page, ((holder, len(text)) for text, _, holder in page.leaves))
-    _settle_topics(page, whole, unlinked)
-    _demote_bulk(page, unlinked)
+    surroundings, (home, apart) = _surroundings(page, whole), _home(page)
+    _read_headings(page)
+    _settle_topics(page, whole, unlinked, apart)
+    _demote_bulk(page, unlinked, apart)
     _inherit(page)
-    densest, headline = _densest(page), _headline(page)
+    headline, at_home = _headline(page), _subtree(page, home)
     title = page.elements[0] if headline is None else page.leaves[headline][2]
-    title_box = title.parent.parent if title.parent and title.parent.tag == "header" else title.parent
+    _demote_house_style(page, title, at_home)
+    densest, title_box = _densest(page, surroundings), surroundings[title]
+    title_box = title.parent if title_box.tag in ("body", "") else title_box
+    title_box = surroundings[title_box] if title_box and title_box.tag == "header" else title_box
     dense, near_dense, titled = (_subtree(page, top) for top in (densest, densest.parent, title_box))
     _demote_wrappers(densest, title)
     _inherit(page)
     on_page = _CONTENT_MARKS & (densest.marks | title.marks)
-    signed = _signed(page)
-    threads = {box.parent for box in signed}
+    threads, above_densest = _threads(page, whole, densest), set(_lineage(densest))
+    n_long = Counter(holder.parent for text, linked, holder in page.leaves if len(text) * (1 - linked) > _SENTENCE)
     blocks, previous, openers = [], None, {}
     for place, (text, linked, holder) in enumerate(page.leaves):
         marks, around = holder.marks, holder if whole[holder] > len(text) else holder.parent
+        follows_inset = previous is not None and previous.doubted is not None and holder.doubted is None
         features = [
             *marks,
             *[f"outside:{mark}" for mark in on_page - marks],
-            f"signed:{holder in signed or holder.parent in signed}:{holder.parent in threads and holder not in dense}",
+            f"thread:{holder in threads}",
+            f"paragraphs:{holder.doubted is None and holder in dense and min(n_long[holder.parent], 3)}",
+            f"resumes:{follows_inset and (previous in dense and holder in dense, {previous, holder} <= at_home)}",
+            f"home:{holder in at_home and (home.tag, bool(_clutter(marks)) or holder in threads)}",
+            f"apart:{holder in apart and (home and home.tag, holder in dense)}",
             f"cluttered:{bool(_clutter(marks))}",
             f"title:{title.tag}:{headline is not None and (place > headline) - (place < headline)}:{holder in titled}",
             f"region:{holder in dense}:{holder in near_dense}:{holder in titled}",
-            f"tag:{'div' if holder.tag in _CONTAINERS else holder.tag}",
+            f"tag:{'div' if holder.tag in _CONTAINERS else _known(holder.tag)}",
             f"parent:{holder.parent and holder.parent.tag}",
             f"densest:{holder in dense}:{bool(on_page)}",
             f"undoubted:{holder.doubted is None and (holder in dense, holder in titled, bool(marks & _CONTENT_MARKS))}",
@@ -352,11 +452,16 @@ def page_blocks(html: str) -> list[Block]:
         ]
         if box := holder.doubted:
             kind, share = "named" if _clutter(box.own) else "topical", unlinked[box] / (unlinked[None] or 1)
-            opener, is_inset = openers.setdefault(box, holder.tag), box.parent in titled or box.parent in dense
+            kind = "comment" if "hint:comment" in box.own else kind
+            if box not in openers:
+                openers[box] = holder.tag, bool(box.anchor or holder.tag in _HEADINGS and _name_marks(text) & box.own)
+            (opener, is_announced), is_inset = openers[box], box.parent in titled or box.parent in dense
             features += [
-                f"{kind}:share:{round(4 * share)}",
+                f"{kind}:share:{box in above_densest and holder not in apart and round(4 * share)}",
+                f"{kind}:title:{holder is title and (box.parent is densest, whole[box] == len(text))}",
+                f"{kind}:announced:{kind == 'topical' and is_announced and is_inset}",
                 f"{kind}:inset:{is_inset}:{bool(box.parent.marks & _CONTENT_MARKS)}:{bool(box.own & _CONTENT_MARKS)}",
-                f"{kind}:shape:{box.tag}:{opener}",
+                f"{kind}:shape:{_known(box.tag)}:{_known(opener)}",
             ]
         blocks.append(Block(text, features))
         previous = holder

@@ -1,6 +1,6 @@
 """Labelled pages for a first extraction model, for crawls that nobody has labelled yet.
 
-The model reads the shape of a page and never its words, so invented words in varied layouts are enough to teach it.
+The model reads the shape of a page and hardly its words, so invented words in varied layouts are enough to teach it.
 A layout marks its parts by semantic tags, by class names, or not at all. It also misleads as real sites do: articles
 and their wrappers carry names of clutter, and sections are named after topics that sound like clutter.
 """
@@ -22,6 +22,10 @@ _WORDS = "a of the and river stone market window garden letter number season nei
 _CLUTTER = [hint for hint in NAME_HINTS if hint != "content"]
 _TAGS = {"menu": "nav", "top": "header", "bottom": "footer", "side": "aside", "form": "form"}
 _HINTS = {"top": "frame", "bottom": "frame", "form": "notice"}
+# How often each kind of passage occurs in an article, and the two parts of those that explain a term.
+_PASSAGES = {"text": 30, "heading": 3, "list": 2, "quote": 2}
+_PASSAGES |= dict.fromkeys(["code", "table", "figure", "note", "dl", "details"], 1)
+_PAIRS = {"dl": ("dt", "dd"), "details": ("summary", "p")}
 
 
 class Layout:
@@ -30,6 +34,7 @@ class Layout:
     def __init__(self, seed: int):
         self.random, self.lines = random.Random(seed), []
         self.by_tags, self.by_names = self.random.choice([(1, 1), (1, 1), (1, 0.5), (0.5, 1), (0, 1), (0, 0.8), (0, 0)])
+        self.n_wrappers = self.random.choice([0] * 12 + [1, 2])
         kinds = ["top", "menu", "notice", "advert", "side", "form"]
         before = self._some(dict(zip(kinds, [0.7, 0.8, 0.3, 0.5, 0.25, 0.15])))
         centre = self._article() + self._some({"advert": 0.25, "side": 0.3, "comment": 0.45, "form": 0.2})
@@ -45,6 +50,8 @@ class Layout:
             body = self._wrap("div", self.random.choice(["content", None, None]), body, may_mislead=True)
         if self._chance(0.03):
             body = self._wrap("form", None, body)
+        elif self._chance(0.03):
+            body = centre
         self.html = f"<html><head><title>{self._phrase(2, 8)}</title></head><body>{body}</body></html>"
 
     def _chance(self, probability: float) -> bool:
@@ -82,13 +89,20 @@ class Layout:
 
     def _clutter(self, kind: str) -> str:
         level = self.random.choice("1234" if kind == "top" else "234")
-        inner = f"<h{level}>{self._phrase(1, 4)}</h{level}>" * self._chance(0.1 if kind in ("menu", "advert") else 0.4)
+        heading = "Comments" if kind == "comment" and self._chance(0.5) else self._phrase(1, 4)
+        inner = f"<h{level}>{heading}</h{level}>" * self._chance(0.1 if kind in ("menu", "advert") else 0.4)
         if kind == "comment":
             tag = self.random.choice(["div", "div", "li", "article" if self.by_tags else "div"])
             author = self.random.choice(['<a href="/">{}</a>', "<b>{}</b>", "<p>{}</p>", ""])
             kind = None if author and self._chance(0.4) else kind
             for _ in range(self.random.randint(1, 5)):
                 inner += self._wrap(tag, kind, f"{author.format(self._phrase(1, 2))}<p>{self._phrase(4, 90)}</p>")
+        elif kind == "top" and self._chance(0.15):
+            inner = f"<h1>{self._phrase(1, 3)}</h1>"
+        elif kind == "side" and self._chance(0.2):
+            for _ in range(self.random.randint(2, 4)):
+                teaser = f'<h3><a href="/">{self._phrase(3, 8)}</a></h3>{self._prose(8, 30)}'
+                inner += self._wrap("article" if self.by_tags else "div", None, teaser)
         elif kind in ("menu", "side"):
             has_prose = kind == "side" and self._chance(0.5)
             inner += self._prose(5, 60) * has_prose + self._links(3 if kind == "menu" else 9) * self._chance(0.9)
@@ -108,8 +122,18 @@ class Layout:
         self.lines.append(f"{link} {text}{stop}".strip())
         return f'<{tag}><a href="/">{escape(link)}</a> {escape(text)}{stop}</{tag}>' + "<br><br>" * (tag == "font")
 
+    def _wrapped(self, html: str) -> str:
+        """Some site builders put every part of an article in boxes of its own."""
+        return "<div>" * self.n_wrappers + html + "</div>" * self.n_wrappers
+
     def _passage(self, paragraph: str) -> str:
-        kind = self.random.choices(["text", "heading", "list", "quote", "code", "table"], [30, 3, 2, 2, 1, 1])[0]
+        (kind,) = self.random.choices(list(_PASSAGES), list(_PASSAGES.values()))
+        if kind == "figure":
+            return f"<figure><img>{self._line('figcaption', 2, 20)}</figure>"
+        if kind == "note":
+            return f"<div>{self._line('b', 1, 3)}{self._line('p', 8, 40)}</div>"
+        if kind in _PAIRS:
+            return f"<{kind}>{self._line(_PAIRS[kind][0], 1, 6)}{self._line(_PAIRS[kind][1], 3, 60)}</{kind}>"
         if kind == "heading":
             return self._line(self.random.choice(["h2", "h3", "h4"]), 1, 8)
         if kind == "list":
@@ -122,27 +146,41 @@ class Layout:
             return f"<blockquote>{self._line(self.random.choice(['p', 'span']), 3, 50)}</blockquote>"
         return self._line("pre" if kind == "code" else paragraph, *self.random.choice([(1, 30), (10, 150), (20, 150)]))
 
+    def _topic(self) -> tuple[str, str]:
+        """The id and the heading of a section whose topic sounds like clutter."""
+        if self._chance(0.6):
+            return self._word_of(TOPIC_WORDS), self._line(self._word_of("h2 h2 h3"), 1, 3)
+        words = self._word_of(NAME_HINTS[self.random.choice(_CLUTTER)]), self.random.choice(_WORDS)
+        self.lines.append(" ".join(words))
+        return "-".join(words), f"<h2>{self.lines[-1]}</h2>"
+
     def _article(self) -> str:
-        if self._chance(0.04):
-            return ""
+        if self._chance(0.06):
+            return self._some({"form": 0.5})
         tag = self.random.choice(["article"] * 4 + ["main"]) if self._chance(self.by_tags) else "div"
         title = self._line(self.random.choice(["h1"] * 3 + ["h2"]), 1, 12) if self._chance(0.85) else ""
-        if title and tag == "article" and self._chance(0.25):
-            title = f"<header>{title}</header>"
+        if title:
+            title = self._wrapped(title + (self._line("p", 2, 8) if self._chance(0.1) else ""))
+            if self._chance(0.08 if tag == "div" else 0.25):
+                title = f'<div class="header">{title}</div>' if tag == "div" else f"<header>{title}</header>"
         paragraph, sections = self.random.choice(["p"] * 7 + ["div", "div", "font"]), []
         for _ in range(self.random.choice([1, 1, 1, 2, 3])):
-            insets = {"advert": 0.05, "side": 0.03, "notice": 0.02, "form": 0.01} if self.by_names == 1 else {}
+            insets = {"advert": 0.08, "side": 0.03, "notice": 0.02, "form": 0.01} if self.by_names == 1 else {}
             n_passages = self.random.choice([1, 2, 3, 5, 8, 12])
-            sections.append("".join(self._passage(paragraph) + self._some(insets) for _ in range(n_passages)))
+            passages = (self._wrapped(self._passage(paragraph)) + self._some(insets) for _ in range(n_passages))
+            sections.append("".join(passages))
         if self._chance(0.35):
             hint = self.random.choice(["content", None])
             sections = [self._wrap(self._word_of("div section"), hint, own, len(sections) == 1) for own in sections]
-        if (title or tag == "article") and self._chance(0.15):
-            heading = self._line(self._word_of("h2 h2 h3"), 1, 3)
+        if (title or tag == "article") and self._chance(0.2):
+            anchor, heading = self._topic()
             passages = "".join(self._passage("p") for _ in range(self.random.randint(1, 4)))
-            sections.append(f'<section id="{self._word_of(TOPIC_WORDS)}">{heading}{passages}</section>')
-        ending = self._some({"bottom": 0.1, "menu": 0.1, "comment": 0.15}) if self.by_names == 1 else ""
-        return self._wrap(tag, "content", title + "".join(sections) + ending, may_mislead=True)
+            sections.append(f'<section id="{anchor}">{heading}{passages}</section>')
+        ending = self._some({"bottom": 0.1, "menu": 0.1, "comment": 0.25}) if self.by_names == 1 else ""
+        banner = ""
+        if title.startswith("<h1") and tag == "div" and len(sections) == 1 and self._chance(0.25):
+            banner, title = self._wrap("div", None, title), ""
+        return banner + self._wrap(tag, "content", title + "".join(sections) + ending, may_mislead=True)
 
 
 def starter_pages(spark: SparkSession, n_layouts: int = N_LAYOUTS) -> DataFrame:
