@@ -104,7 +104,7 @@ class _Scanner:
             self.automaton.add_word(keyword, own_uses)
         self.automaton.make_automaton()
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def spans(self, text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
         hits = ((last - back, number) for last, uses in self.automaton.iter(_fold(text)) for back, number in uses)
         found, resume_at = [], [0] * len(self.rules)
         for start, number in hits:
@@ -112,7 +112,8 @@ class _Scanner:
                 rule, group = self.rules[number], match.re.groups
                 resume_at[number] = match.end()
                 if len(match[group]) >= rule.min_length and (rule.is_valid is None or rule.is_valid(match[group])):
-                    found.append((match.start(group), number, match.end(group)))
+                    first, end = match.span(0 if whole_matches else group)
+                    found.append((first, number, end))
         return [(self.rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
@@ -125,12 +126,13 @@ def _masked(text: str, spans: list[tuple[str, int, int]], placeholder: str) -> s
     return "".join([*pieces, text[covered:]])
 
 
-def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and the ``spans`` (kind, start, end) of the secrets in every row's whole text.
 
     Spans count code points, exclude their end, and are ordered by start and then as the rules are. The secrets
     themselves are not returned. Matches of one rule are leftmost and do not overlap, and one that fails its length
-    or checksum is dropped; different rules may cover the same text.
+    or checksum is dropped; different rules may cover the same text. With ``whole_matches``, a span covers all that
+    its rule matched, such as the name before an assigned value, and not just the secret.
 
     Rows are scanned one by one, so null and repeated ids pass through. Null and empty texts have no spans, and an
     empty table gives no rows. Other columns are ignored, whatever their names.
@@ -140,7 +142,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(rules)
         for batch in texts:
-            yield pa.array([scanner.spans(text.as_py()) for text in batch], _SPANS)
+            yield pa.array([scanner.spans(text.as_py(), whole_matches) for text in batch], _SPANS)
 
     ship_package(docs.sparkSession)
     return ids_and_texts(docs).select("doc_id", scan("text").alias("spans"))

@@ -19,9 +19,9 @@ SEARCHES = [
 ]
 
 
-def searched(text):
+def searched(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in SEARCHES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -115,7 +115,7 @@ def test_the_query(spark, sample_dir):
         return sum(int("0246813579"[int(a)]) + int(b) for a, b in zip(number[::2], number[1::2])) % 10 == 0
 
     def digest(doc_id, text):
-        spans = searched(text)
+        spans = searched(text, whole_matches=True)
         cards = [("card", *match.span()) for match in re.finditer(r"\b[2-6]\d{15}\b", text) if is_card(match[0])]
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind, *_ in SEARCHES}
         base = hashlib.sha256(listed(spans).encode()).hexdigest()
@@ -124,3 +124,13 @@ def test_the_query(spark, sample_dir):
     expected = [digest(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     assert any(row["spans"] for row in expected)
     assert_rows(queries.secret_spans(spark, sample_dir), expected, ["doc_id"])
+
+
+def test_the_query_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = {1: f"\U0001f600 Token = '{'ab' * 12}'", 2: "password: short", 3: f"{'0' * 23}api_key=AKIA{'Z' * 16}"}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {1: "assign:2:35,hex:11:35", 2: "", 3: "hex:0:24,assign:23:51,access:31:51"}
+    found = queries.secret_spans(spark, str(tmp_path))
+    assert keyed(found, "doc_id", "spans") == expected
+    digests = {doc_id: hashlib.sha256(listed.encode()).hexdigest() for doc_id, listed in expected.items()}
+    assert keyed(found, "doc_id", "base_sha256") == digests
