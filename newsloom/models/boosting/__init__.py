@@ -2,10 +2,13 @@
 
 MLlib's boosted trees are binary and have no leaf penalties, so training is done here. The weights are binned by the
 quantiles of their own term and packed once. Iterations then follow one another: each computes its rows' derivatives,
-and its trees grow together, a level per pass. In a pass, partitions sum the derivatives of their rows by node, term
-and bin; a shuffle by term brings those sums together; and each shard of terms reports its best split per node. Only
-the smaller child of a split is summed from rows. A shard gets the other by subtraction from the parent's histogram,
-which it keeps from the pass before.
+and its trees grow together, a level per pass, in which each shard of terms reports its best split per node.
+
+For most terms a histogram is about as large as the postings themselves, so those are lent to the term's shard once.
+The shard keeps a copy of the margins of the rows that have its terms, and a pass sends it one bit per row and tree.
+Only for very common terms do partitions sum the derivatives of their rows by node and bin, and shuffle the sums.
+They do so for the smaller child of a split. A shard gets the other by subtraction from the parent's histogram, which
+it keeps from the pass before.
 """
 
 from newsloom.models.boosting.settings import PLAIN, REGULARIZED, BoostingSettings
