@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from newsloom.functions.batches import sliced_udf
 from newsloom.functions.text import python_strings
 
 # Gives the vocabulary on an executor, for example ``lambda: tiktoken.get_encoding("cl100k_base")``.
@@ -63,4 +63,4 @@ def with_token_count(text: Column | str, encoding: EncodingLoader = byte_bpe_50k
         counts = pa.array(np.diff(tokens_before[first_pieces]), mask=np.asarray(texts.is_null()))
         return pa.StructArray.from_arrays([texts, counts], ["text", "n_tokens"])
 
-    return F.arrow_udf(count_tokens, "text string, n_tokens bigint")(text)
+    return sliced_udf(count_tokens, "text string, n_tokens bigint")(text)

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.batches import sliced_udf
+
 # What precedes the title and the body in the text that all models read.
 TITLE_PREFIX = "Título: "
 CONTENT_PREFIX = "; Conteúdo: "
@@ -100,7 +102,7 @@ def _rewrite(text: Column | str, rewrite: Callable[[str], str]) -> Column:
     def rewrite_texts(texts: pa.Array) -> pa.Array:
         return pa.array([None if one is None else rewrite(one) for one in python_strings(texts)], pa.string())
 
-    return F.arrow_udf(rewrite_texts, "string")(text)
+    return sliced_udf(rewrite_texts, "string")(text)
 
 
 def split_with(text: Column | str, split: Callable[[str], list[str]]) -> Column:
@@ -116,7 +118,7 @@ def split_with(text: Column | str, split: Callable[[str], list[str]]) -> Column:
         pieces = pieces.take(distinct.indices)
         return pa.ListArray.from_arrays(pieces.offsets.take(stretches.offsets), pieces.values, mask=texts.is_null())
 
-    return F.arrow_udf(split_texts, "array<string>")(text)
+    return sliced_udf(split_texts, "array<string>")(text)
 
 
 def join_with_spaces(pieces: Column) -> Column:
@@ -125,7 +127,7 @@ def join_with_spaces(pieces: Column) -> Column:
     def join_pieces(lists: pa.Array) -> pa.Array:
         return pc.binary_join(lists, pa.scalar(" ", lists.type.value_type))
 
-    return F.arrow_udf(join_pieces, "string")(pieces)
+    return sliced_udf(join_pieces, "string")(pieces)
 
 
 def has_text(title: str = "title", content: str = "content") -> Column:
