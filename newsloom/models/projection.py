@@ -7,8 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from newsloom.functions.batches import sliced_udf
 from newsloom.functions.vectors import from_matrix, to_matrix
 from newsloom.models.blocks import Blocks, summarize_rows
 
@@ -92,7 +92,7 @@ class Projection:
         def project(vectors: pa.Array) -> pa.Array:
             return from_matrix(self.points(vectors))
 
-        return F.arrow_udf(project, "array<double>")(vector)
+        return sliced_udf(project, "array<double>")(vector)
 
 
 class PrincipalComponents(NamedTuple):

@@ -40,6 +40,12 @@ def test_slices_are_bounded_unless_they_are_one_row_and_keep_columns_in_step(mon
     assert pa.concat_arrays([own for own, _ in parts]) == texts
 
 
+def test_vectors_are_projected_a_slice_at_a_time(in_process, matrix):
+    with patch.object(Projection, "points", autospec=True, side_effect=Projection.points) as points:
+        assert PROJECTION.apply(from_matrix(matrix)).to_pylist() == (matrix[:, :2] / 2).tolist()
+    assert max(call.args[1].nbytes for call in points.call_args_list) <= batches.SLICE_BYTES
+
+
 def test_counting_tokens_takes_less_memory_than_the_batch(in_process):
     article = "um dia de sol " * 100
     texts, n_tokens = pa.array([article] * 16_000 + [None] * 8000), len(byte_bpe_50k().encode_ordinary(article))
