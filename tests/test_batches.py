@@ -46,6 +46,13 @@ def test_vectors_are_projected_a_slice_at_a_time(in_process, matrix):
     assert max(call.args[1].nbytes for call in points.call_args_list) <= batches.SLICE_BYTES
 
 
+def test_texts_are_split_a_slice_at_a_time(in_process):
+    texts = pa.array(["Um texto, 12 vezes " * 100, None, ""] * 2000)
+    with patch.object(pc, "ascii_split_whitespace", side_effect=pc.ascii_split_whitespace) as split:
+        assert text.words(texts) == pa.array([["um", "texto", "vezes"] * 100, None, []] * 2000)
+    assert max(call.args[0].nbytes for call in split.call_args_list) <= batches.SLICE_BYTES
+
+
 def test_counting_tokens_takes_less_memory_than_the_batch(in_process):
     article = "um dia de sol " * 100
     texts, n_tokens = pa.array([article] * 16_000 + [None] * 8000), len(byte_bpe_50k().encode_ordinary(article))
