@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.categories import CLUSTER_CLASSES
+from newsloom.functions.batches import sliced_udf
 from newsloom.functions.scores import class_name
 from newsloom.models.projection import Projection
 from newsloom.small_tables import fetch_at_most
@@ -43,7 +44,7 @@ class ClusterModel:
             fields = [distances.argmin(axis=0).astype(np.int32), distances.min(axis=0)]
             return pa.StructArray.from_arrays(fields, ["cluster", "distance"])
 
-        return F.arrow_udf(nearest_centroid, "cluster int, distance double")(vector)
+        return sliced_udf(nearest_centroid, "cluster int, distance double")(vector)
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Add the ``cluster`` and ``distance`` of ``embedding``, and its principal coordinates if there are any."""

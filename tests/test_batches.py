@@ -64,3 +64,10 @@ def test_counting_tokens_takes_less_memory_than_the_batch(in_process):
     assert peak < texts.nbytes
     assert counted.field("text") == texts
     assert counted.field("n_tokens").to_pylist() == [n_tokens] * 16_000 + [None] * 8000
+
+
+def test_vectors_are_assigned_a_slice_at_a_time(in_process, matrix):
+    model = ClusterModel(PROJECTION, np.array([[-1.0, 0], [1, 0]]))
+    with patch.object(Projection, "points", autospec=True, side_effect=Projection.points) as points:
+        assert model.nearest(from_matrix(matrix)).field("cluster").to_pylist() == (matrix[:, 0] > 0).tolist()
+    assert max(call.args[1].nbytes for call in points.call_args_list) <= batches.SLICE_BYTES
