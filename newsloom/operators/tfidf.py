@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from newsloom.functions.batches import sliced_udf
 from newsloom.functions.text import python_strings, terms
 from newsloom.operators.joins import join_by_id, salted_join
 from newsloom.operators.ordering import number_rows, top_per_group
@@ -127,13 +128,13 @@ class Vectorizer:
             return _weigh(term_lists, found, pa.concat_tables([common, others]), fields)
 
         if is_complete:
-            return documents.withColumn(name, F.arrow_udf(weigh_terms, features_type)(terms(text)))
+            return documents.withColumn(name, sliced_udf(weigh_terms, features_type)(terms(text)))
         documents = checkpoint(documents)
-        rare = F.arrow_udf(unshared_terms, "array<string>")(terms(text)).alias("rare")
+        rare = sliced_udf(unshared_terms, "array<string>")(terms(text)).alias("rare")
         wanted = checkpoint(documents.select(row_id, rare)).select(row_id, F.explode("rare").alias("term"))
         entries = salted_join(wanted, self.vocabulary, "term", "inner", salt_by=row_id)
         per_document = entries.groupBy(row_id).agg(F.collect_set(F.struct(*self.vocabulary.columns)).alias("fetched"))
-        features = F.arrow_udf(weigh_with_fetched, features_type)(terms(text), "fetched")
+        features = sliced_udf(weigh_with_fetched, features_type)(terms(text), "fetched")
         return join_by_id(documents, per_document, row_id, "left").withColumn(name, features).drop("fetched")
 
 

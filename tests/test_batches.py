@@ -71,3 +71,14 @@ def test_vectors_are_assigned_a_slice_at_a_time(in_process, matrix):
     with patch.object(Projection, "points", autospec=True, side_effect=Projection.points) as points:
         assert model.nearest(from_matrix(matrix)).field("cluster").to_pylist() == (matrix[:, 0] > 0).tolist()
     assert max(call.args[1].nbytes for call in points.call_args_list) <= batches.SLICE_BYTES
+
+
+def test_terms_are_weighed_a_slice_at_a_time(spark):
+    vocabulary = local_table(spark, [{"term": "um", "idf": 3}, {"term": "sol", "idf": 4}], "term string, idf double")
+    with patch.object(F, "arrow_udf", side_effect=F.arrow_udf) as made:
+        tfidf.Vectorizer(vocabulary).with_features(local_table(spark, [], "id int, normalized string"), "id")
+    (weigh_terms,) = (call.args[0] for call in made.call_args_list if call.args[0].__name__ == "weigh_terms")
+    with patch.object(tfidf, "_weigh", side_effect=tfidf._weigh) as weigh:
+        features = weigh_terms(pa.array([["um", "dia", "sol"] * 100] * 3000))
+    assert features.to_pylist() == [[{"term": "um", "weight": 0.6}, {"term": "sol", "weight": 0.8}]] * 3000
+    assert max(call.args[0].nbytes for call in weigh.call_args_list) <= batches.SLICE_BYTES
