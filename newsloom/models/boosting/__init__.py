@@ -8,7 +8,7 @@ For most terms a histogram is about as large as the postings themselves, so thos
 The shard keeps a copy of the margins of the rows that have its terms, and a pass sends it one bit per row and tree.
 Only for very common terms do partitions sum the derivatives of their rows by node and bin, and shuffle the sums.
 They do so for the smaller child of a split. A shard gets the other by subtraction from the parent's histogram, which
-it keeps from the pass before.
+it keeps from the pass before. How it gets by without reading all lent postings for every node is told in ``trunks``.
 """
 
 from newsloom.models.boosting.settings import PLAIN, REGULARIZED, BoostingSettings
