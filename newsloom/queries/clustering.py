@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import files
-from newsloom.functions.text import plain_text
+from newsloom.functions.text import combined, plain_text
 from newsloom.models import kmeans
 from newsloom.models.clustering import ClusterModel, listed_models
 from newsloom.models.silhouette import row_silhouettes, sampled_silhouettes
@@ -317,7 +317,7 @@ def cluster_top_terms(spark: SparkSession, data_dir: str, store_dir: str | None
     """A word cloud per cluster, so that a person can name it from all of its articles."""
     inputs = Inputs(spark, data_dir, store_dir)
     articles = join_by_id(inputs.spread("articles"), kmeans_assign(spark, data_dir, store_dir), "doc_id", "left")
-    return word_cloud.top_terms_per_group(articles, plain_text(), inputs.read("stop_words"), "cluster")
+    return word_cloud.top_terms_per_group(articles, combined(), inputs.read("stop_words"), "cluster", is_html=True)
 
 
 def categorize_corpus(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

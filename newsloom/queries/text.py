@@ -63,7 +63,7 @@ def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the corpus's word cloud: its 200 commonest terms."""
     inputs = Inputs(spark, data_dir)
-    return word_cloud.top_terms(inputs.spread("articles"), text.plain_text(), inputs.read("stop_words"))
+    return word_cloud.top_terms(inputs.spread("articles"), text.combined(), inputs.read("stop_words"), is_html=True)
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text and vector functions work through a large batch in slices, with the results of the whole."""
 
 import tracemalloc
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
@@ -14,7 +15,7 @@ from newsloom.functions.bpe import byte_bpe_50k, with_token_count
 from newsloom.functions.vectors import from_matrix
 from newsloom.models.clustering import ClusterModel
 from newsloom.models.projection import Projection
-from newsloom.operators import tfidf
+from newsloom.operators import tfidf, word_cloud
 from newsloom.small_tables import local_table
 
 PROJECTION = Projection(np.zeros(256), np.full(256, 2.0), np.eye(256)[:2])
@@ -82,3 +83,15 @@ def test_terms_are_weighed_a_slice_at_a_time(spark):
         features = weigh_terms(pa.array([["um", "dia", "sol"] * 100] * 3000))
     assert features.to_pylist() == [[{"term": "um", "weight": 0.6}, {"term": "sol", "weight": 0.8}]] * 3000
     assert max(call.args[0].nbytes for call in weigh.call_args_list) <= batches.SLICE_BYTES
+
+
+def test_counting_words_holds_less_than_the_batch_of_long_articles():
+    texts = ["<p>Um dia de sol</p> " * 10_000] * 150 + [None]
+    batch = pa.record_batch({"text": texts, "group": [7, None, 7] * 50 + [1]})
+    before, held, counts = pa.total_allocated_bytes(), [], Counter()
+    for counted in word_cloud._count_words(True, [batch]):
+        held.append(pa.total_allocated_bytes() - before)
+        counts.update({(row["group"], row["word"]): row["count"] for row in counted.to_pylist()})
+    assert max(held) < batch.nbytes / 10
+    words = "um", "dia", "de", "sol"
+    assert counts == {(group, word): n for group, n in ((7, 1_000_000), (None, 500_000)) for word in words}
