@@ -1,6 +1,7 @@
 """Jobs that hand their outputs to each other through one store."""
 
 import json
+import threading
 from collections import Counter
 from itertools import permutations
 
@@ -9,7 +10,7 @@ import pytest
 
 from newsloom.models.clustering import ClusterModel
 from newsloom.operators.embedding import HashingEncoder
-from newsloom.plans import comparison, unsupervised
+from newsloom.plans import comparison, supervised, unsupervised
 from newsloom.queries import classification, clustering, features, ingest, workflows
 from newsloom.sources.store import NotPublishedError
 from tests import awkward_tables, brute_force
@@ -143,3 +144,17 @@ def test_retrained_models_score_the_corpus_and_also_run_alone(spark, sample_dir,
 def test_stored_variance_needs_a_reduced_model(spark, tmp_path):
     with pytest.raises(NotPublishedError, match="kmeans_pca"):
         features.stored_pca_variance(spark, write_tables(tmp_path, {}))
+
+
+def test_retraining_clusters_while_the_classifiers_learn(spark, awkward_dir, store, monkeypatch):
+    both_running = threading.Barrier(2, timeout=120)
+
+    def meet_and_stop(*_, **__):
+        both_running.wait()
+        raise ConnectionError("stopped")
+
+    for approach in (supervised, unsupervised):
+        monkeypatch.setattr(approach, "training_stages", meet_and_stop)
+    with pytest.raises(ConnectionError):
+        workflows.retrain_and_categorize(spark, awkward_dir, store.root)
+    assert not store.versions("runs/retrain_and_categorize")
