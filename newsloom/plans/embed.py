@@ -106,17 +106,21 @@ def _reconcile(wanted: DataFrame, logged: DataFrame) -> tuple[DataFrame, DataFra
     return lookup(wanted, lacking, "doc_id", "left_semi", salt_by="doc_id"), outdated
 
 
-def _complete(wanted: DataFrame, text: str, store: Store, model: EmbeddingModel, name: str) -> DataFrame:
+def _complete(
+    wanted: DataFrame, text: str, store: Store, model: EmbeddingModel, name: str, n_texts: int | None = None
+) -> DataFrame:
     """Publish the staged rows, each with its own ``embedding`` or else the model's for its ``text``, and an ``error``.
 
+    A row holds either a vector or a text. Given ``n_texts``, the number of the latter, a first run need not count them.
     One job sends all that is lacking, in as many tasks as the model allows requests or else the cluster has room for.
     """
     commits, tables = CommitLog(store, f"logs/{name}"), {}
     if commits.exists():
         wanted, tables["outdated"] = _reconcile(wanted, commits.read())
+        n_texts = None
     ready = wanted.where("embedding is not null").withColumn("error", F.lit(None).cast("string"))
-    run, pending = commits.begin(ready.drop(_UNSTORED_TEXT)), wanted.where("embedding is null").drop("embedding")
-    if n_requests := math.ceil(pending.count() / model.requests.max_texts):
+    run, pending = commits.begin(ready.drop(_UNSTORED_TEXT)), wanted.where(F.isnotnull(text)).drop("embedding")
+    if n_requests := math.ceil((pending.count() if n_texts is None else n_texts) / model.requests.max_texts):
         n_tasks = min(n_requests, model.max_requests or parallelism(store.spark))
         in_order = pending.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
         new_sender = partial(Sender, model.encoder, model.requests, text, "n_tokens")
@@ -157,15 +161,18 @@ def backfill_embeddings(
     store: Store,
     model: EmbeddingModel = OFFLINE_MODEL,
     name: str = "article_embeddings",
+    reuse_if: Column | bool = True,
 ) -> DataFrame:
     """Complete the stored ``vectors`` to one per fitting article: ``doc_id, origin, billed_tokens, embedding``.
 
     A stored vector always replaces what an earlier run wrote. One that is not as wide as the encoder's is an error.
+    An article for which ``reuse_if`` does not hold counts as having none.
     Before any text is sent, the billed tokens and their price are published as a report.
     """
     is_new = F.col("embedding").isNull()
-    stored = vectors.select("doc_id", "embedding")
-    wanted = join_by_id(model.count_tokens(articles).where("fits"), stored, "doc_id", "left").select(
+    fitting = model.count_tokens(articles).where("fits").withColumn("_reuse", F.lit(reuse_if))
+    stored = vectors.select("doc_id", F.lit(True).alias("_reuse"), "embedding")
+    wanted = join_by_id(fitting, stored, ["doc_id", "_reuse"], "left").select(
         "doc_id",
         F.when(is_new, "new").otherwise("stored").alias("origin"),
         F.when(is_new, F.col("n_tokens")).otherwise(0).alias("n_tokens"),
@@ -182,5 +189,5 @@ def backfill_embeddings(
     bill["cost_usd"] = bill["billed_tokens"] / 1000 * model.price
     log.info("%(n_new)d articles without a stored vector hold %(billed_tokens)d tokens, or US$ %(cost_usd).2f", bill)
     store.publish(f"reports/{name}", facts=bill)
-    completed = _complete(wanted, _UNSTORED_TEXT, store, model, name)
+    completed = _complete(wanted, _UNSTORED_TEXT, store, model, name, bill["n_new"])
     return completed.select("doc_id", "origin", F.col("n_tokens").alias("billed_tokens"), "embedding")

@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from newsloom.operators.joins import join_by_id, lookup
 from newsloom.session import checkpoint, concurrently, staged
+from newsloom.small_tables import broadcast_rows
 from newsloom.sources import embeddings, feed, sheets
 from newsloom.sources.keyed_table import KeyedTable
 from newsloom.sources.store import Outputs, Store, Version
@@ -125,8 +126,10 @@ def _newest_texts(fetches: DataFrame, store: Store) -> DataFrame:
 
 def publish_merged(articles: DataFrame, fetches: DataFrame, store: Store, name: str = "datasets/merged") -> Outputs:
     """Publish a ``dataset`` of what :func:`merge_feed` gives on first use, whatever the store holds already."""
-    changed = staged(_changed_articles(articles, _newest_texts(fetches, store)), "changed")
-    kept = lookup(articles, changed.select("doc_id"), "doc_id", "left_anti", salt_by="doc_id")
+    changed, seen = _changed_articles(articles, _newest_texts(fetches, store)), Observation()
+    changed = staged(changed.observe(seen, F.count("*").alias("n_rows")), "changed")
+    is_small = seen.get["n_rows"] <= broadcast_rows(store.spark)
+    kept = lookup(articles, changed.select("doc_id"), "doc_id", "left_anti", salt_by="doc_id", is_small=is_small)
     return {"dataset": store.publish(name, {"articles": kept.withColumn("action", F.lit("kept")).unionByName(changed)})}
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameReader
 
 from newsloom.operators.embedding import HashingEncoder, RequestLimits
 from newsloom.plans import embed
@@ -103,6 +104,23 @@ def counting_model(spark, fails_on=None, **changes):
     return replace(embed.OFFLINE_MODEL, encoder=encoder, requests=HASTY, **changes), embedded
 
 
+def counting_reads(spark, monkeypatch, part_of_path):
+    """An accumulator of the rows that are read from now on from the Parquet tables whose path holds this text."""
+    n_rows, read = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def count(batches):
+        for batch in batches:
+            n_rows.add(len(batch))
+            yield batch
+
+    def read_and_count(reader, *paths):
+        frame = read(reader, *paths)
+        return frame.mapInArrow(count, frame.schema) if part_of_path in paths[0] else frame
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    return n_rows
+
+
 def read_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

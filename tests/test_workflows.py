@@ -15,7 +15,7 @@ from newsloom.queries import classification, clustering, features, ingest, workf
 from newsloom.sources.store import NotPublishedError
 from tests import awkward_tables, brute_force
 from tests.brute_force import CLASSES, Corpus
-from tests.support import assert_rows, counting_model, keyed, run_sql, write_tables
+from tests.support import assert_rows, counting_model, counting_reads, keyed, rows_of, run_sql, write_tables
 
 
 def merged_corpus(folder, corpus):
@@ -107,6 +107,39 @@ def test_the_next_daily_run_sends_only_the_rows_that_failed(spark, awkward_dir,
     assert (embedded.value, {row["action"] for row in second.values()}) == (len(failed), {"kept"})
 
 
+def test_the_daily_run_reads_no_table_just_for_its_ids_or_its_size(spark, awkward_dir, store, monkeypatch):
+    paths = "/datasets/merged/", "/newsloom-changed-", "/newsloom-backfill-"
+    merged, changed, wanted = (counting_reads(spark, monkeypatch, path) for path in paths)
+    rows = rows_of(workflows.refresh_categories(spark, awkward_dir, store.root))
+    assert 0 < merged.value <= 3 * len(rows)
+    assert 0 < changed.value <= 2 * sum(row["action"] != "kept" for row in rows)
+    assert 0 < wanted.value <= 2 * sum(row["origin"] != "none" for row in rows)
+
+
+def test_the_daily_run_on_null_ids_repeated_ids_and_missing_texts(spark, tmp_path, store, join_mode):
+    # The articles and the feed page are made up for the test.
+    titles = [(None, "sem id"), (1, "igual"), (1, "igual"), (2, None), (3, ""), (4, "antigo"), (5, "um"), (5, None)]
+    page = json.dumps([awkward_tables.post(4), awkward_tables.post(6)])
+    tables = {
+        "articles": [{"doc_id": doc_id, "title": title, "content": ""} for doc_id, title in titles],
+        "article_vectors": [{"doc_id": n, "attempt": 1, "embedding": str([0.125] * 64)} for n in (None, 1, 2, 4, 6)],
+        "feed_pages": [{"fetch_id": 1, "crawl_id": 1, "page_no": 1, "http_status": 200, "body": page}],
+    }
+    folder = write_tables(tmp_path / "tables", awkward_tables.fixed_tables() | tables)
+    rows = rows_of(workflows.refresh_categories(spark, folder, store.root))
+    assert Counter((row["doc_id"], row["action"], row["origin"], bool(row["by_trees"])) for row in rows) == {
+        (1, "kept", "stored", True): 8,
+        (2, "kept", "none", False): 1,
+        (3, "kept", "new", True): 1,
+        (4, "updated", "new", True): 1,
+        (5, "kept", "new", True): 2,
+        (5, "kept", "new", False): 2,
+        (6, "inserted", "new", True): 1,
+    }
+    assert {row["doc_id"] for row in rows if row["embedding"] == [0.125] * 64} == {1}
+    assert store.load("datasets/refreshed_corpus").table("articles.parquet").count() == len(titles) + 1
+
+
 @pytest.mark.parametrize("table", ["model_trees", "cluster_models"])
 def test_the_daily_run_needs_every_model(spark, tmp_path, table):
     with pytest.raises(NotPublishedError):
