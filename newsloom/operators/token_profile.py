@@ -28,18 +28,27 @@ def _kept_tokens() -> Column:
     return F.when(F.col("fits"), F.col("n_tokens"))
 
 
-def _n_without_text() -> Column:
-    return F.count_if(F.col("fits").isNull()).alias("n_without_text")
+def _total_if(condition: Column, amount: Column | int) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, amount)))
 
 
-def _billing_totals() -> list[Column]:
+def _n_without_text(n_articles: Column | int = 1) -> Column:
+    return _total_if(F.col("fits").isNull(), n_articles).alias("n_without_text")
+
+
+def _billing_totals(n_articles: Column | int = 1) -> list[Column]:
     return [
-        F.count_if(~F.col("fits")).alias("n_too_long"),
-        F.count_if("fits").alias("n_kept"),
-        F.zeroifnull(F.sum(_kept_tokens())).alias("total_tokens"),
+        _total_if(~F.col("fits"), n_articles).alias("n_too_long"),
+        _total_if(F.col("fits"), n_articles).alias("n_kept"),
+        _total_if(F.col("fits"), n_articles * F.col("n_tokens")).alias("total_tokens"),
     ]
 
 
+def length_counts(counted: DataFrame) -> DataFrame:
+    """``fits, n_tokens, n_articles`` per length. All too long articles share a row, so the limit bounds the rows."""
+    return counted.groupBy("fits", _kept_tokens().alias("n_tokens")).agg(F.count("*").alias("n_articles"))
+
+
 def within_limit(counted: DataFrame, observation: Observation | None = None) -> DataFrame:
     """The articles that fit the model.
 
@@ -55,12 +64,18 @@ def _with_cost(totals: DataFrame, price: float) -> DataFrame:
     return totals.withColumn("cost_usd", F.col("total_tokens") / 1000 * price)
 
 
-def embedding_cost(counted: DataFrame, price: float = PRICE_PER_THOUSAND) -> DataFrame:
-    """One row: articles without text, too long and kept, and the kept ones' tokens and price."""
+def embedding_cost(counted: DataFrame, price: float = PRICE_PER_THOUSAND, n_articles: Column | int = 1) -> DataFrame:
+    """One row: articles without text, too long and kept, and the kept ones' tokens and price.
+
+    Each given row stands for ``n_articles``, so the rows may also be those of :func:`length_counts`.
+    """
+    n_too_long, n_kept, total_tokens = _billing_totals(n_articles)
     totals = counted.agg(
-        _n_without_text(),
-        *_billing_totals(),
-        F.avg(_kept_tokens()).alias("mean_tokens"),
+        _n_without_text(n_articles),
+        n_too_long,
+        n_kept,
+        total_tokens,
+        F.try_divide(total_tokens, n_kept).alias("mean_tokens"),
         F.max(_kept_tokens()).alias("max_tokens"),
     )
     return _with_cost(totals, price)
@@ -77,16 +92,17 @@ def length_summary(counted: DataFrame) -> DataFrame:
     return embedding_cost(counted).select(F.col("n_kept").alias("n_articles"), "mean_tokens", "max_tokens")
 
 
-def length_histogram(counted: DataFrame, n_bins: int = 30) -> DataFrame:
+def length_histogram(counted: DataFrame, n_bins: int = 30, n_articles: Column | int = 1) -> DataFrame:
     """``bin, lower_edge, upper_edge, n_articles`` over the articles that fit, with empty bins kept.
 
     The bins divide the range evenly and the last one is closed; a single length is widened by a half.
+    Each given row stands for ``n_articles``, so the rows may also be those of :func:`length_counts`.
     """
     # There are at most as many distinct lengths as the token limit, so one row can hold them all.
     lengths = (
         counted.where("fits")
         .groupBy("n_tokens")
-        .count()
+        .agg(F.sum(F.lit(n_articles)).alias("count"))
         .agg(
             F.min("n_tokens").alias("least"),
             F.max("n_tokens").alias("most"),

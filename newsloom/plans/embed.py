@@ -106,38 +106,49 @@ def _reconcile(wanted: DataFrame, logged: DataFrame) -> tuple[DataFrame, DataFra
     return lookup(wanted, lacking, "doc_id", "left_semi", salt_by="doc_id"), outdated
 
 
-def _complete(
-    wanted: DataFrame, text: str, store: Store, model: EmbeddingModel, name: str, n_texts: int | None = None
-) -> DataFrame:
+def _is_spread(scan: DataFrame, n_requests: int) -> bool:
+    """Whether a scan of files has a task for every core, and yet no more tasks than there are requests to make."""
+    n_cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    # Parquet splits only between row groups, so all rows of a file may fall to one of its splits.
+    return n_splits <= n_requests and min(n_splits, len(scan.inputFiles())) >= min(n_cores, n_requests)
+
+
+def _complete(wanted: DataFrame, text: str, store: Store, model: EmbeddingModel, name: str, n_texts: int) -> DataFrame:
     """Publish the staged rows, each with its own ``embedding`` or else the model's for its ``text``, and an ``error``.
 
-    A row holds either a vector or a text. Given ``n_texts``, the number of the latter, a first run need not count them.
+    ``n_texts`` of the rows hold a text, and all others a vector.
     One job sends all that is lacking, in as many tasks as the model allows requests or else the cluster has room for.
+    A retried task must meet the same rows in the same order. A plain scan ensures that; other rows are sorted for it.
     """
     commits, tables = CommitLog(store, f"logs/{name}"), {}
-    if commits.exists():
+    if is_rerun := commits.exists():
         wanted, tables["outdated"] = _reconcile(wanted, commits.read())
-        n_texts = None
     ready = wanted.where("embedding is not null").withColumn("error", F.lit(None).cast("string"))
     run, pending = commits.begin(ready.drop(_UNSTORED_TEXT)), wanted.where(F.isnotnull(text)).drop("embedding")
-    if n_requests := math.ceil((pending.count() if n_texts is None else n_texts) / model.requests.max_texts):
+    if n_requests := math.ceil((pending.count() if is_rerun else n_texts) / model.requests.max_texts):
         n_tasks = min(n_requests, model.max_requests or parallelism(store.spark))
-        in_order = pending.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
+        if is_rerun or model.max_requests or not _is_spread(pending, n_requests):
+            pending = pending.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
         new_sender = partial(Sender, model.encoder, model.requests, text, "n_tokens")
-        commits.append(run, in_order, new_sender, model.rows_per_commit)
+        commits.append(run, pending, new_sender, model.rows_per_commit)
     return load_embedded(store, name, store.publish(f"datasets/{name}", tables, {"last_run": run.number}).number)
 
 
-def _report_cost(counted: DataFrame, model: EmbeddingModel, store: Store, name: str) -> None:
+def _report_cost(counted: DataFrame, model: EmbeddingModel, store: Store, name: str) -> dict:
+    """Publish the cost and the histogram from one pass over the lengths, and give the figures of the former."""
+    # The token limit bounds this table, so one task sums it up without further shuffles.
+    lengths, n_articles = checkpoint(token_profile.length_counts(counted)).coalesce(1), F.col("n_articles")
     profile = {
-        "cost": token_profile.embedding_cost(counted, model.price),
-        "histogram": token_profile.length_histogram(counted),
+        "cost": token_profile.embedding_cost(lengths, model.price, n_articles),
+        "histogram": token_profile.length_histogram(lengths, n_articles=n_articles),
     }
+    cost = store.publish(f"reports/{name}", profile).table("cost").first().asDict()
     log.info(
         "%(n_kept)d articles hold %(total_tokens)d tokens, or US$ %(cost_usd).2f; "
         "%(n_too_long)d are too long and %(n_without_text)d lack text",
-        store.publish(f"reports/{name}", profile).table("cost").first().asDict(),
+        cost,
     )
+    return cost
 
 
 def embed_corpus(
@@ -150,9 +161,10 @@ def embed_corpus(
     """
     counted = model.count_tokens(articles.select("doc_id", *_ARTICLE_FIELDS))
     counted = staged(counted.withColumn(_MADE_FROM, _made_from(model, *_ARTICLE_FIELDS, "n_tokens")), "counted")
-    _report_cost(counted, model, store, name)
+    cost = _report_cost(counted, model, store, name)
     wanted = counted.where("fits").drop("fits").withColumnRenamed("plain", "combined")
-    return _complete(wanted.withColumn("embedding", F.lit(None).cast("array<double>")), "combined", store, model, name)
+    wanted = wanted.withColumn("embedding", F.lit(None).cast("array<double>"))
+    return _complete(wanted, "combined", store, model, name, cost["n_kept"])
 
 
 def backfill_embeddings(

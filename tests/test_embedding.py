@@ -30,7 +30,7 @@ from newsloom.queries.inputs import Inputs
 from newsloom.small_tables import local_table
 from newsloom.sources.commit_log import CommitLog
 from newsloom.sources.store import Store
-from tests.support import HASTY, assert_rows, counting_model, keyed, numbered, rows_of, write_tables
+from tests.support import HASTY, assert_rows, counting_model, counting_reads, keyed, numbered, rows_of, write_tables
 
 
 def counted(spark, *lengths):
@@ -152,6 +152,44 @@ def test_embedding_the_corpus(spark, data_dir, corpus, store):
     assert store.load("reports/embedded_articles").table("cost").first().n_kept == len(result)
 
 
+def test_the_counted_articles_are_read_once_for_the_report_and_once_to_be_sent(spark, awkward_dir, store, monkeypatch):
+    articles, n_read = Inputs(spark, awkward_dir).read("articles"), counting_reads(spark, monkeypatch, "-counted-")
+    embed.embed_corpus(articles, store)
+    assert n_read.value == 2 * articles.count()
+
+
+@pytest.mark.parametrize(("is_one_file", "max_requests"), [(False, None), (False, 2), (True, None)])
+def test_texts_are_shuffled_only_to_fill_or_limit_tasks(spark, store, monkeypatch, capsys, is_one_file, max_requests):
+    n_cores, append = spark.sparkContext.defaultParallelism, CommitLog.append
+
+    def explain_and_append(commits, run, rows, *options):
+        rows.explain()
+        append(commits, run, rows, *options)
+
+    monkeypatch.setattr(CommitLog, "append", explain_and_append)
+    n_files = 1 if is_one_file else n_cores
+    ids = spark.range(0, 4 * n_cores, 1, n_files)
+    articles = ids.selectExpr("id AS doc_id", "string(id) AS title", "'' AS content", "'' AS target")
+    model = replace(embed.OFFLINE_MODEL, max_requests=max_requests, requests=RequestLimits(max_texts=2))
+    assert sorted(keyed(embed.embed_corpus(articles, store, model), "doc_id")) == list(range(4 * n_cores))
+    assert ("Exchange" in capsys.readouterr().out) == (n_files < n_cores or max_requests is not None)
+
+
+def test_embedding_null_ids_repeated_ids_and_missing_texts(spark, tmp_path, store):
+    contents = [(None, "a"), (1, "a b"), (1, "a b"), (1, "c"), (2, None), (3, ""), (4, "a " * 60), (5, "a " * 70)]
+    folder = write_tables(tmp_path, {"articles": [{"doc_id": n, "title": "", "content": text} for n, text in contents]})
+    model = replace(embed.OFFLINE_MODEL, token_limit=50)
+    rows = rows_of(embedding.embed_corpus(spark, folder, store.root, model))
+    assert Counter((row["doc_id"], row["content"]) for row in rows) == Counter([*contents[:4], (3, "")])
+    assert all(row["embedding"] == HashingEncoder()([row["combined"]])[0].tolist() for row in rows)
+
+    report, lengths = store.load("reports/embedded_articles"), [row["n_tokens"] for row in rows]
+    counts = {"n_without_text": 1, "n_too_long": 2, "n_kept": 5, "total_tokens": sum(lengths)}
+    sizes = {"mean_tokens": sum(lengths) / 5, "max_tokens": max(lengths), "cost_usd": sum(lengths) / 1000 * model.price}
+    assert_rows(report.table("cost"), [counts | sizes], tolerance=0)
+    assert keyed(report.table("histogram"), "bin", "n_articles") == dict(enumerate(np.histogram(lengths, 30)[0]))
+
+
 def test_full_width_vectors(spark, data_dir, corpus):
     widths = embedding.embed_documents(spark, data_dir).select("doc_id", F.array_size("embedding").alias("width"))
     expected = {doc_id: None if "<|endoftext|>" in corpus.plain[doc_id] else 3072 for doc_id in corpus.fitting}
