@@ -207,6 +207,24 @@ def test_collocations(spark, data_dir, corpus, join_mode):
     assert_rows(text.collocations(spark, data_dir), expected, ["first_term", "second_term"])
 
 
+def test_counted_pairs_are_not_shuffled_again(spark, awkward_dir, capsys):
+    text.collocations(spark, awkward_dir).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_pairs_in_odd_rows_and_beside_stop_words_that_share_a_stem(spark, join_mode):
+    texts = [None, "", "7", "de", "só", "as vagas", "as vagas", "a vaga", "vaga a", "vaga 12, as", "s s", "o os de o o"]
+    frame = local_table(spark, ({"text": one} for one in texts), "text string")
+    stop_words = local_table(spark, ({"word": word} for word in ["a", "A", "os", "DE", "", None]), "word string")
+    rows = rows_of(collocations(frame, F.col("text"), stop_words, threshold=-math.inf))
+    assert sorted((row["first_term"], row["second_term"], row["n_pairs"]) for row in rows) == [
+        ("as", "vaga", 2),
+        ("o", "o", 1),
+        ("s", "s", 1),
+        ("vaga", "as", 1),
+    ]
+
+
 def test_a_corpus_of_one_word_has_no_collocations(spark):
     frame = local_table(spark, [{"text": "eco " * 100}], "text string")
     assert collocations(frame, F.col("text"), local_table(spark, [], "word string")).isEmpty()
